@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The size in bytes of a file that ``DataFrame.inputFiles`` has named."""
+    system, location = _resolve(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _resolve(spark, path)

@@ -17,7 +17,7 @@ from keyloom.functions.sets import sorted_set
 from keyloom.operators.families import join_supersets, property_pairs
 from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
 from keyloom.operators.values import VALUE, select_properties, shared_value_groups, stated_triples
-from keyloom.scratch import materialize
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize
 
 # A subject whose values allow more choices than this is not expanded in one go.
 RECORD_CHOICES = 4096
@@ -58,7 +58,7 @@ class Choices:
 def number_sets(sets: DataFrame) -> DataFrame:
     """Store the distinct ``properties`` of ``sets``, each with a ``set_id``."""
     distinct = sets.select("properties").distinct()
-    return materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
+    return lookup_table(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def value_choices(triples: DataFrame, sets: DataFrame) -> Choices:
@@ -76,7 +76,7 @@ def choice_rows(facts: DataFrame, sets: DataFrame) -> DataFrame:
     too_long = materialize(wide_subjects(facts))
     choices_allowed = "aggregate(signature, 1D, (total, p) -> total * size(filter(facts, f -> f.predicate = p)))"
     records = materialize(
-        facts.join(too_long, "subject", "left_anti")
+        facts.join(broadcast_if_small(too_long), "subject", "left_anti")
         .groupBy("subject")
         .agg(F.collect_set(F.struct(*VALUE)).alias("facts"))
         .withColumn("signature", F.expr("sort_array(array_distinct(facts.predicate))"))
@@ -84,7 +84,7 @@ def choice_rows(facts: DataFrame, sets: DataFrame) -> DataFrame:
     )
     rows = _multiplied_out(records.where("NOT wide"), sets)
     wide = too_long.union(records.where("wide").select("subject"))
-    return rows if wide.isEmpty() else rows.unionByName(_narrowed_down(facts, sets, materialize(wide)))
+    return rows if wide.isEmpty() else rows.unionByName(_narrowed_down(facts, sets, lookup_table(wide)))
 
 
 def _multiplied_out(records: DataFrame, sets: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def _multiplied_out(records: DataFrame, sets: DataFrame) -> DataFrame:
                   (chosen, p) -> flatten(transform(filter(facts, f -> f.predicate = p),
                                                    f -> transform(chosen, c -> array_append(c, f.object)))))
     """
-    applicable = applicable_sets(sets, records.select("signature").distinct())
+    applicable = lookup_table(applicable_sets(sets, records.select("signature").distinct()))
     return records.join(applicable, "signature").select(
         "set_id", F.explode(F.expr(product)).alias("objects"), "subject"
     )
@@ -102,7 +102,7 @@ def _multiplied_out(records: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _narrowed_down(facts: DataFrame, sets: DataFrame, wide: DataFrame) -> DataFrame:
     """The choices that a ``wide`` subject shares with any other subject."""
-    wide_values = materialize(facts.join(wide, "subject", "left_semi").select(*VALUE).distinct())
+    wide_values = lookup_table(facts.join(wide, "subject", "left_semi").select(*VALUE).distinct())
     holdings = materialize(shared_value_groups(facts.join(wide_values, list(VALUE), "left_semi")))
     holdings = holdings.select("subject", *VALUE)
     rows = (

@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.discovery import Discovery, discover
-from keyloom.sources.tables import check_columns, column_catalog, named_column, property_columns, table_to_triples
+from keyloom.sources.tables import (
+    check_columns,
+    literal_rows,
+    named_column,
+    property_columns,
+    spread,
+    table_to_triples,
+)
 
 
 def discover_in_table(table: DataFrame, subject: str, columns: Sequence[str] | None = None, n: int = 2) -> Discovery:
     """Search a table whose ``subject`` column names the entities. A null never collides."""
     columns = property_columns(table, subject, columns)
-    universe = column_catalog(table.sparkSession, columns)
-    return discover(table_to_triples(table, subject, columns), n, universe=universe)
+    return discover(table_to_triples(spread(table), subject, columns), n, universe=_universe(table, columns))
 
 
 def discover_in_tables(tables: Mapping[str, DataFrame], n: int = 2) -> Discovery:
@@ -25,12 +31,17 @@ def discover_in_tables(tables: Mapping[str, DataFrame], n: int = 2) -> Discovery
     graphs, universes = [], []
     for name, table in tables.items():
         subject, *columns = table.columns
-        graphs.append(table_to_triples(table, subject, columns).withColumn("table_name", F.lit(name)))
-        universes.append(column_catalog(table.sparkSession, columns).withColumn("table_name", F.lit(name)))
+        graphs.append(table_to_triples(spread(table), subject, columns).withColumn("table_name", F.lit(name)))
+        universes.append(_universe(table, columns).withColumn("table_name", F.lit(name)))
     universe = reduce(DataFrame.union, universes)
     return discover(reduce(DataFrame.union, graphs), n, by=["table_name"], universe=universe)
 
 
+def _universe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as properties, so that one which is all null still counts."""
+    return literal_rows(table.sparkSession, "predicate", columns, "string")
+
+
 def score_column_sets(table: DataFrame, columns: Sequence[str], max_size: int | None = None) -> DataFrame:
     """Score every set of ``columns``, up to ``max_size``, as the key of a table without a row id.
 
@@ -61,8 +72,7 @@ def score_column_sets(table: DataFrame, columns: Sequence[str], max_size: int |
     ids = [sum(bit.values()) - sum(bit[slot] for slot in chosen) for chosen in sets]
     properties = F.filter(F.lit(names), lambda _, index: F.bit_get("left_out", len(names) - 1 - index) == 0)
     return (
-        table.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(ids)).alias("left_out"))
+        literal_rows(table.sparkSession, "left_out", ids, "bigint")
         .withColumn("properties", properties)
         .join(scores, "left_out", "left")
         .drop("left_out")

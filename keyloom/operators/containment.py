@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.grouping import with_groups
-from keyloom.scratch import materialize
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize
 
 # A bucket with more sets than this is split further instead of being compared with its holders.
 BUCKET_SETS = 32
@@ -79,7 +79,8 @@ def _contained_owners(members: DataFrame) -> DataFrame:
 
     found, candidates = [], []
     while not (crowded := _crowded_buckets(inner)).isEmpty():
-        candidates.append(inner.join(crowded, "bucket", "left_anti").join(holders, "bucket"))
+        crowded = lookup_table(crowded)
+        candidates.append(holders.join(lookup_table(inner.join(crowded, "bucket", "left_anti")), "bucket"))
         crowd = inner.join(crowded, "bucket", "left_semi")
         # A set that is no more than its bucket's elements lies inside all others of that bucket.
         found.append(crowd.where("size = size(bucket)").select("owner"))
@@ -95,9 +96,9 @@ def _contained_owners(members: DataFrame) -> DataFrame:
             .join(held, "holder")
             .withColumn("bucket", F.array_append("bucket", F.col("element")))
             .drop("element")
-            .join(inner.select("bucket").distinct(), "bucket", "left_semi")
+            .join(lookup_table(inner.select("bucket").distinct()), "bucket", "left_semi")
         )
-    candidates.append(inner.join(holders, "bucket"))
+    candidates.append(holders.join(broadcast_if_small(inner), "bucket"))
 
     verified = (
         reduce(DataFrame.unionByName, candidates)

@@ -9,8 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.collisions import collision_groups, score_sets
+from keyloom.functions.sets import set_add
+from keyloom.operators.collisions import (
+    applicable_sets,
+    collision_groups,
+    count_lone_holders,
+    numbered_values,
+    score_sets,
+    subject_signatures,
+    with_largest_group,
+)
 from keyloom.operators.families import tidy_sets
+from keyloom.operators.values import shared_value_groups, stated_triples
+from keyloom.scratch import materialize
 
 
 def usable_declarations(declared: DataFrame) -> DataFrame:
@@ -44,3 +55,24 @@ def key_violations(triples: DataFrame, declared: DataFrame) -> DataFrame:
         .where("group_size > max_group")
         .select("key_id", "objects", "subject", "group_size")
     )
+
+
+def key_extensions(triples: DataFrame, declared: DataFrame) -> DataFrame:
+    """For each declaration that does not hold, the single properties that would make it hold.
+
+    Returns the ``key_id``, the ``added`` property, and the ``support`` and ``largest_group`` of the
+    extended key. A property that no subject has together with the key is no fix and is left out.
+    """
+    shared = numbered_values(materialize(shared_value_groups(triples)))
+    broken = with_largest_group(usable_declarations(declared), shared).where("largest_group > max_group")
+    extended = (
+        applicable_sets(broken, subject_signatures(stated_triples(triples)))
+        .withColumn("added", F.explode(F.array_except("signature", "properties")))
+        .groupBy("key_id", "max_group", "added", set_add("properties", "added").alias("properties"))
+        .agg(F.sum("subjects").alias("support"))
+    )
+    return (
+        count_lone_holders(with_largest_group(extended, shared))
+        .where("largest_group <= max_group")
+        .select("key_id", "added", "support", "largest_group")
+    )

@@ -12,7 +12,7 @@ from keyloom.operators.collisions import CHOICE, value_choices
 from keyloom.operators.components import connected_components
 from keyloom.operators.containment import classify_sets
 from keyloom.operators.values import TRIPLE, VALUE, distinct_triples, stated_triples
-from keyloom.scratch import materialize, release
+from keyloom.scratch import lookup_table, materialize, release
 
 
 def indistinguishable_subjects(triples: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def repair_set(triples: DataFrame, keys: DataFrame) -> DataFrame:
         led = undecided.join(leaders, "group")
         winners = led.groupBy("subject").agg(F.expr("bool_and(leader = subject) AS wins")).where("wins")
         decided = materialize(
-            led.join(winners.selectExpr("subject AS leader"), "leader", "left_semi")
+            led.join(lookup_table(winners.selectExpr("subject AS leader")), "leader", "left_semi")
             .groupBy("subject")
             .agg(F.min("leader").alias("leader"))
         )

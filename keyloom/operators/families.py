@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import as_set, elements_from, is_subset, sorted_set
 from keyloom.operators.containment import classify_sets
-from keyloom.scratch import materialize
+from keyloom.scratch import lookup_table, materialize
+from keyloom.sources.tables import literal_rows
 
 # Families up to this size are compared within the buckets of one element.
 SMALL_FAMILY_SETS = 5_000
@@ -22,8 +23,7 @@ def tidy_sets(lists: DataFrame) -> DataFrame:
 
 def literal_family(spark: SparkSession, sets: Sequence[Sequence[str]]) -> DataFrame:
     """A family made from lists of property names."""
-    lists = F.lit([list(names) for names in sets]).cast("array<array<string>>")
-    return tidy_sets(spark.range(1, numPartitions=1).select(F.explode(lists).alias("properties")))
+    return tidy_sets(literal_rows(spark, "properties", [list(names) for names in sets], "array<string>"))
 
 
 def join_supersets(
@@ -66,7 +66,7 @@ def partition_families(
     """Split ``sets`` into the families that the non-empty ``chosen`` names, and the others."""
     if not by:
         return sets, sets.where(F.lit(False))
-    families = chosen.select(*by).distinct()
+    families = lookup_table(chosen.select(*by).distinct())
     return sets.join(families, list(by), "left_semi"), sets.join(families, list(by), "left_anti")
 
 

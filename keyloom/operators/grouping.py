@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.scratch import materialize
+from keyloom.scratch import lookup_table, materialize
 
 # One salt for each bit of a long, so that a group can record the salts of its members in a word.
 SALTS = 64
@@ -15,6 +15,8 @@ SALTS = 64
 TASK_GROUP_ROWS = 50_000
 # A subject with up to this many rows may be gathered into one record. Any other is wide.
 RECORD_ROWS = 1024
+# A member with more values than this for one property is worth looking up instead of listing.
+LISTED_VALUES = 16
 
 
 def with_groups(
@@ -36,18 +38,21 @@ def with_groups(
     """
     if size_bound is not None and size_bound <= TASK_GROUP_ROWS:
         return _with_small_groups(rows, keys, min_size)
-    salted = rows.withColumn("salt", F.hash(member).bitwiseAND(SALTS - 1))
+    # The hash only leads the sort keys, because IRIs with a common prefix are slow to compare.
+    salted = rows.withColumns({"key_hash": F.xxhash64(*keys), "salt": F.hash(member).bitwiseAND(SALTS - 1)})
+    keys = ["key_hash", *keys]
     groups = (
         salted.groupBy(*keys)
         .agg(F.expr("count(*) AS group_size"), F.expr("bit_or(shiftleft(1L, salt)) AS salts"))
         .where(F.col("group_size") >= min_size)
-        .sortWithinPartitions(F.xxhash64(*keys), *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("group", F.monotonically_increasing_id())
     )
     slices = groups.withColumn("salt", F.expr(f"explode(sequence(0, {SALTS - 1}))")).where(
         "bit_get(salts, salt) = 1"
     )
-    return salted.join(slices, [*keys, "salt"]).select(*rows.columns, "group_size", "group")
+    # Both sides grow with the data, so neither is broadcast on the strength of a size estimate.
+    return salted.join(slices.hint("merge"), [*keys, "salt"]).select(*rows.columns, "group_size", "group")
 
 
 def _with_small_groups(rows: DataFrame, keys: Sequence[str], min_size: int | Column) -> DataFrame:
@@ -82,9 +87,9 @@ def split_groups(
     """
     members = materialize(members)
     group = [name for name in members.columns if name != "subject"]
-    widths = holdings.groupBy(*on).agg(F.count("*").alias("width")).where("width > 1")
+    widths = holdings.groupBy(*on).agg(F.count("*").alias("width")).where(F.col("width") > LISTED_VALUES)
     widest = materialize(
-        members.join(materialize(widths), list(on))
+        members.join(lookup_table(widths), list(on))
         .groupBy(*group)
         .agg(F.max(F.struct("width", "subject"))["subject"].alias("subject"))
     )

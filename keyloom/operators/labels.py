@@ -16,28 +16,31 @@ from keyloom.functions.sets import elements_from, sorted_set
 from keyloom.operators.discovery import sweep_thresholds
 from keyloom.operators.families import join_supersets, minimal_sets
 from keyloom.operators.values import stated_triples
-from keyloom.scratch import materialize, release
+from keyloom.scratch import lookup_table, materialize, release
+from keyloom.sources.tables import literal_rows
 
 PAIR = ("subject", "partner_subject")
 
 
+def paired_facts(pairs: DataFrame, triples: DataFrame, partner: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store, of each graph, the triples of the subjects that occur in ``pairs``."""
+    ours = stated_triples(triples).join(pairs, "subject", "left_semi")
+    theirs = stated_triples(partner).join(pairs.selectExpr("partner_subject AS subject"), "subject", "left_semi")
+    return materialize(ours), materialize(theirs)
+
+
 def facts_in_common(pairs: DataFrame, ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """For each of the distinct ``pairs``, the rows that both of its subjects have.
 
-    ``ours`` and ``theirs`` hold a ``subject`` and the same further columns. The rows of the subject
-    that has fewer are listed and looked up in the other's, so that a huge subject costs nothing
-    extra however many pairs it is in.
+    ``ours`` and ``theirs`` are stored tables of a ``subject`` and the same further columns. The rows
+    of the subject that has fewer are listed and looked up in the other's, so that a huge subject
+    costs nothing extra however many pairs it is in.
     """
     fact = [name for name in ours.columns if name != "subject"]
     theirs = theirs.withColumnRenamed("subject", "partner_subject")
-    ours, theirs = (
-        materialize(rows.join(pairs.select(side), side, "left_semi").distinct())
-        for rows, side in zip((ours, theirs), PAIR, strict=True)
-    )
-    sized = materialize(
-        pairs.join(ours.groupBy("subject").agg(F.count("*").alias("ours")), "subject")
-        .join(theirs.groupBy("partner_subject").agg(F.count("*").alias("theirs")), "partner_subject")
-    )
+    our_sizes = lookup_table(ours.groupBy("subject").agg(F.count("*").alias("ours")))
+    their_sizes = lookup_table(theirs.groupBy("partner_subject").agg(F.count("*").alias("theirs")))
+    sized = pairs.select(*PAIR).join(our_sizes, "subject").join(their_sizes, "partner_subject")
     from_ours = sized.where("ours <= theirs").join(ours, "subject").join(theirs, theirs.columns, "left_semi")
     from_theirs = sized.where("ours > theirs").join(theirs, "partner_subject").join(ours, ours.columns, "left_semi")
     return from_ours.unionByName(from_theirs).select(*PAIR, *fact)
@@ -54,7 +57,7 @@ def agreement_patterns(triples: DataFrame, partner: DataFrame, labels: DataFrame
         .agg(F.count("*").alias("matched"), F.count_if("is_same").alias("confirmed"))
     )
     agreements = (
-        facts_in_common(pairs.select(*PAIR), stated_triples(triples), stated_triples(partner))
+        facts_in_common(pairs, *paired_facts(pairs, triples, partner))
         .groupBy(*PAIR)
         .agg(sorted_set("predicate").alias("properties"))
     )
@@ -76,7 +79,7 @@ def link_quality(triples: DataFrame, partner: DataFrame, labels: DataFrame, thre
     patterns = materialize(agreement_patterns(triples, partner, labels)).select("*", each_threshold)
     linked = join_supersets(patterns.where("size(properties) > 0"), non_keys, "left_anti", by=["n"])
     counts = [
-        triples.sparkSession.range(1).select(each_threshold),
+        literal_rows(triples.sparkSession, "n", thresholds, "int"),
         patterns.selectExpr("n", "confirmed AS same"),
         linked.selectExpr("n", "confirmed AS true_links", "matched - confirmed AS false_links"),
     ]

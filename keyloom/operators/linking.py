@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.sets import set_text
 from keyloom.operators.collisions import CHOICE, choice_rows, number_sets
 from keyloom.operators.values import VALUE, select_properties
-from keyloom.scratch import materialize, release
+from keyloom.scratch import lookup_table, materialize, release
 
 # A choice that more subjects than this hold is counted as a whole instead of being listed.
 LISTED_MATCHES = 100
@@ -22,7 +22,7 @@ def _choices_of_both(triples: DataFrame, partner: DataFrame, keys: DataFrame) ->
 
     Values that the partner lacks cannot match, and are dropped before anything is gathered.
     """
-    relevant = triples.join(partner.select(*VALUE).distinct(), list(VALUE), "left_semi")
+    relevant = triples.join(lookup_table(partner.select(*VALUE).distinct()), list(VALUE), "left_semi")
     facts = materialize(
         relevant.selectExpr("struct(false AS partner, subject AS name) AS subject", *VALUE).union(
             partner.selectExpr("struct(true AS partner, subject AS name) AS subject", *VALUE)
@@ -95,7 +95,7 @@ def count_matches(triples: DataFrame, partner: DataFrame, keys: DataFrame) -> Da
     """
     keys = number_sets(keys)
     ours, theirs = _choices_of_both(triples, select_properties(partner, keys), keys)
-    crowded = materialize(ours.groupBy(*CHOICE).count().where(F.col("count") > LISTED_MATCHES).drop("count"))
+    crowded = lookup_table(ours.groupBy(*CHOICE).count().where(F.col("count") > LISTED_MATCHES).drop("count"))
     listed = ours.join(theirs.join(crowded, list(CHOICE), "left_anti"), list(CHOICE))
     totals = [F.count_distinct("subject").alias("matches"), F.min("subject").alias("first_match")]
     if crowded.isEmpty():
@@ -111,7 +111,7 @@ def count_matches(triples: DataFrame, partner: DataFrame, keys: DataFrame) -> Da
         .join(ours, list(CHOICE))
         .select("crowd", "subject")
     )
-    inside = crowds.join(materialize(crowd_matches.groupBy("crowd").agg(*totals)), "crowd").drop("crowd")
+    inside = crowds.join(lookup_table(crowd_matches.groupBy("crowd").agg(*totals)), "crowd").drop("crowd")
     outside = (
         listed.join(crowds, "partner_subject", "left")
         .join(crowd_matches, ["crowd", "subject"], "left_anti")

@@ -2,7 +2,7 @@
 
 Every property that both subjects of a pair have gives one piece of evidence, such as
 ``label: partly``. Logistic regression learns a weight for each kind of evidence. The model is just
-the table of these weights, so it can be stored, read and reviewed like any other table.
+the table of these weights, so it can be stored and read like any other table.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import sorted_set
 from keyloom.functions.terms import is_literal, literal_text
-from keyloom.operators.labels import PAIR, facts_in_common
-from keyloom.operators.values import stated_triples
-from keyloom.scratch import materialize
+from keyloom.operators.labels import PAIR, facts_in_common, paired_facts
+from keyloom.scratch import lookup_table, materialize
 
 # Every pair has this piece of evidence; its weight is the model's intercept.
 PRIOR = "prior"
@@ -40,16 +39,12 @@ def with_evidence(pairs: DataFrame, triples: DataFrame, partner: DataFrame) -> D
     that ``partly`` share their words, or values that ``differ``.
     """
     pairs = materialize(pairs)
-    ours = _tokens(triples, pairs.select("subject"))
-    theirs = _tokens(partner, pairs.selectExpr("partner_subject AS subject"))
+    ours, theirs = (_tokens(facts) for facts in paired_facts(pairs, triples, partner))
     common = (
-        facts_in_common(pairs.select(*PAIR), ours, theirs)
+        facts_in_common(pairs, ours, theirs)
         .groupBy(*PAIR, "predicate")
         .agg(F.expr("bool_or(whole) AS same"), F.expr("count_if(NOT whole) AS common_words"))
     )
-    word_counts = [
-        tokens.groupBy("subject", "predicate").agg(F.expr("count_if(NOT whole)")) for tokens in (ours, theirs)
-    ]
     comparison = """
         CASE WHEN same THEN 'same'
              WHEN common_words = least(our_words, their_words) THEN 'alike'
@@ -57,7 +52,7 @@ def with_evidence(pairs: DataFrame, triples: DataFrame, partner: DataFrame) -> D
              ELSE 'differ' END
     """
     evidence = (
-        _common_properties(pairs, *word_counts)
+        _common_properties(pairs, ours, theirs)
         .join(common, [*PAIR, "predicate"], "left")
         .groupBy(*PAIR)
         .agg(sorted_set(F.expr(f"concat(predicate, ': ', {comparison})")).alias("evidence"))
@@ -67,21 +62,24 @@ def with_evidence(pairs: DataFrame, triples: DataFrame, partner: DataFrame) -> D
     )
 
 
-def _tokens(triples: DataFrame, subjects: DataFrame) -> DataFrame:
+def _tokens(facts: DataFrame) -> DataFrame:
     """The subjects' ``whole`` values and the words of their literals, each as a ``token``."""
     term = F.col("object")
     words = F.regexp_extract_all(F.lower(literal_text(term)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     tokens = F.array_prepend(F.when(is_literal(term), F.array_distinct(words)).otherwise(F.array()), term)
     return materialize(
-        stated_triples(triples)
-        .join(subjects, "subject", "left_semi")
-        .select("subject", "predicate", F.posexplode(tokens))
+        facts.select("subject", "predicate", F.posexplode(tokens))
         .selectExpr("subject", "predicate", "pos = 0 AS whole", "xxhash64(col) AS token")
         .distinct()
     )
 
 
-def _common_properties(pairs: DataFrame, our_words: DataFrame, their_words: DataFrame) -> DataFrame:
+def _common_properties(pairs: DataFrame, ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """The predicates that both subjects of a pair have, with the number of words on either side."""
+    our_words, their_words = (
+        lookup_table(tokens.groupBy("subject", "predicate").agg(F.expr("count_if(NOT whole) AS words")))
+        for tokens in (ours, theirs)
+    )
     return (
         pairs.select(*PAIR)
         .join(our_words.toDF("subject", "predicate", "our_words"), "subject")

@@ -1,4 +1,4 @@
-"""Reshape a graph before discovery: by class, by condition, through a link, or by spelling."""
+"""Reshape a graph before discovery: by class, by condition, through a link, or by cleaning values."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from keyloom.functions.terms import normalized_term
 from keyloom.operators.collisions import with_largest_group, with_support
 from keyloom.operators.discovery import discover
-from keyloom.operators.values import stated_triples
-from keyloom.scratch import materialize, release
+from keyloom.operators.grouping import split_groups, wide_subjects
+from keyloom.operators.values import VALUE, stated_triples, value_groups
+from keyloom.scratch import lookup_table, materialize, release
 
 PATH_SEPARATOR = "|"
 
@@ -25,9 +26,25 @@ def holders(triples: DataFrame, predicate: str) -> DataFrame:
 
 
 def scoped_graphs(triples: DataFrame, members: DataFrame, without: str) -> DataFrame:
-    """One graph per ``scope`` of ``members``: its members' triples, less the predicate ``without``."""
-    others = stated_triples(triples).where(F.col("predicate") != without)
-    return others.join(members, "subject")
+    """Store one graph per ``scope`` of ``members``: its members' triples, less the predicate ``without``.
+
+    A wide subject is not copied whole into each of its scopes. It keeps all its predicates and all
+    values that another member holds too, which is everything that keys and their support depend on.
+    """
+    facts, members = _without(triples, without), materialize(members)
+    wide = lookup_table(wide_subjects(facts).join(members, "subject", "left_semi"))
+    if wide.isEmpty():
+        return materialize(facts.join(members, "subject"))
+    narrow_graphs = facts.join(wide, "subject", "left_anti").join(members, "subject")
+    wide_members = members.join(wide, "subject", "left_semi")
+    wide_facts = materialize(facts.join(wide, "subject", "left_semi").distinct())
+    one_value_each = wide_facts.groupBy("subject", "predicate").agg(F.min("object").alias("object"))
+    graphs = split_groups(wide_members, wide_facts, ["subject"], paired=narrow_graphs)
+    return materialize(graphs.unionByName(one_value_each.join(wide_members, "subject")))
+
+
+def _without(triples: DataFrame, predicate: str) -> DataFrame:
+    return stated_triples(triples).where(F.col("predicate") != predicate)
 
 
 def ancestors(class_links: DataFrame) -> DataFrame:
@@ -48,7 +65,7 @@ def ancestors(class_links: DataFrame) -> DataFrame:
 
 def with_superclasses(members: DataFrame, class_links: DataFrame) -> DataFrame:
     """Make the ``members`` of each class members of all classes above it too."""
-    above = ancestors(class_links).withColumnRenamed("child_class", "scope")
+    above = lookup_table(ancestors(class_links)).withColumnRenamed("child_class", "scope")
     inherited = members.join(above, "scope").selectExpr("parent_class AS scope", "subject")
     return members.unionByName(inherited).distinct()
 
@@ -59,7 +76,7 @@ def conditional_keys(triples: DataFrame, condition: str, n: int = 2) -> DataFram
     Returns that value as ``scope``, the ``properties``, and their ``support`` under it. Keys that
     apply to no subject are left out.
     """
-    graphs = materialize(scoped_graphs(triples, holders(triples, condition), condition))
+    graphs = scoped_graphs(triples, holders(triples, condition), condition)
     keys = with_support(discover(graphs, n, by=["scope"]).keys(), graphs, ["scope"])
     overall = with_largest_group(keys.where("support > 0"), triples)
     return overall.where(F.col("largest_group") >= n).select("scope", "properties", "support")
@@ -71,7 +88,7 @@ def follow_link(triples: DataFrame, link: str) -> DataFrame:
     A fact of the linked thing appears under the predicate ``link|predicate``.
     """
     links = materialize(holders(triples, link))
-    own = scoped_graphs(triples, links.select("subject").distinct(), link)
+    own = _without(triples, link).join(links, "subject", "left_semi")
     reached = (
         stated_triples(triples)
         .withColumnRenamed("subject", "scope")
@@ -81,6 +98,22 @@ def follow_link(triples: DataFrame, link: str) -> DataFrame:
     return own.unionByName(reached)
 
 
+def drop_placeholders(triples: DataFrame, min_holders: int = 10, min_unique_percent: int = 75) -> DataFrame:
+    """Treat placeholders, such as a default date, as missing values.
+
+    A placeholder has ``min_holders`` or more, although at least ``min_unique_percent`` percent of
+    its property's values have a single holder.
+    """
+    groups = materialize(value_groups(triples))
+    identifying = lookup_table(
+        groups.groupBy("predicate")
+        .agg(F.expr(f"100 * count_if(group_size = 1) >= {min_unique_percent} * count(*) AS identifying"))
+        .where("identifying")
+    )
+    placeholders = lookup_table(groups.where(F.col("group_size") >= min_holders).join(identifying, "predicate"))
+    return stated_triples(triples.join(placeholders, list(VALUE), "left_anti"))
+
+
 def normalize_literals(triples: DataFrame) -> DataFrame:
     """Even out the case and spacing of literals, and drop their tags and datatypes."""
     return triples.withColumn("object", normalized_term(F.col("object")))

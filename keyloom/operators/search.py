@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.sets import elements_from, set_add, set_union, sorted_set
 from keyloom.operators.families import cut_to_size, drop_contained, join_supersets
 from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
-from keyloom.scratch import materialize, release
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release
 
 Step = Callable[[str, Callable[[], DataFrame]], DataFrame]
 """Runs one named step of a search and returns its result as a stored table."""
@@ -98,12 +98,14 @@ def search_non_keys(
         shapes = step(f"shapes-{depth}", partial(_member_shapes, records, measure))
         found.append(_shown_non_keys(shapes))
         proven = proven.union(shapes.where("proven").select(set_union("agreed", "tail")))
-        branches = _open_branches(shapes, proven)
-        size_bound = None if depth == max_size else branches.agg(F.max("size_bound")).first()[0]
-        if size_bound is None:
+        if depth == max_size:
+            break
+        branches = step(f"branches-{depth}", partial(_open_branches, shapes, proven))
+        largest = branches.select("size_bound").orderBy(F.desc("size_bound")).first()
+        if largest is None:
             break
         wide_rows = level.where("wide") if has_wide else None
-        build_level = partial(_next_level, records, branches, wide_rows, measure, size_bound)
+        build_level = partial(_next_level, records, branches, wide_rows, measure, largest.size_bound)
     release(*spent)
     return step("non-keys", partial(_maximal_non_keys, found, numbers, by, max_size))
 
@@ -124,11 +126,11 @@ def _first_level(
     shared: DataFrame, numbers: DataFrame, wide: DataFrame | None, n: int | Column, by: Sequence[str]
 ) -> DataFrame:
     """The value groups, as the parts of a root group that holds the whole graph."""
-    level = shared.join(numbers, [*by, "predicate"])
+    level = shared.join(broadcast_if_small(numbers), [*by, "predicate"])
     if wide is None:
         level = level.withColumn("wide", F.lit(False))
     else:
-        flags = materialize(wide.withColumn("wide", F.lit(True)))
+        flags = lookup_table(wide.withColumn("wide", F.lit(True)))
         level = level.join(flags, [*by, "subject"], "left").fillna({"wide": False})
     return level.select(
         "parent",
@@ -204,7 +206,7 @@ def _open_branches(shapes: DataFrame, proven: DataFrame) -> DataFrame:
         .withColumn("properties", set_union("agreed", elements_from("tail", F.col("index"))))
         .where("size(later) > 0")
     )
-    return join_supersets(branches, proven, "left_anti")
+    return join_supersets(branches, proven, "left_anti").select("agreed", "tail", "first", "later", "size_bound")
 
 
 def _next_level(
@@ -215,7 +217,7 @@ def _next_level(
     size_bound: int,
 ) -> DataFrame:
     """Split the groups of each open branch's first property by the values of its later ones."""
-    members = records.join(branches.select("agreed", "tail", "first", "later"), ["agreed", "tail"])
+    members = records.join(broadcast_if_small(branches), ["agreed", "tail"])
     members = members.withColumn("head", set_add("agreed", "first"))
     split_group = ["parent", "head", "n", "split", "split_size"]
     parts = (
@@ -254,7 +256,7 @@ def _add_wide_parts(parts: DataFrame, members: DataFrame, wide_rows: DataFrame)
         .drop("later")
     )
     parts = split_groups(splits, wide_rows.selectExpr(*on, "group AS value"), on, paired=parts)
-    flags = materialize(wide_rows.select("parent", "subject", "wide").distinct())
+    flags = lookup_table(wide_rows.select("parent", "subject", "wide").distinct())
     return materialize(parts.join(flags, ["parent", "subject"], "left").fillna({"wide": False}))
 
 

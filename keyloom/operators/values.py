@@ -13,6 +13,7 @@ from keyloom.scratch import materialize
 
 TRIPLE = ("subject", "predicate", "object")
 VALUE = ("predicate", "object")
+TRIPLE_SCHEMA = "subject string, predicate string, object string"
 
 
 def stated_triples(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:

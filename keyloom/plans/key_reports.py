@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.columns import discover_in_table
 from keyloom.operators.discovery import check_threshold, compare_reports, discover
+from keyloom.operators.search import Measure
 from keyloom.operators.values import stated_triples
 from keyloom.scratch import materialize, temporary_tables
-from keyloom.sources.ntriples import parse_ntriples, read_lines
+from keyloom.sources.ntriples import count_lines, parse_ntriples, read_lines
 from keyloom.sources.parsed import Parsed
 from keyloom.sources.rdfxml import parse_rdfxml, read_documents
 from keyloom.sources.reports import read_dataset_reports, read_key_report, write_dataset_reports, write_key_report
+from keyloom.sources.store import store_table
+from keyloom.sources.tables import literal_rows
 
 SYNTAXES = ("ntriples", "rdfxml")
 
@@ -38,6 +41,12 @@ def read_rdf(
     return parse_rdfxml(raw, namespaces=namespaces)
 
 
+def run_line_check(lines: DataFrame, output: str, by: Sequence[str] = ("source",)) -> DataFrame:
+    """Check numbered N-Triples lines before a run: write each file's ``counts`` and a ``quarantine``."""
+    store_table(parse_ntriples(lines).rejected, f"{output}/quarantine")
+    return store_table(count_lines(lines, by), f"{output}/counts")
+
+
 def run_key_report(
     spark: SparkSession,
     path: str,
@@ -47,16 +56,20 @@ def run_key_report(
     *,
     source_column: str | None = None,
     namespaces: Sequence[str] = (),
+    measure: Measure | str = Measure.LARGEST_GROUP,
+    max_size: int | None = None,
 ) -> DataFrame:
     """Read a graph, find its n-non-keys and (n-1)-almost-keys, and publish the report in ``output``.
 
-    Bad input is quarantined beside the report. A failed run leaves the earlier report in place.
+    Bad input is quarantined beside the report. A failed run leaves the earlier report in place. The
+    keyword arguments are those of ``read_rdf`` and ``discover``.
     """
     check_threshold(n)
     with temporary_tables(spark):
         parsed = read_rdf(spark, path, syntax, source_column=source_column, namespaces=namespaces)
         graph = materialize(stated_triples(parsed.graph()))
-        return write_key_report(discover(graph, n).report(), output, n, rejected=parsed.rejected)
+        report = discover(graph, n, measure=measure, max_size=max_size).report()
+        return write_key_report(report, output, n, rejected=parsed.rejected)
 
 
 def run_dataset_reports(
@@ -68,15 +81,17 @@ def run_dataset_reports(
     reports of all datasets.
     """
     check_threshold(n)
-    lines = read_lines(spark, path, "dataset string")
-    if only is not None:
+    lines = read_lines(spark, path, "dataset string").fillna({"dataset": ""})
+    if only is None:
+        datasets = lines.select("dataset").distinct()
+    else:
+        datasets = literal_rows(spark, "dataset", sorted(set(only)), "string")
         lines = lines.where(F.col("dataset").isin(list(only)))
-    lines = lines.fillna({"dataset": ""})
     with temporary_tables(spark):
         parsed = parse_ntriples(lines, drop_malformed=True)
         graphs = materialize(stated_triples(parsed.graph(), ["dataset"]))
         report = discover(graphs, n, by=["dataset"]).report()
-        write_dataset_reports(report, lines.select("dataset").distinct(), output, n, rejected=parsed.rejected)
+        write_dataset_reports(report, datasets, output, n, rejected=parsed.rejected)
     return read_dataset_reports(spark, output)
 
 

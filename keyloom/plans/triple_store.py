@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.changes import apply_states, triple_states, unusable_changes
-from keyloom.operators.values import collision_index, property_catalog, shared_value_groups, stated_triples
+from keyloom.operators.values import (
+    TRIPLE_SCHEMA,
+    collision_index,
+    property_catalog,
+    shared_value_groups,
+    stated_triples,
+)
 from keyloom.scratch import materialize, temporary_tables
 from keyloom.sources.parsed import Parsed
 from keyloom.sources.store import StoredTable, VersionedFolder
@@ -24,7 +30,7 @@ class TripleStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/triples", "subject string, predicate string, object string")
+        self.table = StoredTable(spark, f"{folder}/triples", TRIPLE_SCHEMA)
 
     def read(self) -> DataFrame:
         """The current triples."""

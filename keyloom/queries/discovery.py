@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
 from keyloom.operators import families
-from keyloom.operators.collisions import numbered_values, with_collision_counts, with_largest_group
-from keyloom.operators.discovery import discover, sweep_thresholds
+from keyloom.operators.collisions import numbered_values, with_collision_counts, with_largest_group, with_support
+from keyloom.operators.discovery import discover, discover_from_index, sweep_thresholds
 from keyloom.operators.sampling import sample_subjects
 from keyloom.operators.search import Measure
 from keyloom.plans.resumable import Paused, run_resumable
+from keyloom.plans.triple_store import read_collision_index, write_collision_index
 from keyloom.queries import sql
 from keyloom.queries.common import REPORT_COLUMNS, flat, main_graph
 from keyloom.scratch import new_folder
@@ -123,12 +124,20 @@ WIDE_SCHEMA_NON_KEYS_SQL = sql.query(
     sql.graph("infobox_triples"),
     """agreements AS MATERIALIZED (
         SELECT DISTINCT list_sort(list(DISTINCT predicate)) AS agreed
-        FROM graph a JOIN graph b USING (predicate, object) WHERE a.subject < b.subject GROUP BY a.subject, b.subject)""",
+        FROM graph a JOIN graph b USING (predicate, object)
+        WHERE a.subject < b.subject GROUP BY a.subject, b.subject)""",
     """SELECT array_to_string(agreed, ',') AS properties, len(agreed)::INT AS arity FROM agreements a
        WHERE NOT EXISTS (FROM agreements b WHERE len(b.agreed) > len(a.agreed) AND list_has_all(b.agreed, a.agreed))""",
 )
 
 
+def wide_schema_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Find all minimal keys of the wide graph that apply to some subject, with no limit on size."""
+    triples = read_table(spark, folder, "infobox_triples")
+    keys = with_support(discover(triples, 2).keys(), triples).where("support > 0")
+    return flat(keys, "properties", "arity", "support")
+
+
 def capped_key_search(spark: SparkSession, folder: str) -> DataFrame:
     """Search a wide schema for keys of up to three properties, flagging non-keys at that limit."""
     report = discover(read_table(spark, folder, "infobox_triples"), 2, max_size=3).report()
@@ -158,13 +167,24 @@ def write_key_report(spark: SparkSession, folder: str) -> DataFrame:
 KEY_REPORT_LINES_SQL = sql.query(
     sql.discovery(3),
     "written AS (SELECT kind, 'Set(' || array_to_string(properties, ', ') || ')' AS text FROM report)",
-    """SELECT unnest([1, 2, 3, 4, 5]) AS line_no, unnest(['3-nonKeys: ', non_keys, '', '2-almostKeys: ', almost_keys]) AS line
+    """SELECT unnest([1, 2, 3, 4, 5]) AS line_no,
+              unnest(['3-nonKeys: ', non_keys, '', '2-almostKeys: ', keys]) AS line
        FROM (SELECT concat('Set(', string_agg(text, ', ' ORDER BY text) FILTER (kind = 'non_key'), ')') AS non_keys,
-                    concat('Set(', string_agg(text, ', ' ORDER BY text) FILTER (kind = 'almost_key'), ')') AS almost_keys
+                    concat('Set(', string_agg(text, ', ' ORDER BY text) FILTER (kind = 'almost_key'), ')') AS keys
              FROM written)""",
 )
 
 
+def indexed_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the collision index, then report 5-non-keys and 4-almost-keys from the index alone."""
+    index = new_folder(spark, "collision-index")
+    write_collision_index(main_graph(spark, folder), index)
+    return flat(discover_from_index(*read_collision_index(spark, index), 5).report(), *REPORT_COLUMNS)
+
+
+INDEXED_KEY_REPORT_SQL = sql.query(sql.discovery(5), sql.REPORT)
+
+
 def resumable_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Run a discovery in two sittings: pause after the first level of the search, then finish it."""
     triples = main_graph(spark, folder)

@@ -33,7 +33,8 @@ INDISTINGUISHABLE_SUBJECTS_SQL = sql.query(
     "described AS (SELECT *, count(*) OVER (PARTITION BY subject) AS facts FROM graph)",
     """SELECT subject, facts, count(*) FILTER (facts = other_facts) AS twins
        FROM (SELECT a.subject, a.facts, b.facts AS other_facts
-             FROM described a JOIN described b USING (predicate, object) WHERE a.subject <> b.subject AND a.facts <= b.facts
+             FROM described a JOIN described b USING (predicate, object)
+             WHERE a.subject <> b.subject AND a.facts <= b.facts
              GROUP BY a.subject, a.facts, b.subject, b.facts HAVING count(*) = a.facts)
        GROUP BY ALL""",
 )
@@ -59,7 +60,8 @@ def merge_duplicate_subjects(spark: SparkSession, folder: str) -> DataFrame:
 MERGED_GRAPH_SQL = sql.query(
     *CLUSTERS,
     """SELECT DISTINCT coalesce(s.component, subject) AS subject, predicate, coalesce(o.component, object) AS object
-       FROM graph LEFT JOIN components s ON graph.subject = s.vertex LEFT JOIN components o ON graph.object = o.vertex""",
+       FROM graph LEFT JOIN components s ON graph.subject = s.vertex
+       LEFT JOIN components o ON graph.object = o.vertex""",
 )
 
 

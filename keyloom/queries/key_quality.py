@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators import coverage
 from keyloom.operators.collisions import largest_collisions, value_choices
+from keyloom.operators.declared import key_extensions
 from keyloom.operators.discovery import discover
 from keyloom.plans.curation import run_key_validation, run_violation_listing
 from keyloom.queries import sql
@@ -95,3 +96,22 @@ DECLARED_KEY_VIOLATIONS_SQL = sql.query(
     """SELECT key_id, array_to_string(objects, ' | ') AS objects, subject, group_size
        FROM declared JOIN choices USING (properties) WHERE group_size > max_group""",
 )
+
+
+def declared_key_extensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest, for each declared key that fails, the single properties that would make it hold."""
+    return key_extensions(main_graph(spark, folder), read_table(spark, folder, "declared_keys"))
+
+
+DECLARED_KEY_EXTENSIONS_SQL = sql.query(
+    sql.graph(),
+    sql.DECLARED,
+    """extended AS (
+        SELECT key_id, max_group, predicate AS added, list_sort(list_append(properties, predicate)) AS properties
+        FROM declared JOIN (SELECT DISTINCT predicate FROM graph) ON NOT list_contains(properties, predicate))""",
+    sql.choices("(SELECT properties FROM declared UNION SELECT properties FROM extended)"),
+    """SELECT key_id, added, count(DISTINCT subject) AS support, max(group_size) AS largest_group
+       FROM extended JOIN choices USING (properties)
+       WHERE key_id IN (SELECT key_id FROM declared JOIN choices USING (properties) WHERE group_size > max_group)
+       GROUP BY key_id, added, max_group HAVING largest_group <= max_group""",
+)

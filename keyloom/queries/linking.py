@@ -83,7 +83,8 @@ LINK_QUALITY_SQL = sql.query(
         FROM (SELECT review_id, is_same, list(predicate) AS agreed FROM agreements GROUP BY ALL)
         JOIN keys ON list_has_all(agreed, properties))""",
     """SELECT n, true_links, false_links, same - true_links AS missed_links,
-              true_links / nullif(true_links + false_links, 0) AS link_precision, true_links / nullif(same, 0) AS link_recall
+              true_links / nullif(true_links + false_links, 0) AS link_precision,
+              true_links / nullif(same, 0) AS link_recall
        FROM (SELECT n, count(*) FILTER (is_same) AS true_links, count(*) FILTER (NOT is_same) AS false_links,
                     (SELECT count(*) FROM decided WHERE is_same) AS same
              FROM thresholds LEFT JOIN linked USING (n) GROUP BY n)""",

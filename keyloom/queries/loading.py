@@ -9,12 +9,11 @@ from keyloom.operators.changes import apply_states, triple_states
 from keyloom.operators.discovery import discover
 from keyloom.operators.profile import predicate_counts
 from keyloom.operators.values import TRIPLE
-from keyloom.plans.key_reports import merge_key_report, read_rdf, run_key_report
+from keyloom.plans.key_reports import merge_key_report, read_rdf, run_key_report, run_line_check
 from keyloom.plans.triple_store import TripleStore
 from keyloom.queries import sql
 from keyloom.queries.common import FEED_NAMESPACES, REPORT_COLUMNS, flat, main_graph
 from keyloom.scratch import materialize, new_folder
-from keyloom.sources.ntriples import count_lines, parse_ntriples
 from keyloom.sources.rdfxml import parse_rdfxml
 from keyloom.sources.reports import write_key_report
 from keyloom.sources.store import store_table
@@ -23,17 +22,17 @@ from keyloom.sources.tables import read_table, table_path
 
 def validate_ntriples(spark: SparkSession, folder: str) -> DataFrame:
     """Count the good, skipped and malformed lines of each file, and quarantine the malformed ones."""
-    lines = read_table(spark, folder, "ntriples_lines")
-    store_table(parse_ntriples(lines).rejected, new_folder(spark, "quarantine"))
-    return count_lines(lines, ["file_id"])
+    return run_line_check(read_table(spark, folder, "ntriples_lines"), new_folder(spark, "line-check"), ["file_id"])
 
 
 LINE_COUNTS_SQL = sql.query(
     sql.NTRIPLES,
     """SELECT file_id, count(*) AS total_lines, count(*) FILTER (triple) AS triple_lines,
-              count(*) FILTER (skipped) AS skipped_lines, count(*) FILTER (NOT triple AND NOT skipped) AS malformed_lines,
+              count(*) FILTER (skipped) AS skipped_lines,
+              count(*) FILTER (NOT triple AND NOT skipped) AS malformed_lines,
               min(line_no) FILTER (NOT triple AND NOT skipped) AS first_malformed
-       FROM (SELECT *, coalesce(term.subject <> '', false) AS triple, regexp_matches(line, '^[[:space:]]*(#|$)') AS skipped
+       FROM (SELECT *, coalesce(term.subject <> '', false) AS triple,
+                    regexp_matches(line, '^[[:space:]]*(#|$)') AS skipped
              FROM matched)
        GROUP BY ALL""",
 )

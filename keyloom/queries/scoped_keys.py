@@ -16,7 +16,7 @@ from keyloom.sources.tables import read_table
 def class_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover keys for every class, so that properties of unrelated classes do not combine."""
     triples = main_graph(spark, folder)
-    graphs = materialize(scopes.scoped_graphs(triples, scopes.holders(triples, TYPE), TYPE))
+    graphs = scopes.scoped_graphs(triples, scopes.holders(triples, TYPE), TYPE)
     report = discover(graphs, 2, by=["scope"]).report().withColumnRenamed("scope", "class_term")
     return flat(report, "class_term", "kind", "properties", "arity")
 
@@ -33,7 +33,7 @@ def subclass_keys(spark: SparkSession, folder: str) -> DataFrame:
     triples = main_graph(spark, folder)
     class_links = read_table(spark, folder, "class_links")
     members = materialize(scopes.with_superclasses(scopes.holders(triples, TYPE), class_links))
-    keys = discover(materialize(scopes.scoped_graphs(triples, members, TYPE)), 3, by=["scope"]).keys()
+    keys = discover(scopes.scoped_graphs(triples, members, TYPE), 3, by=["scope"]).keys()
     sizes = members.groupBy("scope").agg(F.count("*").alias("members"))
     rows = keys.join(sizes, "scope").withColumnRenamed("scope", "class_term")
     return flat(rows, "class_term", "members", "properties", "arity")
@@ -88,6 +88,21 @@ NORMALIZED_VALUE_KEYS_SQL = sql.query(
 )
 
 
+def keys_without_placeholders(spark: SparkSession, folder: str) -> DataFrame:
+    """Discover 4-almost-keys after treating placeholder values, which spoil good keys, as missing."""
+    graph = scopes.drop_placeholders(main_graph(spark, folder), min_holders=10, min_unique_percent=75)
+    return flat(discover(graph, 5).report(), *REPORT_COLUMNS)
+
+
+KEYS_WITHOUT_PLACEHOLDERS_SQL = sql.query(
+    """placeholders AS (
+        FROM (SELECT predicate, object, count(DISTINCT subject) AS holders FROM triples GROUP BY ALL)
+        QUALIFY holders >= 10 AND avg((holders = 1)::INT) OVER (PARTITION BY predicate) >= 0.75)""",
+    sql.discovery(5, "(FROM triples ANTI JOIN placeholders USING (predicate, object))"),
+    sql.REPORT,
+)
+
+
 def path_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover 2-almost-keys of venues that may use the properties of their address."""
     graph = materialize(scopes.follow_link(main_graph(spark, folder), ADDRESS))
@@ -97,9 +112,11 @@ def path_keys(spark: SparkSession, folder: str) -> DataFrame:
 PATH_KEYS_SQL = sql.query(
     f"links AS (FROM triples WHERE predicate = '{ADDRESS}')",
     """venues AS (
-        SELECT subject, t.predicate, t.object FROM triples t JOIN links l USING (subject) WHERE t.predicate <> l.predicate
+        SELECT subject, t.predicate, t.object
+        FROM triples t JOIN links l USING (subject) WHERE t.predicate <> l.predicate
         UNION ALL
-        SELECT l.subject, l.predicate || '|' || t.predicate, t.object FROM links l JOIN triples t ON l.object = t.subject)""",
+        SELECT l.subject, l.predicate || '|' || t.predicate, t.object
+        FROM links l JOIN triples t ON l.object = t.subject)""",
     sql.discovery(3, "venues"),
     sql.REPORT,
 )

@@ -123,14 +123,18 @@ NTRIPLES = r"""matched AS (
         || '(?:(<[^>]*>|_:[^[:space:]<]*[^[:space:]<.])|"((?:[^"\\]|\\.)*)"(@[A-Za-z0-9-]+|\^\^<[^>]*>|))'
         || '[[:space:]]*\.[[:space:]]*(?:#.*)?$', ['subject', 'predicate', 'node', 'text', 'suffix']) AS term
     FROM ntriples_lines),
-parsed AS (
-    SELECT file_id, dataset, term.subject, term.predicate, if(term.node <> '', term.node, '"' || coalesce(array_to_string(
-        list_transform(regexp_extract_all(term.text, '(?s)\\u[[:xdigit:]]{4}|\\U[[:xdigit:]]{8}|\\.|[^\\]+'), lambda t:
-            CASE WHEN t[1] <> '\' THEN t
-                 WHEN length(t) > 2 THEN chr(('0x' || t[3:])::INT)
-                 ELSE coalesce(MAP {'t': chr(9), 'b': chr(8), 'n': chr(10), 'r': chr(13), 'f': chr(12),
-                                    '"': '"', '''': '''', '\': '\'}[t[2]], t) END), ''), '') || '"' || term.suffix) AS object
+decoded AS (
+    SELECT *, list_transform(
+        regexp_extract_all(term.text, '(?s)\\u[[:xdigit:]]{4}|\\U[[:xdigit:]]{8}|\\.|[^\\]+'),
+        lambda t: CASE WHEN t[1] <> '\' THEN t
+                       WHEN length(t) > 2 THEN chr(('0x' || t[3:])::INT)
+                       ELSE coalesce(MAP {'t': chr(9), 'b': chr(8), 'n': chr(10), 'r': chr(13), 'f': chr(12),
+                                          '"': '"', '''': '''', '\': '\'}[t[2]], t) END) AS pieces
     FROM matched WHERE term.subject <> ''),
+parsed AS (
+    SELECT file_id, dataset, term.subject, term.predicate,
+           if(term.node <> '', term.node, concat('"', array_to_string(pieces, ''), '"', term.suffix)) AS object
+    FROM decoded),
 scoped AS (
     SELECT dataset, if(subject ^@ '_:', subject || ' ' || file_id, subject) AS subject, predicate,
            if(object ^@ '_:', object || ' ' || file_id, object) AS object

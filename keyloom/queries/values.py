@@ -10,7 +10,7 @@ from keyloom.operators.families import literal_family
 from keyloom.plans.triple_store import read_collision_index, write_collision_index
 from keyloom.queries import sql
 from keyloom.queries.common import combined_graph, main_graph
-from keyloom.scratch import new_folder
+from keyloom.scratch import broadcast_if_small, new_folder
 from keyloom.sources.tables import read_table
 
 MEMBER_COLUMNS = ("predicate", "object", "subject", "group_size")
@@ -20,14 +20,17 @@ MAXIMAL_GROUPS = """member_lists AS (
     FROM (SELECT predicate, object, list(subject ORDER BY subject) AS members FROM shared GROUP BY ALL) GROUP BY ALL),
 contained AS (
     SELECT predicate, a.object FROM shared a JOIN shared b USING (predicate, subject)
-    WHERE a.group_size < b.group_size GROUP BY predicate, a.object, a.group_size, b.object HAVING count(*) = a.group_size),
+    WHERE a.group_size < b.group_size
+    GROUP BY predicate, a.object, a.group_size, b.object HAVING count(*) = a.group_size),
 maximal_groups AS (
-    SELECT predicate, object, len(members) AS group_size FROM member_lists ANTI JOIN contained USING (predicate, object))"""
+    SELECT predicate, object, len(members) AS group_size
+    FROM member_lists ANTI JOIN contained USING (predicate, object))"""
 
 
 def select_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Restrict the graph to the properties that the declared keys use."""
-    return values.select_properties(main_graph(spark, folder), read_table(spark, folder, "declared_keys")).distinct()
+    declared = broadcast_if_small(read_table(spark, folder, "declared_keys"))
+    return values.select_properties(main_graph(spark, folder), declared).distinct()
 
 
 SELECT_PROPERTIES_SQL = """

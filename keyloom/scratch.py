@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom import filesystem
 
+BROADCAST_BYTES = 1 << 20
+
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _paths_in_block: ContextVar[list[str] | None] = ContextVar("paths_in_block", default=None)
 
@@ -52,12 +54,31 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     path = new_folder(spark, "scratch")
     if (paths := _paths_in_block.get()) is not None:
         paths.append(path)
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     return table
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small. A larger one is joined by shuffle."""
+    size = 0
+    for uri in table.inputFiles():
+        size += filesystem.file_size(table.sparkSession, uri)
+        if size > BROADCAST_BYTES:
+            return table
+    return table.hint("broadcast") if size else table
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Store the side of a join whose other side may have hot keys.
+
+    Small, it is broadcast. Large, it is shuffled afresh, and only then can adaptive execution split
+    a skewed partition: it cannot if that side comes straight out of an aggregation.
+    """
+    return broadcast_if_small(materialize(frame))
+
+
 def release(*tables: DataFrame) -> None:
     """Delete scratch tables that nothing reads any more. Other DataFrames are left alone."""
     for table in tables:

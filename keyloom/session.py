@@ -26,7 +26,11 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """Return a session on this machine, for tests and small graphs."""
     local_settings = {
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
+        # Small tasks would otherwise spend much of their time clearing memory pages of 64 MB.
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.files.openCostInBytes": "256k",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.appName("keyloom").master(f"local[{cores}]")

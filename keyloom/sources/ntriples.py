@@ -115,9 +115,8 @@ def _line_kind(line: Column) -> Column:
 def _unescaped(term: Column) -> Column:
     """Decode a literal's escapes once, left to right. Its tag or datatype is the last token."""
     tokens = F.regexp_extract_all(term, F.lit(rf'(?s)\A"|{CODE_POINT_ESCAPE}|\\.|[^\\"]++|".*+'), 0)
-    return F.when(term.startswith('"') & term.contains("\\"), F.array_join(F.transform(tokens, _decoded), "")).otherwise(
-        term
-    )
+    has_escapes = term.startswith('"') & term.contains("\\")
+    return F.when(has_escapes, F.array_join(F.transform(tokens, _decoded), "")).otherwise(term)
 
 
 def _decoded(token: Column) -> Column:

@@ -70,7 +70,7 @@ def _statements(content: str | bytes | None, roots: set[str]) -> list[dict[str,
         return None
     rdf = root.tag.removesuffix("RDF")
     return [
-        {"subject": subject, "predicate": _iri(child.tag), "object": _node(child, rdf, "resource") or _literal(child, rdf)}
+        {"subject": subject, "predicate": _iri(child.tag), "object": _object(child, rdf)}
         for record in root
         if record.tag == rdf + "Description" and (subject := _node(record, rdf, "about"))
         for child in record
@@ -91,7 +91,9 @@ def _node(element: ElementTree.Element, rdf: str, iri_attribute: str) -> str | N
     return None
 
 
-def _literal(element: ElementTree.Element, rdf: str) -> str:
+def _object(element: ElementTree.Element, rdf: str) -> str:
+    if node := _node(element, rdf, "resource"):
+        return node
     text = f'"{element.text or ""}"'
     if (datatype := element.get(rdf + "datatype")) is not None:
         return f"{text}^^<{datatype}>"

@@ -120,8 +120,10 @@ class StoredTable:
 
     def add_missing(self, rows: DataFrame, version: int | None = None) -> None:
         """Append those of ``rows`` that the table does not have yet, each once."""
-        has_rows = bool(self._live_paths(version))
-        self.add(rows.subtract(self.read(version).select(*rows.columns)) if has_rows else rows.distinct(), version)
+        missing = rows.distinct()
+        if self._live_paths(version):
+            missing = missing.subtract(self.read(version).select(*rows.columns))
+        self.add(missing, version)
 
     def _write(self, rows: DataFrame, version: int | None, *, full: bool) -> None:
         next_number = self.versions.next_number()

@@ -19,6 +19,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def literal_rows(spark: SparkSession, name: str, values: Sequence[object], kind: str) -> DataFrame:
+    """A short list, such as a job's arguments, as a table with one column of type ``kind``."""
+    array = F.lit(list(values)).cast(f"array<{kind}>")
+    return spark.range(1, numPartitions=1).select(F.explode(array).alias(name))
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Repartition a table that has fewer files than there are cores, ahead of heavy work per row."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 0 < len(table.inputFiles()) < cores else table
+
+
 def named_column(name: str) -> Column:
     """The top-level column of exactly this name, even if it has dots or backticks in it."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -63,11 +75,6 @@ def table_to_triples(
     ).where("subject IS NOT NULL AND object IS NOT NULL")
 
 
-def column_catalog(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """Column names as a universe of properties, in which an all-null column also has its place."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("predicate"))
-
-
 def _fact(name: str, value: Column, kind: T.DataType) -> Column:
     return F.struct(F.lit(name).alias("predicate"), _as_text(value, kind).alias("object"))
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.changes import apply_states, triple_states, unusable_changes
 from keyloom.operators.discovery import check_threshold, discover
-from keyloom.operators.values import TRIPLE, VALUE, distinct_triples, value_groups
-from keyloom.scratch import materialize
+from keyloom.operators.values import TRIPLE, TRIPLE_SCHEMA, VALUE, distinct_triples, value_groups
+from keyloom.scratch import lookup_table, materialize
 from keyloom.sources.reports import read_key_report, write_key_report
 from keyloom.sources.store import VersionedFolder
 from keyloom.streaming.job import StreamJob
 
-STATE_SCHEMA = "subject string, predicate string, object string, present boolean, changed_at timestamp, change_id bigint"
+STATE_SCHEMA = f"{TRIPLE_SCHEMA}, present boolean, changed_at timestamp, change_id bigint"
+SIZE_SCHEMA = "predicate string, object string, size_before bigint, size_after bigint"
 
 
 class TripleStates(StreamJob):
@@ -56,7 +57,7 @@ class ValueGroupSizes(TripleStates):
     def __init__(self, graph: DataFrame, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
         self.graph = graph
-        self.sizes = self._table("sizes", "predicate string, object string, size_before bigint, size_after bigint", VALUE)
+        self.sizes = self._table("sizes", SIZE_SCHEMA, VALUE)
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
         updates = materialize(updates)
@@ -64,7 +65,7 @@ class ValueGroupSizes(TripleStates):
         in_graph = distinct_triples(self.graph.join(first_changes, list(TRIPLE), "left_semi"))
         named = materialize(updates.select(*VALUE).distinct())
         counted = self.sizes.read(before=batch_id, matching=named)
-        uncounted = named.join(counted, list(VALUE), "left_anti")
+        uncounted = lookup_table(named.join(counted, list(VALUE), "left_anti"))
         starts = value_groups(self.graph.join(uncounted, list(VALUE), "left_semi"))
         sizes = (
             counted.union(starts.select(*VALUE, "group_size", "group_size"))

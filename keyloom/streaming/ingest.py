@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.operators.values import stated_triples
+from keyloom.operators.values import TRIPLE_SCHEMA, stated_triples
 from keyloom.sources.ntriples import parse_ntriples
 from keyloom.streaming.job import StreamJob
 
@@ -14,7 +14,7 @@ class NTriplesIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.triples = self._table("triples", "dataset string, subject string, predicate string, object string")
+        self.triples = self._table("triples", f"dataset string, {TRIPLE_SCHEMA}")
         self.quarantine = self._table("quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

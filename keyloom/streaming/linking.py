@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from keyloom.operators.linking import count_matches
-from keyloom.operators.values import select_properties, stated_triples
+from keyloom.operators.values import TRIPLE_SCHEMA, select_properties, stated_triples
+from keyloom.scratch import materialize
 from keyloom.streaming.job import StreamJob
 
+MATCH_SCHEMA = "partner_subject string, matches bigint, first_match string"
+
 
 class LinkArrivals(StreamJob):
     """Keeps, for each subject of a stream of triples, its matches in ``graph`` under ``keys``.
@@ -20,12 +23,12 @@ class LinkArrivals(StreamJob):
         super().__init__(graph.sparkSession, folder)
         self.graph = graph
         self.keys = keys
-        self.facts = self._table("facts", "subject string, predicate string, object string")
-        self.matches = self._table("matches", "partner_subject string, matches bigint, first_match string", ["partner_subject"])
+        self.facts = self._table("facts", TRIPLE_SCHEMA)
+        self.matches = self._table("matches", MATCH_SCHEMA, ["partner_subject"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.facts.add(select_properties(batch, self.keys), batch_id)
-        arrived = stated_triples(batch).select("subject").distinct()
+        arrived = materialize(stated_triples(batch).select("subject").distinct())
         matches = count_matches(self.graph, self.facts.read().join(arrived, "subject", "left_semi"), self.keys)
         rows = arrived.toDF("partner_subject").join(matches, "partner_subject", "left")
         self.matches.add(rows.fillna({"matches": 0}), batch_id)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keyloom.operators.changes import apply_states
 from keyloom.operators.collisions import CHOICE, value_choices
 from keyloom.operators.declared import usable_declarations
-from keyloom.operators.values import VALUE, select_properties, stated_triples
-from keyloom.scratch import materialize
+from keyloom.operators.values import TRIPLE_SCHEMA, VALUE, select_properties, stated_triples
+from keyloom.scratch import lookup_table, materialize
 from keyloom.streaming.changes import TripleStates
 from keyloom.streaming.job import StreamJob
 
@@ -26,36 +26,37 @@ class KeyViolations(TripleStates):
 
     def __init__(self, graph: DataFrame, declared: DataFrame, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
-        self.keys = usable_declarations(declared)
-        self.graph = select_properties(graph, self.keys)
+        self.graph = graph
+        self.declared = declared
         self.violations = self._table("violations", VIOLATION_SCHEMA)
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
-        changed = materialize(select_properties(updates, self.keys))
+        keys = lookup_table(usable_declarations(self.declared))
+        changed = materialize(select_properties(updates, keys))
         current = apply_states(self.graph, materialize(self.states.read()))
-        held = current.join(changed, "subject", "left_semi")
-        values = materialize(held.unionByName(changed).select(*VALUE).distinct())
+        held = select_properties(current, keys).join(changed, "subject", "left_semi")
+        values = lookup_table(held.unionByName(changed).select(*VALUE).distinct())
         unaffected = (
             self.violations.read(before=batch_id)
-            .join(self.keys.select("key_id", "properties"), "key_id")
+            .join(keys.select("key_id", "properties"), "key_id")
             .selectExpr("*", "inline(arrays_zip(properties, objects)) AS (predicate, object)")
             .join(values, list(VALUE), "left_anti")
             .drop("properties", *VALUE)
             .distinct()
         )
-        self.violations.replace(self._violations_among(values, current).unionByName(unaffected), batch_id)
+        self.violations.replace(self._violations_among(values, current, keys).unionByName(unaffected), batch_id)
 
-    def _violations_among(self, values: DataFrame, current: DataFrame) -> DataFrame:
+    def _violations_among(self, values: DataFrame, current: DataFrame, keys: DataFrame) -> DataFrame:
         """The open violations all of whose objects are among ``values``."""
         then = self.graph.selectExpr("struct(false AS now, subject AS name) AS subject", *VALUE)
         now = current.selectExpr("struct(true AS now, subject AS name) AS subject", *VALUE)
-        choices = value_choices(materialize(then.union(now).join(values, list(VALUE), "left_semi")), self.keys)
+        choices = value_choices(materialize(then.union(now).join(values, list(VALUE), "left_semi")), keys)
         sizes = choices.rows.groupBy(*CHOICE).agg(
             F.expr("count_if(NOT subject.now) AS size_before"), F.expr("count_if(subject.now) AS size_after")
         )
         return (
             choices.named(sizes)
-            .join(self.keys, "properties")
+            .join(keys, "properties")
             .where("size_after > size_before AND size_after > max_group")
             .select("key_id", "objects", "size_before", "size_after")
         )
@@ -73,7 +74,7 @@ class DailyCollisions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.adds = self._table("adds", "change_day date, subject string, predicate string, object string")
+        self.adds = self._table("adds", f"change_day date, {TRIPLE_SCHEMA}")
         self.days = self._table(
             "days",
             "change_day date, predicate string, added bigint, shared_values bigint, largest_group bigint",
@@ -86,7 +87,7 @@ class DailyCollisions(StreamJob):
         self.adds.add_missing(adds, batch_id)
         revised = (
             self.adds.read()
-            .join(adds.select(*self.days.keys).distinct(), self.days.keys, "left_semi")
+            .join(lookup_table(adds.select(*self.days.keys).distinct()), self.days.keys, "left_semi")
             .groupBy("change_day", *VALUE)
             .count()
             .groupBy(*self.days.keys)
