@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST_LENGTH = 64
+
 
 def is_literal(term: Column) -> Column:
     """Whether a term starts with a quote and has another."""
@@ -31,6 +33,11 @@ def normalized_term(term: Column) -> Column:
     return F.when(is_literal(term), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(term)
 
 
+def short_term(term: Column) -> Column:
+    """The term itself if it is short, else its SHA-256 digest, which no short term can equal."""
+    return F.when(F.octet_length(term) < DIGEST_LENGTH, term).otherwise(F.sha2(term, 256))
+
+
 def scoped_term(term: Column, document: Column) -> Column:
     """Make a blank node's label unique to its document. Other terms stay as they are."""
     label = F.concat(F.lit("_:"), F.md5(document.cast("string")), F.lit("-"), F.substr(term, F.lit(3)))

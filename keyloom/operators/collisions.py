@@ -1,165 +1,20 @@
-"""Evaluate given property sets against a graph.
-
-A *choice* is one object for each property of a set. The subjects that hold a whole choice form a
-collision group. All sets of a family are evaluated in the same Spark jobs.
-"""
+"""Collision groups of given property sets, and the scores that follow from them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.sets import sorted_set
-from keyloom.operators.families import join_supersets, property_pairs
-from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
-from keyloom.operators.values import VALUE, select_properties, shared_value_groups, stated_triples
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize
-
-# A subject whose values allow more choices than this is not expanded in one go.
-RECORD_CHOICES = 4096
-
-CHOICE = ("set_id", "objects")
-
-
-@dataclass(frozen=True)
-class Choices:
-    """The choices that subjects hold for a family of property sets."""
-
-    sets: DataFrame
-    """``set_id`` and ``properties`` of each distinct set."""
-    rows: DataFrame
-    """Distinct ``set_id``, ``objects`` and ``subject``. Choices of one holder may be left out."""
-
-    def members(self, min_size: int = 2) -> DataFrame:
-        """The rows in collision groups of ``min_size`` or more, with ``group_size`` and ``group``."""
-        return with_groups(materialize(self.rows), CHOICE, min_size)
-
-    def groups(self) -> DataFrame:
-        """Each collision group's ``group_size``, ``first_subject`` and ``last_subject``."""
-        return (
-            self.rows.groupBy(*CHOICE)
-            .agg(
-                F.count("*").alias("group_size"),
-                F.min("subject").alias("first_subject"),
-                F.max("subject").alias("last_subject"),
-            )
-            .where("group_size > 1")
-        )
-
-    def named(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``set_id`` of ``rows`` by its ``properties``."""
-        return self.sets.join(rows, "set_id").drop("set_id")
-
-
-def number_sets(sets: DataFrame) -> DataFrame:
-    """Store the distinct ``properties`` of ``sets``, each with a ``set_id``."""
-    distinct = sets.select("properties").distinct()
-    return lookup_table(distinct.withColumn("set_id", F.monotonically_increasing_id()))
-
-
-def value_choices(triples: DataFrame, sets: DataFrame) -> Choices:
-    """List the choices that the subjects of ``triples`` hold for each of ``sets``."""
-    sets = number_sets(sets)
-    return Choices(sets, choice_rows(select_properties(triples, sets), sets))
-
-
-def choice_rows(facts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``Choices.rows`` of ``facts`` for sets that ``number_sets`` has numbered.
-
-    Most subjects have few values: one shuffle gathers them and their choices are multiplied out in
-    place. The others go one property at a time, keeping only what still collides.
-    """
-    too_long = materialize(wide_subjects(facts))
-    choices_allowed = "aggregate(signature, 1D, (total, p) -> total * size(filter(facts, f -> f.predicate = p)))"
-    records = materialize(
-        facts.join(broadcast_if_small(too_long), "subject", "left_anti")
-        .groupBy("subject")
-        .agg(F.collect_set(F.struct(*VALUE)).alias("facts"))
-        .withColumn("signature", F.expr("sort_array(array_distinct(facts.predicate))"))
-        .withColumn("wide", F.expr(f"size(facts) > size(signature) AND {choices_allowed} > {RECORD_CHOICES}"))
-    )
-    rows = _multiplied_out(records.where("NOT wide"), sets)
-    wide = too_long.union(records.where("wide").select("subject"))
-    return rows if wide.isEmpty() else rows.unionByName(_narrowed_down(facts, sets, lookup_table(wide)))
-
-
-def _multiplied_out(records: DataFrame, sets: DataFrame) -> DataFrame:
-    object_type = records.schema["facts"].dataType.elementType["object"].dataType.simpleString()
-    product = f"""
-        aggregate(properties, cast(array(array()) AS array<array<{object_type}>>),
-                  (chosen, p) -> flatten(transform(filter(facts, f -> f.predicate = p),
-                                                   f -> transform(chosen, c -> array_append(c, f.object)))))
-    """
-    applicable = lookup_table(applicable_sets(sets, records.select("signature").distinct()))
-    return records.join(applicable, "signature").select(
-        "set_id", F.explode(F.expr(product)).alias("objects"), "subject"
-    )
-
-
-def _narrowed_down(facts: DataFrame, sets: DataFrame, wide: DataFrame) -> DataFrame:
-    """The choices that a ``wide`` subject shares with any other subject."""
-    wide_values = lookup_table(facts.join(wide, "subject", "left_semi").select(*VALUE).distinct())
-    holdings = materialize(shared_value_groups(facts.join(wide_values, list(VALUE), "left_semi")))
-    holdings = holdings.select("subject", *VALUE)
-    rows = (
-        sets.withColumn("predicate", F.get("properties", 0))
-        .join(holdings, "predicate")
-        .select("set_id", F.array("object").alias("objects"), "subject")
-    )
-    complete = []
-    while True:
-        following = rows.join(sets, "set_id").select(
-            *CHOICE, "subject", F.expr("get(properties, size(objects)) AS predicate")
-        )
-        complete.append(following.where("predicate IS NULL").drop("predicate"))
-        members = following.where("predicate IS NOT NULL")
-        if members.isEmpty():
-            return reduce(DataFrame.unionByName, complete).join(wide, "subject", "left_semi")
-        parts = split_groups(members, holdings, ["subject", "predicate"]).selectExpr(
-            "set_id", "array_append(objects, object) AS objects", "subject"
-        )
-        rows = materialize(with_groups(materialize(parts), CHOICE, 2).select(*CHOICE, "subject"))
-
-
-def subject_signatures(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each ``signature``, the set of predicates that a subject has, with its number of ``subjects``."""
-    return (
-        triples.groupBy(*by, "subject")
-        .agg(sorted_set("predicate").alias("signature"))
-        .groupBy(*by, "signature")
-        .agg(F.count("*").alias("subjects"))
-    )
-
-
-def applicable_sets(sets: DataFrame, signatures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Join each set to the signatures that have all its properties."""
-    supersets = signatures.withColumnRenamed("signature", "superset")
-    return join_supersets(sets, supersets, by=by).withColumnRenamed("superset", "signature")
-
-
-def with_support(sets: DataFrame, triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``support``: the number of subjects that have every property of the set."""
-    return signature_support(sets, subject_signatures(stated_triples(triples, by), by), by)
-
-
-def signature_support(sets: DataFrame, signatures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``with_support``, from ``subject_signatures``."""
-    sets, key = materialize(sets), [*by, "properties"]
-    support = (
-        applicable_sets(sets.select(*key).distinct(), signatures, by)
-        .groupBy(*key)
-        .agg(F.sum("subjects").alias("support"))
-    )
-    return sets.join(support, key, "left").fillna({"support": 0})
+from keyloom.operators.choices import value_choices
+from keyloom.operators.families import property_pairs
+from keyloom.operators.support import subject_signatures, with_support
+from keyloom.operators.values import shared_value_groups, stated_triples
+from keyloom.scratch import materialize
 
 
 def collision_groups(triples: DataFrame, sets: DataFrame) -> DataFrame:
     """One row per member of each collision group: ``properties``, ``objects``, ``subject``, ``group_size``."""
-    choices = value_choices(triples, sets)
+    choices = value_choices(triples, sets, in_full=F.lit(True))
     return choices.named(choices.members().drop("group"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
-from keyloom.operators.collisions import applicable_sets, signature_support, subject_signatures
+from keyloom.operators.support import applicable_sets, signature_support, subject_signatures
 from keyloom.operators.values import stated_triples
 from keyloom.scratch import materialize, release
 

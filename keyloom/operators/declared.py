@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_add
 from keyloom.operators.collisions import (
-    applicable_sets,
     collision_groups,
     count_lone_holders,
     numbered_values,
     score_sets,
-    subject_signatures,
     with_largest_group,
 )
 from keyloom.operators.families import tidy_sets
+from keyloom.operators.support import applicable_sets, subject_signatures
 from keyloom.operators.values import shared_value_groups, stated_triples
 from keyloom.scratch import materialize
 

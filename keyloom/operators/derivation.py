@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from keyloom.functions.sets import set_add, sorted_set
 from keyloom.operators.families import partition_families
 from keyloom.scratch import materialize, release
+from keyloom.sources.tables import spread
 
 # Families whose non-keys are all this narrow have their subsets listed; others are searched.
 LISTED_ARITY = 10
+# More non-keys than this are worth spreading over all cores, small as their table is.
+TASK_NON_KEYS = 500
 
 
 def derive_keys(
@@ -32,10 +35,13 @@ def derive_keys(
     ``universe`` lists each family's predicates and defaults to the union of its non-keys.
     """
     non_keys = materialize(non_keys).select(*by, "properties")
-    wide = non_keys.where(F.size("properties") > LISTED_ARITY)
-    if wide.isEmpty():
+    total, widest = non_keys.selectExpr("count(*)", "coalesce(max(size(properties)), 0)").first()
+    if total > TASK_NON_KEYS:
+        non_keys = spread(non_keys)
+    if widest <= LISTED_ARITY:
         keys = _keys_by_listing(non_keys, by)
     else:
+        wide = non_keys.where(F.size("properties") > LISTED_ARITY)
         in_wide, in_narrow = partition_families(non_keys, wide, by)
         keys = _keys_by_listing(in_narrow, by).unionByName(_keys_by_search(in_wide, by, max_size))
     if universe is not None:
@@ -48,29 +54,34 @@ def derive_keys(
 def _keys_by_listing(non_keys: DataFrame, by: Sequence[str]) -> DataFrame:
     """Composite keys in two shuffles, at a cost that doubles with each property of a non-key.
 
-    Every subset of a non-key learns which properties extend it to another such subset. A subset
-    plus a later property is a minimal key when that property extends each of the subset's parents
-    but not the subset itself.
+    Every subset of a non-key learns its ``extensions``, the properties with which it is still one.
+    A subset plus a later property is a minimal key when that property extends each of the subset's
+    parents but not the subset itself.
     """
-    extensions = (
+    extendable = (
         non_keys.withColumn("mask", F.expr("explode(sequence(0, shiftleft(1, size(properties)) - 2))"))
         .withColumn("subset", F.expr("filter(properties, (p, i) -> bit_get(mask, i) = 1)"))
         .select(*by, "subset", F.explode(F.array_except("properties", "subset")).alias("property"))
         .groupBy(*by, "subset")
-        .agg(F.collect_set("property").alias("own"))
+        .agg(F.collect_set("property").alias("extensions"))
+        .withColumn("later", F.expr("filter(extensions, p -> size(subset) = 0 OR p > element_at(subset, -1))"))
+        .where("size(later) > 0")
     )
-    from_parents = extensions.withColumn("property", F.explode("own")).select(
-        *by, set_add("subset", "property").alias("subset"), F.col("own").alias("inherited")
+    # Each subset tells itself, under a null, and each child that can use them, its later extensions.
+    addressees = "explode(array_append(array_remove(extensions, array_max(later)), NULL)) AS added"
+    told = (
+        extendable.select("*", F.expr(addressees))
+        .groupBy(*by, F.expr("if(added IS NULL, subset, sort_array(array_append(subset, added))) AS subset"))
+        .agg(
+            F.expr("collect_list(if(added IS NULL, NULL, later)) AS of_parents"),
+            F.expr("flatten(collect_list(if(added IS NULL, later, NULL))) AS own"),
+        )
+        .where("size(subset) > 0 AND size(of_parents) = size(subset)")
     )
-    closers = """
-        filter(array_except(reduce(inherited, get(inherited, 0), (a, b) -> array_intersect(a, b)), own),
-               property -> property > array_max(subset))
-    """
+    closers = "array_except(reduce(of_parents, get(of_parents, 0), (a, b) -> array_intersect(a, b)), own)"
     return (
-        from_parents.unionByName(extensions, allowMissingColumns=True)
-        .groupBy(*by, "subset")
-        .agg(F.collect_list("inherited").alias("inherited"), F.flatten(F.collect_list("own")).alias("own"))
-        .withColumn("closer", F.explode(F.expr(closers)))
+        told.withColumn("closer", F.explode(F.expr(closers)))
+        .where("closer > array_max(subset)")
         .select(*by, F.array_append("subset", F.col("closer")).alias("properties"))
     )
 

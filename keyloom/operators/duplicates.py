@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.collisions import CHOICE, value_choices
+from keyloom.operators.choices import CHOICE, value_choices
 from keyloom.operators.components import connected_components
 from keyloom.operators.containment import classify_sets
 from keyloom.operators.values import TRIPLE, VALUE, distinct_triples, stated_triples

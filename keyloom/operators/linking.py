@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
-from keyloom.operators.collisions import CHOICE, choice_rows, number_sets
+from keyloom.operators.choices import CHOICE, choice_rows, number_sets
 from keyloom.operators.values import VALUE, select_properties
 from keyloom.scratch import lookup_table, materialize, release
 

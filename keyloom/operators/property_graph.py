@@ -11,15 +11,10 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import sorted_set
 from keyloom.operators.cliques import maximal_cliques
-from keyloom.operators.collisions import (
-    count_lone_holders,
-    numbered_values,
-    subject_signatures,
-    with_largest_group,
-    with_support,
-)
+from keyloom.operators.collisions import count_lone_holders, numbered_values, with_largest_group
 from keyloom.operators.components import connected_components
 from keyloom.operators.families import property_pairs
+from keyloom.operators.support import subject_signatures, with_support
 from keyloom.operators.values import shared_value_groups
 from keyloom.scratch import materialize
 

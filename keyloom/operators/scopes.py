@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.terms import normalized_term
-from keyloom.operators.collisions import with_largest_group, with_support
+from keyloom.operators.collisions import with_largest_group
 from keyloom.operators.discovery import discover
 from keyloom.operators.grouping import split_groups, wide_subjects
+from keyloom.operators.support import with_support
 from keyloom.operators.values import VALUE, stated_triples, value_groups
 from keyloom.scratch import lookup_table, materialize, release
 

@@ -88,9 +88,8 @@ def search_non_keys(
         read_twice = has_wide or measure is Measure.EXCEPTIONS
         level = stored = step(f"level-{depth}", build_level) if read_twice else build_level()
         if measure is Measure.EXCEPTIONS:
-            tally = step(f"exceptions-{depth}", partial(_count_exceptions, level))
-            found.append(tally.where("reached").select("properties"))
-            level = _keep_non_keys(level, tally, proven)
+            kept = step(f"exceptions-{depth}", partial(_sets_with_enough_exceptions, level))
+            level = level.drop("unanimous").join(broadcast_if_small(kept), ["head", "property"])
         records = step(f"records-{depth}", partial(_member_records, level, has_wide))
         release(*spent)
         spent = [stored, records]
@@ -157,8 +156,10 @@ def _member_records(level: DataFrame, has_wide: bool) -> DataFrame:
     if has_wide:
         largest = rows.where("wide").groupBy(*member, "part.property").agg(F.max("part").alias("part"))
         rows = rows.where("NOT wide").unionByName(largest.drop("property"))
+    # Records are bounded and gathering does not shrink them, so it waits until after the shuffle.
     return (
-        rows.groupBy(*member)
+        rows.repartition("parent", "subject")
+        .groupBy(*member)
         .agg(F.sort_array(F.collect_list("part")).alias("parts"))
         .withColumn("top", F.expr("filter(parts, (p, i) -> NOT p.property <=> get(parts, i + 1).property)"))
         .withColumn("tail", F.expr("filter(top, p -> NOT p.unanimous).property"))
@@ -260,8 +261,8 @@ def _add_wide_parts(parts: DataFrame, members: DataFrame, wide_rows: DataFrame)
     return materialize(parts.join(flags, ["parent", "subject"], "left").fillna({"wide": False}))
 
 
-def _count_exceptions(level: DataFrame) -> DataFrame:
-    """Per head and property, whether the set has ``reached`` n exceptions over all its groups.
+def _sets_with_enough_exceptions(level: DataFrame) -> DataFrame:
+    """Each head and property whose groups together hold n subjects. No other set is worth extending.
 
     Exceptions add up across groups, so all groups of a head must keep the same head. A property is
     therefore ``unanimous`` only if it is so in every one of them.
@@ -270,30 +271,15 @@ def _count_exceptions(level: DataFrame) -> DataFrame:
     return (
         level.groupBy("head", "property", "n")
         .agg(
-            F.expr("count(DISTINCT subject) >= n AS reached"),
+            F.expr("count(DISTINCT subject) AS exceptions"),
             F.expr("count(DISTINCT if(unanimous, parent, NULL)) AS unanimous_parents"),
         )
+        .where("exceptions >= n")
         .join(parents, "head")
-        .select(
-            "head",
-            "property",
-            "reached",
-            F.expr("unanimous_parents = parents AS unanimous"),
-            set_add("head", "property").alias("properties"),
-        )
+        .selectExpr("head", "property", "unanimous_parents = parents AS unanimous")
     )
 
 
-def _keep_non_keys(level: DataFrame, tally: DataFrame, proven: DataFrame) -> DataFrame:
-    """Drop the groups of sets with too few exceptions, since no larger set has more.
-
-    The count of a set inside a proven one may be short, because members were dropped from it.
-    """
-    short = join_supersets(tally.where("NOT reached"), proven, "left_semi")
-    kept = tally.where("reached").unionByName(short).select("head", "property", "unanimous")
-    return level.drop("unanimous").join(kept, ["head", "property"])
-
-
 def _maximal_non_keys(
     found: list[DataFrame], numbers: DataFrame, by: Sequence[str], max_size: int | None
 ) -> DataFrame:

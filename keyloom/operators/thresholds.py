@@ -2,8 +2,9 @@
 
 A value can be shared by accident, as when a thing is entered twice, or truly, as when many people
 are born in one town. Accidents make small groups whose frequency falls off geometrically; true
-sharing has a heavy tail. Each property's group sizes are fitted with a mixture of the two, and the
-threshold is put where it misjudges the fewest groups.
+sharing has a heavy tail. The group sizes of each identifying property are fitted with a mixture of
+the two, and the threshold is put where it misjudges the fewest groups. Other properties have no
+say: they are non-keys at any sensible threshold.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ GRID = {
     # The exponent of the Pareto tail of truly shared values.
     "tail_exponent": [0.15, 0.3, 0.5, 0.8, 1.2],
 }
-# Accidents are the exception: they number at most this share of a property's unshared values.
-MAX_ACCIDENT_RATIO = 0.25
+# A property is identifying if at least this share of its triples have a value of their own.
+MIN_UNSHARED = 0.6
 
 ACCIDENT_DENSITY = "accident_share * (1 - repeat_rate) * pow(repeat_rate, group_size - 2)"
 SHARING_DENSITY = """
@@ -37,9 +38,9 @@ SHARING_DENSITY = """
 def suggest_threshold(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per graph, the threshold ``n``: groups smaller than ``n`` are best taken for accidents.
 
-    The evidence comes along: the graph's ``shared_groups``, the ``tolerated_groups`` among them
-    that are smaller than ``n``, the fitted ``accident_share`` of all of them, and the
-    ``expected_error``, the share that ``n`` is expected to put on the wrong side.
+    The evidence comes along: the ``shared_groups`` of the identifying properties, the
+    ``tolerated_groups`` among them that are smaller than ``n``, the fitted ``accident_share`` of
+    all of them, and the ``expected_error``, the share that ``n`` is expected to misjudge.
     """
     sizes = (
         _expected_accidents(materialize(_size_histogram(triples, by)), by)
@@ -83,16 +84,14 @@ def _expected_accidents(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     prop = [*by, "predicate"]
     unshared = F.sum(F.when(F.col("group_size") == 1, F.col("groups")).otherwise(0))
-    fits = histogram.withColumn("unshared", unshared.over(Window.partitionBy(*prop))).where("group_size > 1")
+    of_property = Window.partitionBy(*prop)
+    identifying = unshared.over(of_property) >= MIN_UNSHARED * F.expr("sum(groups * group_size)").over(of_property)
+    fits = histogram.withColumn("identifying", identifying).where("identifying AND group_size > 1")
     for name, values in GRID.items():
         fits = fits.withColumn(name, F.explode(F.lit(values)))
     best = (
-        fits.groupBy(*prop, "unshared", *GRID)
-        .agg(
-            F.expr(f"round(-sum(groups * ln({ACCIDENT_DENSITY} + {SHARING_DENSITY})), 6) AS loss"),
-            F.sum("groups").alias("shared"),
-        )
-        .where(f"accident_share * shared <= {MAX_ACCIDENT_RATIO} * unshared")
+        fits.groupBy(*prop, *GRID)
+        .agg(F.expr(f"round(-sum(groups * ln({ACCIDENT_DENSITY} + {SHARING_DENSITY})), 6) AS loss"))
         .groupBy(*prop)
         .agg(F.min(F.struct("loss", *GRID)).alias("fit"))
         .select(*prop, "fit.*")

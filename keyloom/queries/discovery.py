@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
 from keyloom.operators import families
-from keyloom.operators.collisions import numbered_values, with_collision_counts, with_largest_group, with_support
+from keyloom.operators.collisions import numbered_values, with_collision_counts, with_largest_group
 from keyloom.operators.discovery import discover, discover_from_index, sweep_thresholds
 from keyloom.operators.sampling import sample_subjects
 from keyloom.operators.search import Measure
+from keyloom.operators.support import with_support
 from keyloom.plans.resumable import Paused, run_resumable
 from keyloom.plans.triple_store import read_collision_index, write_collision_index
 from keyloom.queries import sql

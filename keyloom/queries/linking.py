@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators import discovery
-from keyloom.operators.collisions import with_support
 from keyloom.operators.declared import linking_keys
 from keyloom.operators.labels import agreement_patterns, learn_link_keys, link_quality
 from keyloom.operators.linking import link_collectively
+from keyloom.operators.support import with_support
 from keyloom.plans.curation import run_linking, run_matcher
 from keyloom.queries import sql
 from keyloom.queries.common import flat, main_graph

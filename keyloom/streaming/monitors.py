@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.changes import apply_states
-from keyloom.operators.collisions import CHOICE, value_choices
+from keyloom.operators.choices import CHOICE, value_choices
 from keyloom.operators.declared import usable_declarations
 from keyloom.operators.values import TRIPLE_SCHEMA, VALUE, select_properties, stated_triples
 from keyloom.scratch import lookup_table, materialize
@@ -50,7 +50,8 @@ class KeyViolations(TripleStates):
         """The open violations all of whose objects are among ``values``."""
         then = self.graph.selectExpr("struct(false AS now, subject AS name) AS subject", *VALUE)
         now = current.selectExpr("struct(true AS now, subject AS name) AS subject", *VALUE)
-        choices = value_choices(materialize(then.union(now).join(values, list(VALUE), "left_semi")), keys)
+        facts = materialize(then.union(now).join(values, list(VALUE), "left_semi"))
+        choices = value_choices(facts, keys, in_full=F.col("subject.now"))
         sizes = choices.rows.groupBy(*CHOICE).agg(
             F.expr("count_if(NOT subject.now) AS size_before"), F.expr("count_if(subject.now) AS size_after")
         )

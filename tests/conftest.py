@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom import local_session
-from keyloom.operators import collisions, grouping
+from keyloom.operators import choices, grouping
 from tests.helpers import TRIPLES, open_tables
 
 
@@ -51,4 +51,4 @@ def either_path(request, monkeypatch):
         monkeypatch.setattr(grouping, "RECORD_ROWS", 4)
         monkeypatch.setattr(grouping, "LISTED_VALUES", 1)
         monkeypatch.setattr(grouping, "TASK_GROUP_ROWS", 0)
-        monkeypatch.setattr(collisions, "RECORD_CHOICES", 2)
+        monkeypatch.setattr(choices, "RECORD_CHOICES", 2)

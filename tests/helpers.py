@@ -87,6 +87,17 @@ def random_graph(seed, subjects=None, predicates="abcdef", prefix="s"):
     return graph
 
 
+def random_duplicates(seed, predicates="abcdef"):
+    """A graph of things that were each entered two or three times, not always in full."""
+    rng = random.Random(seed)
+    graph = []
+    for thing in range(rng.randint(6, 24)):
+        facts = [(p, f"v{rng.choice([thing, thing, 0])}") for p in rng.sample(predicates, rng.randint(2, 5))]
+        for copy in range(rng.choice([2, 2, 3])):
+            graph += [(f"s{thing}-{copy}", *fact) for fact in facts if rng.random() < 0.95]
+    return graph
+
+
 def random_changes(seed, graph, count=90):
     """A feed for ``graph`` with ties in time, repeated deliveries and unusable rows, out of order."""
     rng = random.Random(seed)

@@ -38,7 +38,7 @@ def test_collision_groups(spark, frame, either_path):
     assert rows(collisions.collision_groups(frame(GRAPH), literal_family(spark, ALL_SETS))) == bag(expected)
 
 
-def test_set_scores(spark, frame):
+def test_set_scores(spark, frame, either_path):
     measures = (brute_force.support, brute_force.largest_group, brute_force.exceptions)
     expected = [(properties, *(measure(GRAPH, properties) for measure in measures)) for properties in ALL_SETS]
     assert rows(collisions.score_sets(frame(GRAPH), literal_family(spark, ALL_SETS))) == bag(expected)

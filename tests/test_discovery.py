@@ -10,9 +10,22 @@ from keyloom.operators.discovery import common_keys, discover_from_index
 from keyloom.operators.search import scratch_step
 from keyloom.plans.triple_store import read_collision_index, write_collision_index
 from tests import brute_force
-from tests.helpers import FILMS, GRAPHS, bag, families, family, from_groups, random_graph, rows, tagged, twins_for
+from tests.helpers import (
+    FILMS,
+    GRAPHS,
+    bag,
+    families,
+    family,
+    from_groups,
+    random_duplicates,
+    random_graph,
+    rows,
+    tagged,
+    twins_for,
+)
 
 RANDOM_GRAPHS = {f"random{seed}": random_graph(seed) for seed in range(60)}
+RANDOM_GRAPHS |= {f"duplicates{seed}": random_duplicates(seed) for seed in range(60)}
 MEASURES = {Measure.LARGEST_GROUP: brute_force.largest_group, Measure.EXCEPTIONS: brute_force.exceptions}
 
 # Each case is a graph, its maximal non-keys and its minimal keys at n = 2.

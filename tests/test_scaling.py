@@ -10,7 +10,7 @@ from keyloom import discover
 from keyloom.operators.collisions import score_sets
 from keyloom.operators.duplicates import duplicate_clusters, indistinguishable_subjects, repair_set
 from keyloom.operators.families import literal_family
-from keyloom.operators.linking import count_matches
+from keyloom.operators.linking import count_matches, link_by_keys
 from keyloom.operators.values import select_properties, shared_value_groups
 from keyloom.queries import property_graph, values
 from keyloom.queries.common import main_graph
@@ -68,6 +68,12 @@ def test_the_values_of_a_hub_are_never_multiplied(spark, hub):
     assert rows(scores) == bag([(["a", "b"], SUBJECTS + 1, 2, SUBJECTS + 1)])
 
 
+def test_two_hubs_are_linked_without_listing_what_they_have_in_common(spark, hub):
+    only_hub = hub.where("subject = 'hub'")
+    links = link_by_keys(only_hub, only_hub, literal_family(spark, [["a", "b"]]))
+    assert rows(links) == bag([("hub", "hub", 1, "a,b")])
+
+
 def test_chosen_properties_and_columns_reach_the_scan(spark, tables_folder, capsys):
     plan = plan_of(select_properties(main_graph(spark, tables_folder), ["cast", "title"]), capsys)
     assert "In(predicate, [cast,title])" in plan

@@ -79,7 +79,7 @@ def test_value_group_sizes(frame, replay, tmp_path):
         )
 
 
-def test_violations_open_and_are_withdrawn(frame, replay, tmp_path):
+def test_violations_open_and_are_withdrawn(frame, replay, tmp_path, either_path):
     keys = [(1, ["z"], None, True), (2, ["b", "a"], 1, False), (3, ["c"], 3, False), (4, ["code"], 1, True)]
     job = KeyViolations(frame(GRAPH), frame([*keys, (5, [], 1, True)], DECLARED), f"{tmp_path}/job")
     when = FEED[0][1]

@@ -13,7 +13,8 @@ from tests.helpers import bag, rows
 
 
 def test_cells_become_triples(frame):
-    table = frame([(1, "", 7, ["x", None, "y"]), (2, None, None, None)], "id int, `a.b` string, n int, tags array<string>")
+    schema = "id int, `a.b` string, n int, tags array<string>"
+    table = frame([(1, "", 7, ["x", None, "y"]), (2, None, None, None)], schema)
     assert rows(table_to_triples(table, "id", prefix="t/")) == bag(
         [("t/1", "a.b", ""), ("t/1", "n", "7"), ("t/1", "tags", "x"), ("t/1", "tags", "y")]
     )
