@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; a missing folder has none."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -28,17 +30,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The size in bytes of a file that ``DataFrame.inputFiles`` has named."""
-    system, location = _resolve(spark, unquote(uri))
+    system, location = resolve(spark, unquote(uri))
     return system.getFileStatus(location).getLen()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.create(location, False).close()
-
-
-def delete(spark: SparkSession, folder: str) -> None:
-    """Delete a folder. Only for scratch tables that this process has written."""
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)

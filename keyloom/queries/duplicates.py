@@ -30,13 +30,13 @@ def indistinguishable_subjects(spark: SparkSession, folder: str) -> DataFrame:
 
 INDISTINGUISHABLE_SUBJECTS_SQL = sql.query(
     sql.graph(),
-    "described AS (SELECT *, count(*) OVER (PARTITION BY subject) AS facts FROM graph)",
-    """SELECT subject, facts, count(*) FILTER (facts = other_facts) AS twins
-       FROM (SELECT a.subject, a.facts, b.facts AS other_facts
-             FROM described a JOIN described b USING (predicate, object)
-             WHERE a.subject <> b.subject AND a.facts <= b.facts
-             GROUP BY a.subject, a.facts, b.subject, b.facts HAVING count(*) = a.facts)
-       GROUP BY ALL""",
+    """described AS MATERIALIZED (
+        SELECT subject, list(fact) AS description, arg_min(fact, holders) AS rarest
+        FROM (SELECT subject, [predicate, object] AS fact, count(*) OVER (PARTITION BY fact) AS holders FROM graph)
+        GROUP BY ALL)""",
+    """SELECT a.subject, len(a.description) AS facts, count(*) FILTER (len(a.description) = len(b.description)) AS twins
+       FROM described a JOIN (SELECT *, unnest(description) AS fact FROM described) b ON a.rarest = b.fact
+       WHERE a.subject <> b.subject AND list_has_all(b.description, a.description) GROUP BY ALL""",
 )
 
 

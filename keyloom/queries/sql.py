@@ -21,13 +21,6 @@ def graph(source: str = "triples", scope: str = "''") -> str:
         SELECT DISTINCT {scope} AS scope, subject, predicate, object FROM {source} WHERE object IS NOT NULL)"""
 
 
-def unpivoted(table: str, subject: str, columns: str) -> str:
-    """A ``SELECT`` that turns the named columns of a table into triples."""
-    return f"""SELECT '{table}' AS table_name, subject, predicate, object FROM (
-        UNPIVOT (SELECT {subject} AS subject, COLUMNS(*)::VARCHAR FROM (SELECT {subject}, {columns} FROM {table}))
-        ON {columns} INTO NAME predicate VALUE object)"""
-
-
 def collisions(min_size: int | str, max_size: int | None = None) -> str:
     """``collisions``: the members of every group; ``colliding_sets``: their sets, with counts."""
     size_limit = "" if max_size is None else f"AND len(c.properties) < {max_size}"
@@ -72,6 +65,23 @@ def discovery(n: int | str, source: str = "triples", scope: str = "''") -> str:
     return ",\n".join([graph(source, scope), collisions(n), borders(n)])
 
 
+def table_discovery(n: int, **tables: tuple[str, ...]) -> str:
+    """``discovery`` with each table as a scope, given its subject column and then its property columns."""
+    cells, columns = [], []
+    for table, (subject, *names) in tables.items():
+        for name in names:
+            cells.append(f"SELECT '{table}', {subject}, '{name}', {name}::VARCHAR FROM {table}")
+            columns.append(f"('{table}', '{name}')")
+    blocks = [
+        f"cells(table_name, subject, predicate, object) AS ({' UNION ALL '.join(cells)})",
+        f"property_columns(scope, predicate) AS (VALUES {', '.join(columns)})",
+        graph("cells", "table_name"),
+        collisions(n),
+        borders(n, universe="property_columns"),
+    ]
+    return ",\n".join(blocks)
+
+
 def choices(sets: str) -> str:
     """``choices``: every choice of objects that a subject holds for a set, with its ``group_size``."""
     return f"""partial_choices(scope, properties, objects, subject) AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.columns import discover_in_table, discover_in_tables, score_column_sets
@@ -29,9 +31,7 @@ def table_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return flat(run_table_report(parts, "p_partkey", PART_COLUMNS, 2, output), *REPORT_COLUMNS)
 
 
-TABLE_KEY_REPORT_SQL = sql.query(
-    f"cells AS ({sql.unpivoted('part', 'p_partkey', ', '.join(PART_COLUMNS))})", sql.discovery(2, "cells"), sql.REPORT
-)
+TABLE_KEY_REPORT_SQL = sql.query(sql.table_discovery(2, part=("p_partkey", *PART_COLUMNS)), sql.REPORT)
 
 
 def basket_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,11 +40,7 @@ def basket_keys(spark: SparkSession, folder: str) -> DataFrame:
     return flat(found.report(), *REPORT_COLUMNS)
 
 
-BASKET_KEYS_SQL = sql.query(
-    f"cells AS ({sql.unpivoted('lineitem', 'l_orderkey', ', '.join(BASKET_COLUMNS))})",
-    sql.discovery(2, "cells"),
-    sql.REPORT,
-)
+BASKET_KEYS_SQL = sql.query(sql.table_discovery(2, lineitem=("l_orderkey", *BASKET_COLUMNS)), sql.REPORT)
 
 
 def multi_table_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,11 +50,12 @@ def multi_table_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MULTI_TABLE_KEYS_SQL = sql.query(
-    f"""cells AS (
-        {sql.unpivoted("customer", "c_custkey", "c_name, c_nationkey, c_acctbal, c_mktsegment")}
-        UNION ALL {sql.unpivoted("supplier", "s_suppkey", "s_name, s_nationkey, s_acctbal")}
-        UNION ALL {sql.unpivoted("orders", "o_orderkey", ", ".join(ORDER_COLUMNS))})""",
-    sql.discovery(3, "cells", "table_name"),
+    sql.table_discovery(
+        3,
+        customer=("c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"),
+        supplier=("s_suppkey", "s_name", "s_nationkey", "s_acctbal"),
+        orders=("o_orderkey", *ORDER_COLUMNS),
+    ),
     "SELECT scope AS table_name, kind, threshold, array_to_string(properties, ',') AS properties, arity FROM report",
 )
 
@@ -69,13 +66,12 @@ def row_key_scores(spark: SparkSession, folder: str) -> DataFrame:
     return flat(scores, *scores.columns)
 
 
-ROW_KEY_SCORES_SQL = sql.query(
-    "numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM lineitem)",
-    f"cells AS ({sql.unpivoted('numbered', 'row_id', ', '.join(LINE_COLUMNS))})",
-    sql.graph("cells"),
-    sql.collisions(1),
-    """SELECT array_to_string(c.properties, ',') AS properties, count(*) AS complete_rows,
-              count(DISTINCT objects) AS distinct_values, max(group_size) AS largest_group,
-              count(*) FILTER (group_size > 1) AS exceptions, max(group_size) = 1 AS is_key
-       FROM collisions c GROUP BY c.properties""",
+ROW_KEY_SCORES_SQL = " UNION ALL ".join(
+    f"""SELECT '{",".join(names)}' AS properties, coalesce(sum(size), 0)::BIGINT AS complete_rows,
+               count(*) AS distinct_values, coalesce(max(size), 0) AS largest_group,
+               coalesce(sum(size) FILTER (size > 1), 0)::BIGINT AS exceptions, exceptions = 0 AS is_key
+        FROM (SELECT count(*) AS size FROM (SELECT {", ".join(names)} FROM lineitem)
+              WHERE COLUMNS(*) IS NOT NULL GROUP BY {", ".join(names)})"""
+    for size in range(1, len(LINE_COLUMNS) + 1)
+    for names in combinations(sorted(LINE_COLUMNS), size)
 )

@@ -83,7 +83,7 @@ def release(*tables: DataFrame) -> None:
     """Delete scratch tables that nothing reads any more. Other DataFrames are left alone."""
     for table in tables:
         if path := _table_paths.pop(table, None):
-            filesystem.delete(table.sparkSession, path)
+            _delete_own_table(table.sparkSession, path)
 
 
 @contextmanager
@@ -96,4 +96,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _paths_in_block.reset(token)
         for path in paths:
-            filesystem.delete(spark, path)
+            _delete_own_table(spark, path)
+
+
+def _delete_own_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``materialize`` has named and written in this process."""
+    system, location = filesystem.resolve(spark, path)
+    system.delete(location, True)

@@ -36,6 +36,9 @@ def read_lines(spark: SparkSession, path: str, partitions: str = "") -> DataFram
 
     ``partitions`` gives the types of any ``name=value`` folders, as in ``"dataset string"``.
     """
+    if partitions and not spark.read.text(path).inputFiles():
+        # With no folders to find them in, Spark would take the partitions for columns of the text.
+        return spark.createDataFrame([], f"line string, {partitions}, source string")
     return _with_source(spark.read.schema(_text_schema(partitions)).text(path, lineSep="\n"))
 
 

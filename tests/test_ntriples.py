@@ -55,6 +55,13 @@ def test_files_give_the_same_triples(spark, tmp_path):
     assert rows(read_ntriples(spark, str(tmp_path)).triples, *TRIPLE) == bag(GOOD_LINES.values())
 
 
+def test_folder_names_become_columns_even_if_there_are_none(spark, tmp_path):
+    assert read_ntriples(spark, str(tmp_path), partitions="day int").triples.select("day").isEmpty()
+    (tmp_path / "day=7").mkdir()
+    (tmp_path / "day=7" / "graph.nt").write_text("<s> <p> <o> .")
+    assert rows(read_ntriples(spark, str(tmp_path), partitions="day int").triples, "day") == bag([[7]])
+
+
 def test_a_malformed_line_fails_by_default_and_names_its_file(spark, tmp_path):
     (tmp_path / "broken.nt").write_text("<s> <p> <o> .\n<s> <p> 12 .\n")
     with pytest.raises(SparkRuntimeException, match=r"malformed N-Triples line.*12.*broken\.nt"):
