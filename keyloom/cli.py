@@ -13,7 +13,8 @@ from keyloom.plans import curation, key_reports
 from keyloom.plans.resumable import Paused, run_resumable
 from keyloom.plans.triple_store import TripleStore
 from keyloom.session import cluster_session
-from keyloom.sources.ntriples import read_numbered_lines
+from keyloom.sources.ntriples import read_numbered_lines, write_ntriples
+from keyloom.sources.store import StoredTable
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -21,7 +22,7 @@ PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 120
 PATHS = {
     "input": "a file, folder or glob of raw RDF",
-    "graph": "a triple store, or Parquet with subject, predicate and object",
+    "graph": "a triple store, a graph that a command wrote, or Parquet with subject, predicate and object",
     "partner": "the other publisher's graph",
     "table": "a Parquet table",
     "store": "the folder of a triple store",
@@ -33,8 +34,10 @@ PATHS = {
 
 
 def _graph(spark: SparkSession, path: str) -> DataFrame:
-    store = TripleStore(spark, path)
-    return store.read() if store.table.exists() else spark.read.parquet(path)
+    for table in (TripleStore(spark, path).table, StoredTable(spark, path)):
+        if table.exists():
+            return table.read()
+    return spark.read.parquet(path)
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,6 +81,12 @@ def merge_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     return predicate_counts(store.read())
 
 
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a graph as N-Triples files."""
+    write_ntriples(_graph(spark, args.graph), args.output)
+    return spark.read.text(args.output)
+
+
 def check_keys(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tell which declared keys hold."""
     return curation.run_key_validation(_graph(spark, args.graph), spark.read.parquet(args.keys), args.output)
@@ -142,6 +151,7 @@ def build_parser() -> ArgumentParser:
     add(validate, "input", "output")
     add(load, "input", "store", parents=[syntax])
     add(merge_changes, "changes", "store")
+    add(export, "graph", "output")
     for command in (check_keys, list_violations, merge_duplicates, repair):
         add(command, "graph", "keys", "output")
     add(link, "graph", "partner", "output", parents=[threshold])

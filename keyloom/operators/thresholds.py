@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from keyloom.operators.values import value_groups
 from keyloom.scratch import materialize
 
-# The grid over which the likelihood is maximised.
+# The grid that is searched for the most probable fit.
 GRID = {
     # The share of a property's shared values that are accidents.
-    "accident_share": [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.97, 0.995],
+    "accident_share": [0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.97, 0.995],
     # The chance that an accidental group has yet another member.
     "repeat_rate": [0.02, 0.05, 0.1, 0.2, 0.35, 0.5],
     # The exponent of the Pareto tail of truly shared values.
@@ -29,10 +29,14 @@ GRID = {
 # A property is identifying if at least this share of its triples have a value of their own.
 MIN_UNSHARED = 0.6
 
+# What is assumed before any group is seen, so that a handful of groups cannot force an extreme fit:
+# both kinds of sharing occur, and an accident seldom has a third member.
+LOG_PRIOR = "ln(accident_share * (1 - accident_share)) + 8 * ln(1 - repeat_rate)"
 ACCIDENT_DENSITY = "accident_share * (1 - repeat_rate) * pow(repeat_rate, group_size - 2)"
 SHARING_DENSITY = """
     (1 - accident_share) * pow(2 / group_size, tail_exponent) * -expm1(-tail_exponent * log1p(1 / group_size))
 """
+DENSITY = f"{ACCIDENT_DENSITY} + {SHARING_DENSITY}"
 
 
 def suggest_threshold(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -91,12 +95,12 @@ def _expected_accidents(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
         fits = fits.withColumn(name, F.explode(F.lit(values)))
     best = (
         fits.groupBy(*prop, *GRID)
-        .agg(F.expr(f"round(-sum(groups * ln({ACCIDENT_DENSITY} + {SHARING_DENSITY})), 6) AS loss"))
+        .agg(F.expr(f"round(-sum(groups * ln({DENSITY})) - ({LOG_PRIOR}), 6) AS loss"))
         .groupBy(*prop)
         .agg(F.min(F.struct("loss", *GRID)).alias("fit"))
         .select(*prop, "fit.*")
     )
-    accidents = F.expr(f"groups * {ACCIDENT_DENSITY} / ({ACCIDENT_DENSITY} + {SHARING_DENSITY})")
+    accidents = F.expr(f"groups * {ACCIDENT_DENSITY} / ({DENSITY})")
     shared = histogram.where("group_size > 1").join(best, prop)
     return shared.select(*by, "group_size", F.col("groups").alias("shared"), accidents.alias("accidents")).union(
         histogram.select(*by, F.lit(1), F.lit(0), F.lit(0.0))

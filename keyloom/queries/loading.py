@@ -14,6 +14,7 @@ from keyloom.plans.triple_store import TripleStore
 from keyloom.queries import sql
 from keyloom.queries.common import FEED_NAMESPACES, REPORT_COLUMNS, flat, main_graph
 from keyloom.scratch import materialize, new_folder
+from keyloom.sources.ntriples import read_ntriples, write_ntriples
 from keyloom.sources.rdfxml import parse_rdfxml
 from keyloom.sources.reports import write_key_report
 from keyloom.sources.store import store_table
@@ -65,6 +66,16 @@ def load_triple_store(spark: SparkSession, folder: str) -> DataFrame:
     return predicate_counts(store.read())
 
 
+def export_ntriples(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the graph's distinct triples as N-Triples files for other RDF tools, and read them back."""
+    output = new_folder(spark, "export")
+    write_ntriples(main_graph(spark, folder).distinct(), output)
+    return read_ntriples(spark, output).triples.select(*TRIPLE)
+
+
+DISTINCT_TRIPLES_SQL = "SELECT DISTINCT subject, predicate, object FROM triples"
+
+
 def merge_triple_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the graph, merge the feed of added and deleted triples into it, and return the result."""
     store = TripleStore(spark, new_folder(spark, "triple-store"))

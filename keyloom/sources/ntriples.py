@@ -1,4 +1,4 @@
-"""Read N-Triples, including the compact form ``<s><p><o>.`` with relative IRIs.
+"""Read and write N-Triples, including the compact form ``<s><p><o>.`` with relative IRIs.
 
 Parsing is done by built-in expressions, and large files are split across tasks like any text.
 """
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.terms import is_literal, literal_text
 from keyloom.sources.parsed import Parsed
 
 # The grammar of a line. White space between the terms is optional.
@@ -98,6 +99,12 @@ def parse_ntriples(lines: DataFrame, *, drop_malformed: bool = False) -> Parsed:
     return Parsed(triples.drop("line"), lines.where(_line_kind(line) == "malformed"))
 
 
+def write_ntriples(triples: DataFrame, path: str) -> None:
+    """Write a graph of RDF terms as N-Triples files into the new folder ``path``."""
+    line = F.format_string("%s <%s> %s .", "subject", "predicate", _escaped(F.col("object")))
+    triples.where("object IS NOT NULL").select(line).write.text(path)
+
+
 def count_lines(lines: DataFrame, by: Sequence[str] = ("source",)) -> DataFrame:
     """Per file of numbered lines, how many are of each kind, and the ``first_malformed`` one."""
     return (
@@ -115,6 +122,14 @@ def _line_kind(line: Column) -> Column:
     return F.when(line.rlike(TRIPLE_LINE), "triple").when(line.rlike(SKIPPED_LINE), "skipped").otherwise("malformed")
 
 
+def _escaped(term: Column) -> Column:
+    """Escape the four characters that may not stand in a literal."""
+    text = F.regexp_replace(literal_text(term), r'["\\]', r"\\$0")
+    text = F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+    literal = F.concat(F.lit('"'), text, F.lit('"'), F.substring_index(term, '"', -1))
+    return F.when(is_literal(term), literal).otherwise(term)
+
+
 def _unescaped(term: Column) -> Column:
     """Decode a literal's escapes once, left to right. Its tag or datatype is the last token."""
     tokens = F.regexp_extract_all(term, F.lit(rf'(?s)\A"|{CODE_POINT_ESCAPE}|\\.|[^\\"]++|".*+'), 0)

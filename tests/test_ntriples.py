@@ -1,10 +1,12 @@
 """The N-Triples reader. All lines are made up, and the malformed ones are broken on purpose."""
 
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from keyloom import read_ntriples
-from keyloom.sources.ntriples import count_lines, parse_ntriples, read_numbered_lines
+from keyloom.sources.ntriples import count_lines, parse_ntriples, read_numbered_lines, write_ntriples
 from tests.helpers import bag, rows
 
 LINES = "source string, line string"
@@ -73,6 +75,14 @@ def test_a_long_literal_is_decoded_whole(frame):
     assert parsed.triples.first().object == '"' + "ab\né" * 30_000 + '"'
 
 
+def test_written_files_read_back_unchanged(spark, frame, tmp_path):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices('"\\\n\r\t #.<>@^un0é😀', k=rng.randrange(9))) for _ in range(500)]
+    graph = [("_:b", "p", f'"{text}"{rng.choice(["", "@en", "^^<t>"])}') for text in texts] + [("<s>", "p", "<o>")]
+    write_ntriples(frame([*graph, ("<s>", "p", None)]), f"{tmp_path}/out")
+    assert rows(read_ntriples(spark, f"{tmp_path}/out").triples, *TRIPLE) == bag(graph)
+
+
 def test_blank_nodes_belong_to_their_file(frame):
     lines = [("one", "_:b <p> _:b ."), ("one", '_:b <q> "_:b" .'), ("two", "_:b <p> <o> .")]
     first, second, other_file = parse_ntriples(frame(lines, LINES)).graph().collect()

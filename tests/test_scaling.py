@@ -12,7 +12,7 @@ from keyloom.operators.duplicates import duplicate_clusters, indistinguishable_s
 from keyloom.operators.families import literal_family
 from keyloom.operators.linking import count_matches, link_by_keys
 from keyloom.operators.values import select_properties, shared_value_groups
-from keyloom.queries import property_graph, values
+from keyloom.queries import profile, property_graph, values
 from keyloom.queries.common import main_graph
 from keyloom.scratch import materialize
 from keyloom.sources.ntriples import parse_ntriples
@@ -84,6 +84,10 @@ def test_values_are_counted_before_they_are_shuffled(spark, tables_folder, capsy
     assert "partial_count" in plan_of(values.value_groups(spark, tables_folder), capsys)
 
 
+def test_top_values_are_cut_before_they_are_shuffled(spark, tables_folder, capsys):
+    assert "row_number(), 10, Partial" in plan_of(profile.top_shared_values(spark, tables_folder), capsys)
+
+
 def test_parsing_and_overlaps_need_no_python_and_no_cross_join(spark, tables_folder, capsys):
     parsed = parse_ntriples(read_table(spark, tables_folder, "ntriples_lines")).triples
     for result in (parsed, property_graph.property_overlap(spark, tables_folder)):
