@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
-from keyloom.operators.support import applicable_sets
+from keyloom.operators.support import applicable_sets, subject_signatures
 from keyloom.operators.values import TRIPLE, VALUE, collision_index, select_properties, shared_value_groups
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize
 
@@ -35,6 +35,8 @@ class Choices:
     """``set_id`` and ``properties`` of each distinct set."""
     rows: DataFrame
     """Distinct ``set_id``, ``objects`` and ``subject``. A choice comes with all its holders."""
+    signatures: DataFrame
+    """The ``subject_signatures`` of the graph, over the predicates of the sets."""
 
     def members(self, min_size: int = 2) -> DataFrame:
         """The rows in collision groups of ``min_size`` or more, with ``group_size`` and ``group``."""
@@ -58,7 +60,9 @@ class Choices:
 
 
 def number_sets(sets: DataFrame) -> DataFrame:
-    """Store the distinct ``properties`` of ``sets``, each with a ``set_id``."""
+    """Store the distinct ``properties`` of ``sets``, each with a ``set_id``, unless they have one."""
+    if sets.columns == ["properties", "set_id"]:
+        return sets
     distinct = sets.select("properties").distinct()
     return lookup_table(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
@@ -71,15 +75,25 @@ def value_choices(triples: DataFrame, sets: DataFrame, *, in_full: Column | None
     meet it, every common choice is listed.
     """
     sets = number_sets(sets)
-    return Choices(sets, choice_rows(select_properties(triples, sets), sets, in_full=in_full))
+    facts = select_properties(triples, sets)
+    too_long = materialize(wide_subjects(facts))
+    records = materialize(_gathered(facts.join(broadcast_if_small(too_long), "subject", "left_anti")))
+    narrow = records.where("NOT wide")
+    signatures = narrow.groupBy("signature").agg(F.count("*").alias("subjects"))
+    rows = _multiplied_out(narrow, applicable_sets(sets, signatures))
 
+    wide = too_long.union(records.where("wide").select("subject"))
+    if wide.isEmpty():
+        return Choices(sets, rows, signatures)
+    wide_facts = materialize(facts.join(lookup_table(wide), "subject", "left_semi").distinct())
+    rows = _add_wide_subjects(materialize(rows), wide_facts, sets, in_full)
+    return Choices(sets, rows, signatures.union(subject_signatures(wide_facts)))
 
-def choice_rows(facts: DataFrame, sets: DataFrame, *, in_full: Column | None = None) -> DataFrame:
-    """The rows of ``value_choices``, for sets that ``number_sets`` has numbered."""
-    too_long = materialize(wide_subjects(facts))
-    records = materialize(
-        facts.join(broadcast_if_small(too_long), "subject", "left_anti")
-        .repartition("subject")
+
+def _gathered(facts: DataFrame) -> DataFrame:
+    """One record per subject, whose ``held`` lists the objects of each predicate in its ``signature``."""
+    return (
+        facts.repartition("subject")
         .groupBy("subject")
         .agg(F.collect_set(F.struct(*VALUE)).alias("facts"))
         .withColumn("signature", F.expr("sort_array(array_distinct(facts.predicate))"))
@@ -87,13 +101,21 @@ def choice_rows(facts: DataFrame, sets: DataFrame, *, in_full: Column | None = N
         .withColumn("wide", F.expr("aggregate(held, 1D, (total, objects) -> total * size(objects))") > RECORD_CHOICES)
         .drop("facts")
     )
-    rows = _multiplied_out(records.where("NOT wide"), sets)
-    wide = too_long.union(records.where("wide").select("subject"))
-    if wide.isEmpty():
-        return rows
 
-    rows = materialize(rows)
-    wide_facts = materialize(facts.join(lookup_table(wide), "subject", "left_semi").distinct())
+
+def _multiplied_out(records: DataFrame, applicable: DataFrame) -> DataFrame:
+    """Every choice of each record, for the sets that apply to its signature."""
+    places = "transform(properties, p -> int(array_position(signature, p))) AS places"
+    product = """
+        aggregate(places, array(slice(get(held, 0), 1, 0)), (chosen, place) ->
+            flatten(transform(element_at(held, place), object -> transform(chosen, c -> array_append(c, object)))))
+    """
+    wanted = lookup_table(applicable.selectExpr("signature", "set_id", places))
+    return records.join(wanted, "signature").selectExpr("set_id", f"explode({product}) AS objects", "subject")
+
+
+def _add_wide_subjects(rows: DataFrame, wide_facts: DataFrame, sets: DataFrame, in_full: Column | None) -> DataFrame:
+    """Add the wide holders of the choices in ``rows``, and the choices that only wide subjects share."""
     among_wide = materialize(shared_value_groups(wide_facts if in_full is None else wide_facts.where(in_full)))
     offered = rows
     if not among_wide.isEmpty():
@@ -102,20 +124,6 @@ def choice_rows(facts: DataFrame, sets: DataFrame, *, in_full: Column | None = N
     return rows.unionByName(_looked_up(offered.select(*CHOICE).distinct(), wide_facts, sets))
 
 
-def _multiplied_out(records: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every choice of each record, whose ``held`` lists the objects of each predicate in its signature."""
-    applicable = lookup_table(
-        applicable_sets(sets, records.select("signature").distinct()).selectExpr(
-            "signature", "set_id", "transform(properties, p -> int(array_position(signature, p))) AS places"
-        )
-    )
-    product = """
-        aggregate(places, array(slice(get(held, 0), 1, 0)), (chosen, place) ->
-            flatten(transform(element_at(held, place), object -> transform(chosen, c -> array_append(c, object)))))
-    """
-    return records.join(applicable, "signature").selectExpr("set_id", f"explode({product}) AS objects", "subject")
-
-
 def _narrowed_down(holdings: DataFrame, sets: DataFrame) -> DataFrame:
     """The shared choices of distinct ``holdings``: add one property at a time, keep what still collides."""
     rows = (

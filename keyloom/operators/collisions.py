@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.choices import value_choices
+from keyloom.operators.choices import Choices, value_choices
 from keyloom.operators.families import property_pairs
-from keyloom.operators.support import subject_signatures, with_support
-from keyloom.operators.values import shared_value_groups, stated_triples
+from keyloom.operators.support import signature_support, subject_signatures
+from keyloom.operators.values import collision_graph, stated_triples
 from keyloom.scratch import materialize
 
 
@@ -18,11 +18,6 @@ def collision_groups(triples: DataFrame, sets: DataFrame) -> DataFrame:
     return choices.named(choices.members().drop("group"))
 
 
-def numbered_values(shared: DataFrame) -> DataFrame:
-    """Stored ``shared_value_groups`` as a graph with the same collisions and short objects."""
-    return shared.selectExpr("subject", "predicate", "group AS object")
-
-
 def with_largest_group(sets: DataFrame, triples: DataFrame) -> DataFrame:
     """Add ``largest_group``: the size of the set's largest collision group, null without one."""
     sets = materialize(sets)
@@ -34,7 +29,10 @@ def with_largest_group(sets: DataFrame, triples: DataFrame) -> DataFrame:
 def with_collision_counts(sets: DataFrame, triples: DataFrame) -> DataFrame:
     """As ``with_largest_group``, and add ``exceptions``: the subjects in any collision group."""
     sets = materialize(sets)
-    choices = value_choices(triples, sets)
+    return _with_counts(sets, value_choices(triples, sets))
+
+
+def _with_counts(sets: DataFrame, choices: Choices) -> DataFrame:
     counts = (
         choices.members()
         .groupBy("set_id")
@@ -50,7 +48,9 @@ def count_lone_holders(scored: DataFrame) -> DataFrame:
 
 def score_sets(triples: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``support``, ``largest_group`` and ``exceptions`` to each row of ``sets``."""
-    return count_lone_holders(with_collision_counts(with_support(sets, triples), triples))
+    sets = materialize(sets)
+    choices = value_choices(triples, sets)
+    return count_lone_holders(_with_counts(signature_support(sets, choices.signatures), choices))
 
 
 def score_property_pairs(triples: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def score_property_pairs(triples: DataFrame) -> DataFrame:
         .agg(F.sum("subjects").alias("support"))
         .withColumn("properties", F.array("src", "dst"))
     )
-    shared = numbered_values(materialize(shared_value_groups(triples)))
+    shared = materialize(collision_graph(triples))
     return count_lone_holders(with_collision_counts(pairs, shared)).drop("properties")
 
 

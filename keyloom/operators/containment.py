@@ -15,7 +15,7 @@ BUCKET_SETS = 32
 
 
 def classify_sets(members: DataFrame) -> DataFrame:
-    """Describe each set of ``members``, which holds distinct rows of ``owner`` and ``element``.
+    """Describe each set of ``members``: distinct rows of ``owner`` and ``element``, cheap to read twice.
 
     Returns one row per ``owner`` with its ``size``, the number of ``copies`` (owners of an equal
     set, itself included), the smallest of these as ``representative``, and whether the set is
@@ -24,7 +24,6 @@ def classify_sets(members: DataFrame) -> DataFrame:
     Equal sets are merged first, by size and a 128-bit fingerprint, so a crowd of copies costs no
     more than one of them.
     """
-    members = materialize(members)
     sets = materialize(
         members.groupBy("owner").agg(
             F.expr("count(*) AS size"),

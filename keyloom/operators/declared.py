@@ -10,16 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_add
-from keyloom.operators.collisions import (
-    collision_groups,
-    count_lone_holders,
-    numbered_values,
-    score_sets,
-    with_largest_group,
-)
+from keyloom.operators.collisions import collision_groups, count_lone_holders, score_sets, with_largest_group
 from keyloom.operators.families import tidy_sets
 from keyloom.operators.support import applicable_sets, subject_signatures
-from keyloom.operators.values import shared_value_groups, stated_triples
+from keyloom.operators.values import collision_graph, stated_triples
 from keyloom.scratch import materialize
 
 
@@ -62,7 +56,7 @@ def key_extensions(triples: DataFrame, declared: DataFrame) -> DataFrame:
     Returns the ``key_id``, the ``added`` property, and the ``support`` and ``largest_group`` of the
     extended key. A property that no subject has together with the key is no fix and is left out.
     """
-    shared = numbered_values(materialize(shared_value_groups(triples)))
+    shared = materialize(collision_graph(triples))
     broken = with_largest_group(usable_declarations(declared), shared).where("largest_group > max_group")
     extended = (
         applicable_sets(broken, subject_signatures(stated_triples(triples)))

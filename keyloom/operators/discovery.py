@@ -9,10 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.terms import short_term
 from keyloom.operators.derivation import derive_keys
 from keyloom.operators.search import Measure, Step, scratch_step, search_non_keys
-from keyloom.operators.values import property_catalog, shared_value_groups
+from keyloom.operators.values import collision_graph, property_catalog
 from keyloom.scratch import materialize
 
 NON_KEY = "non_key"
@@ -28,7 +27,7 @@ class Discovery:
     universe: DataFrame
     """The predicates of each graph."""
     shared: DataFrame
-    """The stored members of the value groups that were large enough to matter; long objects are digests."""
+    """The stored ``collision_graph`` of the value groups that were large enough to matter."""
     n: int | Column
     by: Sequence[str] = ()
     max_size: int | None = None
@@ -89,18 +88,13 @@ def discover(
     if max_size is not None and max_size < 1:
         raise ValueError(f"max_size must be at least 1, not {max_size}")
     measure = Measure(measure)
-    shared = step("shared-values", lambda: _shared_values(triples, measure.smallest_group(n), by))
+    shared = step("shared-values", lambda: collision_graph(triples, measure.smallest_group(n), by))
     non_keys = search_non_keys(shared, n, by=by, measure=measure, max_size=max_size, step=step)
     if universe is None:
         universe = property_catalog(triples, by)
     return Discovery(non_keys, universe, shared, n, by, max_size)
 
 
-def _shared_values(triples: DataFrame, min_size: int, by: Sequence[str] = ()) -> DataFrame:
-    """A search only compares values, so long literals go through its shuffles as digests."""
-    return shared_value_groups(triples.withColumn("object", short_term(F.col("object").cast("string"))), min_size, by)
-
-
 def discover_from_index(index: DataFrame, unshared: DataFrame, n: int = 2) -> Discovery:
     """Search a stored ``collision_index``, given the predicates that have no shared value."""
     check_threshold(n)
@@ -114,7 +108,7 @@ def sweep_thresholds(triples: DataFrame, thresholds: Sequence[int]) -> Discovery
     if not thresholds:
         raise ValueError("at least one threshold is needed")
     check_threshold(thresholds[0])
-    shared = materialize(_shared_values(triples, thresholds[0]))
+    shared = materialize(collision_graph(triples, thresholds[0]))
     each_threshold = F.explode(F.lit(thresholds))
     non_keys = search_non_keys(shared.withColumn("n", each_threshold), F.col("n"), by=["n"])
     universe = property_catalog(triples).withColumn("n", each_threshold)

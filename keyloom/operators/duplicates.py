@@ -20,7 +20,7 @@ def indistinguishable_subjects(triples: DataFrame) -> DataFrame:
 
     Returns each ``subject`` with its number of ``facts`` and of ``twins``, its exact copies.
     """
-    descriptions = distinct_triples(triples).select(
+    descriptions = materialize(distinct_triples(triples)).select(
         F.col("subject").alias("owner"), F.struct(*VALUE).alias("element")
     )
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
-from keyloom.operators.choices import CHOICE, choice_rows, number_sets
+from keyloom.operators.choices import CHOICE, number_sets, value_choices
 from keyloom.operators.values import VALUE, select_properties
 from keyloom.scratch import lookup_table, materialize, release
 
@@ -28,7 +28,7 @@ def _choices_of_both(triples: DataFrame, partner: DataFrame, keys: DataFrame) ->
             partner.selectExpr("struct(true AS partner, subject AS name) AS subject", *VALUE)
         )
     )
-    rows = materialize(choice_rows(facts, keys).select(*CHOICE, "subject.*"))
+    rows = materialize(value_choices(facts, keys).rows.select(*CHOICE, "subject.*"))
     release(facts)
     return (
         rows.where("NOT partner").selectExpr(*CHOICE, "name AS subject"),

@@ -134,7 +134,7 @@ def approx_group_size_quantiles(triples: DataFrame, percents: Sequence[int] = (5
 
 
 def approx_property_overlap(shared: DataFrame) -> DataFrame:
-    """Estimate the common exceptions of every two predicates of ``shared_value_groups``.
+    """Estimate the common exceptions of every two predicates of a ``collision_graph``.
 
     Each predicate's exceptions become one theta sketch, so no shuffle by subject is needed.
     """

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import sorted_set
 from keyloom.operators.cliques import maximal_cliques
-from keyloom.operators.collisions import count_lone_holders, numbered_values, with_largest_group
+from keyloom.operators.collisions import count_lone_holders, with_largest_group
 from keyloom.operators.components import connected_components
 from keyloom.operators.families import property_pairs
 from keyloom.operators.support import subject_signatures, with_support
-from keyloom.operators.values import shared_value_groups
+from keyloom.operators.values import collision_graph
 from keyloom.scratch import materialize
 
 
 def property_overlap(shared: DataFrame, n: int = 2) -> DataFrame:
     """The pairs ``src`` <= ``dst`` whose ``overlap``, their common exceptions, is ``n`` or more.
 
-    Subjects of ``shared_value_groups`` are first counted by the set of properties they are
+    Subjects of the ``collision_graph`` are first counted by the set of properties they are
     exceptions of, so pairs are formed once per such set and not once per subject.
     """
     signatures = subject_signatures(shared).withColumnRenamed("signature", "properties")
@@ -72,7 +72,7 @@ def candidate_non_keys(overlap: DataFrame) -> DataFrame:
 
 def candidate_verdicts(triples: DataFrame, n: int = 2) -> DataFrame:
     """Each candidate with its ``largest_group``, and whether it ``is_non_key`` as a whole."""
-    shared = materialize(shared_value_groups(triples))
+    shared = materialize(collision_graph(triples))
     candidates = with_support(candidate_non_keys(property_overlap(shared, n)), triples)
-    verdicts = count_lone_holders(with_largest_group(candidates, numbered_values(shared)))
+    verdicts = count_lone_holders(with_largest_group(candidates, shared))
     return verdicts.select("properties", "largest_group", (F.col("largest_group") >= n).alias("is_non_key"))

@@ -70,7 +70,7 @@ def search_non_keys(
     max_size: int | None = None,
     step: Step = scratch_step,
 ) -> DataFrame:
-    """The maximal non-keys, from stored ``shared_value_groups`` or a stored ``collision_index``.
+    """The maximal non-keys, from a stored ``collision_graph``, ``shared_value_groups`` or ``collision_index``.
 
     ``n`` may be a column that is constant within each graph. With ``max_size``, only sets up to
     that size count.

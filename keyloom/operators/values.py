@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.terms import short_term
 from keyloom.operators.containment import classify_sets
 from keyloom.operators.grouping import with_groups
-from keyloom.scratch import materialize
+from keyloom.scratch import lookup_table, materialize
 
 TRIPLE = ("subject", "predicate", "object")
 VALUE = ("predicate", "object")
@@ -53,6 +54,16 @@ def shared_value_groups(triples: DataFrame, min_size: int = 2, by: Sequence[str]
     return with_groups(distinct_triples(triples, by), [*by, *VALUE], min_size)
 
 
+def collision_graph(triples: DataFrame, min_size: int = 2, by: Sequence[str] = ()) -> DataFrame:
+    """``shared_value_groups`` for work that only compares values: each ``object`` becomes a number.
+
+    The result is a much smaller graph with the same collisions. Long literals go through the
+    shuffles as digests.
+    """
+    shortened = triples.withColumn("object", short_term(F.col("object").cast("string")))
+    return shared_value_groups(shortened, min_size, by).withColumn("object", F.col("group"))
+
+
 def single_property_keys(triples: DataFrame) -> DataFrame:
     """The predicates for which no two subjects hold the same object."""
     largest = value_groups(triples).groupBy("predicate").agg(F.max("group_size").alias("largest"))
@@ -71,16 +82,17 @@ def collision_index(shared: DataFrame) -> DataFrame:
     non-keys without it. Of groups with equal members, the one with the smallest object stays.
     """
     shared = materialize(shared)
-    return shared.join(maximal_value_groups(shared), list(VALUE), "left_semi")
+    return shared.join(lookup_table(maximal_value_groups(shared).select("group")), "group", "left_semi")
 
 
 def maximal_value_groups(shared: DataFrame) -> DataFrame:
-    """The ``predicate``, ``object`` and ``group_size`` of the groups in the collision index."""
-    sets = classify_sets(
-        shared.select(
-            F.struct(*VALUE).alias("owner"), F.struct("predicate", "subject").alias("element")
-        )
-    )
-    return sets.where("owner = representative AND NOT contained").select(
-        "owner.predicate", "owner.object", F.col("size").alias("group_size")
+    """The ``predicate``, ``object``, ``group_size`` and ``group`` of the groups in the collision index."""
+    shared = materialize(shared)
+    sets = classify_sets(shared.selectExpr("group AS owner", "struct(predicate, subject) AS element"))
+    groups = shared.select(*VALUE, "group_size", "group").distinct()
+    return (
+        groups.join(sets.where("NOT contained"), F.col("group") == F.col("owner"))
+        .groupBy("representative")
+        .agg(F.min(F.struct(*groups.columns)).alias("smallest"))
+        .select("smallest.*")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
 from keyloom.operators import families
-from keyloom.operators.collisions import numbered_values, with_collision_counts, with_largest_group
+from keyloom.operators.collisions import with_collision_counts, with_largest_group
 from keyloom.operators.discovery import discover, discover_from_index, sweep_thresholds
 from keyloom.operators.sampling import sample_subjects
 from keyloom.operators.search import Measure
@@ -32,7 +32,7 @@ COMPLEMENTS = """complements AS (
 def non_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the largest property sets on which two subjects still collide, with their worst group."""
     found = discover(main_graph(spark, folder), 2)
-    sized = with_largest_group(found.non_keys, numbered_values(found.shared))
+    sized = with_largest_group(found.non_keys, found.shared)
     return flat(sized, "properties", "arity", "largest_group")
 
 
@@ -91,7 +91,7 @@ RANK_PROPERTIES_SQL = sql.query(
 def keys_by_exception_count(spark: SparkSession, folder: str) -> DataFrame:
     """Discover keys under the stricter measure: fewer than ten colliding subjects in all."""
     found = discover(main_graph(spark, folder), 10, measure=Measure.EXCEPTIONS)
-    return flat(with_collision_counts(found.report(), numbered_values(found.shared)), *REPORT_COLUMNS, "exceptions")
+    return flat(with_collision_counts(found.report(), found.shared), *REPORT_COLUMNS, "exceptions")
 
 
 KEYS_BY_EXCEPTION_COUNT_SQL = sql.query(

@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.operators import coverage
-from keyloom.operators.choices import value_choices
-from keyloom.operators.collisions import largest_collisions, numbered_values
+from keyloom.operators import coverage, explanations
 from keyloom.operators.declared import key_extensions
-from keyloom.operators.derivation import derive_keys
 from keyloom.operators.discovery import discover
-from keyloom.operators.search import search_non_keys
-from keyloom.operators.values import property_catalog, shared_value_groups
 from keyloom.plans.curation import run_key_validation, run_violation_listing
 from keyloom.queries import sql
 from keyloom.queries.common import flat, main_graph
-from keyloom.scratch import materialize, new_folder
+from keyloom.scratch import new_folder
 from keyloom.sources.tables import read_table
 
 TWO_SUBJECTS = {"first_subject": "subject_a", "last_subject": "subject_b"}
@@ -48,18 +43,14 @@ def key_cover(spark: SparkSession, folder: str) -> DataFrame:
 
 def non_key_witnesses(spark: SparkSession, folder: str) -> DataFrame:
     """Explain each maximal non-key by its worst collision: the values and two of their holders."""
-    shared = materialize(shared_value_groups(main_graph(spark, folder)))
-    witnesses = largest_collisions(shared, search_non_keys(shared, 2)).withColumnsRenamed(TWO_SUBJECTS)
+    witnesses = explanations.non_key_witnesses(main_graph(spark, folder)).withColumnsRenamed(TWO_SUBJECTS)
     return flat(witnesses, "properties", "group_size", "objects", "subject_a", "subject_b")
 
 
 def almost_key_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """List the pairs of subjects that the 2-almost-keys tolerate: likely duplicates or errors."""
-    shared = materialize(shared_value_groups(main_graph(spark, folder)))
-    choices = value_choices(numbered_values(shared), derive_keys(search_non_keys(shared, 3), property_catalog(shared)))
-    # These keys have no group above two, so a group's first and last subject are the whole group.
-    pairs = choices.groups().select("set_id", *TWO_SUBJECTS).distinct().withColumnsRenamed(TWO_SUBJECTS)
-    return flat(choices.named(pairs), "properties", "subject_a", "subject_b")
+    pairs = explanations.tolerated_pairs(main_graph(spark, folder)).withColumnsRenamed(TWO_SUBJECTS)
+    return flat(pairs, "properties", "subject_a", "subject_b")
 
 
 ALMOST_KEY_EXCEPTIONS_SQL = sql.query(

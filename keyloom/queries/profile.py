@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.operators import profile, thresholds
 from keyloom.operators.collisions import score_property_pairs
 from keyloom.operators.scopes import holders, scoped_graphs
-from keyloom.operators.values import shared_value_groups
+from keyloom.operators.values import collision_graph
 from keyloom.queries import sql
 from keyloom.queries.common import TYPE, combined_graph, main_graph
 from keyloom.scratch import materialize
@@ -91,4 +91,4 @@ def approx_group_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_property_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the common exceptions of all property pairs, as a preview of the property graph."""
-    return profile.approx_property_overlap(shared_value_groups(main_graph(spark, folder)))
+    return profile.approx_property_overlap(collision_graph(main_graph(spark, folder)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
 from keyloom.operators import property_graph as graphs
-from keyloom.operators.values import shared_value_groups
+from keyloom.operators.values import collision_graph
 from keyloom.queries import sql
 from keyloom.queries.common import combined_graph, flat, main_graph
 
@@ -32,12 +32,12 @@ COMBINED_OVERLAP = (sql.graph(sql.COMBINED), sql.SHARED, OVERLAP)
 
 
 def _combined_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    return graphs.property_overlap(shared_value_groups(combined_graph(spark, folder)))
+    return graphs.property_overlap(collision_graph(combined_graph(spark, folder)))
 
 
 def property_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Find the property pairs with enough exceptions in common to form a non-key together."""
-    return graphs.property_overlap(shared_value_groups(main_graph(spark, folder)))
+    return graphs.property_overlap(collision_graph(main_graph(spark, folder)))
 
 
 PROPERTY_OVERLAP_SQL = sql.query(sql.graph(), sql.SHARED, OVERLAP, "SELECT * FROM overlap")

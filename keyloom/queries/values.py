@@ -74,7 +74,7 @@ SINGLE_PROPERTY_KEYS_SQL = sql.query(
 
 def property_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """List, per property, the subjects that it fails to tell from some other subject."""
-    return values.property_exceptions(values.shared_value_groups(main_graph(spark, folder)))
+    return values.property_exceptions(values.collision_graph(main_graph(spark, folder)))
 
 
 PROPERTY_EXCEPTIONS_SQL = sql.query(sql.graph(), sql.SHARED, "SELECT * FROM exceptions")
@@ -82,7 +82,7 @@ PROPERTY_EXCEPTIONS_SQL = sql.query(sql.graph(), sql.SHARED, "SELECT * FROM exce
 
 def maximal_value_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the shared values whose holders do not all share another value of the property."""
-    return values.maximal_value_groups(values.shared_value_groups(main_graph(spark, folder)))
+    return values.maximal_value_groups(values.shared_value_groups(main_graph(spark, folder))).drop("group")
 
 
 MAXIMAL_VALUE_GROUPS_SQL = sql.query(sql.graph(), sql.SHARED, MAXIMAL_GROUPS, "SELECT * FROM maximal_groups")

@@ -22,7 +22,7 @@ def test_value_groups_of_the_films(frame):
 
 def test_of_equal_groups_the_smallest_object_stays(frame):
     graph = from_groups(p="12 12 34 345 6", q="12")
-    assert rows(values.maximal_value_groups(values.shared_value_groups(frame(graph)))) == bag(
+    assert rows(values.maximal_value_groups(values.shared_value_groups(frame(graph))).drop("group")) == bag(
         [("p", "<p0>", 2), ("p", "<p3>", 3), ("q", "<q0>", 2)]
     )
 
