@@ -67,7 +67,7 @@ def _keys_by_listing(non_keys: DataFrame, by: Sequence[str]) -> DataFrame:
         .withColumn("later", F.expr("filter(extensions, p -> size(subset) = 0 OR p > element_at(subset, -1))"))
         .where("size(later) > 0")
     )
-    # Each subset tells itself, under a null, and each child that can use them, its later extensions.
+    # A subset passes its later extensions to each child that can use one, and to itself (added is null).
     addressees = "explode(array_append(array_remove(extensions, array_max(later)), NULL)) AS added"
     told = (
         extendable.select("*", F.expr(addressees))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom import filesystem
 
+# Compressed Parquet can grow a hundredfold in memory, hence the low limit.
 BROADCAST_BYTES = 1 << 20
 
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()

@@ -13,10 +13,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom import filesystem
+from keyloom.scratch import materialize, temporary_tables
 
 MARKER = "_COMPLETE"
 VERSION_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]{8}")
@@ -118,12 +119,18 @@ class StoredTable:
         else:
             self._write(rows, version, full=False)
 
-    def add_missing(self, rows: DataFrame, version: int | None = None) -> None:
-        """Append those of ``rows`` that the table does not have yet, each once."""
-        missing = rows.distinct()
-        if self._live_paths(version):
-            missing = missing.subtract(self.read(version).select(*rows.columns))
-        self.add(missing, version)
+    def add_missing(self, rows: DataFrame, version: int | None = None, *, within: Column | str = "true") -> None:
+        """Append those of ``rows`` that the table does not have yet, each once.
+
+        The table is first narrowed to the rows in question, so a small addition scans it without
+        shuffling it. ``within`` is a condition that all ``rows`` meet; it lets the scan skip files.
+        """
+        with temporary_tables(self.spark):
+            missing = rows.distinct()
+            if self._live_paths(version):
+                given = materialize(missing)
+                missing = given.subtract(self.read(version).where(within).select(*rows.columns).intersect(given))
+            self.add(missing, version)
 
     def _write(self, rows: DataFrame, version: int | None, *, full: bool) -> None:
         next_number = self.versions.next_number()

@@ -9,7 +9,7 @@ from keyloom.operators.changes import apply_states
 from keyloom.operators.choices import CHOICE, value_choices
 from keyloom.operators.declared import usable_declarations
 from keyloom.operators.values import TRIPLE_SCHEMA, VALUE, select_properties, stated_triples
-from keyloom.scratch import lookup_table, materialize
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize
 from keyloom.streaming.changes import TripleStates
 from keyloom.streaming.job import StreamJob
 
@@ -85,10 +85,13 @@ class DailyCollisions(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         utc_day = F.expr(f"date_from_unix_date(int(floor(unix_seconds(changed_at) / {SECONDS_PER_DAY})))")
         adds = stated_triples(batch.where("op = 'add'").withColumn("change_day", utc_day), ["change_day"])
-        self.adds.add_missing(adds, batch_id)
+        touched = materialize(adds.select(*self.days.keys).distinct())
+        on_those_days = F.col("change_day").between(*touched.agg(F.min("change_day"), F.max("change_day")).first())
+        self.adds.add_missing(adds, batch_id, within=on_those_days)
         revised = (
             self.adds.read()
-            .join(lookup_table(adds.select(*self.days.keys).distinct()), self.days.keys, "left_semi")
+            .where(on_those_days)
+            .join(broadcast_if_small(touched), self.days.keys, "left_semi")
             .groupBy("change_day", *VALUE)
             .count()
             .groupBy(*self.days.keys)

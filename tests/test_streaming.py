@@ -100,7 +100,8 @@ def test_violations_open_and_are_withdrawn(frame, replay, tmp_path, either_path)
 
 def test_late_rows_revise_their_own_day(spark, replay, tmp_path):
     job = DailyCollisions(spark, f"{tmp_path}/job")
-    for feed in replay(job, DELIVERIES, job.adds):
+    only_deletes = [change for change in FEED if change[2] == "delete"]
+    for feed in replay(job, [only_deletes, *DELIVERIES], job.adds):
         adds = {(at.date(), p, o, s) for _, at, op, s, p, o in feed if op == "add" and o is not None}
         sizes = Counter(add[:3] for add in adds)
         days = {add[:2]: [size for value, size in sizes.items() if value[:2] == add[:2]] for add in adds}
