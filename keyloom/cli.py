@@ -43,12 +43,16 @@ def _graph(spark: SparkSession, path: str) -> DataFrame:
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the non-keys and almost-keys of RDF files."""
     options = {"namespaces": args.rdf_namespace, "measure": args.measure, "max_size": args.max_size}
-    return key_reports.run_key_report(spark, args.input, args.syntax, args.n, args.output, **options)
+    return key_reports.run_key_report(
+        spark, args.input, args.syntax, args.n, args.output, in_parts=args.in_parts, **options
+    )
 
 
 def dataset_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write one report for each dataset=NAME folder of N-Triples files."""
-    return key_reports.run_dataset_reports(spark, args.input, args.n, args.output, only=args.only)
+    return key_reports.run_dataset_reports(
+        spark, args.input, args.n, args.output, only=args.only, in_parts=args.in_parts
+    )
 
 
 def table_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -70,7 +74,8 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add RDF files to a triple store."""
     store = TripleStore(spark, args.store)
-    store.load({args.syntax: key_reports.read_rdf(spark, args.input, args.syntax, namespaces=args.rdf_namespace)})
+    parsed = key_reports.read_rdf(spark, args.input, args.syntax, namespaces=args.rdf_namespace)
+    store.load({args.syntax: parsed}, in_parts=args.in_parts)
     return predicate_counts(store.read())
 
 
@@ -125,6 +130,8 @@ def build_parser() -> ArgumentParser:
     syntax = ArgumentParser(add_help=False)
     syntax.add_argument("--syntax", choices=key_reports.SYNTAXES, default="ntriples")
     syntax.add_argument("--rdf-namespace", action="append", default=[], help="a further namespace to accept as rdf:")
+    parts = ArgumentParser(add_help=False)
+    parts.add_argument("--in-parts", action="store_true", help="the files of one folder share their blank nodes")
 
     parser = ArgumentParser(prog="keyloom", description="Key discovery for RDF graphs and tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -137,10 +144,10 @@ def build_parser() -> ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    options = add(report, "input", "output", parents=[threshold, syntax])
+    options = add(report, "input", "output", parents=[threshold, syntax, parts])
     options.add_argument("--measure", choices=[measure.value for measure in Measure], default=Measure.LARGEST_GROUP)
     options.add_argument("--max-size", type=int, help="count only sets of up to this many properties")
-    options = add(dataset_reports, "input", "output", parents=[threshold])
+    options = add(dataset_reports, "input", "output", parents=[threshold, parts])
     options.add_argument("--only", nargs="+", metavar="NAME", help="rerun just these datasets")
     options = add(table_report, "table", "output", parents=[threshold])
     options.add_argument("--subject", required=True, help="the column that names the subjects")
@@ -149,7 +156,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--work", required=True, help="a durable folder for the finished steps")
     options.add_argument("--max-steps", type=int, help="pause after this many new steps")
     add(validate, "input", "output")
-    add(load, "input", "store", parents=[syntax])
+    add(load, "input", "store", parents=[syntax, parts])
     add(merge_changes, "changes", "store")
     add(export, "graph", "output")
     for command in (check_keys, list_violations, merge_duplicates, repair):

@@ -40,5 +40,5 @@ def short_term(term: Column) -> Column:
 
 def scoped_term(term: Column, document: Column) -> Column:
     """Make a blank node's label unique to its document. Other terms stay as they are."""
-    label = F.concat(F.lit("_:"), F.md5(document.cast("string")), F.lit("-"), F.substr(term, F.lit(3)))
+    label = F.concat(F.lit("_:"), F.md5(document), F.lit("-"), F.substr(term, F.lit(3)))
     return F.when(is_blank_node(term), label).otherwise(term)

@@ -56,29 +56,30 @@ def run_key_report(
     *,
     source_column: str | None = None,
     namespaces: Sequence[str] = (),
+    in_parts: bool = False,
     measure: Measure | str = Measure.LARGEST_GROUP,
     max_size: int | None = None,
 ) -> DataFrame:
     """Read a graph, find its n-non-keys and (n-1)-almost-keys, and publish the report in ``output``.
 
     Bad input is quarantined beside the report. A failed run leaves the earlier report in place. The
-    keyword arguments are those of ``read_rdf`` and ``discover``.
+    keyword arguments are those of ``read_rdf``, ``Parsed.graph`` and ``discover``.
     """
     check_threshold(n)
     with temporary_tables(spark):
         parsed = read_rdf(spark, path, syntax, source_column=source_column, namespaces=namespaces)
-        graph = materialize(stated_triples(parsed.graph()))
+        graph = materialize(stated_triples(parsed.graph(in_parts=in_parts)))
         report = discover(graph, n, measure=measure, max_size=max_size).report()
         return write_key_report(report, output, n, rejected=parsed.rejected)
 
 
 def run_dataset_reports(
-    spark: SparkSession, path: str, n: int, output: str, *, only: Sequence[str] | None = None
+    spark: SparkSession, path: str, n: int, output: str, *, only: Sequence[str] | None = None, in_parts: bool = False
 ) -> DataFrame:
     """Publish one report for each ``dataset=name`` folder of N-Triples files, all in one search.
 
     With ``only``, just those datasets are read and their reports replaced. Returns the current
-    reports of all datasets.
+    reports of all datasets. ``in_parts`` is that of ``Parsed.graph``.
     """
     check_threshold(n)
     lines = read_lines(spark, path, "dataset string").fillna({"dataset": ""})
@@ -89,7 +90,7 @@ def run_dataset_reports(
         lines = lines.where(F.col("dataset").isin(list(only)))
     with temporary_tables(spark):
         parsed = parse_ntriples(lines, drop_malformed=True)
-        graphs = materialize(stated_triples(parsed.graph(), ["dataset"]))
+        graphs = materialize(stated_triples(parsed.graph(in_parts=in_parts), ["dataset"]))
         report = discover(graphs, n, by=["dataset"]).report()
         write_dataset_reports(report, datasets, output, n, rejected=parsed.rejected)
     return read_dataset_reports(spark, output)

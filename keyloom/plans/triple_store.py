@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyloom.operators.changes import apply_states, triple_states, unusable_changes
 from keyloom.operators.values import (
@@ -44,12 +43,12 @@ class TripleStore:
         """Add the triples that are not stored yet."""
         self.table.add_missing(stated_triples(triples))
 
-    def load(self, inputs: Mapping[str, Parsed]) -> None:
-        """Add parsed inputs. A blank node belongs to the input's name and its ``source``."""
+    def load(self, inputs: Mapping[str, Parsed], *, in_parts: bool = False) -> None:
+        """Add parsed inputs. A blank node belongs to the input's name and its document; see ``Parsed.graph``."""
         graphs = []
         for name, parsed in inputs.items():
             self.quarantine(name).add_missing(parsed.rejected)
-            graphs.append(stated_triples(parsed.graph(F.concat_ws("\n", F.lit(name), "source"))))
+            graphs.append(stated_triples(parsed.graph(in_parts=in_parts, origin=name)))
         self.add(reduce(DataFrame.union, graphs))
 
     def merge(self, changes: DataFrame) -> None:

@@ -100,7 +100,7 @@ def parse_ntriples(lines: DataFrame, *, drop_malformed: bool = False) -> Parsed:
 
 
 def write_ntriples(triples: DataFrame, path: str) -> None:
-    """Write a graph of RDF terms as N-Triples files into the new folder ``path``."""
+    """Write a graph of RDF terms into the new folder ``path``, as one N-Triples document in parts."""
     line = F.format_string("%s <%s> %s .", "subject", "predicate", _escaped(F.col("object")))
     triples.where("object IS NOT NULL").select(line).write.text(path)
 

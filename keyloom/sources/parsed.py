@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.terms import scoped_term
@@ -19,9 +19,14 @@ class Parsed:
     rejected: DataFrame
     """The malformed lines or unreadable documents, unchanged."""
 
-    def graph(self, document: Column | str = "source") -> DataFrame:
-        """The triples, with the blank nodes of different documents told apart."""
-        document = F.col(document) if isinstance(document, str) else document
+    def graph(self, *, in_parts: bool = False, origin: str = "") -> DataFrame:
+        """The triples, with the blank nodes of each ``source`` told from those of all others.
+
+        With ``in_parts``, the files of one folder are parts of one document and share their blank
+        nodes, as in a dump that Spark wrote. ``origin`` separates inputs whose sources may be alike.
+        """
+        source = F.regexp_replace("source", "/[^/]*$", "") if in_parts else F.col("source")
+        document = F.concat_ws("\n", F.lit(origin), source)
         return self.triples.withColumns(
             {position: scoped_term(F.col(position), document) for position in ("subject", "object")}
         )

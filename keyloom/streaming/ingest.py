@@ -10,17 +10,21 @@ from keyloom.streaming.job import StreamJob
 
 
 class NTriplesIngest(StreamJob):
-    """Stores each triple once per ``dataset``, from a stream of ``stream_lines`` with that column."""
+    """Stores each triple once per ``dataset``, from a stream of ``stream_lines`` with that column.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    ``in_parts`` is that of ``Parsed.graph``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, *, in_parts: bool = False) -> None:
         super().__init__(spark, folder)
+        self.in_parts = in_parts
         self.triples = self._table("triples", f"dataset string, {TRIPLE_SCHEMA}")
         self.quarantine = self._table("quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_ntriples(batch.fillna({"dataset": ""}), drop_malformed=True)
         self.quarantine.add(parsed.rejected, batch_id)
-        self.triples.add_missing(stated_triples(parsed.graph(), ["dataset"]), batch_id)
+        self.triples.add_missing(stated_triples(parsed.graph(in_parts=self.in_parts), ["dataset"]), batch_id)
 
     def result(self) -> DataFrame:
         """The distinct triples of each dataset."""

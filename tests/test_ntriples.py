@@ -90,6 +90,12 @@ def test_blank_nodes_belong_to_their_file(frame):
     assert other_file.subject.startswith("_:") and second.object == '"_:b"'
 
 
+def test_the_parts_of_a_document_share_their_blank_nodes(frame):
+    lines = [(path, "_:b <p> <o> .") for path in ("dumps/a/part-0", "dumps/a/part-1", "dumps/b/part-0")]
+    first, second, other_dump = parse_ntriples(frame(lines, LINES)).graph(in_parts=True).collect()
+    assert first.subject == second.subject != other_dump.subject
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"<s> <p> <{number}> ." if number % 700 else "broken" for number in range(1, 3001)]
     (tmp_path / "long.nt").write_text("\n".join(lines))
