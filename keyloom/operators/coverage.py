@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
 from keyloom.operators.support import applicable_sets, signature_support, subject_signatures
 from keyloom.operators.values import stated_triples
-from keyloom.scratch import materialize, release
+from keyloom.scratch import materialize, release, union_stored
 
 
 def key_support(triples: DataFrame, keys: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def key_cover(triples: DataFrame, keys: DataFrame) -> DataFrame:
 
     # The window holds one row per picked key.
     in_turn = Window.orderBy(priority)
-    return reduce(DataFrame.unionByName, picks).select(
+    return union_stored(picks).select(
         F.row_number().over(in_turn).alias("place"),
         "properties",
         F.col("gain").alias("new_subjects"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from keyloom.operators.choices import CHOICE, value_choices
 from keyloom.operators.components import connected_components
 from keyloom.operators.containment import classify_sets
 from keyloom.operators.values import TRIPLE, VALUE, distinct_triples, stated_triples
-from keyloom.scratch import lookup_table, materialize, release
+from keyloom.scratch import lookup_table, materialize, release, union_stored
 
 
 def indistinguishable_subjects(triples: DataFrame) -> DataFrame:
@@ -93,6 +92,6 @@ def repair_set(triples: DataFrame, keys: DataFrame) -> DataFrame:
         undecided = remaining
         if undecided.isEmpty():
             break
-    return reduce(DataFrame.unionByName, decisions).selectExpr(
+    return union_stored(decisions).selectExpr(
         "subject", "leader = subject AS kept", "nullif(leader, subject) AS yields_to"
     )

@@ -19,6 +19,11 @@ RECORD_ROWS = 1024
 LISTED_VALUES = 16
 
 
+def salt_of(member: str) -> Column:
+    """One of ``SALTS`` numbers, always the same for the same member."""
+    return F.hash(member).bitwiseAND(SALTS - 1)
+
+
 def with_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -39,7 +44,7 @@ def with_groups(
     if size_bound is not None and size_bound <= TASK_GROUP_ROWS:
         return _with_small_groups(rows, keys, min_size)
     # The hash only leads the sort keys, because IRIs with a common prefix are slow to compare.
-    salted = rows.withColumns({"key_hash": F.xxhash64(*keys), "salt": F.hash(member).bitwiseAND(SALTS - 1)})
+    salted = rows.withColumns({"key_hash": F.xxhash64(*keys), "salt": salt_of(member)})
     keys = ["key_hash", *keys]
     groups = (
         salted.groupBy(*keys)

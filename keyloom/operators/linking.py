@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
 from keyloom.operators.choices import CHOICE, number_sets, value_choices
+from keyloom.operators.grouping import salt_of
 from keyloom.operators.values import VALUE, select_properties
-from keyloom.scratch import lookup_table, materialize, release
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, union_stored
 
 # A choice that more subjects than this hold is counted as a whole instead of being listed.
 LISTED_MATCHES = 100
@@ -36,6 +36,13 @@ def _choices_of_both(triples: DataFrame, partner: DataFrame, keys: DataFrame) ->
     )
 
 
+def _agreeing_pairs(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Join the holders of equal choices. The links of a much-shared choice are made in many tasks."""
+    ours = ours.withColumn("salt", salt_of("subject"))
+    for_each_salt = theirs.join(ours.select(*CHOICE, "salt").distinct(), list(CHOICE))
+    return ours.join(for_each_salt, [*CHOICE, "salt"])
+
+
 def link_by_keys(triples: DataFrame, partner: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per ``subject`` and ``partner_subject`` that agree on one of ``keys`` or more.
 
@@ -44,7 +51,7 @@ def link_by_keys(triples: DataFrame, partner: DataFrame, keys: DataFrame) -> Dat
     keys = number_sets(keys)
     ours, theirs = _choices_of_both(triples, select_properties(partner, keys), keys)
     return (
-        ours.join(theirs, list(CHOICE))
+        _agreeing_pairs(ours, theirs)
         .select("subject", "partner_subject", "set_id")
         .distinct()
         .join(keys, "set_id")
@@ -66,24 +73,27 @@ def link_collectively(triples: DataFrame, partner: DataFrame, keys: DataFrame) -
     triples = materialize(select_properties(triples, keys))
     partner = materialize(select_properties(partner, keys))
     pair = ["subject", "partner_subject"]
-    links: list[DataFrame] = []
-    known_facts = to_match = partner
-    for link_round in count(1):
-        ours, theirs = _choices_of_both(triples, to_match, keys)
-        new_links = ours.join(theirs, list(CHOICE)).select(*pair).distinct()
-        if links:
-            new_links = new_links.join(reduce(DataFrame.union, links), pair, "left_anti")
-        links.append(materialize(new_links.withColumn("link_round", F.lit(link_round))))
 
+    def links_of(facts: DataFrame, link_round: int) -> DataFrame:
+        pairs = _agreeing_pairs(*_choices_of_both(triples, facts, keys))
+        return pairs.select(*pair, F.lit(link_round).alias("link_round")).distinct()
+
+    links = [materialize(links_of(partner, 1))]
+    translations = []
+    for link_round in count(2):
         our_names = links[-1].selectExpr("partner_subject AS object", "subject AS our_name")
         translated = materialize(
             partner.join(our_names, "object").selectExpr("subject", "predicate", "our_name AS object")
         )
         if translated.isEmpty():
             break
-        known_facts = known_facts.unionByName(translated)
-        to_match = known_facts.join(translated.select("subject"), "subject", "left_semi")
-    return reduce(DataFrame.union, links)
+        translations.append(translated)
+        known_facts = partner.unionByName(union_stored(translations))
+        affected = broadcast_if_small(translated).select("subject")
+        found = links_of(known_facts.join(affected, "subject", "left_semi"), link_round)
+        earlier = union_stored(links).join(affected.toDF("partner_subject"), "partner_subject", "left_semi")
+        links.append(materialize(found.join(earlier, pair, "left_anti")))
+    return union_stored(links)
 
 
 def count_matches(triples: DataFrame, partner: DataFrame, keys: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from enum import StrEnum
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.sets import elements_from, set_add, set_union, sorted_set
 from keyloom.operators.families import cut_to_size, drop_contained, join_supersets
 from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, union_stored
 
 Step = Callable[[str, Callable[[], DataFrame]], DataFrame]
 """Runs one named step of a search and returns its result as a stored table."""
@@ -81,8 +81,7 @@ def search_non_keys(
     has_wide = not wide.isEmpty()
     build_level = partial(_first_level, shared, numbers, wide if has_wide else None, n, by)
 
-    found: list[DataFrame] = []
-    proven = numbers.select(F.array("property").alias("superset")).where(F.lit(False))
+    shapes: list[DataFrame] = []
     spent: list[DataFrame] = []
     for depth in count(1):
         read_twice = has_wide or measure is Measure.EXCEPTIONS
@@ -94,19 +93,17 @@ def search_non_keys(
         release(*spent)
         spent = [stored, records]
 
-        shapes = step(f"shapes-{depth}", partial(_member_shapes, records, measure))
-        found.append(_shown_non_keys(shapes))
-        proven = proven.union(shapes.where("proven").select(set_union("agreed", "tail")))
+        shapes.append(step(f"shapes-{depth}", partial(_member_shapes, records, measure)))
         if depth == max_size:
             break
-        branches = step(f"branches-{depth}", partial(_open_branches, shapes, proven))
+        branches = step(f"branches-{depth}", partial(_open_branches, shapes[-1], union_stored(shapes)))
         largest = branches.select("size_bound").orderBy(F.desc("size_bound")).first()
         if largest is None:
             break
         wide_rows = level.where("wide") if has_wide else None
         build_level = partial(_next_level, records, branches, wide_rows, measure, largest.size_bound)
     release(*spent)
-    return step("non-keys", partial(_maximal_non_keys, found, numbers, by, max_size))
+    return step("non-keys", partial(_maximal_non_keys, union_stored(shapes), numbers, by, max_size))
 
 
 def _number_properties(shared: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -191,14 +188,12 @@ def _member_shapes(records: DataFrame, measure: Measure) -> DataFrame:
 
 
 def _shown_non_keys(shapes: DataFrame) -> DataFrame:
-    """The non-keys that a level shows: whole proven shapes, and one tail property of the others."""
+    """The non-keys that shapes show: whole proven shapes, and one tail property of the others."""
     additions = F.expr("explode(if(proven, array(tail), transform(tail, p -> array(p))))")
-    return shapes.withColumn("addition", additions).select(
-        set_union("agreed", "addition").alias("properties")
-    )
+    return shapes.withColumn("addition", additions).select(set_union("agreed", "addition").alias("properties"))
 
 
-def _open_branches(shapes: DataFrame, proven: DataFrame) -> DataFrame:
+def _open_branches(shapes: DataFrame, all_shapes: DataFrame) -> DataFrame:
     """Per shape, each ``first`` property that, with the ``later`` ones, exceeds all proven sets."""
     branches = (
         shapes.where("NOT proven")
@@ -207,6 +202,7 @@ def _open_branches(shapes: DataFrame, proven: DataFrame) -> DataFrame:
         .withColumn("properties", set_union("agreed", elements_from("tail", F.col("index"))))
         .where("size(later) > 0")
     )
+    proven = all_shapes.where("proven").select(set_union("agreed", "tail").alias("superset"))
     return join_supersets(branches, proven, "left_anti").select("agreed", "tail", "first", "later", "size_bound")
 
 
@@ -280,12 +276,10 @@ def _sets_with_enough_exceptions(level: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_non_keys(
-    found: list[DataFrame], numbers: DataFrame, by: Sequence[str], max_size: int | None
-) -> DataFrame:
+def _maximal_non_keys(shapes: DataFrame, numbers: DataFrame, by: Sequence[str], max_size: int | None) -> DataFrame:
     """Keep the maximal sets of all levels and give their properties back their names."""
     non_keys = (
-        drop_contained(reduce(DataFrame.unionByName, found).distinct())
+        drop_contained(_shown_non_keys(shapes).distinct())
         .select(F.col("properties").alias("numbers"), F.explode("properties").alias("property"))
         .join(numbers, "property")
         .groupBy(*by, "numbers")

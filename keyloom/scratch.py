@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,13 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return table
 
 
+def union_stored(tables: Sequence[DataFrame]) -> DataFrame:
+    """The union of like tables. Scratch tables are read in one scan, so a loop's plan does not grow."""
+    if not all(table in _table_paths for table in tables):
+        return reduce(DataFrame.unionByName, tables)
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*(_table_paths[table] for table in tables))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small. A larger one is joined by shuffle."""
     size = 0
