@@ -16,6 +16,12 @@ def sorted_set(element: Column | str) -> Column:
     return F.sort_array(F.collect_set(element))
 
 
+def fingerprint(*element: Column | str) -> Column:
+    """Aggregate distinct rows, however many, into their count and a 128-bit hash that ignores order."""
+    high, low = (F.bit_xor(F.xxhash64(F.lit(seed), *element)) for seed in (1, 2))
+    return F.struct(high.alias("high"), low.alias("low"), F.count("*").alias("size"))
+
+
 def set_union(left: Column | str, right: Column | str) -> Column:
     """The elements of either set."""
     return F.sort_array(F.array_union(left, right))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.sets import fingerprint
 from keyloom.operators.grouping import with_groups
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize
 
@@ -27,23 +28,20 @@ def classify_sets(members: DataFrame) -> DataFrame:
     sets = materialize(
         members.groupBy("owner").agg(
             F.expr("count(*) AS size"),
-            F.expr("bit_xor(xxhash64(1, element)) AS high_bits"),
-            F.expr("bit_xor(xxhash64(2, element)) AS low_bits"),
+            fingerprint("element").alias("fingerprint"),
             F.expr("bit_or(shiftleft(1L, pmod(hash(element), 64))) AS bloom"),
         )
     )
-    fingerprint = ["high_bits", "low_bits", "bloom", "size"]
+    identity = ["fingerprint", "bloom", "size"]
     classes = materialize(
-        sets.groupBy(*fingerprint).agg(
-            F.min("owner").alias("representative"), F.count("*").alias("copies")
-        )
+        sets.groupBy(*identity).agg(F.min("owner").alias("representative"), F.count("*").alias("copies"))
     )
     distinct_sets = classes.select(F.col("representative").alias("owner"), "size", "bloom")
     contained = _contained_owners(members.join(distinct_sets, "owner")).select(
         F.col("owner").alias("representative"), F.lit(True).alias("contained")
     )
     return (
-        sets.join(classes.join(contained, "representative", "left"), fingerprint)
+        sets.join(classes.join(contained, "representative", "left"), identity)
         .select("owner", "size", "copies", "representative", "contained")
         .fillna({"contained": False})
     )

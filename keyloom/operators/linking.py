@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.sets import set_text
+from keyloom.functions.sets import fingerprint, set_text
 from keyloom.operators.choices import CHOICE, number_sets, value_choices
 from keyloom.operators.grouping import salt_of
 from keyloom.operators.values import VALUE, select_properties
@@ -112,8 +112,7 @@ def count_matches(triples: DataFrame, partner: DataFrame, keys: DataFrame) -> Da
         return listed.groupBy("partner_subject").agg(*totals)
 
     in_crowds = theirs.join(crowded, list(CHOICE), "left_semi")
-    fingerprint = "struct(count(*), bit_xor(xxhash64(1, set_id, objects)), bit_xor(xxhash64(2, set_id, objects)))"
-    crowds = materialize(in_crowds.groupBy("partner_subject").agg(F.expr(f"{fingerprint} AS crowd")))
+    crowds = materialize(in_crowds.groupBy("partner_subject").agg(fingerprint(*CHOICE).alias("crowd")))
     crowd_matches = materialize(
         in_crowds.join(crowds, "partner_subject")
         .select("crowd", *CHOICE)

@@ -34,7 +34,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.functions.sets import elements_from, set_add, set_union, sorted_set
+from keyloom.functions.sets import elements_from, fingerprint, set_add, set_union, sorted_set
 from keyloom.operators.families import cut_to_size, drop_contained, join_supersets
 from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, union_stored
@@ -128,6 +128,7 @@ def _first_level(
     else:
         flags = lookup_table(wide.withColumn("wide", F.lit(True)))
         level = level.join(flags, [*by, "subject"], "left").fillna({"wide": False})
+        level = level.join(lookup_table(_repeated_groups(level.where("wide"))), "group", "left_anti")
     return level.select(
         "parent",
         F.array().cast("array<bigint>").alias("head"),
@@ -141,6 +142,21 @@ def _first_level(
     )
 
 
+def _repeated_groups(wide_rows: DataFrame) -> DataFrame:
+    """All but one of a property's groups that consist of the same wide subjects and no others.
+
+    A huge subject that was entered twice has as many such groups as values, and one stands for all.
+    """
+    same_members = ["property", "members"]
+    groups = materialize(
+        wide_rows.groupBy("property", "group", "group_size")
+        .agg(fingerprint("subject").alias("members"))
+        .where("members.size = group_size")
+    )
+    kept = lookup_table(groups.groupBy(*same_members).agg(F.min("group").alias("kept")))
+    return groups.join(kept, same_members).where("group != kept").select("group")
+
+
 def _member_records(level: DataFrame, has_wide: bool) -> DataFrame:
     """One record per parent and member.
 

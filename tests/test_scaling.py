@@ -68,6 +68,13 @@ def test_the_values_of_a_hub_are_never_multiplied(spark, hub):
     assert rows(scores) == bag([(["a", "b"], SUBJECTS + 1, 2, SUBJECTS + 1)])
 
 
+def test_a_hub_that_was_entered_twice_is_not_multiplied_either(frame, hub):
+    twice = hub.where("subject = 'hub'").withColumn("subject", F.explode(F.lit(["hub", "hub again"])))
+    # One more shared value keeps the two from being recognised as exact copies.
+    difference = frame([("hub", "kind", "list"), ("other", "kind", "list")])
+    assert family(discover(twice.union(difference), 2).non_keys) == [("a", "b"), ("kind",)]
+
+
 def test_two_hubs_are_linked_without_listing_what_they_have_in_common(spark, hub):
     only_hub = hub.where("subject = 'hub'")
     links = link_by_keys(only_hub, only_hub, literal_family(spark, [["a", "b"]]))
