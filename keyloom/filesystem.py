@@ -34,6 +34,15 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, or accept an empty one, and return its full address."""
+    if list_names(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = resolve(spark, path)

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import reduce
+from functools import reduce, wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from keyloom import filesystem
 
 # Compressed Parquet can grow a hundredfold in memory, hence the low limit.
 BROADCAST_BYTES = 1 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _paths_in_block: ContextVar[list[str] | None] = ContextVar("paths_in_block", default=None)
@@ -56,7 +57,8 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     path = new_folder(spark, "scratch")
     if (paths := _paths_in_block.get()) is not None:
         paths.append(path)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    with _discarding_shuffles(frame.sparkSession):
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     _table_paths[table] = path
     return table
@@ -108,6 +110,35 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _delete_own_table(spark, path)
 
 
+def stores_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result and delete every other scratch table that it wrote."""
+
+    @wraps(compute)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        source = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame | SparkSession))
+        outer_paths = _paths_in_block.get()
+        with temporary_tables(source if isinstance(source, SparkSession) else source.sparkSession):
+            result = materialize(compute(*args, **kwargs))
+            if (path := _table_paths[result]) in (paths := _paths_in_block.get()):
+                paths.remove(path)
+                if outer_paths is not None:
+                    outer_paths.append(path)
+        return result
+
+    return run
+
+
+@contextmanager
+def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of a write as soon as it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _delete_own_table(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``materialize`` has named and written in this process."""
     system, location = filesystem.resolve(spark, path)

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyloom import filesystem
+
+# With this many bytes for each core, Spark's own splitting of files keeps the cores busy.
+SPLIT_BYTES = 8 << 20
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps its Parquet table ``name``."""
@@ -26,9 +31,12 @@ def literal_rows(spark: SparkSession, name: str, values: Sequence[object], kind:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Repartition a table that has fewer files than there are cores, ahead of heavy work per row."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 0 < len(table.inputFiles()) < cores else table
+    """Repartition a table of a few small files, ahead of heavy work per row."""
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(filesystem.file_size(spark, uri) for uri in files) < cores * SPLIT_BYTES:
+        return table.repartition(cores)
+    return table
 
 
 def named_column(name: str) -> Column:
