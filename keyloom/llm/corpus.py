@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.llm.joins import join_texts
 from keyloom.scratch import lookup_table
 from keyloom.sources.tables import named_column, spread
 
@@ -59,7 +60,7 @@ def one_row_per_id(table: DataFrame, key: str = "doc_id", content: str = "text")
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The ``documents``, with their columns as they are, whose ``doc_id`` is not among the ``rejected``."""
-    kept = documents.join(lookup_table(rejected.select("doc_id")), "doc_id", "left_anti")
+    kept = join_texts(documents, rejected.select("doc_id"), "doc_id", "left_anti")
     return kept.select(*map(named_column, documents.columns))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.corpus import documents_of, positions
+from keyloom.llm.joins import join_texts, split_by_bitmap
 from keyloom.llm.statistics import assured_successes
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize, stores_result
 
@@ -25,8 +26,6 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 MISS_RISK = 1e-9
 # Sketches are sized so that one shared phrase does not make a candidate.
 MIN_HITS = 2
-# The filter that is broadcast has at most this many words of 64 bits, however large the benchmark is.
-FILTER_WORDS = 1 << 21
 # Keeps a product such as 0.7 * 10 from being rounded up to the next whole number.
 ROUNDING = 1e-9
 
@@ -58,8 +57,8 @@ def find_contamination(
     sketches = materialize(_item_sketches(shingles, min_containment))
     candidates = materialize(_candidates(documents, sketches, shingle_words))
 
-    suspects = documents.join(lookup_table(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
-    held = _passing_filter(_shingles(suspects, "doc_id", shingle_words), shingles)
+    suspects = join_texts(documents, candidates, "doc_id", "left_semi")
+    held, _ = split_by_bitmap(_shingles(suspects, "doc_id", shingle_words), shingles, "hash")
     verified = (
         candidates.join(broadcast_if_small(shingles), "item")
         .join(held, ["doc_id", "shingle"], "left_semi")
@@ -119,24 +118,12 @@ def _candidates(documents: DataFrame, sketches: DataFrame, width: int) -> DataFr
     for highest, needed in sorted(partitions.collect()):
         ceiling = F.when(F.col("places") >= needed, highest).otherwise(ceiling)
     hashes = _shingles(documents, "doc_id", width).where(F.col("hash") <= ceiling).select("doc_id", "hash")
+    likely, _ = split_by_bitmap(hashes, sketches, "hash")
     return (
-        _passing_filter(hashes, sketches)
-        .distinct()
+        likely.distinct()
         .join(broadcast_if_small(sketches), "hash")
         .groupBy("doc_id", "item", "item_shingles", "needed", "min_hits")
         .count()
         .where("count >= min_hits")
         .drop("count", "min_hits")
     )
-
-
-def _passing_filter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, nearly all rows whose ``hash`` is not ``wanted``, and none whose hash is."""
-    word = F.shiftright("hash", 6).bitwiseAND(FILTER_WORDS - 1).alias("word")
-    bitmap = wanted.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits"))
-    return (
-        rows.select("*", word)
-        .join(F.broadcast(bitmap), "word")
-        .where("bit_get(bits, int(hash & 63)) = 1")
-        .select(*rows.columns)
-    )

@@ -7,18 +7,21 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 TEXT = "#text"
+HIDDEN = ("#hidden",)
 # Deeper elements still end a block of text, but add no level to the tree.
 MAX_DEPTH = 80
 
 # HTML elements by how they behave.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {TEXT, *"blockquote caption dd dl dt figcaption figure li ol p pre ul".split()}
-CONTAINERS = frozenset(
+BLOCKS = PROSE | frozenset(
     """address article aside center details dialog div fieldset footer form header hgroup main menu nav section
     summary table td th tr""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -41,6 +44,11 @@ class Node(NamedTuple):
     text: str = ""
     link_chars: int = 0
 
+    @property
+    def plain_chars(self) -> int:
+        """By how much the text outside links exceeds that inside them."""
+        return max(len(self.text) - 2 * self.link_chars, 0)
+
 
 def parse(html: str) -> Node:
     """The block tree of a page. Inline markup, scripts, controls, hidden and empty elements are left out."""
@@ -61,16 +69,16 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
-        if self._unread or tag in UNREAD or "hidden" in values or HIDDEN_STYLE.search(values.get("style") or ""):
-            if tag not in VOID and tag not in ("html", "body"):
-                self._unread.append(tag)
-        elif tag in PROSE or tag in CONTAINERS:
+        is_hidden = "hidden" in values or HIDDEN_STYLE.search(values.get("style") or "")
+        if tag in BLOCKS and not self._unread:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(len(self._open) - 1)
             if len(self._open) < MAX_DEPTH:
-                names = NAME.findall(" ".join(values.get(name) or "" for name in ("class", "id", "role"))) if attrs else ()
-                self._open.append(Node(tag, tuple(sorted({name.lower() for name in names})), []))
+                self._open.append(Node(tag, HIDDEN if is_hidden else _names(values), []))
+        elif self._unread or tag in UNREAD or is_hidden:
+            if tag not in VOID and tag not in ("html", "body"):
+                self._unread.append(tag)
         elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
         elif tag == "br":
@@ -85,7 +93,7 @@ class _TreeBuilder(HTMLParser):
                 pass
         elif tag == "a":
             self._in_link = False
-        elif tag in PROSE or tag in CONTAINERS:
+        elif tag in BLOCKS:
             self._end_block()
             for depth in reversed(range(1, len(self._open))):
                 if self._open[depth].tag == tag or tag in HEADINGS and self._open[depth].tag in HEADINGS:
@@ -112,5 +120,10 @@ class _TreeBuilder(HTMLParser):
 
     def _close(self, depth: int) -> None:
         while len(self._open) > depth:
-            if (node := self._open.pop()).children:
+            if (node := self._open.pop()).children and node.names != HIDDEN:
                 self._open[-1].children.append(node)
+
+
+def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
+    values = filter(None, map(attributes.get, ("class", "id", "role")))
+    return tuple(sorted({name.lower() for value in values for name in NAME.findall(value)}))

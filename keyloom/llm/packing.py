@@ -22,9 +22,9 @@ from keyloom.llm.tokens import Encoder, default_tokenizer
 from keyloom.scratch import broadcast_if_small, materialize, stores_result
 
 FEATURES = 1024
-DIMENSIONS = 6
-# Bits for each dimension; together they make a key of 60 bits.
-BITS = 10
+DIMENSIONS = 8
+# Bits for each dimension; together they make a key of 56 bits.
+BITS = 7
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import pii_labelers, weak_supervision
 from keyloom.llm.corpus import documents_of
-from keyloom.scratch import lookup_table, materialize, stores_result
+from keyloom.llm.joins import join_texts
+from keyloom.scratch import materialize, stores_result
 from keyloom.sources.tables import named_column
 
 # Labelers see this many characters on either side of a candidate.
@@ -30,7 +31,7 @@ def find_personal_data(documents: DataFrame, *, min_probability: float = 0.5) ->
 
     A null or empty text has no spans. ``corpus`` states the rules for other odd rows.
     """
-    labelers = pii_labelers.votes()
+    votes, priors = zip(*pii_labelers.labelers().values(), strict=True)
     voted = materialize(
         _candidates(documents_of(documents)).select(
             "doc_id",
@@ -38,11 +39,11 @@ def find_personal_data(documents: DataFrame, *, min_probability: float = 0.5) ->
             "start",
             "end",
             pii_labelers.is_base().alias("is_base"),
-            F.array(*labelers.values()).alias("votes"),
+            F.array(*votes).alias("votes"),
             _features().alias("features"),
         )
     )
-    label = weak_supervision.soft_label(weak_supervision.estimate_reliabilities(voted, len(labelers)))
+    label = weak_supervision.soft_label(weak_supervision.estimate_reliabilities(voted, priors))
     scored = weak_supervision.classify(voted.withColumn("label", label), ["doc_id", "kind", "start", "end", "is_base"])
     accepted = ~F.col("kind").isin(*pii_labelers.BASE_KINDS) & (F.col("probability") > min_probability)
     return (
@@ -73,13 +74,17 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
                 '[', upper(edit.kind), ']')), ''),
             {piece.format("element_at(edits, -1).`end`", "length(wide)")}))[0])"""
     )
-    return (
-        documents.select("doc_id", F.struct(*map(named_column, documents.columns)).alias("row"))
-        .join(lookup_table(edits), "doc_id", "left")
-        .select(*((redacted if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns))
+    rows = documents.select("doc_id", F.struct(*map(named_column, documents.columns)).alias("row"))
+    return join_texts(rows, edits, "doc_id", "left").select(
+        *((redacted if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns)
     )
 
 
+def kind_rank() -> Column:
+    """The place of a span's kind in ``KINDS``, where base kinds come first."""
+    return F.array_position(F.lit(list(pii_labelers.KINDS)), F.col("kind"))
+
+
 def _candidates(documents: DataFrame) -> DataFrame:
     """Every match of every pattern, with its offsets and context.
 
@@ -123,5 +128,5 @@ def _features() -> Column:
 
 def _reach() -> Column:
     """How far into the document the spans before this one extend."""
-    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("is_base"), "kind")
+    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), kind_rank(), "kind")
     return F.zeroifnull(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))

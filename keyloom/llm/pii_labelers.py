@@ -7,6 +7,7 @@ votes 1 (personal), -1 (not) or 0 (no opinion). None of them is trusted by itsel
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ KINDS = tuple(PATTERNS)
 BASE_KINDS = KINDS[:4]
 
 # Gazetteers, in lower case.
-GIVEN_NAMES = """ahmed alice ana anna barbara carlos carmen charles chen daniel david elena elizabeth emily emma fatima
+GIVEN_NAMES = """ahmed alice ana anna barbara carlos carmen charles daniel david elena elizabeth emily emma fatima
     hans ivan james jane jean jennifer john jose joseph juan julia karen laura linda lucia maria marie mary michael
     mohammed olga patricia paul peter pierre priya richard robert sarah sofia sophie susan thomas wei william""".split()
 SURNAMES = """anderson bernard brown davis dubois fernandez fischer garcia gonzalez hernandez ivanov johnson jones khan
@@ -61,13 +62,20 @@ COUNTER_CUES = "version|release|build|order|invoice|isbn|serial|part|tracking|co
 PLACEHOLDER = r"(?i)([a-z0-9])\1{6}|1234567|123-45-?6|changeme|example|placeholder|your[_-]"
 
 
+class Labeler(NamedTuple):
+    """A vote, and how often it is assumed to be right before any data has been seen."""
+
+    vote: Column
+    prior_reliability: float = 0.85
+
+
 def is_base() -> Column:
     """Whether a candidate is a well-formed match of a base kind."""
     return F.col("kind").isin(*BASE_KINDS) & _well_formed()
 
 
-def votes() -> dict[str, Column]:
-    """The vote of every labeler, by name."""
+def labelers() -> dict[str, Labeler]:
+    """Every labeler by name. Those that only object are very specific, and start with more trust."""
     value, words = F.col("value"), F.split(F.lower("value"), " ")
     last_word = F.element_at(words, -1)
     listed = {
@@ -80,12 +88,12 @@ def votes() -> dict[str, Column]:
     next_word = F.lower(F.regexp_extract("after", r"^ (\p{Lu}\p{L}+)", 1))
     institution = F.arrays_overlap(F.array_append(words, next_word), F.lit(INSTITUTIONS + STREET_TYPES))
     return {
-        "regex_format": _vote(_well_formed(), ~_well_formed()),
-        "regex_placeholder": _vote(against=value.rlike(PLACEHOLDER) & (F.col("kind") != "email")),
-        "gazetteer": _vote(_by_kind(listed), _by_kind({"name": institution})),
-        "gazetteer_surname": _vote(_by_kind({"name": last_word.isin(SURNAMES)})),
-        "context_cue": _vote(_by_kind(cued)),
-        "context_counter_cue": _vote(against=_announced(COUNTER_CUES, 1)),
+        "regex_format": Labeler(_vote(_well_formed(), ~_well_formed())),
+        "regex_placeholder": Labeler(_vote(against=value.rlike(PLACEHOLDER) & (F.col("kind") != "email")), 0.95),
+        "gazetteer": Labeler(_vote(_by_kind(listed), _by_kind({"name": institution}))),
+        "gazetteer_surname": Labeler(_vote(_by_kind({"name": last_word.isin(SURNAMES)}))),
+        "context_cue": Labeler(_vote(_by_kind(cued))),
+        "context_counter_cue": Labeler(_vote(against=_announced(COUNTER_CUES, 1)), 0.95),
     }
 
 
@@ -111,7 +119,8 @@ def _well_formed() -> Column:
 
 def _announced(cues: str, words_between: int) -> Column:
     gap = r"[^\p{L}\p{N}]"
-    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?: is)?(?:{gap}++\p{{L}}++){{0,{words_between}}}{gap}*+\z")
+    filler = rf"(?: is)?(?:{gap}++\p{{L}}++){{0,{words_between}}}"
+    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}})(?:{cues}){filler}{gap}*+\z")
 
 
 def _by_kind(conditions: Mapping[str, Column]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import decontamination, near_duplicates, packing, pii, quality, substrings, warc, wrappers
 from keyloom.llm.corpus import words_of
-from keyloom.llm.pii_labelers import BASE_KINDS, KINDS
+from keyloom.llm.pii_labelers import BASE_KINDS
 from keyloom.scratch import new_folder, stores_result
 from keyloom.sources.tables import read_table
 
@@ -101,7 +101,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive every page, storing equal payloads once, and list what the archives hold when read back."""
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, sf_dir, "pages"), folder, min_revisit_bytes=0)
-    headers = F.when(F.col("error").isNull(), F.col("headers")).otherwise(F.raise_error(F.concat_ws(": ", "file", "error")))
+    headers = F.expr("if(error IS NULL, headers, raise_error(concat(file, ': ', error)))")
     size = "if(record_type = 'response', length(payload), bigint(http_headers['content-length']))"
     return warc.read_archives(spark, folder).select(
         warc.page_id_in(headers["warc-record-id"]).alias("page_id"),
@@ -128,6 +128,5 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _listed_spans(wanted: Column) -> Column:
-    rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    span = F.struct("start", rank.alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("text"))
+    span = F.struct("start", pii.kind_rank().alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("text"))
     return F.array_join(F.sort_array(F.collect_list(F.when(wanted, span)))["text"], ",")

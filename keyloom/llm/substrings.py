@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import Words, portions, run_starts, scramble, sliding, unpack, window_hashes
 from keyloom.llm.corpus import WORD, documents_of, shuffle_partitions
-from keyloom.scratch import lookup_table, materialize, release
+from keyloom.llm.joins import join_texts
+from keyloom.scratch import materialize, release
 
 MINIMISER_WORDS = 3
 # Buckets are planned to hold this many windows.
@@ -54,7 +55,7 @@ def remove_repeated_passages(documents: DataFrame, *, window: int = 20) -> DataF
         .agg(F.expr(f"sort_array(collect_list(struct(start, start + windows + {window - 1} AS stop))) AS cuts"))
     )
     return (
-        documents.join(lookup_table(cuts), "doc_id", "left")
+        join_texts(documents, cuts, "doc_id", "left")
         .withColumn("words", F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0))
         .selectExpr(
             "doc_id",

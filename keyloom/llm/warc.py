@@ -26,6 +26,7 @@ from keyloom import filesystem
 from keyloom.llm.arrays import PORTION_BYTES, PORTION_ROWS, portions
 from keyloom.llm.corpus import pages_of, shuffle_partitions
 from keyloom.llm.files import BUFFER_BYTES, Draft, list_files, open_file, publish
+from keyloom.llm.joins import join_texts
 from keyloom.scratch import lookup_table, materialize, stores_result
 
 # The magic numbers of Zstandard frames, and of the skippable frame that holds an archive's dictionary.
@@ -94,7 +95,7 @@ def write_archives(
     revisits = digests.join(lookup_table(repeated.where("copies > 1")), "digest").where("page_id != original")
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     return publish(
-        pages.join(lookup_table(revisits.select("page_id", "original")), "page_id", "left").mapInArrow(
+        join_texts(pages, revisits.select("page_id", "original"), "page_id", "left").mapInArrow(
             partial(_write_file, folder=folder, date=stamp), "file string, draft string, records long, bytes long"
         )
     )

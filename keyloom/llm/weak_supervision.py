@@ -12,10 +12,10 @@ from keyloom.scratch import materialize
 
 # Votes are summarised by their pattern, and this many labelers have at most 531,441 patterns.
 MAX_LABELERS = 12
-# Before seeing data, a labeler counts as having been right this often in this many votes.
-PRIOR_RELIABILITY, PRIOR_VOTES = 0.85, 10
+# A labeler's prior reliability weighs as much as this many votes.
+PRIOR_VOTES = 10.0
 RELIABILITY_RANGE = (0.55, 0.999)
-# The probability given to a row that no labeler has an opinion on.
+# The probability given to a row whose votes, if any, do not speak for it on balance.
 UNSUPPORTED = 0.05
 TOLERANCE, MAX_ITERATIONS = 1e-6, 1000
 # Features are hashed into this many buckets, which bounds the table of weights that is broadcast.
@@ -24,18 +24,18 @@ FEATURE_BUCKETS = 1 << 21
 SMOOTHING = 5.0
 
 
-def estimate_reliabilities(rows: DataFrame, labelers: int) -> list[float]:
+def estimate_reliabilities(rows: DataFrame, priors: Sequence[float]) -> list[float]:
     """Estimate by expectation-maximisation how often each labeler is right when it votes.
 
     ``votes`` is an array of 1, -1 or 0 for each labeler. All rows count: Spark reduces them to the
     number of rows of each pattern, which is all that the two steps need.
     """
-    if labelers > MAX_LABELERS:
+    if len(priors) > MAX_LABELERS:
         raise ValueError(f"at most {MAX_LABELERS} labelers are supported")
     patterns = sorted(rows.groupBy("votes").count().collect())
-    reliabilities, (lowest, highest) = [PRIOR_RELIABILITY] * labelers, RELIABILITY_RANGE
+    reliabilities, (lowest, highest) = list(priors), RELIABILITY_RANGE
     for _ in range(MAX_ITERATIONS):
-        right, cast = [PRIOR_RELIABILITY * PRIOR_VOTES] * labelers, [float(PRIOR_VOTES)] * labelers
+        right, cast = [prior * PRIOR_VOTES for prior in priors], [PRIOR_VOTES] * len(priors)
         for votes, count in patterns:
             evidence = sum(vote * log(rate / (1 - rate)) for vote, rate in zip(votes, reliabilities, strict=True))
             for labeler, vote in enumerate(votes):
@@ -52,7 +52,7 @@ def estimate_reliabilities(rows: DataFrame, labelers: int) -> list[float]:
 def soft_label(reliabilities: Sequence[float]) -> Column:
     """The probability that a row is positive, given its ``votes``."""
     evidence = sum(F.col("votes")[place] * log(rate / (1 - rate)) for place, rate in enumerate(reliabilities))
-    return F.when(F.exists("votes", lambda vote: vote != 0), _probability(evidence)).otherwise(UNSUPPORTED)
+    return F.when(evidence > 0, _probability(evidence)).otherwise(UNSUPPORTED)
 
 
 def classify(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -32,6 +32,10 @@ HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 TEMPLATE_SHARE = 0.8
 # The article lies within a slot that holds this share of the varying text around it.
 ARTICLE_SHARE = 0.6
+# Text in a list of records, which is how remarks and teasers come, counts only this much towards it.
+RECORD_WEIGHT = 0.1
+# This much text that no earlier page had makes a page an article of its own.
+NEW_ARTICLE_CHARS = 300
 # More equal siblings than this are a list and share a slot; a node has at most MAX_SLOTS kinds of children.
 LIST_LENGTH, MAX_SLOTS = 8, 48
 
@@ -86,6 +90,7 @@ class Slot:
     nodes: list[Node] = field(default_factory=list)
     values: Counter[int] = field(default_factory=Counter)
     plain_chars: int = 0
+    repeats: bool = False
 
     @cached_property
     def is_template(self) -> bool:
@@ -95,16 +100,19 @@ class Slot:
     @cached_property
     def varying_chars(self) -> float:
         """The varying text outside links in and below this slot, over all pages."""
-        return 0 if self.is_template else self.plain_chars + sum(child.varying_chars for child in self.children)
+        if self.is_template:
+            return 0
+        holds_records = self.repeats and self.tag in ("article", "div", "li") and len(self.children) > 1
+        chars = self.plain_chars + sum(child.varying_chars for child in self.children)
+        return chars * RECORD_WEIGHT if holds_records else chars
 
 
 def articles(trees: list[Node]) -> list[str]:
     """Induce a wrapper from the block trees of a cohort, and apply it to each of them."""
     wrapper, slots, seen = Slot("body", frozenset()), {}, set()
     for tree in trees:
-        longest = max((block.text for block in _blocks([tree])), key=len, default="")
-        _absorb(wrapper, _layout([tree]), slots, counts=longest not in seen)
-        seen.add(longest)
+        _absorb(wrapper, _layout([tree]), slots, counts=_is_new_article(tree, seen))
+        seen.update(block.text for block in _blocks([tree]))
     return ["\n\n".join(block.text for block in _article(tree, slots)) for tree in trees]
 
 
@@ -121,6 +129,14 @@ def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
     return row[-1][0] + 1 + (left.names == right.names), row[-1][1]
 
 
+def _is_new_article(tree: Node, seen: set[str]) -> bool:
+    """Whether a page is more than a copy in other surroundings, which would make its article look constant."""
+    blocks = list(_blocks([tree]))
+    telling = [max(blocks, key=lambda block: block.plain_chars, default=tree), *_blocks(_elements(tree, ("h1",)))]
+    new_chars = sum(block.plain_chars for block in blocks if block.text not in seen)
+    return new_chars >= NEW_ARTICLE_CHARS or any(block.text not in seen for block in telling)
+
+
 def _layout(nodes: list[Node]) -> Slot:
     """The slots of one page. Repeated siblings, such as the paragraphs of an article, share one."""
     children = [child for node in nodes for child in node.children]
@@ -128,7 +144,8 @@ def _layout(nodes: list[Node]) -> Slot:
     groups: dict[object, list[Node]] = {}
     for place, child in enumerate(children):
         is_repeated = len(nodes) > 1 or child.tag in PROSE or child.names or kinds[child[:2]] > LIST_LENGTH
-        groups.setdefault(child.tag if len(kinds) > MAX_SLOTS else child[:2] if is_repeated else place, []).append(child)
+        key = child.tag if len(kinds) > MAX_SLOTS else child[:2] if is_repeated else place
+        groups.setdefault(key, []).append(child)
     return Slot(nodes[0].tag, frozenset(nodes[0].names), [_layout(group) for group in groups.values()], nodes)
 
 
@@ -137,7 +154,8 @@ def _absorb(slot: Slot, layout: Slot, slots: dict[int, Slot], counts: bool) -> N
     slots.update(dict.fromkeys(map(id, layout.nodes), slot))
     if counts or not slot.values:
         slot.values[hash(tuple(block.text for block in _blocks(layout.nodes)))] += 1
-        slot.plain_chars += sum(max(len(node.text) - 2 * node.link_chars, 0) for node in layout.nodes)
+        slot.plain_chars += sum(node.plain_chars for node in layout.nodes)
+        slot.repeats |= len(layout.nodes) > 1
     partners, place = {theirs: slot.children[ours] for ours, theirs in match(slot, layout)[1]}, 0
     for theirs, child in enumerate(layout.children):
         if theirs in partners:
@@ -153,7 +171,7 @@ def _article(tree: Node, slots: dict[int, Slot]) -> Iterator[Node]:
 
     def weight(node: Node) -> float:
         slot = slots[id(node)]
-        declared = _contains(node, ("article", "main")) and _contains(node, ("h1",))
+        declared = _elements(node, ("article", "main")) and _elements(node, ("h1",))
         return slot.varying_chars / slot.values.total() * (100 if declared else 1)
 
     def content(nodes: list[Node]) -> Iterator[Node]:
@@ -174,35 +192,38 @@ def _article(tree: Node, slots: dict[int, Slot]) -> Iterator[Node]:
         if best.tag in ("section", "table") and any(child.tag == "h1" for child in before):
             break
         for child in before:
-            if weight(child) and (lead or _contains(child, ("h1",))):
+            if weight(child) and (lead or _elements(child, ("h1",))):
                 lead.append(child)
         region = best
-    if _contains(region, ("h1",)):
+    if _elements(region, ("h1",)):
         lead = []
     # Outside any container, a page's own paragraphs stand beside those of the template.
     return content([*lead, *(child for child in region.children if region is not tree or weight(child))])
 
 
 def _without_side_parts(node: Node, page_chars: int, in_article: bool = False) -> Node:
-    """Drop the parts that a page declares to be no article, unless they evidently enclose it."""
+    """Drop the parts that a page declares to be no article. Of an article's own header, the headings stay."""
     children = []
     for child in node.children:
-        if child.tag in SIDE_TAGS or not SIDE_NAMES.isdisjoint(child.names):
-            share = sum(len(block.text) for block in _blocks([child])) / page_chars
-            encloses = _contains(child, ("h1",)) and _contains(child, ("p",)) or child.tag == "form" and share > 0.9
-            if in_article and "header" in (child.tag, *child.names):
-                children += _headlines(child)
-                continue
-            if not _contains(child, ("main",)) and (child.tag in SIDE_TAGS - {"form"} or share <= 0.5 or not encloses):
-                continue
-        child = _without_side_parts(child, page_chars, in_article or child.tag in ("article", "main"))
-        if child.children or child.text:
-            children.append(child)
+        if in_article and "header" in (child.tag, *child.names) and not _encloses_article(child, page_chars):
+            children += _elements(child, HEADINGS)
+        elif child.tag not in SIDE_TAGS and SIDE_NAMES.isdisjoint(child.names) or _encloses_article(child, page_chars):
+            child = _without_side_parts(child, page_chars, in_article or child.tag in ("article", "main"))
+            if child.children or child.text:
+                children.append(child)
     return node._replace(children=children) if node.children else node
 
 
-def _headlines(node: Node) -> list[Node]:
-    return [node] if node.tag in HEADINGS else [found for child in node.children for found in _headlines(child)]
+def _encloses_article(node: Node, page_chars: int) -> bool:
+    """Whether a supposed side part, such as a form around the page or a class "has-sidebar", holds the article."""
+    share = sum(len(block.text) for block in _blocks([node])) / page_chars
+    if _elements(node, ("main",)) or node.tag == "form" and share > 0.9:
+        return True
+    return node.tag not in SIDE_TAGS - {"form"} and share > 0.5 and bool(_elements(node, ("h1",)))
+
+
+def _elements(node: Node, tags: Container[str]) -> list[Node]:
+    return [node] if node.tag in tags else [found for child in node.children for found in _elements(child, tags)]
 
 
 def _blocks(nodes: list[Node]) -> Iterator[Node]:
@@ -213,10 +234,6 @@ def _blocks(nodes: list[Node]) -> Iterator[Node]:
             yield from _blocks(node.children)
 
 
-def _contains(node: Node, tags: tuple[str, ...]) -> bool:
-    return node.tag in tags or any(_contains(child, tags) for child in node.children)
-
-
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each html by its compressed block tree, which is all that has to be shuffled."""
     compressor = zstandard.ZstdCompressor(level=1)
