@@ -19,7 +19,7 @@ from keyloom.llm.arrays import pack, portions, ranges, scramble, unpack
 from keyloom.llm.corpus import documents_of, shuffle_partitions
 from keyloom.llm.scan import prefix_scan
 from keyloom.llm.tokens import Encoder, default_tokenizer
-from keyloom.scratch import broadcast_if_small, materialize, stores_result
+from keyloom.scratch import materialize, stores_result
 
 FEATURES = 1024
 DIMENSIONS = 8
@@ -49,7 +49,7 @@ def pack_documents(
     )
     return (
         encoded.select("doc_id", "ids")
-        .join(broadcast_if_small(_stream_positions(encoded)), "doc_id")
+        .join(_stream_positions(encoded).hint("merge"), "doc_id")
         .mapInArrow(partial(_cut, dtype=encoder.dtype, sequence_length=sequence_length), PIECES)
     )
 
