@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +16,17 @@ from keyloom.llm.arrays import Words, unpack
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_DEFINITION_BYTES = 256 << 20
-# Each worker remembers the ids of at most this many words.
-REMEMBERED_WORDS = 600_000
+# Each worker remembers the ids of at most this many words, none of them longer than this.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 64
+
+# A plain word consists of Latin letters, perhaps followed by punctuation.
+LETTERS = "".join(filter(re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]").match, map(chr, range(256))))
+MARKS = '!"#$%&()*+,-./:;?'
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)")
 # Made-up text that shows whether white space or neighbouring words influence a tokenizer.
-PROBE = " The cat's  hat,\n\n12 345\tof the (naïve) end . . of\r\nit\x0b\x0cNew York "
+PROBE = " The cat's  hat,\n\n12 345\tof the (naïve) end . . of\r\nit\x0b\x0c New York?! " + " ".join(
+    f"a{symbol} {symbol}a" for symbol in LETTERS + MARKS
+)
 
 
 def default_tokenizer() -> str:
@@ -32,6 +39,9 @@ class Encoder:
 
     With ``plain_specials`` the names of special tokens are ordinary text, so no text can forge one.
     ``dtype`` is the smallest of 16 and 32 bits that holds every id, and ``end_id`` too.
+
+    A tokenizer that treats each word on its own is asked only once for each distinct word. Any other
+    gets whole texts, which takes several times as long.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int, *, plain_specials: bool = False) -> None:
@@ -42,43 +52,52 @@ class Encoder:
         self.end_id = end_id
         self.id_limit = max(end_id, *tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_limit <= 1 << 16 else "<u4")
+        self.by_word = _works_by_word(tokenizer, self.dtype)
         self._plain_specials = plain_specials
-        self._by_word = _ids(tokenizer, [PROBE])[0] == list(chain(*_ids(tokenizer, PROBE.split())))
         # A worker keeps a broadcast value between tasks, and with it whatever is added there.
-        self._state = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._state = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text followed by ``end_id``, and the bounds of the texts in them."""
-        if self._by_word:
+        state = self._state.value
+        if "spellings" not in state:
+            state["spellings"] = _Spellings(_load(state["definition"], self._plain_specials), self.dtype)
+        spellings = state["spellings"]
+        if self.by_word:
             words = Words(texts)
-            ids, word_bounds = unpack(self._remembered(words.vocabulary).take(words.codes), self.dtype)
+            ids, word_bounds = unpack(spellings.of_words(words.vocabulary).take(words.codes), self.dtype)
             bounds = word_bounds[words.bounds]
         else:
-            ids, bounds = unpack(pa.array(self._spell(texts.to_pylist()), pa.binary()), self.dtype)
+            ids, bounds = unpack(pa.array(map(spellings.of_text, texts.to_pylist()), pa.binary()), self.dtype)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
-    def _remembered(self, words: np.ndarray) -> pa.Array:
-        """The packed ids of distinct words. The words seen first are the common ones, and are forgotten last."""
-        known = self._state.value["words"]
-        spelled = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(spelled) if ids is None]
-        for place, ids in zip(missing, self._spell(words[missing].tolist()), strict=True):
-            spelled[place] = known[words[place]] = ids
-        while len(known) > REMEMBERED_WORDS:
-            known.popitem()
-        return pa.array(spelled, pa.binary())
-
-    def _spell(self, texts: list[str], step: int = 1000) -> list[bytes]:
-        state = self._state.value
-        if "tokenizer" not in state:
-            # Spark has given the other cores to other tasks.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = _load(state["definition"], self._plain_specials)
-        return [
-            array(self.dtype.char, ids).tobytes()
-            for start in range(0, len(texts), step)
-            for ids in _ids(state["tokenizer"], texts[start : start + step])
-        ]
+
+class _Spellings(dict):
+    """The ids of words, as bytes. The words seen first are the common ones, and are forgotten last."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype) -> None:
+        self._tokenizer, self._model, self._code = tokenizer, tokenizer.model, dtype.char
+        self._prepared_letters = {ord(letter): _prepared(tokenizer, letter) for letter in LETTERS}
+
+    def of_text(self, text: str) -> bytes:
+        return array(self._code, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def of_words(self, words: np.ndarray) -> pa.Array:
+        spelled = pa.array(list(map(self.__getitem__, words)), pa.binary())
+        for _ in range(len(self) - REMEMBERED_WORDS):
+            self.popitem()
+        return spelled
+
+    def __missing__(self, word: str) -> bytes:
+        """Plain letters go straight to the model, since preparing a word costs more than splitting it."""
+        if plain := PLAIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._prepared_letters))
+            ids = array(self._code, [token.id for token in tokens]).tobytes() + self[plain[2]]
+        else:
+            ids = self.of_text(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
 
 
 def _load(definition: str, plain_specials: bool) -> Tokenizer:
@@ -89,5 +108,19 @@ def _load(definition: str, plain_specials: bool) -> Tokenizer:
     return tokenizer
 
 
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _prepared(tokenizer: Tokenizer, text: str) -> str:
+    """What the tokenizer's model gets to see of a text."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is not None:
+        text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+    return text
+
+
+def _works_by_word(tokenizer: Tokenizer, dtype: np.dtype) -> bool:
+    """Whether words give the ids of whole texts, and no added token spans words or hides in a plain one."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(text.split() != [text] or set(text) <= set(LETTERS + MARKS) for text in added):
+        return False
+    spellings = _Spellings(tokenizer, dtype)
+    return spellings.of_text(PROBE) == b"".join(spellings[word] for word in PROBE.split())
