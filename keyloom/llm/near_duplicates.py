@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import Words, bounds_of, pack, portions, ranges, run_starts, scramble, unpack, window_hashes
 from keyloom.llm.corpus import documents_of, shuffle_partitions
+from keyloom.llm.joins import join_texts
 from keyloom.llm.statistics import assured_successes
 from keyloom.operators.components import connected_components
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, stores_result
+from keyloom.scratch import lookup_table, materialize, release, stores_result
 
 # The chance that a pair exactly at the threshold has too few collisions. It falls fast above it.
 MISS_RISK = 1e-7
@@ -76,10 +77,9 @@ def near_duplicate_groups(
     prefixes = materialize(_prefixes(signed.join(copies, "doc_id", "left_anti"), min_matches))
     release(signed)
 
-    members = materialize(_members(documents, prefixes, search))
-    chained = _merge_groups(_chain_tiles(members.withColumn("label", F.col("doc_id"))), search)
-    members = _relabel(members.withColumn("label", F.col("doc_id")), chained)
-    joined = _merge_groups(_open_tiles(members), search)
+    members = materialize(_members(documents, prefixes, search)).withColumn("label", F.col("doc_id"))
+    chained = _merge_groups(_chain_tiles(members), search)
+    joined = _merge_groups(_open_tiles(_relabel(members, chained)), search)
     return _relabel(_relabel(classes, chained), joined).selectExpr(
         "doc_id", "n_shingles", "label AS component_id", "doc_id = label AS kept"
     )
@@ -128,7 +128,7 @@ def _members(documents: DataFrame, prefixes: DataFrame, search: _Search) -> Data
         .agg(F.min("head").alias("anchor"))
     )
     sets = materialize(
-        documents.join(broadcast_if_small(anchors), "doc_id").mapInArrow(
+        join_texts(documents, anchors, "doc_id", "inner").mapInArrow(
             partial(_with_shingles, width=search.shingle_words), "doc_id long, anchor long, shingles binary"
         )
     )
