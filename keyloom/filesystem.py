@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -34,6 +35,14 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def parquet_rows(spark: SparkSession, uri: str) -> int:
+    """The number of rows that the footer states for a Parquet file that ``DataFrame.inputFiles`` has named."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(unquote(uri))
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(readers.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+        return reader.getRecordCount()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder, or accept an empty one, and return its full address."""
     if list_names(spark, path):

@@ -7,7 +7,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.scratch import materialize, release
+from keyloom.scratch import has_at_most, materialize, release
+
+# A graph with no more edges than this is finished in one step.
+TASK_EDGES = 2000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass, every vertex points to the neighbour of lowest hash and merges into the vertex
     two pointers away. Each pass removes a constant share of the vertices, so a chain of any length
-    needs only logarithmically many.
+    needs only logarithmically many. The last few edges are merged in one task.
     """
     edges = materialize(edges.select("src", "dst").distinct())
     labels = None
     for seed in count():
+        if has_at_most(edges, TASK_EDGES):
+            break
         leaders = _leaders(edges, seed)
         merged = materialize(
             _follow(_follow(edges, "src", leaders), "dst", leaders)
@@ -33,16 +38,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
         release(edges)
         edges = merged
         labels = leaders if labels is None else _follow(labels, "leader", leaders)
-        if edges.isEmpty():
-            break
 
-    labels = materialize(labels)
+    last = _small_components(edges)
+    if labels is None:
+        return last
+    labels = materialize(_follow(labels, "leader", materialize(last.withColumnRenamed("component", "leader"))))
     components = materialize(
         labels.groupBy("leader").agg(F.min("vertex").alias("component"), F.count("*").alias("component_size"))
     )
     return labels.join(components, "leader").drop("leader")
 
 
+def _small_components(edges: DataFrame) -> DataFrame:
+    """Fold each vertex, together with its neighbours, into the components that they touch."""
+    merged = """aggregate(stars, slice(stars, 1, 0), (components, star) -> array_append(
+        filter(components, component -> NOT arrays_overlap(component, star)),
+        array_union(star, flatten(filter(components, component -> arrays_overlap(component, star))))))"""
+    return (
+        edges.groupBy("src")
+        .agg(F.expr("array_append(collect_list(dst), src) AS star"))
+        .agg(F.expr("filter(array_append(collect_list(star), NULL), star -> star IS NOT NULL) AS stars"))
+        .selectExpr(f"explode({merged}) AS members")
+        .selectExpr("members", "array_min(members) AS component", "bigint(size(members)) AS component_size")
+        .selectExpr("explode(members) AS vertex", "component", "component_size")
+    )
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``vertex``, the ``leader`` that it merges into in this pass."""
     src, dst = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS vertex)" for end in ("src", "dst"))

@@ -6,6 +6,8 @@ any executor, and gives the planner the true size of the step when it picks the
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -29,15 +31,18 @@ _paths_in_block: ContextVar[list[str] | None] = ContextVar("paths_in_block", def
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder of its
+    own, which goes when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="keyloom-"))
+    folder = tempfile.TemporaryDirectory(prefix="keyloom-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    context.setCheckpointDir(folder.name)
     return context.getCheckpointDir()
 
 
@@ -81,6 +86,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast") if size else table
 
 
+def has_at_most(table: DataFrame, rows: int) -> bool:
+    """Whether ``table`` reads only Parquet files with no more than so many rows in all. No job is run."""
+    files = table.inputFiles()
+    for uri in files:
+        if not uri.endswith(".parquet") or (rows := rows - filesystem.parquet_rows(table.sparkSession, uri)) < 0:
+            return False
+    return bool(files)
+
+
 def lookup_table(frame: DataFrame) -> DataFrame:
     """Store the side of a join whose other side may have hot keys.
 
@@ -111,15 +125,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 
 
 def stores_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make a function store its result and delete every other scratch table that it wrote."""
+    """Let a function leave no scratch table but its result. If it wrote none, the result stays lazy."""
 
     @wraps(compute)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
         source = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame | SparkSession))
         outer_paths = _paths_in_block.get()
         with temporary_tables(source if isinstance(source, SparkSession) else source.sparkSession):
-            result = materialize(compute(*args, **kwargs))
-            if (path := _table_paths[result]) in (paths := _paths_in_block.get()):
+            result, paths = compute(*args, **kwargs), _paths_in_block.get()
+            if paths:
+                result = materialize(result)
+            if (path := _table_paths.get(result)) in paths:
                 paths.remove(path)
                 if outer_paths is not None:
                     outer_paths.append(path)

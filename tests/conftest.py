@@ -1,14 +1,18 @@
 """Fixtures for all tests."""
 
 import os
+from contextlib import contextmanager
+from urllib.parse import urlparse
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom import local_session
-from keyloom.operators import choices, grouping
+from keyloom.operators import choices, components, grouping
 from tests.helpers import TRIPLES, open_tables
 
 
@@ -52,3 +56,22 @@ def either_path(request, monkeypatch):
         monkeypatch.setattr(grouping, "LISTED_VALUES", 1)
         monkeypatch.setattr(grouping, "TASK_GROUP_ROWS", 0)
         monkeypatch.setattr(choices, "RECORD_CHOICES", 2)
+        monkeypatch.setattr(components, "TASK_EDGES", 1)
+
+
+@pytest.fixture
+def written_rows(monkeypatch):
+    """A block that lists the number of rows of every Parquet table written inside it."""
+
+    @contextmanager
+    def record():
+        def counted(writer, path, **options):
+            write(writer, path, **options)
+            counts.append(ds.dataset(urlparse(path).path).count_rows())
+
+        counts, write = [], DataFrameWriter.parquet
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", counted)
+            yield counts
+
+    return record

@@ -41,7 +41,7 @@ def test_candidates_are_exact_cliques_and_may_not_be_non_keys(frame):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_random_edges(frame):
+def test_components_of_a_long_chain_a_star_and_random_edges(frame, either_path):
     rng = random.Random(2)
     edges = [(f"chain{n:04}", f"chain{n + 1:04}") for n in range(1500)]
     edges += [("star", f"ray{n}") for n in range(300)] + [("alone", "alone")]
