@@ -72,8 +72,11 @@ def value_choices(triples: DataFrame, sets: DataFrame, *, in_full: Column | None
 
     Wide subjects can have countless choices in common. By default just enough of them are listed to
     show who collides with whom. ``in_full`` is a condition on ``subject``; among the subjects that
-    meet it, every common choice is listed.
+    meet it, every common choice is listed. If ``sets`` has a ``max_group``, that goes only for
+    choices with more holders than this.
     """
+    allowed = F.col("max_group") if in_full is not None and "max_group" in sets.columns else F.lit(1)
+    limits = sets.groupBy("properties").agg((F.min(allowed) + 1).alias("min_size"))
     sets = number_sets(sets)
     facts = select_properties(triples, sets)
     too_long = materialize(wide_subjects(facts))
@@ -86,7 +89,7 @@ def value_choices(triples: DataFrame, sets: DataFrame, *, in_full: Column | None
     if wide.isEmpty():
         return Choices(sets, rows, signatures)
     wide_facts = materialize(facts.join(lookup_table(wide), "subject", "left_semi").distinct())
-    rows = _add_wide_subjects(materialize(rows), wide_facts, sets, in_full)
+    rows = _add_wide_subjects(materialize(rows), wide_facts, sets, limits, in_full)
     return Choices(sets, rows, signatures.union(subject_signatures(wide_facts)))
 
 
@@ -114,36 +117,41 @@ def _multiplied_out(records: DataFrame, applicable: DataFrame) -> DataFrame:
     return records.join(wanted, "signature").selectExpr("set_id", f"explode({product}) AS objects", "subject")
 
 
-def _add_wide_subjects(rows: DataFrame, wide_facts: DataFrame, sets: DataFrame, in_full: Column | None) -> DataFrame:
+def _add_wide_subjects(
+    rows: DataFrame, wide_facts: DataFrame, sets: DataFrame, limits: DataFrame, in_full: Column | None
+) -> DataFrame:
     """Add the wide holders of the choices in ``rows``, and the choices that only wide subjects share."""
     among_wide = materialize(shared_value_groups(wide_facts if in_full is None else wide_facts.where(in_full)))
     offered = rows
     if not among_wide.isEmpty():
         holdings = materialize(collision_index(among_wide)) if in_full is None else among_wide
-        offered = rows.unionByName(_narrowed_down(holdings.select(*TRIPLE), sets))
+        offered = rows.unionByName(_narrowed_down(holdings, lookup_table(sets.join(limits, "properties"))))
     return rows.unionByName(_looked_up(offered.select(*CHOICE).distinct(), wide_facts, sets))
 
 
-def _narrowed_down(holdings: DataFrame, sets: DataFrame) -> DataFrame:
-    """The shared choices of distinct ``holdings``: add one property at a time, keep what still collides."""
+def _narrowed_down(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add one property of each set at a time, and keep the choices that still have its ``min_size`` holders."""
+    holdings = shared.select(*TRIPLE)
     rows = (
         sets.withColumn("predicate", F.get("properties", 0))
-        .join(holdings, "predicate")
+        .join(shared, "predicate")
+        .where("group_size >= min_size")
         .select("set_id", F.array("object").alias("objects"), "subject")
     )
     complete = []
     while True:
         following = rows.join(sets, "set_id").select(
-            *CHOICE, "subject", F.expr("get(properties, size(objects)) AS predicate")
+            *CHOICE, "subject", "min_size", F.expr("get(properties, size(objects)) AS predicate")
         )
-        complete.append(following.where("predicate IS NULL").drop("predicate"))
+        complete.append(following.where("predicate IS NULL").drop("predicate", "min_size"))
         members = following.where("predicate IS NOT NULL")
         if members.isEmpty():
             return reduce(DataFrame.unionByName, complete)
         parts = split_groups(members, holdings, ["subject", "predicate"]).selectExpr(
-            "set_id", "array_append(objects, object) AS objects", "subject"
+            "set_id", "array_append(objects, object) AS objects", "subject", "min_size"
         )
-        rows = materialize(with_groups(materialize(parts), CHOICE, 2).select(*CHOICE, "subject"))
+        colliding = with_groups(materialize(parts), [*CHOICE, "min_size"], F.col("min_size"))
+        rows = materialize(colliding.select(*CHOICE, "subject"))
 
 
 def _looked_up(choices: DataFrame, holdings: DataFrame, sets: DataFrame) -> DataFrame:

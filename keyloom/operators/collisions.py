@@ -13,7 +13,10 @@ from keyloom.scratch import materialize
 
 
 def collision_groups(triples: DataFrame, sets: DataFrame) -> DataFrame:
-    """One row per member of each collision group: ``properties``, ``objects``, ``subject``, ``group_size``."""
+    """One row per member of each collision group: ``properties``, ``objects``, ``subject``, ``group_size``.
+
+    If ``sets`` has a ``max_group``, groups that do not exceed it may be left out.
+    """
     choices = value_choices(triples, sets, in_full=F.lit(True))
     return choices.named(choices.members().drop("group"))
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import as_set, elements_from, is_subset, sorted_set
-from keyloom.operators.containment import classify_sets
-from keyloom.scratch import lookup_table, materialize
+from keyloom.operators.containment import BUCKET_SETS, classify_sets
+from keyloom.operators.grouping import salt_of
+from keyloom.scratch import has_at_most, lookup_table, materialize
 from keyloom.sources.tables import literal_rows
 
 # Families up to this size are compared within the buckets of one element.
@@ -36,16 +37,36 @@ def join_supersets(
 ) -> DataFrame:
     """Join the non-empty ``properties`` of ``sets`` to each ``superset`` of it in ``others``.
 
-    This is an equi-join on a set's first element, which any superset must hold.
+    This is an equi-join on one element of the set, its anchor, which any superset must hold. Against
+    a small family the first element will do. Against a large one it is the element that the fewest
+    of ``others`` hold, and the sets of a crowded anchor are dealt to many tasks.
     """
-    anchored = others.withColumn("anchor", F.explode("superset")).withColumnsRenamed(
-        {name: f"other_{name}" for name in by}
-    )
-    conditions = [F.col(name) == F.col(f"other_{name}") for name in by]
-    conditions.append(F.get("properties", 0) == F.col("anchor"))
+    if not has_at_most(others, SMALL_FAMILY_SETS):
+        others = materialize(others)
+    holders, keys = others.withColumn("anchor", F.explode("superset")), [*by, "anchor"]
+    if has_at_most(others, SMALL_FAMILY_SETS):
+        anchored = sets.withColumn("anchor", F.get("properties", 0))
+    else:
+        anchored = _with_rarest_anchor(materialize(sets), holders, by)
+        holders = holders.join(lookup_table(anchored.select(*keys, "salt").distinct()), keys)
+        keys.append("salt")
+    conditions = [F.col(name) == F.col(f"other_{name}") for name in keys]
     conditions.append(F.expr(f"size(properties) {'<' if proper else '<='} size(superset)"))
     conditions.append(is_subset("properties", "superset"))
-    return sets.join(anchored, conditions, how).drop("anchor", *(f"other_{name}" for name in by))
+    renamed = {name: f"other_{name}" for name in keys}
+    return anchored.join(holders.withColumnsRenamed(renamed), conditions, how).drop("anchor", "salt", *renamed.values())
+
+
+def _with_rarest_anchor(sets: DataFrame, holders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add each set's ``anchor``, and a ``salt`` that varies where many ``holders`` have even that element."""
+    rarest = (
+        sets.select(*by, "properties", F.explode("properties").alias("anchor"))
+        .join(lookup_table(holders.groupBy(*by, "anchor").count()), [*by, "anchor"], "left")
+        .groupBy(*by, "properties")
+        .agg(F.expr("min(struct(coalesce(count, 0) AS holders, anchor)) AS rarest"))
+    )
+    salt = F.when(F.col("rarest.holders") > BUCKET_SETS, salt_of("properties")).otherwise(0)
+    return materialize(sets.join(rarest, [*by, "properties"]).select(*sets.columns, "rarest.anchor", salt.alias("salt")))
 
 
 def maximal_sets(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +92,7 @@ def partition_families(
 
 
 def drop_contained(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``maximal_sets`` in one join, for distinct sets that seldom start with the same element."""
+    """``maximal_sets`` in one join, for distinct sets."""
     others = sets.withColumnRenamed("properties", "superset")
     return join_supersets(sets, others, "left_anti", by=by, proper=True)
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.sets import fingerprint
 from keyloom.scratch import lookup_table, materialize
 
 # One salt for each bit of a long, so that a group can record the salts of its members in a word.
@@ -24,6 +25,25 @@ def salt_of(member: str) -> Column:
     return F.hash(member).bitwiseAND(SALTS - 1)
 
 
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], member: str = "subject") -> DataFrame:
+    """Join on ``keys`` so that the matches of a key with many rows on both sides are made in many tasks."""
+    salted = rows.withColumn("salt", salt_of(member))
+    for_each_salt = others.join(salted.select(*keys, "salt").distinct(), list(keys))
+    return salted.join(for_each_salt, [*keys, "salt"]).drop("salt")
+
+
+def one_group_per_member_set(rows: DataFrame, by: Sequence[str], group: str) -> DataFrame:
+    """The smallest ``group``, with its ``size``, for each distinct set of two or more ``subject`` rows."""
+    return (
+        rows.groupBy(*by, group)
+        .agg(fingerprint("subject").alias("members"))
+        .where("members.size > 1")
+        .groupBy(*by, "members")
+        .agg(F.min(group).alias(group))
+        .select(*by, group, "members.size")
+    )
+
+
 def with_groups(
     rows: DataFrame,
     keys: Sequence[str],

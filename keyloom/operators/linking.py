@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import fingerprint, set_text
 from keyloom.operators.choices import CHOICE, number_sets, value_choices
-from keyloom.operators.grouping import salt_of
+from keyloom.operators.grouping import salted_join
 from keyloom.operators.values import VALUE, select_properties
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, union_stored
 
@@ -36,13 +36,6 @@ def _choices_of_both(triples: DataFrame, partner: DataFrame, keys: DataFrame) ->
     )
 
 
-def _agreeing_pairs(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Join the holders of equal choices. The links of a much-shared choice are made in many tasks."""
-    ours = ours.withColumn("salt", salt_of("subject"))
-    for_each_salt = theirs.join(ours.select(*CHOICE, "salt").distinct(), list(CHOICE))
-    return ours.join(for_each_salt, [*CHOICE, "salt"])
-
-
 def link_by_keys(triples: DataFrame, partner: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per ``subject`` and ``partner_subject`` that agree on one of ``keys`` or more.
 
@@ -51,7 +44,7 @@ def link_by_keys(triples: DataFrame, partner: DataFrame, keys: DataFrame) -> Dat
     keys = number_sets(keys)
     ours, theirs = _choices_of_both(triples, select_properties(partner, keys), keys)
     return (
-        _agreeing_pairs(ours, theirs)
+        salted_join(ours, theirs, CHOICE)
         .select("subject", "partner_subject", "set_id")
         .distinct()
         .join(keys, "set_id")
@@ -75,7 +68,7 @@ def link_collectively(triples: DataFrame, partner: DataFrame, keys: DataFrame) -
     pair = ["subject", "partner_subject"]
 
     def links_of(facts: DataFrame, link_round: int) -> DataFrame:
-        pairs = _agreeing_pairs(*_choices_of_both(triples, facts, keys))
+        pairs = salted_join(*_choices_of_both(triples, facts, keys), CHOICE)
         return pairs.select(*pair, F.lit(link_round).alias("link_round")).distinct()
 
     links = [materialize(links_of(partner, 1))]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.terms import normalized_term
 from keyloom.operators.collisions import with_largest_group
 from keyloom.operators.discovery import discover
-from keyloom.operators.grouping import split_groups, wide_subjects
+from keyloom.operators.grouping import salted_join, split_groups, wide_subjects
 from keyloom.operators.support import with_support
 from keyloom.operators.values import VALUE, stated_triples, value_groups
 from keyloom.scratch import lookup_table, materialize, release
@@ -27,10 +27,15 @@ def holders(triples: DataFrame, predicate: str) -> DataFrame:
 
 
 def scoped_graphs(triples: DataFrame, members: DataFrame, without: str) -> DataFrame:
-    """Store one graph per ``scope`` of ``members``: its members' triples, less the predicate ``without``.
+    """One graph per ``scope`` of ``members``: all its members' triples, less the predicate ``without``."""
+    return salted_join(materialize(members), _without(triples, without), ["subject"], member="scope")
+
+
+def scoped_graphs_for_keys(triples: DataFrame, members: DataFrame, without: str) -> DataFrame:
+    """Store as much of ``scoped_graphs`` as their keys and the keys' support depend on. Not for counting values.
 
     A wide subject is not copied whole into each of its scopes. It keeps all its predicates and all
-    values that another member holds too, which is everything that keys and their support depend on.
+    values that another member holds too.
     """
     facts, members = _without(triples, without), materialize(members)
     wide = lookup_table(wide_subjects(facts).join(members, "subject", "left_semi"))
@@ -77,7 +82,7 @@ def conditional_keys(triples: DataFrame, condition: str, n: int = 2) -> DataFram
     Returns that value as ``scope``, the ``properties``, and their ``support`` under it. Keys that
     apply to no subject are left out.
     """
-    graphs = scoped_graphs(triples, holders(triples, condition), condition)
+    graphs = scoped_graphs_for_keys(triples, holders(triples, condition), condition)
     keys = with_support(discover(graphs, n, by=["scope"]).keys(), graphs, ["scope"])
     overall = with_largest_group(keys.where("support > 0"), triples)
     return overall.where(F.col("largest_group") >= n).select("scope", "properties", "support")
@@ -90,11 +95,8 @@ def follow_link(triples: DataFrame, link: str) -> DataFrame:
     """
     links = materialize(holders(triples, link))
     own = _without(triples, link).join(links, "subject", "left_semi")
-    reached = (
-        stated_triples(triples)
-        .withColumnRenamed("subject", "scope")
-        .join(links, "scope")
-        .select("subject", F.concat(F.lit(link + PATH_SEPARATOR), "predicate").alias("predicate"), "object")
+    reached = salted_join(links, stated_triples(triples).withColumnRenamed("subject", "scope"), ["scope"]).select(
+        "subject", F.concat(F.lit(link + PATH_SEPARATOR), "predicate").alias("predicate"), "object"
     )
     return own.unionByName(reached)
 

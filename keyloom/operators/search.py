@@ -34,9 +34,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.functions.sets import elements_from, fingerprint, set_add, set_union, sorted_set
+from keyloom.functions.sets import elements_from, set_add, set_union, sorted_set
+from keyloom.operators import grouping
 from keyloom.operators.families import cut_to_size, drop_contained, join_supersets
-from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
+from keyloom.operators.grouping import one_group_per_member_set, wide_subjects, with_groups
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, union_stored
 
 Step = Callable[[str, Callable[[], DataFrame]], DataFrame]
@@ -128,7 +129,6 @@ def _first_level(
     else:
         flags = lookup_table(wide.withColumn("wide", F.lit(True)))
         level = level.join(flags, [*by, "subject"], "left").fillna({"wide": False})
-        level = level.join(lookup_table(_repeated_groups(level.where("wide"))), "group", "left_anti")
     return level.select(
         "parent",
         F.array().cast("array<bigint>").alias("head"),
@@ -142,21 +142,6 @@ def _first_level(
     )
 
 
-def _repeated_groups(wide_rows: DataFrame) -> DataFrame:
-    """All but one of a property's groups that consist of the same wide subjects and no others.
-
-    A huge subject that was entered twice has as many such groups as values, and one stands for all.
-    """
-    same_members = ["property", "members"]
-    groups = materialize(
-        wide_rows.groupBy("property", "group", "group_size")
-        .agg(fingerprint("subject").alias("members"))
-        .where("members.size = group_size")
-    )
-    kept = lookup_table(groups.groupBy(*same_members).agg(F.min("group").alias("kept")))
-    return groups.join(kept, same_members).where("group != kept").select("group")
-
-
 def _member_records(level: DataFrame, has_wide: bool) -> DataFrame:
     """One record per parent and member.
 
@@ -245,8 +230,7 @@ def _next_level(
         parts = parts.withColumn("wide", F.lit(False))
     else:
         parts = _add_wide_parts(parts, members.where("wide"), wide_rows)
-    min_size = measure.smallest_group(F.col("n"))
-    return with_groups(parts, ["split", "value", "n"], min_size, size_bound=size_bound).selectExpr(
+    return _regrouped(parts, measure.smallest_group(F.col("n")), size_bound).selectExpr(
         "split AS parent",
         "head",
         "property",
@@ -259,16 +243,43 @@ def _next_level(
     )
 
 
+def _regrouped(parts: DataFrame, min_size: int | Column, size_bound: int) -> DataFrame:
+    """Form the groups of a level. Only the parts of a split too large for one task take the salted way."""
+    keys, limit = ["split", "value", "n"], grouping.TASK_GROUP_ROWS
+    if size_bound <= limit:
+        return with_groups(parts, keys, min_size, size_bound=size_bound)
+    small = with_groups(parts.where(F.col("split_size") <= limit), keys, min_size, size_bound=limit)
+    large = with_groups(parts.where(F.col("split_size") > limit), keys, min_size)
+    return small.unionByName(large.withColumn("group", -2 - F.col("group")))
+
+
 def _add_wide_parts(parts: DataFrame, members: DataFrame, wide_rows: DataFrame) -> DataFrame:
-    """Do for wide members, by joins to their rows, what ``_next_level`` does inside a record."""
+    """Do for wide members, by joins to their rows, what ``_next_level`` does inside a record.
+
+    A member may be in very many splits and hold very many values, and the two are never multiplied.
+    It is only looked up for the values that the split's other members offer. What remains are groups
+    of such members alone. Those are the same under all splits with the same wide members, and for
+    all values with the same holders, so one split and one value stand for the others.
+    """
     on = ["parent", "subject", "property"]
-    splits = (
-        members.selectExpr("parent", "subject", "first AS property", "head", "n", "later")
-        .join(wide_rows.selectExpr(*on, "group AS split", "group_size AS split_size"), on)
-        .withColumn("property", F.explode("later"))
-        .drop("later")
+    splits = materialize(
+        members.selectExpr("parent", "subject", "first AS property", "head", "n", "later").join(
+            wide_rows.selectExpr(*on, "group AS split", "group_size AS split_size"), on
+        )
     )
-    parts = split_groups(splits, wide_rows.selectExpr(*on, "group AS value"), on, paired=parts)
+    typical_splits = lookup_table(one_group_per_member_set(splits, ["parent", "head"], "split").select("split"))
+    splits = splits.withColumn("property", F.explode("later")).drop("later")
+
+    holdings = wide_rows.selectExpr(*on, "group AS value")
+    many = lookup_table(holdings.groupBy(*on).count().where(F.col("count") > grouping.LISTED_VALUES).drop("count"))
+    listed = materialize(parts.unionByName(splits.join(holdings.join(many, on, "left_anti"), on)))
+    splits, holdings = splits.join(many, on, "left_semi"), holdings.join(many, on, "left_semi")
+
+    offered = listed.select("split", "property", "value").distinct()
+    looked_up = splits.join(offered, ["split", "property"]).join(holdings, [*on, "value"], "left_semi")
+    typical_values = one_group_per_member_set(holdings, ["parent", "property"], "value").select("value")
+    among_wide = splits.join(typical_splits, "split").join(holdings.join(typical_values, "value"), on)
+    parts = listed.unionByName(looked_up.unionByName(among_wide).distinct())
     flags = lookup_table(wide_rows.select("parent", "subject", "wide").distinct())
     return materialize(parts.join(flags, ["parent", "subject"], "left").fillna({"wide": False}))
 

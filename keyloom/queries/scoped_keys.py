@@ -9,14 +9,15 @@ from keyloom.operators import scopes
 from keyloom.operators.discovery import discover
 from keyloom.queries import sql
 from keyloom.queries.common import ADDRESS, AUTHORITY, REPORT_COLUMNS, TYPE, flat, main_graph
-from keyloom.scratch import materialize
+from keyloom.scratch import materialize, stores_result
 from keyloom.sources.tables import read_table
 
 
+@stores_result
 def class_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover keys for every class, so that properties of unrelated classes do not combine."""
     triples = main_graph(spark, folder)
-    graphs = scopes.scoped_graphs(triples, scopes.holders(triples, TYPE), TYPE)
+    graphs = scopes.scoped_graphs_for_keys(triples, scopes.holders(triples, TYPE), TYPE)
     report = discover(graphs, 2, by=["scope"]).report().withColumnRenamed("scope", "class_term")
     return flat(report, "class_term", "kind", "properties", "arity")
 
@@ -28,12 +29,13 @@ CLASS_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def subclass_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover 2-almost-keys for every class of the hierarchy, its subclasses' members included."""
     triples = main_graph(spark, folder)
     class_links = read_table(spark, folder, "class_links")
     members = materialize(scopes.with_superclasses(scopes.holders(triples, TYPE), class_links))
-    keys = discover(scopes.scoped_graphs(triples, members, TYPE), 3, by=["scope"]).keys()
+    keys = discover(scopes.scoped_graphs_for_keys(triples, members, TYPE), 3, by=["scope"]).keys()
     sizes = members.groupBy("scope").agg(F.count("*").alias("members"))
     rows = keys.join(sizes, "scope").withColumnRenamed("scope", "class_term")
     return flat(rows, "class_term", "members", "properties", "arity")
@@ -52,6 +54,7 @@ SUBCLASS_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def conditional_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the sets that are no keys overall but identify the subjects of one licensing authority."""
     keys = scopes.conditional_keys(main_graph(spark, folder), AUTHORITY).withColumnRenamed("scope", "condition_value")
@@ -72,6 +75,7 @@ CONDITIONAL_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def normalized_value_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover keys after evening out literals, so that case and spacing cannot fake uniqueness."""
     graph = scopes.normalize_literals(main_graph(spark, folder))
@@ -88,6 +92,7 @@ NORMALIZED_VALUE_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def keys_without_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     """Discover 4-almost-keys after treating placeholder values, which spoil good keys, as missing."""
     graph = scopes.drop_placeholders(main_graph(spark, folder), min_holders=10, min_unique_percent=75)
@@ -103,6 +108,7 @@ KEYS_WITHOUT_PLACEHOLDERS_SQL = sql.query(
 )
 
 
+@stores_result
 def path_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover 2-almost-keys of venues that may use the properties of their address."""
     graph = materialize(scopes.follow_link(main_graph(spark, folder), ADDRESS))

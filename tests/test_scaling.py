@@ -3,21 +3,27 @@
 The skewed graphs here would need billions of rows if groups or values were ever paired.
 """
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom import discover
+from keyloom.operators import grouping
 from keyloom.operators.collisions import score_sets
+from keyloom.operators.declared import key_violations
 from keyloom.operators.duplicates import duplicate_clusters, indistinguishable_subjects, repair_set
-from keyloom.operators.families import literal_family
+from keyloom.operators.families import join_supersets, literal_family
 from keyloom.operators.linking import count_matches, link_by_keys
+from keyloom.operators.scopes import follow_link
 from keyloom.operators.values import select_properties, shared_value_groups
 from keyloom.queries import profile, property_graph, values
 from keyloom.queries.common import main_graph
 from keyloom.scratch import materialize
 from keyloom.sources.ntriples import parse_ntriples
 from keyloom.sources.tables import read_table
-from tests.helpers import bag, family, rows
+from tests import brute_force
+from tests.helpers import DECLARED, GRAPHS, bag, families, family, rows, tagged
 
 SUBJECTS = 40_000
 
@@ -75,6 +81,67 @@ def test_a_hub_that_was_entered_twice_is_not_multiplied_either(frame, hub):
     assert family(discover(twice.union(difference), 2).non_keys) == [("a", "b"), ("kind",)]
 
 
+def with_hubs(values, hubs, predicates="ab"):
+    """Ordinary subjects, and hubs that hold all their values. The least selective property tells the hubs apart."""
+    own = [(f"s{value}", predicate, f"v{value}") for value in range(values) for predicate in predicates]
+    held = [(f"hub{hub}", predicate, value) for hub in range(hubs) for _, predicate, value in own]
+    kinds = [(f"s{value}", "kind", f"k{value % hubs}") for value in range(values)]
+    return own + held + kinds + [(f"hub{hub}", "kind", f"k{hub}") for hub in range(hubs)]
+
+
+@pytest.mark.parametrize("measure", [brute_force.largest_group, brute_force.exceptions])
+def test_several_hubs_match_brute_force(frame, monkeypatch, measure):
+    monkeypatch.setattr(grouping, "RECORD_ROWS", 6)
+    monkeypatch.setattr(grouping, "LISTED_VALUES", 2)
+    monkeypatch.setattr(grouping, "TASK_GROUP_ROWS", 3)
+    graphs = {"two": with_hubs(9, 2), "three": with_hubs(9, 3, "abc")}
+    for seed in range(60):
+        rng = random.Random(seed)
+        whole = with_hubs(rng.randint(3, 8), rng.randint(2, 5), "abcd")
+        graphs[f"thinned {seed}"] = [triple for triple in whole if rng.random() < 0.3 + seed / 100]
+    found = families(discover(frame(tagged(graphs), GRAPHS), 3, by=["graph"], measure=measure.__name__).non_keys)
+    assert {name: found[name] for name in graphs} == {
+        name: brute_force.non_keys(graph, 3, measure) for name, graph in graphs.items()
+    }
+
+
+@pytest.mark.parametrize(("values", "hubs"), [(SUBJECTS, 2), (2000, 3)])
+def test_no_step_of_a_search_with_several_hubs_outgrows_the_graph(frame, written_rows, values, hubs):
+    graph = with_hubs(values, hubs)
+    with written_rows() as counts:
+        assert family(discover(frame(graph), 2).non_keys) == [("a", "b", "kind")]
+    assert max(counts) <= 2 * len(graph)
+
+
+def test_what_two_hubs_share_is_not_listed_for_a_key_that_allows_it(frame, written_rows):
+    graph = [triple for triple in with_hubs(2000, 2) if triple[0].startswith("hub") or triple[0] == "s0"]
+    with written_rows() as counts:
+        violations = key_violations(frame(graph), frame([(1, ["a", "b"], 2, False)], DECLARED))
+    assert rows(violations, "objects", "group_size") == {(("v0", "v0"), 3): 3}
+    assert max(counts) <= len(graph)
+
+
+def test_the_facts_of_a_much_linked_thing_are_copied_in_many_tasks(spark, frame, copies):
+    graph = copies.where("predicate = 'a'").union(frame([("same", "code", str(value)) for value in range(20)]))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        sizes = materialize(follow_link(graph, "a")).groupBy(F.input_file_name()).count().collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(size for _, size in sizes) == 20 * SUBJECTS > 3 * max(size for _, size in sizes)
+
+
+def test_sets_that_all_start_alike_are_not_compared_in_pairs(spark):
+    sets = spark.range(5 * SUBJECTS).selectExpr("array('a', concat('p', id)) AS properties")
+    others = spark.range(0, 5 * SUBJECTS, 2).selectExpr("array('a', concat('p', id), 'z') AS superset")
+    sets = sets.union(literal_family(spark, [["a", "z"]]))
+    assert join_supersets(sets, others).count() == 5 * SUBJECTS
+    assert join_supersets(sets, others, "left_anti").count() == 5 * SUBJECTS / 2
+
+
 def test_two_hubs_are_linked_without_listing_what_they_have_in_common(spark, hub):
     only_hub = hub.where("subject = 'hub'")
     links = link_by_keys(only_hub, only_hub, literal_family(spark, [["a", "b"]]))
