@@ -99,7 +99,8 @@ def learn_weights(training: DataFrame) -> DataFrame:
         .groupBy("evidence", F.col("label").cast("double").alias("label"))
         .count()
     )
-    encoder = CountVectorizer(inputCol="evidence", outputCol="features", binary=True).fit(examples)
+    # The largest vocabulary that Spark accepts, so that no rare evidence is dropped.
+    encoder = CountVectorizer(inputCol="evidence", outputCol="features", binary=True, vocabSize=2**31 - 1).fit(examples)
     regression = LogisticRegression(
         weightCol="count", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, fitIntercept=False, standardization=False
     ).fit(encoder.transform(examples))

@@ -17,6 +17,8 @@ from keyloom.scratch import materialize
 # Base-2 logarithm of the sketch sizes: 2**15 entries give a standard error of about 0.6 percent.
 SKETCH_BITS = 15
 QUANTILE_ACCURACY = 10_000
+# This many tasks merge the sketches of the input, and one more merges theirs.
+SKETCH_MERGERS = 512
 
 
 def predicate_counts(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -96,25 +98,29 @@ def approx_distinctness(triples: DataFrame) -> DataFrame:
 def approx_hot_values(triples: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
     """The values in at least ``share`` of all rows, and none in less than ``share - error``.
 
-    One pass through a frequent-items sketch, which is off by at most 3.5 / capacity of all rows.
+    A frequent-items sketch of 64-bit digests, off by at most 3.5 / capacity of all rows, names the
+    candidates. The sketches of the input's partitions are merged in two levels, so no task merges
+    them all. A second scan counts just the candidates, and recovers their terms.
     """
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
     capacity = math.ceil(8 / error)
     most_hot_values = math.ceil(1 / (share - error))
-    # The length prefix lets the two terms be told apart again, whatever they contain.
-    packed = "concat(length(predicate), ':', predicate, object)"
+    rows = stated_triples(triples).withColumn("digest", F.xxhash64("predicate", "object"))
+    candidates = (
+        rows.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(digest, {capacity}) AS sketch"))
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"))
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most_hot_values}))")
+        .selectExpr("total", "item AS digest")
+    )
     return (
-        stated_triples(triples)
-        .selectExpr("count(*) AS total", f"approx_top_k({packed}, {most_hot_values}, {capacity}) AS top")
-        .selectExpr("total", "inline(top)")
-        .where(F.col("count") >= F.col("total") * (share - error / 2))
-        .withColumn("item", F.split("item", ":", 2))
-        .selectExpr(
-            "substring(item[1], 1, int(item[0])) AS predicate",
-            "substring(item[1], int(item[0]) + 1) AS object",
-            "count AS approx_rows",
-        )
+        rows.join(F.broadcast(candidates), "digest")
+        .groupBy("predicate", "object", "total")
+        .agg(F.count("*").alias("approx_rows"))
+        .where(F.col("approx_rows") >= F.col("total") * (share - error / 2))
+        .drop("total")
     )
 
 

@@ -1,10 +1,8 @@
-"""Suggest a threshold from the sizes of value groups alone, without labels.
+"""Suggest a threshold from how subjects agree across properties, without labels.
 
-A value can be shared by accident, as when a thing is entered twice, or truly, as when many people
-are born in one town. Accidents make small groups whose frequency falls off geometrically; true
-sharing has a heavy tail. The group sizes of each identifying property are fitted with a mixture of
-the two, and the threshold is put where it misjudges the fewest groups. Other properties have no
-say: they are non-keys at any sensible threshold.
+Subjects share a value by accident when one thing was entered several times. They share it truly
+when they are different things, like people with one birthday. Group sizes cannot tell the two apart,
+but the other properties can: the entries of one thing agree on most of them, far beyond chance.
 """
 
 from __future__ import annotations
@@ -14,94 +12,95 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.operators.values import value_groups
-from keyloom.scratch import materialize
+from keyloom.operators.grouping import one_group_per_member_set, salted_join
+from keyloom.operators.values import collision_graph, stated_triples
+from keyloom.scratch import lookup_table, materialize, stores_result
 
-# The grid that is searched for the most probable fit.
-GRID = {
-    # The share of a property's shared values that are accidents.
-    "accident_share": [0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.97, 0.995],
-    # The chance that an accidental group has yet another member.
-    "repeat_rate": [0.02, 0.05, 0.1, 0.2, 0.35, 0.5],
-    # The exponent of the Pareto tail of truly shared values.
-    "tail_exponent": [0.15, 0.3, 0.5, 0.8, 1.2],
-}
-# A property is identifying if at least this share of its triples have a value of their own.
-MIN_UNSHARED = 0.6
 
-# What is assumed before any group is seen, so that a handful of groups cannot force an extreme fit:
-# both kinds of sharing occur, and an accident seldom has a third member.
-LOG_PRIOR = "ln(accident_share * (1 - accident_share)) + 8 * ln(1 - repeat_rate)"
-ACCIDENT_DENSITY = "accident_share * (1 - repeat_rate) * pow(repeat_rate, group_size - 2)"
-SHARING_DENSITY = """
-    (1 - accident_share) * pow(2 / group_size, tail_exponent) * -expm1(-tail_exponent * log1p(1 / group_size))
-"""
-DENSITY = f"{ACCIDENT_DENSITY} + {SHARING_DENSITY}"
-
-
-def suggest_threshold(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per graph, the threshold ``n``: groups smaller than ``n`` are best taken for accidents.
+@stores_result
+def suggest_threshold(
+    triples: DataFrame, by: Sequence[str] = (), *, coverage: float = 0.99, false_alarms: float = 0.05
+) -> DataFrame:
+    """Per graph, the smallest threshold ``n`` that tolerates the share ``coverage`` of its accidents.
 
-    The evidence comes along: the ``shared_groups`` of the identifying properties, the
-    ``tolerated_groups`` among them that are smaller than ``n``, the fitted ``accident_share`` of
-    all of them, and the ``expected_error``, the share that ``n`` is expected to misjudge.
+    An accident is the set of holders of a shared value, if they agree on most of their properties so
+    closely that chance would produce fewer than ``false_alarms`` such sets in the graph. Without any,
+    ``n`` is 2. The evidence comes along: the graph's ``shared_groups``, counting groups with the same
+    members once, the ``accidents`` among them, and the ``tolerated_groups`` that are smaller than ``n``.
     """
-    sizes = (
-        _expected_accidents(materialize(_size_histogram(triples, by)), by)
-        .groupBy(*by, "group_size")
-        .agg(F.sum("shared").alias("shared"), F.sum("accidents").alias("accidents"))
+    # With a constant column, a single graph is joined to its totals like any other.
+    triples, graph = stated_triples(triples, by).withColumn("whole", F.lit(0)), ["whole", *by]
+    subjects = materialize(triples.groupBy(*graph, "subject").agg(F.count_distinct("predicate").alias("properties")))
+    shared = materialize(collision_graph(triples, by=graph))
+    groups = materialize(one_group_per_member_set(shared, graph, "group"))
+    totals = lookup_table(
+        subjects.groupBy(*graph)
+        .agg(F.count("*").alias("subjects"))
+        .join(groups.groupBy(*graph).agg(F.count("*").alias("shared_groups")), graph, "left")
     )
-    # These windows hold one row per distinct group size, at most the square root of twice the rows.
-    graph = Window.partitionBy(*by)
-    up_to_size = graph.orderBy("group_size")
-    cuts = sizes.select(
-        *by,
-        (F.col("group_size") + 1).alias("n"),
-        F.sum("shared").over(graph).alias("shared_groups"),
-        F.sum("shared").over(up_to_size).alias("tolerated_groups"),
-        F.sum("accidents").over(graph).alias("accidents"),
-        F.sum("accidents").over(up_to_size).alias("tolerated_accidents"),
+    # The group's own value made it a group, so it is no evidence.
+    log_chance = F.expr("(size - 1) * (log_partners - ln(size - 1) - (agreed - 1) * ln(subjects - 1))")
+    is_accident = F.expr("agreed > 1 AND 2 * agreed > properties") & (
+        F.exp(log_chance) * F.col("shared_groups") < false_alarms
     )
-    misjudged = "round(tolerated_groups - tolerated_accidents + accidents - tolerated_accidents, 6)"
-    return (
-        cuts.groupBy(*by, "shared_groups")
-        .agg(F.expr(f"min(struct({misjudged} AS misjudged, n, tolerated_groups, accidents)) AS best"))
-        .select(
-            *by,
-            F.expr("int(best.n) AS n"),
-            "shared_groups",
-            "best.tolerated_groups",
-            F.expr("round(best.accidents / greatest(shared_groups, 1), 4) AS accident_share"),
-            F.expr("round(best.misjudged / greatest(shared_groups, 1), 4) AS expected_error"),
-        )
+    sizes = (
+        _agreements(shared, groups, graph)
+        .join(subjects, [*graph, "subject"])
+        .join(totals, graph)
+        .groupBy(*graph, "size")
+        .agg(F.count("*").alias("groups"), F.count_if(is_accident).alias("accidents"))
+        .union(totals.select(*graph, F.lit(1), F.lit(0), F.lit(0)))
     )
+    return _smallest_threshold(sizes, graph, coverage).drop("whole")
 
 
-def _size_histogram(triples: DataFrame, by: Sequence[str]) -> DataFrame:
-    return value_groups(triples, by).groupBy(*by, "predicate", "group_size").agg(F.count("*").alias("groups"))
-
+def _agreements(shared: DataFrame, groups: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Per group, on how many properties all members have ``agreed``, and how common those values are.
 
-def _expected_accidents(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per property and group size, the ``shared`` groups and how many the best fit calls ``accidents``.
-
-    Every graph also gets an empty row of size 1, so that 2 is always a candidate threshold.
+    A value that all hold is held by the member with the fewest, the group's ``subject``, so only its
+    values are counted among the members. No subjects are paired, and a hub's values are not listed.
+    ``log_partners`` sums, over those properties, the logarithm of the other holders of the rarest one.
     """
-    prop = [*by, "predicate"]
-    unshared = F.sum(F.when(F.col("group_size") == 1, F.col("groups")).otherwise(0))
-    of_property = Window.partitionBy(*prop)
-    identifying = unshared.over(of_property) >= MIN_UNSHARED * F.expr("sum(groups * group_size)").over(of_property)
-    fits = histogram.withColumn("identifying", identifying).where("identifying AND group_size > 1")
-    for name, values in GRID.items():
-        fits = fits.withColumn(name, F.explode(F.lit(values)))
-    best = (
-        fits.groupBy(*prop, *GRID)
-        .agg(F.expr(f"round(-sum(groups * ln({DENSITY})) - ({LOG_PRIOR}), 6) AS loss"))
-        .groupBy(*prop)
-        .agg(F.min(F.struct("loss", *GRID)).alias("fit"))
-        .select(*prop, "fit.*")
+    member = [*graph, "subject"]
+    members = materialize(shared.select("group", "subject").join(groups, "group"))
+    widths = lookup_table(shared.groupBy(*member).agg(F.count("*").alias("width")))
+    narrowest = materialize(
+        members.join(widths, member)
+        .groupBy(*groups.columns)
+        .agg(F.min(F.struct("width", "subject"))["subject"].alias("subject"))
+    )
+    offered = (
+        narrowest.join(shared.drop("group"), member)
+        .where("group_size >= size")
+        .selectExpr("group", "subject AS narrowest", "predicate", "object", "group_size")
     )
-    accidents = F.expr(f"groups * {ACCIDENT_DENSITY} / ({DENSITY})")
-    shared = histogram.where("group_size > 1").join(best, prop)
-    return shared.select(*by, "group_size", F.col("groups").alias("shared"), accidents.alias("accidents")).union(
-        histogram.select(*by, F.lit(1), F.lit(0), F.lit(0.0))
+    return (
+        salted_join(members, offered, ["group"])
+        .join(shared.select("object", "subject"), ["object", "subject"], "left_semi")
+        .groupBy(*groups.columns, "narrowest", "predicate", "object", "group_size")
+        .count()
+        .where("count = size")
+        .groupBy(*groups.columns, "narrowest", "predicate")
+        .agg(F.min("group_size").alias("holders"))
+        .groupBy(*groups.columns, F.col("narrowest").alias("subject"))
+        .agg(F.count("*").alias("agreed"), F.expr("sum(ln(holders - 1)) AS log_partners"))
+    )
+
+
+def _smallest_threshold(sizes: DataFrame, graph: Sequence[str], coverage: float) -> DataFrame:
+    # These windows hold one row per distinct group size, at most the square root of twice the rows.
+    every_size = Window.partitionBy(*graph)
+    up_to_size = every_size.orderBy("size")
+    return (
+        sizes.select(
+            *graph,
+            F.expr("int(size + 1) AS n"),
+            F.sum("groups").over(every_size).alias("shared_groups"),
+            F.sum("groups").over(up_to_size).alias("tolerated_groups"),
+            F.sum("accidents").over(up_to_size).alias("covered"),
+            F.sum("accidents").over(every_size).alias("accidents"),
+        )
+        .where(F.col("covered") >= coverage * F.col("accidents"))
+        .groupBy(*graph)
+        .agg(*(F.min(name).alias(name) for name in ("n", "shared_groups", "accidents", "tolerated_groups")))
     )

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import combinations, product
+from math import ceil, prod
 
 
 def descriptions(graph):
@@ -124,6 +125,38 @@ def greedy_cover(graph, key_sets):
     return picks
 
 
+def threshold(graph):
+    """The suggested n, the distinct sets of subjects that share a value, and the accidents among them."""
+    described, holders, accidents = descriptions(graph), defaultdict(set), []
+    for subject, predicate, value in graph:
+        if value is not None:
+            holders[predicate, value].add(subject)
+    shared = {frozenset(group) for group in holders.values() if len(group) > 1}
+    for group in shared:
+        widths = {s: sum(len(holders[p, v]) > 1 for p, held in described[s].items() for v in held) for s in group}
+        facts = described[min(sorted(group), key=widths.get)]
+        common = [[len(holders[p, v]) for v in held if group <= holders[p, v]] for p, held in facts.items()]
+        rarest = sorted(min(sizes) for sizes in common if sizes)
+        chance = prod((size - 1) / (len(described) - 1) for size in rarest[1:]) ** (len(group) - 1)
+        if 2 * len(rarest) > len(facts) and chance * len(shared) < 0.05:
+            accidents.append(len(group))
+    return 1 + [1, *sorted(accidents)][ceil(0.99 * len(accidents))], len(shared), len(accidents)
+
+
+def dependencies(graph):
+    """Each minimal determining set with its dependent and evidence."""
+    described, found = descriptions(graph), []
+    for dependent in universe(graph):
+        evidence = {}
+        for chosen in subsets(set(universe(graph)) - {dependent}):
+            having = [{s for s in group if dependent in described[s]} for group in groups(graph, chosen).values()]
+            having = [group for group in having if len(group) > 1]
+            if having and all(set.intersection(*(described[s][dependent] for s in group)) for group in having):
+                evidence[chosen] = len(set().union(*having))
+        found += [(chosen, dependent, evidence[chosen]) for chosen in minimal(evidence)]
+    return found
+
+
 def states(changes):
     """Each changed triple with its deciding change as (changed_at, change_id, present)."""
     latest = {}

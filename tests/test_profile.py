@@ -1,10 +1,14 @@
 """Sketches against exact counts, and the suggested threshold against planted duplicates."""
 
+import random
+
 import pytest
 
-from keyloom.operators import profile
+from keyloom.operators import grouping, profile
+from keyloom.operators.scopes import scoped_graphs
 from keyloom.operators.thresholds import suggest_threshold
 from keyloom.operators.values import shared_value_groups
+from tests import brute_force
 from tests.helpers import FILMS, GRAPHS, bag, rows, tagged
 
 
@@ -63,21 +67,37 @@ def test_profiles_of_an_empty_graph(frame):
         assert operator(frame([])).isEmpty()
 
 
-def test_threshold_falls_between_accidents_and_true_sharing(frame):
-    towns = with_group_sizes("town", {12: 4, 25: 3, 60: 2, 200: 1})
-    graphs = {
-        "clean": with_group_sizes("code", {1: 500}) + towns,
-        "entered twice": with_group_sizes("code", {1: 500, 2: 30}) + towns,
-        "entered up to four times": with_group_sizes("code", {1: 500, 2: 30, 3: 12, 4: 4}) + towns,
-        "with a placeholder": with_group_sizes("code", {1: 500, 2: 30, 3: 3, 40: 1}),
-        "couples": with_group_sizes("household", {2: 200}),
-        "nothing shared": with_group_sizes("code", {1: 5}),
-    }
-    assert dict(suggest_threshold(frame(tagged(graphs), GRAPHS), ["graph"]).select("graph", "n").collect()) == {
-        "clean": 2,
-        "entered twice": 3,
-        "entered up to four times": 5,
-        "with a placeholder": 4,
-        "couples": 2,
-        "nothing shared": 2,
-    }
+def people(count, entries):
+    """People with birthdays and towns in common. One in twenty was entered up to so many times, not always alike."""
+    rng, graph = random.Random(count), []
+    for person in range(count):
+        facts = {"code": person, "name": rng.randrange(count), "note": person, "born": rng.randrange(365)}
+        facts |= {"town": int(rng.paretovariate(1)), "home": person // 2}
+        for entry in range(1 + (person % 20 == 0) * (person // 20 % entries)):
+            differing = rng.choice(list(facts)) if entry == 1 else None
+            graph += [(f"{person}-{entry}", p, f"{value}{'?' * (p == differing)}") for p, value in facts.items()]
+    return graph
+
+
+def test_threshold_tolerates_the_planted_entries_at_any_size(frame, either_path):
+    graphs = {f"{entries} of {count}": people(count, entries) for entries in (1, 2, 3, 5) for count in (300, 3000)}
+    graphs["1 with a placeholder"] = people(300, 1) + [(f"{person}-0", "code", "n/a") for person in range(40)]
+    graphs["1 with nothing shared"] = with_group_sizes("code", {1: 5})
+    suggested = suggest_threshold(frame(tagged(graphs), GRAPHS), ["graph"])
+    assert dict(suggested.select("graph", "n").collect()) == {name: int(name[0]) + 1 for name in graphs}
+
+
+def test_the_width_of_a_subject_does_not_change_the_threshold(frame):
+    graph = people(600, 2)
+    widths = {"listed": grouping.RECORD_ROWS, "wide": grouping.RECORD_ROWS + 1}
+    members = [(scope, subject) for scope in widths for subject in {scope, *(triple[0] for triple in graph)}]
+    expected = brute_force.threshold(graph)
+    graph += [(subject, "code", f"{subject}{value}") for subject, width in widths.items() for value in range(width)]
+    scoped = scoped_graphs(frame(graph), frame(members, "scope string, subject string"), "type")
+    assert scoped.where("subject = 'wide'").count() == widths["wide"]
+    assert rows(suggest_threshold(scoped, ["scope"]), "n", "shared_groups", "accidents") == {expected: 2}
+
+
+def test_no_task_merges_the_sketches_of_all_partitions(large_graph, capsys):
+    profile.approx_hot_values(large_graph).explain()
+    assert "Exchange hashpartitioning(merger" in capsys.readouterr().out

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from keyloom.queries import discovery, duplicates, key_quality, linking, loading, profile, sql, tables
+from keyloom.queries.common import TYPE
 from tests import brute_force
 from tests.helpers import assert_same_as_sql, bag, rows
 
@@ -151,11 +152,16 @@ def test_matcher_is_accurate_on_held_out_pairs(spark, tables_folder, duck):
     assert len(right) >= 100 and sum(right) / len(right) >= 0.9
 
 
-def test_a_threshold_is_suggested_for_every_class(spark, tables_folder, duck):
+def test_a_threshold_is_suggested_for_every_class(spark, tables_folder, duck, graph):
     suggestions = profile.suggest_threshold(spark, tables_folder).collect()
     classes = "SELECT object, count(DISTINCT subject) FROM triples WHERE predicate LIKE '%/type' GROUP BY ALL"
     assert bag((row.class_term, row.members) for row in suggestions) == bag(duck.sql(classes).fetchall())
-    assert all(2 <= row.n <= 10 and row.tolerated_groups <= row.shared_groups for row in suggestions)
+    described = brute_force.descriptions(graph)
+    for row in suggestions:
+        members = {subject for subject, facts in described.items() if row.class_term in facts.get(TYPE, ())}
+        own = [triple for triple in graph if triple[0] in members and triple[1] != TYPE]
+        assert (row.n, row.shared_groups, row.accidents) == brute_force.threshold(own)
+    assert {row.n for row in suggestions} > {2}
 
 
 def test_approx_property_distinctness(spark, tables_folder, duck):
