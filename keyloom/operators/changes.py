@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.values import TRIPLE, stated_triples
+from keyloom.operators.values import TRIPLE, TRIPLE_SCHEMA, stated_triples
 
 USABLE = "coalesce(op IN ('add', 'delete'), false) AND object IS NOT NULL"
+STATE_SCHEMA = f"{TRIPLE_SCHEMA}, present boolean, changed_at timestamp, change_id bigint"
 
 
 def unusable_changes(changes: DataFrame) -> DataFrame:
@@ -30,6 +31,16 @@ def triple_states(changes: DataFrame) -> DataFrame:
     )
 
 
+def deciding_states(states: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Those of ``states`` that no later change among the ``earlier`` states overrules."""
+    decided = earlier.select(*TRIPLE, F.struct("changed_at", "change_id").alias("decided"))
+    return (
+        states.join(decided, list(TRIPLE), "left")
+        .where("decided IS NULL OR struct(changed_at, change_id) >= decided")
+        .drop("decided")
+    )
+
+
 def apply_states(triples: DataFrame, states: DataFrame) -> DataFrame:
     """The graph after ``triple_states`` are applied. Untouched rows stay as they are."""
     untouched = stated_triples(triples).join(states, list(TRIPLE), "left_anti")

@@ -99,7 +99,7 @@ def run_dataset_reports(
 def run_table_report(table: DataFrame, subject: str, columns: Sequence[str] | None, n: int, output: str) -> DataFrame:
     """Publish which combinations of ``columns`` identify a table's subjects, and which do not."""
     with temporary_tables(table.sparkSession):
-        return write_key_report(discover_in_table(table, subject, columns, n).report(), output, n)
+        return write_key_report(discover_in_table(table, subject, columns, n).report(), output, n, text=False)
 
 
 def merge_key_report(report: DataFrame, output: str, n: int) -> DataFrame:
@@ -109,5 +109,5 @@ def merge_key_report(report: DataFrame, output: str, n: int) -> DataFrame:
     """
     changes = materialize(compare_reports(read_key_report(report.sparkSession, output), report))
     if not changes.where("status != 'kept'").isEmpty():
-        write_key_report(changes.where("status != 'lost'").drop("status"), output, n)
+        write_key_report(changes.where("status != 'lost'").drop("status"), output, n, text=False)
     return changes

@@ -53,7 +53,7 @@ def run_resumable(triples: DataFrame, n: int, work: str, output: str, *, max_ste
     _claim(work, triples, n)
     with temporary_tables(spark):
         found = discover(triples, n, step=SavedSteps(spark, work, max_steps))
-        return write_key_report(found.report(), output, n)
+        return write_key_report(found.report(), output, n, text=False)
 
 
 def _claim(work: str, triples: DataFrame, n: int) -> None:

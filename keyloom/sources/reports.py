@@ -1,6 +1,6 @@
 """Write and read key reports.
 
-Each version of a report holds ``table``, its rows as Parquet, and ``text``, one UTF-8 file::
+Each version of a report holds ``table``, its rows as Parquet, and may hold ``text``, one UTF-8 file::
 
     3-nonKeys:
     Set(Set(colour, size))
@@ -41,15 +41,23 @@ def report_text(report: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
 
 
 def write_key_report(
-    report: DataFrame, folder: str, n: int, *, rejected: DataFrame | None = None, version: int | None = None
+    report: DataFrame,
+    folder: str,
+    n: int,
+    *,
+    text: bool = True,
+    rejected: DataFrame | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Publish a report, with any ``rejected`` input as its quarantine, and return its stored rows.
 
-    Readers see the earlier report until this one is complete.
+    Readers see the earlier report until this one is complete. The ``text`` gathers all sets in one
+    task, so leave it out where there may be very many.
     """
     with VersionedFolder(report.sparkSession, folder).new_version(version) as path:
         stored = _write_tables(report, rejected, path)
-        report_text(stored, n).write.text(f"{path}/text")
+        if text:
+            report_text(stored, n).write.text(f"{path}/text")
     return stored
 
 

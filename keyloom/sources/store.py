@@ -7,6 +7,7 @@ object stores too. Superseded subfolders are left for the owner's retention poli
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -21,8 +22,10 @@ from keyloom.scratch import materialize, temporary_tables
 
 MARKER = "_COMPLETE"
 VERSION_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]{8}")
-# A keyed table is rewritten whole once reading it would mean merging this many versions.
+# A table is rewritten whole once reading it would mean merging this many versions.
 MERGED_VERSIONS = 20
+# A whole table is dealt into subfolders of about this size, so that a lookup reads only a few.
+SHELF_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -72,14 +75,23 @@ class StoredTable:
 
     With ``keys``, an added row takes the place of any earlier row with the same keys. With a
     ``schema``, the table reads as empty before its first write. A write that names its ``version``
-    happens at most once, which makes the replay of a streaming batch harmless.
+    happens at most once, which makes the replay of a streaming batch harmless. Rows are found by the
+    columns ``lookup``, by default the keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str | None = None,
+        keys: Sequence[str] = (),
+        lookup: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.versions = VersionedFolder(spark, folder)
         self.schema = schema
         self.keys = list(keys)
+        self.lookup = list(lookup or keys)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -88,18 +100,22 @@ class StoredTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a version.
 
-        With ``matching``, only the rows whose keys are in that DataFrame are merged and returned.
+        ``matching`` has the lookup columns and perhaps further keys. Only rows that match one of its
+        rows are returned, and the shelves that cannot hold any are not opened.
         """
         paths = self._live_paths(before)
         if not paths and self.schema is None:
             raise FileNotFoundError(f"nothing complete has been written to {self.versions.folder}")
-        reader = self.spark.read
+        reader = self.spark.read.option("recursiveFileLookup", True)
         if self.schema is not None:
             reader = reader.schema(f"{self.schema}, _version bigint")
-        rows = reader.parquet(*paths)
+        if matching is None or not paths:
+            rows = reader.parquet(*paths)
+        else:
+            rows = reader.parquet(*paths[:-1], *self._shelves_for(matching, paths[-1]))
         columns = [name for name in rows.columns if name != "_version"]
         if matching is not None:
-            rows = rows.join(matching, self.keys, "left_semi")
+            rows = rows.join(matching, matching.columns, "left_semi")
         if self.keys and len(paths) > 1:
             values = F.struct(*(name for name in columns if name not in self.keys))
             rows = rows.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_newest"))
@@ -112,24 +128,26 @@ class StoredTable:
         return self.read()
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
-        """Append ``rows``, or upsert them if the table has keys. Only the new rows are written."""
-        if self.keys and len(self._live_paths(version)) >= MERGED_VERSIONS:
-            kept = self.read(version).join(rows, self.keys, "left_anti")
-            self._write(rows.unionByName(kept), version, full=True)
+        """Append ``rows``, or upsert them if the table has keys. As a rule only the new rows are written."""
+        live = len(self._live_paths(version))
+        if live >= MERGED_VERSIONS:
+            kept = self.read(version).join(rows, self.keys, "left_anti") if self.keys else self.read(version)
+            self._write(rows.unionByName(kept, allowMissingColumns=True), version, full=True)
         else:
             self._write(rows, version, full=False)
 
     def add_missing(self, rows: DataFrame, version: int | None = None, *, within: Column | str = "true") -> None:
         """Append those of ``rows`` that the table does not have yet, each once.
 
-        The table is first narrowed to the rows in question, so a small addition scans it without
-        shuffling it. ``within`` is a condition that all ``rows`` meet; it lets the scan skip files.
+        The table is first narrowed to the rows in question, so a small addition does not shuffle it.
+        ``within`` is a condition that all ``rows`` meet; like a lookup, it lets the scan skip files.
         """
         with temporary_tables(self.spark):
             missing = rows.distinct()
             if self._live_paths(version):
                 given = materialize(missing)
-                missing = given.subtract(self.read(version).where(within).select(*rows.columns).intersect(given))
+                stored = self.read(version, given.select(*self.lookup) if self.lookup else None)
+                missing = given.subtract(stored.where(within).select(*rows.columns).intersect(given))
             self.add(missing, version)
 
     def _write(self, rows: DataFrame, version: int | None, *, full: bool) -> None:
@@ -138,7 +156,31 @@ class StoredTable:
         if number >= next_number:
             with self.versions.new_version(number, full=full) as path:
                 numbered = rows.withColumn("_version", F.lit(number).cast("bigint")) if self.keys else rows
-                numbered.write.parquet(path)
+                if self.lookup and (full or next_number == 0):
+                    self._write_shelves(numbered, path)
+                else:
+                    numbered.write.parquet(path)
+
+    def _write_shelves(self, rows: DataFrame, path: str) -> None:
+        with temporary_tables(self.spark):
+            rows = materialize(rows)
+            count = math.ceil(sum(filesystem.file_size(self.spark, uri) for uri in rows.inputFiles()) / SHELF_BYTES)
+            if count > 1:
+                shelved = rows.withColumn("shelf", self._shelf(count)).hint("rebalance", "shelf")
+                shelved.write.partitionBy("shelf").parquet(path)
+            else:
+                rows.write.parquet(path)
+
+    def _shelves_for(self, matching: DataFrame, path: str) -> list[str]:
+        """The subfolders of a version that may hold the ``matching`` rows, or the version itself if it has none."""
+        names = {name for name in filesystem.list_names(self.spark, path) if name.startswith("shelf=")}
+        if not names:
+            return [path]
+        wanted = matching.select(self._shelf(int(min(names).rpartition("-")[2]))).distinct().collect()
+        return [f"{path}/{name}" for (shelf,) in wanted if (name := f"shelf={shelf}") in names]
+
+    def _shelf(self, count: int) -> Column:
+        return F.format_string(f"%d-of-{count}", F.pmod(F.xxhash64(*self.lookup), count))
 
     def _live_paths(self, before: int | None) -> list[str]:
         paths = []

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.changes import apply_states, triple_states, unusable_changes
+from keyloom.operators.changes import STATE_SCHEMA, deciding_states, triple_states, unusable_changes
 from keyloom.operators.discovery import check_threshold, discover
-from keyloom.operators.values import TRIPLE, TRIPLE_SCHEMA, VALUE, distinct_triples, value_groups
-from keyloom.scratch import lookup_table, materialize
+from keyloom.operators.values import TRIPLE, VALUE
+from keyloom.scratch import materialize
 from keyloom.sources.reports import read_key_report, write_key_report
 from keyloom.sources.store import VersionedFolder
+from keyloom.streaming.index import GraphIndex
 from keyloom.streaming.job import StreamJob
 
-STATE_SCHEMA = f"{TRIPLE_SCHEMA}, present boolean, changed_at timestamp, change_id bigint"
-SIZE_SCHEMA = "predicate string, object string, size_before bigint, size_after bigint"
-
 
 class TripleStates(StreamJob):
     """Keeps the state of every changed triple, however late or often its changes are delivered."""
@@ -27,20 +25,13 @@ class TripleStates(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incoming = materialize(triple_states(batch))
-        earlier = self.states.read(before=batch_id, matching=incoming).select(
-            *TRIPLE, F.struct("changed_at", "change_id").alias("decided"), F.col("present").alias("was_present")
-        )
-        updates = (
-            incoming.join(earlier, list(TRIPLE), "left")
-            .where("decided IS NULL OR struct(changed_at, change_id) > decided")
-            .drop("decided")
-        )
+        updates = materialize(deciding_states(incoming, self.states.read(batch_id, incoming.select(*TRIPLE))))
         self.quarantine.add_missing(unusable_changes(batch), batch_id)
-        self.states.add(updates.drop("was_present"), batch_id)
+        self.states.add(updates, batch_id)
         self.follow(updates, batch_id)
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
-        """Act on a batch's new states. ``was_present`` is null for a triple's first change."""
+        """Act on the states that a batch has decided."""
 
     def result(self) -> DataFrame:
         """Per changed triple, whether it is ``present``, and the change that decided so."""
@@ -50,51 +41,66 @@ class TripleStates(StreamJob):
 class ValueGroupSizes(TripleStates):
     """Keeps the size of every value group that a change names, starting from ``graph``.
 
-    A group is counted in the graph once, when it is first named. After that only the triples that
-    really appear or vanish move its size.
+    The graph is counted once, for the first batch. After that only the triples that really appear or
+    vanish move a size.
     """
 
     def __init__(self, graph: DataFrame, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
-        self.graph = graph
-        self.sizes = self._table("sizes", SIZE_SCHEMA, VALUE)
+        self.index = GraphIndex(graph, f"{folder}/index")
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
-        updates = materialize(updates)
-        first_changes = updates.where("was_present IS NULL")
-        in_graph = distinct_triples(self.graph.join(first_changes, list(TRIPLE), "left_semi"))
-        named = materialize(updates.select(*VALUE).distinct())
-        counted = self.sizes.read(before=batch_id, matching=named)
-        uncounted = lookup_table(named.join(counted, list(VALUE), "left_anti"))
-        starts = value_groups(self.graph.join(uncounted, list(VALUE), "left_semi"))
-        sizes = (
-            counted.union(starts.select(*VALUE, "group_size", "group_size"))
-            .union(updates.selectExpr(*VALUE, "0", "int(present) - coalesce(int(was_present), 0)"))
-            .union(in_graph.selectExpr(*VALUE, "0", "-1"))
-            .groupBy(*VALUE)
-            .agg(F.sum("size_before").alias("size_before"), F.sum("size_after").alias("size_after"))
-        )
-        self.sizes.add(sizes, batch_id)
+        self.index.apply(updates, batch_id)
 
     def result(self) -> DataFrame:
         """Each named value's ``size_before`` the feed and ``size_after`` its changes so far."""
-        return self.sizes.read()
+        return self.index.sizes.read().where("changed").drop("changed")
 
 
 class LiveKeyReport(TripleStates):
-    """Publishes the complete key report of the changed ``graph`` after each batch."""
+    """Publishes the complete key report of the changed ``graph`` after each batch.
+
+    The graph is searched again only if a batch adds or removes a predicate, or a holder of a value
+    that ``n`` subjects share. Any other batch leaves the report as it was.
+    """
 
     def __init__(self, graph: DataFrame, n: int, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
         check_threshold(n)
         self.graph = graph
         self.n = n
+        self.index = GraphIndex(graph, f"{folder}/index")
+        self.predicates = self._table("predicates", "predicate string, triples bigint")
         self.reports = VersionedFolder(self.spark, f"{folder}/report")
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
-        if self.reports.next_number() <= batch_id:
-            current = materialize(apply_states(self.graph, self.states.read()))
-            write_key_report(discover(current, self.n).report(), self.reports.folder, self.n, version=batch_id)
+        flips = self.index.apply(updates, batch_id)
+        before, after = self._count_predicates(flips, batch_id)
+        published = self.reports.next_number()
+        if published > batch_id:
+            return
+        came_or_went = before.union(after).groupBy("predicate").count().where("count = 1")
+        if published and self._shared_values(flips).isEmpty() and came_or_went.isEmpty():
+            report = self.result()
+        else:
+            current = materialize(self.index.facts.read().where("present").select(*TRIPLE))
+            report = discover(current, self.n, universe=after.select("predicate")).report()
+        write_key_report(report, self.reports.folder, self.n, text=False, version=batch_id)
+
+    def _count_predicates(self, flips: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The predicates before and after a batch."""
+        if not self.predicates.exists():
+            self.predicates.replace(self.index.facts.read(1).groupBy("predicate").agg(F.count("*").alias("triples")), 0)
+        before = self.predicates.read(batch_id + 1)
+        counts = before.union(flips.select("predicate", "step"))
+        after = counts.groupBy("predicate").agg(F.sum("triples").alias("triples"))
+        return before, self.predicates.replace(after.where("triples > 0"), batch_id + 1)
+
+    def _shared_values(self, flips: DataFrame) -> DataFrame:
+        """The changed values that ``n`` subjects held before the batch or hold after it."""
+        steps = flips.groupBy(*VALUE).agg(F.sum("step").alias("step"))
+        sizes = self.index.sizes.read(matching=flips.select(*VALUE)).join(steps, list(VALUE))
+        return sizes.where(F.expr("greatest(size_after, size_after - step)") >= self.n)
 
     def result(self) -> DataFrame:
         """The latest report; before any change has arrived, that of the graph itself."""

@@ -1,0 +1,84 @@
+"""A graph laid out once, so that a batch reads only what concerns it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyloom.operators.values import TRIPLE, TRIPLE_SCHEMA, VALUE, distinct_triples
+from keyloom.scratch import lookup_table, materialize
+from keyloom.sources.store import StoredTable
+
+FACT_SCHEMA = f"{TRIPLE_SCHEMA}, at_start boolean, present boolean"
+SIZE_SCHEMA = "predicate string, object string, size_before bigint, size_after bigint, changed boolean"
+
+
+class GraphIndex:
+    """The ``facts`` of a changing graph by subject, its value ``sizes`` and, if wanted, the values' ``holders``.
+
+    Version 0 of each table is ``graph``, and each batch adds the next version. A triple that was ever
+    present stays among the facts and holders.
+    """
+
+    def __init__(self, graph: DataFrame, folder: str, *, with_holders: bool = False) -> None:
+        spark = graph.sparkSession
+        self.graph = graph
+        self.facts = StoredTable(spark, f"{folder}/facts", FACT_SCHEMA, TRIPLE, ["subject"])
+        self.sizes = StoredTable(spark, f"{folder}/sizes", SIZE_SCHEMA, VALUE)
+        self.holders = StoredTable(spark, f"{folder}/holders", TRIPLE_SCHEMA, lookup=VALUE) if with_holders else None
+
+    def build(self) -> None:
+        """Write the tables that are missing. This is the only time that ``graph`` is read."""
+        if not self.facts.exists():
+            self.facts.replace(distinct_triples(self.graph).selectExpr("*", "true AS at_start", "true AS present"), 0)
+        if not self.sizes.exists():
+            counts = self.facts.read(1).groupBy(*VALUE).count()
+            self.sizes.replace(
+                counts.selectExpr(*VALUE, "count AS size_before", "count AS size_after", "false AS changed"), 0
+            )
+        if self.holders and not self.holders.exists():
+            self.holders.replace(self.facts.read(1).select(*TRIPLE), 0)
+
+    def apply(self, states: DataFrame, batch_id: int) -> DataFrame:
+        """Record whether each triple of ``states`` is ``present``; return those that really appear or vanish."""
+        self.build()
+        version = batch_id + 1
+        earlier = self.facts.read(version, states.select(*TRIPLE)).withColumnRenamed("present", "was_present")
+        rows = materialize(states.select(*TRIPLE, "present").join(earlier, list(TRIPLE), "left"))
+        rows = rows.withColumn("step", F.expr("int(present) - coalesce(int(was_present), 0)"))
+        sizes = (
+            self.sizes.read(version, rows.select(*VALUE))
+            .drop("changed")
+            .union(rows.selectExpr(*VALUE, "0", "step"))
+            .groupBy(*VALUE)
+            .agg(F.sum("size_before").alias("size_before"), F.sum("size_after").alias("size_after"))
+        )
+        flips = rows.where("step != 0")
+        self.sizes.add(sizes.withColumn("changed", F.lit(True)), version)
+        self.facts.add(flips.selectExpr(*TRIPLE, "coalesce(at_start, false) AS at_start", "present"), version)
+        if self.holders:
+            self.holders.add(flips.where("was_present IS NULL").select(*TRIPLE), version)
+        return flips.select(*TRIPLE, "step")
+
+    def rarest_values(self, options: DataFrame) -> DataFrame:
+        """For each ``question`` of ``options``, the values of that predicate whose values have the fewest holders.
+
+        Whoever holds one of a question's values for each of its ``properties`` is among the holders of
+        those. A question without a value for one of its properties has no answer and gets no row.
+        """
+        options = materialize(options)
+        sizes = lookup_table(self.sizes.read(matching=options.select(*VALUE)))
+        rarest = (
+            options.join(sizes, list(VALUE), "left")
+            .groupBy("question", "predicate")
+            .agg(F.expr("sum(greatest(size_before, size_after, 0)) AS holders"))
+            .groupBy("question")
+            .agg(F.expr("min(struct(holders, predicate)).predicate AS predicate"), F.count("*").alias("offered"))
+            .where("offered = size(question.properties)")
+        )
+        return materialize(options.join(rarest, ["question", "predicate"], "left_semi"))
+
+    def facts_of_holders(self, anchors: DataFrame, values: DataFrame) -> DataFrame:
+        """What the holders of the values ``anchors`` hold, or have held, of ``values``."""
+        subjects = materialize(self.holders.read(matching=anchors.select(*VALUE)).select("subject").distinct())
+        return self.facts.read(matching=subjects).join(values, list(VALUE), "left_semi")

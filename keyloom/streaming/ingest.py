@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.operators.values import TRIPLE_SCHEMA, stated_triples
+from keyloom.operators.values import TRIPLE, TRIPLE_SCHEMA, stated_triples
 from keyloom.sources.ntriples import parse_ntriples
 from keyloom.streaming.job import StreamJob
 
@@ -18,7 +18,7 @@ class NTriplesIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, *, in_parts: bool = False) -> None:
         super().__init__(spark, folder)
         self.in_parts = in_parts
-        self.triples = self._table("triples", f"dataset string, {TRIPLE_SCHEMA}")
+        self.triples = self._table("triples", f"dataset string, {TRIPLE_SCHEMA}", lookup=TRIPLE)
         self.quarantine = self._table("quarantine")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -45,5 +45,7 @@ class StreamJob(ABC):
         with temporary_tables(self.spark):
             self.process(materialize(batch, self.spark), batch_id)
 
-    def _table(self, name: str, schema: str | None = None, keys: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(
+        self, name: str, schema: str | None = None, keys: Sequence[str] = (), lookup: Sequence[str] = ()
+    ) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, lookup)

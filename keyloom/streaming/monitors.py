@@ -5,66 +5,105 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.changes import apply_states
 from keyloom.operators.choices import CHOICE, value_choices
 from keyloom.operators.declared import usable_declarations
 from keyloom.operators.values import TRIPLE_SCHEMA, VALUE, select_properties, stated_triples
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize
+from keyloom.scratch import lookup_table, materialize
 from keyloom.streaming.changes import TripleStates
+from keyloom.streaming.index import GraphIndex
 from keyloom.streaming.job import StreamJob
 
-VIOLATION_SCHEMA = "key_id bigint, objects array<string>, size_before bigint, size_after bigint"
+VIOLATION_SCHEMA = "key_id bigint, first string, objects array<string>, size_before bigint, size_after bigint"
+VIOLATION = ("key_id", "first", "objects")
+# Appended to a predicate to stand for those of its values whose holders have all been fetched.
+FETCHED = "\nfetched"
 SECONDS_PER_DAY = 86_400
 
 
 class KeyViolations(TripleStates):
     """Keeps the open violations: groups larger than both their key allows and they were in ``graph``.
 
-    A batch can only change the groups of its own subjects, so only the values that those subjects
-    hold or have just lost are counted again.
+    For a key of one property, the index has the sizes. For any other, a changed triple can only
+    affect choices of its own object and its subject's other values. Their holders are found through
+    the rarest of those, so a value that very many subjects share is not counted again.
     """
 
     def __init__(self, graph: DataFrame, declared: DataFrame, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
-        self.graph = graph
-        self.declared = declared
-        self.violations = self._table("violations", VIOLATION_SCHEMA)
+        self.keys = usable_declarations(declared).select("key_id", "properties", "max_group")
+        self.index = GraphIndex(select_properties(graph, self.keys), f"{folder}/index", with_holders=True)
+        self.violations = self._table("violations", VIOLATION_SCHEMA, VIOLATION, ["key_id", "first"])
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
-        keys = lookup_table(usable_declarations(self.declared))
-        changed = materialize(select_properties(updates, keys))
-        current = apply_states(self.graph, materialize(self.states.read()))
-        held = select_properties(current, keys).join(changed, "subject", "left_semi")
-        values = lookup_table(held.unionByName(changed).select(*VALUE).distinct())
-        unaffected = (
-            self.violations.read(before=batch_id)
-            .join(keys.select("key_id", "properties"), "key_id")
-            .selectExpr("*", "inline(arrays_zip(properties, objects)) AS (predicate, object)")
-            .join(values, list(VALUE), "left_anti")
-            .drop("properties", *VALUE)
+        keys = lookup_table(self.keys.withColumn("predicate", F.explode("properties")))
+        flips = self.index.apply(updates.join(keys, "predicate", "left_semi"), batch_id)
+        held = self.index.facts.read(matching=flips.select("subject")).where("present")
+        held = materialize(stated_triples(held).union(stated_triples(flips)).distinct())
+        values = lookup_table(held.select(*VALUE).distinct())
+        anchors = self._anchors(flips.join(keys, "predicate"), held)
+
+        single = anchors.where("size(properties) = 1").withColumn("objects", F.array("object"))
+        counted = single.join(self.index.sizes.read(matching=single.select(*VALUE)), list(VALUE))
+        found = materialize(
+            counted.unionByName(self._recount(anchors.where("size(properties) > 1"), values), allowMissingColumns=True)
+            .where("size_after > size_before AND size_after > max_group")
+            .selectExpr("key_id", "objects[0] AS first", "objects", "size_before", "size_after")
+            .distinct()
+        )
+        withdrawn = self._recounted_violations(keys, anchors, values, batch_id).subtract(found.select(*VIOLATION))
+        self.violations.add(found.unionByName(withdrawn, allowMissingColumns=True), batch_id)
+
+    def _anchors(self, changes: DataFrame, held: DataFrame) -> DataFrame:
+        """Per key, values of which every choice that the ``changes`` affect has at least one."""
+        changes = changes.selectExpr(
+            "struct(key_id, properties, max_group, subject, predicate AS changed) AS question", *VALUE
+        )
+        other_values = (
+            changes.select("question", "question.subject")
             .distinct()
+            .join(held, "subject")
+            .where("predicate != question.changed AND array_contains(question.properties, predicate)")
+        )
+        rarest = self.index.rarest_values(changes.unionByName(other_values.drop("subject")))
+        return materialize(rarest.select("question.*", *VALUE).drop("subject", "changed").distinct())
+
+    def _recount(self, anchors: DataFrame, values: DataFrame) -> DataFrame:
+        """The sizes of the choices that consist of ``values`` and include an anchor of their key."""
+        facts = materialize(self.index.facts_of_holders(anchors, values))
+        mark = F.concat("predicate", F.lit(FETCHED))
+        fetched = facts.join(anchors, list(VALUE), "left_semi").withColumn("predicate", mark)
+        moments = "explode(filter(array(false, true), now -> if(now, present, at_start))) AS now"
+        snapshots = facts.unionByName(fetched).selectExpr("*", moments)
+        marked = F.transform("properties", lambda name: F.when(name == F.col("predicate"), mark).otherwise(name))
+        sets = materialize(anchors.select("key_id", marked.alias("properties"), "max_group").distinct())
+        choices = value_choices(
+            snapshots.selectExpr("struct(now, subject AS name) AS subject", *VALUE), sets, in_full=F.col("subject.now")
         )
-        self.violations.replace(self._violations_among(values, current, keys).unionByName(unaffected), batch_id)
-
-    def _violations_among(self, values: DataFrame, current: DataFrame, keys: DataFrame) -> DataFrame:
-        """The open violations all of whose objects are among ``values``."""
-        then = self.graph.selectExpr("struct(false AS now, subject AS name) AS subject", *VALUE)
-        now = current.selectExpr("struct(true AS now, subject AS name) AS subject", *VALUE)
-        facts = materialize(then.union(now).join(values, list(VALUE), "left_semi"))
-        choices = value_choices(facts, keys, in_full=F.col("subject.now"))
         sizes = choices.rows.groupBy(*CHOICE).agg(
             F.expr("count_if(NOT subject.now) AS size_before"), F.expr("count_if(subject.now) AS size_after")
         )
+        return choices.named(sizes).join(sets, "properties")
+
+    def _recounted_violations(self, keys: DataFrame, anchors: DataFrame, values: DataFrame, batch_id: int) -> DataFrame:
+        """The violations that were open before a batch and whose groups it has counted again."""
+        firsts = keys.where("predicate = properties[0]").drop("max_group")
+        wanted = firsts.join(values, "predicate").selectExpr("key_id", "object AS first")
         return (
-            choices.named(sizes)
-            .join(keys, "properties")
-            .where("size_after > size_before AND size_after > max_group")
-            .select("key_id", "objects", "size_before", "size_after")
+            self.violations.read(batch_id, wanted)
+            .where("size_after IS NOT NULL")
+            .join(firsts.drop("predicate"), "key_id")
+            .selectExpr(*VIOLATION, "inline(arrays_zip(properties, objects)) AS (predicate, object)")
+            .join(values, list(VALUE), "left_semi")
+            .join(anchors.selectExpr("key_id", *VALUE, "true AS anchored"), ["key_id", *VALUE], "left")
+            .groupBy(*VIOLATION)
+            .agg(F.count("*").alias("known"), F.bool_or("anchored").alias("anchored"))
+            .where("anchored AND known = size(objects)")
+            .select(*VIOLATION)
         )
 
     def result(self) -> DataFrame:
         """The open violations. Those that later changes resolved are gone."""
-        return self.violations.read()
+        return self.violations.read().where("size_after IS NOT NULL").drop("first")
 
 
 class DailyCollisions(StreamJob):
@@ -75,7 +114,7 @@ class DailyCollisions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.adds = self._table("adds", f"change_day date, {TRIPLE_SCHEMA}")
+        self.adds = self._table("adds", f"change_day date, {TRIPLE_SCHEMA}", lookup=["change_day", "predicate"])
         self.days = self._table(
             "days",
             "change_day date, predicate string, added bigint, shared_values bigint, largest_group bigint",
@@ -89,9 +128,8 @@ class DailyCollisions(StreamJob):
         on_those_days = F.col("change_day").between(*touched.agg(F.min("change_day"), F.max("change_day")).first())
         self.adds.add_missing(adds, batch_id, within=on_those_days)
         revised = (
-            self.adds.read()
+            self.adds.read(matching=touched)
             .where(on_those_days)
-            .join(broadcast_if_small(touched), self.days.keys, "left_semi")
             .groupBy("change_day", *VALUE)
             .count()
             .groupBy(*self.days.keys)

@@ -28,6 +28,26 @@ def test_upserts_survive_replays_and_compaction(spark, frame, tmp_path, monkeypa
     assert rows(table.read(matching=frame([["b"]], "name string"))) == bag([("b", 4)])
 
 
+def test_appended_tables_are_compacted_too(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_VERSIONS", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for amount in range(4):
+        table.add_missing(frame([("a", 0), ("a", amount), (None, None)], COUNTS))
+    assert [version.full for version in table.versions.newest_first()] == [False, True, False, False]
+    assert rows(table.read()) == bag([(None, None), *(("a", amount) for amount in range(4))])
+
+
+def test_a_lookup_opens_only_the_shelves_that_it_needs(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "SHELF_BYTES", 2000)
+    table = StoredTable(spark, str(tmp_path), COUNTS, ["name"])
+    table.add(spark.range(5000).selectExpr("string(id) AS name", "int(id) AS amount"))
+    table.add(frame([("7", -7)], COUNTS))
+    found = table.read(matching=frame([["7"], ["8"], ["absent"]], "name string"))
+    assert rows(found) == bag([("7", -7), ("8", 8)])
+    assert len(found.inputFiles()) <= 5 < len(table.read().inputFiles()) / 3
+    assert table.read().count() == 5000
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, frame, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

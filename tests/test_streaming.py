@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keyloom.operators.declared import linking_keys
 from keyloom.operators.families import literal_family
 from keyloom.sources.ntriples import stream_lines
 from keyloom.sources.store import StoredTable
@@ -98,6 +99,36 @@ def test_violations_open_and_are_withdrawn(frame, replay, tmp_path, either_path)
     assert open_codes == [{"c0", "c1"}, {"c1"}]
 
 
+@pytest.mark.parametrize("kind", ["sizes", "violations", "links", "report"])
+def test_a_batch_writes_no_more_for_subjects_that_only_share_a_hot_value(spark, frame, tmp_path, written_rows, kind):
+    crowd = spark.range(20_000).selectExpr(
+        "string(id) AS subject", "stack(2, 'code', string(id), 'type', 'Thing') AS (predicate, object)"
+    )
+    crowd.write.parquet(f"{tmp_path}/graph")
+    graph, folder = spark.read.parquet(f"{tmp_path}/graph"), f"{tmp_path}/job"
+    declared = frame([(1, ["code", "type"], 1, True), (2, ["type"], 1, False)], DECLARED)
+    job = {
+        "sizes": ValueGroupSizes(graph, folder),
+        "violations": KeyViolations(graph, declared, folder),
+        "links": LinkArrivals(graph, linking_keys(declared), folder),
+        "report": LiveKeyReport(graph, 3, folder),
+    }[kind]
+
+    def batch(number):
+        facts = [(f"new{number}", "code", str(number)), (f"new{number}", "type", "Thing")][: 2 - (kind == "report")]
+        changes = [(number, FEED[0][1], "add", *fact) for fact in facts]
+        return frame(facts) if kind == "links" else frame(changes, CHANGES)
+
+    job.process(batch(0), 0)
+    # The graph has been indexed, so spoiling its files must not matter any more.
+    for file in tmp_path.glob("graph/*.parquet"):
+        file.write_text("not Parquet")
+    with written_rows() as counts:
+        job.process(batch(1), 1)
+    assert sum(counts) < 100
+    assert job.result().count() == {"sizes": 3, "violations": 3, "links": 2, "report": 2}[kind]
+
+
 def test_late_rows_revise_their_own_day(spark, replay, tmp_path):
     job = DailyCollisions(spark, f"{tmp_path}/job")
     only_deletes = [change for change in FEED if change[2] == "delete"]
@@ -113,7 +144,8 @@ def test_late_rows_revise_their_own_day(spark, replay, tmp_path):
 def test_a_report_is_published_after_each_batch(frame, replay, tmp_path):
     job = LiveKeyReport(frame(GRAPH), 3, f"{tmp_path}/job")
     assert rows(job.result()) == bag(brute_force.report(GRAPH, 3))
-    for feed in replay(job, DELIVERIES, job.states):
+    new_predicate = [(999, FEED[0][1], "add", "s0", "unseen", "v0")]
+    for feed in replay(job, [*DELIVERIES, new_predicate], job.states):
         assert rows(job.result()) == bag(brute_force.report(brute_force.changed(GRAPH, feed), 3))
 
 
