@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyloom.operators.changes import apply_states, triple_states, unusable_changes
+from keyloom.operators.changes import STATE_SCHEMA, apply_states, deciding_states, triple_states, unusable_changes
 from keyloom.operators.values import (
+    TRIPLE,
     TRIPLE_SCHEMA,
     collision_index,
     property_catalog,
@@ -30,6 +31,7 @@ class TripleStore:
         self.spark = spark
         self.folder = folder
         self.table = StoredTable(spark, f"{folder}/triples", TRIPLE_SCHEMA)
+        self.states = StoredTable(spark, f"{folder}/states", STATE_SCHEMA, TRIPLE)
 
     def read(self) -> DataFrame:
         """The current triples."""
@@ -52,10 +54,16 @@ class TripleStore:
         self.add(reduce(DataFrame.union, graphs))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply a feed of changes; within the feed, each triple's latest change decides."""
+        """Apply a feed of changes. Each triple's latest change decides, in whichever feed it came.
+
+        The deciding changes are remembered, deletes included, so a late add cannot bring a triple back.
+        """
         self.quarantine("changes").add_missing(unusable_changes(changes))
         with temporary_tables(self.spark):
-            self.table.replace(apply_states(self.read(), materialize(triple_states(changes))))
+            incoming = materialize(triple_states(changes))
+            deciding = materialize(deciding_states(incoming, self.states.read(matching=incoming.select(*TRIPLE))))
+            self.states.add(deciding)
+            self.table.replace(apply_states(self.read(), deciding))
 
 
 def write_collision_index(triples: DataFrame, folder: str) -> None:

@@ -100,9 +100,21 @@ def parse_ntriples(lines: DataFrame, *, drop_malformed: bool = False) -> Parsed:
 
 
 def write_ntriples(triples: DataFrame, path: str) -> None:
-    """Write a graph of RDF terms into the new folder ``path``, as one N-Triples document in parts."""
-    line = F.format_string("%s <%s> %s .", "subject", "predicate", _escaped(F.col("object")))
-    triples.where("object IS NOT NULL").select(line).write.text(path)
+    """Write a graph of RDF terms into the new folder ``path``, as one N-Triples document in parts.
+
+    A triple that could not be read back, such as one of bare table cells, is refused before anything is written.
+    """
+    terms = triples.where("object IS NOT NULL").select("subject", "predicate", _escaped(F.col("object")).alias("object"))
+    line = F.format_string("%s <%s> %s .", "subject", "predicate", "object")
+    is_valid = (
+        F.col("subject").rlike(rf"\A(?:{IRI}|{BLANK_NODE})\z")
+        & ~F.col("predicate").contains(">")
+        & F.col("object").rlike(rf"\A(?:{IRI}|{BLANK_NODE}|{LITERAL})\z")
+        & ~line.rlike(r"[\r\n]")
+    )
+    if invalid := terms.where(~is_valid.eqNullSafe(True)).select(F.left(line, F.lit(200))).first():
+        raise ValueError(f"not a triple of RDF terms: {invalid[0]}")
+    terms.select(line).write.text(path)
 
 
 def count_lines(lines: DataFrame, by: Sequence[str] = ("source",)) -> DataFrame:

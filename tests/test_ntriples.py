@@ -106,3 +106,13 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         assert rows(count_lines(numbered).drop("source")) == bag([(3000, 2996, 0, 4, 700)])
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    "triple",
+    [("orders/0", "p", '"x"'), ("<s>", "p", "85"), ("<s>", "a>b", "<o>"), ("<s\n>", "p", "<o>"), (None, "p", "<o>")],
+)
+def test_a_triple_that_could_not_be_read_back_is_not_written(frame, tmp_path, triple):
+    with pytest.raises(ValueError, match="not a triple of RDF terms"):
+        write_ntriples(frame([("<s>", "p", "<o>"), triple]), f"{tmp_path}/export")
+    assert not list(tmp_path.iterdir())
