@@ -7,14 +7,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyloom.operators.dependencies import property_dependencies
 from keyloom.operators.profile import predicate_counts
 from keyloom.operators.search import Measure
 from keyloom.plans import curation, key_reports
 from keyloom.plans.resumable import Paused, run_resumable
 from keyloom.plans.triple_store import TripleStore
+from keyloom.scratch import temporary_tables
 from keyloom.session import cluster_session
 from keyloom.sources.ntriples import read_numbered_lines, write_ntriples
-from keyloom.sources.store import StoredTable
+from keyloom.sources.store import StoredTable, store_table
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -117,6 +119,17 @@ def link(spark: SparkSession, args: Namespace) -> DataFrame:
     return curation.run_linking(_graph(spark, args.graph), _graph(spark, args.partner), args.n, args.output)
 
 
+def fuse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Link two graphs by the almost-keys of the first and fuse them, setting ambiguous links aside."""
+    return curation.run_fusion(_graph(spark, args.graph), _graph(spark, args.partner), args.n, args.output)
+
+
+def dependencies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the smallest property sets that determine another property."""
+    with temporary_tables(spark):
+        return store_table(property_dependencies(_graph(spark, args.graph)), args.output)
+
+
 def match(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn a matcher from labelled pairs and score them."""
     labels = spark.read.parquet(args.labels)
@@ -161,7 +174,9 @@ def build_parser() -> ArgumentParser:
     add(export, "graph", "output")
     for command in (check_keys, list_violations, merge_duplicates, repair):
         add(command, "graph", "keys", "output")
-    add(link, "graph", "partner", "output", parents=[threshold])
+    add(dependencies, "graph", "output")
+    for command in (link, fuse):
+        add(command, "graph", "partner", "output", parents=[threshold])
     add(match, "graph", "partner", "labels", "output")
     return parser
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.terms import short_term
 from keyloom.operators.containment import classify_sets
 from keyloom.operators.grouping import with_groups
-from keyloom.scratch import lookup_table, materialize
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize
 
 TRIPLE = ("subject", "predicate", "object")
 VALUE = ("predicate", "object")
@@ -82,17 +82,34 @@ def collision_index(shared: DataFrame) -> DataFrame:
     non-keys without it. Of groups with equal members, the one with the smallest object stays.
     """
     shared = materialize(shared)
-    return shared.join(lookup_table(maximal_value_groups(shared).select("group")), "group", "left_semi")
+    return shared.join(lookup_table(_redundant_groups(shared)), "group", "left_anti")
 
 
 def maximal_value_groups(shared: DataFrame) -> DataFrame:
     """The ``predicate``, ``object``, ``group_size`` and ``group`` of the groups in the collision index."""
-    shared = materialize(shared)
-    sets = classify_sets(shared.selectExpr("group AS owner", "struct(predicate, subject) AS element"))
-    groups = shared.select(*VALUE, "group_size", "group").distinct()
-    return (
-        groups.join(sets.where("NOT contained"), F.col("group") == F.col("owner"))
+    return collision_index(shared).select(*VALUE, "group_size", "group").distinct()
+
+
+def _redundant_groups(shared: DataFrame) -> DataFrame:
+    """The groups that lie inside another, or equal one with a smaller object.
+
+    Containment runs on numbers, and only on the subjects that are in several groups of a predicate.
+    One element of its own stands for all other members of a group, so a predicate with one value per
+    subject costs nothing. Objects are read only to choose among equal groups.
+    """
+    members = shared.selectExpr("group AS owner", "group_size AS size", "predicate", "subject")
+    in_several = materialize(
+        with_groups(members, ["predicate", "subject"], 2, member="owner").selectExpr("owner", "size", "group AS element")
+    )
+    others = in_several.groupBy("owner", "size").count().where("count < size").selectExpr("owner", "-1 - owner")
+    sets = materialize(
+        classify_sets(in_several.drop("size").union(others))
+        .where("contained OR copies > 1")
+        .withColumnRenamed("owner", "group")
+    )
+    kept = (
+        shared.join(broadcast_if_small(sets).where("NOT contained"), "group")
         .groupBy("representative")
-        .agg(F.min(F.struct(*groups.columns)).alias("smallest"))
-        .select("smallest.*")
+        .agg(F.min_by("group", "object").alias("group"))
     )
+    return sets.select("group").subtract(kept.select("group"))

@@ -1,4 +1,4 @@
-"""Jobs that act on keys: check declared ones, merge or set aside duplicates, and link graphs.
+"""Jobs that act on keys: check declared ones, merge or set aside duplicates, and link or fuse graphs.
 
 Each writes its tables into subfolders of ``output`` and returns the main one.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from keyloom.operators.declared import empty_declarations, key_violations, linking_keys, validate_keys
 from keyloom.operators.discovery import discover
 from keyloom.operators.duplicates import duplicate_clusters, repair_set, replace_subjects, replacements
+from keyloom.operators.fusion import fuse_graphs, with_ambiguity
 from keyloom.operators.linking import link_by_keys
 from keyloom.operators.matcher import labelled_pairs, learn_weights, score_pairs, with_evidence
 from keyloom.operators.values import distinct_triples
@@ -53,6 +54,19 @@ def run_linking(triples: DataFrame, partner: DataFrame, n: int, output: str) ->
         return store_table(link_by_keys(triples, partner, discover(triples, n).keys()), f"{output}/links")
 
 
+def run_fusion(triples: DataFrame, partner: DataFrame, n: int, output: str) -> DataFrame:
+    """Link ``partner`` by the almost-keys of ``triples``, and write both as one ``graph``.
+
+    Only the ``accepted_links``, whose ends have no other, merge two subjects. The ``ambiguous_links``
+    are written for someone to decide.
+    """
+    with temporary_tables(triples.sparkSession):
+        links = with_ambiguity(link_by_keys(triples, partner, discover(triples, n).keys()))
+        store_table(links.where("ambiguous").drop("ambiguous"), f"{output}/ambiguous_links")
+        accepted = store_table(links.where("NOT ambiguous").drop("ambiguous"), f"{output}/accepted_links")
+        return store_table(fuse_graphs(triples, partner, accepted), f"{output}/graph")
+
+
 def run_matcher(triples: DataFrame, partner: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Learn and save a ``model`` from the labels not held out, and write every pair's ``scores``."""
     with temporary_tables(triples.sparkSession):

@@ -18,7 +18,7 @@ from keyloom.plans.resumable import Paused, run_resumable
 from keyloom.plans.triple_store import read_collision_index, write_collision_index
 from keyloom.queries import sql
 from keyloom.queries.common import REPORT_COLUMNS, flat, main_graph
-from keyloom.scratch import new_folder
+from keyloom.scratch import new_folder, stores_result
 from keyloom.sources import reports
 from keyloom.sources.tables import read_table
 
@@ -29,6 +29,7 @@ COMPLEMENTS = """complements AS (
     LEFT JOIN maximal USING (scope))"""
 
 
+@stores_result
 def non_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the largest property sets on which two subjects still collide, with their worst group."""
     found = discover(main_graph(spark, folder), 2)
@@ -43,6 +44,7 @@ NON_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def almost_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the smallest property sets that identify subjects, tolerating collisions between two."""
     keys = discover(main_graph(spark, folder), 3).keys()
@@ -57,6 +59,7 @@ def _complements(spark: SparkSession, folder: str) -> DataFrame:
     return families.non_key_complements(found.non_keys, found.universe)
 
 
+@stores_result
 def non_key_complements(spark: SparkSession, folder: str) -> DataFrame:
     """For each maximal non-key, give the properties any one of which turns it into a key."""
     return _complements(spark, folder).select(
@@ -75,6 +78,7 @@ NON_KEY_COMPLEMENTS_SQL = sql.query(
 )
 
 
+@stores_result
 def rank_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the properties by how many maximal non-keys they would turn into keys."""
     return families.rank_properties(_complements(spark, folder))
@@ -88,6 +92,7 @@ RANK_PROPERTIES_SQL = sql.query(
 )
 
 
+@stores_result
 def keys_by_exception_count(spark: SparkSession, folder: str) -> DataFrame:
     """Discover keys under the stricter measure: fewer than ten colliding subjects in all."""
     found = discover(main_graph(spark, folder), 10, measure=Measure.EXCEPTIONS)
@@ -104,6 +109,7 @@ KEYS_BY_EXCEPTION_COUNT_SQL = sql.query(
 )
 
 
+@stores_result
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Report non-keys and almost-keys at four thresholds, to choose how much error to tolerate."""
     report = sweep_thresholds(main_graph(spark, folder), [2, 3, 5, 10]).report()
@@ -116,6 +122,7 @@ THRESHOLD_SWEEP_SQL = sql.query(
 )
 
 
+@stores_result
 def wide_schema_non_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the maximal non-keys, of any size, of a sparse graph with hundreds of properties."""
     return flat(discover(read_table(spark, folder, "infobox_triples"), 2).non_keys, "properties", "arity")
@@ -132,6 +139,7 @@ WIDE_SCHEMA_NON_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def wide_schema_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find all minimal keys of the wide graph that apply to some subject, with no limit on size."""
     triples = read_table(spark, folder, "infobox_triples")
@@ -139,6 +147,7 @@ def wide_schema_keys(spark: SparkSession, folder: str) -> DataFrame:
     return flat(keys, "properties", "arity", "support")
 
 
+@stores_result
 def capped_key_search(spark: SparkSession, folder: str) -> DataFrame:
     """Search a wide schema for keys of up to three properties, flagging non-keys at that limit."""
     report = discover(read_table(spark, folder, "infobox_triples"), 2, max_size=3).report()
@@ -153,11 +162,13 @@ CAPPED_KEY_SEARCH_SQL = sql.query(
 )
 
 
+@stores_result
 def sampled_non_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Preview the non-keys from a fifth of the subjects. Some may be missing, but none is false."""
     return flat(discover(sample_subjects(main_graph(spark, folder), 0.2), 2).non_keys, "properties", "arity")
 
 
+@stores_result
 def write_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the text report of 3-non-keys and 2-almost-keys, and return its lines as read back."""
     output = new_folder(spark, "key-report")
@@ -176,6 +187,7 @@ KEY_REPORT_LINES_SQL = sql.query(
 )
 
 
+@stores_result
 def indexed_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the collision index, then report 5-non-keys and 4-almost-keys from the index alone."""
     index = new_folder(spark, "collision-index")
@@ -186,6 +198,7 @@ def indexed_key_report(spark: SparkSession, folder: str) -> DataFrame:
 INDEXED_KEY_REPORT_SQL = sql.query(sql.discovery(5), sql.REPORT)
 
 
+@stores_result
 def resumable_key_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Run a discovery in two sittings: pause after the first level of the search, then finish it."""
     triples = main_graph(spark, folder)

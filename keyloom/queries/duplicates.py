@@ -9,7 +9,7 @@ from keyloom.operators.declared import linking_keys
 from keyloom.plans.curation import run_duplicate_merge, run_key_repair
 from keyloom.queries import sql
 from keyloom.queries.common import main_graph
-from keyloom.scratch import new_folder
+from keyloom.scratch import new_folder, stores_result
 from keyloom.sources.tables import read_table
 
 CLUSTERS = (
@@ -23,6 +23,7 @@ CLUSTERS = (
 )
 
 
+@stores_result
 def indistinguishable_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Find the subjects that no key can single out, because another has all their values."""
     return duplicates.indistinguishable_subjects(main_graph(spark, folder))
@@ -40,6 +41,7 @@ INDISTINGUISHABLE_SUBJECTS_SQL = sql.query(
 )
 
 
+@stores_result
 def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group the subjects that the linking keys show to be one and the same thing."""
     keys = linking_keys(read_table(spark, folder, "declared_keys"))
@@ -51,6 +53,7 @@ DUPLICATE_CLUSTERS_SQL = sql.query(
 )
 
 
+@stores_result
 def merge_duplicate_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the graph so that each cluster of duplicates is one subject with all their facts."""
     declared = read_table(spark, folder, "declared_keys")
@@ -65,6 +68,7 @@ MERGED_GRAPH_SQL = sql.query(
 )
 
 
+@stores_result
 def key_repair_set(spark: SparkSession, folder: str) -> DataFrame:
     """Choose subjects to set aside so that all linking keys hold exactly, and none without need."""
     declared = read_table(spark, folder, "declared_keys")

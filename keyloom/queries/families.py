@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyloom.operators import derivation, families
 from keyloom.queries import sql
 from keyloom.queries.common import flat
+from keyloom.scratch import stores_result
 from keyloom.sources.tables import read_table
 
 FAMILIES = """subsets(scope, properties) AS (
@@ -24,6 +25,7 @@ def _maximal_sets(spark: SparkSession, folder: str) -> DataFrame:
     return families.maximal_sets(families.tidy_sets(read_table(spark, folder, "property_sets")), ["family_id"])
 
 
+@stores_result
 def maximal_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce each family of property sets to its maximal members."""
     return flat(_maximal_sets(spark, folder), "family_id", "properties", "arity")
@@ -32,6 +34,7 @@ def maximal_sets(spark: SparkSession, folder: str) -> DataFrame:
 MAXIMAL_SETS_SQL = sql.query(FAMILIES, sql.borders(2, "subsets", "named"), f"{FAMILY_SETS} WHERE kind = 'non_key'")
 
 
+@stores_result
 def derive_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the minimal keys of each family from its non-keys."""
     keys = derivation.derive_keys(_maximal_sets(spark, folder), by=["family_id"])

@@ -10,12 +10,13 @@ from keyloom.operators.discovery import discover
 from keyloom.plans.curation import run_key_validation, run_violation_listing
 from keyloom.queries import sql
 from keyloom.queries.common import flat, main_graph
-from keyloom.scratch import new_folder
+from keyloom.scratch import new_folder, stores_result
 from keyloom.sources.tables import read_table
 
 TWO_SUBJECTS = {"first_subject": "subject_a", "last_subject": "subject_b"}
 
 
+@stores_result
 def key_support(spark: SparkSession, folder: str) -> DataFrame:
     """Count the subjects each key applies to, and flag keys that hold because it applies to none."""
     triples = main_graph(spark, folder)
@@ -34,6 +35,7 @@ KEY_SUPPORT_SQL = sql.query(
 )
 
 
+@stores_result
 def key_cover(spark: SparkSession, folder: str) -> DataFrame:
     """Choose a short list of 2-almost-keys that together apply to as many subjects as possible."""
     triples = main_graph(spark, folder)
@@ -41,12 +43,14 @@ def key_cover(spark: SparkSession, folder: str) -> DataFrame:
     return flat(cover, "place", "properties", "new_subjects", "covered_subjects")
 
 
+@stores_result
 def non_key_witnesses(spark: SparkSession, folder: str) -> DataFrame:
     """Explain each maximal non-key by its worst collision: the values and two of their holders."""
     witnesses = explanations.non_key_witnesses(main_graph(spark, folder)).withColumnsRenamed(TWO_SUBJECTS)
     return flat(witnesses, "properties", "group_size", "objects", "subject_a", "subject_b")
 
 
+@stores_result
 def almost_key_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """List the pairs of subjects that the 2-almost-keys tolerate: likely duplicates or errors."""
     pairs = explanations.tolerated_pairs(main_graph(spark, folder)).withColumnsRenamed(TWO_SUBJECTS)
@@ -61,6 +65,7 @@ ALMOST_KEY_EXCEPTIONS_SQL = sql.query(
 )
 
 
+@stores_result
 def validate_declared_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Check all declared keys against the graph in one run."""
     declared = read_table(spark, folder, "declared_keys")
@@ -77,6 +82,7 @@ DECLARED_KEY_VERDICTS_SQL = sql.query(
 )
 
 
+@stores_result
 def declared_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     """List every subject that breaks a declared key, with the values on which it collides."""
     declared = read_table(spark, folder, "declared_keys")
@@ -93,6 +99,7 @@ DECLARED_KEY_VIOLATIONS_SQL = sql.query(
 )
 
 
+@stores_result
 def declared_key_extensions(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest, for each declared key that fails, the single properties that would make it hold."""
     return key_extensions(main_graph(spark, folder), read_table(spark, folder, "declared_keys"))

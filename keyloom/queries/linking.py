@@ -9,10 +9,10 @@ from keyloom.operators.declared import linking_keys
 from keyloom.operators.labels import agreement_patterns, learn_link_keys, link_quality
 from keyloom.operators.linking import link_collectively
 from keyloom.operators.support import with_support
-from keyloom.plans.curation import run_linking, run_matcher
+from keyloom.plans.curation import run_fusion, run_linking, run_matcher
 from keyloom.queries import sql
 from keyloom.queries.common import flat, main_graph
-from keyloom.scratch import new_folder
+from keyloom.scratch import new_folder, stores_result
 from keyloom.sources.tables import read_table
 
 AGREEMENTS = """decided AS (FROM link_labels WHERE is_same IS NOT NULL),
@@ -26,6 +26,7 @@ def _both_graphs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return main_graph(spark, folder), read_table(spark, folder, "partner_triples")
 
 
+@stores_result
 def common_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the smallest 2-almost-keys that hold in both publishers' graphs, and so can link them."""
     triples, partner = _both_graphs(spark, folder)
@@ -49,6 +50,7 @@ COMMON_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def link_by_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover 2-almost-keys in the graph and use them to link its subjects to the partner's."""
     return run_linking(*_both_graphs(spark, folder), 3, new_folder(spark, "linking"))
@@ -64,11 +66,34 @@ KEY_LINKS_SQL = sql.query(
 )
 
 
+@stores_result
+def fuse_partner_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the partner's graph by our 2-almost-keys and fuse the two, setting ambiguous links aside."""
+    return run_fusion(*_both_graphs(spark, folder), 3, new_folder(spark, "fusion"))
+
+
+FUSED_GRAPH_SQL = sql.query(
+    f"""accepted AS MATERIALIZED (
+        SELECT subject AS ours, partner_subject AS theirs FROM ({KEY_LINKS_SQL})
+        QUALIFY count(*) OVER (PARTITION BY ours) = 1 AND count(*) OVER (PARTITION BY theirs) = 1)""",
+    """either AS (
+        SELECT subject, predicate, object, 'main' AS publisher FROM triples
+        UNION
+        SELECT coalesce(s.ours, subject), predicate, coalesce(o.ours, object), 'partner'
+        FROM partner_triples LEFT JOIN accepted s ON s.theirs = subject LEFT JOIN accepted o ON o.theirs = object
+        WHERE object IS NOT NULL)""",
+    """SELECT subject, predicate, object, if(count(*) = 2, 'both', min(publisher)) AS origin
+       FROM either GROUP BY subject, predicate, object""",
+)
+
+
+@stores_result
 def collective_linking(spark: SparkSession, folder: str) -> DataFrame:
     """Link the graphs by keys whose values are themselves linked things, until nothing new appears."""
     return link_collectively(*_both_graphs(spark, folder), linking_keys(read_table(spark, folder, "declared_keys")))
 
 
+@stores_result
 def link_quality_by_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Measure against labelled pairs how well the keys of four thresholds link the graphs."""
     return link_quality(*_both_graphs(spark, folder), read_table(spark, folder, "link_labels"), [2, 3, 5, 10])
@@ -91,6 +116,7 @@ LINK_QUALITY_SQL = sql.query(
 )
 
 
+@stores_result
 def learned_link_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from labelled pairs the smallest property sets on which agreement means "same thing"."""
     patterns = agreement_patterns(*_both_graphs(spark, folder), read_table(spark, folder, "link_labels"))
@@ -115,6 +141,7 @@ LEARNED_LINK_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def learned_link_matcher(spark: SparkSession, folder: str) -> DataFrame:
     """Learn how much agreement on each property counts, and score every labelled pair with it."""
     labels = read_table(spark, folder, "link_labels")

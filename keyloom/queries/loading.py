@@ -13,7 +13,7 @@ from keyloom.plans.key_reports import merge_key_report, read_rdf, run_key_report
 from keyloom.plans.triple_store import TripleStore
 from keyloom.queries import sql
 from keyloom.queries.common import FEED_NAMESPACES, REPORT_COLUMNS, flat, main_graph
-from keyloom.scratch import materialize, new_folder
+from keyloom.scratch import materialize, new_folder, stores_result
 from keyloom.sources.ntriples import read_ntriples, write_ntriples
 from keyloom.sources.rdfxml import parse_rdfxml
 from keyloom.sources.reports import write_key_report
@@ -21,6 +21,7 @@ from keyloom.sources.store import store_table
 from keyloom.sources.tables import read_table, table_path
 
 
+@stores_result
 def validate_ntriples(spark: SparkSession, folder: str) -> DataFrame:
     """Count the good, skipped and malformed lines of each file, and quarantine the malformed ones."""
     return run_line_check(read_table(spark, folder, "ntriples_lines"), new_folder(spark, "line-check"), ["file_id"])
@@ -39,6 +40,7 @@ LINE_COUNTS_SQL = sql.query(
 )
 
 
+@stores_result
 def read_rdfxml(spark: SparkSession, folder: str) -> DataFrame:
     """Read the fetched RDF/XML documents into triples, and quarantine the unreadable ones."""
     parsed = parse_rdfxml(read_table(spark, folder, "rdfxml_files"), namespaces=FEED_NAMESPACES)
@@ -46,6 +48,7 @@ def read_rdfxml(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.triples.select("xml_id", *TRIPLE)
 
 
+@stores_result
 def rdfxml_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job on the RDF/XML documents at n = 3."""
     path, output = table_path(folder, "rdfxml_files"), new_folder(spark, "key-report")
@@ -53,6 +56,7 @@ def rdfxml_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return flat(report, *REPORT_COLUMNS)
 
 
+@stores_result
 def load_triple_store(spark: SparkSession, folder: str) -> DataFrame:
     """Load both syntaxes into one stored table of distinct triples, and count it by predicate."""
     lines, documents = table_path(folder, "ntriples_lines"), table_path(folder, "rdfxml_files")
@@ -66,6 +70,7 @@ def load_triple_store(spark: SparkSession, folder: str) -> DataFrame:
     return predicate_counts(store.read())
 
 
+@stores_result
 def export_ntriples(spark: SparkSession, folder: str) -> DataFrame:
     """Write the graph's distinct triples as N-Triples files for other RDF tools, and read them back."""
     output = new_folder(spark, "export")
@@ -76,6 +81,7 @@ def export_ntriples(spark: SparkSession, folder: str) -> DataFrame:
 DISTINCT_TRIPLES_SQL = "SELECT DISTINCT subject, predicate, object FROM triples"
 
 
+@stores_result
 def merge_triple_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Store the graph, merge the feed of added and deleted triples into it, and return the result."""
     store = TripleStore(spark, new_folder(spark, "triple-store"))
@@ -87,6 +93,7 @@ def merge_triple_changes(spark: SparkSession, folder: str) -> DataFrame:
 CHANGED_GRAPH_SQL = sql.query(sql.CHANGED, "SELECT * FROM changed")
 
 
+@stores_result
 def refresh_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored report after the graph changed, and show what was kept, gained and lost."""
     before = main_graph(spark, folder)
@@ -94,7 +101,7 @@ def refresh_key_report(spark: SparkSession, folder: str) -> DataFrame:
     graphs = before.withColumn("changed", F.lit(False)).union(after.withColumn("changed", F.lit(True)))
     both = materialize(discover(graphs, 2, by=["changed"]).report())
     output = new_folder(spark, "key-report")
-    write_key_report(both.where("NOT changed").drop("changed"), output, 2)
+    write_key_report(both.where("NOT changed").drop("changed"), output, 2, text=False)
     changes = merge_key_report(both.where("changed").drop("changed"), output, 2)
     return flat(changes, "kind", "properties", "arity", "status")
 

@@ -11,9 +11,10 @@ from keyloom.operators.scopes import holders, scoped_graphs
 from keyloom.operators.values import collision_graph
 from keyloom.queries import sql
 from keyloom.queries.common import TYPE, combined_graph, main_graph
-from keyloom.scratch import materialize
+from keyloom.scratch import materialize, stores_result
 
 
+@stores_result
 def property_collision_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile each property's coverage, multiplicity and collisions."""
     return profile.collision_profile(combined_graph(spark, folder))
@@ -30,6 +31,7 @@ PROPERTY_COLLISION_PROFILE_SQL = sql.query(
 )
 
 
+@stores_result
 def top_shared_values(spark: SparkSession, folder: str) -> DataFrame:
     """Show each property's ten most shared values, to spot placeholders that spoil keys."""
     return profile.top_shared_values(main_graph(spark, folder), 10)
@@ -43,6 +45,7 @@ TOP_SHARED_VALUES_SQL = """
     WHERE group_size >= 2 QUALIFY place <= 10"""
 
 
+@stores_result
 def pair_collision_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score how near each pair of properties that occur together is to being a key."""
     return score_property_pairs(main_graph(spark, folder))
@@ -59,6 +62,7 @@ PAIR_COLLISION_SCORES_SQL = sql.query(
 )
 
 
+@stores_result
 def suggest_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Learn, per class, the threshold that separates accidental duplicates from truly shared values."""
     triples = main_graph(spark, folder)
@@ -74,21 +78,25 @@ def suggest_threshold(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@stores_result
 def approx_property_distinctness(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how distinct each property's values are, to shortlist key properties cheaply."""
     return profile.approx_distinctness(combined_graph(spark, folder))
 
 
+@stores_result
 def approx_hot_values(spark: SparkSession, folder: str) -> DataFrame:
     """Find the values in half a percent of all rows or more, which would dominate a search."""
     return profile.approx_hot_values(main_graph(spark, folder), share=0.005, error=0.001)
 
 
+@stores_result
 def approx_group_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise how large each property's collisions usually are."""
     return profile.approx_group_size_quantiles(main_graph(spark, folder), (50, 90, 99))
 
 
+@stores_result
 def approx_property_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the common exceptions of all property pairs, as a preview of the property graph."""
     return profile.approx_property_overlap(collision_graph(main_graph(spark, folder)))

@@ -10,6 +10,7 @@ from keyloom.operators import property_graph as graphs
 from keyloom.operators.values import collision_graph
 from keyloom.queries import sql
 from keyloom.queries.common import combined_graph, flat, main_graph
+from keyloom.scratch import stores_result
 
 OVERLAP = """overlap AS MATERIALIZED (
     SELECT a.predicate AS src, b.predicate AS dst, count(*) AS overlap
@@ -35,6 +36,7 @@ def _combined_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.property_overlap(collision_graph(combined_graph(spark, folder)))
 
 
+@stores_result
 def property_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Find the property pairs with enough exceptions in common to form a non-key together."""
     return graphs.property_overlap(collision_graph(main_graph(spark, folder)))
@@ -43,6 +45,7 @@ def property_overlap(spark: SparkSession, folder: str) -> DataFrame:
 PROPERTY_OVERLAP_SQL = sql.query(sql.graph(), sql.SHARED, OVERLAP, "SELECT * FROM overlap")
 
 
+@stores_result
 def property_graph(spark: SparkSession, folder: str) -> DataFrame:
     """List each property of the graph with its exceptions and neighbours."""
     return graphs.property_graph(_combined_overlap(spark, folder)).withColumn("neighbours", set_text("neighbours"))
@@ -55,6 +58,7 @@ PROPERTY_GRAPH_SQL = sql.query(
 )
 
 
+@stores_result
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Split the properties into components that can be searched independently."""
     return graphs.property_components(_combined_overlap(spark, folder))
@@ -65,6 +69,7 @@ CONNECTED_COMPONENTS_SQL = sql.query(
 )
 
 
+@stores_result
 def component_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Give the properties and edges of each component, to size a search before running it."""
     return graphs.component_summary(_combined_overlap(spark, folder)).select(
@@ -86,6 +91,7 @@ COMPONENT_SUMMARY_SQL = sql.query(
 )
 
 
+@stores_result
 def candidate_non_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the largest sets of pairwise overlapping properties; every non-key lies inside one."""
     return flat(graphs.candidate_non_keys(_combined_overlap(spark, folder)), "properties", "arity")
@@ -98,6 +104,7 @@ CANDIDATE_NON_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def candidate_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Test each candidate against the data, to see which are non-keys outright."""
     verdicts = graphs.candidate_verdicts(combined_graph(spark, folder))

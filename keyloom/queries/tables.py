@@ -10,7 +10,7 @@ from keyloom.operators.columns import discover_in_table, discover_in_tables, sco
 from keyloom.plans.key_reports import run_table_report
 from keyloom.queries import sql
 from keyloom.queries.common import REPORT_COLUMNS, flat
-from keyloom.scratch import new_folder
+from keyloom.scratch import new_folder, stores_result
 from keyloom.sources import tables
 from keyloom.sources.tables import read_table
 
@@ -20,11 +20,13 @@ BASKET_COLUMNS = ("l_partkey", "l_suppkey", "l_shipdate", "l_extendedprice")
 LINE_COLUMNS = ("l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_shipdate")
 
 
+@stores_result
 def table_to_triples(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the orders into triples, so that every key operator applies to them."""
     return tables.table_to_triples(read_table(spark, folder, "orders"), "o_orderkey", ORDER_COLUMNS, prefix="orders/")
 
 
+@stores_result
 def table_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report which column combinations identify a part, and the largest ones that do not."""
     parts, output = read_table(spark, folder, "part"), new_folder(spark, "key-report")
@@ -34,6 +36,7 @@ def table_key_report(spark: SparkSession, folder: str) -> DataFrame:
 TABLE_KEY_REPORT_SQL = sql.query(sql.table_discovery(2, part=("p_partkey", *PART_COLUMNS)), sql.REPORT)
 
 
+@stores_result
 def basket_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover keys of orders from their line items, where every column has several values."""
     found = discover_in_table(read_table(spark, folder, "lineitem"), "l_orderkey", BASKET_COLUMNS, 2)
@@ -43,6 +46,7 @@ def basket_keys(spark: SparkSession, folder: str) -> DataFrame:
 BASKET_KEYS_SQL = sql.query(sql.table_discovery(2, lineitem=("l_orderkey", *BASKET_COLUMNS)), sql.REPORT)
 
 
+@stores_result
 def multi_table_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Look for natural 2-almost-keys beside the ids of three tables, in one run."""
     named = {name: read_table(spark, folder, name) for name in ("customer", "supplier", "orders")}
@@ -60,6 +64,7 @@ MULTI_TABLE_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def row_key_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every candidate primary key of the line items, which have no row id."""
     scores = score_column_sets(read_table(spark, folder, "lineitem"), LINE_COLUMNS)

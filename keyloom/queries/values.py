@@ -10,7 +10,7 @@ from keyloom.operators.families import literal_family
 from keyloom.plans.triple_store import read_collision_index, write_collision_index
 from keyloom.queries import sql
 from keyloom.queries.common import combined_graph, main_graph
-from keyloom.scratch import broadcast_if_small, new_folder
+from keyloom.scratch import broadcast_if_small, new_folder, stores_result
 from keyloom.sources.tables import read_table
 
 MEMBER_COLUMNS = ("predicate", "object", "subject", "group_size")
@@ -27,6 +27,7 @@ maximal_groups AS (
     FROM member_lists ANTI JOIN contained USING (predicate, object))"""
 
 
+@stores_result
 def select_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Restrict the graph to the properties that the declared keys use."""
     declared = broadcast_if_small(read_table(spark, folder, "declared_keys"))
@@ -38,6 +39,7 @@ SELECT_PROPERTIES_SQL = """
     WHERE predicate IN (SELECT unnest(properties) FROM declared_keys)"""
 
 
+@stores_result
 def property_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """List the properties from which keys are drawn."""
     return values.property_catalog(combined_graph(spark, folder))
@@ -46,6 +48,7 @@ def property_catalog(spark: SparkSession, folder: str) -> DataFrame:
 PROPERTY_CATALOG_SQL = sql.query(sql.graph(sql.COMBINED), "SELECT DISTINCT predicate FROM graph")
 
 
+@stores_result
 def value_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Count the subjects that hold each value of each property."""
     return values.value_groups(main_graph(spark, folder))
@@ -54,6 +57,7 @@ def value_groups(spark: SparkSession, folder: str) -> DataFrame:
 VALUE_GROUPS_SQL = "SELECT predicate, object, count(DISTINCT subject) AS group_size FROM triples GROUP BY ALL"
 
 
+@stores_result
 def shared_value_groups(spark: SparkSession, folder: str) -> DataFrame:
     """List the members of every value that two or more subjects hold."""
     return values.shared_value_groups(main_graph(spark, folder)).select(*MEMBER_COLUMNS)
@@ -62,6 +66,7 @@ def shared_value_groups(spark: SparkSession, folder: str) -> DataFrame:
 SHARED_VALUE_GROUPS_SQL = sql.query(sql.graph(), sql.SHARED, "SELECT * FROM shared")
 
 
+@stores_result
 def single_property_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the properties that identify subjects on their own, whatever the threshold."""
     return values.single_property_keys(combined_graph(spark, folder))
@@ -72,6 +77,7 @@ SINGLE_PROPERTY_KEYS_SQL = sql.query(
 )
 
 
+@stores_result
 def property_exceptions(spark: SparkSession, folder: str) -> DataFrame:
     """List, per property, the subjects that it fails to tell from some other subject."""
     return values.property_exceptions(values.collision_graph(main_graph(spark, folder)))
@@ -80,6 +86,7 @@ def property_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 PROPERTY_EXCEPTIONS_SQL = sql.query(sql.graph(), sql.SHARED, "SELECT * FROM exceptions")
 
 
+@stores_result
 def maximal_value_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the shared values whose holders do not all share another value of the property."""
     return values.maximal_value_groups(values.shared_value_groups(main_graph(spark, folder))).drop("group")
@@ -88,6 +95,7 @@ def maximal_value_groups(spark: SparkSession, folder: str) -> DataFrame:
 MAXIMAL_VALUE_GROUPS_SQL = sql.query(sql.graph(), sql.SHARED, MAXIMAL_GROUPS, "SELECT * FROM maximal_groups")
 
 
+@stores_result
 def collision_index(spark: SparkSession, folder: str) -> DataFrame:
     """Store each property's maximal groups, from which a search at any threshold can start."""
     output = new_folder(spark, "collision-index")
@@ -104,6 +112,7 @@ COLLISION_INDEX_SQL = sql.query(
 )
 
 
+@stores_result
 def collision_groups(spark: SparkSession, folder: str) -> DataFrame:
     """List the groups of films that share a cast member, a maker and a language."""
     film_properties = literal_family(spark, [["cast", "madeBy", "spokenIn"]])

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from keyloom import cli, read_key_report, run_key_report, write_key_report
-from keyloom.plans.key_reports import merge_key_report, read_rdf, run_dataset_reports
+from keyloom.plans.curation import run_fusion
+from keyloom.plans.key_reports import merge_key_report, read_rdf, run_dataset_reports, run_table_report
 from keyloom.plans.resumable import Paused, run_resumable
 from keyloom.plans.triple_store import TripleStore
 from keyloom.sources.rdfxml import RDF_NAMESPACE
 from keyloom.sources.reports import read_quarantine, read_report_lines
-from keyloom.sources.store import VersionedFolder
+from keyloom.sources.store import StoredTable, VersionedFolder
 from tests import brute_force
 from tests.helpers import CHANGES, FILMS, bag, from_groups, random_changes, random_graph, rows
 
@@ -126,6 +127,35 @@ def test_loading_twice_changes_nothing(spark, tmp_path):
         assert rows(store.quarantine("dumps").read(), "line") == bag([["broken"]])
 
 
+def test_merging_a_feed_in_parts_equals_merging_it_whole(spark, frame, tmp_path):
+    graph = random_graph(40, 12, "abc")
+    changes = random_changes(41, graph)
+    store = TripleStore(spark, str(tmp_path))
+    store.add(frame(graph))
+    for part in range(3):
+        store.merge(frame(changes[part::3], CHANGES))
+    assert rows(store.read()) == bag(brute_force.changed(graph, changes))
+
+
+def test_a_table_report_gathers_no_text(frame, tmp_path):
+    run_table_report(frame([(1, "a"), (2, "a")], "id int, code string"), "id", None, 2, str(tmp_path))
+    assert [path.name for path in tmp_path.glob("*/t*")] == ["table"]
+
+
+def test_fusion_merges_clear_links_and_sets_ambiguous_ones_aside(spark, frame, tmp_path):
+    ours = [("a", "code", "1"), ("b", "code", "2"), ("c", "code", "2"), ("d", "code", "3")]
+    theirs = [("x", "code", "1"), ("y", "code", "2"), ("v", "code", "3"), ("w", "code", "3"), ("y", "knows", "x")]
+    fused = run_fusion(frame(ours * 2), frame([*theirs, ("x", "name", None)]), 3, str(tmp_path))
+    assert rows(fused) == bag(
+        [("a", "code", "1", "both"), ("y", "knows", "a", "partner")]
+        + [(*triple, "main") for triple in ours[1:]]
+        + [(*triple, "partner") for triple in theirs[1:4]]
+    )
+    for name, links in {"accepted_links": ["ax"], "ambiguous_links": ["by", "cy", "dv", "dw"]}.items():
+        stored = StoredTable(spark, f"{tmp_path}/{name}").read()
+        assert rows(stored, "subject", "partner_subject") == bag(map(tuple, links))
+
+
 def test_merging_a_feed_twice_changes_nothing(spark, frame, tmp_path):
     graph = random_graph(40, 12, "abc")
     changes = random_changes(41, graph)
