@@ -33,6 +33,8 @@ IMPLIED_ENDS = {
 }
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" do not say what an element is.
+MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
 
 class Node(NamedTuple):
@@ -125,5 +127,5 @@ class _TreeBuilder(HTMLParser):
 
 
 def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
-    values = filter(None, map(attributes.get, ("class", "id", "role")))
+    values = (MODIFIER.sub("", value) for value in map(attributes.get, ("class", "id", "role")) if value)
     return tuple(sorted({name.lower() for value in values for name in NAME.findall(value)}))

@@ -75,7 +75,8 @@ def match_templates(texts: DataFrame, templates: DataFrame, min_cosine: float) -
     Document frequencies are counted over the licences. So a term weighs by how well it tells them
     apart, and a text's score does not depend on the rest of the corpus. A term of no template weighs 1.
     """
-    stated = materialize(_terms(templates.select("license", _key("text").alias("template"), "text").dropna().distinct()))
+    templates = templates.select("license", _key("text").alias("template"), "text").dropna().distinct()
+    stated = materialize(_terms(templates))
     licenses = stated.select("license").distinct().count()
     rarity = lookup_table(
         stated.groupBy("term").agg((1 + F.log((1 + licenses) / (1 + F.count_distinct("license")))).alias("idf"))
@@ -127,7 +128,8 @@ def _passages(text: Column, is_license_file: Column) -> Column:
         notices = F.transform(paragraphs, trimmed)
         lines = F.flatten(F.transform(notices, lambda notice: legal(F.split(notice, "\n"))))
         whole = F.when(is_license_file, F.array_append(paragraphs, text)).otherwise(F.array())
-        return F.array_remove(F.array_distinct(F.concat(lines, notices, F.array(F.array_join(notices, "\n")), whole)), "")
+        together = F.array(F.array_join(notices, "\n"))
+        return F.array_remove(F.array_distinct(F.concat(lines, notices, together, whole)), "")
 
     return F.transform(F.array(legal(F.split(text, PARAGRAPH_BREAK))), of)[0]
 

@@ -30,6 +30,8 @@ from keyloom.scratch import lookup_table
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 # A slot is template if, on this share of the pages that have it, its text is that of another page.
 TEMPLATE_SHARE = 0.8
+# A single block, such as one paragraph among the article's, is template if nearly all of enough pages have it.
+CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 12
 # The article lies within a slot that holds this share of the varying text around it.
 ARTICLE_SHARE = 0.6
 # Text in a list of records, which is how remarks and teasers come, counts only this much towards it.
@@ -52,7 +54,7 @@ def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64) -> DataFrame:
     """Give each page (``page_id``, ``url``, ``html``) its article as ``text``, and its ``host``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by a blank line. Within a run of paragraphs nothing is dropped, even a line that other pages share.
+    by a blank line. A paragraph stays even if other pages share it, unless nearly all of them do.
 
     A null or empty html gives an empty text, and broken markup is read as far as it goes. A page
     without a host, or alone on it, has no template to learn, so its markup and the bulk of its text
@@ -89,6 +91,7 @@ class Slot:
     children: list[Slot] = field(default_factory=list)
     nodes: list[Node] = field(default_factory=list)
     values: Counter[int] = field(default_factory=Counter)
+    blocks: Counter[str] = field(default_factory=Counter)
     plain_chars: int = 0
     repeats: bool = False
 
@@ -97,6 +100,9 @@ class Slot:
         recurring = sum(count for count in self.values.values() if count > 1)
         return recurring > 0 and recurring >= TEMPLATE_SHARE * self.values.total()
 
+    def is_constant(self, block: Node) -> bool:
+        return self.blocks[block.text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * self.values.total())
+
     @cached_property
     def varying_chars(self) -> float:
         """The varying text outside links in and below this slot, over all pages."""
@@ -131,6 +137,7 @@ def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
 
 def _is_new_article(tree: Node, seen: set[str]) -> bool:
     """Whether a page is more than a copy in other surroundings, which would make its article look constant."""
+    tree = next((part for part in _elements(tree, ("article",)) if _elements(part, ("h1",))), tree)
     blocks = list(_blocks([tree]))
     telling = [max(blocks, key=lambda block: block.plain_chars, default=tree), *_blocks(_elements(tree, ("h1",)))]
     new_chars = sum(block.plain_chars for block in blocks if block.text not in seen)
@@ -155,6 +162,7 @@ def _absorb(slot: Slot, layout: Slot, slots: dict[int, Slot], counts: bool) -> N
     if counts or not slot.values:
         slot.values[hash(tuple(block.text for block in _blocks(layout.nodes)))] += 1
         slot.plain_chars += sum(node.plain_chars for node in layout.nodes)
+        slot.blocks.update({node.text for node in layout.nodes})
         slot.repeats |= len(layout.nodes) > 1
     partners, place = {theirs: slot.children[ours] for ours, theirs in match(slot, layout)[1]}, 0
     for theirs, child in enumerate(layout.children):
@@ -176,9 +184,11 @@ def _article(tree: Node, slots: dict[int, Slot]) -> Iterator[Node]:
 
     def content(nodes: list[Node]) -> Iterator[Node]:
         for node in nodes:
-            # Subheadings, lists and cells may well be the same in two articles.
+            # Subheadings, lists and cells may well be the same in two articles. A list of links is a menu.
             if node.tag in PROSE and not node.names or node.tag == "table":
-                yield from _blocks([node])
+                blocks = list(_blocks([node]))
+                if len(blocks) == 1 or any(block.plain_chars for block in blocks):
+                    yield from (block for block in blocks if not slots[id(block)].is_constant(block))
             elif slots[id(node)].varying_chars:
                 yield from content(node.children)
 
@@ -215,7 +225,7 @@ def _without_side_parts(node: Node, page_chars: int, in_article: bool = False) -
 
 
 def _encloses_article(node: Node, page_chars: int) -> bool:
-    """Whether a supposed side part, such as a form around the page or a class "has-sidebar", holds the article."""
+    """Whether a supposed side part, such as a form around the page or a class "sidebar-layout", holds the article."""
     share = sum(len(block.text) for block in _blocks([node])) / page_chars
     if _elements(node, ("main",)) or node.tag == "form" and share > 0.9:
         return True

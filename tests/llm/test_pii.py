@@ -120,7 +120,8 @@ def test_reliabilities_are_recovered_without_labels(frame):
 
 
 def test_redaction_handles_overlaps_and_leaves_everything_else(frame):
-    table = frame([(1, "😀 0123456789﻿!", "x"), (2, None, "y"), (3, "ab", None)], "doc_id long, text string, edits string")
+    texts = [(1, "😀 0123456789\ufeff!", "x"), (2, None, "y"), (3, "ab", None)]
+    table = frame(texts, "doc_id long, text string, edits string")
     spans = [(1, "phone", 2, 9), (1, "card", 3, 8), (1, "ip", 7, 12), (3, "name", 0, 2)]
     redacted = pii.redact(table, frame(spans, "doc_id long, kind string, start long, end long"))
-    assert rows(redacted) == bag([(1, "😀 [PHONE][IP]﻿!", "x"), (2, None, "y"), (3, "[NAME]", None)])
+    assert rows(redacted) == bag([(1, "😀 [PHONE][IP]\ufeff!", "x"), (2, None, "y"), (3, "[NAME]", None)])

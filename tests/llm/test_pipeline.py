@@ -60,7 +60,9 @@ def test_the_run_packs_what_all_stages_kept_and_leaves_only_its_result(spark, fo
     # Document 1 stays because its near duplicate has already failed the quality rules.
     kept = {1: TEXTS[1], 2: TEXTS[2], 5: REDACTED, 8: TEXTS[8]}
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    assert packed == {doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in kept.items()}
+    assert packed == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc_id, text in kept.items()
+    }
 
 
 def test_an_empty_table_passes_through_every_stage(spark, frame, folder):

@@ -65,7 +65,7 @@ def test_the_index_leads_back_to_the_ids_of_every_document(spark, documents, tmp
         doc_id: np.fromfile(tmp_path / file.rsplit("/", 1)[1], "<u2", count, offset=2 * start).tolist()
         for doc_id, (file, start, count) in places.items()
     }
-    assert found == {number: tokenizer.encode(text or "", add_special_tokens=False).ids for number, text in enumerate(texts)}
+    assert found == dict(enumerate(tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts))
 
 
 def test_a_separator_that_texts_produce_is_refused(documents, tmp_path):

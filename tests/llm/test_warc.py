@@ -75,7 +75,7 @@ def test_pages_come_back_whole_and_each_record_can_be_read_alone(spark, frame, t
     assert sum(file.records for file in files) == len(texts)
 
     records = warc.read_archives(spark, str(tmp_path))
-    records = records.withColumn("page_id", warc.page_id_in(records.headers["warc-record-id"])).orderBy("page_id").collect()
+    records = records.orderBy(warc.page_id_in(records.headers["warc-record-id"])).collect()
     assert [bytes(row.payload).decode() for row in records] == [text or "" for text in texts]
     assert {row.record_type for row in records} == {"response"}
     assert [row.headers["warc-target-uri"] for row in records[:3]] == [
@@ -88,7 +88,8 @@ def test_pages_come_back_whole_and_each_record_can_be_read_alone(spark, frame, t
     content = (tmp_path / last.file.rsplit("/", 1)[1]).read_bytes()
     magic, length = struct.unpack_from("<II", content)
     assert magic == 0x184D2A5D
-    decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + length])))
+    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + length]))
+    decompressor = zstandard.ZstdDecompressor(dictionary)
     assert texts[-1].encode() in decompressor.decompress(content[last.offset : last.offset + last.frame_bytes])
 
 

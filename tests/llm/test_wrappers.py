@@ -1,6 +1,7 @@
 """Main text of web pages. The sites are made up."""
 
 import html
+import random
 import re
 
 import pytest
@@ -33,9 +34,11 @@ LAYOUTS = {
     "notice_inside": """<div class=x1>{advert}</div><div class=q><h1>{title}</h1><p class=k>Read us daily.</p>{body}
         <div>Tell your friends about this story.</div></div>""",
     "table": "<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{breaks}<td>{advert}<tr><td>Our address</table>",
-    "enclosed": """<form><div class="page has-sidebar"><div><h1>{title}</h1></div><div class=text>{divs}</div>
+    "enclosed": """<form><div class="page sidebar-layout"><div><h1>{title}</h1></div><div class=text>{divs}</div>
         <div class=sidebar>{advert}</div></div></form>""",
     "unmarked_remarks": "<div class=w><div class=y><h1>{title}</h1>{body}</div><div class=z>{remarks}</div></div>",
+    "links_inside": "<article><h1>{title}</h1>{body}<ul>{links}</ul></article>",
+    "modifiers": "<h1>{title}</h1><div class='story has-comments tag-social'>{body}</div><div id=ad2>{advert}</div>",
     "bare": "<p>Welcome to our site.</p><ul>{links}</ul><div><h1>{title}</h1>{body}</div>",
 }
 
@@ -53,6 +56,19 @@ def test_a_host_s_template_is_learned_in_each_of_its_cohorts(frame, layout):
     assert extract(frame, pages, cohort_pages=20) == list(expected)
 
 
+def test_a_paragraph_that_ends_every_article_is_template(frame):
+    texts, expected = zip(*map(parts, range(20)), strict=True)
+    layout = "<article><h1>{title}</h1>{body}<p>Thanks for reading.</p></article>"
+    assert extract(frame, [("https://site.example", layout.format(**page)) for page in texts]) == list(expected)
+
+
+def test_a_host_may_mix_its_layouts(frame):
+    texts, expected = zip(*map(parts, range(400)), strict=True)
+    layouts = random.Random(0).choices(list(LAYOUTS.values()), k=len(texts))
+    pages = [("https://site.example", layout.format(**page)) for layout, page in zip(layouts, texts, strict=True)]
+    assert extract(frame, pages) == list(expected)
+
+
 def test_only_other_pages_of_the_same_host_reveal_the_template(frame):
     (first, article), (second, _) = parts(0), parts(1)
     first, second = (LAYOUTS["notice_inside"].format(**page) for page in (first, second))
@@ -62,13 +78,13 @@ def test_only_other_pages_of_the_same_host_reveal_the_template(frame):
 
 
 def test_copies_and_shared_lines_are_no_template(frame):
-    page = "<div>{}</div><div><h1>{}</h1><p>A line that every article has.</p><p>{}</p></div>"
+    page = "<div>{}</div><div><h1>{}</h1><p>A line in all of them.</p><p>{}</p></div>"
     stories = [("Copied", prose(1, 50))] * 20 + [("Other", prose(2, 50)), ("Third", prose(3, 50))]
     pages = [("http://a.example", page.format(prose(seed, 4), *story)) for seed, story in enumerate(stories)]
     revised = [("Revised", f"{prose(4, 50)} {ending}") for ending in ("one", "two")]
     pages += [("http://b.example", page.format("menu", *story)) for story in revised]
     pages += [("http://c.example", page.format("menu", *stories[0]))] * 2
-    expected = [f"{title}\n\nA line that every article has.\n\n{body}" for title, body in stories + revised + stories[:2]]
+    expected = [f"{title}\n\nA line in all of them.\n\n{body}" for title, body in stories + revised + stories[:2]]
     assert extract(frame, pages) == expected
 
 
