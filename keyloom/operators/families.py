@@ -66,7 +66,8 @@ def _with_rarest_anchor(sets: DataFrame, holders: DataFrame, by: Sequence[str])
         .agg(F.expr("min(struct(coalesce(count, 0) AS holders, anchor)) AS rarest"))
     )
     salt = F.when(F.col("rarest.holders") > BUCKET_SETS, salt_of("properties")).otherwise(0)
-    return materialize(sets.join(rarest, [*by, "properties"]).select(*sets.columns, "rarest.anchor", salt.alias("salt")))
+    anchors = rarest.select(*by, "properties", "rarest.anchor", salt.alias("salt"))
+    return materialize(sets.join(anchors, [*by, "properties"]).select(*sets.columns, "anchor", "salt"))
 
 
 def maximal_sets(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -98,9 +98,8 @@ def _redundant_groups(shared: DataFrame) -> DataFrame:
     subject costs nothing. Objects are read only to choose among equal groups.
     """
     members = shared.selectExpr("group AS owner", "group_size AS size", "predicate", "subject")
-    in_several = materialize(
-        with_groups(members, ["predicate", "subject"], 2, member="owner").selectExpr("owner", "size", "group AS element")
-    )
+    in_several = with_groups(members, ["predicate", "subject"], 2, member="owner")
+    in_several = materialize(in_several.selectExpr("owner", "size", "group AS element"))
     others = in_several.groupBy("owner", "size").count().where("count < size").selectExpr("owner", "-1 - owner")
     sets = materialize(
         classify_sets(in_several.drop("size").union(others))

@@ -104,7 +104,7 @@ def write_ntriples(triples: DataFrame, path: str) -> None:
 
     A triple that could not be read back, such as one of bare table cells, is refused before anything is written.
     """
-    terms = triples.where("object IS NOT NULL").select("subject", "predicate", _escaped(F.col("object")).alias("object"))
+    terms = triples.where("object IS NOT NULL").withColumn("object", _escaped(F.col("object")))
     line = F.format_string("%s <%s> %s .", "subject", "predicate", "object")
     is_valid = (
         F.col("subject").rlike(rf"\A(?:{IRI}|{BLANK_NODE})\z")
