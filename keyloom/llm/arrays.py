@@ -44,7 +44,7 @@ class Words:
 def portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that the memory of a task does not depend on the session's batch size."""
     for batch in batches:
-        sizes = np.maximum(pc.binary_length(batch[column]).to_numpy(), PORTION_BYTES // PORTION_ROWS)
+        sizes = np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), PORTION_BYTES // PORTION_ROWS)
         cuts = [*run_starts(bounds_of(sizes)[:-1] // PORTION_BYTES), batch.num_rows]
         for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)

@@ -5,13 +5,15 @@ corpus by the window's length. But a window's minimiser, its few consecutive wor
 seldom changes from one window to the next. So a *run* of windows with one minimiser, a super-k-mer,
 travels as a single string to that minimiser's bucket. There sorting brings equal windows together.
 
-Two things keep buckets even. A run that a task sees several times travels once. And the windows of
-a minimiser that would overfill a bucket are dealt out by all their words instead.
+Three things bound a bucket. A run that a task sees several times travels once. The windows of a
+minimiser that is known to be very common are dealt out by all their words instead. And a bucket that
+overflows all the same passes its windows on, by all their words, to a second round of buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -25,19 +27,31 @@ from pyspark.sql import functions as F
 from keyloom.llm.arrays import Words, portions, run_starts, scramble, sliding, unpack, window_hashes
 from keyloom.llm.corpus import WORD, documents_of, shuffle_partitions
 from keyloom.llm.joins import join_texts
-from keyloom.scratch import materialize, release
+from keyloom.scratch import materialize, release, stores_result
 
-MINIMISER_WORDS = 3
+MINIMISER_WORDS = 5
 # Buckets are planned to hold this many windows.
 BUCKET_WINDOWS = 400_000
-# Tasks are told of at most this many crowded minimisers. Others only make their bucket larger.
+# Tasks are told of at most this many crowded minimisers. Any other makes its bucket overflow.
 MAX_CROWDED = 1 << 20
 
 RUNS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "words": pa.large_binary()})
 PLACES = ("doc_id", "start", "windows")
+# A parcel holds runs for one bucket. One without words holds runs that are known to be repeats.
 PARCELS = "bucket long, doc_id array<long>, start array<int>, windows array<int>, words binary"
 
 
+@dataclass(frozen=True)
+class Routing:
+    """How windows are dealt to buckets. Apart from the ``window``, none of it affects the result."""
+
+    window: int
+    buckets: int
+    bucket_windows: int
+    crowded: np.ndarray | None
+    """The minimisers whose windows go by all their words; None stands for all."""
+
+
 def remove_repeated_passages(documents: DataFrame, *, window: int = 20) -> DataFrame:
     """Remove every word covered by ``window`` consecutive words that also start earlier.
 
@@ -49,13 +63,8 @@ def remove_repeated_passages(documents: DataFrame, *, window: int = 20) -> DataF
     the smallest id is kept. ``corpus`` states the rules for other odd rows.
     """
     documents = documents_of(documents)
-    cuts = (
-        repeated_windows(documents, window)
-        .groupBy("doc_id")
-        .agg(F.expr(f"sort_array(collect_list(struct(start, start + windows + {window - 1} AS stop))) AS cuts"))
-    )
     return (
-        join_texts(documents, cuts, "doc_id", "left")
+        join_texts(documents, _cuts(documents, window), "doc_id", "left")
         .withColumn("words", F.regexp_extract_all("text", F.lit(rf"{WORD}\s*"), 0))
         .selectExpr(
             "doc_id",
@@ -72,22 +81,16 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
     """Rows saying that so many ``windows`` from word ``start`` of ``doc_id`` on each also start earlier."""
     if window < 1:
         raise ValueError("window must be positive")
-    buckets, crowded = plan_buckets(documents, window)
-    fold_windows = 2 * BUCKET_WINDOWS
-
-    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for repeats in _search_bucket(parcels, window, fold_windows):
-            yield from repeats.select(PLACES).to_batches()
-
-    return (
-        documents.mapInArrow(partial(_send_runs, window=window, buckets=buckets, crowded=crowded), PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(search, "doc_id long, start int, windows int")
-    )
+    routing = plan_routing(documents, window)
+    # Which copy of a run travels depends on the order of rows, so a repeated task must see the same order.
+    parcels = documents.sortWithinPartitions("doc_id").mapInArrow(partial(_send_texts, routing=routing), PARCELS)
+    first = materialize(_search_buckets(parcels, routing))
+    second = _search_buckets(first.where("words IS NOT NULL"), replace(routing, crowded=None))
+    return first.where("words IS NULL").union(second).select(F.inline(F.arrays_zip(*PLACES)))
 
 
-def plan_buckets(documents: DataFrame, window: int) -> tuple[int, np.ndarray]:
-    """The number of buckets and the minimisers that would crowd theirs. Neither affects the result."""
+def plan_routing(documents: DataFrame, window: int) -> Routing:
+    """Count the windows, to choose the number of buckets and find the minimisers that would crowd theirs."""
     loads = materialize(
         documents.mapInArrow(partial(_minimiser_loads, window=window), "minimiser long, windows long")
         .groupBy("minimiser")
@@ -101,7 +104,22 @@ def plan_buckets(documents: DataFrame, window: int) -> tuple[int, np.ndarray]:
         .take(MAX_CROWDED)
     )
     release(loads)
-    return buckets, np.array([row.minimiser for row in crowded], np.int64).view(np.uint64)
+    minimisers = np.array([row.minimiser for row in crowded], np.int64).view(np.uint64)
+    return Routing(window, buckets, BUCKET_WINDOWS, minimisers)
+
+
+@stores_result
+def _cuts(documents: DataFrame, window: int) -> DataFrame:
+    """The stretches to remove from each document. They ascend in ``start`` and ``stop``, but may overlap."""
+    cuts = F.expr(f"sort_array(collect_list(struct(start, start + windows + {window - 1} AS stop))) AS cuts")
+    return repeated_windows(documents, window).groupBy("doc_id").agg(cuts)
+
+
+def _search_buckets(parcels: DataFrame, routing: Routing) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _search_bucket(batches, routing)
+
+    return parcels.groupBy("bucket").applyInArrow(search, PARCELS)
 
 
 def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -124,26 +142,34 @@ def _minimiser_loads(batches: Iterator[pa.RecordBatch], window: int) -> Iterator
         )
 
 
-def _send_runs(
-    batches: Iterator[pa.RecordBatch], window: int, buckets: int, crowded: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Cut texts into runs and address them. Copies are already decided, so they travel without words."""
+def _send_texts(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "text"):
-        words = Words(portion["text"])
-        hashes, starts = words.hashes(), words.window_starts(window)
-        routes = _minimisers(hashes, window)[starts]
-        is_crowded = np.isin(routes, crowded)
-        if is_crowded.any():
-            routes[is_crowded] = window_hashes(hashes, window)[starts[is_crowded]]
-
-        heads = run_starts(routes, starts - np.arange(len(starts)), words.text_at(starts))
-        firsts, windows = starts[heads], np.diff(heads, append=len(starts))
-        texts = words.text_at(firsts)
-        strings = _spell(words, firsts, firsts + windows + window - 1)
-        runs = pa.table([portion["doc_id"].take(texts), firsts - words.bounds[texts], windows, strings], schema=RUNS)
-        originals, copies = _split_copies(runs.append_column("route", pa.array(routes[heads])))
-        yield from _parcels(originals, originals["route"].to_numpy(), buckets)
-        yield from _parcels(copies.select(PLACES), copies["doc_id"].to_numpy().view(np.uint64), buckets)
+        yield from _send_runs(portion["doc_id"], np.zeros(portion.num_rows, np.int32), portion["text"], routing)
+
+
+def _pass_on(runs: pa.Table, routing: Routing) -> Iterator[pa.RecordBatch]:
+    for portion in portions(runs.to_batches(), "words"):
+        texts = portion["words"].cast(pa.large_string())
+        yield from _send_runs(portion["doc_id"], portion["start"].to_numpy(), texts, replace(routing, crowded=None))
+
+
+def _send_runs(doc_ids: pa.Array, offsets: np.ndarray, texts: pa.Array, routing: Routing) -> Iterator[pa.RecordBatch]:
+    """Cut texts, which start at ``offsets`` in their documents, into runs, and address those."""
+    words, window = Words(texts), routing.window
+    hashes, starts = words.hashes(), words.window_starts(window)
+    routes = _minimisers(hashes, window)[starts]
+    is_crowded = np.full(len(routes), True) if routing.crowded is None else np.isin(routes, routing.crowded)
+    if is_crowded.any():
+        routes[is_crowded] = window_hashes(hashes, window)[starts[is_crowded]]
+
+    heads = run_starts(routes, words.text_at(starts))
+    firsts, windows = starts[heads], np.diff(heads, append=len(starts))
+    owners, strings = words.text_at(firsts), _spell(words, firsts, firsts + windows + window - 1)
+    places = offsets[owners] + firsts - words.bounds[owners]
+    runs = pa.table([doc_ids.take(owners), places, windows, strings], schema=RUNS)
+    originals, copies = _split_copies(runs.append_column("route", pa.array(routes[heads])))
+    yield from _parcels(originals, originals["route"].to_numpy(), routing.buckets)
+    yield from _decided(copies, routing)
 
 
 def _spell(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
@@ -179,23 +205,31 @@ def _parcels(runs: pa.Table, routes: np.ndarray, buckets: int) -> Iterator[pa.Re
     yield pa.record_batch({"bucket": targets[bounds[:-1]], **places, "words": pa.array(packed, pa.binary())})
 
 
-def _search_bucket(batches: Iterator[pa.RecordBatch], window: int, fold_windows: int) -> Iterator[pa.Table]:
-    """The repeats among the runs of a bucket. Copies leave as they pile up, so only distinct runs are held."""
-    held, decompressor = RUNS.empty_table(), zstandard.ZstdDecompressor()
-    for parcels in batches:
-        decided = parcels.filter(parcels["words"].is_null())
-        yield pa.table({name: decided[name].flatten() for name in PLACES})
+def _decided(repeats: pa.Table, routing: Routing) -> Iterator[pa.RecordBatch]:
+    """One parcel without words. Any bucket can hand it through, so copies do not crowd that of their original."""
+    if repeats.num_rows:
+        route = np.full(repeats.num_rows, repeats["doc_id"][0].as_py()).view(np.uint64)
+        yield from _parcels(repeats.select(PLACES), route, routing.buckets)
+
 
+def _search_bucket(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
+    """Decide the runs of a bucket. Copies leave as they pile up; if too many runs remain, all are passed on."""
+    held, overflowed, decompressor = RUNS.empty_table(), False, zstandard.ZstdDecompressor()
+    for parcels in portions(batches, "words"):
+        yield parcels.filter(parcels["words"].is_null())
         parcels = parcels.filter(parcels["words"].is_valid())
         texts = map(decompressor.decompress, parcels["words"].to_pylist())
         strings = [string for text in texts for string in text.split(b"\n")]
         held = pa.concat_tables([held, pa.table([*(parcels[name].flatten() for name in PLACES), strings], schema=RUNS)])
-        if held["windows"].to_numpy().sum() > fold_windows:
+        if held["windows"].to_numpy().sum() > 3 * routing.bucket_windows:
             held, copies = _split_copies(held)
-            yield copies
+            yield from _decided(copies, routing)
+            if routing.crowded is not None and held["windows"].to_numpy().sum() > 2 * routing.bucket_windows:
+                yield from _pass_on(held, routing)
+                held, overflowed = RUNS.empty_table(), True
     held, copies = _split_copies(held)
-    yield copies
-    yield _repeats_among(held, window)
+    yield from _decided(copies, routing)
+    yield from _pass_on(held, routing) if overflowed else _decided(_repeats_among(held, routing.window), routing)
 
 
 def _repeats_among(runs: pa.Table, window: int) -> pa.Table:

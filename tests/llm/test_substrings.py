@@ -45,21 +45,30 @@ def test_a_passage_in_a_third_of_all_documents_and_a_very_long_text(documents, m
     assert cleaned(documents(texts), 20) == brute_force(texts, 20)
 
 
+def test_buckets_that_overflow_pass_their_windows_on(documents, monkeypatch):
+    monkeypatch.setattr(substrings, "BUCKET_WINDOWS", 1)
+    monkeypatch.setattr(substrings, "MAX_CROWDED", 0)
+    texts = {number: f"{prose(number, 15)} {prose(number % 7, 30)} {prose(number % 50, 25)}" for number in range(200)}
+    assert cleaned(documents(texts), 20) == brute_force(texts, 20)
+
+
 def test_a_crowded_minimiser_is_spread_over_the_buckets(documents):
     # Every window holds the common passage, yet no two are equal.
     texts = [f"first{number} {prose(7, 18)} last{number}" for number in range(3000)]
-    buckets, crowded = substrings.plan_buckets(documents(texts), 20)
+    routing = substrings.plan_routing(documents(texts), 20)
     batch = pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})
-    parcels = pa.Table.from_batches(substrings._send_runs([batch], 20, buckets, crowded))
-    assert max(map(len, parcels["doc_id"].to_pylist())) < 2 * len(texts) / buckets
+    parcels = pa.Table.from_batches(substrings._send_texts([batch], routing))
+    assert max(map(len, parcels["doc_id"].to_pylist())) < 2 * len(texts) / routing.buckets
 
 
 def test_copies_leave_a_bucket_while_it_fills():
     texts = [prose(number % 3, 30) for number in range(9)]
     batches = [pa.record_batch({"doc_id": [number], "text": [text]}) for number, text in enumerate(texts)]
-    parcels = substrings._send_runs(reversed(batches), 20, 1, np.array([], np.uint64))
-    repeats = [row for table in substrings._search_bucket(parcels, 20, fold_windows=1) for row in table.to_pylist()]
-    windows = sorted((row["doc_id"], row["start"] + step) for row in repeats for step in range(row["windows"]))
+    routing = substrings.Routing(window=20, buckets=1, bucket_windows=17, crowded=np.array([], np.uint64))
+    decided = pa.Table.from_batches(substrings._search_bucket(substrings._send_texts(batches[::-1], routing), routing))
+    assert decided["words"].null_count == decided.num_rows > 1
+    repeats = zip(*(decided[name].combine_chunks().flatten().to_pylist() for name in substrings.PLACES), strict=True)
+    windows = sorted((doc_id, start + step) for doc_id, start, count in repeats for step in range(count))
     assert windows == [(number, start) for number in range(3, 9) for start in range(11)]
 
 
