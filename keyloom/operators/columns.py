@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.discovery import Discovery, discover
+from keyloom.scratch import materialize
 from keyloom.sources.tables import (
     check_columns,
     literal_rows,
@@ -45,37 +47,66 @@ def _universe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def score_column_sets(table: DataFrame, columns: Sequence[str], max_size: int | None = None) -> DataFrame:
     """Score every set of ``columns``, up to ``max_size``, as the key of a table without a row id.
 
-    Every row is a subject, and rows with a null in a set's columns are left out of that set. One
-    scan with grouping sets serves all sets; its cost grows with their number.
+    Every row is a subject, and rows with a null in a set's columns are left out of that set. One scan
+    serves all single columns and pairs. A larger set is scored only on the rows that still collide on
+    the most selective of its pairs.
     """
     check_columns(table, columns)
     names = sorted(set(columns))
-    slots = [f"column_{index}" for index in range(len(names))]
-    bit = {slot: 1 << index for index, slot in enumerate(reversed(slots))}
-    sets = [list(chosen) for size in range(1, (max_size or len(slots)) + 1) for chosen in combinations(slots, size)]
-
-    rows = table.groupBy(*(named_column(name).alias(slot) for name, slot in zip(names, slots, strict=True))).count()
-    # The grouping id has a bit for each column left out. A group with any further null is dropped.
-    nulls = " + ".join(f"if({slot} IS NULL, {bit[slot]}L, 0L)" for slot in slots)
-    scores = (
-        rows.groupingSets(sets, *slots)
-        .agg(F.grouping_id().alias("left_out"), F.sum("count").alias("size"))
-        .where(f"left_out = {nulls}")
-        .groupBy("left_out")
+    slots = {f"column_{index}": 1 << index for index in range(len(names))}
+    # A set is known by the sum of its columns' bits.
+    masks = {
+        chosen: sum(map(slots.get, chosen))
+        for size in range(1, (max_size or len(slots)) + 1)
+        for chosen in combinations(slots, size)
+    }
+    nulls = " + ".join(f"if({slot} IS NULL, {bit}L, 0L)" for slot, bit in slots.items())
+    rows = table.select(*map(named_column, names)).toDF(*slots).withColumn("nulls", F.expr(nulls))
+
+    small = [mask for chosen, mask in masks.items() if len(chosen) <= 2]
+    collisions = materialize(_colliding_groups(_for_each_set(spread(rows), small), slots))
+    if larger := _rows_for_larger_sets(rows, collisions, masks):
+        collisions = collisions.union(_colliding_groups(reduce(DataFrame.unionByName, larger), slots))
+
+    complete = _for_each_set(rows.groupBy("nulls").count(), list(masks.values()))
+    totals = (
+        literal_rows(table.sparkSession, "mask", list(masks.values()), "bigint")
+        .selectExpr("mask", "0L AS rows", "0L AS size")
+        .union(complete.selectExpr("mask", "count", "0"))
+        .union(collisions.selectExpr("mask", "0", "count"))
+        .groupBy("mask")
         .agg(
-            F.sum("size").alias("complete_rows"),
-            F.count("*").alias("distinct_values"),
-            F.max("size").alias("largest_group"),
-            F.expr("sum(if(size > 1, size, 0)) AS exceptions"),
+            F.expr("sum(rows) AS complete_rows"),
+            F.expr("sum(rows) - sum(size) + count_if(size > 0) AS distinct_values"),
+            F.expr("greatest(max(size), least(sum(rows), 1)) AS largest_group"),
+            F.expr("sum(size) AS exceptions"),
+            F.expr("sum(size) = 0 AS is_key"),
         )
     )
-    ids = [sum(bit.values()) - sum(bit[slot] for slot in chosen) for chosen in sets]
-    properties = F.filter(F.lit(names), lambda _, index: F.bit_get("left_out", len(names) - 1 - index) == 0)
-    return (
-        literal_rows(table.sparkSession, "left_out", ids, "bigint")
-        .withColumn("properties", properties)
-        .join(scores, "left_out", "left")
-        .drop("left_out")
-        .fillna(0)
-        .withColumn("is_key", F.col("exceptions") == 0)
-    )
+    properties = F.filter(F.lit(names), lambda _, index: F.bit_get("mask", index) == 1)
+    return totals.select(properties.alias("properties"), *totals.columns[1:])
+
+
+def _for_each_set(rows: DataFrame, masks: list[int]) -> DataFrame:
+    """Repeat each row for every set, as its ``mask``, in whose columns it has no null."""
+    return rows.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>"))).where("mask & nulls = 0")
+
+
+def _colliding_groups(rows: DataFrame, slots: Mapping[str, int]) -> DataFrame:
+    values = (F.expr(f"if(mask & {bit}L = 0, NULL, {slot}) AS {slot}") for slot, bit in slots.items())
+    return rows.groupBy("mask", *values).count().where("count > 1")
+
+
+def _rows_for_larger_sets(
+    rows: DataFrame, collisions: DataFrame, masks: Mapping[tuple[str, ...], int]
+) -> list[DataFrame]:
+    exceptions = Counter(dict(collisions.groupBy("mask").sum("count").collect()))
+    supersets = defaultdict(list)
+    for chosen, mask in masks.items():
+        if len(chosen) > 2:
+            supersets[min(combinations(chosen, 2), key=lambda pair: exceptions[masks[pair]])].append(mask)
+    return [
+        _for_each_set(rows.join(collisions.where(F.col("mask") == masks[pair]), list(pair), "left_semi"), larger)
+        for pair, larger in supersets.items()
+        if exceptions[masks[pair]]
+    ]

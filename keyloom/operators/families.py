@@ -37,14 +37,14 @@ def join_supersets(
 ) -> DataFrame:
     """Join the non-empty ``properties`` of ``sets`` to each ``superset`` of it in ``others``.
 
-    This is an equi-join on one element of the set, its anchor, which any superset must hold. Against
-    a small family the first element will do. Against a large one it is the element that the fewest
-    of ``others`` hold, and the sets of a crowded anchor are dealt to many tasks.
+    This is an equi-join on one element of the set, its anchor, which any superset must hold. If one
+    side is small, the first element will do. Otherwise it is the element that the fewest of
+    ``others`` hold, and the sets of a crowded anchor are dealt to many tasks.
     """
-    if not has_at_most(others, SMALL_FAMILY_SETS):
-        others = materialize(others)
+    is_small = how == "inner" and has_at_most(sets, SMALL_FAMILY_SETS) or has_at_most(others, SMALL_FAMILY_SETS)
+    others = others if is_small else materialize(others)
     holders, keys = others.withColumn("anchor", F.explode("superset")), [*by, "anchor"]
-    if has_at_most(others, SMALL_FAMILY_SETS):
+    if is_small or has_at_most(others, SMALL_FAMILY_SETS):
         anchored = sets.withColumn("anchor", F.get("properties", 0))
     else:
         anchored = _with_rarest_anchor(materialize(sets), holders, by)
