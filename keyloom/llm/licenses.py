@@ -20,6 +20,7 @@ LICENSE_FILE = r"(?i)(?:^|/)(?:\w+-)?(?:(?:un)?licen[cs]e|copying)(?:-[\w-]+(?:\
 # A line with none of these does not open or close a notice.
 LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permission|permitted|redistribut|public domain|commons|cc[ -]by"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+SENTENCE_BREAK = r"(?<=[.!?]) ++(?!\d)"
 TERM = r"\p{L}++|\d++(?:\.\d++)*+"
 # The SPDX word for a licence that could not be determined.
 UNRECOGNISED = "NOASSERTION"
@@ -112,9 +113,10 @@ def match_templates(texts: DataFrame, templates: DataFrame, min_cosine: float) -
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared: each legal line, each paragraph from its first to its last one, and all those together.
+    """What is compared: each legal sentence, line and notice, and all notices together.
 
-    A licence file is also compared whole, and by whole paragraphs.
+    A notice is a paragraph from its first legal line to its last. A licence file is also compared
+    whole, and by whole paragraphs.
     """
 
     def legal(pieces: Column) -> Column:
@@ -127,9 +129,10 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     def of(paragraphs: Column) -> Column:
         notices = F.transform(paragraphs, trimmed)
         lines = F.flatten(F.transform(notices, lambda notice: legal(F.split(notice, "\n"))))
+        sentences = F.flatten(F.transform(lines, lambda line: legal(F.split(line, SENTENCE_BREAK))))
         whole = F.when(is_license_file, F.array_append(paragraphs, text)).otherwise(F.array())
         together = F.array(F.array_join(notices, "\n"))
-        return F.array_remove(F.array_distinct(F.concat(lines, notices, together, whole)), "")
+        return F.array_remove(F.array_distinct(F.concat(sentences, lines, notices, together, whole)), "")
 
     return F.transform(F.array(legal(F.split(text, PARAGRAPH_BREAK))), of)[0]
 

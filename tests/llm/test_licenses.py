@@ -33,7 +33,7 @@ def test_notices_are_recognised_anywhere_in_a_file(frame):
         "text\nThis work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
         "// SPDX-License-Identifier: LGPL-2.1\nint x;": "LGPL-2.1",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
-        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        f"{prose(1, 50)}. Licensed under CC BY 4.0. {prose(2, 50)}": "CC-BY-4.0",
         "All rights reserved.": RESERVED,
         f"Copyright 2020 Zorblat. All rights reserved.\n{MIT}": "MIT",
         "They lost their driving license and the rights to the car.": None,
