@@ -12,7 +12,7 @@ so every page takes part and no host, however large, meets in one task.
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -34,8 +34,9 @@ TEMPLATE_SHARE = 0.8
 CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 12
 # The article lies within a slot that holds this share of the varying text around it.
 ARTICLE_SHARE = 0.6
-# Text in a list of records, which is how remarks and teasers come, counts only this much towards it.
-RECORD_WEIGHT = 0.1
+# How much text counts towards that: in a list of records, as remarks and teasers come; under a headline;
+# and under a headline in an article or main element.
+RECORD_WEIGHT, HEADED_WEIGHT, DECLARED_WEIGHT = 0.1, 4, 100
 # This much text that no earlier page had makes a page an article of its own.
 NEW_ARTICLE_CHARS = 300
 # More equal siblings than this are a list and share a slot; a node has at most MAX_SLOTS kinds of children.
@@ -108,9 +109,10 @@ class Slot:
         """The varying text outside links in and below this slot, over all pages."""
         if self.is_template:
             return 0
-        holds_records = self.repeats and self.tag in ("article", "div", "li") and len(self.children) > 1
         chars = self.plain_chars + sum(child.varying_chars for child in self.children)
-        return chars * RECORD_WEIGHT if holds_records else chars
+        has_fields = self.repeats and self.tag in ("article", "div", "li") and len(self.children) > 1
+        has_subheadings = any(child.tag in ("h1", "h2", "h3") and child.varying_chars for child in self.children)
+        return chars * RECORD_WEIGHT if has_fields and not has_subheadings else chars
 
 
 def articles(trees: list[Node]) -> list[str]:
@@ -176,39 +178,55 @@ def _absorb(slot: Slot, layout: Slot, slots: dict[int, Slot], counts: bool) -> N
 
 def _article(tree: Node, slots: dict[int, Slot]) -> Iterator[Node]:
     """Descend to where the varying text gathers. A headline on the way, and what follows it, comes along."""
-
-    def weight(node: Node) -> float:
-        slot = slots[id(node)]
-        declared = _elements(node, ("article", "main")) and _elements(node, ("h1",))
-        return slot.varying_chars / slot.values.total() * (100 if declared else 1)
-
-    def content(nodes: list[Node]) -> Iterator[Node]:
-        for node in nodes:
-            # Subheadings, lists and cells may well be the same in two articles. A list of links is a menu.
-            if node.tag in PROSE and not node.names or node.tag == "table":
-                blocks = list(_blocks([node]))
-                if len(blocks) == 1 or any(block.plain_chars for block in blocks):
-                    yield from (block for block in blocks if not slots[id(block)].is_constant(block))
-            elif slots[id(node)].varying_chars:
-                yield from content(node.children)
-
     region, lead = tree, []
-    while region.tag != "article" and (parts := {slots[id(child)]: child for child in region.children}):
-        best = max(parts.values(), key=weight)
-        is_repeated = sum(slots[id(child)] is slots[id(best)] for child in region.children) > 1
-        if best.tag in PROSE or is_repeated or weight(best) < ARTICLE_SHARE * sum(map(weight, parts.values())):
-            break
-        before = region.children[: [*map(id, region.children)].index(id(best))]
-        if best.tag in ("section", "table") and any(child.tag == "h1" for child in before):
-            break
-        for child in before:
-            if weight(child) and (lead or _elements(child, ("h1",))):
+    while (place := _dominant_child(region, slots)) is not None:
+        for child in region.children[:place]:
+            if _weight(child, slots) and (lead or _elements(child, ("h1",))):
                 lead.append(child)
-        region = best
-    if _elements(region, ("h1",)):
-        lead = []
-    # Outside any container, a page's own paragraphs stand beside those of the template.
-    return content([*lead, *(child for child in region.children if region is not tree or weight(child))])
+        region = region.children[place]
+    if region is tree:
+        # Outside any container, a page's own paragraphs stand beside those of the template.
+        return _content([child for child in tree.children if _weight(child, slots)], slots)
+    return _content(region.children if _elements(region, ("h1",)) else lead + region.children, slots)
+
+
+def _dominant_child(region: Node, slots: dict[int, Slot]) -> int | None:
+    """The place of the one container that holds most of a region's varying text, unless the region is the article."""
+    places = defaultdict(list)
+    for place, child in enumerate(region.children):
+        places[slots[id(child)]].append(place)
+    if region.tag == "article" or not places:
+        return None
+    weights = {slot: _weight(region.children[found[0]], slots) for slot, found in places.items()}
+    best = max(weights, key=weights.get)
+    is_part = best.tag in PROSE or best.tag in ("section", "table") and any(slot.tag == "h1" for slot in places)
+    if is_part or len(places[best]) > 1 or weights[best] < ARTICLE_SHARE * sum(weights.values()):
+        return None
+    return places[best][0]
+
+
+def _weight(node: Node, slots: dict[int, Slot]) -> float:
+    """The varying text that a node's slot has on an average page, raised if the node is headed like an article."""
+    slot = slots[id(node)]
+    headline = sum(slots[id(found)].varying_chars for found in _elements(node, ("h1",))[:1])
+    factor = 1
+    if _elements(node, ("article", "main")) and _elements(node, ("h1",)):
+        factor = DECLARED_WEIGHT
+    elif 0 < 2 * headline < slot.varying_chars:
+        factor = HEADED_WEIGHT
+    return factor * slot.varying_chars / slot.values.total()
+
+
+def _content(nodes: list[Node], slots: dict[int, Slot]) -> Iterator[Node]:
+    """The blocks of an article, without any template or menu that stands in its midst."""
+    for node in nodes:
+        # Subheadings, lists and cells may well be the same in two articles, so their slots are not judged.
+        if node.tag in PROSE and not node.names or node.tag == "table":
+            blocks = list(_blocks([node]))
+            if len(blocks) == 1 or any(block.plain_chars for block in blocks):
+                yield from (block for block in blocks if not slots[id(block)].is_constant(block))
+        elif slots[id(node)].varying_chars:
+            yield from _content(node.children, slots)
 
 
 def _without_side_parts(node: Node, page_chars: int, in_article: bool = False) -> Node:

@@ -20,6 +20,7 @@ def parts(seed):
         "breaks": "<br><br>".join(paragraphs),
         "links": "".join(f'<li><a href="/{number}">{prose(f"{seed}l{number}", 6)}</a>' for number in range(9)),
         "advert": prose(f"{seed}a", 12),
+        "teaser": prose(f"{seed}s", 150),
         "remarks": "".join(f"<div class=c><b>user</b><p>{prose(f'{seed}c{number}', 60)}</div>" for number in range(6)),
         "optional": "<div><p>Closed on holidays.</div>" * (seed % 2),
     }
@@ -39,6 +40,7 @@ LAYOUTS = {
     "unmarked_remarks": "<div class=w><div class=y><h1>{title}</h1>{body}</div><div class=z>{remarks}</div></div>",
     "links_inside": "<article><h1>{title}</h1>{body}<ul>{links}</ul></article>",
     "modifiers": "<h1>{title}</h1><div class='story has-comments tag-social'>{body}</div><div id=ad2>{advert}</div>",
+    "long_teaser": "<div class=u><h1>{title}</h1>{body}</div><div class=v><p>{teaser}</div>",
     "bare": "<p>Welcome to our site.</p><ul>{links}</ul><div><h1>{title}</h1>{body}</div>",
 }
 
