@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import fingerprint
@@ -22,55 +22,51 @@ def classify_sets(members: DataFrame) -> DataFrame:
     set, itself included), the smallest of these as ``representative``, and whether the set is
     properly ``contained`` in another.
 
-    Equal sets are merged first, by size and a 128-bit fingerprint, so a crowd of copies costs no
-    more than one of them.
+    Elements are numbered first, so nothing larger is shuffled again. A set with an element of its own
+    is settled at once. Equal sets are merged, by size and a 128-bit fingerprint, so a crowd of copies
+    costs no more than one of them.
     """
+    numbered = materialize(
+        with_groups(members, ["element"], member="owner").selectExpr("owner", "group AS element", "group_size")
+    )
     sets = materialize(
-        members.groupBy("owner").agg(
+        numbered.groupBy("owner").agg(
             F.expr("count(*) AS size"),
             fingerprint("element").alias("fingerprint"),
             F.expr("bit_or(shiftleft(1L, pmod(hash(element), 64))) AS bloom"),
+            F.min(_rarity()).alias("last"),
         )
     )
-    identity = ["fingerprint", "bloom", "size"]
     classes = materialize(
-        sets.groupBy(*identity).agg(F.min("owner").alias("representative"), F.count("*").alias("copies"))
-    )
-    distinct_sets = classes.select(F.col("representative").alias("owner"), "size", "bloom")
-    contained = _contained_owners(members.join(distinct_sets, "owner")).select(
-        F.col("owner").alias("representative"), F.lit(True).alias("contained")
+        sets.where("last.group_size > 1")
+        .groupBy("fingerprint", "size", "bloom", "last")
+        .agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
     )
+    distinct_sets = sets.where("last.group_size = 1").unionByName(classes.drop("copies"))
+    shared = numbered.where("group_size > 1")
+    contained = _contained_owners(classes.where("last.group_size > copies"), distinct_sets, shared)
+    verdicts = classes.join(contained.withColumn("contained", F.lit(True)), "owner", "left")
     return (
-        sets.join(classes.join(contained, "representative", "left"), identity)
-        .select("owner", "size", "copies", "representative", "contained")
-        .fillna({"contained": False})
+        sets.join(verdicts.selectExpr("fingerprint", "owner AS first", "copies", "contained"), "fingerprint", "left")
+        .selectExpr("owner", "size", "copies", "coalesce(first, owner) AS representative", "contained")
+        .fillna({"copies": 1, "contained": False})
     )
 
 
-def _contained_owners(members: DataFrame) -> DataFrame:
-    """The owners, among those of pairwise different sets, whose set lies inside another.
+def _rarity() -> Column:
+    return F.struct("group_size", "element")
+
+
+def _contained_owners(inner: DataFrame, distinct_sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """The owners of those ``inner`` sets that lie inside another of the ``distinct_sets``.
 
     Each set goes into the bucket of its rarest element, and only the holders of that element can
     contain it. A crowded bucket is split by the next rarest element, which narrows its holders too,
     so no holder meets more than ``BUCKET_SETS`` sets in a bucket.
     """
-    shared = materialize(
-        with_groups(members, ["element"], 2, member="owner").select(
-            "owner", "size", "bloom", F.col("group").alias("element"), "group_size"
-        )
-    )
-    rarity = F.struct("group_size", "element")
-    inner = materialize(
-        shared.groupBy("owner", "size", "bloom")
-        .agg(F.count("*").alias("shared"), F.min(rarity).alias("last"))
-        .where("shared = size")
-        .select("owner", "size", "bloom", "last", F.array("last.element").alias("bucket"))
-    )
-    holders = shared.select(
-        F.array("element").alias("bucket"),
-        F.col("owner").alias("holder"),
-        F.col("size").alias("holder_size"),
-        F.col("bloom").alias("holder_bloom"),
+    inner = inner.select("owner", "size", "bloom", "last", F.array("last.element").alias("bucket"))
+    holders = shared.join(distinct_sets, "owner").selectExpr(
+        "array(element) AS bucket", "owner AS holder", "size AS holder_size", "bloom AS holder_bloom"
     )
     held = shared.select(F.col("owner").alias("holder"), "element")
 
@@ -82,7 +78,7 @@ def _contained_owners(members: DataFrame) -> DataFrame:
         # A set that is no more than its bucket's elements lies inside all others of that bucket.
         found.append(crowd.where("size = size(bucket)").select("owner"))
         inner = materialize(
-            crowd.join(shared.select("owner", rarity.alias("next")), "owner")
+            crowd.join(shared.select("owner", _rarity().alias("next")), "owner")
             .where("next > last")
             .groupBy("owner", "size", "bloom", "bucket")
             .agg(F.min("next").alias("last"))

@@ -93,16 +93,11 @@ def maximal_value_groups(shared: DataFrame) -> DataFrame:
 def _redundant_groups(shared: DataFrame) -> DataFrame:
     """The groups that lie inside another, or equal one with a smaller object.
 
-    Containment runs on numbers, and only on the subjects that are in several groups of a predicate.
-    One element of its own stands for all other members of a group, so a predicate with one value per
-    subject costs nothing. Objects are read only to choose among equal groups.
+    Containment runs on numbers, and the disjoint groups of a predicate with one value per subject take
+    no part in it. Objects are read only to choose among equal groups.
     """
-    members = shared.selectExpr("group AS owner", "group_size AS size", "predicate", "subject")
-    in_several = with_groups(members, ["predicate", "subject"], 2, member="owner")
-    in_several = materialize(in_several.selectExpr("owner", "size", "group AS element"))
-    others = in_several.groupBy("owner", "size").count().where("count < size").selectExpr("owner", "-1 - owner")
     sets = materialize(
-        classify_sets(in_several.drop("size").union(others))
+        classify_sets(shared.selectExpr("group AS owner", "struct(predicate, subject) AS element"))
         .where("contained OR copies > 1")
         .withColumnRenamed("owner", "group")
     )
@@ -111,4 +106,4 @@ def _redundant_groups(shared: DataFrame) -> DataFrame:
         .groupBy("representative")
         .agg(F.min_by("group", "object").alias("group"))
     )
-    return sets.select("group").subtract(kept.select("group"))
+    return sets.join(kept, "group", "left_anti").select("group")

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Room for generated code from the start, so that many short jobs do not keep stopping to make more.
+LOCAL_JAVA_OPTIONS = ("-XX:+UseParallelGC", "-XX:ReservedCodeCacheSize=512m", "-XX:MetaspaceSize=512m")
 
 
 def cluster_session(name: str = "keyloom") -> SparkSession:
@@ -26,11 +28,12 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """Return a session on this machine, for tests and small graphs."""
     local_settings = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(LOCAL_JAVA_OPTIONS),
         "spark.sql.shuffle.partitions": "8",
         # Small tasks would otherwise spend much of their time clearing memory pages of 64 MB.
         "spark.buffer.pageSize": "2m",
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.appName("keyloom").master(f"local[{cores}]")

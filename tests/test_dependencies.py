@@ -1,5 +1,7 @@
 """Property sets that determine another property."""
 
+from itertools import product
+
 from keyloom.operators.dependencies import property_dependencies
 from tests import brute_force
 from tests.helpers import bag, from_groups, random_duplicates, random_graph, rows
@@ -7,11 +9,15 @@ from tests.helpers import bag, from_groups, random_duplicates, random_graph, row
 
 def test_dependencies_match_brute_force(frame, either_path):
     # Every two of the first three subjects share a colour, but no colour is common to them all.
-    graph = from_groups(town="123", colour="12 23 13", street="12 3")
-    graph += random_graph(3, 12, "abcd", "r") + random_duplicates(4, "efghi") + random_graph(8, 9, "jklm", "t")
-    expected = brute_force.dependencies(graph)
-    assert max(len(properties) for properties, _, _ in expected) > 1
-    assert rows(property_dependencies(frame(graph))) == bag(expected)
+    graphs = [from_groups(town="123", colour="12 23 13", street="12 3"), random_duplicates(4, "efghi")]
+    graphs += [random_graph(3, 12, "abcd", "r"), random_graph(8, 9, "jklm", "t")]
+    # A check digit follows from all three other digits, but from no two of them.
+    digits = [(*three, sum(three) % 2) for three in product((0, 1), repeat=3)] * 2
+    graphs.append([(f"n{row}", f"digit{place}", str(digits[row][place])) for row in range(16) for place in range(4)])
+    # The graphs have no predicate in common, so each can be solved alone.
+    expected = [found for graph in graphs for found in brute_force.dependencies(graph)]
+    assert {len(properties) for properties, _, _ in expected} == {1, 2, 3}
+    assert rows(property_dependencies(frame([triple for graph in graphs for triple in graph]))) == bag(expected)
 
 
 def test_a_graph_without_collisions_has_no_dependencies(frame):
