@@ -41,13 +41,15 @@ class Words:
         return np.searchsorted(self.bounds, places, side="right") - 1
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that the memory of a task does not depend on the session's batch size."""
     for batch in batches:
-        sizes = np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), PORTION_BYTES // PORTION_ROWS)
-        cuts = [*run_starts(bounds_of(sizes)[:-1] // PORTION_BYTES), batch.num_rows]
+        sizes = np.maximum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size // PORTION_ROWS)
+        cuts = [*run_starts(bounds_of(sizes)[:-1] // size), batch.num_rows]
         for start, end in pairwise(cuts):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and would otherwise sit on this memory while the JVM needs it.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:

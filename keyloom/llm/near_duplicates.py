@@ -39,6 +39,8 @@ BLOCK_SHINGLES = 600_000
 DOCUMENT_SHINGLES = 1000
 # A signature is computed over this many shingles at a time, whatever the length of the text.
 SIGNATURE_STEP = 2048
+# So much text is shingled at a time; its hashes take many times the room.
+SHINGLED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -226,7 +228,7 @@ def _sign(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.Rec
     """Sign each text. An entry of the signature names a list: it hashes a coordinate with its value."""
     seeds = scramble(np.arange(search.coordinates, dtype=np.uint64))
     factors = seeds.astype(np.uint32)[:, None] | np.uint32(1)
-    for portion in portions(batches, "text"):
+    for portion in portions(batches, "text", SHINGLED_BYTES):
         sets = _shingle_sets(portion["text"], search.shingle_words)
         signatures = [_first_shingles(shingles, factors) ^ seeds if len(shingles) else shingles for shingles in sets]
         yield pa.record_batch(
@@ -253,7 +255,7 @@ def _first_shingles(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches, "text"):
+    for portion in portions(batches, "text", SHINGLED_BYTES):
         sets = _shingle_sets(portion["text"], width)
         shingles = pack(np.concatenate(sets), bounds_of([len(members) for members in sets]))
         yield portion.select(["doc_id", "anchor"]).append_column("shingles", shingles)
