@@ -34,14 +34,17 @@ def join_supersets(
     *,
     by: Sequence[str] = (),
     proper: bool = False,
+    small_families: bool = False,
 ) -> DataFrame:
     """Join the non-empty ``properties`` of ``sets`` to each ``superset`` of it in ``others``.
 
     This is an equi-join on one element of the set, its anchor, which any superset must hold. If one
-    side is small, the first element will do. Otherwise it is the element that the fewest of
-    ``others`` hold, and the sets of a crowded anchor are dealt to many tasks.
+    side is small, or the caller has checked for ``small_families``, the first element will do.
+    Otherwise it is the element that the fewest of ``others`` hold, and the sets of a crowded anchor
+    are dealt to many tasks.
     """
-    is_small = how == "inner" and has_at_most(sets, SMALL_FAMILY_SETS) or has_at_most(others, SMALL_FAMILY_SETS)
+    sides = (sets, others) if how == "inner" else (others,)
+    is_small = small_families or any(has_at_most(side, SMALL_FAMILY_SETS) for side in sides)
     others = others if is_small else materialize(others)
     holders, keys = others.withColumn("anchor", F.explode("superset")), [*by, "anchor"]
     if is_small or has_at_most(others, SMALL_FAMILY_SETS):
@@ -75,11 +78,9 @@ def maximal_sets(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sets = materialize(sets.select(*by, "properties").distinct())
     large = sets.groupBy(*by).count().where(F.col("count") > SMALL_FAMILY_SETS)
     if large.isEmpty():
-        return drop_contained(sets, by)
+        return drop_contained(sets, by, small_families=True)
     in_large, in_small = partition_families(sets, large, by)
-    return drop_contained(in_small, by).unionByName(
-        _maximal_in_large_families(in_large, by)
-    )
+    return drop_contained(in_small, by, small_families=True).unionByName(_maximal_in_large_families(in_large, by))
 
 
 def partition_families(
@@ -92,10 +93,10 @@ def partition_families(
     return sets.join(families, list(by), "left_semi"), sets.join(families, list(by), "left_anti")
 
 
-def drop_contained(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def drop_contained(sets: DataFrame, by: Sequence[str] = (), *, small_families: bool = False) -> DataFrame:
     """``maximal_sets`` in one join, for distinct sets."""
     others = sets.withColumnRenamed("properties", "superset")
-    return join_supersets(sets, others, "left_anti", by=by, proper=True)
+    return join_supersets(sets, others, "left_anti", by=by, proper=True, small_families=small_families)
 
 
 def _maximal_in_large_families(sets: DataFrame, by: Sequence[str]) -> DataFrame:
