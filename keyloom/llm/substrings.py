@@ -7,7 +7,7 @@ travels as a single string to that minimiser's bucket. There sorting brings equa
 
 Three things bound a bucket. A run that a task sees several times travels once. The windows of a
 minimiser that is known to be very common are dealt out by all their words instead. And a bucket that
-overflows all the same passes its windows on, by all their words, to a second round of buckets.
+overflows all the same passes its windows on, by all their words, to a second set of buckets.
 """
 
 from __future__ import annotations

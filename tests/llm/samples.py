@@ -4,7 +4,8 @@ import random
 import re
 
 PAGES = "page_id long, url string, html string"
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", " Two\u00a0words  here\n", "naïve 😀 ΟΔΟΣ\x1c\ufeffİ\x00", "a a a a a a a"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", " Two\u00a0words  here\n", "naïve 😀 ΟΔΟΣ\x1c\ufeffİ\x00"]
+ODD_TEXTS += ["a a a a a a a"]
 
 
 def words(text):
