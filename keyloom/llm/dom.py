@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -33,8 +34,8 @@ IMPLIED_ENDS = {
 }
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" or "tag-social" do not say what an element is.
-MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Classes such as "has-sidebar", "tag-social" or "ad-free" do not say what an element is.
+MODIFIER = re.compile(r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|\S+[-_](?:free|enabled|disabled)(?!\S))")
 
 
 class Node(NamedTuple):
@@ -52,33 +53,59 @@ class Node(NamedTuple):
         return max(len(self.text) - 2 * self.link_chars, 0)
 
 
-def parse(html: str) -> Node:
-    """The block tree of a page. Inline markup, scripts, controls, hidden and empty elements are left out."""
-    builder = _TreeBuilder()
+def parse(html: str, side_names: frozenset[str] = frozenset()) -> Node:
+    """The block tree of a page. Inline markup, scripts, controls, hidden and empty elements are left out.
+
+    So is an inline element that stands between blocks and has one of the ``side_names``. A custom
+    element with such a name is a block, since it may hold anything.
+    """
+    builder = _TreeBuilder(side_names)
     # Browsers read a marked section as a comment; some versions of the parser refuse a malformed one.
     builder.feed(html.replace("<![", "<!"))
     builder.close()
     return builder.finish()
 
 
+def elements(node: Node, tags: Container[str]) -> list[Node]:
+    """The outermost elements of a tree that have one of the ``tags``."""
+    return [node] if node.tag in tags else [found for child in node.children for found in elements(child, tags)]
+
+
+def blocks_of(nodes: list[Node]) -> Iterator[Node]:
+    """The blocks of text in some trees, in page order."""
+    for node in nodes:
+        if node.text:
+            yield node
+        else:
+            yield from blocks_of(node.children)
+
+
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, side_names: frozenset[str]) -> None:
         super().__init__()
+        self._side_names = side_names
         self._open = [Node("body", (), [])]
         self._pieces: list[str] = []
         self._link_chars, self._in_link, self._after_break = 0, False, False
         self._unread: list[str] = []
+        self._skips_side_part = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
         is_hidden = "hidden" in values or HIDDEN_STYLE.search(values.get("style") or "")
-        if tag in BLOCKS and not self._unread:
+        if self._skips_side_part and tag in ("article", "h1", "main"):
+            # That inline element was never closed, and must not swallow the article.
+            self._unread.clear()
+        is_side = tag not in BLOCKS and self._between_blocks() and not self._side_names.isdisjoint(_names(tag, values))
+        if (tag in BLOCKS or is_side and _is_custom(tag)) and not self._unread:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(len(self._open) - 1)
             if len(self._open) < MAX_DEPTH:
-                self._open.append(Node(tag, HIDDEN if is_hidden else _names(values), []))
-        elif self._unread or tag in UNREAD or is_hidden:
+                self._open.append(Node(tag, HIDDEN if is_hidden else _names(tag, values), []))
+        elif self._unread or tag in UNREAD or is_hidden or is_side:
+            if not self._unread:
+                self._skips_side_part = tag not in UNREAD and not is_hidden
             if tag not in VOID and tag not in ("html", "body"):
                 self._unread.append(tag)
         elif tag == "hr" or tag == "br" and self._after_break:
@@ -87,7 +114,8 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         elif tag == "a":
-            self._in_link = "href" in values
+            # A headline often links to its own page, and is no menu for that.
+            self._in_link = "href" in values and self._open[-1].tag != "h1"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._unread:
@@ -95,7 +123,7 @@ class _TreeBuilder(HTMLParser):
                 pass
         elif tag == "a":
             self._in_link = False
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or _is_custom(tag) and any(node.tag == tag for node in self._open):
             self._end_block()
             for depth in reversed(range(1, len(self._open))):
                 if self._open[depth].tag == tag or tag in HEADINGS and self._open[depth].tag in HEADINGS:
@@ -105,7 +133,7 @@ class _TreeBuilder(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self._unread:
+        if not self._unread and (self._pieces or not data.isspace()):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
             self._after_break = self._after_break and data.isspace()
@@ -115,6 +143,9 @@ class _TreeBuilder(HTMLParser):
         self._close(1)
         return self._open[0]
 
+    def _between_blocks(self) -> bool:
+        return not self._pieces and self._open[-1].tag not in PROSE
+
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self._open[-1].children.append(Node(TEXT, (), [], text, self._link_chars))
@@ -126,6 +157,15 @@ class _TreeBuilder(HTMLParser):
                 self._open[-1].children.append(node)
 
 
-def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
-    values = (MODIFIER.sub("", value) for value in map(attributes.get, ("class", "id", "role")) if value)
+def _is_custom(tag: str) -> bool:
+    return "-" in tag
+
+
+def _names(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
+    """The words of an element's class, id and role, of a custom tag, and of a label that is one word."""
+    values = [MODIFIER.sub("", value) for value in map(attributes.get, ("class", "id", "role")) if value]
+    if _is_custom(tag):
+        values.append(tag)
+    if (label := attributes.get("aria-label")) and label.isalpha():
+        values.append(label)
     return tuple(sorted({name.lower() for value in values for name in NAME.findall(value)}))

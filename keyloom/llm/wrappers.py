@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import portions
 from keyloom.llm.corpus import pages_of, shuffle_partitions
-from keyloom.llm.dom import HEADINGS, PROSE, Node, parse
+from keyloom.llm.dom import HEADINGS, PROSE, Node, blocks_of, elements
+from keyloom.llm.side_parts import ARTICLE_TAGS, read_page
 from keyloom.scratch import lookup_table
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
@@ -39,17 +40,11 @@ ARTICLE_SHARE = 0.6
 RECORD_WEIGHT, HEADED_WEIGHT, DECLARED_WEIGHT = 0.1, 4, 100
 # This much text that no earlier page had makes a page an article of its own.
 NEW_ARTICLE_CHARS = 300
+# The line with the author and date of a reader's remark is at most this long.
+SIGNATURE_CHARS = 60
 # More equal siblings than this are a list and share a slot; a node has at most MAX_SLOTS kinds of children.
 LIST_LENGTH, MAX_SLOTS = 8, 48
 
-# Elements, and words in a class, id or role, by which a page declares that a part is not its article.
-SIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-SIDE_NAMES = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
-    cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
-)
-
 
 def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64) -> DataFrame:
     """Give each page (``page_id``, ``url``, ``html``) its article as ``text``, and its ``host``.
@@ -95,12 +90,19 @@ class Slot:
     blocks: Counter[str] = field(default_factory=Counter)
     plain_chars: int = 0
     repeats: bool = False
+    always_signed: bool = True
 
     @cached_property
     def is_template(self) -> bool:
         recurring = sum(count for count in self.values.values() if count > 1)
         return recurring > 0 and recurring >= TEMPLATE_SHARE * self.values.total()
 
+    @cached_property
+    def holds_remarks(self) -> bool:
+        """Whether all that varies here, headings aside, is a list of signed records."""
+        varying = [child for child in self.children if child.varying_chars and child.tag not in HEADINGS]
+        return self.repeats and self.always_signed or bool(varying) and all(child.holds_remarks for child in varying)
+
     def is_constant(self, block: Node) -> bool:
         return self.blocks[block.text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * self.values.total())
 
@@ -120,7 +122,7 @@ def articles(trees: list[Node]) -> list[str]:
     wrapper, slots, seen = Slot("body", frozenset()), {}, set()
     for tree in trees:
         _absorb(wrapper, _layout([tree]), slots, counts=_is_new_article(tree, seen))
-        seen.update(block.text for block in _blocks([tree]))
+        seen.update(block.text for block in blocks_of([tree]))
     return ["\n\n".join(block.text for block in _article(tree, slots)) for tree in trees]
 
 
@@ -139,13 +141,23 @@ def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
 
 def _is_new_article(tree: Node, seen: set[str]) -> bool:
     """Whether a page is more than a copy in other surroundings, which would make its article look constant."""
-    tree = next((part for part in _elements(tree, ("article",)) if _elements(part, ("h1",))), tree)
-    blocks = list(_blocks([tree]))
-    telling = [max(blocks, key=lambda block: block.plain_chars, default=tree), *_blocks(_elements(tree, ("h1",)))]
+    tree = next((part for part in elements(tree, ("article",)) if elements(part, ("h1",))), tree)
+    blocks = list(blocks_of([tree]))
+    telling = [max(blocks, key=lambda block: block.plain_chars, default=tree), *blocks_of(elements(tree, ("h1",)))]
     new_chars = sum(block.plain_chars for block in blocks if block.text not in seen)
     return new_chars >= NEW_ARTICLE_CHARS or any(block.text not in seen for block in telling)
 
 
+def _is_signed(node: Node) -> bool:
+    """Whether a container opens with a short line, no heading or sentence, that is marked up unlike what follows."""
+    if node.tag not in ("article", "div") or len(node.children) < 2:
+        return False
+    first, second = node.children[:2]
+    line = " ".join(block.text for block in blocks_of([first]))
+    is_short = len(line) <= SIGNATURE_CHARS and not line.endswith((".", "?", "!"))
+    return is_short and first[:2] != second[:2] and second.tag in ("div", "p") and not elements(node, HEADINGS)
+
+
 def _layout(nodes: list[Node]) -> Slot:
     """The slots of one page. Repeated siblings, such as the paragraphs of an article, share one."""
     children = [child for node in nodes for child in node.children]
@@ -162,10 +174,11 @@ def _absorb(slot: Slot, layout: Slot, slots: dict[int, Slot], counts: bool) -> N
     """Align a page with the wrapper, which grows by whatever does not match, and note each node's slot."""
     slots.update(dict.fromkeys(map(id, layout.nodes), slot))
     if counts or not slot.values:
-        slot.values[hash(tuple(block.text for block in _blocks(layout.nodes)))] += 1
+        slot.values[hash(tuple(block.text for block in blocks_of(layout.nodes)))] += 1
         slot.plain_chars += sum(node.plain_chars for node in layout.nodes)
         slot.blocks.update({node.text for node in layout.nodes})
         slot.repeats |= len(layout.nodes) > 1
+        slot.always_signed = slot.always_signed and all(map(_is_signed, layout.nodes))
     partners, place = {theirs: slot.children[ours] for ours, theirs in match(slot, layout)[1]}, 0
     for theirs, child in enumerate(layout.children):
         if theirs in partners:
@@ -177,17 +190,32 @@ def _absorb(slot: Slot, layout: Slot, slots: dict[int, Slot], counts: bool) -> N
 
 
 def _article(tree: Node, slots: dict[int, Slot]) -> Iterator[Node]:
-    """Descend to where the varying text gathers. A headline on the way, and what follows it, comes along."""
-    region, lead = tree, []
+    """Descend to where the varying text gathers.
+
+    A headline on the way comes along, with what lies between the two and the paragraphs that close them.
+    """
+    region, lead, tail = tree, [], []
     while (place := _dominant_child(region, slots)) is not None:
         for child in region.children[:place]:
-            if _weight(child, slots) and (lead or _elements(child, ("h1",))):
+            if _weight(child, slots) and (lead or child.tag == "h2" or elements(child, ("h1",))):
                 lead.append(child)
+        if lead and region is not tree:
+            tail[:0] = [child for child in region.children[place + 1 :] if child.tag == "p" and _weight(child, slots)]
         region = region.children[place]
     if region is tree:
         # Outside any container, a page's own paragraphs stand beside those of the template.
         return _content([child for child in tree.children if _weight(child, slots)], slots)
-    return _content(region.children if _elements(region, ("h1",)) else lead + region.children, slots)
+    parts = region.children if elements(region, ("h1",)) else lead + region.children + tail
+    return _content(_without_remarks(parts, slots), slots)
+
+
+def _without_remarks(parts: list[Node], slots: dict[int, Slot]) -> list[Node]:
+    """Drop the signed records that follow an article's last text. With no text before them, they are the article."""
+    for place in reversed(range(len(parts))):
+        slot = slots[id(parts[place])]
+        if slot.varying_chars and not slot.holds_remarks and slot.tag not in HEADINGS:
+            return parts[:place] + [part for part in parts[place:] if not slots[id(part)].holds_remarks]
+    return parts
 
 
 def _dominant_child(region: Node, slots: dict[int, Slot]) -> int | None:
@@ -208,9 +236,9 @@ def _dominant_child(region: Node, slots: dict[int, Slot]) -> int | None:
 def _weight(node: Node, slots: dict[int, Slot]) -> float:
     """The varying text that a node's slot has on an average page, raised if the node is headed like an article."""
     slot = slots[id(node)]
-    headline = sum(slots[id(found)].varying_chars for found in _elements(node, ("h1",))[:1])
+    headline = sum(slots[id(found)].varying_chars for found in elements(node, ("h1",))[:1])
     factor = 1
-    if _elements(node, ("article", "main")) and _elements(node, ("h1",)):
+    if elements(node, ARTICLE_TAGS) and elements(node, ("h1",)):
         factor = DECLARED_WEIGHT
     elif 0 < 2 * headline < slot.varying_chars:
         factor = HEADED_WEIGHT
@@ -222,54 +250,19 @@ def _content(nodes: list[Node], slots: dict[int, Slot]) -> Iterator[Node]:
     for node in nodes:
         # Subheadings, lists and cells may well be the same in two articles, so their slots are not judged.
         if node.tag in PROSE and not node.names or node.tag == "table":
-            blocks = list(_blocks([node]))
+            blocks = list(blocks_of([node]))
             if len(blocks) == 1 or any(block.plain_chars for block in blocks):
                 yield from (block for block in blocks if not slots[id(block)].is_constant(block))
         elif slots[id(node)].varying_chars:
             yield from _content(node.children, slots)
 
 
-def _without_side_parts(node: Node, page_chars: int, in_article: bool = False) -> Node:
-    """Drop the parts that a page declares to be no article. Of an article's own header, the headings stay."""
-    children = []
-    for child in node.children:
-        if in_article and "header" in (child.tag, *child.names) and not _encloses_article(child, page_chars):
-            children += _elements(child, HEADINGS)
-        elif child.tag not in SIDE_TAGS and SIDE_NAMES.isdisjoint(child.names) or _encloses_article(child, page_chars):
-            child = _without_side_parts(child, page_chars, in_article or child.tag in ("article", "main"))
-            if child.children or child.text:
-                children.append(child)
-    return node._replace(children=children) if node.children else node
-
-
-def _encloses_article(node: Node, page_chars: int) -> bool:
-    """Whether a supposed side part, such as a form around the page or a class "sidebar-layout", holds the article."""
-    share = sum(len(block.text) for block in _blocks([node])) / page_chars
-    if _elements(node, ("main",)) or node.tag == "form" and share > 0.9:
-        return True
-    return node.tag not in SIDE_TAGS - {"form"} and share > 0.5 and bool(_elements(node, ("h1",)))
-
-
-def _elements(node: Node, tags: Container[str]) -> list[Node]:
-    return [node] if node.tag in tags else [found for child in node.children for found in _elements(child, tags)]
-
-
-def _blocks(nodes: list[Node]) -> Iterator[Node]:
-    for node in nodes:
-        if node.text:
-            yield node
-        else:
-            yield from _blocks(node.children)
-
-
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each html by its compressed block tree, which is all that has to be shuffled."""
     compressor = zstandard.ZstdCompressor(level=1)
     for portion in portions(batches, "html"):
-        packed = []
-        for tree in map(parse, portion["html"].to_pylist()):
-            tree = _without_side_parts(tree, sum(len(block.text) for block in _blocks([tree])))
-            packed.append(compressor.compress(json.dumps(tree, ensure_ascii=False).encode()))
+        trees = map(read_page, portion["html"].to_pylist())
+        packed = [compressor.compress(json.dumps(tree, ensure_ascii=False).encode()) for tree in trees]
         yield portion.select(["page_id", "url", "host"]).append_column("tree", pa.array(packed, pa.binary()))
 
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from keyloom.llm import dom, queries, wrappers
+from keyloom.llm.side_parts import read_page
 from tests.llm.samples import PAGES, by_id, prose
 
 
@@ -43,6 +44,24 @@ LAYOUTS = {
     "long_teaser": "<div class=u><h1>{title}</h1>{body}</div><div class=v><p>{teaser}</div>",
     "bare": "<p>Welcome to our site.</p><ul>{links}</ul><div><h1>{title}</h1>{body}</div>",
 }
+# Layouts whose article and surroundings are easily taken for each other.
+MISLEADING_LAYOUTS = {
+    "inline_advert": "<article><h1>{title}</h1> <span class=ad><span>Buy</span> {advert}</span>{body}</article>",
+    "custom_elements": """<sidebar-layout><article><h1>{title}</h1>{body}<comment-list><p>{teaser}</comment-list>
+        </article></sidebar-layout>""",
+    "unclosed_link": "<a class=menu href=/>Home<article><h1>{title}</h1>{body}</article>",
+    "labelled": "<article><h1>{title}</h1>{body}<div aria-label=Advertisement>{advert}</div></article>",
+    "captioned": """<main><h1>{title}</h1><div><h4>Anzeige</h4>{advert}</div>{body}
+        <section><h3>Reader comments (1)</h3><p>{teaser}</section></main>""",
+    "remarks_inside": "<article><h1>{title}</h1>{body}<div class=z><h3>Your views</h3>{remarks}</div></article>",
+    "loose_remarks": "<div class=y><h1>{title}</h1>{body}{remarks}</div>",
+    "linked_headline": "<div><h1 class=t><a href=/self>{title}</a></h1><div class=y>{body}</div></div>",
+    "second_level_headline": "<div><h1>Site</h1></div><div class=w><h2>{title}</h2><div class=y>{body}</div></div>",
+    "named_header": "<div><div class=post-header><h1>{title}</h1><p>{advert}</div><div class=y>{body}</div></div>",
+    "header_of_a_post": "<header><h1>Site</h1></header><div class=post><header><h1>{title}</h1></header>{body}</div>",
+    "free_of_adverts": "<div><h1>{title}</h1><div class='text ad-free'>{body}</div></div>",
+    "outweighed": f"<div class=content-sidebar-wrap><div><h1>{{title}}</h1>{{body}}</div></div><div>{LEGAL}</div>",
+}
 
 
 def extract(frame, pages, **options):
@@ -58,6 +77,30 @@ def test_a_host_s_template_is_learned_in_each_of_its_cohorts(frame, layout):
     assert extract(frame, pages, cohort_pages=20) == list(expected)
 
 
+@pytest.mark.parametrize("pages", [4, 40])
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(layout, pages):
+    texts, expected = zip(*map(parts, range(pages)), strict=True)
+    assert wrappers.articles([read_page(MISLEADING_LAYOUTS[layout].format(**page)) for page in texts]) == list(expected)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{0}</h1><div class=y><p>{1}<p>{2}<p>{3}<p>{4}</div><p>{5}</div>",
+        "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<pre><span class=comment>{4}</span></pre><p>{5}</article>",
+        "<article><h1>{0}</h1><p>{1}<div class=s><h2>{2}</h2><p>{3}</div><div class=s><h2>{4}</h2><p>{5}</article>",
+        "<div><h1>{0}</h1><h2>{1}</h2><div class=turn><b>{2}</b><p>{3}</div><div class=turn><b>{4}</b><p>{5}</div>",
+        "<article><h1>{0}</h1><p>{1}<table><tr class=header><th>{2}<th>{3}<tr><td>{4}<td>{5}</table></article>",
+    ],
+    ids=["closing_paragraph", "comment_in_code", "sections", "interview", "table_header"],
+)
+def test_parts_of_an_article_that_resemble_side_parts_stay(layout):
+    pages = [[prose(f"{seed}b{block}", 5) for block in range(6)] for seed in range(20)]
+    found = wrappers.articles([read_page(layout.format(*blocks)) for blocks in pages])
+    assert found == ["\n\n".join(blocks) for blocks in pages]
+
+
 def test_a_paragraph_that_ends_every_article_is_template(frame):
     texts, expected = zip(*map(parts, range(20)), strict=True)
     layout = "<article><h1>{title}</h1>{body}<p>Thanks for reading.</p></article>"
@@ -107,6 +150,21 @@ def test_odd_pages_have_a_defined_text(frame):
     assert extract(frame, list(zip(urls, cases))) == list(cases.values())
 
 
+def test_random_markup_gives_only_words_of_the_page_in_their_order():
+    rng = random.Random(0)
+    tags = "a article b br div form h1 h2 header li main p script section span table td th tr ul x-ad".split()
+    names = ["", "", "", " class=ad", " class=post", " class=c", " class=header", " hidden", " href=/"]
+
+    def piece(place):
+        tag = rng.choice(tags)
+        return rng.choice([f"<{tag}{rng.choice(names)}>", f"<{tag}>", f"</{tag}>", f" {place} "])
+
+    for _ in range(300):
+        for text in wrappers.articles([read_page("".join(map(piece, range(80)))) for _ in range(4)]):
+            places = list(map(int, text.split()))
+            assert places == sorted(set(places))
+
+
 def test_simple_tree_matching_keeps_order_and_levels():
     left = wrappers._layout([dom.parse("<h1>a</h1><div><h2>b</h2><p>c</div><ul><li>d</ul>")])
     right = wrappers._layout([dom.parse("<div><p>x</div><div><h2>y</h2><p>z</div><h1>w</h1><div><ul><li>v</ul></div>")])
