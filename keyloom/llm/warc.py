@@ -2,6 +2,11 @@
 
 Such a file starts with a skippable frame that holds a compression dictionary, itself perhaps
 compressed. Every record follows as a frame of its own, so it can be found and decoded alone.
+
+A file is read in *stretches*, one for each split of its bytes. A split guesses that a frame starts at
+its first magic number, and hops over frame headers until it lands on the guess of a later split. A
+guess can be wrong, as when a payload is itself an archive, so only those count that a chain of such
+landings reaches from the start of the file.
 """
 
 from __future__ import annotations
@@ -11,14 +16,16 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,6 +40,9 @@ from keyloom.scratch import lookup_table, materialize, stores_result
 FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_MAGIC = 0x184D2A5D
+# The longest header of a frame, and the type of block that is one byte repeated (RFC 8878).
+FRAME_HEADER_BYTES = 18
+RUN_BLOCK = 1
 # The fields that the WARC standard demands of every record.
 MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 BLANK_LINE = b"\r\n\r\n"
@@ -43,6 +53,7 @@ TRAINING_PAGES, TRAINING_BYTES = 256, 4096
 # Compressed bytes decoded at a time; a frame that expands beyond its limit is noticed after each step.
 DECODE_STEP = 4096
 
+STRETCHES = pa.schema({"file": pa.string(), "start": pa.int64(), "stop": pa.int64(), "dictionary": pa.int64()})
 RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -57,8 +68,10 @@ RECORDS = pa.schema(
 )
 
 
-def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 1 << 30) -> DataFrame:
-    """Read the archives at ``path``, a row per record. Each file is streamed through one task.
+def read_archives(
+    spark: SparkSession, path: str, *, max_record_bytes: int = 1 << 30, split_bytes: int = 64 << 20
+) -> DataFrame:
+    """Read the archives at ``path``, a row per record. A file of any size is shared out by ``split_bytes``.
 
     Returns the ``file``, ``offset`` and ``frame_bytes`` of its frame, its ``record_type``, its
     ``headers`` and any ``http_headers`` by lower-case name, and its ``payload``.
@@ -67,9 +80,11 @@ def read_archives(spark: SparkSession, path: str, *, max_record_bytes: int = 1 <
     digests are checked. A record that fails, or exceeds ``max_record_bytes``, gives a row with its
     place and an ``error``, and reading goes on at the next frame. An empty file or folder gives no rows.
     """
-    files = list_files(spark, path)
-    return files.repartition(shuffle_partitions(files), "file").mapInArrow(
-        partial(_read_files, limit=max_record_bytes), from_arrow_schema(RECORDS)
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
+    stretches = _stretches(list_files(spark, path), split_bytes)
+    return stretches.repartition(shuffle_partitions(stretches), "file", "start").mapInArrow(
+        partial(_read_stretches, limit=max_record_bytes), from_arrow_schema(RECORDS)
     )
 
 
@@ -106,11 +121,36 @@ def page_id_in(record_id: Column) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+):", 1).try_cast("long")
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def _stretches(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Cut each ``file`` between frames, from ``start`` to ``stop``, and say where the ``dictionary`` in force lies."""
+    chained = """aggregate(guesses, slice(guesses, 1, 0), (chain, guess) ->
+        if(guess.start = coalesce(try_element_at(chain, -1).stop, 0), array_append(chain, guess), chain))"""
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        files.where("length > 0")
+        .selectExpr("file", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS split")
+        .repartition(shuffle_partitions(files), "file", "split")
+        .mapInArrow(partial(_guess_stretches, split_bytes=split_bytes), from_arrow_schema(STRETCHES))
+        .groupBy("file")
+        .agg(F.expr("sort_array(collect_list(struct(start, stop, dictionary))) AS guesses"))
+        .selectExpr("file", f"inline({chained})")
+        .withColumn("dictionary", F.max("dictionary").over(earlier))
+    )
+
+
+def _guess_stretches(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
+    for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+        with open_file(split["file"]) as source:
+            if stretch := _Frames(source).stretch(split["split"], split_bytes):
+                yield pa.RecordBatch.from_pylist([{"file": split["file"], **stretch._asdict()}], STRETCHES)
+
+
+def _read_stretches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for file in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
+    for stretch in chain.from_iterable(batch.to_pylist() for batch in batches):
+        file = stretch.pop("file")
         with open_file(file) as source:
-            for row in _Archive(source, limit).records():
+            for row in _Archive(source, limit).records(_Stretch(**stretch)):
                 rows.append(row | {"file": file})
                 size += len(row.get("payload", b""))
                 if size >= PORTION_BYTES or len(rows) >= PORTION_ROWS:
@@ -119,24 +159,95 @@ def _read_files(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
     yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
 
-class _Archive:
-    """The frames of one file, read through a buffer."""
+class _Stretch(NamedTuple):
+    start: int
+    stop: int
+    dictionary: int | None
 
-    def __init__(self, source: pa.NativeFile, limit: int) -> None:
-        self._source, self._size, self._limit = source, source.size(), limit
+
+class _Frames:
+    """The frames of one file, read through a buffer and not decoded."""
+
+    def __init__(self, source: pa.NativeFile) -> None:
+        self._source, self._size = source, source.size()
         self._buffer, self._buffer_offset = b"", 0
-        self._decompressor = zstandard.ZstdDecompressor()
 
-    def records(self) -> Iterator[dict]:
-        offset = 0
-        while offset < self._size:
+    def stretch(self, split: int, split_bytes: int) -> _Stretch | None:
+        """From the first frame of a split, if it has one, to that of a later split; with the last dictionary met."""
+        start = self._next_frame(split, split + split_bytes) if split else 0
+        if start >= min(split + split_bytes, self._size):
+            return None
+        offset, dictionary = start, None
+        while offset < self._size and split + split_bytes < self._size:
+            if self._number(offset, 4) == DICTIONARY_MAGIC:
+                dictionary = offset
+            offset = self._frame_end(offset) or self._next_frame(offset + 1, self._size)
+            if offset >= split + split_bytes and self._read(offset, 4) == FRAME_MAGIC:
+                split = offset - offset % split_bytes
+                if self._next_frame(split, offset) == offset:
+                    return _Stretch(start, offset, dictionary)
+        return _Stretch(start, self._size, dictionary)
+
+    def _frame_end(self, offset: int) -> int | None:
+        """Where the frame at ``offset`` ends by its headers alone, unless they make no sense."""
+        if self._number(offset, 4) in SKIPPABLE_MAGICS:
+            end = offset + 8 + self._number(offset + 4, 4)
+            return end if end <= self._size else None
+        header = self._read(offset, FRAME_HEADER_BYTES)
+        try:
+            checksum_bytes = 4 * zstandard.get_frame_parameters(header).has_checksum
+        except zstandard.ZstdError:
+            return None
+        end, is_last = offset + zstandard.frame_header_size(header), False
+        while not is_last and end < self._size:
+            block = self._number(end, 3)
+            end, is_last = end + 3 + (1 if block >> 1 & 3 == RUN_BLOCK else block >> 3), block & 1
+        end += checksum_bytes
+        is_followed = self._read(end, 4) == FRAME_MAGIC or self._number(end, 4) in SKIPPABLE_MAGICS
+        return end if is_followed or end == self._size else None
+
+    def _next_frame(self, offset: int, stop: int) -> int:
+        """The first magic number of a frame from ``offset`` on, or ``stop`` if there is none before that."""
+        while offset < min(stop, self._size):
+            if (found := self._read(offset, DECODE_STEP + len(FRAME_MAGIC)).find(FRAME_MAGIC)) >= 0:
+                return min(offset + found, stop)
+            offset += DECODE_STEP
+        return stop
+
+    def _number(self, offset: int, length: int) -> int:
+        return int.from_bytes(self._read(offset, length), "little")
+
+    def _read(self, offset: int, length: int) -> bytes:
+        if offset >= self._size:
+            return b""
+        length, start = min(length, self._size - offset), offset - self._buffer_offset
+        if start < 0 or start + length > len(self._buffer):
+            self._buffer, self._buffer_offset = self._source.read_at(max(length, BUFFER_BYTES), offset), offset
+            start = 0
+        return self._buffer[start : start + length]
+
+
+class _Archive(_Frames):
+    """The records of one file."""
+
+    def __init__(self, source: pa.NativeFile, limit: int) -> None:
+        super().__init__(source)
+        self._limit, self._decompressor = limit, zstandard.ZstdDecompressor()
+
+    def records(self, stretch: _Stretch) -> Iterator[dict]:
+        if stretch.dictionary is not None:
+            # The stretch in which a damaged dictionary lies reports it.
+            with suppress(ValueError, zstandard.ZstdError):
+                self._skip(stretch.dictionary)
+        offset = stretch.start
+        while offset < stretch.stop:
             end = record = None
             try:
                 if not (end := self._skip(offset)):
                     content, end = self._decode(offset)
                     record = _parse(content)
             except (ValueError, zstandard.ZstdError) as error:
-                record, end = {"error": str(error)}, end or self._next_frame(offset + 1)
+                record, end = {"error": str(error)}, end or self._next_frame(offset + 1, stretch.stop)
             if record:
                 yield record | {"offset": offset, "frame_bytes": end - offset}
             offset = end
@@ -168,20 +279,6 @@ class _Archive:
                 raise ValueError(f"record exceeds {self._limit} bytes")
         return bytes(content), offset - len(frame.unused_data)
 
-    def _next_frame(self, offset: int) -> int:
-        while offset < self._size:
-            if (found := self._read(offset, DECODE_STEP + len(FRAME_MAGIC)).find(FRAME_MAGIC)) >= 0:
-                return offset + found
-            offset += DECODE_STEP
-        return self._size
-
-    def _read(self, offset: int, length: int) -> bytes:
-        length, start = min(length, self._size - offset), offset - self._buffer_offset
-        if start < 0 or start + length > len(self._buffer):
-            self._buffer, self._buffer_offset = self._source.read_at(max(length, BUFFER_BYTES), offset), offset
-            start = 0
-        return self._buffer[start : start + length]
-
 
 def _parse(record: bytes) -> dict:
     """Split and validate a record."""

@@ -2,10 +2,12 @@
 
 import base64
 import hashlib
+import random
 import struct
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from keyloom.llm import queries, warc
 from tests.llm.samples import ODD_TEXTS, PAGES, by_id, prose
@@ -25,12 +27,13 @@ def read(spark, folder, files, **options):
     for name, content in files.items():
         (folder / name).write_bytes(content)
     found = {name: [] for name in files}
-    for row in warc.read_archives(spark, str(folder), **options).collect():
+    for row in warc.read_archives(spark, str(folder), **options).orderBy("offset").collect():
         found[row.file.rsplit("/", 1)[1]].append(row.error or bytes(row.payload))
     return found
 
 
-def test_a_dictionary_may_be_plain_compressed_or_absent(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [1000, 1 << 20])
+def test_a_dictionary_may_be_plain_compressed_or_absent(spark, tmp_path, split_bytes):
     bodies = [prose(seed, 40).encode() for seed in range(200)] + [b"", warc.FRAME_MAGIC + b"\r\n\r\nWARC/1.0\r\n"]
     records = [record(body) for body in bodies]
     dictionary = zstandard.train_dictionary(4096, records)
@@ -40,13 +43,14 @@ def test_a_dictionary_may_be_plain_compressed_or_absent(spark, tmp_path):
         "packed.warc.zst": skippable(0x184D2A5D, zstandard.compress(dictionary.as_bytes())) + b"".join(frames),
         "none.warc.zst": skippable(0x184D2A50, b"note").join(map(zstandard.compress, records)),
     }
-    found = read(spark, tmp_path, files | {"empty.warc.zst": b"", "lost.warc.zst": frames[0]})
+    found = read(spark, tmp_path, files | {"empty.warc.zst": b"", "lost.warc.zst": frames[0]}, split_bytes=split_bytes)
     assert all(found[name] == bodies for name in files)
     assert found["empty.warc.zst"] == []
     assert "ictionary" in found["lost.warc.zst"][0]
 
 
-def test_each_kind_of_damage_costs_only_its_own_record(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [50, 1 << 20])
+def test_each_kind_of_damage_costs_only_its_own_record(spark, tmp_path, split_bytes):
     compress = zstandard.ZstdCompressor(write_checksum=True).compress
     good = compress(record(b"good"))
     damaged = {
@@ -61,12 +65,35 @@ def test_each_kind_of_damage_costs_only_its_own_record(spark, tmp_path):
         "frame": b"garbage" * 2000,
     }
     files = {name: good + frame + good for name, frame in damaged.items()} | {"end": good + good[:-9]}
-    found = read(spark, tmp_path, files, max_record_bytes=1000)
+    found = read(spark, tmp_path, files, max_record_bytes=1000, split_bytes=split_bytes)
     assert found.pop("end") == [b"good", "frame is cut off"]
     for name, (before, error, after) in found.items():
         assert before == after == b"good" and name in error
 
 
+@pytest.mark.parametrize("split_bytes", [97, 5000, 100_000])
+def test_splits_are_not_misled_by_nested_archives_or_a_second_dictionary(spark, tmp_path, split_bytes):
+    rng, inner = random.Random(0), zstandard.compress(record(b"inner"))
+    nested = b"".join(rng.randbytes(20_000) + zstandard.compress(record(rng.randbytes(99))) for _ in range(8)) + inner
+    bodies, content = [], b""
+    for part in range(2):
+        own = [prose(f"{part}x{seed}", 40).encode() for seed in range(150)]
+        dictionary = zstandard.train_dictionary(4096, list(map(record, own)))
+        own[70:70] = [nested, b"a" * 400_000]
+        frames = map(zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=part).compress, map(record, own))
+        bodies, content = bodies + own, content + skippable(0x184D2A5D, dictionary.as_bytes()) + b"".join(frames)
+    assert content.count(warc.FRAME_MAGIC) > len(bodies)
+    assert read(spark, tmp_path, {"joined": content}, split_bytes=split_bytes) == {"joined": bodies}
+
+
+def test_one_large_file_is_shared_evenly_among_tasks(spark, tmp_path):
+    content = b"".join(zstandard.compress(record(prose(seed, 40).encode())) for seed in range(3000))
+    (tmp_path / "large.warc.zst").write_bytes(content)
+    records = warc.read_archives(spark, str(tmp_path), split_bytes=len(content) // 100)
+    shares = [count for _, count in records.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(shares) == 3000 and max(shares) < 1000
+
+
 def test_pages_come_back_whole_and_each_record_can_be_read_alone(spark, frame, tmp_path):
     texts = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 1_000_000), *(prose(seed, 50) for seed in range(1, 300))]
     urls = [None, "http://a.example/ü\r\nWARC-Type: forged", *["http://a.example/?q=%20"] * len(texts)]
