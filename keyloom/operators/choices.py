@@ -54,6 +54,10 @@ class Choices:
             .where("group_size > 1")
         )
 
+    def largest_groups(self) -> DataFrame:
+        """The size of the ``largest_group`` of each ``set_id`` that has a collision."""
+        return self.groups().groupBy("set_id").agg(F.max("group_size").alias("largest_group"))
+
     def named(self, rows: DataFrame) -> DataFrame:
         """Replace the ``set_id`` of ``rows`` by its ``properties``."""
         return self.sets.join(rows, "set_id").drop("set_id")
@@ -80,12 +84,27 @@ def value_choices(triples: DataFrame, sets: DataFrame, *, in_full: Column | None
     sets = number_sets(sets)
     facts = select_properties(triples, sets)
     too_long = materialize(wide_subjects(facts))
-    records = materialize(_gathered(facts.join(broadcast_if_small(too_long), "subject", "left_anti")))
-    narrow = records.where("NOT wide")
+    records = materialize(_by_predicate(_gathered(facts.join(broadcast_if_small(too_long), "subject", "left_anti"))))
+    wide = too_long.union(records.where("wide").select("subject"))
+    return _choices_of(records.where("NOT wide"), wide, facts, sets, limits, in_full)
+
+
+def gathered_choices(records: DataFrame, triples: DataFrame, sets: DataFrame) -> Choices:
+    """``value_choices`` from stored ``records`` of all subjects, so that only wide ones are read from ``triples``.
+
+    A record has a ``subject``, its distinct ``facts``, its ``signature``, and ``wide`` if those are not all its facts.
+    """
+    records, sets = _by_predicate(records), number_sets(sets)
+    wide, limits = records.where("wide").select("subject"), sets.selectExpr("properties", "2 AS min_size")
+    return _choices_of(records.where("NOT wide"), wide, select_properties(triples, sets), sets, limits, None)
+
+
+def _choices_of(
+    narrow: DataFrame, wide: DataFrame, facts: DataFrame, sets: DataFrame, limits: DataFrame, in_full: Column | None
+) -> Choices:
+    """Multiply out the ``narrow`` records, and look up the ``wide`` subjects in ``facts``."""
     signatures = narrow.groupBy("signature").agg(F.count("*").alias("subjects"))
     rows = _multiplied_out(narrow, applicable_sets(sets, signatures))
-
-    wide = too_long.union(records.where("wide").select("subject"))
     if wide.isEmpty():
         return Choices(sets, rows, signatures)
     wide_facts = materialize(facts.join(lookup_table(wide), "subject", "left_semi").distinct())
@@ -94,18 +113,26 @@ def value_choices(triples: DataFrame, sets: DataFrame, *, in_full: Column | None
 
 
 def _gathered(facts: DataFrame) -> DataFrame:
-    """One record per subject, whose ``held`` lists the objects of each predicate in its ``signature``."""
+    """One record per subject, with its distinct ``facts`` and their predicates as its ``signature``."""
     return (
         facts.repartition("subject")
         .groupBy("subject")
         .agg(F.collect_set(F.struct(*VALUE)).alias("facts"))
         .withColumn("signature", F.expr("sort_array(array_distinct(facts.predicate))"))
-        .withColumn("held", F.expr("transform(signature, p -> filter(facts, f -> f.predicate = p).object)"))
-        .withColumn("wide", F.expr("aggregate(held, 1D, (total, objects) -> total * size(objects))") > RECORD_CHOICES)
-        .drop("facts")
+        .withColumn("wide", F.lit(False))
     )
 
 
+def _by_predicate(records: DataFrame) -> DataFrame:
+    """Replace ``facts`` by ``held``, the objects of each predicate, and mark a record of too many choices ``wide``."""
+    held = "transform(signature, p -> filter(facts, f -> f.predicate = p).object)"
+    # Each further value of a predicate at most doubles the choices, which clears most records cheaply.
+    at_most = F.expr("pow(2, size(facts) - size(signature))")
+    exactly = F.expr(f"aggregate({held}, 1D, (total, objects) -> total * size(objects))")
+    is_wide = F.col("wide") | (at_most > RECORD_CHOICES) & (exactly > RECORD_CHOICES)
+    return records.select("subject", "signature", F.expr(held).alias("held"), is_wide.alias("wide"))
+
+
 def _multiplied_out(records: DataFrame, applicable: DataFrame) -> DataFrame:
     """Every choice of each record, for the sets that apply to its signature."""
     places = "transform(properties, p -> int(array_position(signature, p))) AS places"

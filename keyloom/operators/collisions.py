@@ -25,8 +25,7 @@ def with_largest_group(sets: DataFrame, triples: DataFrame) -> DataFrame:
     """Add ``largest_group``: the size of the set's largest collision group, null without one."""
     sets = materialize(sets)
     choices = value_choices(triples, sets)
-    largest = choices.groups().groupBy("set_id").agg(F.max("group_size").alias("largest_group"))
-    return sets.join(choices.named(largest), "properties", "left")
+    return sets.join(choices.named(choices.largest_groups()), "properties", "left")
 
 
 def with_collision_counts(sets: DataFrame, triples: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ def discover(
     measure: Measure | str = Measure.LARGEST_GROUP,
     max_size: int | None = None,
     universe: DataFrame | None = None,
+    sized: bool = False,
     step: Step = scratch_step,
 ) -> Discovery:
     """Search a graph for the property sets on which ``n`` or more subjects collide.
@@ -82,6 +83,7 @@ def discover(
         measure: what is compared with ``n``.
         max_size: count only sets of at most this many properties.
         universe: each graph's properties, if not simply the predicates that occur.
+        sized: give each non-key of a single graph the size of its ``largest_group``.
         step: where each step's result is kept, for runs that must be resumable.
     """
     check_threshold(n)
@@ -89,7 +91,7 @@ def discover(
         raise ValueError(f"max_size must be at least 1, not {max_size}")
     measure = Measure(measure)
     shared = step("shared-values", lambda: collision_graph(triples, measure.smallest_group(n), by))
-    non_keys = search_non_keys(shared, n, by=by, measure=measure, max_size=max_size, step=step)
+    non_keys = search_non_keys(shared, n, by=by, measure=measure, max_size=max_size, sized=sized, step=step)
     if universe is None:
         universe = property_catalog(triples, by)
     return Discovery(non_keys, universe, shared, n, by, max_size)

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import elements_from, set_add, set_union, sorted_set
 from keyloom.operators import grouping
+from keyloom.operators.choices import gathered_choices
 from keyloom.operators.families import cut_to_size, drop_contained, join_supersets
 from keyloom.operators.grouping import one_group_per_member_set, wide_subjects, with_groups
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, union_stored
@@ -69,18 +70,21 @@ def search_non_keys(
     by: Sequence[str] = (),
     measure: Measure = Measure.LARGEST_GROUP,
     max_size: int | None = None,
+    sized: bool = False,
     step: Step = scratch_step,
 ) -> DataFrame:
     """The maximal non-keys, from a stored ``collision_graph``, ``shared_value_groups`` or ``collision_index``.
 
     ``n`` may be a column that is constant within each graph. With ``max_size``, only sets up to
-    that size count.
+    that size count. ``sized`` adds the ``largest_group`` of each non-key of a single graph.
     """
+    if sized and by:
+        raise ValueError("only the non-keys of a single graph can be sized")
     shared = shared.where(F.col("group_size") >= measure.smallest_group(n))
     numbers = step("properties", partial(_number_properties, shared, by))
     wide = wide_subjects(shared, by)
     has_wide = not wide.isEmpty()
-    build_level = partial(_first_level, shared, numbers, wide if has_wide else None, n, by)
+    build_level = first_level = partial(_first_level, shared, numbers, wide if has_wide else None, n, by)
 
     shapes: list[DataFrame] = []
     spent: list[DataFrame] = []
@@ -93,6 +97,8 @@ def search_non_keys(
         records = step(f"records-{depth}", partial(_member_records, level, has_wide))
         release(*spent)
         spent = [stored, records]
+        if sized and depth == 1:
+            subjects = spent.pop()
 
         shapes.append(step(f"shapes-{depth}", partial(_member_shapes, records, measure)))
         if depth == max_size:
@@ -104,7 +110,8 @@ def search_non_keys(
         wide_rows = level.where("wide") if has_wide else None
         build_level = partial(_next_level, records, branches, wide_rows, measure, largest.size_bound)
     release(*spent)
-    return step("non-keys", partial(_maximal_non_keys, union_stored(shapes), numbers, by, max_size))
+    non_keys = step("non-keys", partial(_maximal_non_keys, union_stored(shapes), numbers, by, max_size))
+    return _with_largest_group(non_keys, numbers, subjects, first_level()) if sized else non_keys
 
 
 def _number_properties(shared: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -314,3 +321,21 @@ def _maximal_non_keys(shapes: DataFrame, numbers: DataFrame, by: Sequence[str],
         .drop("numbers")
     )
     return non_keys if max_size is None else cut_to_size(non_keys, max_size, by)
+
+
+def _with_largest_group(non_keys: DataFrame, numbers: DataFrame, records: DataFrame, level: DataFrame) -> DataFrame:
+    """Size the non-keys from the first ``level``, whose ``records`` have gathered every subject already."""
+    sets = lookup_table(
+        non_keys.selectExpr("properties AS names", "explode(properties) AS predicate")
+        .join(numbers, "predicate")
+        .groupBy("names")
+        .agg(sorted_set("property").alias("properties"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+    facts = F.expr("arrays_zip(parts.property, parts.group)").cast("array<struct<predicate: long, object: long>>")
+    choices = gathered_choices(
+        records.select("subject", facts.alias("facts"), F.col("tail").alias("signature"), "wide"),
+        level.selectExpr("subject", "property AS predicate", "group AS object"),
+        sets.select("properties", "set_id"),
+    )
+    return sets.join(choices.largest_groups(), "set_id").selectExpr("names AS properties", "largest_group")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_text
 from keyloom.operators import families
-from keyloom.operators.collisions import with_collision_counts, with_largest_group
+from keyloom.operators.collisions import with_collision_counts
 from keyloom.operators.discovery import discover, discover_from_index, sweep_thresholds
 from keyloom.operators.sampling import sample_subjects
 from keyloom.operators.search import Measure
@@ -32,9 +32,8 @@ COMPLEMENTS = """complements AS (
 @stores_result
 def non_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the largest property sets on which two subjects still collide, with their worst group."""
-    found = discover(main_graph(spark, folder), 2)
-    sized = with_largest_group(found.non_keys, found.shared)
-    return flat(sized, "properties", "arity", "largest_group")
+    found = discover(main_graph(spark, folder), 2, sized=True)
+    return flat(found.non_keys, "properties", "arity", "largest_group")
 
 
 NON_KEYS_SQL = sql.query(

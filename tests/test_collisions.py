@@ -1,6 +1,9 @@
 """Value groups, and given property sets evaluated against a graph."""
 
+import pytest
+
 from keyloom.operators import collisions, coverage, declared, values
+from keyloom.operators.discovery import discover
 from keyloom.operators.families import literal_family
 from tests import brute_force
 from tests.helpers import DECLARED, FILMS, SETS, bag, from_groups, random_graph, rows
@@ -44,6 +47,15 @@ def test_set_scores(spark, frame, either_path):
     assert rows(collisions.score_sets(frame(GRAPH), literal_family(spark, ALL_SETS))) == bag(expected)
 
 
+def test_a_sized_search_gives_each_non_key_its_largest_group(frame, either_path):
+    sizes = {properties: brute_force.largest_group(GRAPH, properties) for properties in ALL_SETS}
+    colliding = [properties for properties in ALL_SETS if sizes[properties] >= 3]
+    expected = [(one, sizes[one]) for one in colliding if not any(set(one) < set(other) for other in colliding)]
+    assert expected and rows(discover(frame(GRAPH), 3, sized=True).non_keys) == bag(expected)
+    with pytest.raises(ValueError, match="single graph"):
+        discover(frame([]).selectExpr("*", "1 AS scope"), by=["scope"], sized=True)
+
+
 def test_witnesses_come_from_a_largest_group(spark, frame):
     colliding = [s for s in ALL_SETS if brute_force.largest_group(GRAPH, s) > 1]
     witnesses = collisions.largest_collisions(frame(GRAPH), literal_family(spark, ALL_SETS)).collect()
