@@ -46,6 +46,7 @@ class Node(NamedTuple):
     children: list[Node]
     text: str = ""
     link_chars: int = 0
+    first_name: str = ""
 
     @property
     def plain_chars(self) -> int:
@@ -102,7 +103,7 @@ class _TreeBuilder(HTMLParser):
             while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(len(self._open) - 1)
             if len(self._open) < MAX_DEPTH:
-                self._open.append(Node(tag, HIDDEN if is_hidden else _names(tag, values), []))
+                self._open.append(_element(tag, HIDDEN if is_hidden else _names(tag, values)))
         elif self._unread or tag in UNREAD or is_hidden or is_side:
             if not self._unread:
                 self._skips_side_part = tag not in UNREAD and not is_hidden
@@ -157,6 +158,10 @@ class _TreeBuilder(HTMLParser):
                 self._open[-1].children.append(node)
 
 
+def _element(tag: str, names: tuple[str, ...]) -> Node:
+    return Node(tag, tuple(sorted(set(names))), [], first_name=names[0] if names else "")
+
+
 def _is_custom(tag: str) -> bool:
     return "-" in tag
 
@@ -168,4 +173,4 @@ def _names(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
         values.append(tag)
     if (label := attributes.get("aria-label")) and label.isalpha():
         values.append(label)
-    return tuple(sorted({name.lower() for value in values for name in NAME.findall(value)}))
+    return tuple(name.lower() for value in values for name in NAME.findall(value))

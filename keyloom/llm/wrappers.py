@@ -5,8 +5,8 @@ matching (Yang, 1991) into one tree of *slots*, the wrapper. A slot whose text r
 page is template; one whose text varies is filled with content. The article is the part of the wrapper
 where the varying text gathers, which leaves out what varies around it, such as rotating adverts.
 
-A host is dealt into cohorts of bounded size. Each cohort induces its own wrapper from all its pages,
-so every page takes part and no host, however large, meets in one task.
+A host is dealt into cohorts of bounded size, so that no host, however large, meets in one task. Trees
+are aligned within a cohort, but a slot is judged by what all pages of the host have at its paths.
 """
 
 from __future__ import annotations
@@ -15,16 +15,20 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keyloom.llm.arrays import portions
 from keyloom.llm.corpus import pages_of, shuffle_partitions
 from keyloom.llm.dom import HEADINGS, PROSE, Node, blocks_of, elements
+from keyloom.llm.host_counts import MARKS, HostCounts, Place, Total, count_over_hosts
 from keyloom.llm.side_parts import ARTICLE_TAGS, read_page
 from keyloom.scratch import lookup_table
 
@@ -55,27 +59,32 @@ def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64) -> DataFrame:
     A null or empty html gives an empty text, and broken markup is read as far as it goes. A page
     without a host, or alone on it, has no template to learn, so its markup and the bulk of its text
     decide. Copies of an article count as one page. ``corpus`` states the rules for other odd rows.
+
+    Hosts of more than ``cohort_pages`` pages are read twice: to count their texts, and to extract them.
     """
     if cohort_pages < 1:
         raise ValueError("cohort_pages must be positive")
     pages = pages_of(pages).withColumn("host", F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit("")))
     large_hosts = pages.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
     cohort = F.expr("if(host IS NULL, page_id, pmod(xxhash64(page_id), coalesce(cohorts, 1)))")
+    pages = pages.join(lookup_table(large_hosts), "host", "left").withColumn("cohort", cohort)
+    schema = StructType.fromDDL(MARKS)
+    marks = pages.where("cohorts > 1").mapInArrow(partial(_mark_pages, schema=to_arrow_schema(schema)), schema)
+    counts = count_over_hosts(marks, NEW_ARTICLE_CHARS)
+    parsed = pages.mapInArrow(_parse_pages, "page_id long, url string, host string, cohort long, tree binary")
 
-    def extract(rows: pa.Table) -> pa.Table:
+    def extract(rows: pa.Table, counted: pa.Table) -> pa.Table:
         decompressor = zstandard.ZstdDecompressor()
         rows = rows.sort_by("page_id")
         trees = [_restore(json.loads(decompressor.decompress(tree))) for tree in rows["tree"].to_pylist()]
-        return rows.select(["page_id", "url", "host"]).append_column("text", pa.array(articles(trees), pa.string()))
+        texts = articles(trees, HostCounts.from_rows(counted, rows["page_id"].to_pylist()) if len(counted) else None)
+        return rows.select(["page_id", "url", "host"]).append_column("text", pa.array(texts, pa.string()))
+
+    def by_cohort(table: DataFrame) -> GroupedData:
+        return table.repartition(shuffle_partitions(table), "host", "cohort").groupBy("host", "cohort")
 
-    return (
-        pages.mapInArrow(_parse_pages, "page_id long, url string, host string, tree binary")
-        .join(lookup_table(large_hosts), "host", "left")
-        .withColumn("cohort", cohort)
-        .repartition(shuffle_partitions(pages), "host", "cohort")
-        .groupBy("host", "cohort")
-        .applyInArrow(extract, "page_id long, url string, host string, text string")
-    )
+    cohorts = by_cohort(parsed).cogroup(by_cohort(counts))
+    return cohorts.applyInArrow(extract, "page_id long, url string, host string, text string")
 
 
 @dataclass(eq=False)
@@ -92,10 +101,17 @@ class Slot:
     repeats: bool = False
     always_signed: bool = True
 
+    @cached_property
+    def pages(self) -> int:
+        return self.values.total()
+
+    @cached_property
+    def recurring(self) -> int:
+        return sum(count for count in self.values.values() if count > 1)
+
     @cached_property
     def is_template(self) -> bool:
-        recurring = sum(count for count in self.values.values() if count > 1)
-        return recurring > 0 and recurring >= TEMPLATE_SHARE * self.values.total()
+        return self.recurring > 0 and self.recurring >= TEMPLATE_SHARE * self.pages
 
     @cached_property
     def holds_remarks(self) -> bool:
@@ -104,7 +120,7 @@ class Slot:
         return self.repeats and self.always_signed or bool(varying) and all(child.holds_remarks for child in varying)
 
     def is_constant(self, block: Node) -> bool:
-        return self.blocks[block.text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * self.values.total())
+        return self.blocks[block.text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * self.pages)
 
     @cached_property
     def varying_chars(self) -> float:
@@ -117,12 +133,18 @@ class Slot:
         return chars * RECORD_WEIGHT if has_fields and not has_subheadings else chars
 
 
-def articles(trees: list[Node]) -> list[str]:
-    """Induce a wrapper from the block trees of a cohort, and apply it to each of them."""
+def articles(trees: list[Node], host: HostCounts | None = None) -> list[str]:
+    """Induce a wrapper from the block trees of a cohort, and apply it to each of them.
+
+    Without the counts of their ``host``, the trees are taken to be all its pages.
+    """
     wrapper, slots, seen = Slot("body", frozenset()), {}, set()
-    for tree in trees:
-        _absorb(wrapper, _layout([tree]), slots, counts=_is_new_article(tree, seen))
+    layouts = [_layout([tree]) for tree in trees]
+    for tree, layout in zip(trees, layouts, strict=True):
+        _absorb(wrapper, layout, slots, counts=host is None and _is_new_article(tree, seen))
         seen.update(block.text for block in blocks_of([tree]))
+    if host is not None:
+        _take_host_counts(layouts, slots, host)
     return ["\n\n".join(block.text for block in _article(tree, slots)) for tree in trees]
 
 
@@ -141,11 +163,86 @@ def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
 
 def _is_new_article(tree: Node, seen: set[str]) -> bool:
     """Whether a page is more than a copy in other surroundings, which would make its article look constant."""
+    return sum(chars for text, chars in _novelty(tree).items() if text not in seen) >= NEW_ARTICLE_CHARS
+
+
+def _novelty(tree: Node) -> dict[str, int]:
+    """How much each text of a page counts if no earlier page has it. A headline or the longest block suffices."""
+    novelty = dict.fromkeys((block.text for block in blocks_of([tree])), 0)
     tree = next((part for part in elements(tree, ("article",)) if elements(part, ("h1",))), tree)
     blocks = list(blocks_of([tree]))
+    for block in blocks:
+        novelty[block.text] += block.plain_chars
     telling = [max(blocks, key=lambda block: block.plain_chars, default=tree), *blocks_of(elements(tree, ("h1",)))]
-    new_chars = sum(block.plain_chars for block in blocks if block.text not in seen)
-    return new_chars >= NEW_ARTICLE_CHARS or any(block.text not in seen for block in telling)
+    return novelty | {block.text: NEW_ARTICLE_CHARS for block in telling}
+
+
+def _key(text: str, within: int = 0) -> int:
+    """A hash that is the same in every process and fits a signed long."""
+    return xxhash.xxh64_intdigest(text.encode(), within) >> 1
+
+
+def _places(layout: Slot, path: int) -> Iterator[tuple[list[Node], Place]]:
+    """The nodes of each slot of a page with their place, whose path depends on that page alone.
+
+    A step is a tag with its first name, since further names often vary with the page. Siblings that agree
+    in those are told apart by all names, then by their rank, their number and the elements they open with.
+    """
+    nodes = layout.nodes
+    value = _key("\n".join(["value", *(block.text for block in blocks_of(nodes))]), path)
+    lines = [_key(f"line\n{text}", path) for text in _own_texts(nodes)]
+    chars = sum(node.plain_chars for node in nodes)
+    yield nodes, Place(path, value, lines, chars, len(nodes) > 1, all(map(_is_signed, nodes)))
+    kinds, alike = defaultdict(list), Counter((child.tag, child.nodes[0].first_name) for child in layout.children)
+    for child in layout.children:
+        name = child.nodes[0].first_name
+        kinds[f"{child.tag} {name if alike[child.tag, name] == 1 else ' '.join(sorted(child.names))}"].append(child)
+    for kind, siblings in kinds.items():
+        for rank, child in enumerate(siblings):
+            step = f"{kind} {rank}/{len(siblings)} {_opening(child)}" if len(siblings) > 1 else kind
+            yield from _places(child, _key(step, path))
+
+
+def _opening(layout: Slot) -> str:
+    return f"{layout.tag} {_opening(layout.children[0])}" if layout.children else ""
+
+
+def _own_texts(nodes: list[Node]) -> list[str]:
+    return list(dict.fromkeys(node.text for node in nodes if node.text))
+
+
+def _take_host_counts(layouts: list[Slot], slots: dict[int, Slot], host: HostCounts) -> None:
+    """Give each slot the host's totals over all the paths that were aligned in it."""
+    counted, copies = defaultdict(list), {}
+    for layout, is_original in zip(layouts, host.originals, strict=True):
+        for nodes, place in _places(layout, _key(host.name)):
+            if is_original or place.path in host.totals:
+                counted[slots[id(nodes[0])]].append((nodes, place, is_original))
+            else:
+                copies.setdefault(slots[id(nodes[0])], [(nodes, place, True)])
+    # A slot that only copies fill is judged by the first of them.
+    for slot, fillings in (copies | counted).items():
+        _recount(slot, fillings, host.totals)
+
+
+def _recount(slot: Slot, fillings: list[tuple[list[Node], Place, bool]], totals: dict[int, Total]) -> None:
+    """Sum up the paths of a slot. A key that has no total is on one original at most."""
+    paths, values, lines = {}, defaultdict(Counter), defaultdict(Counter)
+
+    def note(found: Counter[int], key: int, is_original: bool) -> None:
+        found[key] = totals[key].pages if key in totals else max(found[key], int(is_original))
+
+    for nodes, place, is_original in fillings:
+        paths[place.path] = totals.get(place.path) or Total(1, 0, place.chars, place.repeats, place.signed)
+        note(values[tuple(block.text for block in blocks_of(nodes))], place.value, is_original)
+        for text, key in zip(_own_texts(nodes), place.lines, strict=True):
+            note(lines[text], key, is_original)
+    pages, recurring, chars, repeats, signed = zip(*paths.values(), strict=True)
+    # A text that is alone at its own path recurs all the same if an aligned path has it too.
+    across_paths = sum(count == 1 for found in values.values() if found.total() > 1 for count in found.values())
+    slot.pages, slot.recurring, slot.plain_chars = sum(pages), sum(recurring) + across_paths, sum(chars)
+    slot.repeats, slot.always_signed = any(repeats), all(signed)
+    slot.blocks = Counter({text: found.total() for text, found in lines.items()})
 
 
 def _is_signed(node: Node) -> bool:
@@ -242,7 +339,7 @@ def _weight(node: Node, slots: dict[int, Slot]) -> float:
         factor = DECLARED_WEIGHT
     elif 0 < 2 * headline < slot.varying_chars:
         factor = HEADED_WEIGHT
-    return factor * slot.varying_chars / slot.values.total()
+    return factor * slot.varying_chars / slot.pages
 
 
 def _content(nodes: list[Node], slots: dict[int, Slot]) -> Iterator[Node]:
@@ -257,15 +354,26 @@ def _content(nodes: list[Node], slots: dict[int, Slot]) -> Iterator[Node]:
             yield from _content(node.children, slots)
 
 
+def _mark_pages(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Replace each html by the hashes that are counted over its host."""
+    for portion in portions(batches, "html"):
+        marks = portion.select(["page_id", "host", "cohort"]).to_pydict() | {"blocks": [], "places": []}
+        for host, tree in zip(map(_key, marks["host"]), map(read_page, portion["html"].to_pylist()), strict=True):
+            marks["blocks"].append([(_key(text, host), chars) for text, chars in _novelty(tree).items()])
+            marks["places"].append([place for _, place in _places(_layout([tree]), host)])
+        yield pa.RecordBatch.from_pydict(marks, schema)
+
+
 def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each html by its compressed block tree, which is all that has to be shuffled."""
     compressor = zstandard.ZstdCompressor(level=1)
     for portion in portions(batches, "html"):
         trees = map(read_page, portion["html"].to_pylist())
         packed = [compressor.compress(json.dumps(tree, ensure_ascii=False).encode()) for tree in trees]
-        yield portion.select(["page_id", "url", "host"]).append_column("tree", pa.array(packed, pa.binary()))
+        kept = portion.select(["page_id", "url", "host", "cohort"])
+        yield kept.append_column("tree", pa.array(packed, pa.binary()))
 
 
 def _restore(fields: list) -> Node:
-    tag, names, children, text, link_chars = fields
-    return Node(tag, tuple(names), [_restore(child) for child in children], text, link_chars)
+    tag, names, children, text, link_chars, first_name = fields
+    return Node(tag, tuple(names), [_restore(child) for child in children], text, link_chars, first_name)

@@ -107,6 +107,27 @@ def test_a_paragraph_that_ends_every_article_is_template(frame):
     assert extract(frame, [("https://site.example", layout.format(**page)) for page in texts]) == list(expected)
 
 
+def test_the_same_pages_give_the_same_text_on_a_small_and_a_large_host(frame):
+    closing = "<article><h1>{title}</h1>{body}<p>Thanks for reading.</p></article>"
+    rotating = "<div class=r><h1>{title}</h1><div class=k>Offer number {offer}.</div>{body}</div>"
+    own_ids = "<div class=s id='{title}'><h1>{title}</h1>{body}<p>See you soon.</p></div>"
+    rare = [closing] * 20 + [LAYOUTS["notice_inside"]] * 2 + [rotating] * 30 + [own_ids] * 20
+    layouts = rare + [LAYOUTS["long_teaser"]] * 600
+    texts, expected = zip(*map(parts, range(len(layouts))), strict=True)
+    pages = [layout.format(**texts[seed], offer=seed // 2) for seed, layout in enumerate(layouts)]
+    small = [("https://small.example", page) for page in pages[: len(rare)]]
+    large = [("https://large.example", page) for page in pages]
+    assert extract(frame, small + large) == [*expected[: len(rare)], *expected]
+
+
+def test_copies_and_shared_lines_in_different_cohorts_are_no_template(frame):
+    page = "<div>{}</div><div><h1>{}</h1><p>{}<p>{}</div>"
+    lines = ["A line in many of them."] * 40 + [prose(f"{seed}l", 6) for seed in range(60)]
+    stories = [(prose(f"{seed}t", 5), line, prose(seed, 50)) for seed, line in enumerate(lines)] * 3
+    pages = [("https://site.example", page.format(prose(f"{seed}a", 4), *story)) for seed, story in enumerate(stories)]
+    assert extract(frame, pages) == ["\n\n".join(story) for story in stories]
+
+
 def test_a_host_may_mix_its_layouts(frame):
     texts, expected = zip(*map(parts, range(400)), strict=True)
     layouts = random.Random(0).choices(list(LAYOUTS.values()), k=len(texts))
