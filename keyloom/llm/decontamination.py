@@ -6,10 +6,14 @@ estimates how much of the item it contains. Items are partitioned by size, and e
 the smallest sketch, and the highest number of hits, that its largest item can afford. A document is
 sketched by all its hashes up to the highest one in any partition whose items could fit into it.
 Candidates are then verified on the shingles themselves.
+
+Items shorter than a shingle have partitions of their own, one for each number of words that occurs
+among them, and documents are shingled at those widths too.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 from math import ceil
 
@@ -40,9 +44,9 @@ def find_contamination(
     ``containment``. Words are runs of letters and digits in lower case, so case, punctuation and
     spacing do not hide an item. A pair exactly at the threshold counts.
 
-    A text of fewer than ``shingle_words`` words is one shingle, so such an item matches only
-    documents that say nothing else. Null and empty texts match nothing. Every distinct benchmark row
-    is an item, even if its id is null or repeated. ``corpus`` states the rules for other odd rows.
+    An item of fewer than ``shingle_words`` words is one shingle, found in every document that has those
+    words in a row. Null and empty texts match nothing. Every distinct benchmark row is an item, even if
+    its id is null or repeated. ``corpus`` states the rules for other odd rows.
     """
     if not 0 < min_containment <= 1 or shingle_words < 1:
         raise ValueError("min_containment must be in (0, 1] and shingle_words positive")
@@ -55,10 +59,12 @@ def find_contamination(
     )
     shingles = materialize(_shingles(items.select("item", "text").distinct(), "item", shingle_words).distinct())
     sketches = materialize(_item_sketches(shingles, min_containment))
-    candidates = materialize(_candidates(documents, sketches, shingle_words))
+    widths = sorted(width for (width,) in sketches.select("width").distinct().collect()) or [shingle_words]
+    candidates = materialize(reduce(DataFrame.union, (_candidates(documents, sketches, width) for width in widths)))
 
     suspects = join_texts(documents, candidates, "doc_id", "left_semi")
-    held, _ = split_by_bitmap(_shingles(suspects, "doc_id", shingle_words), shingles, "hash")
+    offered = reduce(DataFrame.union, (_shingles(suspects, "doc_id", width) for width in widths))
+    held, _ = split_by_bitmap(offered, shingles, "hash")
     verified = (
         candidates.join(broadcast_if_small(shingles), "item")
         .join(held, ["doc_id", "shingle"], "left_semi")
@@ -85,14 +91,15 @@ def sketch_plan(largest: int, min_containment: float) -> tuple[int, int]:
 
 
 def _shingles(rows: DataFrame, key: str, width: int) -> DataFrame:
-    """A row for each of the ``places`` of a text, with the ``shingle`` that starts there and its ``hash``."""
+    """A row for each of the ``places`` of a text, with the ``shingle`` there, its ``hash`` and its ``width``."""
     words, size = F.col("words"), F.size("words")
     parts = [F.get(words, F.col("start") + offset) for offset in range(width)]
     return (
         rows.select(key, F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0).alias("words"))
         .withColumn("places", F.greatest(size - width + 1, F.least(size, F.lit(1))))
+        .withColumn("width", F.least(size, F.lit(width)))
         .withColumn("start", F.explode(positions(F.col("places"))))
-        .select(key, "places", F.xxhash64(*parts).alias("hash"), F.concat_ws(" ", *parts).alias("shingle"))
+        .select(key, "places", "width", F.xxhash64(*parts).alias("hash"), F.concat_ws(" ", *parts).alias("shingle"))
     )
 
 
@@ -101,18 +108,19 @@ def _item_sketches(shingles: DataFrame, min_containment: float) -> DataFrame:
     sizes, hits = zip(*(sketch_plan(2**partition - 1, min_containment) for partition in range(32)), strict=True)
     partition = F.col("partition")
     return (
-        shingles.groupBy("item")
+        shingles.groupBy("item", "width")
         .agg(F.count("*").alias("item_shingles"), F.sort_array(F.collect_list("hash")).alias("hashes"))
         .withColumn("partition", F.length(F.bin("item_shingles")))
         .withColumn("needed", F.ceil(F.col("item_shingles") * min_containment - ROUNDING))
         .withColumn("sketch", F.slice("hashes", 1, F.lit(list(sizes))[partition]))
         .withColumn("min_hits", F.least("needed", F.lit(list(hits))[partition]))
-        .select("item", "item_shingles", "partition", "needed", "min_hits", F.explode("sketch").alias("hash"))
+        .select("item", "width", "item_shingles", "partition", "needed", "min_hits", F.explode("sketch").alias("hash"))
     )
 
 
 def _candidates(documents: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """The pairs of a document and an item that share enough of the item's sketch."""
+    """The pairs of a document and an item with shingles of this ``width`` that share enough of the item's sketch."""
+    sketches = sketches.where(F.col("width") == width)
     ceiling = F.lit(None).cast("long")
     partitions = sketches.groupBy("partition").agg(F.max("hash"), F.min("needed")).drop("partition")
     for highest, needed in sorted(partitions.collect()):

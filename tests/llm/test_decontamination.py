@@ -14,16 +14,25 @@ ITEMS = "item_id long, text string"
 COLUMNS = ("doc_id", "item_id", "shared_shingles", "item_shingles")
 
 
+def words(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
 def shingles(text):
-    found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    found = words(text)
     return {tuple(found[start : start + 5]) for start in range(max(len(found) - 4, bool(found)))}
 
 
+def phrases(text):
+    found = words(text)
+    return {tuple(found[start : start + width]) for width in range(1, 6) for start in range(len(found) - width + 1)}
+
+
 def brute_force(texts, items, threshold="0.75"):
     items = [(item_id, shingles(text)) for item_id, text in set(items)]
     return bag(
         (doc_id, item_id, len(item & held), len(item))
-        for doc_id, held in zip(texts, map(shingles, texts.values()), strict=True)
+        for doc_id, held in zip(texts, map(phrases, texts.values()), strict=True)
         for item_id, item in items
         if item and len(item & held) >= Fraction(threshold) * len(item)
     )
@@ -51,6 +60,15 @@ def test_case_punctuation_and_line_breaks_do_not_hide_an_item(documents, frame):
     assert rows(found, "doc_id", "item_id", "containment") == bag([(0, 7, 1.0)])
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(documents, frame):
+    items = ["Zugspitze", "blue whale", "capital of Peru", "who painted the ceiling", "which river flows through Rome"]
+    texts = [f"{prose(1, 20)} {item.upper()}? {prose(2, 20)}" for item in items]
+    texts += ["A blue whale", "Blue whale", "The whale is blue, and the capital of Chile is not in Peru.", "capital of"]
+    found = decontamination.find_contamination(documents(texts), frame(list(enumerate(items)), ITEMS))
+    pairs = [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 1), (6, 1)]
+    assert rows(found, *COLUMNS) == bag((*pair, 1, 1) for pair in pairs)
+
+
 def test_an_empty_benchmark_contaminates_nothing(documents, frame):
     assert decontamination.find_contamination(documents([prose(0, 30)]), frame([], ITEMS)).isEmpty()
 
