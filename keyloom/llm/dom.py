@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 TEXT = "#text"
 HIDDEN = ("#hidden",)
-# Deeper elements still end a block of text, but add no level to the tree.
-MAX_DEPTH = 80
 
 # HTML elements by how they behave.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -58,7 +57,7 @@ def parse(html: str, side_names: frozenset[str] = frozenset()) -> Node:
     """The block tree of a page. Inline markup, scripts, controls, hidden and empty elements are left out.
 
     So is an inline element that stands between blocks and has one of the ``side_names``. A custom
-    element with such a name is a block, since it may hold anything.
+    element with such a name is a block, since it may hold anything. The tree may be of any depth.
     """
     builder = _TreeBuilder(side_names)
     # Browsers read a marked section as a comment; some versions of the parser refuse a malformed one.
@@ -69,16 +68,23 @@ def parse(html: str, side_names: frozenset[str] = frozenset()) -> Node:
 
 def elements(node: Node, tags: Container[str]) -> list[Node]:
     """The outermost elements of a tree that have one of the ``tags``."""
-    return [node] if node.tag in tags else [found for child in node.children for found in elements(child, tags)]
+    found, waiting = [], [node]
+    while waiting:
+        if (node := waiting.pop()).tag in tags:
+            found.append(node)
+        else:
+            waiting += node.children[::-1]
+    return found
 
 
 def blocks_of(nodes: list[Node]) -> Iterator[Node]:
     """The blocks of text in some trees, in page order."""
-    for node in nodes:
-        if node.text:
+    waiting = nodes[::-1]
+    while waiting:
+        if (node := waiting.pop()).text:
             yield node
         else:
-            yield from blocks_of(node.children)
+            waiting += node.children[::-1]
 
 
 class _TreeBuilder(HTMLParser):
@@ -86,6 +92,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self._side_names = side_names
         self._open = [Node("body", (), [])]
+        self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars, self._in_link, self._after_break = 0, False, False
         self._unread: list[str] = []
@@ -102,8 +109,8 @@ class _TreeBuilder(HTMLParser):
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(len(self._open) - 1)
-            if len(self._open) < MAX_DEPTH:
-                self._open.append(_element(tag, HIDDEN if is_hidden else _names(tag, values)))
+            self._open.append(_element(tag, HIDDEN if is_hidden else _names(tag, values)))
+            self._open_tags[tag] += 1
         elif self._unread or tag in UNREAD or is_hidden or is_side:
             if not self._unread:
                 self._skips_side_part = tag not in UNREAD and not is_hidden
@@ -124,8 +131,10 @@ class _TreeBuilder(HTMLParser):
                 pass
         elif tag == "a":
             self._in_link = False
-        elif tag in BLOCKS or _is_custom(tag) and any(node.tag == tag for node in self._open):
+        elif tag in BLOCKS or self._open_tags.get(tag):
             self._end_block()
+            if not any(map(self._open_tags.get, HEADINGS if tag in HEADINGS else (tag,))):
+                return
             for depth in reversed(range(1, len(self._open))):
                 if self._open[depth].tag == tag or tag in HEADINGS and self._open[depth].tag in HEADINGS:
                     self._unread.clear()
@@ -154,7 +163,9 @@ class _TreeBuilder(HTMLParser):
 
     def _close(self, depth: int) -> None:
         while len(self._open) > depth:
-            if (node := self._open.pop()).children and node.names != HIDDEN:
+            node = self._open.pop()
+            self._open_tags[node.tag] -= 1
+            if node.children and node.names != HIDDEN:
                 self._open[-1].children.append(node)
 
 

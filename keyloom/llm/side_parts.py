@@ -27,6 +27,8 @@ SIDE_CAPTION = re.compile(
 )
 # So much text outside links, under the page's only headline, is its article wherever it stands.
 HEADED_CHARS = 300
+# Deeper elements are judged like any other, but those that stay give their blocks to their ancestor at this depth.
+MAX_DEPTH = 80
 
 
 class _Page(NamedTuple):
@@ -37,20 +39,29 @@ class _Page(NamedTuple):
 def read_page(html: str) -> Node:
     """The block tree of a page without its declared side parts. Of an article's own header, the headings stay."""
     tree = parse(html, SIDE_NAMES)
-    return _pruned(tree, _Page(_chars(tree), len(elements(tree, ("h1",)))), in_article=False)
-
-
-def _pruned(node: Node, page: _Page, in_article: bool) -> Node:
-    children = []
-    for child in node.children:
-        inside = in_article or child.tag in ARTICLE_TAGS or not ARTICLE_NAMES.isdisjoint(child.names)
-        if not _is_declared(child) or _encloses_article(child, page):
-            child = _pruned(child, page, inside)
-            if child.children or child.text:
-                children.append(child)
-        elif inside and "header" in (child.tag, *child.names):
-            children += elements(child, HEADINGS)
-    return node._replace(children=children) if node.children else node
+    return _pruned(tree, _Page(_chars(tree), len(elements(tree, ("h1",)))))
+
+
+def _pruned(tree: Node, page: _Page) -> Node:
+    """Copy what stays of a tree. Pages may nest deeper than Python can recurse, hence the stack."""
+    root = tree._replace(children=[])
+    stack = [(iter(tree.children), root, False, False)]
+    while stack:
+        children, kept, in_article, in_heading = stack[-1]
+        if (child := next(children, None)) is None:
+            stack.pop()
+            if stack and kept.children and kept is not stack[-1][1]:
+                stack[-1][1].children.append(kept)
+        elif child.text:
+            kept.children.append(child)
+        else:
+            inside = in_article or child.tag in ARTICLE_TAGS or not ARTICLE_NAMES.isdisjoint(child.names)
+            if in_heading or not _is_declared(child) or _encloses_article(child, page):
+                copy = child._replace(children=[]) if len(stack) < MAX_DEPTH else kept
+                stack.append((iter(child.children), copy, inside, in_heading))
+            elif inside and "header" in (child.tag, *child.names):
+                stack.append((iter(elements(child, HEADINGS)), kept, inside, True))
+    return root
 
 
 def _is_declared(node: Node) -> bool:

@@ -171,6 +171,19 @@ def test_odd_pages_have_a_defined_text(frame):
     assert extract(frame, list(zip(urls, cases))) == list(cases.values())
 
 
+@pytest.mark.parametrize("depth", [3, 78, 100, 5000])
+def test_side_and_hidden_parts_are_dropped_at_any_depth(depth):
+    sides = "<nav>Home</nav><aside>Buy</aside><div class=comments><div>Nice</div>one</div><div hidden><p>Unseen</div>"
+    page = "<div>" * depth + f"<form><main><header><h1>Title</h1>Byline</header><p>First{sides}<p>Last</main></form>"
+    assert wrappers.articles([read_page(page)]) == ["Title\n\nFirst\n\nLast"]
+
+
+@pytest.mark.parametrize("mark", ["hidden", "class=sidebar"])
+def test_a_deep_end_tag_closes_its_own_element(mark):
+    page = f"<div {mark}>{'<div>' * 100}Deep{'</div>' * 100}Still inside</div><p>Text"
+    assert [block.text for block in dom.blocks_of([read_page(page)])] == ["Text"]
+
+
 def test_random_markup_gives_only_words_of_the_page_in_their_order():
     rng = random.Random(0)
     tags = "a article b br div form h1 h2 header li main p script section span table td th tr ul x-ad".split()
