@@ -52,6 +52,24 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION
     pa.default_memory_pool().release_unused()
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key``, so that the rows of a key, which must be few, stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = group_bounds(batch[key])[-2]
+        if last_group or held and held[-1][key][-1] != batch[key][0]:
+            yield pa.concat_batches([*held, batch.slice(0, last_group)])
+            held = []
+        held.append(batch.slice(last_group))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def group_bounds(keys: pa.Array) -> np.ndarray:
+    """Where the runs of equal keys start, followed by where the last one ends."""
+    return np.concatenate([[0], np.flatnonzero(pc.not_equal(keys[1:], keys[:-1])) + 1, [len(keys)]])
+
+
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive pieces of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
