@@ -1,11 +1,26 @@
-"""Ready-made analyses of a corpus kept as a folder of Parquet tables: ``documents``, ``pages`` and ``benchmark``."""
+"""Ready-made analyses of a corpus kept as a folder of Parquet tables.
+
+The tables are ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm import decontamination, near_duplicates, packing, pii, quality, substrings, warc, wrappers
+from keyloom.llm import (
+    decontamination,
+    near_duplicates,
+    packing,
+    pii,
+    quality,
+    spelling,
+    substrings,
+    toxicity,
+    warc,
+    whitening,
+    wrappers,
+)
 from keyloom.llm.corpus import words_of
 from keyloom.llm.pii_labelers import BASE_KINDS
 from keyloom.scratch import new_folder, stores_result
@@ -127,6 +142,31 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where does each embedding lie on the 16 leading components, in standard deviations from the mean?"""
+    return whitening.whiten(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"), components=16)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which words of seven or more letters are one edit from a word that is ten times as frequent?"""
+    words = spelling.word_occurrences(read_table(spark, sf_dir, "documents"), min_length=7)
+    return spelling.group_variants(words, min_length=7, min_count=2, dominance=10)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely is each document to be toxic? The labels of a third are held out, to judge the scores by."""
+    held_out = F.expr("crc32(string(doc_id)) % 3 = 1")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    return toxicity.score_toxicity(read_table(spark, sf_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.7D) AS predicted"),
+        F.array_join("terms", " ").alias("terms"),
+        F.to_json("neighbours").alias("neighbours"),
+    )
+
+
 def _listed_spans(wanted: Column) -> Column:
     span = F.struct("start", pii.kind_rank().alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("text"))
     return F.array_join(F.sort_array(F.collect_list(F.when(wanted, span)))["text"], ",")
