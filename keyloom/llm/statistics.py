@@ -6,10 +6,6 @@ from math import comb
 
 import numpy as np
 
-# Keeps the curve defined where the data do not: without rows, or with a single score.
-RIDGE = 1e-3
-NEWTON_STEPS, TOLERANCE = 100, 1e-10
-
 
 def assured_successes(trials: int, chance: float, risk: float) -> int:
     """The largest count that independent ``trials`` fall short of with a probability of at most ``risk``."""
@@ -21,26 +17,17 @@ def assured_successes(trials: int, chance: float, risk: float) -> int:
     return trials
 
 
-def logistic_curve(scores: np.ndarray, positives: np.ndarray, totals: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of the log odds, from how many of the rows with each score are positive.
+def rising_rates(positives: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The rates closest to ``positives / totals`` that never fall: isotonic regression, by pooling violators.
 
-    This is Platt's (1999) fit. Its targets stay short of 0 and 1 by what the number of rows cannot rule out.
+    As in Platt's (1999) fit, they stay short of 0 and 1 by what the number of rows cannot rule out.
     """
     negatives = totals - positives
     targets = positives * (positives.sum() + 1) / (positives.sum() + 2) + negatives / (negatives.sum() + 2)
-    inputs, curve = np.column_stack([scores, np.ones(len(scores))]), np.zeros(2)
-
-    def loss(candidate: np.ndarray) -> float:
-        odds = inputs @ candidate
-        return totals @ np.logaddexp(0, odds) - targets @ odds + RIDGE * candidate @ candidate / 2
-
-    for _ in range(NEWTON_STEPS):
-        chances = np.exp(-np.logaddexp(0, -inputs @ curve))
-        gradient = inputs.T @ (totals * chances - targets) + RIDGE * curve
-        step = np.linalg.solve((inputs.T * totals * chances * (1 - chances)) @ inputs + RIDGE * np.eye(2), gradient)
-        while loss(curve - step) > loss(curve):
-            step /= 2
-        curve -= step
-        if np.abs(step).max() < TOLERANCE:
-            break
-    return float(curve[0]), float(curve[1])
+    pools: list[np.ndarray] = []
+    for pool in np.column_stack([targets, totals, np.ones(len(totals))]):
+        while pools and pools[-1][0] * pool[1] > pool[0] * pools[-1][1]:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    hits, rows, lengths = np.transpose(pools)
+    return np.repeat(hits / rows, lengths.astype(int))

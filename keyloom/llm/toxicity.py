@@ -3,7 +3,7 @@
 Over all words, the nearest texts are those on the same topic, whatever their tone. So the vectors have only the
 terms that the labels show to be telling, as is usual for nearest neighbours (Yang and Pedersen, 1997). They weigh
 by TF-IDF, with document frequencies from the whole corpus. ``block_max`` finds each document's exact nearest
-examples, which vote by their closeness. A logistic curve, fitted on the votes that the labelled texts themselves
+examples, which vote by their closeness. A rising curve, fitted on the votes that the labelled texts themselves
 receive, turns a vote into a probability.
 """
 
@@ -18,21 +18,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import bounds_of, portions, ranges
 from keyloom.llm.block_max import BlockMaxIndex
 from keyloom.llm.corpus import documents_of, shuffle_partitions
 from keyloom.llm.joins import join_texts
-from keyloom.llm.statistics import logistic_curve
+from keyloom.llm.statistics import rising_rates
 from keyloom.scratch import materialize, stores_result
 
 BETWEEN_TERMS = r"[^\pL\pM\pN]+"
-# Either side of a vote starts with this weight, so that a few distant neighbours say little.
-PRIOR_WEIGHT = 0.1
-# Votes are rounded to this many digits, which bounds the number of distinct ones that the curve is fitted on.
-VOTE_DIGITS = 3
+# A term's likelihood ratio must exceed this power of the number of examples: more of them bring more lucky terms.
+EVIDENCE_POWER = 1.5
+# The toxic share of all examples joins each vote with this weight, so that a few distant neighbours say little.
+PRIOR_WEIGHT = 0.5
+# The curve is fitted on votes rounded to this many equal steps.
+CURVE_STEPS = 200
 
 COUNTS = "doc_id long, digest long, terms array<int>, counts array<int>"
 VOTES = """doc_id long, vote double, terms array<string>,
@@ -63,7 +65,7 @@ def score_toxicity(
     """Give each ``doc_id`` a ``score``: the probability that it is toxic, learned from ``labels`` (doc_id, toxic).
 
     The evidence comes along: the document's telling ``terms``, heaviest first, its ``neighbours`` with their
-    ``doc_id``, ``cosine`` and ``label``, and their ``vote`` as log odds. A neighbour weighs by its squared cosine.
+    ``doc_id``, ``cosine`` and ``label``, and their ``vote``, the toxic share of their squared cosines.
     The score depends on the text alone, and no text is its own neighbour, so a labelled one is judged as a new one is.
 
     The model is broadcast, and three parameters bound it: it has the ``max_terms`` most telling terms, and an even
@@ -72,14 +74,16 @@ def score_toxicity(
 
     Labels other than 0 and 1, or without a document, are ignored. A text with several labels, or under several
     ids, is one example with their mean. A text without a telling term, a null or empty one included, has no
-    neighbours and a vote of 0. Without labels every score is 0.5. Ties between neighbours are broken by a hash of
-    their texts. ``corpus`` states the rules for other odd rows.
+    neighbours, and its vote is the toxic share of all examples. Without labels every score is 0.5. Ties between
+    neighbours are broken by a hash of their texts. ``corpus`` states the rules for other odd rows.
     """
     if min(neighbours, max_terms, max_examples, max_postings) < 1:
         raise ValueError("neighbours and the bounds of the model must be positive")
     documents = documents_of(documents).withColumn("digest", F.xxhash64("text"))
     examples = materialize(_examples(documents, labels))
-    vocabulary = _telling_terms(documents, examples, max_terms)
+    texts, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
+    labelled = join_texts(documents.drop("digest"), examples, "doc_id", "inner")
+    vocabulary = _telling_terms(labelled, texts, toxic, max_terms)
     counts = materialize(documents.mapInArrow(partial(_count_terms, vocabulary=vocabulary), COUNTS))
     idf = _inverse_frequencies(counts, len(vocabulary))
 
@@ -90,11 +94,10 @@ def score_toxicity(
     model = documents.sparkSession.sparkContext.broadcast((vocabulary, idf, tuple(index), *known))
     # A fixed number of partitions, because counts are small in bytes but heavy in work.
     spread = counts.repartition(shuffle_partitions(counts), "doc_id")
-    votes = materialize(spread.mapInArrow(partial(_vote, shared=model, neighbours=neighbours), VOTES))
+    vote = partial(_vote, shared=model, neighbours=neighbours, prior=(toxic + 1) / (texts + 2))
+    votes = materialize(spread.mapInArrow(vote, VOTES))
     model.unpersist()
-
-    slope, intercept = _calibration(votes, examples)
-    score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
+    score = _calibrated(votes, examples) if texts else F.col("vote")
     return votes.select("doc_id", score.alias("score"), "vote", "terms", "neighbours")
 
 
@@ -109,14 +112,8 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(documents: DataFrame, examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms whose presence explains the labels better than chance does, by a likelihood ratio test.
-
-    The ratio must exceed the number of examples, since more examples bring more terms that could pass by luck.
-    """
-    texts, toxic = examples.agg(F.count("*"), F.sum("label")).first()
-    if not texts:
-        return pa.array([], pa.string())
+def _telling_terms(labelled: DataFrame, texts: int, toxic: float, max_terms: int) -> pa.Array:
+    """The terms whose presence explains which of the ``texts`` are ``toxic``, by a likelihood ratio test."""
 
     def log_likelihood(hits: str, total: str) -> str:
         outcomes = (f"({hits})", f"({total} - ({hits}))")
@@ -124,12 +121,11 @@ def _telling_terms(documents: DataFrame, examples: DataFrame, max_terms: int) ->
 
     apart = f"{log_likelihood('toxic', 'texts')} + {log_likelihood(f'{toxic}D - toxic', f'{texts} - texts')}"
     chosen = (
-        join_texts(documents.drop("digest"), examples, "doc_id", "inner")
-        .mapInArrow(_count_labels, "term string, texts long, toxic double")
+        labelled.mapInArrow(_count_labels, "term string, texts long, toxic double")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .withColumn("gain", F.expr(f"round({apart} - ({log_likelihood(f'{toxic}D', str(texts))}), 6)"))
-        .where(F.col("gain") > log(texts))
+        .where(F.col("gain") > EVIDENCE_POWER * log(texts + 1))
         .orderBy(F.desc("gain"), "term")
         .limit(max_terms)
     )
@@ -151,13 +147,12 @@ def _sample(examples: DataFrame, max_examples: int, max_postings: int) -> pa.Tab
     return examples.where(is_taken).toArrow().sort_by("digest")
 
 
-def _calibration(votes: DataFrame, examples: DataFrame) -> tuple[float, float]:
-    outcomes = (
-        votes.join(examples.hint("merge"), "doc_id")
-        .groupBy("vote")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-    )
-    return logistic_curve(*(column.to_numpy() for column in outcomes.toArrow().sort_by("vote").columns))
+def _calibrated(votes: DataFrame, examples: DataFrame) -> Column:
+    """The share of toxic examples at each ``vote``, made to rise with it."""
+    step = F.round(F.col("vote") * CURVE_STEPS).cast("int")
+    outcomes = votes.join(examples.hint("merge"), "doc_id").groupBy(step).agg(F.sum("label"), F.count("*"))
+    steps, toxic, texts = np.transpose(sorted(outcomes.collect()))
+    return F.lit(np.interp(range(CURVE_STEPS + 1), steps, rising_rates(toxic, texts)))[step]
 
 
 def _term_matrix(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, *tuple[np.ndarray, ...]]:
@@ -205,7 +200,9 @@ def _unit_vectors(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> tuple[np.
     return terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], bounds_of(sizes)
 
 
-def _vote(batches: Iterator[pa.RecordBatch], shared: Broadcast, neighbours: int) -> Iterator[pa.RecordBatch]:
+def _vote(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, neighbours: int, prior: float
+) -> Iterator[pa.RecordBatch]:
     model = _Model(*shared.value)
     index = BlockMaxIndex(*model.index)
     for batch in batches:
@@ -220,13 +217,13 @@ def _vote(batches: Iterator[pa.RecordBatch], shared: Broadcast, neighbours: int)
 
         sizes, examples, cosines = list(map(len, examples)), np.concatenate(examples), np.concatenate(cosines)
         voters, labels = np.repeat(np.arange(len(batch)), sizes), model.labels[examples]
-        toxic, clean = (np.bincount(voters, side * cosines**2, len(batch)) for side in (labels, 1 - labels))
+        toxic, total = (np.bincount(voters, share * cosines**2, len(batch)) for share in (labels, 1))
         evidence = pa.StructArray.from_arrays([model.doc_ids[examples], cosines, labels], ["doc_id", "cosine", "label"])
         heaviest_first = np.lexsort((-weights, np.repeat(np.arange(len(batch)), np.diff(bounds))))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "vote": np.log((toxic + PRIOR_WEIGHT) / (clean + PRIOR_WEIGHT)).round(VOTE_DIGITS),
+                "vote": (toxic + PRIOR_WEIGHT * prior) / (total + PRIOR_WEIGHT),
                 "terms": _lists(bounds, model.vocabulary.take(terms[heaviest_first])),
                 "neighbours": _lists(bounds_of(sizes), evidence),
             }
