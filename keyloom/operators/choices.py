@@ -10,12 +10,14 @@ hold, so what it holds alone, which cannot collide, is never listed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators import grouping
 from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
 from keyloom.operators.support import applicable_sets, subject_signatures
 from keyloom.operators.values import TRIPLE, VALUE, collision_index, select_properties, shared_value_groups
@@ -63,6 +65,18 @@ class Choices:
         return self.sets.join(rows, "set_id").drop("set_id")
 
 
+def find_hubs(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The wide subjects of distinct ``triples``: those with too many rows to gather, or too many choices to list."""
+    return (
+        triples.groupBy(*by, "subject", "predicate")
+        .count()
+        .groupBy(*by, "subject")
+        .agg(((F.sum("count") > grouping.RECORD_ROWS) | (F.product("count") > RECORD_CHOICES)).alias("wide"))
+        .where("wide")
+        .drop("wide")
+    )
+
+
 def number_sets(sets: DataFrame) -> DataFrame:
     """Store the distinct ``properties`` of ``sets``, each with a ``set_id``, unless they have one."""
     if sets.columns == ["properties", "set_id"]:
@@ -93,10 +107,11 @@ def gathered_choices(records: DataFrame, triples: DataFrame, sets: DataFrame) ->
     """``value_choices`` from stored ``records`` of all subjects, so that only wide ones are read from ``triples``.
 
     A record has a ``subject``, its distinct ``facts``, its ``signature``, and ``wide`` if those are not all its facts.
+    The choices that only wide subjects hold are left out.
     """
     records, sets = _by_predicate(records), number_sets(sets)
     wide, limits = records.where("wide").select("subject"), sets.selectExpr("properties", "2 AS min_size")
-    return _choices_of(records.where("NOT wide"), wide, select_properties(triples, sets), sets, limits, None)
+    return _choices_of(records.where("NOT wide"), wide, select_properties(triples, sets), sets, limits, F.lit(False))
 
 
 def _choices_of(

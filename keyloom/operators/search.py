@@ -10,7 +10,7 @@ and all graphs at once. A level has one row per group member:
 ``unanimous``
     whether that part is the whole parent;
 ``subject``, ``wide``, ``n``
-    the member, whether it has very many values, and the threshold of its graph.
+    the member, whether it is a hub with very many values or combinations of them, and the threshold of its graph.
 
 Properties are numbered from the most to the least selective and a group is split only by later
 ones, so the hottest values are split last or never. Three rules keep the search a few levels deep
@@ -21,7 +21,8 @@ even where non-keys have dozens of properties:
 * A subject is dropped from a branch once all it could still prove lies inside a proven non-key.
 
 Subjects are never paired, and a group is never gathered into one record. The values of one subject
-are, unless it is wide; then they stay rows.
+are, unless it is a hub. A hub's values stay rows, and it is only looked up for the combinations that
+ordinary members offer. What hubs share among themselves is settled beforehand, by ``hubs``.
 """
 
 from __future__ import annotations
@@ -36,10 +37,11 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import elements_from, set_add, set_union, sorted_set
 from keyloom.operators import grouping
-from keyloom.operators.choices import gathered_choices
+from keyloom.operators.choices import find_hubs, gathered_choices
 from keyloom.operators.families import cut_to_size, drop_contained, join_supersets
-from keyloom.operators.grouping import one_group_per_member_set, wide_subjects, with_groups
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, union_stored
+from keyloom.operators.grouping import salted_join, with_groups
+from keyloom.operators.hubs import hub_non_keys, largest_hub_groups
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, stores_result, union_stored
 
 Step = Callable[[str, Callable[[], DataFrame]], DataFrame]
 """Runs one named step of a search and returns its result as a stored table."""
@@ -82,11 +84,18 @@ def search_non_keys(
         raise ValueError("only the non-keys of a single graph can be sized")
     shared = shared.where(F.col("group_size") >= measure.smallest_group(n))
     numbers = step("properties", partial(_number_properties, shared, by))
-    wide = wide_subjects(shared, by)
-    has_wide = not wide.isEmpty()
-    build_level = first_level = partial(_first_level, shared, numbers, wide if has_wide else None, n, by)
+    hubs = materialize(find_hubs(shared, by))
+    has_wide = not hubs.isEmpty()
+    first_level = _first_level(shared, numbers, hubs if has_wide else None, n, by, measure)
 
     shapes: list[DataFrame] = []
+    among_hubs = None
+    if has_wide:
+        options = {"count_exceptions": measure is Measure.EXCEPTIONS, "max_depth": max_size}
+        among_hubs = step("hub-sets", partial(hub_non_keys, _hub_holdings(first_level), **options))
+        shapes.append(step("hub-shapes", partial(_proven_shapes, among_hubs)))
+    build_level = partial(_with_stand_ins, first_level, among_hubs if measure is Measure.EXCEPTIONS else None)
+
     spent: list[DataFrame] = []
     for depth in count(1):
         read_twice = has_wide or measure is Measure.EXCEPTIONS
@@ -111,7 +120,7 @@ def search_non_keys(
         build_level = partial(_next_level, records, branches, wide_rows, measure, largest.size_bound)
     release(*spent)
     non_keys = step("non-keys", partial(_maximal_non_keys, union_stored(shapes), numbers, by, max_size))
-    return _with_largest_group(non_keys, numbers, subjects, first_level()) if sized else non_keys
+    return _with_largest_group(non_keys, numbers, subjects, first_level, has_wide) if sized else non_keys
 
 
 def _number_properties(shared: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -127,15 +136,20 @@ def _number_properties(shared: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _first_level(
-    shared: DataFrame, numbers: DataFrame, wide: DataFrame | None, n: int | Column, by: Sequence[str]
+    shared: DataFrame, numbers: DataFrame, hubs: DataFrame | None, n: int | Column, by: Sequence[str], measure: Measure
 ) -> DataFrame:
-    """The value groups, as the parts of a root group that holds the whole graph."""
+    """The value groups, as the parts of a root group that holds the whole graph.
+
+    Where exceptions are counted, a member is a subject's ``name`` together with a ``stand_in`` number, 0 for itself.
+    """
     level = shared.join(broadcast_if_small(numbers), [*by, "predicate"])
-    if wide is None:
+    if hubs is None:
         level = level.withColumn("wide", F.lit(False))
     else:
-        flags = lookup_table(wide.withColumn("wide", F.lit(True)))
+        flags = broadcast_if_small(hubs).withColumn("wide", F.lit(True))
         level = level.join(flags, [*by, "subject"], "left").fillna({"wide": False})
+    if measure is Measure.EXCEPTIONS:
+        level = level.withColumn("subject", F.expr("struct(subject AS name, 0L AS stand_in)"))
     return level.select(
         "parent",
         F.array().cast("array<bigint>").alias("head"),
@@ -149,6 +163,42 @@ def _first_level(
     )
 
 
+def _hub_holdings(first_level: DataFrame) -> DataFrame:
+    return first_level.where("wide").selectExpr("parent AS root", "n", "subject", "property", "group AS value")
+
+
+def _proven_shapes(among_hubs: DataFrame) -> DataFrame:
+    """The non-keys of the hubs alone, in the form of ``_member_shapes``."""
+    return among_hubs.where("subject IS NULL").selectExpr(
+        "properties AS agreed", "slice(properties, 1, 0) AS tail", "n", "true AS proven", "0L AS size_bound"
+    )
+
+
+def _with_stand_ins(first_level: DataFrame, among_hubs: DataFrame | None) -> DataFrame:
+    """Add, for each hub and set on which it collides with other hubs, twins of its name that share just that set.
+
+    So the hub counts among the set's exceptions, once, although the groups of hubs alone are never formed.
+    """
+    if among_hubs is None:
+        return first_level
+    pairs = materialize(among_hubs.where("subject IS NOT NULL").withColumn("pair", F.monotonically_increasing_id()))
+    groups = materialize(
+        pairs.withColumn("property", F.explode("properties")).withColumn("group", -2 - F.monotonically_increasing_id())
+    )
+    twins = groups.withColumn("twin", F.explode(F.lit([1, 2]))).selectExpr(
+        "root AS parent",
+        "slice(properties, 1, 0) AS head",
+        "property",
+        "group",
+        "2L AS group_size",
+        "false AS unanimous",
+        "struct(subject.name, 2 * pair + twin AS stand_in) AS subject",
+        "false AS wide",
+        "n",
+    )
+    return first_level.unionByName(twins)
+
+
 def _member_records(level: DataFrame, has_wide: bool) -> DataFrame:
     """One record per parent and member.
 
@@ -191,7 +241,7 @@ def _member_shapes(records: DataFrame, measure: Measure) -> DataFrame:
         proven = F.expr("max(group_size) >= n AS proven")
     else:
         twins = with_groups(records, ["parent", "choice"])
-        proven = F.expr("count(DISTINCT if(group_size > 1, subject, NULL)) >= n AS proven")
+        proven = F.expr("count(DISTINCT if(group_size > 1, subject.name, NULL)) >= n AS proven")
     return twins.groupBy(*shape).agg(proven, size_bound)
 
 
@@ -231,12 +281,11 @@ def _next_level(
         .withColumn("values", F.expr("filter(parts, p -> array_contains(later, p.property))"))
         .selectExpr("*", "inline(arrays_zip(splits.group, splits.group_size)) AS (split, split_size)")
         .selectExpr("*", "inline(arrays_zip(values.property, values.group)) AS (property, value)")
-        .select(*split_group, "subject", "property", "value")
+        .select(*split_group, "subject", "property", "value", "wide")
     )
-    if wide_rows is None:
-        parts = parts.withColumn("wide", F.lit(False))
-    else:
-        parts = _add_wide_parts(parts, members.where("wide"), wide_rows)
+    if wide_rows is not None:
+        parts = materialize(parts)
+        parts = parts.unionByName(_hub_parts(parts, members.where("wide"), wide_rows))
     return _regrouped(parts, measure.smallest_group(F.col("n")), size_bound).selectExpr(
         "split AS parent",
         "head",
@@ -260,35 +309,29 @@ def _regrouped(parts: DataFrame, min_size: int | Column, size_bound: int) -> Dat
     return small.unionByName(large.withColumn("group", -2 - F.col("group")))
 
 
-def _add_wide_parts(parts: DataFrame, members: DataFrame, wide_rows: DataFrame) -> DataFrame:
-    """Do for wide members, by joins to their rows, what ``_next_level`` does inside a record.
+@stores_result
+def _hub_parts(parts: DataFrame, hubs: DataFrame, wide_rows: DataFrame) -> DataFrame:
+    """The rows that hubs add to the ``parts`` of ordinary members: those that are in the split and hold the value.
 
-    A member may be in very many splits and hold very many values, and the two are never multiplied.
-    It is only looked up for the values that the split's other members offer. What remains are groups
-    of such members alone. Those are the same under all splits with the same wide members, and for
-    all values with the same holders, so one split and one value stand for the others.
+    They are sought among the hubs of the split or among those of the value, whichever are fewer.
     """
-    on = ["parent", "subject", "property"]
-    splits = materialize(
-        members.selectExpr("parent", "subject", "first AS property", "head", "n", "later").join(
-            wide_rows.selectExpr(*on, "group AS split", "group_size AS split_size"), on
-        )
-    )
-    typical_splits = lookup_table(one_group_per_member_set(splits, ["parent", "head"], "split").select("split"))
-    splits = splits.withColumn("property", F.explode("later")).drop("later")
+    member = ["parent", "subject"]
+    holdings = wide_rows.selectExpr(*member, "property", "group AS value")
+    opened = hubs.selectExpr(*member, "first AS property")
+    seats = materialize(holdings.join(opened, opened.columns).selectExpr(*member, "value AS split"))
+    sides = {"split": seats, "value": holdings.drop("property")}
 
-    holdings = wide_rows.selectExpr(*on, "group AS value")
-    many = lookup_table(holdings.groupBy(*on).count().where(F.col("count") > grouping.LISTED_VALUES).drop("count"))
-    listed = materialize(parts.unionByName(splits.join(holdings.join(many, on, "left_anti"), on)))
-    splits, holdings = splits.join(many, on, "left_semi"), holdings.join(many, on, "left_semi")
+    offers = parts.drop("subject", "wide").distinct()
+    for name, side in sides.items():
+        offers = offers.join(side.groupBy("parent", name).agg(F.count("*").alias(f"{name}_hubs")), ["parent", name])
+    offers = materialize(offers.withColumn("rarer", F.expr("if(split_hubs <= value_hubs, 'split', 'value')")))
 
-    offered = listed.select("split", "property", "value").distinct()
-    looked_up = splits.join(offered, ["split", "property"]).join(holdings, [*on, "value"], "left_semi")
-    typical_values = one_group_per_member_set(holdings, ["parent", "property"], "value").select("value")
-    among_wide = splits.join(typical_splits, "split").join(holdings.join(typical_values, "value"), on)
-    parts = listed.unionByName(looked_up.unionByName(among_wide).distinct())
-    flags = lookup_table(wide_rows.select("parent", "subject", "wide").distinct())
-    return materialize(parts.join(flags, ["parent", "subject"], "left").fillna({"wide": False}))
+    def sought(rarer: str, other: str) -> DataFrame:
+        candidates = salted_join(offers.where(F.col("rarer") == rarer), sides[rarer], ["parent", rarer], member=other)
+        return candidates.join(sides[other], [*member, other], "left_semi")
+
+    found = sought("split", "value").unionByName(sought("value", "split"))
+    return found.withColumn("wide", F.lit(True)).select(*parts.columns)
 
 
 def _sets_with_enough_exceptions(level: DataFrame) -> DataFrame:
@@ -301,7 +344,7 @@ def _sets_with_enough_exceptions(level: DataFrame) -> DataFrame:
     return (
         level.groupBy("head", "property", "n")
         .agg(
-            F.expr("count(DISTINCT subject) AS exceptions"),
+            F.expr("count(DISTINCT subject.name) AS exceptions"),
             F.expr("count(DISTINCT if(unanimous, parent, NULL)) AS unanimous_parents"),
         )
         .where("exceptions >= n")
@@ -323,7 +366,9 @@ def _maximal_non_keys(shapes: DataFrame, numbers: DataFrame, by: Sequence[str],
     return non_keys if max_size is None else cut_to_size(non_keys, max_size, by)
 
 
-def _with_largest_group(non_keys: DataFrame, numbers: DataFrame, records: DataFrame, level: DataFrame) -> DataFrame:
+def _with_largest_group(
+    non_keys: DataFrame, numbers: DataFrame, records: DataFrame, level: DataFrame, has_wide: bool
+) -> DataFrame:
     """Size the non-keys from the first ``level``, whose ``records`` have gathered every subject already."""
     sets = lookup_table(
         non_keys.selectExpr("properties AS names", "explode(properties) AS predicate")
@@ -338,4 +383,7 @@ def _with_largest_group(non_keys: DataFrame, numbers: DataFrame, records: DataFr
         level.selectExpr("subject", "property AS predicate", "group AS object"),
         sets.select("properties", "set_id"),
     )
-    return sets.join(choices.largest_groups(), "set_id").selectExpr("names AS properties", "largest_group")
+    sizes = choices.largest_groups()
+    if has_wide:
+        sizes = largest_hub_groups(_hub_holdings(level), sets.join(sizes, "set_id", "left").fillna(1, "largest_group"))
+    return sets.join(sizes, "set_id").selectExpr("names AS properties", "largest_group")
