@@ -8,7 +8,8 @@ looked up for the documents met, and pairs with enough collisions are confirmed
 Lists are never expanded into pairs of documents. Documents that share lists are dealt into *blocks*
 of bounded size, and a task joins the lists of one *tile* of two blocks and reports only which groups
 have merged. A first pass chains neighbouring blocks, which unites a crowd of near copies in linear
-time. A second pass joins every other two blocks that share a list and still hold different groups.
+time. A second pass joins any other two blocks that still hold different groups, unless an exact bound
+rules them out: linked documents must share one of their rarest shingles. So boilerplate opens no tile.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from keyloom.llm.corpus import documents_of, shuffle_partitions
 from keyloom.llm.joins import join_texts
 from keyloom.llm.statistics import assured_successes
 from keyloom.operators.components import connected_components
+from keyloom.operators.grouping import salted_join
 from keyloom.scratch import lookup_table, materialize, release, stores_result
 
 # The chance that a pair exactly at the threshold has too few collisions. It falls fast above it.
@@ -81,7 +83,7 @@ def near_duplicate_groups(
 
     members = materialize(_members(documents, prefixes, search)).withColumn("label", F.col("doc_id"))
     chained = _merge_groups(_chain_tiles(members), search)
-    joined = _merge_groups(_open_tiles(_relabel(members, chained)), search)
+    joined = _merge_groups(_open_tiles(_relabel(members, chained), search.similarity), search)
     return _relabel(_relabel(classes, chained), joined).selectExpr(
         "doc_id", "n_shingles", "label AS component_id", "doc_id = label AS kept"
     )
@@ -153,36 +155,79 @@ def _chain_tiles(members: DataFrame) -> DataFrame:
     return members.withColumn("link", F.explode(F.sequence(first, last))).withColumn("tile", _block(F.col("link")))
 
 
-def _open_tiles(members: DataFrame) -> DataFrame:
-    """Make a ``tile`` of any two blocks that the chain has not joined and that meet as different groups.
+def _open_tiles(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Make a ``tile`` of any two blocks that the chain has not joined and in which different groups may be linked.
 
-    A *cell* is the part of a list in one block. Cells that hold only the list's main group have
+    A *cell* is the holders of a rare shingle in one block. Cells that hold only the shingle's main group have
     nothing to gain from each other, so only the other cells look for partners.
     """
+    postings = _rare_shingles(_contested(members), similarity)
     cells = materialize(
-        members.select("block", "label", F.explode("prefix").alias("list"))
-        .groupBy("list", "block")
-        .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
+        postings.groupBy("shingle", "block").agg(
+            F.expr("if(min(label) = max(label), min(label), NULL) AS label"),
+            F.min("size").alias("size"),
+            F.max("room").alias("room"),
+        )
     )
-    open_lists = lookup_table(
-        cells.groupBy("list", "label")
+    mains = lookup_table(
+        cells.groupBy("shingle", "label")
         .count()
-        .groupBy("list")
-        .agg(F.expr("max(if(label IS NULL, NULL, struct(count, label))) AS main"), F.sum("count").alias("cells"))
-        .where("cells > coalesce(main.count, 1)")
-        .selectExpr("list", "main.label AS main")
+        .groupBy("shingle")
+        .agg(F.expr("max(if(label IS NULL, NULL, struct(count, label))).label AS main"))
     )
-    cells = materialize(cells.join(open_lists, "list"))
-    outsiders = cells.where("(label = main) IS NOT TRUE").selectExpr("list", "block AS other", "label AS other_label")
-    tiles = (
-        cells.join(outsiders, "list")
-        .where("(label = other_label) IS NOT TRUE")
-        .where("block.anchor != other.anchor OR abs(block.part - other.part) > 1")
-        .groupBy(F.expr("sort_array(array(block, other)) AS tile"))
-        .agg(F.collect_set("list").alias("common"))
+    outsiders = cells.join(mains, "shingle").where("(label = main) IS NOT TRUE")
+    outsiders = outsiders.selectExpr("shingle", "struct(block, label, size, room) AS other")
+    meetings = (
+        salted_join(cells, outsiders, ["shingle"], member="block")
+        .where("(label = other.label) IS NOT TRUE AND size <= other.room AND other.size <= room")
+        .where("block.anchor != other.block.anchor OR abs(block.part - other.block.part) > 1")
+        .selectExpr("shingle", "sort_array(array(block, other.block)) AS tile")
+        .distinct()
         .withColumn("block", F.explode("tile"))
     )
-    return members.join(materialize(tiles).hint("merge"), "block").where(F.arrays_overlap("prefix", "common"))
+    seats = postings.join(meetings.hint("merge"), ["shingle", "block"]).select("doc_id", "tile").distinct()
+    return members.join(materialize(seats).hint("merge"), "doc_id")
+
+
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of the prefix lists that reach into several blocks and still hold several groups."""
+    postings = members.select("doc_id", F.xxhash64("block").alias("block"), "label", F.explode("prefix").alias("list"))
+    is_open = F.expr("min(label) < max(label) AND min(block) < max(block) AS is_open")
+    open_lists = lookup_table(postings.groupBy("list").agg(is_open).where("is_open"))
+    return join_texts(members, postings.join(open_lists, "list").select("doc_id").distinct(), "doc_id", "left_semi")
+
+
+@stores_result
+def _rare_shingles(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Post each member under every ``shingle`` that can be the rarest one it has in common with a partner.
+
+    They can then share only that shingle and the more frequent ones, which leaves ``room`` for a partner
+    of at most a certain ``size``. This is the positional filter of Xiao, Wang, Lin and Yu (2008).
+    """
+    schema = "shingles array<long>, doc_id long, label long, block struct<anchor: long, part: long>"
+    members = materialize(members.select("shingles", "doc_id", "label", "block").mapInArrow(_list_shingles, schema))
+    held = members.select("doc_id", "label", F.explode("shingles").alias("shingle"))
+    # What only one group holds cannot be common to two.
+    frequencies = lookup_table(
+        held.groupBy("shingle")
+        .agg(F.expr("if(min(label) < max(label), count(*), NULL) AS holders"))
+        .where("holders IS NOT NULL")
+    )
+    part, whole = similarity.as_integer_ratio()
+    postings = materialize(
+        held.join(frequencies, "shingle")
+        .groupBy("doc_id")
+        .agg(F.expr("sort_array(collect_list(struct(holders, shingle))).shingle AS shared"))
+        .join(members.selectExpr("doc_id", "block", "label", "bigint(size(shingles)) AS size").hint("merge"), "doc_id")
+        .withColumn("n_shared", F.size("shared"))
+        .select("doc_id", "block", "label", "size", "n_shared", F.posexplode("shared").alias("rarer", "shingle"))
+        .withColumn("room", F.expr(f"(n_shared - rarer) * {part + whole}L DIV {part} - size"))
+        .where(f"{whole} * room >= {part} * size")
+        .drop("n_shared", "rarer")
+    )
+    extremes = postings.groupBy("shingle").agg(F.min("size").alias("smallest"), F.max("room").alias("most_room"))
+    fitting = postings.join(lookup_table(extremes), "shingle").where("smallest <= room AND size <= most_room")
+    return fitting.select(*postings.columns)
 
 
 def _merge_groups(tiles: DataFrame, search: _Search) -> DataFrame:
@@ -261,6 +306,12 @@ def _with_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
         yield portion.select(["doc_id", "anchor"]).append_column("shingles", shingles)
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for portion in portions(batches, "shingles"):
+        shingles, bounds = unpack(portion["shingles"], np.int64)
+        yield portion.set_column(0, "shingles", pa.ListArray.from_arrays(bounds.astype(np.int32), shingles))
+
+
 class _Sets:
     """Sets of numbers, renumbered densely so that one set can be intersected with many at once."""
 

@@ -47,15 +47,29 @@ def test_matches_brute_force_on_chains_borderline_crowds_and_odd_texts(documents
     assert by_id(near_duplicates.near_duplicate_groups(documents(texts)), *COLUMNS) == brute_force(texts)
 
 
-def test_a_crowd_of_near_copies_is_united_in_linear_work(documents, monkeypatch):
+@pytest.fixture
+def shipped(monkeypatch):
+    """The number of documents in each tile that is joined, with blocks of about 25."""
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 30_000)
-    shipped, merge = [], near_duplicates._merge_groups
+    sizes, merge = [], near_duplicates._merge_groups
 
     def counted(tiles, search):
-        shipped.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
         return merge(tiles, search)
 
     monkeypatch.setattr(near_duplicates, "_merge_groups", counted)
+    return sizes
+
+
+def test_a_shared_header_opens_only_the_tiles_of_true_pairs(documents, shipped):
+    texts = [f"{prose(size, size)} {prose(seed + 0.5, 200 - size)}" for size in (130, 168) for seed in range(1500)]
+    texts += [edited(text, 0, 3) for text in texts[:10]]
+    groups = by_id(near_duplicates.near_duplicate_groups(documents(texts)), "component_id")
+    assert groups == {doc_id: doc_id % 3000 for doc_id in range(len(texts))}
+    assert sum(shipped) <= 2 * len(texts) + 20
+
+
+def test_a_crowd_of_near_copies_is_united_in_linear_work(documents, shipped):
     texts = [edited(prose(1, 200), seed, 1) for seed in range(2000)] + [prose(2, 50)] * 1000
     groups = by_id(near_duplicates.near_duplicate_groups(documents(texts)), "component_id")
     assert groups == {doc_id: 0 if doc_id < 2000 else 2000 for doc_id in range(3000)}
