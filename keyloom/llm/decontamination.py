@@ -1,12 +1,15 @@
 """Find benchmark items inside documents, by MinHash containment search.
 
 Jaccard similarity says nothing about a short item in a long document, so the search is one-sided.
-An item is sketched by its smallest shingle hashes, and the share of them that a document holds
-estimates how much of the item it contains. Items are partitioned by size, and each partition gets
-the smallest sketch, and the highest number of hits, that its largest item can afford. A document is
-sketched by all its hashes up to the highest one in any partition whose items could fit into it.
+An item is sketched by its smallest shingle hashes, and a document that contains it must hit enough of
+them. Items are partitioned by size, and each partition gets the sketch that its largest item needs. A
+document is sketched by all its hashes up to the highest one in any partition whose items could fit into it.
 Candidates are then verified on the shingles themselves.
 
+Stock phrases, such as the stem of many questions, must not pair every document with every item. So a sketch
+is drawn from the half of an item that the fewest other items share, and documents are joined only on its
+*probes*: its hashes that are rarest in the corpus, one more than a document may miss.
+
 Items shorter than a shingle have partitions of their own, one for each number of words that occurs
 among them, and documents are shingled at those widths too.
 """
@@ -14,7 +17,6 @@ among them, and documents are shingled at those widths too.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -23,13 +25,14 @@ from pyspark.sql import functions as F
 from keyloom.llm.corpus import documents_of, positions
 from keyloom.llm.joins import join_texts, split_by_bitmap
 from keyloom.llm.statistics import assured_successes
+from keyloom.operators.grouping import salted_join
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize, stores_result
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 # The chance of overlooking a long item that is contained just at the threshold. Short ones never are.
 MISS_RISK = 1e-9
-# Sketches are sized so that one shared phrase does not make a candidate.
-MIN_HITS = 2
+# Sketches stop growing at this size, or at the first multiple of it that assures a hit.
+LONG_SKETCH = 256
 # Keeps a product such as 0.7 * 10 from being rounded up to the next whole number.
 ROUNDING = 1e-9
 
@@ -60,7 +63,8 @@ def find_contamination(
     shingles = materialize(_shingles(items.select("item", "text").distinct(), "item", shingle_words).distinct())
     sketches = materialize(_item_sketches(shingles, min_containment))
     widths = sorted(width for (width,) in sketches.select("width").distinct().collect()) or [shingle_words]
-    candidates = materialize(reduce(DataFrame.union, (_candidates(documents, sketches, width) for width in widths)))
+    hits = materialize(reduce(DataFrame.union, (_hits(documents, sketches, width) for width in widths)).distinct())
+    candidates = materialize(_candidates(hits, sketches))
 
     suspects = join_texts(documents, candidates, "doc_id", "left_semi")
     offered = reduce(DataFrame.union, (_shingles(suspects, "doc_id", width) for width in widths))
@@ -78,16 +82,16 @@ def find_contamination(
 
 
 def sketch_plan(largest: int, min_containment: float) -> tuple[int, int]:
-    """The sketch size and the hits to require for items of up to ``largest`` shingles.
+    """The sketch size for items of up to ``largest`` shingles, and the hits that chance assures a full sketch.
 
-    A contained item lacks only so many shingles, so all but that many hashes of its sketch must hit.
-    For long items chance gives the better bound, since a sketch is a random sample of the shingles.
+    A contained item lacks only so many shingles, so a sketch of over twice that many is mostly hit. A long
+    item's sketch is a random sample of such a pool, and its hits follow the binomial law.
     """
-    lacking = largest - ceil(min_containment * largest - ROUNDING)
-    for size in count(MIN_HITS):
-        hits = max(size - lacking, assured_successes(size, min_containment, MISS_RISK))
-        if hits >= MIN_HITS:
-            return size, hits
+    chance, longest = min(min_containment, 0.5), LONG_SKETCH
+    while not assured_successes(longest, chance, MISS_RISK):
+        longest += LONG_SKETCH
+    size = min(2 * (largest - ceil(min_containment * largest - ROUNDING) + 1), longest)
+    return size, assured_successes(size, chance, MISS_RISK)
 
 
 def _shingles(rows: DataFrame, key: str, width: int) -> DataFrame:
@@ -106,31 +110,51 @@ def _shingles(rows: DataFrame, key: str, width: int) -> DataFrame:
 def _item_sketches(shingles: DataFrame, min_containment: float) -> DataFrame:
     """A row per ``item`` and ``hash`` of its sketch. Partition p holds items of under 2 ** p shingles."""
     sizes, hits = zip(*(sketch_plan(2**partition - 1, min_containment) for partition in range(32)), strict=True)
-    partition = F.col("partition")
+    size, assured = (F.lit(list(plans))[F.col("partition")] for plans in (sizes, hits))
+    lacking = F.col("item_shingles") - F.col("needed")
+    pool = F.slice("hashes", 1, F.greatest(size, 2 * lacking.cast("int") + 2))
+    sharing = lookup_table(shingles.groupBy("hash").agg(F.count("*").alias("items")))
     return (
-        shingles.groupBy("item", "width")
-        .agg(F.count("*").alias("item_shingles"), F.sort_array(F.collect_list("hash")).alias("hashes"))
+        shingles.join(sharing, "hash")
+        .groupBy("item", "width")
+        .agg(F.expr("sort_array(collect_list(struct(items, hash))).hash AS hashes"))
+        .withColumn("item_shingles", F.size("hashes").cast("long"))
         .withColumn("partition", F.length(F.bin("item_shingles")))
         .withColumn("needed", F.ceil(F.col("item_shingles") * min_containment - ROUNDING))
-        .withColumn("sketch", F.slice("hashes", 1, F.lit(list(sizes))[partition]))
-        .withColumn("min_hits", F.least("needed", F.lit(list(hits))[partition]))
+        .withColumn("sketch", F.slice(F.sort_array(pool), 1, size))
+        .withColumn("min_hits", F.greatest(F.size("sketch") - lacking, F.when(F.size("sketch") == size, assured)))
         .select("item", "width", "item_shingles", "partition", "needed", "min_hits", F.explode("sketch").alias("hash"))
     )
 
 
-def _candidates(documents: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
-    """The pairs of a document and an item with shingles of this ``width`` that share enough of the item's sketch."""
+def _hits(documents: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
+    """Every ``hash`` of a document's shingles of this ``width`` that is in a sketch, and a few that are not."""
     sketches = sketches.where(F.col("width") == width)
     ceiling = F.lit(None).cast("long")
     partitions = sketches.groupBy("partition").agg(F.max("hash"), F.min("needed")).drop("partition")
     for highest, needed in sorted(partitions.collect()):
         ceiling = F.when(F.col("places") >= needed, highest).otherwise(ceiling)
     hashes = _shingles(documents, "doc_id", width).where(F.col("hash") <= ceiling).select("doc_id", "hash")
-    likely, _ = split_by_bitmap(hashes, sketches, "hash")
+    return split_by_bitmap(hashes, sketches, "hash")[0]
+
+
+def _candidates(hits: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs of a document and an item that meet in a probe and share enough of the item's sketch."""
+    item = ["item", "item_shingles", "needed", "min_hits"]
+    # A hash that no document holds is among the rarest, and is missed by all.
+    found = materialize(
+        sketches.join(lookup_table(hits.groupBy("hash").agg(F.count("*").alias("holders"))), "hash")
+        .groupBy(*item)
+        .agg(F.expr("sort_array(collect_list(struct(holders, hash))).hash AS hashes"))
+        .where("size(hashes) >= min_hits")
+    )
+    probes = found.selectExpr("item", "explode(slice(hashes, 1, size(hashes) - int(min_hits) + 1)) AS hash")
+    met = materialize(salted_join(hits.hint("merge"), probes, ["hash"], "doc_id").select("doc_id", "item").distinct())
     return (
-        likely.distinct()
-        .join(broadcast_if_small(sketches), "hash")
-        .groupBy("doc_id", "item", "item_shingles", "needed", "min_hits")
+        met.join(broadcast_if_small(found), "item")
+        .select("doc_id", *item, F.explode("hashes").alias("hash"))
+        .join(hits.hint("merge"), ["doc_id", "hash"], "left_semi")
+        .groupBy("doc_id", *item)
         .count()
         .where("count >= min_hits")
         .drop("count", "min_hits")

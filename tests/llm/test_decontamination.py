@@ -76,7 +76,19 @@ def test_an_empty_benchmark_contaminates_nothing(documents, frame):
 def test_sketches_stop_growing_with_the_items():
     sizes = [decontamination.sketch_plan(2**partition - 1, 0.75)[0] for partition in range(1, 30)]
     assert sizes == sorted(sizes)
-    assert sizes[0] == 2 and sizes[-1] < 20
+    assert sizes[0] == 2 and set(sizes[10:]) == {decontamination.LONG_SKETCH}
+
+
+def test_a_shared_question_stem_does_not_pair_every_document_with_every_item(documents, frame, written_rows):
+    stems = [prose("question", 11), prose("instructions", 600)]
+    items = [(number, f"{stems[0]} {prose(number, 4 + number % 30)}") for number in range(1000)]
+    items += [(number, f"{stems[1]} {prose(number, 400)}") for number in range(1000, 1020)]
+    texts = {seed: f"{prose(seed + 0.1, 30)} {stems[seed % 50 == 0]} {prose(seed + 0.2, 30)}" for seed in range(1000)}
+    texts |= {1000 + number: f"{prose(number + 0.3, 30)} {text}" for number, text in items[::101]}
+    with written_rows() as counts:
+        found = decontamination.find_contamination(documents(texts), frame(items, ITEMS))
+    assert rows(found, *COLUMNS) == brute_force(texts, items) and found.count() == 11
+    assert max(counts) <= sum(len(shingles(text)) for _, text in items)
 
 
 def test_query_matches_brute_force(spark, tables_folder, stored_texts, duck):
