@@ -1,10 +1,12 @@
 """Score documents for toxicity by the labels of the examples nearest to them.
 
 Over all words, the nearest texts are those on the same topic, whatever their tone. So the vectors have only the
-terms that the labels show to be telling, as is usual for nearest neighbours (Yang and Pedersen, 1997). They weigh
+terms that the labels show to mark toxicity, as is usual for nearest neighbours (Yang and Pedersen, 1997). They weigh
 by TF-IDF, with document frequencies from the whole corpus. ``block_max`` finds each document's exact nearest
-examples, which vote by their closeness. A rising curve, fitted on the votes that the labelled texts themselves
-receive, turns a vote into a probability.
+examples, which vote by their closeness. A rising curve, fitted on the votes that the examples themselves receive,
+turns a vote into a probability.
+
+Near copies with one label are one example. Otherwise a crowd of them would make all its words look toxic.
 """
 
 from __future__ import annotations
@@ -23,14 +25,17 @@ from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import bounds_of, portions, ranges
 from keyloom.llm.block_max import BlockMaxIndex
-from keyloom.llm.corpus import documents_of, shuffle_partitions
+from keyloom.llm.corpus import documents_of, shuffle_partitions, without
 from keyloom.llm.joins import join_texts
+from keyloom.llm.near_duplicates import near_duplicate_groups
 from keyloom.llm.statistics import rising_rates
-from keyloom.scratch import materialize, stores_result
+from keyloom.scratch import materialize, release, stores_result
 
 BETWEEN_TERMS = r"[^\pL\pM\pN]+"
 # A term's likelihood ratio must exceed this power of the number of examples: more of them bring more lucky terms.
 EVIDENCE_POWER = 1.5
+# It must also raise the odds of toxicity by this factor, since enough examples make any slight leaning significant.
+MIN_ODDS_RATIO = 4
 # The toxic share of all examples joins each vote with this weight, so that a few distant neighbours say little.
 PRIOR_WEIGHT = 0.5
 # The curve is fitted on votes rounded to this many equal steps.
@@ -70,7 +75,7 @@ def score_toxicity(
 
     The model is broadcast, and three parameters bound it: it has the ``max_terms`` most telling terms, and an even
     sample of the examples that fits ``max_examples`` and ``max_postings``. Terms are chosen, and the curve is
-    fitted, on all labelled texts. Every document is scored on its whole text.
+    fitted, on all examples. Every document is scored on its whole text.
 
     Labels other than 0 and 1, or without a document, are ignored. A text with several labels, or under several
     ids, is one example with their mean. A text without a telling term, a null or empty one included, has no
@@ -80,10 +85,12 @@ def score_toxicity(
     if min(neighbours, max_terms, max_examples, max_postings) < 1:
         raise ValueError("neighbours and the bounds of the model must be positive")
     documents = documents_of(documents).withColumn("digest", F.xxhash64("text"))
-    examples = materialize(_examples(documents, labels))
+    labelled = materialize(join_texts(documents.drop("digest"), _distinct_texts(documents, labels), "doc_id", "inner"))
+    examples = materialize(_examples(labelled))
     texts, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
-    labelled = join_texts(documents.drop("digest"), examples, "doc_id", "inner")
-    vocabulary = _telling_terms(labelled, texts, toxic, max_terms)
+    near_copies = labelled.select("doc_id").join(examples.hint("merge"), "doc_id", "left_anti")
+    vocabulary = _telling_terms(without(labelled, near_copies), texts, toxic, max_terms)
+    release(labelled)
     counts = materialize(documents.mapInArrow(partial(_count_terms, vocabulary=vocabulary), COUNTS))
     idf = _inverse_frequencies(counts, len(vocabulary))
 
@@ -101,7 +108,7 @@ def score_toxicity(
     return votes.select("doc_id", score.alias("score"), "vote", "terms", "neighbours")
 
 
-def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def _distinct_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One ``doc_id`` and the mean ``label`` for the ``digest`` of each labelled text."""
     given = labels.selectExpr("bigint(doc_id) AS doc_id", "try_cast(toxic AS double) AS label")
     return (
@@ -112,6 +119,17 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _examples(labelled: DataFrame) -> DataFrame:
+    """Of each group of near copies, for each ``label`` in it, the ``digest`` and ``doc_id`` of one text."""
+    return (
+        labelled.drop("text")
+        .join(near_duplicate_groups(labelled).hint("merge"), "doc_id")
+        .groupBy("component_id", "label")
+        .agg(F.min("digest").alias("digest"), F.min_by("doc_id", "digest").alias("doc_id"))
+        .drop("component_id")
+    )
+
+
 def _telling_terms(labelled: DataFrame, texts: int, toxic: float, max_terms: int) -> pa.Array:
     """The terms whose presence explains which of the ``texts`` are ``toxic``, by a likelihood ratio test."""
 
@@ -124,6 +142,7 @@ def _telling_terms(labelled: DataFrame, texts: int, toxic: float, max_terms: int
         labelled.mapInArrow(_count_labels, "term string, texts long, toxic double")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .where(f"toxic * ({texts - toxic}D - texts + toxic) >= {MIN_ODDS_RATIO} * (texts - toxic) * ({toxic}D - toxic)")
         .withColumn("gain", F.expr(f"round({apart} - ({log_likelihood(f'{toxic}D', str(texts))}), 6)"))
         .where(F.col("gain") > EVIDENCE_POWER * log(texts + 1))
         .orderBy(F.desc("gain"), "term")
