@@ -12,11 +12,12 @@ from keyloom.operators.values import (
     TRIPLE,
     TRIPLE_SCHEMA,
     collision_index,
+    distinct_triples,
     property_catalog,
     shared_value_groups,
     stated_triples,
 )
-from keyloom.scratch import materialize, temporary_tables
+from keyloom.scratch import lookup_table, materialize, temporary_tables
 from keyloom.sources.parsed import Parsed
 from keyloom.sources.store import StoredTable, VersionedFolder
 
@@ -24,14 +25,15 @@ from keyloom.sources.store import StoredTable, VersionedFolder
 class TripleStore:
     """A table of distinct triples in ``folder``, with quarantine tables for what was refused.
 
-    Every operation can be repeated without effect, and one that stops halfway changes no triple.
+    Every operation writes the table anew, and does not shuffle it for a small change. It can be repeated
+    without effect, and one that stops halfway changes no triple.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
         self.table = StoredTable(spark, f"{folder}/triples", TRIPLE_SCHEMA)
-        self.states = StoredTable(spark, f"{folder}/states", STATE_SCHEMA, TRIPLE)
+        self.states = StoredTable(spark, f"{folder}/states", STATE_SCHEMA)
 
     def read(self) -> DataFrame:
         """The current triples."""
@@ -43,13 +45,15 @@ class TripleStore:
 
     def add(self, triples: DataFrame) -> None:
         """Add the triples that are not stored yet."""
-        self.table.add_missing(stated_triples(triples))
+        with temporary_tables(self.spark):
+            given = lookup_table(distinct_triples(triples))
+            self.table.replace(self.read().join(given, list(TRIPLE), "left_anti").union(given))
 
     def load(self, inputs: Mapping[str, Parsed], *, in_parts: bool = False) -> None:
         """Add parsed inputs. A blank node belongs to the input's name and its document; see ``Parsed.graph``."""
         graphs = []
         for name, parsed in inputs.items():
-            self.quarantine(name).add_missing(parsed.rejected)
+            self._refuse(name, parsed.rejected)
             graphs.append(stated_triples(parsed.graph(in_parts=in_parts, origin=name)))
         self.add(reduce(DataFrame.union, graphs))
 
@@ -58,13 +62,19 @@ class TripleStore:
 
         The deciding changes are remembered, deletes included, so a late add cannot bring a triple back.
         """
-        self.quarantine("changes").add_missing(unusable_changes(changes))
+        self._refuse("changes", unusable_changes(changes))
         with temporary_tables(self.spark):
-            incoming = materialize(triple_states(changes))
-            deciding = materialize(deciding_states(incoming, self.states.read(matching=incoming.select(*TRIPLE))))
-            self.states.add(deciding)
+            earlier = self.states.read()
+            deciding = lookup_table(deciding_states(triple_states(changes), earlier))
+            self.states.replace(earlier.join(deciding, list(TRIPLE), "left_anti").unionByName(deciding))
             self.table.replace(apply_states(self.read(), deciding))
 
+    def _refuse(self, name: str, rows: DataFrame) -> None:
+        table = self.quarantine(name)
+        if table.exists():
+            rows = rows.unionByName(table.read(), allowMissingColumns=True)
+        table.replace(rows.distinct())
+
 
 def write_collision_index(triples: DataFrame, folder: str) -> None:
     """Store a graph's collision index together with the predicates that have no shared value."""

@@ -77,12 +77,12 @@ def union_stored(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small. A larger one is joined by shuffle."""
+    """Mark a stored table for broadcast if its files are small, and for a join by shuffle if they are not."""
     size = 0
     for uri in table.inputFiles():
         size += filesystem.file_size(table.sparkSession, uri)
         if size > BROADCAST_BYTES:
-            return table
+            return table.hint("merge")
     return table.hint("broadcast") if size else table
 
 

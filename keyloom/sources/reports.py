@@ -89,7 +89,7 @@ def write_dataset_reports(
     report: DataFrame, datasets: DataFrame, folder: str, n: int, *, rejected: DataFrame | None = None
 ) -> None:
     """Publish one report for each ``dataset`` of ``datasets``. Other datasets keep theirs."""
-    with VersionedFolder(report.sparkSession, folder).new_version(full=False) as path:
+    with VersionedFolder(report.sparkSession, folder).new_version() as path:
         stored = _write_tables(datasets.join(report, "dataset", "left"), rejected, path)
         report_text(stored, n, ["dataset"]).write.partitionBy("dataset").text(f"{path}/text")
 

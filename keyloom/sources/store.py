@@ -7,49 +7,42 @@ object stores too. Superseded subfolders are left for the owner's retention poli
 
 from __future__ import annotations
 
-import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from keyloom import filesystem
-from keyloom.scratch import materialize, temporary_tables
 
 MARKER = "_COMPLETE"
-VERSION_NAME = re.compile(r"(\d{10})-(full|part)-[0-9a-f]{8}")
-# A table is rewritten whole once reading it would mean merging this many versions.
-MERGED_VERSIONS = 20
-# A whole table is dealt into subfolders of about this size, so that a lookup reads only a few.
-SHELF_BYTES = 32 << 20
+VERSION_NAME = re.compile(r"(\d{10})-[\w-]+")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One complete write. A ``full`` one supersedes all earlier ones."""
+    """One complete write."""
 
     number: int
-    full: bool
     path: str
 
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """A folder of numbered versions, written by one job at a time."""
+    """A folder of numbered versions, written by one job at a time. Their names begin with ``prefix``."""
 
     spark: SparkSession
     folder: str
+    prefix: str = ""
 
     def newest_first(self) -> Iterator[Version]:
         """The complete versions. Half-written ones are passed over."""
         for name in reversed(filesystem.list_names(self.spark, self.folder)):
-            match, path = VERSION_NAME.fullmatch(name), f"{self.folder}/{name}"
+            match, path = VERSION_NAME.fullmatch(name.removeprefix(self.prefix)), f"{self.folder}/{name}"
             if match and filesystem.exists(self.spark, f"{path}/{MARKER}"):
-                yield Version(int(match[1]), match[2] == "full", path)
+                yield Version(int(match[1]), path)
 
     def next_number(self) -> int:
         """One more than the number of the newest complete version, or 0 without any."""
@@ -62,136 +55,70 @@ class VersionedFolder:
         raise FileNotFoundError(f"nothing complete has been written to {self.folder}")
 
     @contextmanager
-    def new_version(self, number: int | None = None, *, full: bool = True) -> Iterator[str]:
+    def new_version(self, number: int | None = None) -> Iterator[str]:
         """Yield a new path, and mark it complete if the block ends without an error."""
         number = self.next_number() if number is None else number
-        path = f"{self.folder}/{number:010d}-{'full' if full else 'part'}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/{self.prefix}{number:010d}-{uuid.uuid4().hex[:8]}"
         yield path
         filesystem.touch(self.spark, f"{path}/{MARKER}")
 
 
 class StoredTable:
-    """A Parquet table that is replaced, appended to or upserted one version at a time.
+    """A Parquet table that is replaced whole. With a ``schema``, it reads as empty before its first write."""
 
-    With ``keys``, an added row takes the place of any earlier row with the same keys. With a
-    ``schema``, the table reads as empty before its first write. A write that names its ``version``
-    happens at most once, which makes the replay of a streaming batch harmless. Rows are found by the
-    columns ``lookup``, by default the keys.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str | None = None,
-        keys: Sequence[str] = (),
-        lookup: Sequence[str] = (),
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None) -> None:
         self.spark = spark
         self.versions = VersionedFolder(spark, folder)
         self.schema = schema
-        self.keys = list(keys)
-        self.lookup = list(lookup or keys)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return self.versions.next_number() > 0
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a version.
+    def read(self) -> DataFrame:
+        """The rows of the last complete write."""
+        if self.schema is None:
+            return self.spark.read.parquet(self.versions.latest())
+        return self.spark.read.schema(self.schema).parquet(*([self.versions.latest()] if self.exists() else []))
 
-        ``matching`` has the lookup columns and perhaps further keys. Only rows that match one of its
-        rows are returned, and the shelves that cannot hold any are not opened.
-        """
-        paths = self._live_paths(before)
-        if not paths and self.schema is None:
-            raise FileNotFoundError(f"nothing complete has been written to {self.versions.folder}")
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        if self.schema is not None:
-            reader = reader.schema(f"{self.schema}, _version bigint")
-        if matching is None or not paths:
-            rows = reader.parquet(*paths)
-        else:
-            rows = reader.parquet(*paths[:-1], *self._shelves_for(matching, paths[-1]))
-        columns = [name for name in rows.columns if name != "_version"]
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if self.keys and len(paths) > 1:
-            values = F.struct(*(name for name in columns if name not in self.keys))
-            rows = rows.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_newest"))
-            rows = rows.select(*self.keys, "_newest.*")
-        return rows.select(*columns)
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored table."""
-        self._write(rows, version, full=True)
+        with self.versions.new_version() as path:
+            _write(rows, path, partition_by)
         return self.read()
 
-    def add(self, rows: DataFrame, version: int | None = None) -> None:
-        """Append ``rows``, or upsert them if the table has keys. As a rule only the new rows are written."""
-        live = len(self._live_paths(version))
-        if live >= MERGED_VERSIONS:
-            kept = self.read(version).join(rows, self.keys, "left_anti") if self.keys else self.read(version)
-            self._write(rows.unionByName(kept, allowMissingColumns=True), version, full=True)
-        else:
-            self._write(rows, version, full=False)
-
-    def add_missing(self, rows: DataFrame, version: int | None = None, *, within: Column | str = "true") -> None:
-        """Append those of ``rows`` that the table does not have yet, each once.
-
-        The table is first narrowed to the rows in question, so a small addition does not shuffle it.
-        ``within`` is a condition that all ``rows`` meet; like a lookup, it lets the scan skip files.
-        """
-        with temporary_tables(self.spark):
-            missing = rows.distinct()
-            if self._live_paths(version):
-                given = materialize(missing)
-                stored = self.read(version, given.select(*self.lookup) if self.lookup else None)
-                missing = given.subtract(stored.where(within).select(*rows.columns).intersect(given))
-            self.add(missing, version)
-
-    def _write(self, rows: DataFrame, version: int | None, *, full: bool) -> None:
-        next_number = self.versions.next_number()
-        number = next_number if version is None else version
-        if number >= next_number:
-            with self.versions.new_version(number, full=full) as path:
-                numbered = rows.withColumn("_version", F.lit(number).cast("bigint")) if self.keys else rows
-                if self.lookup and (full or next_number == 0):
-                    self._write_shelves(numbered, path)
-                else:
-                    numbered.write.parquet(path)
-
-    def _write_shelves(self, rows: DataFrame, path: str) -> None:
-        with temporary_tables(self.spark):
-            rows = materialize(rows)
-            count = math.ceil(sum(filesystem.file_size(self.spark, uri) for uri in rows.inputFiles()) / SHELF_BYTES)
-            if count > 1:
-                shelved = rows.withColumn("shelf", self._shelf(count)).hint("rebalance", "shelf")
-                shelved.write.partitionBy("shelf").parquet(path)
-            else:
-                rows.write.parquet(path)
-
-    def _shelves_for(self, matching: DataFrame, path: str) -> list[str]:
-        """The subfolders of a version that may hold the ``matching`` rows, or the version itself if it has none."""
-        names = {name for name in filesystem.list_names(self.spark, path) if name.startswith("shelf=")}
-        if not names:
-            return [path]
-        wanted = matching.select(self._shelf(int(min(names).rpartition("-")[2]))).distinct().collect()
-        return [f"{path}/{name}" for (shelf,) in wanted if (name := f"shelf={shelf}") in names]
-
-    def _shelf(self, count: int) -> Column:
-        return F.format_string(f"%d-of-{count}", F.pmod(F.xxhash64(*self.lookup), count))
-
-    def _live_paths(self, before: int | None) -> list[str]:
-        paths = []
-        for version in self.versions.newest_first():
-            if before is None or version.number < before:
-                paths.append(version.path)
-                if version.full:
-                    break
-        return paths
+
+class BatchOutput:
+    """What the batches of a stream have written: Parquet partitioned by ``batch``, whose names rise in order."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | None = None, partition_by: Sequence[str] = ()
+    ) -> None:
+        self.spark = spark
+        self.batches = VersionedFolder(spark, folder, "batch=")
+        self.schema = schema
+        self.partition_by = partition_by
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows of a batch, unless it is being replayed and has written them already."""
+        if batch_id >= self.batches.next_number():
+            with self.batches.new_version(batch_id) as path:
+                _write(rows, path, self.partition_by)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all complete batches, or of those ``before`` one. With a ``schema``, there need not be any."""
+        paths = [batch.path for batch in self.batches.newest_first() if before is None or batch.number < before]
+        if not paths and self.schema is None:
+            raise FileNotFoundError(f"nothing complete has been written to {self.batches.folder}")
+        reader = self.spark.read.schema(f"{self.schema}, batch string") if self.schema else self.spark.read
+        return reader.option("basePath", self.batches.folder).parquet(*paths) if paths else reader.parquet()
 
 
 def store_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as the new content of the table in ``folder``, and return the stored table."""
     return StoredTable(rows.sparkSession, folder).replace(rows)
+
+
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.parquet(path)

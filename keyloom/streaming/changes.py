@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators.changes import STATE_SCHEMA, deciding_states, triple_states, unusable_changes
+from keyloom.operators.changes import STATE_SCHEMA, triple_states, unusable_changes
 from keyloom.operators.discovery import check_threshold, discover
 from keyloom.operators.values import TRIPLE, VALUE
 from keyloom.scratch import materialize
 from keyloom.sources.reports import read_key_report, write_key_report
 from keyloom.sources.store import VersionedFolder
-from keyloom.streaming.index import GraphIndex
-from keyloom.streaming.job import StreamJob
+from keyloom.streaming.graph import ChangingGraph
+from keyloom.streaming.job import StreamJob, latest
 
 
 class TripleStates(StreamJob):
@@ -20,22 +20,25 @@ class TripleStates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.states = self._table("states", STATE_SCHEMA, TRIPLE)
-        self.quarantine = self._table("quarantine")
+        self.states = self._output("states", STATE_SCHEMA)
+        self.quarantine = self._output("quarantine")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = materialize(triple_states(batch))
-        updates = materialize(deciding_states(incoming, self.states.read(batch_id, incoming.select(*TRIPLE))))
-        self.quarantine.add_missing(unusable_changes(batch), batch_id)
-        self.states.add(updates, batch_id)
-        self.follow(updates, batch_id)
+    def track(self, stream: DataFrame) -> DataFrame:
+        refused = unusable_changes(stream).select(F.struct("*").alias("refused"))
+        return triple_states(stream).unionByName(refused, allowMissingColumns=True)
+
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        states = updates.where("refused IS NULL").drop("refused")
+        self.quarantine.append(updates.where("refused IS NOT NULL").select("refused.*"), batch_id)
+        self.states.append(states, batch_id)
+        self.follow(states, batch_id)
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
-        """Act on the states that a batch has decided."""
+        """Act on the states of the triples that a batch has named."""
 
     def result(self) -> DataFrame:
         """Per changed triple, whether it is ``present``, and the change that decided so."""
-        return self.states.read()
+        return latest(self.states.read(), TRIPLE)
 
 
 class ValueGroupSizes(TripleStates):
@@ -47,14 +50,17 @@ class ValueGroupSizes(TripleStates):
 
     def __init__(self, graph: DataFrame, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
-        self.index = GraphIndex(graph, f"{folder}/index")
+        self.graph = ChangingGraph(graph, f"{folder}/graph")
+        self.sizes = self._output("sizes", "predicate string, object string, size_before bigint, size_after bigint")
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
-        self.index.apply(updates, batch_id)
+        self.graph.apply(updates, batch_id)
+        named = updates.select(*VALUE).distinct()
+        self.sizes.append(named.join(self.graph.sizes(named), list(VALUE), "left").fillna(0), batch_id)
 
     def result(self) -> DataFrame:
         """Each named value's ``size_before`` the feed and ``size_after`` its changes so far."""
-        return self.index.sizes.read().where("changed").drop("changed")
+        return latest(self.sizes.read(), VALUE)
 
 
 class LiveKeyReport(TripleStates):
@@ -67,43 +73,35 @@ class LiveKeyReport(TripleStates):
     def __init__(self, graph: DataFrame, n: int, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
         check_threshold(n)
-        self.graph = graph
+        self.first_graph = graph
         self.n = n
-        self.index = GraphIndex(graph, f"{folder}/index")
-        self.predicates = self._table("predicates", "predicate string, triples bigint")
+        self.graph = ChangingGraph(graph, f"{folder}/graph")
         self.reports = VersionedFolder(self.spark, f"{folder}/report")
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
-        flips = self.index.apply(updates, batch_id)
-        before, after = self._count_predicates(flips, batch_id)
+        flips = self.graph.apply(updates, batch_id)
         published = self.reports.next_number()
         if published > batch_id:
             return
-        came_or_went = before.union(after).groupBy("predicate").count().where("count = 1")
-        if published and self._shared_values(flips).isEmpty() and came_or_went.isEmpty():
+        if published and not self._may_change_report(flips):
             report = self.result()
         else:
-            current = materialize(self.index.facts.read().where("present").select(*TRIPLE))
-            report = discover(current, self.n, universe=after.select("predicate")).report()
+            report = discover(materialize(self.graph.facts().where("present").select(*TRIPLE)), self.n).report()
         write_key_report(report, self.reports.folder, self.n, text=False, version=batch_id)
 
-    def _count_predicates(self, flips: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The predicates before and after a batch."""
-        if not self.predicates.exists():
-            self.predicates.replace(self.index.facts.read(1).groupBy("predicate").agg(F.count("*").alias("triples")), 0)
-        before = self.predicates.read(batch_id + 1)
-        counts = before.union(flips.select("predicate", "step"))
-        after = counts.groupBy("predicate").agg(F.sum("triples").alias("triples"))
-        return before, self.predicates.replace(after.where("triples > 0"), batch_id + 1)
-
-    def _shared_values(self, flips: DataFrame) -> DataFrame:
-        """The changed values that ``n`` subjects held before the batch or hold after it."""
-        steps = flips.groupBy(*VALUE).agg(F.sum("step").alias("step"))
-        sizes = self.index.sizes.read(matching=flips.select(*VALUE)).join(steps, list(VALUE))
-        return sizes.where(F.expr("greatest(size_after, size_after - step)") >= self.n)
+    def _may_change_report(self, flips: DataFrame) -> bool:
+        """Whether a changed value has or had ``n`` holders, or a changed predicate has or had none."""
+
+        def changed(*keys: str) -> DataFrame:
+            steps = flips.groupBy(*keys).agg(F.sum("step").alias("step"))
+            sizes = self.graph.sizes(flips.select(*keys)).groupBy(*keys).agg(F.sum("size_after").alias("size"))
+            return sizes.join(steps, list(keys))
+
+        shared = changed(*VALUE).where(F.expr("greatest(size, size - step)") >= self.n)
+        return not (shared.isEmpty() and changed("predicate").where("size IN (0, step)").isEmpty())
 
     def result(self) -> DataFrame:
         """The latest report; before any change has arrived, that of the graph itself."""
         if self.reports.next_number() == 0:
-            return discover(self.graph, self.n).report()
+            return discover(self.first_graph, self.n).report()
         return read_key_report(self.spark, self.reports.folder)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyloom.operators.values import TRIPLE, TRIPLE_SCHEMA, stated_triples
+from keyloom.operators.values import TRIPLE_SCHEMA, stated_triples
 from keyloom.sources.ntriples import parse_ntriples
 from keyloom.streaming.job import StreamJob
 
@@ -18,14 +19,18 @@ class NTriplesIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, *, in_parts: bool = False) -> None:
         super().__init__(spark, folder)
         self.in_parts = in_parts
-        self.triples = self._table("triples", f"dataset string, {TRIPLE_SCHEMA}", lookup=TRIPLE)
-        self.quarantine = self._table("quarantine")
+        self.triples = self._output("triples", f"dataset string, {TRIPLE_SCHEMA}")
+        self.quarantine = self._output("quarantine")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_ntriples(batch.fillna({"dataset": ""}), drop_malformed=True)
-        self.quarantine.add(parsed.rejected, batch_id)
-        self.triples.add_missing(stated_triples(parsed.graph(in_parts=self.in_parts), ["dataset"]), batch_id)
+    def track(self, stream: DataFrame) -> DataFrame:
+        parsed = parse_ntriples(stream.fillna({"dataset": ""}), drop_malformed=True)
+        new_triples = stated_triples(parsed.graph(in_parts=self.in_parts), ["dataset"]).dropDuplicates()
+        return new_triples.unionByName(parsed.rejected.select(F.struct("*").alias("refused")), allowMissingColumns=True)
+
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        self.quarantine.append(updates.where("refused IS NOT NULL").select("refused.*"), batch_id)
+        self.triples.append(updates.where("refused IS NULL").drop("refused"), batch_id)
 
     def result(self) -> DataFrame:
         """The distinct triples of each dataset."""
-        return self.triples.read()
+        return self.triples.read().drop("batch")

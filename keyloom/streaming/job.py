@@ -6,18 +6,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.scratch import materialize, temporary_tables
-from keyloom.sources.store import StoredTable
+from keyloom.sources.store import BatchOutput
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint and its tables in ``folder``.
+    """A job that keeps its checkpoint and its outputs in ``folder``.
 
-    Input may be any amount late and must never be dropped, so no watermark could bound a state
-    store. The state lives in tables instead. Each table is written at most once per batch, and a
-    batch reads them as they were before it, so a restart at any point loses and doubles nothing.
+    Spark's stateful operators hold the state of each key. Input may be any amount late and must never be
+    dropped, so they have no watermark. Each batch appends the states that it has changed, and what follows
+    from them, to each output at most once, so a restart at any point loses and doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -25,8 +26,12 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch into the tables."""
+    def track(self, stream: DataFrame) -> DataFrame:
+        """Apply the job's stateful operators to its input."""
+
+    @abstractmethod
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        """Write the outputs for the rows of ``track`` that one batch has added or changed."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -34,7 +39,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or restart the job, with the options of ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.track(stream).writeStream.outputMode("update")
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._run_batch).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -45,7 +51,11 @@ class StreamJob(ABC):
         with temporary_tables(self.spark):
             self.process(materialize(batch, self.spark), batch_id)
 
-    def _table(
-        self, name: str, schema: str | None = None, keys: Sequence[str] = (), lookup: Sequence[str] = ()
-    ) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys, lookup)
+    def _output(self, name: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> BatchOutput:
+        return BatchOutput(self.spark, f"{self.folder}/{name}", schema, partition_by)
+
+
+def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows of an output, that of the last ``batch`` for each key."""
+    values = F.struct(*(name for name in rows.columns if name not in (*keys, "batch")))
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch").alias("latest")).select(*keys, "latest.*")

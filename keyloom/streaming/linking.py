@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.linking import count_matches
 from keyloom.operators.values import TRIPLE_SCHEMA, VALUE, select_properties, stated_triples
-from keyloom.scratch import materialize
-from keyloom.streaming.index import GraphIndex
-from keyloom.streaming.job import StreamJob
+from keyloom.scratch import lookup_table, materialize
+from keyloom.streaming.graph import ChangingGraph
+from keyloom.streaming.job import StreamJob, latest
 
 MATCH_SCHEMA = "partner_subject string, matches bigint, first_match string"
 
@@ -18,32 +18,34 @@ class LinkArrivals(StreamJob):
     """Keeps, for each subject of a stream of triples, its matches in ``graph`` under ``keys``.
 
     A subject's triples may be spread over batches, so those that a key needs are stored, and the
-    subject is matched again with all of them whenever more arrive. The graph is indexed once. A batch
-    reads only the holders of each subject's rarest values for each key.
+    subject is matched again with all of them whenever more arrive. A batch compares it only with
+    the holders of its rarest values for each key.
     """
 
     def __init__(self, graph: DataFrame, keys: DataFrame, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
         self.keys = keys
-        self.index = GraphIndex(select_properties(graph, keys), f"{folder}/index", with_holders=True)
-        self.facts = self._table("facts", TRIPLE_SCHEMA, lookup=["subject"])
-        self.matches = self._table("matches", MATCH_SCHEMA, ["partner_subject"])
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.facts.add(select_properties(batch, self.keys), batch_id)
-        arrived = materialize(stated_triples(batch).select("subject").distinct())
-        theirs = materialize(self.facts.read(matching=arrived).distinct())
+        self.graph = ChangingGraph(select_properties(graph, keys), f"{folder}/graph")
+        self.facts = self._output("facts", TRIPLE_SCHEMA)
+        self.matches = self._output("matches", MATCH_SCHEMA)
+
+    def track(self, stream: DataFrame) -> DataFrame:
+        return stated_triples(stream).dropDuplicates()
+
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        self.facts.append(select_properties(updates, self.keys), batch_id)
+        arrived = lookup_table(updates.select("subject").distinct())
+        theirs = materialize(self.facts.read().join(arrived, "subject", "left_semi").drop("batch"))
         matches = count_matches(self._possible_matches(theirs), theirs, self.keys)
-        rows = arrived.toDF("partner_subject").join(matches, "partner_subject", "left")
-        self.matches.add(rows.fillna({"matches": 0}), batch_id)
+        rows = updates.selectExpr("subject AS partner_subject").distinct().join(matches, "partner_subject", "left")
+        self.matches.append(rows.fillna({"matches": 0}), batch_id)
 
     def _possible_matches(self, theirs: DataFrame) -> DataFrame:
         """A part of the graph that has every match of these subjects."""
-        self.index.build()
         keys = self.keys.select("properties", F.explode("properties").alias("predicate")).distinct()
         options = theirs.join(keys, "predicate").selectExpr("struct(subject, properties) AS question", *VALUE)
-        return self.index.facts_of_holders(self.index.rarest_values(options), theirs.select(*VALUE))
+        return materialize(self.graph.facts_of_holders(self.graph.rarest_values(options), theirs.select(*VALUE)))
 
     def result(self) -> DataFrame:
         """Each ``partner_subject`` seen so far, with its number of ``matches`` and the ``first_match``."""
-        return self.matches.read()
+        return latest(self.matches.read(), ["partner_subject"])

@@ -7,23 +7,24 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.choices import CHOICE, value_choices
 from keyloom.operators.declared import usable_declarations
-from keyloom.operators.values import TRIPLE_SCHEMA, VALUE, select_properties, stated_triples
+from keyloom.operators.values import VALUE, select_properties, stated_triples
 from keyloom.scratch import lookup_table, materialize
 from keyloom.streaming.changes import TripleStates
-from keyloom.streaming.index import GraphIndex
-from keyloom.streaming.job import StreamJob
+from keyloom.streaming.graph import ChangingGraph
+from keyloom.streaming.job import StreamJob, latest
 
 VIOLATION_SCHEMA = "key_id bigint, first string, objects array<string>, size_before bigint, size_after bigint"
 VIOLATION = ("key_id", "first", "objects")
 # Appended to a predicate to stand for those of its values whose holders have all been fetched.
 FETCHED = "\nfetched"
 SECONDS_PER_DAY = 86_400
+DAY = ("change_day", "predicate")
 
 
 class KeyViolations(TripleStates):
     """Keeps the open violations: groups larger than both their key allows and they were in ``graph``.
 
-    For a key of one property, the index has the sizes. For any other, a changed triple can only
+    For a key of one property, the sizes of its values answer. For any other, a changed triple can only
     affect choices of its own object and its subject's other values. Their holders are found through
     the rarest of those, so a value that very many subjects share is not counted again.
     """
@@ -31,19 +32,19 @@ class KeyViolations(TripleStates):
     def __init__(self, graph: DataFrame, declared: DataFrame, folder: str) -> None:
         super().__init__(graph.sparkSession, folder)
         self.keys = usable_declarations(declared).select("key_id", "properties", "max_group")
-        self.index = GraphIndex(select_properties(graph, self.keys), f"{folder}/index", with_holders=True)
-        self.violations = self._table("violations", VIOLATION_SCHEMA, VIOLATION, ["key_id", "first"])
+        self.graph = ChangingGraph(select_properties(graph, self.keys), f"{folder}/graph")
+        self.violations = self._output("violations", VIOLATION_SCHEMA)
 
     def follow(self, updates: DataFrame, batch_id: int) -> None:
         keys = lookup_table(self.keys.withColumn("predicate", F.explode("properties")))
-        flips = self.index.apply(updates.join(keys, "predicate", "left_semi"), batch_id)
-        held = self.index.facts.read(matching=flips.select("subject")).where("present")
+        flips = self.graph.apply(updates.join(keys, "predicate", "left_semi"), batch_id)
+        held = self.graph.facts(flips.select("subject")).where("present")
         held = materialize(stated_triples(held).union(stated_triples(flips)).distinct())
         values = lookup_table(held.select(*VALUE).distinct())
         anchors = self._anchors(flips.join(keys, "predicate"), held)
 
         single = anchors.where("size(properties) = 1").withColumn("objects", F.array("object"))
-        counted = single.join(self.index.sizes.read(matching=single.select(*VALUE)), list(VALUE))
+        counted = single.join(self.graph.sizes(single.select(*VALUE)), list(VALUE))
         found = materialize(
             counted.unionByName(self._recount(anchors.where("size(properties) > 1"), values), allowMissingColumns=True)
             .where("size_after > size_before AND size_after > max_group")
@@ -51,7 +52,7 @@ class KeyViolations(TripleStates):
             .distinct()
         )
         withdrawn = self._recounted_violations(keys, anchors, values, batch_id).subtract(found.select(*VIOLATION))
-        self.violations.add(found.unionByName(withdrawn, allowMissingColumns=True), batch_id)
+        self.violations.append(found.unionByName(withdrawn, allowMissingColumns=True), batch_id)
 
     def _anchors(self, changes: DataFrame, held: DataFrame) -> DataFrame:
         """Per key, values of which every choice that the ``changes`` affect has at least one."""
@@ -64,12 +65,12 @@ class KeyViolations(TripleStates):
             .join(held, "subject")
             .where("predicate != question.changed AND array_contains(question.properties, predicate)")
         )
-        rarest = self.index.rarest_values(changes.unionByName(other_values.drop("subject")))
+        rarest = self.graph.rarest_values(changes.unionByName(other_values.drop("subject")))
         return materialize(rarest.select("question.*", *VALUE).drop("subject", "changed").distinct())
 
     def _recount(self, anchors: DataFrame, values: DataFrame) -> DataFrame:
         """The sizes of the choices that consist of ``values`` and include an anchor of their key."""
-        facts = materialize(self.index.facts_of_holders(anchors, values))
+        facts = materialize(self.graph.facts_of_holders(anchors, values))
         mark = F.concat("predicate", F.lit(FETCHED))
         fetched = facts.join(anchors, list(VALUE), "left_semi").withColumn("predicate", mark)
         moments = "explode(filter(array(false, true), now -> if(now, present, at_start))) AS now"
@@ -89,7 +90,7 @@ class KeyViolations(TripleStates):
         firsts = keys.where("predicate = properties[0]").drop("max_group")
         wanted = firsts.join(values, "predicate").selectExpr("key_id", "object AS first")
         return (
-            self.violations.read(batch_id, wanted)
+            latest(self.violations.read(batch_id).join(wanted, wanted.columns, "left_semi"), VIOLATION)
             .where("size_after IS NOT NULL")
             .join(firsts.drop("predicate"), "key_id")
             .selectExpr(*VIOLATION, "inline(arrays_zip(properties, objects)) AS (predicate, object)")
@@ -103,7 +104,7 @@ class KeyViolations(TripleStates):
 
     def result(self) -> DataFrame:
         """The open violations. Those that later changes resolved are gone."""
-        return self.violations.read().where("size_after IS NOT NULL").drop("first")
+        return latest(self.violations.read(), VIOLATION).where("size_after IS NOT NULL").drop("first")
 
 
 class DailyCollisions(StreamJob):
@@ -114,33 +115,33 @@ class DailyCollisions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.adds = self._table("adds", f"change_day date, {TRIPLE_SCHEMA}", lookup=["change_day", "predicate"])
-        self.days = self._table(
-            "days",
-            "change_day date, predicate string, added bigint, shared_values bigint, largest_group bigint",
-            ["change_day", "predicate"],
-        )
+        day = "change_day date, predicate string"
+        self.adds = self._output("adds", f"{day}, object string, holders bigint", ["change_day"])
+        self.days = self._output("days", f"{day}, added bigint, shared_values bigint, largest_group bigint")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def track(self, stream: DataFrame) -> DataFrame:
         utc_day = F.expr(f"date_from_unix_date(int(floor(unix_seconds(changed_at) / {SECONDS_PER_DAY})))")
-        adds = stated_triples(batch.where("op = 'add'").withColumn("change_day", utc_day), ["change_day"])
-        touched = materialize(adds.select(*self.days.keys).distinct())
-        on_those_days = F.col("change_day").between(*touched.agg(F.min("change_day"), F.max("change_day")).first())
-        self.adds.add_missing(adds, batch_id, within=on_those_days)
+        adds = stated_triples(stream.where("op = 'add'").withColumn("change_day", utc_day), ["change_day"])
+        return adds.dropDuplicates().groupBy(*DAY, "object").agg(F.count("*").alias("holders"))
+
+    def process(self, updates: DataFrame, batch_id: int) -> None:
+        self.adds.append(updates, batch_id)
+        days = [day for (day,) in updates.select("change_day").distinct().collect()]
         revised = (
-            self.adds.read(matching=touched)
-            .where(on_those_days)
-            .groupBy("change_day", *VALUE)
-            .count()
-            .groupBy(*self.days.keys)
+            self.adds.read()
+            .where(F.col("change_day").isin(days))
+            .join(lookup_table(updates.select(*DAY).distinct()), list(DAY), "left_semi")
+            .groupBy(*DAY, "object")
+            .agg(F.max("holders").alias("holders"))
+            .groupBy(*DAY)
             .agg(
-                F.expr("sum(count) AS added"),
-                F.expr("count_if(count > 1) AS shared_values"),
-                F.expr("max(count) AS largest_group"),
+                F.expr("sum(holders) AS added"),
+                F.expr("count_if(holders > 1) AS shared_values"),
+                F.expr("max(holders) AS largest_group"),
             )
         )
-        self.days.add(revised, batch_id)
+        self.days.append(revised, batch_id)
 
     def result(self) -> DataFrame:
         """Per day and predicate, the triples ``added``, the ``shared_values`` and the ``largest_group``."""
-        return self.days.read()
+        return latest(self.days.read(), DAY)

@@ -9,43 +9,22 @@ from pyspark.errors import SparkRuntimeException
 from keyloom import filesystem, scratch
 from keyloom.scratch import broadcast_if_small, materialize, release, shared_folder, temporary_tables
 from keyloom.sources import store
-from keyloom.sources.store import StoredTable
+from keyloom.sources.store import BatchOutput, StoredTable
 from tests.helpers import bag, rows
 
 COUNTS = "name string, amount int"
 
 
-def test_upserts_survive_replays_and_compaction(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MERGED_VERSIONS", 2)
-    table = StoredTable(spark, str(tmp_path), COUNTS, ["name"])
-    assert table.read().isEmpty()
-    for version, batch in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3), ("a", None)], [("b", 4)]]):
-        table.add(frame(batch, COUNTS), version)
-        table.add(frame([("replayed", 0)], COUNTS), version)
-    assert [version.full for version in table.versions.newest_first()] == [False, True, False, False]
-    assert rows(table.read()) == bag([("a", None), ("b", 4), ("c", 3)])
-    assert rows(table.read(before=2)) == bag([("a", 2), ("b", 1)])
-    assert rows(table.read(matching=frame([["b"]], "name string"))) == bag([("b", 4)])
-
-
-def test_appended_tables_are_compacted_too(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MERGED_VERSIONS", 2)
-    table = StoredTable(spark, str(tmp_path))
-    for amount in range(4):
-        table.add_missing(frame([("a", 0), ("a", amount), (None, None)], COUNTS))
-    assert [version.full for version in table.versions.newest_first()] == [False, True, False, False]
-    assert rows(table.read()) == bag([(None, None), *(("a", amount) for amount in range(4))])
-
-
-def test_a_lookup_opens_only_the_shelves_that_it_needs(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "SHELF_BYTES", 2000)
-    table = StoredTable(spark, str(tmp_path), COUNTS, ["name"])
-    table.add(spark.range(5000).selectExpr("string(id) AS name", "int(id) AS amount"))
-    table.add(frame([("7", -7)], COUNTS))
-    found = table.read(matching=frame([["7"], ["8"], ["absent"]], "name string"))
-    assert rows(found) == bag([("7", -7), ("8", 8)])
-    assert len(found.inputFiles()) <= 5 < len(table.read().inputFiles()) / 3
-    assert table.read().count() == 5000
+def test_a_batch_is_appended_once_however_often_it_fails_or_is_replayed(spark, frame, tmp_path):
+    output = BatchOutput(spark, str(tmp_path), COUNTS, ["name"])
+    assert output.read().isEmpty()
+    for batch_id, batch in enumerate([[("a", 1), ("b", 1)], [], [("a", 2)]]):
+        with pytest.raises(SparkRuntimeException):
+            output.append(spark.range(9).selectExpr("'c' AS name", "int(raise_error('lost')) AS amount"), batch_id)
+        output.append(frame(batch, COUNTS), batch_id)
+        output.append(frame([("replayed", 0)], COUNTS), batch_id)
+    assert rows(output.read(), "name", "amount") == bag([("a", 1), ("b", 1), ("a", 2)])
+    assert rows(output.read(before=2), "name", "amount") == bag([("a", 1), ("b", 1)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, frame, tmp_path):
@@ -69,11 +48,12 @@ def test_scratch_tables_live_in_the_shared_folder_until_released(spark):
     assert [filesystem.exists(spark, path) for path in files] == [True, False, False]
 
 
-def test_only_a_small_table_is_broadcast(spark, tmp_path, monkeypatch):
+def test_only_a_small_table_is_broadcast(spark, tmp_path, monkeypatch, capsys):
     table = store.store_table(spark.range(1000), f"{tmp_path}/odd name %20")
-    assert broadcast_if_small(table) is not table
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 100)
-    assert broadcast_if_small(table) is table
+    for limit, join in ((scratch.BROADCAST_BYTES, "BroadcastHashJoin"), (100, "SortMergeJoin")):
+        monkeypatch.setattr(scratch, "BROADCAST_BYTES", limit)
+        spark.range(10**9).join(broadcast_if_small(table), "id").explain()
+        assert join in capsys.readouterr().out
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -1,5 +1,6 @@
 """Streaming jobs against batch answers, with late rows, repeats, restarts and a crash."""
 
+import zlib
 from collections import Counter
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from keyloom.operators.declared import linking_keys
 from keyloom.operators.families import literal_family
 from keyloom.sources.ntriples import stream_lines
-from keyloom.sources.store import StoredTable
+from keyloom.sources.store import BatchOutput
 from keyloom.streaming.changes import LiveKeyReport, TripleStates, ValueGroupSizes
+from keyloom.streaming.graph import ChangingGraph
 from keyloom.streaming.ingest import NTriplesIngest
 from keyloom.streaming.linking import LinkArrivals
 from keyloom.streaming.monitors import DailyCollisions, KeyViolations
@@ -31,9 +33,9 @@ def crash_once(monkeypatch):
             if self is table:
                 raise OSError("made-up crash")
 
-        write = StoredTable._write
+        write = BatchOutput.append
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(StoredTable, "_write", write_then_die)
+            patch.setattr(BatchOutput, "append", write_then_die)
             job.catch_up(stream)
 
     return crash
@@ -117,10 +119,10 @@ def test_a_batch_writes_no_more_for_subjects_that_only_share_a_hot_value(spark,
     def batch(number):
         facts = [(f"new{number}", "code", str(number)), (f"new{number}", "type", "Thing")][: 2 - (kind == "report")]
         changes = [(number, FEED[0][1], "add", *fact) for fact in facts]
-        return frame(facts) if kind == "links" else frame(changes, CHANGES)
+        return job.track(frame(facts) if kind == "links" else frame(changes, CHANGES))
 
     job.process(batch(0), 0)
-    # The graph has been indexed, so spoiling its files must not matter any more.
+    # The graph has been saved, so spoiling its files must not matter any more.
     for file in tmp_path.glob("graph/*.parquet"):
         file.write_text("not Parquet")
     with written_rows() as counts:
@@ -129,6 +131,24 @@ def test_a_batch_writes_no_more_for_subjects_that_only_share_a_hot_value(spark,
     assert job.result().count() == {"sizes": 3, "violations": 3, "links": 2, "report": 2}[kind]
 
 
+def test_spark_holds_the_state_of_each_triple(spark, frame, tmp_path):
+    frame(FEED, CHANGES).write.parquet(f"{tmp_path}/landing")
+    stream = spark.readStream.schema(CHANGES).parquet(f"{tmp_path}/landing")
+    query = TripleStates(spark, f"{tmp_path}/job").start(stream, availableNow=True)
+    query.awaitTermination()
+    assert len(brute_force.states(FEED)) in {operator.numRowsTotal for operator in query.lastProgress.stateOperators}
+
+
+def test_spark_prunes_the_predicates_that_a_batch_does_not_name(frame, tmp_path):
+    graph = ChangingGraph(frame(GRAPH), str(tmp_path))
+    assert graph.facts().count() == len({triple for triple in GRAPH if triple[2] is not None})
+    for file in tmp_path.glob("start/*/*/*.parquet"):
+        if file.parent.name != f"predicate_crc={zlib.crc32(b'a')}":
+            file.write_text("not Parquet")
+    wanted = {triple for triple in GRAPH if triple[1] == "a"}
+    assert rows(graph.facts(frame(wanted))) == bag((*triple, True, True) for triple in wanted)
+
+
 def test_late_rows_revise_their_own_day(spark, replay, tmp_path):
     job = DailyCollisions(spark, f"{tmp_path}/job")
     only_deletes = [change for change in FEED if change[2] == "delete"]
