@@ -3,6 +3,10 @@
 Subjects share a value by accident when one thing was entered several times. They share it truly
 when they are different things, like people with one birthday. Group sizes cannot tell the two apart,
 but the other properties can: the entries of one thing agree on most of them, far beyond chance.
+
+Properties may depend on each other, though. Neighbours share a postcode, and hence a town. A property is
+*descriptive* if most of its groups differ on some other one, as those of a postcode do on the street. What most
+of its groups agree on then follows from it, and is no further evidence.
 """
 
 from __future__ import annotations
@@ -12,10 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.sets import sorted_set
 from keyloom.operators.grouping import one_group_per_member_set, salted_join
 from keyloom.operators.values import collision_graph, stated_triples
 from keyloom.scratch import lookup_table, materialize, stores_result
 
+# Groups that agree alike are accidents together only if they are this many times more than chance would give.
+MIN_EXCESS = 4
+
 
 @stores_result
 def suggest_threshold(
@@ -24,13 +32,14 @@ def suggest_threshold(
     """Per graph, the smallest threshold ``n`` that tolerates the share ``coverage`` of its accidents.
 
     An accident is the set of holders of a shared value, if they agree on most of their properties so
-    closely that chance would produce fewer than ``false_alarms`` such sets in the graph. Without any,
-    ``n`` is 2. The evidence comes along: the graph's ``shared_groups``, counting groups with the same
-    members once, the ``accidents`` among them, and the ``tolerated_groups`` that are smaller than ``n``.
+    closely that chance would produce fewer than ``false_alarms`` such sets in the graph, or would that
+    rarely produce as many as agree in this way. Without any, ``n`` is 2. The evidence comes along: the
+    graph's ``shared_groups``, counting groups with the same members once, the ``accidents`` among them,
+    and the ``tolerated_groups`` that are smaller than ``n``.
     """
     # With a constant column, a single graph is joined to its totals like any other.
     triples, graph = stated_triples(triples, by).withColumn("whole", F.lit(0)), ["whole", *by]
-    subjects = materialize(triples.groupBy(*graph, "subject").agg(F.count_distinct("predicate").alias("properties")))
+    subjects = materialize(triples.groupBy(*graph, "subject").agg(sorted_set("predicate").alias("properties")))
     shared = materialize(collision_graph(triples, by=graph))
     groups = materialize(one_group_per_member_set(shared, graph, "group"))
     totals = lookup_table(
@@ -38,15 +47,11 @@ def suggest_threshold(
         .agg(F.count("*").alias("subjects"))
         .join(groups.groupBy(*graph).agg(F.count("*").alias("shared_groups")), graph, "left")
     )
-    # The group's own value made it a group, so it is no evidence.
-    log_chance = F.expr("(size - 1) * (log_partners - ln(size - 1) - (agreed - 1) * ln(subjects - 1))")
-    is_accident = F.expr("agreed > 1 AND 2 * agreed > properties") & (
-        F.exp(log_chance) * F.col("shared_groups") < false_alarms
-    )
+    agreements = materialize(_agreements(shared, groups, graph).join(subjects, [*graph, "subject"]))
+    weighed = materialize(_chances(agreements, totals, graph))
+    is_accident = (F.col("chance") * F.col("shared_groups") < false_alarms) | F.col("in_excess")
     sizes = (
-        _agreements(shared, groups, graph)
-        .join(subjects, [*graph, "subject"])
-        .join(totals, graph)
+        weighed.join(lookup_table(_excesses(weighed, graph, false_alarms)), [*graph, "own", "conflicts"], "left")
         .groupBy(*graph, "size")
         .agg(F.count("*").alias("groups"), F.count_if(is_accident).alias("accidents"))
         .union(totals.select(*graph, F.lit(1), F.lit(0), F.lit(0)))
@@ -55,11 +60,10 @@ def suggest_threshold(
 
 
 def _agreements(shared: DataFrame, groups: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Per group, on how many properties all members have ``agreed``, and how common those values are.
+    """Per group, each predicate on which all members have ``agreed``, with the ``holders`` of its rarest such value.
 
     A value that all hold is held by the member with the fewest, the group's ``subject``, so only its
     values are counted among the members. No subjects are paired, and a hub's values are not listed.
-    ``log_partners`` sums, over those properties, the logarithm of the other holders of the rarest one.
     """
     member = [*graph, "subject"]
     members = materialize(shared.select("group", "subject").join(groups, "group"))
@@ -83,7 +87,69 @@ def _agreements(shared: DataFrame, groups: DataFrame, graph: Sequence[str]) -> D
         .groupBy(*groups.columns, "narrowest", "predicate")
         .agg(F.min("group_size").alias("holders"))
         .groupBy(*groups.columns, F.col("narrowest").alias("subject"))
-        .agg(F.count("*").alias("agreed"), F.expr("sum(ln(holders - 1)) AS log_partners"))
+        .agg(F.expr("collect_list(struct(holders, predicate)) AS agreed"))
+    )
+
+
+def _dependencies(agreements: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Per ``predicate``, the number of its ``groups`` and, if it is descriptive, the predicates ``implied`` by it."""
+    return (
+        agreements.withColumn("predicate", F.expr("explode(filter(agreed, a -> a.holders = size).predicate)"))
+        .withColumn("other", F.explode("properties"))
+        .groupBy(*graph, "predicate", "other")
+        .agg(F.count("*").alias("tested"), F.expr("count_if(array_contains(agreed.predicate, other)) AS alike"))
+        .groupBy(*graph, "predicate")
+        .agg(
+            F.max("tested").alias("groups"),
+            # One agreeing group is not counted, so that no group explains itself.
+            F.expr(
+                """if(2 * max(tested - alike) > max(tested),
+                    collect_list(if(2 * (alike - 1) > tested, other, NULL)), NULL) AS implied"""
+            ),
+        )
+    )
+
+
+def _chances(agreements: DataFrame, totals: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Per group, its ``own`` predicate, its ``conflicts``, and the ``chance`` of agreements that outnumber them.
+
+    The group's own value made it a group, so it is no evidence. Nor is what a rarer value implies.
+    """
+    telling = """filter(agreed, (later, place) -> place > 0
+        AND exists(slice(agreed, 1, place), rarer -> array_contains(rarer.implied, later.predicate)) IS NOT TRUE)"""
+    chance = "exp((size - 1) * aggregate(telling, 0D, (sum, a) -> sum + ln((a.holders - 1) / (subjects - 1))))"
+    return (
+        agreements.selectExpr(*graph, "group", "size", "size(properties) - size(agreed) AS conflicts", "inline(agreed)")
+        .join(lookup_table(_dependencies(agreements, graph)), [*graph, "predicate"], "left")
+        .withColumn("groups", F.zeroifnull("groups"))
+        .groupBy(*graph, "group", "size", "conflicts")
+        .agg(F.expr("sort_array(collect_list(struct(holders, -groups AS rank, predicate, groups, implied))) AS agreed"))
+        .join(totals, list(graph))
+        .withColumn("telling", F.expr(telling))
+        .selectExpr(
+            *graph,
+            "size",
+            "shared_groups",
+            "struct(agreed[0].predicate, agreed[0].groups) AS own",
+            "conflicts",
+            f"if(size(telling) >= greatest(conflicts, 1), {chance}, NULL) AS chance",
+        )
+    )
+
+
+def _excesses(weighed: DataFrame, graph: Sequence[str], false_alarms: float) -> DataFrame:
+    """Whether the groups of each ``own`` predicate with so many ``conflicts`` are ``in_excess`` of chance.
+
+    With few properties no single agreement is unlikely enough, but their number can be. Its probability is
+    bounded by Chernoff's inequality for a Poisson count.
+    """
+    patterns = F.count("*").over(Window.partitionBy(*graph))
+    risk = F.expr("exp(found - expected + found * ln(greatest(expected, 1E-300) / found))")
+    return (
+        weighed.where("chance IS NOT NULL")
+        .groupBy(*graph, "own", "conflicts")
+        .agg(F.count("*").alias("found"), F.expr("avg(chance * own.groups) AS expected"))
+        .withColumn("in_excess", (F.col("found") >= MIN_EXCESS * F.col("expected")) & (risk * patterns < false_alarms))
     )
 
 

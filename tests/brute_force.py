@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from itertools import combinations, product
-from math import ceil, prod
+from math import ceil, exp, log, prod
 
 
 def descriptions(graph):
@@ -127,7 +127,7 @@ def greedy_cover(graph, key_sets):
 
 def threshold(graph):
     """The suggested n, the distinct sets of subjects that share a value, and the accidents among them."""
-    described, holders, accidents = descriptions(graph), defaultdict(set), []
+    described, holders, profiles, own = descriptions(graph), defaultdict(set), [], defaultdict(list)
     for subject, predicate, value in graph:
         if value is not None:
             holders[predicate, value].add(subject)
@@ -135,11 +135,29 @@ def threshold(graph):
     for group in shared:
         widths = {s: sum(len(holders[p, v]) > 1 for p, held in described[s].items() for v in held) for s in group}
         facts = described[min(sorted(group), key=widths.get)]
-        common = [[len(holders[p, v]) for v in held if group <= holders[p, v]] for p, held in facts.items()]
-        rarest = sorted(min(sizes) for sizes in common if sizes)
-        chance = prod((size - 1) / (len(described) - 1) for size in rarest[1:]) ** (len(group) - 1)
-        if 2 * len(rarest) > len(facts) and chance * len(shared) < 0.05:
-            accidents.append(len(group))
+        common = {p: [len(holders[p, v]) for v in held if group <= holders[p, v]] for p, held in facts.items()}
+        profiles.append((len(group), common))
+        for predicate in (p for p in common if len(group) in common[p]):
+            own[predicate].append(common)
+
+    def outcomes(predicate, other):
+        return [bool(common[other]) for common in own[predicate] if other in common]
+
+    names = universe(graph)
+    descriptive = [p for p in names if any(2 * outcomes(p, q).count(False) > len(own[p]) for q in names)]
+    implied = {(p, q) for p in descriptive for q in names if 2 * (sum(outcomes(p, q)) - 1) > len(outcomes(p, q))}
+    patterns, accidents = defaultdict(list), []
+    for size, common in profiles:
+        order = sorted(filter(common.get, common), key=lambda p: (min(common[p]), -len(own[p]), p))
+        telling = [q for place, q in enumerate(order) if place and implied.isdisjoint(product(order[:place], [q]))]
+        if len(telling) >= max(len(common) - len(order), 1):
+            chance = prod((min(common[q]) - 1) / (len(described) - 1) for q in telling) ** (size - 1)
+            patterns[order[0], len(common) - len(order)].append((size, chance))
+    for (predicate, _), found in patterns.items():
+        count, expected = len(found), sum(chance for _, chance in found) / len(found) * len(own[predicate])
+        risk = exp(count - expected + count * log(max(expected, 1e-300) / count))
+        in_excess = count >= 4 * expected and risk * len(patterns) < 0.05
+        accidents += [size for size, chance in found if in_excess or chance * len(shared) < 0.05]
     return 1 + [1, *sorted(accidents)][ceil(0.99 * len(accidents))], len(shared), len(accidents)
 
 

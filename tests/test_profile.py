@@ -87,6 +87,29 @@ def test_threshold_tolerates_the_planted_entries_at_any_size(frame, either_path)
     assert dict(suggested.select("graph", "n").collect()) == {name: int(name[0]) + 1 for name in graphs}
 
 
+def addresses(count, entries, streets):
+    """Addresses whose postcode implies their town, and that their region. One in twenty was entered several times."""
+    rng, graph = random.Random(count), []
+    for address in range(count):
+        postcode = rng.randrange(count // 8)
+        facts = {"street": rng.randrange(streets * count), "postcode": postcode, "town": postcode // 4}
+        facts |= {"region": postcode // 12} if streets == 5 else {}
+        for entry in range(entries if address % 20 == 0 else 1):
+            graph += [(f"{address}-{entry}", predicate, str(value)) for predicate, value in facts.items()]
+    return graph
+
+
+def test_neighbours_who_share_a_postcode_and_hence_a_town_are_no_duplicates(frame):
+    graphs = {
+        f"{entries} of {count} on {streets} streets each": addresses(count, entries, streets)
+        for entries in (1, 2, 3, 5)
+        for count in (400, 4000)
+        for streets in (5, 1000)
+    }
+    suggested = suggest_threshold(frame(tagged(graphs), GRAPHS), ["graph"])
+    assert dict(suggested.select("graph", "n").collect()) == {name: int(name[0]) + 1 for name in graphs}
+
+
 def test_the_width_of_a_subject_does_not_change_the_threshold(frame):
     graph = people(600, 2)
     widths = {"listed": grouping.RECORD_ROWS, "wide": grouping.RECORD_ROWS + 1}
