@@ -1,61 +1,147 @@
-"""Built-in templates: the titles, one-line notices and identifying sentences of common licences, by SPDX id."""
+"""Built-in templates by SPDX id: the full texts, standard headers and names of common licences.
+
+The long texts are the files in ``license_texts``, as their stewards publish them. A template's first paragraph,
+which is its title or its grant, is what a text must have word for word.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # What a bare reservation of rights is reported as. It gives way to any licence named beside it.
 RESERVED = "LicenseRef-all-rights-reserved"
+# What follows this line in a licence is advice on applying it, and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+# The paragraphs of the short permissive licences.
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including without
+    limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+    Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
+MIT_CONDITION = """The above copyright notice and this permission notice shall be included in all copies or
+    substantial portions of the Software."""
+MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+    NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+    SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+    CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS
+    IN THE SOFTWARE."""
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met:"""
+BSD_CLAUSES = [
+    """Redistributions of source code must retain the above copyright notice, this list of conditions and the
+    following disclaimer.""",
+    """Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+    following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission.""",
+    """All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the copyright holder.""",
+]
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+    IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+    INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+    SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+    ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted"""
+ISC_CONDITION = "provided that the above copyright notice and this permission notice appear in all copies."
+ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+    SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+    ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
+    OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+    WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+UNLICENSE = """This is free and unencumbered software released into the public domain.
+
+    Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+    or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+    copyright interest in the software to the public domain. We make this dedication for the benefit of the public at
+    large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+    relinquishment in perpetuity of all present and future rights to this software under copyright law.
 
-# The names that a licence goes by.
-NAMES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["Apache License, Version 2.0"],
-    "BSD-2-Clause": ["BSD 2-Clause License"],
-    "BSD-3-Clause": ["BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["Creative Commons CC0 1.0 Universal"],
-    "EPL-2.0": ["Eclipse Public License 2.0"],
-    "GPL-2.0": ["GNU General Public License, version 2"],
-    "GPL-3.0": ["GNU General Public License, version 3"],
-    "ISC": ["ISC License"],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
-    "MIT": ["MIT License"],
-    "MPL-2.0": ["Mozilla Public License, version 2.0"],
-    "Unlicense": ["Unlicense"],
+    For more information, please refer to <https://unlicense.org>"""
+SHORT_TEXTS = {
+    "0BSD": [f"{ISC_GRANT}.", ISC_DISCLAIMER],
+    **{f"BSD-{count}-Clause": [BSD_GRANT, *BSD_CLAUSES[:count], BSD_DISCLAIMER] for count in (2, 3, 4)},
+    "ISC": [f"{ISC_GRANT}, {ISC_CONDITION}", ISC_DISCLAIMER],
+    "JSON": [MIT_GRANT, MIT_CONDITION, "The Software shall be used for Good, not Evil.", MIT_DISCLAIMER],
+    "MIT": [MIT_GRANT, MIT_CONDITION, MIT_DISCLAIMER],
+    "Unlicense": [UNLICENSE, MIT_DISCLAIMER],
 }
-# The ways in which a notice names a licence.
-NOTICES = ("{}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
 
-GNU_GRANT = """free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License
-    as published by the Free Software Foundation, either version {} of the License"""
-BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-    that the following conditions are met: Redistributions of source code must retain the above copyright notice"""
-BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
-    endorse or promote products derived from this software without specific prior written permission"""
-# The wording by which a licence's own text or standard header is recognised.
-GRANTS = {
-    "AGPL-3.0": GNU_GRANT.format("Affero General", "3"),
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
-        in compliance with the License""",
-    "BSD-2-Clause": BSD_GRANT,
-    "BSD-3-Clause": f"{BSD_GRANT}. {BSD_THIRD_CLAUSE}",
-    "GPL-2.0": GNU_GRANT.format("General", "2"),
-    "GPL-3.0": GNU_GRANT.format("General", "3"),
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-        hereby granted""",
-    "LGPL-2.1": GNU_GRANT.format("Lesser General", "2.1"),
-    "LGPL-3.0": GNU_GRANT.format("Lesser General", "3"),
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-        associated documentation files (the "Software"), to deal in the Software without restriction""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "Unlicense": "This is free and unencumbered software released into the public domain",
-    RESERVED: "Copyright. All rights reserved",
+# The standard headers of source files.
+APACHE_GRANTS = [
+    "Licensed under the Apache License, Version 2.0",
+    """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE
+    file distributed with this work for additional information regarding copyright ownership. The ASF licenses this
+    file to You under the Apache License, Version 2.0""",
+]
+APACHE_HEADER = """{} (the "License"); you may not use this file except in compliance with the License.
+
+    You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+
+    Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+    an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+    specific language governing permissions and limitations under the License."""
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
+    as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+    version.
+
+    This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+    warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
+
+    You should have received a copy of the {name} along with this program. If not, see <https://www.gnu.org>."""
+MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+    the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+GNU_NAMES = {
+    "AGPL-3.0": "GNU Affero General Public License",
+    **dict.fromkeys(["GPL-1.0", "GPL-2.0", "GPL-3.0"], "GNU General Public License"),
+    "LGPL-2.0": "GNU Library General Public License",
+    **dict.fromkeys(["LGPL-2.1", "LGPL-3.0"], "GNU Lesser General Public License"),
+}
+COMMONS_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+# Names that are followed by the version in their id.
+VERSIONED_NAMES = GNU_NAMES | {
+    "EPL-2.0": "Eclipse Public License",
+    **dict.fromkeys(["GFDL-1.2", "GFDL-1.3"], "GNU Free Documentation License"),
+    **dict.fromkeys(["MPL-1.1", "MPL-2.0"], "Mozilla Public License"),
 }
 
 
 def built_in_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and one of its texts."""
-    notices = [(spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names for notice in NOTICES]
-    return [*notices, *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES), *GRANTS.items()]
+    """Pairs of a licence and one of its texts. Every licence also goes by its id."""
+    templates = [*full_texts(), *standard_headers(), *_names()]
+    return [*templates, *((spdx, spdx) for spdx in dict(templates)), (RESERVED, "All rights reserved")]
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Each licence with its whole text, and once more without its closing advice if it has any."""
+    texts = [(spdx, "\n\n".join(paragraphs)) for spdx, paragraphs in SHORT_TEXTS.items()]
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name):
+        texts.append((file.name.removesuffix(".txt"), file.read_text("utf-8").strip()))
+    return texts + [(spdx, text.partition(END_OF_TERMS)[0]) for spdx, text in texts if END_OF_TERMS in text]
+
+
+def standard_headers() -> list[tuple[str, str]]:
+    """Pairs of a licence and a notice that it asks to be put into source files."""
+    gnu = [(spdx, GNU_HEADER.format(name=name, version=_version(spdx))) for spdx, name in GNU_NAMES.items()]
+    apache = [("Apache-2.0", APACHE_HEADER.format(grant)) for grant in APACHE_GRANTS]
+    return [*apache, *gnu, ("MPL-2.0", MOZILLA_HEADER)]
+
+
+def _names() -> list[tuple[str, str]]:
+    names = [(spdx, f"{name} {_version(spdx)}") for spdx, name in VERSIONED_NAMES.items()]
+    names += [(spdx, f"GNU {spdx}") for spdx in GNU_NAMES]
+    names += [("CC0-1.0", f"{steward}CC0 1.0 Universal") for steward in ("", "Creative Commons ")]
+    for elements in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA"):
+        name = f"Creative Commons {'-'.join(map(COMMONS_ELEMENTS.get, elements.split('-')))} 4.0"
+        names += [(f"CC-{elements}-4.0", name), (f"CC-{elements}-4.0", f"{name} International")]
+    return names
+
+
+def _version(spdx: str) -> str:
+    return spdx.rpartition("-")[2]

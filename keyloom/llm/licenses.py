@@ -1,16 +1,20 @@
 """Find the licence of every file in a collection of repositories.
 
-Passages in legal words, and licence files as a whole, are compared with templates by the cosine of
-sparse TF-IDF vectors, which is a join on their terms. A file that states no licence itself inherits
-that of the licence files in its nearest directory that has any.
+Licence files are compared whole with the templates, by ``license_matching``. So are the *notices* of other files:
+their runs of paragraphs in legal words. Where a notice holds no template, each of its clauses may name a licence.
+A file that states none itself inherits that of the licence files in its nearest directory that has any.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.corpus import documents_of
+from keyloom.llm.license_matching import PARAGRAPH_BREAK, UNRECOGNISED, match_templates, telling_words, text_key
 from keyloom.llm.license_templates import RESERVED, built_in_templates
 from keyloom.scratch import lookup_table, materialize, stores_result
 from keyloom.sources.tables import literal_rows
@@ -18,135 +22,159 @@ from keyloom.sources.tables import literal_rows
 # The usual names of licence files, such as LICENSE, COPYING.txt or LICENSE-MIT.
 LICENSE_FILE = r"(?i)(?:^|/)(?:\w+-)?(?:(?:un)?licen[cs]e|copying)(?:-[\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 # A line with none of these does not open or close a notice.
-LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permission|permitted|redistribut|public domain|commons|cc[ -]by"
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-SENTENCE_BREAK = r"(?<=[.!?]) ++(?!\d)"
-TERM = r"\p{L}++|\d++(?:\.\d++)*+"
-# The SPDX word for a licence that could not be determined.
-UNRECOGNISED = "NOASSERTION"
+LEGAL_STEMS = """licens licenc copyright rights permission permitted redistribut warrant liable liabilit damage domain
+    commons commercial""".split() + ["cc by", "cc-by"]
+LEGAL_WORDS = f"(?i){'|'.join(LEGAL_STEMS)}"
+SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*+([\w(][\w.+:() -]*)?"
+SPDX_ID = r"\w[\w.+:-]*"
+# A clause that puts a work under something, up to the end of its sentence.
+CLAUSE = r"""(?ix) \b (?<!not\ )
+    (?: (?:licen[cs]ed|released|distributed|available|published|provided|offered|used|it|you) \ under
+      | subject\ to\ the\ terms\ of | governed\ by | licen[cs]e: )
+    \ (?: [^.;(] | \.(?=\ ?\d) ){1,300}+"""
+AROUND_A_NAME = r"^.*?(?i:under|terms of|by|:) |,? (?:see|which|that|found|by|as) .*| [-–—] .*"
+# What surely states a licence, even if it matches no template: such a clause, or the opening of a grant.
+NAMING = r"(?i)^licen[cs](?:ed|e:)|(?<!\b(?:a|the|this|that|same|such)) licen[cs]e\b"
+GRANTING = r"(?i)permission\W++(?:is\W++(?:hereby\W++)?granted|to\W++use,)|redistribution\W++and\W++use"
+# A line break ends a clause after a complete name, unless the next line goes on with it.
+CLAUSE_BREAK = r"""(?ix) \n\n | (?<=licen[cs]e|\d) [^\S\n]*+ \n [^\p{L}\p{N}]*+
+    (?! \d | (?:version|v|as|of|or|and|with|international|universal) \b )"""
+LINE_BREAK = r"(?<!\s)[^\S\n]*+\n[^\p{L}\p{N}(]*+"
+PUBLISHER = r",? as published by the Free Software Foundation[;,]?"
 
 
 @stores_result
-def scan_licenses(files: DataFrame, *, templates: DataFrame | None = None, min_cosine: float = 0.6) -> DataFrame:
-    """Give each file (``doc_id``, ``repo``, ``path``, ``text``) its ``license``.
+def scan_licenses(
+    files: DataFrame, *, templates: DataFrame | None = None, min_cosine: float = 0.8, min_coverage: float = 0.85
+) -> DataFrame:
+    """Give each file (``doc_id``, ``repo``, ``path``, ``text``) its ``license``, as an SPDX expression.
 
-    ``origin`` is ``license_file``, ``header`` (a notice anywhere in the text), ``inherited`` or null,
-    ``cosine`` is that of the deciding match, and ``license_doc_id`` is the file where it was made.
+    ``origin`` is ``license_file``, ``header`` (a notice or an SPDX tag anywhere in the text), ``inherited`` or
+    null, ``cosine`` is that of the best match, and ``license_doc_id`` is the file where it was made.
     ``templates`` (``license``, ``text``) replaces the built-in ones, for example by the SPDX list.
 
-    Of a file's matching passages, the one that shares most with its template decides; ties go to the
-    last licence by name. A licence file that matches nothing is ``NOASSERTION`` and still shields its
-    directory. Several in one directory are joined by AND. A null or empty text states no licence, and
-    a file with a null repo or path neither inherits nor passes on. ``corpus`` states the other rules.
+    All that a file states is joined by AND, in the order of the names, and so are the licence files of one
+    directory. A choice of licences keeps its OR. A licence file, tag or grant that matches no template is
+    ``NOASSERTION``, which is inherited and stops inheritance like any licence. A known text with further conditions
+    is that licence ``AND NOASSERTION``. A null or empty text states nothing, and a file with a null repo or path
+    neither inherits nor passes on. ``corpus`` states the rules for other odd rows.
     """
-    templates = _default_templates(files.sparkSession) if templates is None else templates
+    templates = materialize(_default_templates(files.sparkSession) if templates is None else templates)
     steps = F.filter(F.split(F.col("path").cast("string"), "/"), lambda step: ~step.isin("", "."))
+    is_legal, untagged = F.col("is_legal"), F.regexp_replace("text", SPDX_TAG, "")
     located = materialize(
         documents_of(files, "repo", "path")
         .withColumn("is_license_file", F.coalesce(F.col("path").cast("string").rlike(LICENSE_FILE), F.lit(False)))
         .withColumn("directory", F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))
-        .withColumn("passages", _passages(F.col("text"), F.col("is_license_file")))
-        .drop("text")
+        .withColumn("lower_case", F.lower("text"))
+        .withColumn("is_legal", reduce(or_, (F.col("lower_case").contains(stem) for stem in LEGAL_STEMS)))
+        .withColumn("tags", F.when(is_legal, F.regexp_extract_all("text", F.lit(SPDX_TAG))))
+        .withColumn("notices", F.when(F.col("is_license_file"), F.array(untagged)).when(is_legal, _notices(untagged)))
+        .drop("text", "lower_case", "is_legal")
+    )
+    notices = located.select("doc_id", "is_license_file", F.explode("notices").alias("text"))
+    notices = notices.withColumn("notice", text_key(F.concat(F.col("is_license_file").cast("string"), "text")))
+    tags = located.select("doc_id", F.explode("tags").alias("tag"))
+    read = _read_notices(notices.drop("doc_id").distinct(), templates, min_cosine, min_coverage)
+    stated = (
+        notices.join(lookup_table(read), "notice")
+        .unionByName(tags.join(lookup_table(_read_tags(tags, templates)), "tag"), allowMissingColumns=True)
+        .select("doc_id", "cosine", F.explode("licenses").alias("license"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("license").alias("licenses"), F.max("cosine").alias("cosine"))
     )
-    passages = located.select("doc_id", F.explode("passages").alias("text")).withColumn("key", _key("text"))
-    matches = match_templates(passages.select("key", "text").distinct(), templates, min_cosine)
-    rank = F.struct((F.col("license") != RESERVED).alias("grants"), "shared_weight", "license", "cosine")
-    stated = passages.join(lookup_table(matches), "key").groupBy("doc_id").agg(F.max(rank).alias("best"))
     own = materialize(
-        located.drop("passages")
-        .join(stated, "doc_id", "left")
-        .withColumn("license", F.coalesce("best.license", F.when(F.col("is_license_file"), UNRECOGNISED)))
-        .withColumn("cosine", F.col("best.cosine"))
-        .drop("best")
+        located.drop("tags", "notices")
+        .join(stated.hint("merge"), "doc_id", "left")
+        .withColumn("licenses", F.coalesce("licenses", F.when(F.col("is_license_file"), F.lit([UNRECOGNISED]))))
     )
     verdict = F.expr(
-        """if(license IS NULL, inherited, struct(
-            license, if(is_license_file, 'license_file', 'header') AS origin, cosine, doc_id AS license_doc_id))"""
+        """if(licenses IS NULL, inherited, struct(
+            licenses, if(is_license_file, 'license_file', 'header') AS origin, cosine, doc_id AS license_doc_id))"""
     )
     return (
         own.join(lookup_table(_inheritance(own)), ["repo", "directory"], "left")
         .withColumn("verdict", verdict)
-        .select("doc_id", "repo", "path", "verdict.*")
+        .select("doc_id", "repo", "path", _all_of(F.col("verdict.licenses")).alias("license"), "verdict.*")
+        .drop("licenses")
     )
 
 
-def match_templates(texts: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """For each text (``key``, ``text``) close enough to one, its closest ``license``, ``cosine`` and ``shared_weight``.
+def _notices(text: Column) -> Column:
+    """The runs of legal paragraphs, each from its first legal line to the end of its last legal sentence."""
+    line = rf"^(?=[^\n]*?(?:{LEGAL_WORDS}))"
+    legal_part = rf"(?smd){line}.*(?:{LEGAL_WORDS}).*?(?:\.[^\p{{L}}\p{{N}}\n]*+$|\z)"
+    parts = F.transform(F.split(text, PARAGRAPH_BREAK), lambda paragraph: F.regexp_extract(paragraph, legal_part, 0))
+    return F.array_remove(F.split(F.array_join(parts, "\n\n"), r"\n{4,}"), "")
 
-    Document frequencies are counted over the licences. So a term weighs by how well it tells them
-    apart, and a text's score does not depend on the rest of the corpus. A term of no template weighs 1.
-    """
-    templates = templates.select("license", _key("text").alias("template"), "text").dropna().distinct()
-    stated = materialize(_terms(templates))
-    licenses = stated.select("license").distinct().count()
-    rarity = lookup_table(
-        stated.groupBy("term").agg((1 + F.log((1 + licenses) / (1 + F.count_distinct("license")))).alias("idf"))
-    )
-    weighted = stated.join(rarity, "term").selectExpr("license", "template", "term", "tf * idf AS template_weight")
-    norms = weighted.groupBy("license", "template").agg(F.expr("sqrt(sum(pow(template_weight, 2))) AS norm"))
-    postings = weighted.join(norms, ["license", "template"]).selectExpr(
-        "term", "license", "template", "template_weight / norm AS unit_weight"
-    )
 
-    vectors = (
-        _terms(texts)
-        .join(rarity, "term", "left")
-        .groupBy("key")
+def _read_notices(notices: DataFrame, templates: DataFrame, min_cosine: float, min_coverage: float) -> DataFrame:
+    """The ``licenses`` and ``cosine`` of each ``notice``: those of its whole text, or else those of its clauses."""
+    passages = materialize(_passages(notices))
+    matches = match_templates(passages.select("key", "text").distinct(), templates, min_cosine, min_coverage)
+    is_unknown = F.col("is_explicit") & (F.size(telling_words("text")) > 0)
+    options = F.sort_array(F.collect_set("licenses"))
+    choice = F.array(F.concat(F.lit("("), F.array_join(F.transform(options, _all_of), " OR "), F.lit(")")))
+    return (
+        passages.join(lookup_table(matches), "key", "left")
+        .withColumn("licenses", F.coalesce("licenses", F.when(is_unknown, F.lit([UNRECOGNISED]))))
+        .groupBy("notice", "clause")
+        .agg(F.when(F.size(options) > 1, choice).otherwise(F.get(options, 0)).alias("licenses"), _best_cosine())
+        .groupBy("notice")
         .agg(
-            F.expr("sqrt(sum(pow(tf * coalesce(idf, 1), 2))) AS norm"),
-            F.expr("sqrt(sum(pow(tf * idf, 2))) AS known_norm"),
-            F.expr("collect_list(if(idf IS NULL, NULL, struct(term, tf * idf AS weight))) AS known"),
+            F.expr("max(if(clause IS NULL AND cosine IS NOT NULL, licenses, NULL)) AS whole"),
+            F.flatten(F.collect_set("licenses")).alias("parts"),
+            _best_cosine(),
         )
-    )
-    # No cosine can exceed the share of a vector's length that lies in the templates' terms.
-    return (
-        vectors.where(F.round(F.col("known_norm") / F.col("norm"), 9) >= min_cosine)
-        .select("key", "norm", F.inline("known"))
-        .join(lookup_table(postings), "term")
-        .groupBy("key", "norm", "license", "template")
-        .agg(F.expr("sum(weight * unit_weight) AS dot"))
-        .groupBy("key")
-        .agg(F.expr("max(struct(round(dot / norm, 9) AS cosine, license, round(dot, 6) AS shared_weight)) AS best"))
-        .select("key", "best.*")
-        .where(F.col("cosine") >= min_cosine)
+        .selectExpr("notice", "coalesce(whole, parts) AS licenses", "cosine")
     )
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared: each legal sentence, line and notice, and all notices together.
+def _passages(notices: DataFrame) -> DataFrame:
+    """What is compared: each notice whole and, outside licence files, its sentences and the names in its clauses.
 
-    A notice is a paragraph from its first legal line to its last. A licence file is also compared
-    whole, and by whole paragraphs.
+    The names of one ``clause`` are alternatives. A passage ``is_explicit`` if it surely states a licence.
     """
-
-    def legal(pieces: Column) -> Column:
-        return F.filter(pieces, lambda piece: piece.rlike(LEGAL_WORDS))
-
-    def trimmed(paragraph: Column) -> Column:
-        line = rf"^(?=[^\n]*?(?:{LEGAL_WORDS}))[^\n]*+"
-        return F.regexp_extract(paragraph, rf"(?smd){line}(?:.*{line})?", 0)
-
-    def of(paragraphs: Column) -> Column:
-        notices = F.transform(paragraphs, trimmed)
-        lines = F.flatten(F.transform(notices, lambda notice: legal(F.split(notice, "\n"))))
-        sentences = F.flatten(F.transform(lines, lambda line: legal(F.split(line, SENTENCE_BREAK))))
-        whole = F.when(is_license_file, F.array_append(paragraphs, text)).otherwise(F.array())
-        together = F.array(F.array_join(notices, "\n"))
-        return F.array_remove(F.array_distinct(F.concat(sentences, lines, notices, together, whole)), "")
-
-    return F.transform(F.array(legal(F.split(text, PARAGRAPH_BREAK))), of)[0]
-
-
-def _terms(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by a row for each ``term``, a word or two in a row, with its damped frequency ``tf``."""
-    keys = [name for name in texts.columns if name != "text"]
+    is_explicit = F.col("is_license_file") | F.col("text").rlike(GRANTING)
+    wholes = notices.select("notice", "text", is_explicit.alias("is_explicit"))
+    notices = notices.where("NOT is_license_file")
+    sentences = notices.select("notice", F.explode(F.split("text", r"\n|(?<=[.!?]) ++(?!\d)")).alias("clause"))
+    sentences = sentences.where(F.col("clause").rlike(LEGAL_WORDS)).selectExpr("*", "clause AS text")
+    flowing = F.col("text")
+    for pattern, replacement in ((CLAUSE_BREAK, "; "), (LINE_BREAK, " "), (PUBLISHER, "")):
+        flowing = F.regexp_replace(flowing, pattern, replacement)
+    names = (
+        notices.select("notice", F.explode(F.regexp_extract_all(flowing, F.lit(CLAUSE), 0)).alias("clause"))
+        .withColumn("is_explicit", F.col("clause").rlike(NAMING))
+        .withColumn("text", F.explode(F.split(F.regexp_replace("clause", AROUND_A_NAME, ""), r"(?i) or\b")))
+    )
+    passages = names.unionByName(sentences, allowMissingColumns=True).unionByName(wholes, allowMissingColumns=True)
+    return passages.withColumn("key", text_key("text"))
+
+
+def _read_tags(tags: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``licenses`` of each SPDX ``tag``: its expression, with ``NOASSERTION`` for each id that has no template."""
+    known = lookup_table(templates.groupBy(F.lower("license").alias("id")).agg(F.min("license").alias("known")))
+    suffix = r"(?i)(?:-only|-or-later|\+)$"
+    token = F.expr(
+        f"""CASE WHEN upper(token) IN ('AND', 'OR', 'WITH', '(', ')') THEN upper(token)
+            WHEN upper(get(tokens, place - 1)) = 'WITH' THEN token
+            ELSE coalesce(known || lower(suffix), '{UNRECOGNISED}') END"""
+    )
     return (
-        texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-        .select(*keys, "words", F.posexplode("words"))
-        .select(*keys, F.expr("explode(array(col, concat(col, ' ', get(words, pos + 1)))) AS term"))
-        .where("term IS NOT NULL")
-        .groupBy(*keys, "term")
-        .agg(F.expr("1 + ln(count(*)) AS tf"))
+        tags.select("tag")
+        .distinct()
+        .withColumn("tokens", F.regexp_extract_all("tag", F.lit(f"{SPDX_ID}|[()]"), 0))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        .withColumn("suffix", F.explode(F.array_distinct(F.array(F.lit(""), F.regexp_extract("token", suffix, 0)))))
+        .withColumn("id", F.expr("lower(left(token, length(token) - length(suffix)))"))
+        .join(known, "id", "left")
+        .groupBy("tag", "place")
+        .agg(F.max_by(token, F.isnotnull("known")).alias("token"))
+        .groupBy("tag")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, token))).token, ' ') AS text"))
+        .withColumn("text", F.regexp_replace("text", r"^\( ([^()]*) \)$|(?<=\() | (?=\))", "$1"))
+        .selectExpr("tag", "array(if(contains(text, ' OR '), concat('(', text, ')'), text)) AS licenses")
     )
 
 
@@ -154,10 +182,11 @@ def _inheritance(files: DataFrame) -> DataFrame:
     """What is ``inherited`` in each ``directory``. Only distinct directories are expanded into their ancestors."""
     declared = (
         files.where("is_license_file")
+        .withColumn("license", F.explode("licenses"))
         .groupBy("repo", F.col("directory").alias("ancestor"))
         .agg(
             F.expr(
-                """struct(array_join(sort_array(collect_set(license)), ' AND ') AS license, 'inherited' AS origin,
+                """struct(collect_set(license) AS licenses, 'inherited' AS origin,
                     min(cosine) AS cosine, min(doc_id) AS license_doc_id) AS inherited"""
             )
         )
@@ -173,10 +202,17 @@ def _inheritance(files: DataFrame) -> DataFrame:
     )
 
 
+def _all_of(licenses: Column) -> Column:
+    """Join expressions by AND. A choice comes in brackets, which it loses if it stands alone."""
+    granted = F.sort_array(F.when(F.size(licenses) > 1, F.array_remove(licenses, RESERVED)).otherwise(licenses))
+    text = F.array_join(granted, " AND ")
+    return F.when(F.size(granted) == 1, F.regexp_replace(text, r"^\((.* OR .*)\)$", "$1")).otherwise(text)
+
+
+def _best_cosine() -> Column:
+    return F.max("cosine").alias("cosine")
+
+
 def _default_templates(spark: SparkSession) -> DataFrame:
     pairs = literal_rows(spark, "pair", [list(pair) for pair in built_in_templates()], "array<string>")
     return pairs.selectExpr("pair[0] AS license", "pair[1] AS text")
-
-
-def _key(text: str) -> Column:
-    return F.unhex(F.md5(text))

@@ -1,23 +1,27 @@
 """Licences of files. The repositories and their authors are made up."""
 
 import math
+import os
 import re
 from collections import Counter
 
 import pytest
+import regex
 
-from keyloom.llm import licenses
-from keyloom.llm.license_templates import GRANTS, RESERVED, built_in_templates
+from keyloom.llm import license_matching, licenses, queries
+from keyloom.llm.license_templates import RESERVED, built_in_templates, full_texts, standard_headers
 from tests.llm.samples import by_id, edited, prose
 
 FILES = "doc_id long, repo string, path string, text string"
+TEMPLATES = "license string, text string"
 MIT = "Released under the MIT License."
 APACHE = "Licensed under the Apache License, Version 2.0."
+TEXTS = dict(reversed(full_texts()))
 
 
-def scan(frame, files, *columns):
+def scan(frame, files, *columns, **options):
     table = frame([(number, *file) for number, file in enumerate(files)], FILES)
-    found = by_id(licenses.scan_licenses(table), *columns)
+    found = by_id(licenses.scan_licenses(table, **options), *columns)
     return [found[number] for number in range(len(files))]
 
 
@@ -25,6 +29,53 @@ def comment(text):
     return "".join(f"# {line.strip()}\n" for line in text.split("\n"))
 
 
+class DenseMatcher:
+    """The rules of matching, on whole vectors and one text at a time."""
+
+    def __init__(self, templates):
+        self.licenses = len(dict(templates))
+        self.frequency = Counter(t for _, t in {(name, t) for name, text in templates for t in self.terms(text)})
+        self.templates = []
+        for name, text in templates:
+            parts = [part for part in regex.split(license_matching.PARAGRAPH_BREAK, text) if re.search(r"\w", part)]
+            self.templates.append((name, self.vector(text), self.wording(parts[0]), len(parts) == 1))
+
+    def wording(self, text):
+        return f" {' '.join(self.words(text))} ".lower()
+
+    def words(self, text):
+        found = regex.findall(license_matching.WORD, regex.sub(license_matching.NOISE, " ", text))
+        return [word for word in found if word.lower() not in license_matching.FILLERS]
+
+    def terms(self, text):
+        found = [word.lower() for word in self.words(text)]
+        return Counter([*found, *zip(found, found[1:])])
+
+    def vector(self, text):
+        weights = {
+            term: (1 + math.log(count)) * (1 + math.log((1 + self.licenses) / (1 + self.frequency[term])))
+            for term, count in self.terms(text).items()
+        }
+        norm = math.hypot(*weights.values())
+        return {term: weight / norm for term, weight in weights.items()}
+
+    def match(self, text):
+        own, wording, held = self.vector(text), self.wording(text), []
+        for name, vector, opening, is_short in self.templates:
+            cosine = sum(vector[term] * own[term] for term in own.keys() & vector.keys())
+            coverage = sum(vector[term] ** 2 for term in own.keys() & vector.keys())
+            if opening in wording and coverage >= 0.85 and (cosine >= 0.8 or not is_short):
+                held.append((cosine, name, vector))
+        left, shares = set(own), Counter()
+        for _, name, vector in sorted(held, key=lambda match: match[:2], reverse=True):
+            shares[name] += sum(vector[term] ** 2 for term in left & vector.keys())
+            left -= vector.keys()
+        plain, names = set(filter(str.islower, self.words(text))), {name for name in shares if shares[name] >= 0.3}
+        if not held or len(plain & left) > 2 + 0.005 * len(plain):
+            names.add("NOASSERTION")
+        return names, max((match[0] for match in held), default=None)
+
+
 def test_notices_are_recognised_anywhere_in_a_file(frame):
     code = "\n".join(prose(line, 8) for line in range(20_000))
     cases = {
@@ -41,10 +92,58 @@ def test_notices_are_recognised_anywhere_in_a_file(frame):
         "": None,
         None: None,
     }
-    cases |= {comment(f"Copyright 2021 Zorblat\n\n{grant}") + "import os": name for name, grant in GRANTS.items()}
+    headers = [*standard_headers(), *((name, TEXTS[name]) for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"))]
+    cases |= {comment(f"Copyright 2021 Zorblat\n\n{header}") + prose(3, 30): name for name, header in headers}
     assert scan(frame, [("repo", "file.py", text) for text in cases], "license") == list(cases.values())
 
 
+def test_unknown_notices_do_not_inherit_and_choices_survive(frame):
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    cases = {
+        "code": "ISC",
+        commons.format("NoDerivatives"): "CC-BY-ND-4.0",
+        commons.format("NoRobots"): "NOASSERTION",
+        "# SPDX-License-Identifier: BUSL-1.1": "NOASSERTION",
+        "# SPDX-License-Identifier:\ncode": "NOASSERTION",
+        "/* SPDX-License-Identifier: MIT OR Apache-2.0 */": "MIT OR Apache-2.0",
+        "<!-- SPDX-License-Identifier: (mit or BUSL-1.1) -->": "MIT OR NOASSERTION",
+        "// SPDX-License-Identifier: GPL-2.0-or-later WITH Zorblat-note": "GPL-2.0-or-later WITH Zorblat-note",
+        "// SPDX-License-Identifier: (MIT OR ISC) AND (GPL-3.0+ OR 0BSD)": "(MIT OR ISC) AND (GPL-3.0+ OR 0BSD)",
+        f"// SPDX-License-Identifier: MIT OR ISC\n// {APACHE}": "(MIT OR ISC) AND Apache-2.0",
+        "Licensed under either the MIT license or the Apache License 2.0, at your option.": "Apache-2.0 OR MIT",
+        "# Zorblat is distributed under the GPLv3 license\n# Written by Quenwick": "GPL-3.0",
+        "This source code is licensed under the MIT license found in the\n * root of this tree.": "MIT",
+        "Licensed under the MIT License with the Commons Clause.": "NOASSERTION",
+        "Released under the Zorblat Community License.": "NOASSERTION",
+        "Licensed under the Apache License, Version 1.1.": "NOASSERTION",
+        "Permission is hereby granted to students to read this file.": "NOASSERTION",
+    }
+    files = [("repo", "LICENSE", TEXTS["ISC"]), *(("repo", "src/file.c", text) for text in cases)]
+    assert dict(zip(cases, scan(frame, files, "license")[1:], strict=True)) == cases
+
+
+def test_licence_files_are_named_only_for_what_they_hold(frame):
+    cases = {f"Copyright (c) 2020 Zorblat Inc.\nAll rights reserved.\n\n{text}": name for name, text in full_texts()}
+    cases |= {
+        " ".join(TEXTS["GPL-2.0"].split()): "GPL-2.0",
+        TEXTS["BSD-3-Clause"].replace("the copyright holder", "Zorblat Inc."): "BSD-3-Clause",
+        f"{TEXTS['MIT']}\n\n-----\n\n{TEXTS['Apache-2.0']}": "Apache-2.0 AND MIT",
+        f"{TEXTS['MIT']}\n\nThe Software may not be used for commercial purposes.": "MIT AND NOASSERTION",
+        TEXTS["MIT"].replace("sublicense, and/or sell", "and sublicense"): "NOASSERTION",
+        re.sub("(?i)GNU General", "GNU Zorblat General", TEXTS["GPL-3.0"]): "NOASSERTION",
+        f"You may only read this.\n\nAfter four years it is {APACHE}": "NOASSERTION",
+    }
+    assert scan(frame, [(None, "LICENSE", text) for text in cases], "license") == list(cases.values())
+
+
+@pytest.mark.parametrize("half", [0, 1])
+def test_a_licence_without_a_template_never_gets_the_name_of_a_relative(frame, half):
+    unknown = [name for name in sorted(TEXTS) if len(TEXTS[name]) > 5000][half::2]
+    templates = frame([pair for pair in built_in_templates() if pair[0] not in unknown], TEMPLATES)
+    found = scan(frame, [(None, "COPYING", TEXTS[name]) for name in unknown], "license", templates=templates)
+    assert found == ["NOASSERTION"] * len(unknown)
+
+
 def test_files_inherit_from_their_nearest_ancestor_only(frame):
     cases = [
         (("a", "LICENSE", MIT), ("MIT", "license_file", 0)),
@@ -69,29 +168,36 @@ def test_files_inherit_from_their_nearest_ancestor_only(frame):
     assert scan(frame, files, "license", "origin", "license_doc_id") == list(expected)
 
 
-def test_the_sparse_join_gives_the_cosines_of_dense_vectors(frame):
-    def terms(text):
-        found = re.findall(r"[^\W\d_]+|\d+(?:\.\d+)*", text.lower())
-        return Counter([*found, *zip(found, found[1:])])
-
+def test_a_tree_of_edited_licence_files_matches_dense_vectors_and_a_walk_upward(frame):
     templates = built_in_templates()
-    names = {name for name, _ in templates}
-    frequency = Counter(term for _, term in {(name, term) for name, text in templates for term in terms(text)})
-
-    def unit_vector(text):
-        idf = {term: 1 + math.log((1 + len(names)) / (1 + count)) for term, count in frequency.items()}
-        weights = {term: (1 + math.log(count)) * idf.get(term, 1) for term, count in terms(text).items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
-
-    vectors = [unit_vector(text) for _, text in templates]
-    texts = [f"{edited(text, seed, 1)} {prose(seed, seed % 40)}" for seed, (_, text) in enumerate(templates)]
-    best = [
-        max(sum(weight * other.get(term, 0) for term, weight in vector.items()) for other in vectors)
-        for vector in map(unit_vector, texts)
-    ]
-    matches = licenses.match_templates(
-        frame(list(enumerate(texts)), "key long, text string"), frame(templates, "license string, text string"), 0.5
-    )
-    expected = {number: cosine for number, cosine in enumerate(best) if cosine >= 0.5}
-    assert 0 < len(expected) < len(texts)
-    assert by_id(matches, "cosine", key="key") == pytest.approx(expected)
+    texts = [edited(text, seed, len(text.split()) // 200 * (seed % 4)) for seed, (_, text) in enumerate(templates)]
+    texts += [f"{first}\n\n{second}" for first, second in zip(texts[:12], texts[3:15], strict=True)]
+    folders = ["/".join(f"{number:b}") for number in range(2 * len(texts))]
+    files = [("repo", f"{folders[number * 7 % 150]}/LICENSE-{number}", text) for number, text in enumerate(texts)]
+    matches, declared = list(map(DenseMatcher(templates).match, texts)), {}
+    for (_, path, _), (names, _) in zip(files, matches, strict=True):
+        declared.setdefault(os.path.dirname(path), set()).update(names)
+
+    def inherited(folder):
+        return declared.get(folder) or (inherited(os.path.dirname(folder)) if folder else ())
+
+    found = scan(frame, files + [("repo", f"{folder}/main.c", "code") for folder in folders], "license", "cosine")
+    expected = [*(names for names, _ in matches), *map(inherited, folders)]
+    assert [name for name, _ in found] == [" AND ".join(sorted(names)) or None for names in expected]
+    assert [cosine for _, cosine in found[: len(files)]] == pytest.approx([cosine for _, cosine in matches])
+
+
+def test_query_finds_the_notices_of_all_stored_documents(spark, tables_folder, stored_texts):
+    notices = {
+        MIT: "MIT",
+        APACHE: "Apache-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "All rights reserved.": RESERVED,
+    }
+    found = by_id(queries.stated_licenses(spark, tables_folder), "license")
+    assert found.keys() == stored_texts.keys() and set(notices.values()) <= set(found.values())
+    for doc_id, text in stored_texts.items():
+        stated = [notices[line] for line in text.split("\n") if line in notices]
+        if stated or not re.search("(?i)licen|rights", text):
+            assert found[doc_id] == next(iter(stated), None)
