@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 TEXT = "#text"
-HIDDEN = ("#hidden",)
+HIDDEN = "#hidden"
 
 # HTML elements by how they behave.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -18,6 +18,7 @@ BLOCKS = PROSE | frozenset(
     """address article aside center details dialog div fieldset footer form header hgroup main menu nav section
     summary table td th tr""".split()
 )
+CONTAINERS = BLOCKS - PROSE | {"body"}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -32,20 +33,17 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar", "tag-social" or "ad-free" do not say what an element is.
-MODIFIER = re.compile(r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|\S+[-_](?:free|enabled|disabled)(?!\S))")
 
 
 class Node(NamedTuple):
-    """An element with the words of its class, id and role, or a block of text with its share inside links."""
+    """An element with its class and role, and its id and label; or a block of text with its share inside links."""
 
     tag: str
-    names: tuple[str, ...]
+    classes: str
+    ids: str
     children: list[Node]
     text: str = ""
     link_chars: int = 0
-    first_name: str = ""
 
     @property
     def plain_chars(self) -> int:
@@ -53,30 +51,18 @@ class Node(NamedTuple):
         return max(len(self.text) - 2 * self.link_chars, 0)
 
 
-def parse(html: str, side_names: frozenset[str] = frozenset()) -> Node:
-    """The block tree of a page. Inline markup, scripts, controls, hidden and empty elements are left out.
+def parse(html: str) -> Node:
+    """The block tree of a page, of any depth. Scripts, controls, hidden and empty elements are left out.
 
-    So is an inline element that stands between blocks and has one of the ``side_names``. A custom
-    element with such a name is a block, since it may hold anything. The tree may be of any depth.
+    So is inline markup, unless a custom or named element holds whole blocks.
     """
-    builder = _TreeBuilder(side_names)
+    builder = _TreeBuilder()
     # Browsers read a marked section as a comment; some versions of the parser refuse a malformed one.
     builder.feed(html.replace("<![", "<!"))
     builder.close()
     return builder.finish()
 
 
-def elements(node: Node, tags: Container[str]) -> list[Node]:
-    """The outermost elements of a tree that have one of the ``tags``."""
-    found, waiting = [], [node]
-    while waiting:
-        if (node := waiting.pop()).tag in tags:
-            found.append(node)
-        else:
-            waiting += node.children[::-1]
-    return found
-
-
 def blocks_of(nodes: list[Node]) -> Iterator[Node]:
     """The blocks of text in some trees, in page order."""
     waiting = nodes[::-1]
@@ -88,100 +74,119 @@ def blocks_of(nodes: list[Node]) -> Iterator[Node]:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self, side_names: frozenset[str]) -> None:
+    def __init__(self) -> None:
         super().__init__()
-        self._side_names = side_names
-        self._open = [Node("body", (), [])]
+        self._open = [Node("body", "", "", [])]
         self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars, self._in_link, self._after_break = 0, False, False
         self._unread: list[str] = []
-        self._skips_side_part = False
+        self._in_link = False
+        self._start_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
-        is_hidden = "hidden" in values or HIDDEN_STYLE.search(values.get("style") or "")
-        if self._skips_side_part and tag in ("article", "h1", "main"):
-            # That inline element was never closed, and must not swallow the article.
-            self._unread.clear()
-        is_side = tag not in BLOCKS and self._between_blocks() and not self._side_names.isdisjoint(_names(tag, values))
-        if (tag in BLOCKS or is_side and _is_custom(tag)) and not self._unread:
+        is_hidden = "hidden" in values or "style" in values and HIDDEN_STYLE.search(values["style"] or "")
+        if tag in BLOCKS and not self._unread:
             self._end_block()
-            while self._open[-1].tag == "p" or self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
-                self._close(len(self._open) - 1)
-            self._open.append(_element(tag, HIDDEN if is_hidden else _names(tag, values)))
-            self._open_tags[tag] += 1
-        elif self._unread or tag in UNREAD or is_hidden or is_side:
-            if not self._unread:
-                self._skips_side_part = tag not in UNREAD and not is_hidden
-            if tag not in VOID and tag not in ("html", "body"):
+            self._end_implied(tag)
+            self._push(Node(tag, HIDDEN, "", []) if is_hidden else _element(tag, values))
+            # A link that was never closed must not turn the article into a menu.
+            self._in_link &= tag not in ("article", "h1", "main")
+        elif tag in ("html", "body"):
+            return
+        elif self._unread or tag in UNREAD or is_hidden:
+            if tag not in VOID:
                 self._unread.append(tag)
         elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        elif tag == "a":
-            # A headline often links to its own page, and is no menu for that.
-            self._in_link = "href" in values and self._open[-1].tag != "h1"
+        elif tag not in VOID:
+            self._start_inline(tag, values)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self._unread:
             while self._unread.pop() != tag:
                 pass
-        elif tag == "a":
-            self._in_link = False
+            return
+        self._in_link &= tag != "a"
+        innermost = self._open[-1]
+        if self._inline_tags.get(tag):
+            self._inline_tags[tag] -= 1
+        elif tag not in BLOCKS and self._open_tags.get(tag) and innermost.tag == tag and not innermost.children:
+            self._open_tags[tag] -= 1
+            self._wrapper = self._open.pop()
         elif tag in BLOCKS or self._open_tags.get(tag):
             self._end_block()
-            if not any(map(self._open_tags.get, HEADINGS if tag in HEADINGS else (tag,))):
-                return
-            for depth in reversed(range(1, len(self._open))):
-                if self._open[depth].tag == tag or tag in HEADINGS and self._open[depth].tag in HEADINGS:
-                    self._unread.clear()
-                    self._in_link = False
-                    self._close(depth)
-                    break
+            self._end_element(HEADINGS if tag in HEADINGS else (tag,))
 
     def handle_data(self, data: str) -> None:
         if not self._unread and (self._pieces or not data.isspace()):
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
-            self._after_break = self._after_break and data.isspace()
+            if not data.isspace():
+                self._link_chars += len(data.strip()) if self._in_link else 0
+                self._after_break, self._wrapper = False, None
 
     def finish(self) -> Node:
         self._end_block()
         self._close(1)
         return self._open[0]
 
-    def _between_blocks(self) -> bool:
-        return not self._pieces and self._open[-1].tag not in PROSE
+    def _start_inline(self, tag: str, values: dict[str, str | None]) -> None:
+        """Open a node for a custom or named element between blocks. It stays only if no text follows in its block."""
+        parent = self._open[-1].tag
+        if tag == "a":
+            # A headline often links to its own page, and is no menu for that.
+            self._in_link = "href" in values and parent != "h1"
+        is_named = "-" in tag or parent in CONTAINERS and ("class" in values or "id" in values)
+        if is_named and not self._pieces and parent not in PROSE:
+            self._push(_element(tag, values))
+        else:
+            self._inline_tags[tag] = self._inline_tags.get(tag, 0) + 1
+
+    def _start_block(self) -> None:
+        self._pieces: list[str] = []
+        self._inline_tags: dict[str, int] = {}
+        self._wrapper: Node | None = None
+        self._link_chars, self._after_break = 0, False
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            self._open[-1].children.append(Node(TEXT, (), [], text, self._link_chars))
-        self._pieces, self._link_chars, self._after_break = [], 0, False
+            block = Node(TEXT, "", "", [], text, self._link_chars)
+            self._open[-1].children.append(self._wrapper._replace(children=[block]) if self._wrapper else block)
+        self._start_block()
+
+    def _end_implied(self, tag: str) -> None:
+        """Close what a start tag ends, even from under one inline element that was left open."""
+        while len(self._open) > 1:
+            depth = len(self._open) - (1 if self._open[-1].tag in BLOCKS else 2)
+            if self._open[depth].tag != "p" and self._open[depth].tag not in IMPLIED_ENDS.get(tag, ()):
+                return
+            self._close(depth)
+
+    def _end_element(self, tags: Collection[str]) -> None:
+        if any(map(self._open_tags.get, tags)):
+            self._unread.clear()
+            self._in_link = False
+            self._close(next(depth for depth in reversed(range(len(self._open))) if self._open[depth].tag in tags))
+
+    def _push(self, node: Node) -> None:
+        self._open.append(node)
+        self._open_tags[node.tag] += 1
 
     def _close(self, depth: int) -> None:
         while len(self._open) > depth:
             node = self._open.pop()
             self._open_tags[node.tag] -= 1
-            if node.children and node.names != HIDDEN:
+            if node.children and node.classes != HIDDEN:
                 self._open[-1].children.append(node)
 
 
-def _element(tag: str, names: tuple[str, ...]) -> Node:
-    return Node(tag, tuple(sorted(set(names))), [], first_name=names[0] if names else "")
-
-
-def _is_custom(tag: str) -> bool:
-    return "-" in tag
-
-
-def _names(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
-    """The words of an element's class, id and role, of a custom tag, and of a label that is one word."""
-    values = [MODIFIER.sub("", value) for value in map(attributes.get, ("class", "id", "role")) if value]
-    if _is_custom(tag):
-        values.append(tag)
-    if (label := attributes.get("aria-label")) and label.isalpha():
-        values.append(label)
-    return tuple(name.lower() for value in values for name in NAME.findall(value))
+def _element(tag: str, values: dict[str, str | None]) -> Node:
+    """A custom tag counts as a class, and a label as an id if it is one word."""
+    if not values and "-" not in tag:
+        return Node(tag, "", "", [])
+    label = values.get("aria-label") or ""
+    classes = values.get("class"), values.get("role"), tag if "-" in tag else None
+    ids = values.get("id"), label if label.isalpha() else None
+    return Node(tag, " ".join(filter(None, classes)), " ".join(filter(None, ids)), [])

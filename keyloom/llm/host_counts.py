@@ -1,87 +1,77 @@
-"""Count, over all pages of a host, what stands at each path of its layouts.
+"""Count, over all pages of a host, what stands in each slot of its wrapper.
 
-Pages take part as *marks*: hashes of their blocks, of their paths and of the texts at those paths.
-Every hash includes the host, so equal keys never come from different hosts.
+Pages take part as *marks*: the place, the hash and the length of each of their blocks. The key of a slot includes
+its host, so equal keys never come from different hosts.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.grouping import salted_join
 from keyloom.scratch import lookup_table, materialize, stores_result
 
-MARKS = """page_id long, host string, cohort long, blocks array<struct<key long, novelty long>>,
-    places array<struct<path long, value long, lines array<long>, chars long, repeats boolean, signed boolean>>"""
-
-
-class Place(NamedTuple):
-    """What one page has at a ``path``: the keys of its whole text and of its own blocks, and how they are set."""
-
-    path: int
-    value: int
-    lines: list[int]
-    chars: int
-    repeats: bool
-    signed: bool
-
+LAYOUT = ["site", "layout_key"]
+# A page is a copy unless its blocks that no earlier page of its host has reach this novelty together.
+MIN_NOVELTY = 0.2
+# A block is constant in its slot if this share of the pages with that slot have it there.
+CONSTANT_SHARE = 0.9
 
-class Total(NamedTuple):
-    """The ``pages`` that have a key. For a path, also those whose text there recurs, and their places summed up."""
-
-    pages: int
-    recurring: int
-    chars: int
-    repeats: bool
-    signed: bool
 
+@stores_result
+def slot_totals(pages: DataFrame, aligned: DataFrame) -> DataFrame:
+    """For each ``slot``, the fields of ``articles.Total``, from parsed ``pages`` and the ``slots`` of their layouts.
 
-class HostCounts(NamedTuple):
-    """The ``totals`` of those keys of a cohort that several pages have, and which of its pages are ``originals``."""
+    Copies would make an article look constant, so only original pages count, unless a slot has no others.
+    """
+    marked = pages.select("page_id", *LAYOUT, "marks", "nodes", "signed")
+    marked = marked.join(_originals(pages).hint("merge"), "page_id", "left").fillna({"original": False})
+    placed = salted_join(marked, aligned.select(*LAYOUT, "slots"), LAYOUT, member="page_id")
+
+    fillings = (
+        placed.selectExpr("original", "inline(arrays_zip(slots, nodes, signed)) AS (slot, nodes, signed)")
+        .groupBy("slot", "original")
+        .agg(F.count("*").alias("pages"), F.sum("nodes").alias("nodes"), F.sum("signed").alias("signed"))
+    )
+    counted = (F.max_by(name, "original").alias(name) for name in ("original", "pages", "nodes", "signed"))
+    slots = lookup_table(fillings.groupBy("slot").agg(*counted))
+    blocks = materialize(
+        placed.select("original", "slots", F.inline("marks"))
+        .groupBy(F.expr("slots[place] AS slot"), "original", "text")
+        .agg(F.count("*").alias("holders"), F.max("chars").alias("chars"))
+    ).join(slots, ["slot", "original"])
+    texts = blocks.groupBy("slot").agg(
+        F.expr("sum(if(holders = 1, chars, 0)) AS varying"),
+        F.expr("sum(if(holders > 1, holders * chars, 0)) AS recurring"),
+    )
+    return slots.join(texts, "slot", "left").join(_constants(blocks), "slot", "left").fillna(0).drop("original")
 
-    name: str
-    totals: dict[int, Total]
-    originals: list[bool]
 
-    @classmethod
-    def from_rows(cls, rows: pa.Table, page_ids: list[int]) -> HostCounts:
-        """Read one cohort's rows of ``count_over_hosts``."""
-        columns = rows.select(["key", *Total._fields]).to_pydict().values()
-        totals = {key: Total(*fields) for key, *fields in zip(*columns, strict=True) if key is not None}
-        originals = set(rows["original"].to_pylist())
-        return cls(rows["host"][0].as_py(), totals, [page_id in originals for page_id in page_ids])
+def _originals(pages: DataFrame) -> DataFrame:
+    return (
+        pages.select("page_id", "site", F.inline("marks"))
+        .where("novelty > 0")
+        .groupBy("site", "text")
+        .agg(F.min("page_id").alias("page_id"), F.min_by("novelty", "page_id").alias("novelty"))
+        .groupBy("page_id")
+        .agg((F.round(F.sum("novelty"), 6) >= MIN_NOVELTY).alias("original"))
+    )
 
 
-@stores_result
-def count_over_hosts(marks: DataFrame, min_novelty: int) -> DataFrame:
-    """For each ``host`` and ``cohort``, a row per shared ``key`` with its total, and one per ``original`` page.
+def _constants(blocks: DataFrame) -> DataFrame:
+    """The ``constants`` of each slot, of which there are hardly more than one of its pages has blocks.
 
-    Only originals are counted: pages whose blocks that no earlier page has reach ``min_novelty`` together.
+    The few pages of a small host may all quote a popular line. Elsewhere that line is one among many, so a block
+    counts only if it is constant for most of the pages that have it, on whichever host.
     """
-    marks = materialize(marks)
-    originals = lookup_table(
-        marks.select("page_id", F.inline("blocks"))
-        .groupBy("key")
-        .agg(F.min("page_id").alias("page_id"), F.min_by("novelty", "page_id").alias("novelty"))
-        .groupBy("page_id")
-        .agg(F.sum("novelty").alias("novelty"))
-        .where(F.col("novelty") >= min_novelty)
-        .select("page_id")
+    is_constant = F.col("holders") >= CONSTANT_SHARE * F.col("pages")
+    compared = blocks.where("pages > 1")
+    balance = F.sum(F.when(is_constant, F.col("holders")).otherwise(-F.col("holders")))
+    templates = compared.groupBy("text").agg(balance.alias("balance")).where("balance > 0")
+    return (
+        compared.where(is_constant)
+        .join(templates, "text", "left_semi")
+        .groupBy("slot")
+        .agg(F.collect_list(F.array("text", "holders")).alias("constants"))
     )
-    counted = marks.join(originals, "page_id", "left_semi")
-    places = counted.select(F.inline("places"))
-    sums = F.sum("chars").alias("chars"), F.bool_or("repeats").alias("repeats"), F.bool_and("signed").alias("signed")
-    values = materialize(places.groupBy("path", "value").agg(F.count("*").alias("pages"), *sums))
-    paths = values.groupBy(F.col("path").alias("key")).agg(
-        F.sum("pages").alias("pages"), F.expr("sum(if(pages > 1, pages, 0)) AS recurring"), *sums
-    )
-    lines = places.select(F.explode("lines").alias("key")).groupBy("key").agg(F.count("*").alias("pages"))
-    texts = values.selectExpr("value AS key", "pages").union(lines)
-    totals = lookup_table(paths.unionByName(texts, allowMissingColumns=True).where("pages > 1"))
-
-    keys = F.explode(F.concat("places.path", "places.value", F.flatten("places.lines")))
-    shared = marks.select("host", "cohort", keys.alias("key")).join(totals, "key").distinct()
-    return shared.unionByName(counted.selectExpr("host", "cohort", "page_id AS original"), allowMissingColumns=True)

@@ -1,11 +1,14 @@
-"""Drop the parts that a page itself declares to be no article, by their element, their names or their caption."""
+"""What markup says about an element: how it is named, and whether it seems to be no part of the article.
+
+Nothing is dropped here. A hint is evidence, which ``articles`` weighs against what the host's pages put there.
+"""
 
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
+from enum import IntEnum
 
-from keyloom.llm.dom import HEADINGS, PROSE, Node, blocks_of, elements, parse
+from keyloom.llm.dom import HEADINGS, PROSE, Node, blocks_of
 
 # Elements, and words in a class, id or role, that mark a side part, and those that mark an article.
 SIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -17,6 +20,11 @@ SIDE_NAMES = frozenset(
 )
 ARTICLE_TAGS = ("article", "main")
 ARTICLE_NAMES = frozenset("article entry post story".split())
+# Words that end a name without saying what it names, as in "comment-list" or "story-body".
+VAGUE_NAMES = frozenset(
+    """area articles bar block body bottom box buttons container content inner item items left links list panel posts
+    right section slot stories text thread top unit widget wrap wrapper""".split()
+)
 # What stands above reader comments, adverts and teasers, in English, German, French and Spanish.
 SIDE_CAPTION = re.compile(
     r"""(?: (?:\d+\ |readers?'?\ |user\ )? (?:comments?|replies|(?:leser)?kommentare?|commentaires?|comentarios?)
@@ -25,67 +33,46 @@ SIDE_CAPTION = re.compile(
         ) (?:\ \(\d+\))? :?""",
     re.IGNORECASE | re.VERBOSE,
 )
-# So much text outside links, under the page's only headline, is its article wherever it stands.
-HEADED_CHARS = 300
-# Deeper elements are judged like any other, but those that stay give their blocks to their ancestor at this depth.
-MAX_DEPTH = 80
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar", "tag-social" or "ad-free" do not say what an element is.
+MODIFIER = re.compile(r"(?:has|no|with|without|tag|category)[-_].*|.+[-_](?:free|enabled|disabled)|odd|even")
 
 
-class _Page(NamedTuple):
-    chars: int
-    headlines: int
+class Hint(IntEnum):
+    """How strongly markup speaks against an element."""
 
+    NONE = 0
+    SUGGESTED = 1
+    """A side word occurs in a name that is about something else, as in "related-work"."""
+    DECLARED = 2
+    """The tag, the caption or the subject of a name is that of a side part, and no name is that of an article."""
 
-def read_page(html: str) -> Node:
-    """The block tree of a page without its declared side parts. Of an article's own header, the headings stay."""
-    tree = parse(html, SIDE_NAMES)
-    return _pruned(tree, _Page(_chars(tree), len(elements(tree, ("h1",)))))
 
+def describe(tag: str, classes: str, ids: str) -> tuple[tuple[str, ...], Hint]:
+    """The words that identify an element in a layout, and the hint in its markup.
 
-def _pruned(tree: Node, page: _Page) -> Node:
-    """Copy what stays of a tree. Pages may nest deeper than Python can recurse, hence the stack."""
-    root = tree._replace(children=[])
-    stack = [(iter(tree.children), root, False, False)]
-    while stack:
-        children, kept, in_article, in_heading = stack[-1]
-        if (child := next(children, None)) is None:
-            stack.pop()
-            if stack and kept.children and kept is not stack[-1][1]:
-                stack[-1][1].children.append(kept)
-        elif child.text:
-            kept.children.append(child)
-        else:
-            inside = in_article or child.tag in ARTICLE_TAGS or not ARTICLE_NAMES.isdisjoint(child.names)
-            if in_heading or not _is_declared(child) or _encloses_article(child, page):
-                copy = child._replace(children=[]) if len(stack) < MAX_DEPTH else kept
-                stack.append((iter(child.children), copy, inside, in_heading))
-            elif inside and "header" in (child.tag, *child.names):
-                stack.append((iter(elements(child, HEADINGS)), kept, inside, True))
-    return root
+    An id names a single element, often after its text, so it identifies only containers that have no class,
+    and that of a heading hints at nothing.
+    """
+    by_class, by_id = _names(classes), [] if tag in HEADINGS else _names(ids)
+    label = tuple(dict.fromkeys(word for name in (by_class or (by_id if tag not in PROSE else [])) for word in name))
+    words = {word for name in by_class + by_id for word in name}
+    subjects = {next((word for word in reversed(name) if word not in VAGUE_NAMES), "") for name in by_class + by_id}
+    side_names = SIDE_NAMES - {"header"} if tag in ("th", "tr") else SIDE_NAMES
+    if tag in SIDE_TAGS or subjects & side_names and not subjects & ARTICLE_NAMES:
+        return label, Hint.DECLARED
+    return label, Hint.SUGGESTED if words & side_names else Hint.NONE
 
 
-def _is_declared(node: Node) -> bool:
-    if node.tag == "th" or node.tag == "tr" and node.children[0].tag == "th":
-        return False
-    if node.tag in SIDE_TAGS or not SIDE_NAMES.isdisjoint(node.names):
-        return True
+def has_side_caption(node: Node) -> bool:
+    """Whether a container opens with a caption such as "Advertisement" or "3 comments"."""
     if node.tag not in ("div", "section") or (first := node.children[0]).tag not in PROSE:
         return False
     # A caption that is no heading speaks only for the one part that follows it.
     is_caption = first.tag in HEADINGS or len(node.children) <= 2
-    return is_caption and bool(SIDE_CAPTION.fullmatch(next(blocks_of([first])).text)) and not elements(node, ("h1",))
-
-
-def _encloses_article(node: Node, page: _Page) -> bool:
-    """Whether a supposed side part, such as a form around the page or a class "sidebar-layout", holds the article."""
-    share = _chars(node) / page.chars
-    if elements(node, ("main",)) or node.tag == "form" and share > 0.9:
-        return True
-    if node.tag in SIDE_TAGS - {"form"} or not (headlines := len(elements(node, ("h1",)))):
-        return False
-    is_only_headed = headlines == page.headlines and "header" not in node.names
-    return share > 0.5 or is_only_headed and sum(block.plain_chars for block in blocks_of([node])) >= HEADED_CHARS
+    return is_caption and bool(SIDE_CAPTION.fullmatch(next(blocks_of([first])).text))
 
 
-def _chars(node: Node) -> int:
-    return sum(len(block.text) for block in blocks_of([node]))
+def _names(attribute: str) -> list[list[str]]:
+    names = (WORD.findall(name) for name in attribute.split() if not MODIFIER.fullmatch(name))
+    return [[word.lower() for word in name] for name in names if name]

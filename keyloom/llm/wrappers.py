@@ -1,379 +1,156 @@
 """Extract the main text of web pages by wrapper induction.
 
-Pages of one host are made from the same templates. Their block trees are aligned by simple tree
-matching (Yang, 1991) into one tree of *slots*, the wrapper. A slot whose text recurs from page to
-page is template; one whose text varies is filled with content. The article is the part of the wrapper
-where the varying text gathers, which leaves out what varies around it, such as rotating adverts.
+Pages of one host are made from the same templates. Each page is parsed once, into its texts and its whole
+layout (``layouts``). The distinct layouts of a host are aligned into one tree of slots (``tree_matching``), and
+Spark counts over all its pages which slots are constant and which vary (``host_counts``). That gives each layout
+a rule (``articles``), which picks the article from every page that has this layout.
 
-A host is dealt into cohorts of bounded size, so that no host, however large, meets in one task. Trees
-are aligned within a cohort, but a slot is judged by what all pages of the host have at its paths.
+However many pages share a layout, it is aligned and judged once. A host with very many layouts is aligned in
+cohorts of bounded size, so no host meets in one task.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cache, partial
+from itertools import pairwise
 
 import pyarrow as pa
-import xxhash
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyloom.llm.arrays import portions
+from keyloom.llm.arrays import group_bounds, portions, whole_groups
+from keyloom.llm.articles import Total, article_rule, novelties
 from keyloom.llm.corpus import pages_of, shuffle_partitions
-from keyloom.llm.dom import HEADINGS, PROSE, Node, blocks_of, elements
-from keyloom.llm.host_counts import MARKS, HostCounts, Place, Total, count_over_hosts
-from keyloom.llm.side_parts import ARTICLE_TAGS, read_page
-from keyloom.scratch import lookup_table
+from keyloom.llm.dom import parse
+from keyloom.llm.host_counts import LAYOUT, slot_totals
+from keyloom.llm.layouts import Page, Place, fold
+from keyloom.llm.side_parts import describe
+from keyloom.llm.tree_matching import align, text_key
+from keyloom.operators.grouping import salted_join
+from keyloom.scratch import lookup_table, materialize
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-# A slot is template if, on this share of the pages that have it, its text is that of another page.
-TEMPLATE_SHARE = 0.8
-# A single block, such as one paragraph among the article's, is template if nearly all of enough pages have it.
-CONSTANT_SHARE, CONSTANT_PAGES = 0.9, 12
-# The article lies within a slot that holds this share of the varying text around it.
-ARTICLE_SHARE = 0.6
-# How much text counts towards that: in a list of records, as remarks and teasers come; under a headline;
-# and under a headline in an article or main element.
-RECORD_WEIGHT, HEADED_WEIGHT, DECLARED_WEIGHT = 0.1, 4, 100
-# This much text that no earlier page had makes a page an article of its own.
-NEW_ARTICLE_CHARS = 300
-# The line with the author and date of a reader's remark is at most this long.
-SIGNATURE_CHARS = 60
-# More equal siblings than this are a list and share a slot; a node has at most MAX_SLOTS kinds of children.
-LIST_LENGTH, MAX_SLOTS = 8, 48
+PARSED = """page_id long, url string, host string, site long, layout_key long, layout string, nodes array<int>,
+    signed array<int>, marks array<struct<place: int, text: long, chars: int, novelty: float>>,
+    block_places array<int>, texts binary"""
 
 
-def extract_main_text(pages: DataFrame, *, cohort_pages: int = 64) -> DataFrame:
+def extract_main_text(pages: DataFrame, *, cohort_layouts: int = 64) -> DataFrame:
     """Give each page (``page_id``, ``url``, ``html``) its article as ``text``, and its ``host``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by a blank line. A paragraph stays even if other pages share it, unless nearly all of them do.
+    by a blank line. A paragraph or subheading stays even if other pages share it, unless nearly all of them
+    do and it opens or closes the article. No rule depends on the depth or width of a page, or on the size of a host.
 
     A null or empty html gives an empty text, and broken markup is read as far as it goes. A page
     without a host, or alone on it, has no template to learn, so its markup and the bulk of its text
     decide. Copies of an article count as one page. ``corpus`` states the rules for other odd rows.
 
-    Hosts of more than ``cohort_pages`` pages are read twice: to count their texts, and to extract them.
+    One task aligns about ``cohort_layouts`` distinct layouts of a host.
     """
-    if cohort_pages < 1:
-        raise ValueError("cohort_pages must be positive")
-    pages = pages_of(pages).withColumn("host", F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit("")))
-    large_hosts = pages.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
-    cohort = F.expr("if(host IS NULL, page_id, pmod(xxhash64(page_id), coalesce(cohorts, 1)))")
-    pages = pages.join(lookup_table(large_hosts), "host", "left").withColumn("cohort", cohort)
-    schema = StructType.fromDDL(MARKS)
-    marks = pages.where("cohorts > 1").mapInArrow(partial(_mark_pages, schema=to_arrow_schema(schema)), schema)
-    counts = count_over_hosts(marks, NEW_ARTICLE_CHARS)
-    parsed = pages.mapInArrow(_parse_pages, "page_id long, url string, host string, cohort long, tree binary")
-
-    def extract(rows: pa.Table, counted: pa.Table) -> pa.Table:
-        decompressor = zstandard.ZstdDecompressor()
-        rows = rows.sort_by("page_id")
-        trees = [_restore(json.loads(decompressor.decompress(tree))) for tree in rows["tree"].to_pylist()]
-        texts = articles(trees, HostCounts.from_rows(counted, rows["page_id"].to_pylist()) if len(counted) else None)
-        return rows.select(["page_id", "url", "host"]).append_column("text", pa.array(texts, pa.string()))
-
-    def by_cohort(table: DataFrame) -> GroupedData:
-        return table.repartition(shuffle_partitions(table), "host", "cohort").groupBy("host", "cohort")
-
-    cohorts = by_cohort(parsed).cogroup(by_cohort(counts))
-    return cohorts.applyInArrow(extract, "page_id long, url string, host string, text string")
-
-
-@dataclass(eq=False)
-class Slot:
-    """A place in a layout: the ``nodes`` of one page that fill it or, in a wrapper, what all pages put there."""
-
-    tag: str
-    names: frozenset[str]
-    children: list[Slot] = field(default_factory=list)
-    nodes: list[Node] = field(default_factory=list)
-    values: Counter[int] = field(default_factory=Counter)
-    blocks: Counter[str] = field(default_factory=Counter)
-    plain_chars: int = 0
-    repeats: bool = False
-    always_signed: bool = True
-
-    @cached_property
-    def pages(self) -> int:
-        return self.values.total()
-
-    @cached_property
-    def recurring(self) -> int:
-        return sum(count for count in self.values.values() if count > 1)
-
-    @cached_property
-    def is_template(self) -> bool:
-        return self.recurring > 0 and self.recurring >= TEMPLATE_SHARE * self.pages
-
-    @cached_property
-    def holds_remarks(self) -> bool:
-        """Whether all that varies here, headings aside, is a list of signed records."""
-        varying = [child for child in self.children if child.varying_chars and child.tag not in HEADINGS]
-        return self.repeats and self.always_signed or bool(varying) and all(child.holds_remarks for child in varying)
-
-    def is_constant(self, block: Node) -> bool:
-        return self.blocks[block.text] >= max(CONSTANT_PAGES, CONSTANT_SHARE * self.pages)
-
-    @cached_property
-    def varying_chars(self) -> float:
-        """The varying text outside links in and below this slot, over all pages."""
-        if self.is_template:
-            return 0
-        chars = self.plain_chars + sum(child.varying_chars for child in self.children)
-        has_fields = self.repeats and self.tag in ("article", "div", "li") and len(self.children) > 1
-        has_subheadings = any(child.tag in ("h1", "h2", "h3") and child.varying_chars for child in self.children)
-        return chars * RECORD_WEIGHT if has_fields and not has_subheadings else chars
-
-
-def articles(trees: list[Node], host: HostCounts | None = None) -> list[str]:
-    """Induce a wrapper from the block trees of a cohort, and apply it to each of them.
-
-    Without the counts of their ``host``, the trees are taken to be all its pages.
-    """
-    wrapper, slots, seen = Slot("body", frozenset()), {}, set()
-    layouts = [_layout([tree]) for tree in trees]
-    for tree, layout in zip(trees, layouts, strict=True):
-        _absorb(wrapper, layout, slots, counts=host is None and _is_new_article(tree, seen))
-        seen.update(block.text for block in blocks_of([tree]))
-    if host is not None:
-        _take_host_counts(layouts, slots, host)
-    return ["\n\n".join(block.text for block in _article(tree, slots)) for tree in trees]
-
-
-def match(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the most nodes that pair up in order, level by level, and the children so paired."""
-    if left.tag != right.tag or (left.names or right.names) and left.names.isdisjoint(right.names):
-        return 0, []
-    row = [(0, [])] * (len(right.children) + 1)
-    for i, ours in enumerate(left.children):
-        above, row = row, row[:1]
-        for j, theirs in enumerate(right.children):
-            best, weight = max(above[j + 1], row[j], key=lambda cell: cell[0]), match(ours, theirs)[0]
-            row.append((above[j][0] + weight, [*above[j][1], (i, j)]) if above[j][0] + weight > best[0] else best)
-    return row[-1][0] + 1 + (left.names == right.names), row[-1][1]
-
-
-def _is_new_article(tree: Node, seen: set[str]) -> bool:
-    """Whether a page is more than a copy in other surroundings, which would make its article look constant."""
-    return sum(chars for text, chars in _novelty(tree).items() if text not in seen) >= NEW_ARTICLE_CHARS
-
-
-def _novelty(tree: Node) -> dict[str, int]:
-    """How much each text of a page counts if no earlier page has it. A headline or the longest block suffices."""
-    novelty = dict.fromkeys((block.text for block in blocks_of([tree])), 0)
-    tree = next((part for part in elements(tree, ("article",)) if elements(part, ("h1",))), tree)
-    blocks = list(blocks_of([tree]))
-    for block in blocks:
-        novelty[block.text] += block.plain_chars
-    telling = [max(blocks, key=lambda block: block.plain_chars, default=tree), *blocks_of(elements(tree, ("h1",)))]
-    return novelty | {block.text: NEW_ARTICLE_CHARS for block in telling}
-
-
-def _key(text: str, within: int = 0) -> int:
-    """A hash that is the same in every process and fits a signed long."""
-    return xxhash.xxh64_intdigest(text.encode(), within) >> 1
-
-
-def _places(layout: Slot, path: int) -> Iterator[tuple[list[Node], Place]]:
-    """The nodes of each slot of a page with their place, whose path depends on that page alone.
-
-    A step is a tag with its first name, since further names often vary with the page. Siblings that agree
-    in those are told apart by all names, then by their rank, their number and the elements they open with.
-    """
-    nodes = layout.nodes
-    value = _key("\n".join(["value", *(block.text for block in blocks_of(nodes))]), path)
-    lines = [_key(f"line\n{text}", path) for text in _own_texts(nodes)]
-    chars = sum(node.plain_chars for node in nodes)
-    yield nodes, Place(path, value, lines, chars, len(nodes) > 1, all(map(_is_signed, nodes)))
-    kinds, alike = defaultdict(list), Counter((child.tag, child.nodes[0].first_name) for child in layout.children)
-    for child in layout.children:
-        name = child.nodes[0].first_name
-        kinds[f"{child.tag} {name if alike[child.tag, name] == 1 else ' '.join(sorted(child.names))}"].append(child)
-    for kind, siblings in kinds.items():
-        for rank, child in enumerate(siblings):
-            step = f"{kind} {rank}/{len(siblings)} {_opening(child)}" if len(siblings) > 1 else kind
-            yield from _places(child, _key(step, path))
-
-
-def _opening(layout: Slot) -> str:
-    return f"{layout.tag} {_opening(layout.children[0])}" if layout.children else ""
-
-
-def _own_texts(nodes: list[Node]) -> list[str]:
-    return list(dict.fromkeys(node.text for node in nodes if node.text))
-
-
-def _take_host_counts(layouts: list[Slot], slots: dict[int, Slot], host: HostCounts) -> None:
-    """Give each slot the host's totals over all the paths that were aligned in it."""
-    counted, copies = defaultdict(list), {}
-    for layout, is_original in zip(layouts, host.originals, strict=True):
-        for nodes, place in _places(layout, _key(host.name)):
-            if is_original or place.path in host.totals:
-                counted[slots[id(nodes[0])]].append((nodes, place, is_original))
-            else:
-                copies.setdefault(slots[id(nodes[0])], [(nodes, place, True)])
-    # A slot that only copies fill is judged by the first of them.
-    for slot, fillings in (copies | counted).items():
-        _recount(slot, fillings, host.totals)
-
-
-def _recount(slot: Slot, fillings: list[tuple[list[Node], Place, bool]], totals: dict[int, Total]) -> None:
-    """Sum up the paths of a slot. A key that has no total is on one original at most."""
-    paths, values, lines = {}, defaultdict(Counter), defaultdict(Counter)
-
-    def note(found: Counter[int], key: int, is_original: bool) -> None:
-        found[key] = totals[key].pages if key in totals else max(found[key], int(is_original))
-
-    for nodes, place, is_original in fillings:
-        paths[place.path] = totals.get(place.path) or Total(1, 0, place.chars, place.repeats, place.signed)
-        note(values[tuple(block.text for block in blocks_of(nodes))], place.value, is_original)
-        for text, key in zip(_own_texts(nodes), place.lines, strict=True):
-            note(lines[text], key, is_original)
-    pages, recurring, chars, repeats, signed = zip(*paths.values(), strict=True)
-    # A text that is alone at its own path recurs all the same if an aligned path has it too.
-    across_paths = sum(count == 1 for found in values.values() if found.total() > 1 for count in found.values())
-    slot.pages, slot.recurring, slot.plain_chars = sum(pages), sum(recurring) + across_paths, sum(chars)
-    slot.repeats, slot.always_signed = any(repeats), all(signed)
-    slot.blocks = Counter({text: found.total() for text, found in lines.items()})
-
-
-def _is_signed(node: Node) -> bool:
-    """Whether a container opens with a short line, no heading or sentence, that is marked up unlike what follows."""
-    if node.tag not in ("article", "div") or len(node.children) < 2:
-        return False
-    first, second = node.children[:2]
-    line = " ".join(block.text for block in blocks_of([first]))
-    is_short = len(line) <= SIGNATURE_CHARS and not line.endswith((".", "?", "!"))
-    return is_short and first[:2] != second[:2] and second.tag in ("div", "p") and not elements(node, HEADINGS)
-
-
-def _layout(nodes: list[Node]) -> Slot:
-    """The slots of one page. Repeated siblings, such as the paragraphs of an article, share one."""
-    children = [child for node in nodes for child in node.children]
-    kinds = Counter(child[:2] for child in children)
-    groups: dict[object, list[Node]] = {}
-    for place, child in enumerate(children):
-        is_repeated = len(nodes) > 1 or child.tag in PROSE or child.names or kinds[child[:2]] > LIST_LENGTH
-        key = child.tag if len(kinds) > MAX_SLOTS else child[:2] if is_repeated else place
-        groups.setdefault(key, []).append(child)
-    return Slot(nodes[0].tag, frozenset(nodes[0].names), [_layout(group) for group in groups.values()], nodes)
-
-
-def _absorb(slot: Slot, layout: Slot, slots: dict[int, Slot], counts: bool) -> None:
-    """Align a page with the wrapper, which grows by whatever does not match, and note each node's slot."""
-    slots.update(dict.fromkeys(map(id, layout.nodes), slot))
-    if counts or not slot.values:
-        slot.values[hash(tuple(block.text for block in blocks_of(layout.nodes)))] += 1
-        slot.plain_chars += sum(node.plain_chars for node in layout.nodes)
-        slot.blocks.update({node.text for node in layout.nodes})
-        slot.repeats |= len(layout.nodes) > 1
-        slot.always_signed = slot.always_signed and all(map(_is_signed, layout.nodes))
-    partners, place = {theirs: slot.children[ours] for ours, theirs in match(slot, layout)[1]}, 0
-    for theirs, child in enumerate(layout.children):
-        if theirs in partners:
-            place = slot.children.index(partners[theirs], place)
-        else:
-            slot.children.insert(place, Slot(child.tag, child.names))
-        _absorb(slot.children[place], child, slots, counts)
-        place += 1
-
-
-def _article(tree: Node, slots: dict[int, Slot]) -> Iterator[Node]:
-    """Descend to where the varying text gathers.
-
-    A headline on the way comes along, with what lies between the two and the paragraphs that close them.
-    """
-    region, lead, tail = tree, [], []
-    while (place := _dominant_child(region, slots)) is not None:
-        for child in region.children[:place]:
-            if _weight(child, slots) and (lead or child.tag == "h2" or elements(child, ("h1",))):
-                lead.append(child)
-        if lead and region is not tree:
-            tail[:0] = [child for child in region.children[place + 1 :] if child.tag == "p" and _weight(child, slots)]
-        region = region.children[place]
-    if region is tree:
-        # Outside any container, a page's own paragraphs stand beside those of the template.
-        return _content([child for child in tree.children if _weight(child, slots)], slots)
-    parts = region.children if elements(region, ("h1",)) else lead + region.children + tail
-    return _content(_without_remarks(parts, slots), slots)
-
-
-def _without_remarks(parts: list[Node], slots: dict[int, Slot]) -> list[Node]:
-    """Drop the signed records that follow an article's last text. With no text before them, they are the article."""
-    for place in reversed(range(len(parts))):
-        slot = slots[id(parts[place])]
-        if slot.varying_chars and not slot.holds_remarks and slot.tag not in HEADINGS:
-            return parts[:place] + [part for part in parts[place:] if not slots[id(part)].holds_remarks]
-    return parts
-
-
-def _dominant_child(region: Node, slots: dict[int, Slot]) -> int | None:
-    """The place of the one container that holds most of a region's varying text, unless the region is the article."""
-    places = defaultdict(list)
-    for place, child in enumerate(region.children):
-        places[slots[id(child)]].append(place)
-    if region.tag == "article" or not places:
-        return None
-    weights = {slot: _weight(region.children[found[0]], slots) for slot, found in places.items()}
-    best = max(weights, key=weights.get)
-    is_part = best.tag in PROSE or best.tag in ("section", "table") and any(slot.tag == "h1" for slot in places)
-    if is_part or len(places[best]) > 1 or weights[best] < ARTICLE_SHARE * sum(weights.values()):
-        return None
-    return places[best][0]
-
-
-def _weight(node: Node, slots: dict[int, Slot]) -> float:
-    """The varying text that a node's slot has on an average page, raised if the node is headed like an article."""
-    slot = slots[id(node)]
-    headline = sum(slots[id(found)].varying_chars for found in elements(node, ("h1",))[:1])
-    factor = 1
-    if elements(node, ARTICLE_TAGS) and elements(node, ("h1",)):
-        factor = DECLARED_WEIGHT
-    elif 0 < 2 * headline < slot.varying_chars:
-        factor = HEADED_WEIGHT
-    return factor * slot.varying_chars / slot.pages
-
-
-def _content(nodes: list[Node], slots: dict[int, Slot]) -> Iterator[Node]:
-    """The blocks of an article, without any template or menu that stands in its midst."""
-    for node in nodes:
-        # Subheadings, lists and cells may well be the same in two articles, so their slots are not judged.
-        if node.tag in PROSE and not node.names or node.tag == "table":
-            blocks = list(blocks_of([node]))
-            if len(blocks) == 1 or any(block.plain_chars for block in blocks):
-                yield from (block for block in blocks if not slots[id(block)].is_constant(block))
-        elif slots[id(node)].varying_chars:
-            yield from _content(node.children, slots)
-
-
-def _mark_pages(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Replace each html by the hashes that are counted over its host."""
-    for portion in portions(batches, "html"):
-        marks = portion.select(["page_id", "host", "cohort"]).to_pydict() | {"blocks": [], "places": []}
-        for host, tree in zip(map(_key, marks["host"]), map(read_page, portion["html"].to_pylist()), strict=True):
-            marks["blocks"].append([(_key(text, host), chars) for text, chars in _novelty(tree).items()])
-            marks["places"].append([place for _, place in _places(_layout([tree]), host)])
-        yield pa.RecordBatch.from_pydict(marks, schema)
-
-
-def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each html by its compressed block tree, which is all that has to be shuffled."""
+    if cohort_layouts < 1:
+        raise ValueError("cohort_layouts must be positive")
+    host = F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
+    site = F.expr("shiftrightunsigned(if(host IS NULL, xxhash64(page_id), xxhash64(host)), 1)")
+    schema = StructType.fromDDL(PARSED)
+    pages = pages_of(pages).withColumn("host", host).withColumn("site", site)
+    parsed = materialize(pages.mapInArrow(partial(_parse_pages, schema=to_arrow_schema(schema)), schema))
+
+    aligned = materialize(_aligned(materialize(parsed.select(*LAYOUT, "layout").distinct()), cohort_layouts))
+    rules = materialize(_rules(aligned, slot_totals(parsed, aligned)))
+    texts = parsed.select("page_id", "url", "host", *LAYOUT, "block_places", "texts").hint("merge")
+    return salted_join(texts, rules, LAYOUT, member="page_id").mapInArrow(
+        _apply_rules, "page_id long, url string, host string, text string"
+    )
+
+
+def _aligned(layouts: DataFrame, cohort_layouts: int) -> DataFrame:
+    """Add the ``slots`` that the places of each layout are aligned with."""
+    cohorts = layouts.groupBy("site").agg(F.ceil(F.count("*") / cohort_layouts).alias("cohorts")).where("cohorts > 1")
+    return (
+        layouts.join(lookup_table(cohorts), "site", "left")
+        .selectExpr(*LAYOUT, "layout", "concat_ws(' ', site, layout_key % cohorts) AS cohort")
+        .repartition(shuffle_partitions(layouts), "cohort")
+        .sortWithinPartitions("cohort", "layout_key")
+        .mapInArrow(_align_cohorts, "site long, layout_key long, layout string, slots array<long>")
+    )
+
+
+def _rules(aligned: DataFrame, totals: DataFrame) -> DataFrame:
+    """The fields of ``articles.Rule`` for each layout."""
+    gathered = (
+        aligned.select(*LAYOUT, F.posexplode("slots").alias("place", "slot"))
+        .join(totals.hint("merge"), "slot")
+        .groupBy(*LAYOUT)
+        .agg(F.sort_array(F.collect_list(F.struct("place", F.struct(*Total._fields).alias("total")))).alias("totals"))
+    )
+    return (
+        aligned.join(gathered.hint("merge"), LAYOUT)
+        .selectExpr(*LAYOUT, "layout", "totals.total AS totals")
+        .mapInArrow(_judge_layouts, "site long, layout_key long, places array<long>, constants array<long>")
+    )
+
+
+def _parse_pages(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Replace each html by its layout, the marks that are counted over its host, and its compressed texts."""
     compressor = zstandard.ZstdCompressor(level=1)
     for portion in portions(batches, "html"):
-        trees = map(read_page, portion["html"].to_pylist())
-        packed = [compressor.compress(json.dumps(tree, ensure_ascii=False).encode()) for tree in trees]
-        kept = portion.select(["page_id", "url", "host", "cohort"])
-        yield kept.append_column("tree", pa.array(packed, pa.binary()))
-
-
-def _restore(fields: list) -> Node:
-    tag, names, children, text, link_chars, first_name = fields
-    return Node(tag, tuple(names), [_restore(child) for child in children], text, link_chars, first_name)
+        rows, remembered = portion.to_pylist(), cache(describe)
+        for row in rows:
+            page = fold(parse(row.pop("html")), remembered)
+            layout = json.dumps(page.layout, separators=(",", ":"))
+            row.update(layout=layout, layout_key=text_key(layout), nodes=page.nodes, signed=page.signed)
+            row.update(marks=_marks(page), block_places=[place for place, _ in page.blocks])
+            row["texts"] = compressor.compress("\n".join(block.text for _, block in page.blocks).encode())
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _marks(page: Page) -> list[tuple[int, int, int, float]]:
+    """One mark for each distinct text of each place. A text has the same novelty in all its places."""
+    novelty: dict[str, float] = {}
+    for (_, block), share in zip(page.blocks, novelties(page), strict=True):
+        novelty[block.text] = novelty.get(block.text, 0) + share
+    chars = {(place, block.text): block.plain_chars for place, block in page.blocks}
+    return [(place, text_key(text), size, novelty[text]) for (place, text), size in chars.items()]
+
+
+def _align_cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "cohort"):
+        slots = []
+        for start, end in pairwise(group_bounds(batch["cohort"])):
+            slots += align(list(map(_layout, batch["layout"][start:end].to_pylist())), batch["site"][start].as_py())
+        yield batch.drop_columns("cohort").append_column("slots", pa.array(slots, pa.list_(pa.int64())))
+
+
+def _judge_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for portion in portions(batches, "layout"):
+        rows = zip(portion["layout"].to_pylist(), portion["totals"].to_pylist(), strict=True)
+        rules = [article_rule(_layout(layout), [Total(**total) for total in totals]) for layout, totals in rows]
+        places, constants = (pa.array(column, pa.list_(pa.int64())) for column in zip(*rules, strict=True))
+        yield portion.select(LAYOUT).append_column("places", places).append_column("constants", constants)
+
+
+def _apply_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompressor = zstandard.ZstdDecompressor()
+    for portion in portions(batches, "texts"):
+        articles = []
+        for row in portion.select(["texts", "block_places", "places", "constants"]).to_pylist():
+            texts, places = decompressor.decompress(row["texts"]).decode().split("\n"), set(row["places"])
+            blocks = [texts[number] for number, place in enumerate(row["block_places"]) if place in places]
+            articles.append("\n\n".join(_trimmed(blocks, set(row["constants"]))))
+        yield portion.select(["page_id", "url", "host"]).append_column("text", pa.array(articles, pa.string()))
+
+
+def _trimmed(blocks: list[str], constants: set[int]) -> list[str]:
+    """The blocks from the first to the last that is not constant, or all if there is none."""
+    varying = [number for number, text in enumerate(blocks) if text_key(text) not in constants] if constants else []
+    return blocks[varying[0] : varying[-1] + 1] if varying else blocks
+
+
+def _layout(text: str) -> list[Place]:
+    return [Place(parent, tag, tuple(names), hint) for parent, tag, names, hint in json.loads(text)]

@@ -3,11 +3,12 @@
 import html
 import random
 import re
+from itertools import combinations
 
 import pytest
 
-from keyloom.llm import dom, queries, wrappers
-from keyloom.llm.side_parts import read_page
+from keyloom.llm import queries, side_parts, wrappers
+from keyloom.llm.tree_matching import Slot, match
 from tests.llm.samples import PAGES, by_id, prose
 
 
@@ -23,6 +24,7 @@ def parts(seed):
         "advert": prose(f"{seed}a", 12),
         "teaser": prose(f"{seed}s", 150),
         "remarks": "".join(f"<div class=c><b>user</b><p>{prose(f'{seed}c{number}', 60)}</div>" for number in range(6)),
+        "signed": "".join(f"<li><p>{prose(f'{seed}r{n}', 40)}.</p><cite>{prose(seed + n, 2)}</cite>" for n in range(5)),
         "optional": "<div><p>Closed on holidays.</div>" * (seed % 2),
     }
     return texts, "\n\n".join([texts["title"], *paragraphs])
@@ -61,6 +63,24 @@ MISLEADING_LAYOUTS = {
     "header_of_a_post": "<header><h1>Site</h1></header><div class=post><header><h1>{title}</h1></header>{body}</div>",
     "free_of_adverts": "<div><h1>{title}</h1><div class='text ad-free'>{body}</div></div>",
     "outweighed": f"<div class=content-sidebar-wrap><div><h1>{{title}}</h1>{{body}}</div></div><div>{LEGAL}</div>",
+    "body_named_for_adverts": "<article><h1>{title}</h1><div class='story-body inline-ads'>{body}</div></article>",
+    "body_named_for_sharing": "<h1>{title}</h1><div class='article-body js-share-target'>{body}</div>",
+    "body_named_only_so": "<article><h1>{title}</h1><div class=ad>{advert}</div><div class=promo>{body}</div></article>",
+    "suggested_advert": "<article><h1>{title}</h1><div class=ad-leaderboard>{advert}</div>{body}</article>",
+    "listed_remarks": "<article><h1>{title}</h1>{body}<ol>{signed}</ol></article>",
+}
+# Articles of six blocks, some of which resemble side parts. {6} is an advert.
+WHOLE_ARTICLES = {
+    "closing_paragraph": "<div><h1>{0}</h1><div class=y><p>{1}<p>{2}<p>{3}<p>{4}</div><p>{5}</div>",
+    "comment_in_code": "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<pre><span class=comment>{4}</span></pre><p>{5}",
+    "sections": "<article><h1>{0}</h1><p>{1}<div class=s><h2>{2}</h2><p>{3}</div><div class=s><h2>{4}</h2><p>{5}",
+    "interview": "<div><h1>{0}</h1><h2>{1}</h2><div class=turn><b>{2}</b><p>{3}</div><div class=turn><b>{4}</b><p>{5}",
+    "table_header": "<article><h1>{0}</h1><p>{1}<table><tr class=header><th>{2}<th>{3}<tr><td>{4}<td>{5}</table>",
+    "related_work": "<article><h1>{0}</h1><p>{1}<p>{2}<section id=related-work><h2>{3}</h2><p>{4}</section><p>{5}",
+    "social_history": "<article><h1>{0}</h1><p>{1}<section id=social-history><p>{2}<p>{3}</section><h2 id=ads>{4}</h2>{5}",
+    "split_body": "<main><h1>{0}</h1><div class=a><p>{1}<p>{2}<p>{3}<p>{4}</div><div>{6}</div><div class=b><p>{5}</div>",
+    "split_unnamed": "<div><h1>{0}</h1><div><p>{1}<p>{2}<p>{3}</div><div class=ad>{6}</div><div><h2>{4}</h2><p>{5}",
+    "closing_list": "<main><h1>{0}</h1><div><p>{1}<p>{2}<p>{3}</div><ul><li>{4}<li>{5}</ul></main><div><p>{6}</div>",
 }
 
 
@@ -70,35 +90,61 @@ def extract(frame, pages, **options):
     return [found[number] for number in range(len(pages))]
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_host_s_template_is_learned_in_each_of_its_cohorts(frame, layout):
-    texts, expected = zip(*map(parts, range(60)), strict=True)
-    pages = [(f"https://Site.example:80/{seed}", LAYOUTS[layout].format(**page)) for seed, page in enumerate(texts)]
-    assert extract(frame, pages, cohort_pages=20) == list(expected)
+def extract_hosts(frame, hosts, **options):
+    """The texts of several lists of pages, each on a host of its own."""
+    pages = [(f"https://Site{number}.example:80/", page) for number, own in enumerate(hosts.values()) for page in own]
+    texts = iter(extract(frame, pages, **options))
+    return {host: [next(texts) for _ in own] for host, own in hosts.items()}
+
+
+def filled(layout, pages):
+    return [layout.format(**parts(seed)[0]) for seed in range(pages)]
+
+
+def articles(pages):
+    return [parts(seed)[1] for seed in range(pages)]
+
+
+def test_a_host_s_template_is_learned_in_each_of_its_cohorts(frame):
+    found = extract_hosts(frame, {name: filled(layout, 60) for name, layout in LAYOUTS.items()}, cohort_layouts=1)
+    assert [name for name in found if found[name] != articles(60)] == []
+
 
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(frame):
+    hosts = {(name, pages): filled(layout, pages) for name, layout in MISLEADING_LAYOUTS.items() for pages in (4, 40)}
+    assert [host for host, found in extract_hosts(frame, hosts).items() if found != articles(host[1])] == []
 
-@pytest.mark.parametrize("pages", [4, 40])
-@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
-def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(layout, pages):
-    texts, expected = zip(*map(parts, range(pages)), strict=True)
-    assert wrappers.articles([read_page(MISLEADING_LAYOUTS[layout].format(**page)) for page in texts]) == list(expected)
 
+def test_parts_of_an_article_that_resemble_side_parts_stay(frame):
+    pages = [[prose(f"{seed}b{block}", 5) for block in range(7)] for seed in range(20)]
+    hosts = {name: [layout.format(*blocks) for blocks in pages] for name, layout in WHOLE_ARTICLES.items()}
+    expected = ["\n\n".join(blocks[:6]) for blocks in pages]
+    assert [name for name, found in extract_hosts(frame, hosts).items() if found != expected] == []
 
-@pytest.mark.parametrize(
-    "layout",
-    [
-        "<div><h1>{0}</h1><div class=y><p>{1}<p>{2}<p>{3}<p>{4}</div><p>{5}</div>",
-        "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<pre><span class=comment>{4}</span></pre><p>{5}</article>",
-        "<article><h1>{0}</h1><p>{1}<div class=s><h2>{2}</h2><p>{3}</div><div class=s><h2>{4}</h2><p>{5}</article>",
-        "<div><h1>{0}</h1><h2>{1}</h2><div class=turn><b>{2}</b><p>{3}</div><div class=turn><b>{4}</b><p>{5}</div>",
-        "<article><h1>{0}</h1><p>{1}<table><tr class=header><th>{2}<th>{3}<tr><td>{4}<td>{5}</table></article>",
-    ],
-    ids=["closing_paragraph", "comment_in_code", "sections", "interview", "table_header"],
-)
-def test_parts_of_an_article_that_resemble_side_parts_stay(layout):
-    pages = [[prose(f"{seed}b{block}", 5) for block in range(6)] for seed in range(20)]
-    found = wrappers.articles([read_page(layout.format(*blocks)) for blocks in pages])
-    assert found == ["\n\n".join(blocks) for blocks in pages]
+
+def test_constant_subheadings_stay_and_a_closing_line_goes_on_a_host_of_any_size(frame):
+    recipe = "<article><h1>{}</h1><h2>Ingredients</h2><ul><li>{}<li>Salt</ul><h2>Method</h2><p>{}<p>Follow us.</article>"
+    recipes = [[prose(f"{seed}b{block}", 8) for block in range(3)] for seed in range(200)]
+    sizes = (2, 3, 11, 12, 64, 65, 200)
+    found = extract_hosts(frame, {size: [recipe.format(*blocks) for blocks in recipes[:size]] for size in sizes})
+    expected = ["{}\n\nIngredients\n\n{}\n\nSalt\n\nMethod\n\n{}".format(*blocks) for blocks in recipes]
+    assert found == {size: expected[:size] for size in sizes}
+
+
+def test_unmarked_boilerplate_goes_at_any_width_and_depth(frame):
+    page = "<div>{advert}</div><div><h1>{title}</h1><div>We use biscuits.</div>{body}</div><div><p>Our address</div>"
+    kinds = [f"<div class={prose(kind, 1, 10**9)}>Box {kind}</div>" for kind in range(3000)]
+    layouts = {f"{width} kinds": "".join(kinds[:width]) + page for width in (0, 47, 48, 49, 3000)}
+    layouts |= {f"{width} equal siblings": "<div>Box</div>" * width + page for width in (5, 6, 8, 9, 500)}
+    layouts |= {f"depth {depth}": "<div>" * depth + page for depth in (3, 77, 79, 80, 500, 5000)}
+    found = extract_hosts(frame, {name: filled(layout, 6) for name, layout in layouts.items()})
+    assert [name for name in found if found[name] != articles(6)] == []
+
+
+def test_only_the_alignment_shows_that_differently_named_parts_are_one_template(frame):
+    layout = "<div class='{0} page'><h1>{{title}}</h1><div class='{0} tip'>Read us daily.</div>{{body}}</div>"
+    pages = [layout.format(prose(seed, 1)).format(**parts(seed)[0]) for seed in range(10)]
+    assert extract_hosts(frame, {"site": pages}) == {"site": articles(10)}
 
 
 def test_a_paragraph_that_ends_every_article_is_template(frame):
@@ -171,20 +217,19 @@ def test_odd_pages_have_a_defined_text(frame):
     assert extract(frame, list(zip(urls, cases))) == list(cases.values())
 
 
-@pytest.mark.parametrize("depth", [3, 78, 100, 5000])
-def test_side_and_hidden_parts_are_dropped_at_any_depth(depth):
+def test_side_and_hidden_parts_are_dropped_at_any_depth(frame):
     sides = "<nav>Home</nav><aside>Buy</aside><div class=comments><div>Nice</div>one</div><div hidden><p>Unseen</div>"
-    page = "<div>" * depth + f"<form><main><header><h1>Title</h1>Byline</header><p>First{sides}<p>Last</main></form>"
-    assert wrappers.articles([read_page(page)]) == ["Title\n\nFirst\n\nLast"]
+    page = f"<form><main><header><h1>Title</h1>Byline</header><p>First{sides}<p>Last</main></form>"
+    pages = [(None, "<div>" * depth + page) for depth in (3, 78, 100, 5000)]
+    assert extract(frame, pages) == ["Title\n\nFirst\n\nLast"] * 4
 
 
-@pytest.mark.parametrize("mark", ["hidden", "class=sidebar"])
-def test_a_deep_end_tag_closes_its_own_element(mark):
-    page = f"<div {mark}>{'<div>' * 100}Deep{'</div>' * 100}Still inside</div><p>Text"
-    assert [block.text for block in dom.blocks_of([read_page(page)])] == ["Text"]
+def test_a_deep_end_tag_closes_its_own_element(frame):
+    page = f"<div {{}}>{'<div>' * 100}Deep{'</div>' * 100}Still inside</div><p>Text"
+    assert extract(frame, [(None, page.format(mark)) for mark in ("hidden", "class=sidebar")]) == ["Text"] * 2
 
 
-def test_random_markup_gives_only_words_of_the_page_in_their_order():
+def test_random_markup_gives_only_words_of_the_page_in_their_order(frame):
     rng = random.Random(0)
     tags = "a article b br div form h1 h2 header li main p script section span table td th tr ul x-ad".split()
     names = ["", "", "", " class=ad", " class=post", " class=c", " class=header", " hidden", " href=/"]
@@ -193,20 +238,43 @@ def test_random_markup_gives_only_words_of_the_page_in_their_order():
         tag = rng.choice(tags)
         return rng.choice([f"<{tag}{rng.choice(names)}>", f"<{tag}>", f"</{tag}>", f" {place} "])
 
-    for _ in range(300):
-        for text in wrappers.articles([read_page("".join(map(piece, range(80)))) for _ in range(4)]):
-            places = list(map(int, text.split()))
+    hosts = {host: ["".join(map(piece, range(80))) for _ in range(4)] for host in range(300)}
+    for texts in extract_hosts(frame, hosts).values():
+        for places in (list(map(int, text.split())) for text in texts):
             assert places == sorted(set(places))
 
 
-def test_simple_tree_matching_keeps_order_and_levels():
-    left = wrappers._layout([dom.parse("<h1>a</h1><div><h2>b</h2><p>c</div><ul><li>d</ul>")])
-    right = wrappers._layout([dom.parse("<div><p>x</div><div><h2>y</h2><p>z</div><h1>w</h1><div><ul><li>v</ul></div>")])
-    assert wrappers.match(left, right)[1] == [(1, 1)]
-    assert wrappers.match(left, left)[1] == [(0, 0), (1, 1), (2, 2)]
+def test_simple_tree_matching_finds_the_best_of_all_pairings():
+    rng = random.Random(0)
+
+    def tree(depth):
+        children = [tree(depth - 1) for _ in range(rng.randrange(5) if depth else 0)]
+        return Slot(rng.choice("dp"), frozenset(rng.sample("xy", rng.randrange(3))), children=children)
+
+    def may_pair(left, right):
+        return left.tag == right.tag and (left.names & right.names or not left.names | right.names)
+
+    def best(left, right):
+        below = {(a, b): best(a, b) if may_pair(a, b) else 0 for a in left.children for b in right.children}
+        pairings = (
+            zip(ours, theirs, strict=True)
+            for size in range(5)
+            for ours in combinations(left.children, size)
+            for theirs in combinations(right.children, size)
+        )
+        return 1 + (left.names == right.names) + max(sum(map(below.get, pairing)) for pairing in pairings)
+
+    for left, right in ((tree(3), tree(3)) for _ in range(500)):
+        weight, partners = match(left, right)
+        assert weight == best(left, right) == sum(1 + (ours.names == theirs.names) for theirs, ours in partners.items())
+        for theirs, ours in partners.items():
+            places = [ours.children.index(partners[child]) for child in theirs.children if child in partners]
+            assert places == sorted(set(places))
 
 
-def test_query_returns_the_article_of_every_stored_page(spark, tables_folder, stored_pages):
+@pytest.mark.parametrize("side_names", [side_parts.SIDE_NAMES, frozenset()], ids=["with_side_words", "without"])
+def test_query_returns_the_article_of_every_stored_page(spark, tables_folder, stored_pages, monkeypatch, side_names):
+    monkeypatch.setattr(side_parts, "SIDE_NAMES", side_names)
     expected = {}
     for page_id, url, page in stored_pages:
         blocks = re.split("<p>|<h1>", re.search("(?s)<article>(.*)</article>", page)[1])
