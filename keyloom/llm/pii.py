@@ -2,7 +2,8 @@
 
 Broad patterns propose candidate spans. Regex, gazetteer and context labelers vote on each.
 Expectation-maximisation learns from their agreement how reliable each one is, and the resulting
-soft labels train the classifier that decides. All text is handled by built-in Spark expressions.
+soft labels train the classifier that decides which spans count and, among overlapping ones, where
+a name begins and ends. All text is handled by built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -10,54 +11,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom.llm import pii_labelers, weak_supervision
+from keyloom.llm import pii_candidates, pii_labelers, weak_supervision
 from keyloom.llm.corpus import documents_of
+from keyloom.llm.gazetteers import Gazetteers
 from keyloom.llm.joins import join_texts
 from keyloom.scratch import materialize, stores_result
 from keyloom.sources.tables import named_column
 
-# Labelers see this many characters on either side of a candidate.
-CONTEXT = 48
+SPAN = ("doc_id", "kind", "start", "end", "is_base")
 
 
 @stores_result
-def find_personal_data(documents: DataFrame, *, min_probability: float = 0.5) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame,
+    *,
+    min_probability: float = 0.5,
+    gazetteers: Gazetteers = Gazetteers(),
+    max_training_spans: int = 100_000,
+) -> DataFrame:
     """A row per span: ``doc_id``, ``kind``, ``start``, ``end``, ``is_base`` and the classifier's ``probability``.
 
     Offsets count code points, and ``end`` is exclusive. Well-formed email addresses, IP addresses,
     card numbers and international phone numbers are *base* spans; they are always reported, even
     where two kinds overlap. Spans of the other kinds are reported if the classifier accepts them and
-    they do not lie within another span.
+    they do not lie within another span. The labelers' reliabilities come from all candidates, and the
+    classifier is fitted on at most ``max_training_spans`` of them.
 
     A null or empty text has no spans. ``corpus`` states the rules for other odd rows.
     """
-    votes, priors = zip(*pii_labelers.labelers().values(), strict=True)
-    voted = materialize(
-        _candidates(documents_of(documents)).select(
-            "doc_id",
-            "kind",
-            "start",
-            "end",
-            pii_labelers.is_base().alias("is_base"),
-            F.array(*votes).alias("votes"),
-            _features().alias("features"),
-        )
-    )
-    label = weak_supervision.soft_label(weak_supervision.estimate_reliabilities(voted, priors))
-    scored = weak_supervision.classify(voted.withColumn("label", label), ["doc_id", "kind", "start", "end", "is_base"])
-    accepted = ~F.col("kind").isin(*pii_labelers.BASE_KINDS) & (F.col("probability") > min_probability)
+    voted, priors = voted_candidates(documents, gazetteers)
+    reliabilities = weak_supervision.estimate_reliabilities(voted, priors)
+    labelled = voted.withColumn("evidence", weak_supervision.evidence(reliabilities))
+    log_odds = weak_supervision.train_classifier(labelled, max_training_spans)
+
+    probability = 1 / (1 + F.exp(-F.col("log_odds")))
+    is_accepted = ~F.col("kind").isin(*pii_candidates.BASE_KINDS) & (probability > min_probability)
     return (
-        scored.where(F.col("is_base") | accepted)
+        _best_of_each_run(labelled.withColumn("log_odds", log_odds).where(F.col("is_base") | is_accepted))
         .withColumn("reach", _reach())
         .where("is_base OR `end` > reach")
-        .drop("reach")
+        .select(*SPAN, probability.alias("probability"))
+    )
+
+
+def voted_candidates(documents: DataFrame, gazetteers: Gazetteers) -> tuple[DataFrame, tuple[float, ...]]:
+    """Store each candidate's ``run``, ``votes`` and ``features``, but no text; also give each labeler's prior."""
+    votes, priors = zip(*pii_labelers.labelers(gazetteers).values(), strict=True)
+    candidates = pii_candidates.candidates(documents_of(documents))
+    voted = candidates.withColumn("is_miscut", pii_labelers.has_wrong_bounds(gazetteers)).select(
+        *SPAN[:-1],
+        pii_labelers.is_base().alias("is_base"),
+        "run",
+        F.array(*votes).alias("votes"),
+        weak_supervision.hashed(*pii_candidates.features()).alias("features"),
     )
+    return materialize(voted), priors
 
 
 def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Replace the ``spans`` in ``text`` by tags such as ``[EMAIL]``; all other columns and rows stay as they are.
 
     A span within another leaves no tag of its own, and spans that overlap in part leave one each.
+    A null text stays null. Every row of a repeated id gets that id's spans, which fit only the text that
+    they were found in, so apply ``one_row_per_id`` first. A row without an id, and a span without a
+    document, change nothing.
     """
     edits = (
         spans.withColumn("reach", _reach())
@@ -82,47 +99,17 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
 def kind_rank() -> Column:
     """The place of a span's kind in ``KINDS``, where base kinds come first."""
-    return F.array_position(F.lit(list(pii_labelers.KINDS)), F.col("kind"))
+    return F.array_position(F.lit(list(pii_candidates.KINDS)), F.col("kind"))
 
 
-def _candidates(documents: DataFrame) -> DataFrame:
-    """Every match of every pattern, with its offsets and context.
-
-    Splitting a text by a pattern gives the gaps between its matches. They supply the context, and
-    their lengths add up to the offsets, so the text is never searched again for a match.
-    """
-    hints = dict.fromkeys(hint for hint, _ in pii_labelers.PATTERNS.values())
-    hint_columns = {hint: f"hint{number}" for number, hint in enumerate(hints)}
-    hinted = documents.withColumns({name: F.col("text").rlike(hint) for hint, name in hint_columns.items()})
-    matches = {
-        kind: F.when(F.col(hint_columns[hint]), F.regexp_extract_all("text", F.lit(pattern), 0))
-        for kind, (hint, pattern) in pii_labelers.PATTERNS.items()
-    }
-    found = [
-        F.when(F.size(kind) > 0, F.struct(F.lit(kind), F.col(kind), F.split("text", pattern))).cast(
-            "struct<kind: string, matches: array<string>, gaps: array<string>>"
-        )
-        for kind, (_, pattern) in pii_labelers.PATTERNS.items()
-    ]
-    so_far = Window.partitionBy("doc_id", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+def _best_of_each_run(spans: DataFrame) -> DataFrame:
+    """Take the few spans of each ``run`` by falling ``log_odds``, and pass over those that overlap one taken."""
+    taken = """aggregate(spans, slice(spans, 1, 0), (taken, span) ->
+        if(exists(taken, old -> old.start < span.`end` AND span.start < old.`end`), taken, array_append(taken, span)))"""
     return (
-        hinted.withColumns(matches)
-        .select("doc_id", F.inline(F.array(*found)))
-        .selectExpr(
-            "doc_id",
-            "kind",
-            f"""inline(transform(matches, (value, place) -> struct(place, value, length(gaps[place]) AS gap,
-                right(gaps[place], {CONTEXT}) AS before, left(gaps[place + 1], {CONTEXT}) AS after)))""",
-        )
-        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
-        .withColumn("start", F.col("end") - F.length("value"))
-    )
-
-
-def _features() -> Column:
-    """What the classifier sees besides the votes: the word before a candidate and the word after it."""
-    return F.array(
-        F.lower(F.regexp_extract("before", r"(\p{L}++)\P{L}*+\z", 1)), F.lower(F.regexp_extract("after", r"\p{L}+", 0))
+        spans.groupBy("doc_id", "kind", "run")
+        .agg(F.expr("sort_array(collect_list(struct(log_odds, `end`, start, is_base)), false) AS spans"))
+        .select("doc_id", "kind", F.inline(F.expr(taken)))
     )
 
 

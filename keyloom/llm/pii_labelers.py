@@ -1,6 +1,6 @@
-"""What may be personal data, and the labelers that vote on whether it is.
+"""The labelers that vote on whether a candidate is personal data.
 
-A labeler reads a candidate's ``kind``, its ``value`` and the text ``before`` and ``after`` it, and
+A labeler reads the columns of ``pii_candidates`` and whether the candidate ``is_miscut``, and
 votes 1 (personal), -1 (not) or 0 (no opinion). None of them is trusted by itself.
 """
 
@@ -12,38 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each kind of candidate, with a character class that a text must contain to have one, and its pattern.
-# Possessive repeats and look-behinds keep every search linear and free of recursion on any text.
-PATTERNS = {
-    "email": ("@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    "ip": ("[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
-    "card": ("[0-9]", r"[0-9](?:[\x20-]?[0-9]){13,}+"),
-    "phone": ("[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]"),
-    "local_phone": ("[0-9]", r"(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"),
-    "ssn": ("[0-9]", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"),
-    "iban": ("[0-9]", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
-    "birth_date": ("[0-9]", r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w-])"),
-    "address": ("[0-9]", r"(?<![\w.-])\d{1,5}(?: \p{Lu}\p{Ll}++){2,3}"),
-    "secret": ("[0-9A-Z_-]", r"(?<![\w-])(?=[\w-]{8})(?:[A-Z]{20}(?![\w-])|(?=[A-Za-z_-]*+\d)(?=[\d_-]*+\w)[\w-]++)"),
-    "name": (r"\p{Lu}", r"\p{Lu}(?<!\p{L}.)(?!(?<=[MD])(?:r|rs|s|ear)\b)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,2}"),
-}
-KINDS = tuple(PATTERNS)
-# A well-formed match of these kinds is personal data whatever the labelers say.
-BASE_KINDS = KINDS[:4]
-
-# Gazetteers, in lower case.
-GIVEN_NAMES = """ahmed alice ana anna barbara carlos carmen charles daniel david elena elizabeth emily emma fatima
-    hans ivan james jane jean jennifer john jose joseph juan julia karen laura linda lucia maria marie mary michael
-    mohammed olga patricia paul peter pierre priya richard robert sarah sofia sophie susan thomas wei william""".split()
-SURNAMES = """anderson bernard brown davis dubois fernandez fischer garcia gonzalez hernandez ivanov johnson jones khan
-    kim kumar lee lopez martin martinez miller moreau müller nguyen patel rodriguez rossi sanchez schmidt schneider
-    silva singh smith taylor thompson wang weber williams wilson zhang""".split()
-STREET_TYPES = "ave avenue blvd boulevard court drive lane rd road square street terrace way".split()
-INSTITUTIONS = """airport bank bridge church college company county foundation hall hospital hotel institute island
-    library license museum park prize river saint san santa school station team university""".split()
-# How the access keys of well-known services begin.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk_live_", "xoxb-", "xoxp-")
+from keyloom.llm.gazetteers import Gazetteers
+from keyloom.llm.pii_candidates import BASE_KINDS, PARTICLES, TITLES
 
+SALUTATIONS = "|".join([*TITLES, "dear|hello|hi|miss|sir|doctor|professor|herr|frau|señora?|madame|monsieur"])
 # Words that announce a kind of personal data, and words that announce something that only looks like it.
 CUES = {
     "email": "e-?mail|contact|write|reach",
@@ -55,11 +27,15 @@ CUES = {
     "iban": "iban|account|transfer",
     "birth_date": "born|birth|birthday|dob",
     "address": "lives?|address|ship|deliver|resides?",
-    "secret": "password|passwd|pwd|secret|token|api[_ -]?key|access[_ -]?key|bearer",
-    "name": "mr|mrs|ms|dr|prof|dear|name is|signed|regards|herr|frau|señora?|madame|monsieur",
+    "secret": "password|passphrase|passwd|pwd|secret|token|(?:api|access|private|secret)[_ -]?key|bearer",
+    "name": f"{SALUTATIONS}|name is|signed|signed by|written by|regards|sincerely",
 }
 COUNTER_CUES = "version|release|build|order|invoice|isbn|serial|part|tracking|commit|checksum|sha|md5|section"
-PLACEHOLDER = r"(?i)([a-z0-9])\1{6}|1234567|123-45-?6|changeme|example|placeholder|your[_-]"
+PLACE_CUES = "at|in|into|near|the|towards"
+# What follows the name of a person far more often than that of a thing.
+PERSON_VERBS = "added|asked|died|married|replied|said|says|smiled|told|was born|wrote"
+PLACEHOLDER = r"(?i)([a-z0-9])\1{6}|1234567|123-45-?6|changeme|example|placeholder|your[_-]|^[$<{*]+[\w {}]*[>}*]$"
+NOBODY = r"(?i)^(?:all|colleagues|customer|everyone|friends?|madam|reader|there|user|world)\b"
 
 
 class Labeler(NamedTuple):
@@ -74,29 +50,67 @@ def is_base() -> Column:
     return F.col("kind").isin(*BASE_KINDS) & _well_formed()
 
 
-def labelers() -> dict[str, Labeler]:
+def labelers(lists: Gazetteers) -> dict[str, Labeler]:
     """Every labeler by name. Those that only object are very specific, and start with more trust."""
-    value, words = F.col("value"), F.split(F.lower("value"), " ")
-    last_word = F.element_at(words, -1)
+    value, before, after, words = F.col("value"), F.col("before"), F.col("after"), F.split(F.lower("value"), " ")
+    # Part of a name is as well listed and announced as the whole, so only one labeler judges those.
+    is_miscut, is_secret = F.col("is_miscut"), F.col("kind") == "secret"
+    is_name = (F.col("kind") == "name") & ~is_miscut
     listed = {
-        "name": F.arrays_overlap(words, F.lit(GIVEN_NAMES)),
-        "address": F.arrays_overlap(words, F.lit(STREET_TYPES)),
-        "secret": value.rlike(f"^(?:{'|'.join(KEY_PREFIXES)}).{{12}}"),
+        "name": words[0].isin(*lists.given_names),
+        "address": F.exists(words, lambda word: word.isin(*lists.street_types)),
+        "secret": F.exists(F.lit(list(lists.key_prefixes)), lambda key: value.startswith(key)) & (F.length(value) > 15),
     }
     # A name or a secret must follow its cue at once; for other kinds two words may come between.
     cued = {kind: _announced(cues, 0 if kind in ("name", "secret") else 2) for kind, cues in CUES.items()}
-    next_word = F.lower(F.regexp_extract("after", r"^ (\p{Lu}\p{L}+)", 1))
-    institution = F.arrays_overlap(F.array_append(words, next_word), F.lit(INSTITUTIONS + STREET_TYPES))
+    neighbours = F.regexp_extract(before, r"(\p{Lu}\p{L}+) \z", 1), F.regexp_extract(after, r"^ (\p{Lu}\p{L}+)", 1)
+    phrase = F.concat(words, F.array(*map(F.lower, neighbours)))
+    is_institution = F.exists(phrase, lambda word: word.isin(*lists.institutions, *lists.street_types))
+
+    is_random = (F.col("entropy") > 4) & value.rlike(r"^(?=.*\d)(?=.*[a-z])(?=.*[A-Z])[\w+/=-]++$")
+    is_assigned = before.rlike(r"""(?i)(?:auth|cred|key|pass|secret|token)\w*+["']? ?(?:= ?["']?|: ?["'])\z""")
+    is_prose = value.rlike(r"^\p{L}\p{Ll}*+$") & before.endswith(" ")
+    has_name_shape = value.rlike(r"^\p{Lu}\p{Ll}++ (?:\p{Lu}\. \p{Lu}\p{L}|(?:Ma?c|O['’])\p{Lu})")
     return {
         "regex_format": Labeler(_vote(_well_formed(), ~_well_formed())),
-        "regex_placeholder": Labeler(_vote(against=value.rlike(PLACEHOLDER) & (F.col("kind") != "email")), 0.95),
-        "gazetteer": Labeler(_vote(_by_kind(listed), _by_kind({"name": institution}))),
-        "gazetteer_surname": Labeler(_vote(_by_kind({"name": last_word.isin(SURNAMES)}))),
-        "context_cue": Labeler(_vote(_by_kind(cued))),
-        "context_counter_cue": Labeler(_vote(against=_announced(COUNTER_CUES, 1)), 0.95),
+        "regex_shape": Labeler(_vote(is_secret & is_random | is_name & has_name_shape)),
+        "regex_placeholder": _objection(
+            value.rlike(PLACEHOLDER) & (F.col("kind") != "email") | is_secret & is_prose | is_name & value.rlike(NOBODY)
+        ),
+        "gazetteer": Labeler(_vote(_by_kind(listed) & ~is_miscut)),
+        "gazetteer_surname": Labeler(_vote(is_name & F.element_at(words, -1).isin(*lists.surnames))),
+        "gazetteer_institution": _objection(is_name & is_institution),
+        "context_cue": Labeler(_vote(_by_kind(cued) & ~is_miscut)),
+        "context_use": Labeler(
+            _vote(
+                is_secret & is_assigned & (F.col("entropy") > 3.3) | is_name & after.rlike(rf"^ (?:{PERSON_VERBS})\b"),
+                is_name & _announced(PLACE_CUES, 0),
+            )
+        ),
+        "context_counter_cue": _objection(_announced(COUNTER_CUES, 1)),
+        "context_bounds": _objection(is_miscut),
     }
 
 
+def has_wrong_bounds(lists: Gazetteers) -> Column:
+    """Whether a name begins with a salutation or an opener, or leaves out a capitalised token beside it.
+
+    A token before it does not count if it is a salutation, or may be capitalised only for opening the sentence.
+    """
+    link = rf" (?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+    before, is_alone = F.col("before"), ~F.col("value").rlike(r"^\S*[^\s.] ")
+    token = rf"\p{{Lu}}(?:\.|[\p{{L}}\p{{M}}'’-]++){link}\z"
+    continues = before.rlike(rf"[\p{{L}},:] {token}") | is_alone & before.rlike(token)
+    follows_title = before.rlike(rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\. {token}")
+    starts_late = (continues | follows_title) & ~_announced("|".join([SALUTATIONS, *lists.openers]), 0)
+    starts_early = F.col("value").rlike(rf"(?iu)^(?:(?:{SALUTATIONS})\.?|{'|'.join(lists.openers)})(?: |$)")
+    return (F.col("kind") == "name") & (starts_early | starts_late | F.col("after").rlike(rf"^{link}\p{{Lu}}\S"))
+
+
+def _objection(condition: Column) -> Labeler:
+    return Labeler(_vote(against=condition), 0.98)
+
+
 def _well_formed() -> Column:
     """Whether a candidate obeys the ranges and checksum of its kind; null for kinds that have none."""
     digits = "regexp_replace(value, '[^0-9]', '')"

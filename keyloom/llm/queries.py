@@ -10,22 +10,27 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import (
     decontamination,
+    licenses,
     near_duplicates,
     packing,
     pii,
     quality,
     spelling,
     substrings,
+    token_files,
     toxicity,
     warc,
     whitening,
     wrappers,
 )
 from keyloom.llm.corpus import words_of
-from keyloom.llm.pii_labelers import BASE_KINDS
+from keyloom.llm.pii_candidates import BASE_KINDS
 from keyloom.scratch import new_folder, stores_result
 from keyloom.sources.tables import read_table
 
+# The id of <|endoftext|> in the default tokenizer.
+END_OF_TEXT = 49407
+
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents contain a benchmark item, and how much of it?"""
@@ -69,6 +74,11 @@ FROM split LEFT JOIN kept USING (doc_id)
 """
 
 
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many tokens has each document in the flat files of the subfolder ``tokens``, judging by the separators?"""
+    return token_files.count_tokens(spark, f"{sf_dir}/tokens", separator=END_OF_TEXT)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents pass the quality rules and come from a source that mostly does?"""
     return quality.judge_documents(read_table(spark, sf_dir, "documents")).selectExpr(
@@ -94,6 +104,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(
             *(F.count_if(F.col("kind") == kind).alias(kind) for kind in BASE_KINDS),
+            F.count("*").alias("n_spans"),
             _listed_spans(F.col("is_base")).alias("base"),
             _listed_spans(F.lit(True)).alias("spans"),
         )
@@ -108,6 +119,7 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
             *(F.zeroifnull(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
             F.expr("sha2(coalesce(base, ''), 256) AS base_sha256"),
             F.expr("coalesce(spans, '') AS spans"),
+            F.zeroifnull("n_spans").alias("n_spans"),
         )
     )
 
@@ -133,6 +145,13 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(documents, shingle_words=5, min_similarity=0.75)
 
 
+def stated_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which licence does each document state? Those that have a ``path`` also inherit within their source."""
+    documents = read_table(spark, sf_dir, "documents")
+    path = "path" if "path" in documents.columns else "string(NULL) AS path"
+    return licenses.scan_licenses(documents.selectExpr("doc_id", "source AS repo", path, "text"))
+
+
 @stores_result
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where does each piece of each document lie in training sequences of 4,096 tokens?"""

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from math import exp, log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.scratch import materialize
-
 # Votes are summarised by their pattern, and this many labelers have at most 531,441 patterns.
 MAX_LABELERS = 12
 # A labeler's prior reliability weighs as much as this many votes.
 PRIOR_VOTES = 10.0
 RELIABILITY_RANGE = (0.55, 0.999)
-# The probability given to a row whose votes, if any, do not speak for it on balance.
+# A row that no labeler speaks for is taken to be positive with this probability.
 UNSUPPORTED = 0.05
 TOLERANCE, MAX_ITERATIONS = 1e-6, 1000
-# Features are hashed into this many buckets, which bounds the table of weights that is broadcast.
-FEATURE_BUCKETS = 1 << 21
-# A feature counts as having been seen this many more times at the base rate of its kind.
-SMOOTHING = 5.0
+# Features are hashed into this many buckets, which bounds the classifier.
+FEATURE_BUCKETS = 1 << 16
+# A row without votes is more likely unknown than negative, and counts this much in training.
+UNVOTED_WEIGHT = 0.25
+# The penalty on squared weights, and the gradient steps of the training.
+PENALTY, TRAINING_STEPS = 4.0, 200
 
 
 def estimate_reliabilities(rows: DataFrame, priors: Sequence[float]) -> list[float]:
@@ -37,10 +39,10 @@ def estimate_reliabilities(rows: DataFrame, priors: Sequence[float]) -> list[flo
     for _ in range(MAX_ITERATIONS):
         right, cast = [prior * PRIOR_VOTES for prior in priors], [PRIOR_VOTES] * len(priors)
         for votes, count in patterns:
-            evidence = sum(vote * log(rate / (1 - rate)) for vote, rate in zip(votes, reliabilities, strict=True))
+            odds = sum(vote * _log_odds(rate) for vote, rate in zip(votes, reliabilities, strict=True))
             for labeler, vote in enumerate(votes):
                 if vote:
-                    right[labeler] += count / (1 + exp(-vote * evidence))
+                    right[labeler] += count / (1 + exp(-vote * odds))
                     cast[labeler] += count
         previous = reliabilities
         reliabilities = [min(max(hits / total, lowest), highest) for hits, total in zip(right, cast, strict=True)]
@@ -49,38 +51,57 @@ def estimate_reliabilities(rows: DataFrame, priors: Sequence[float]) -> list[flo
     return reliabilities
 
 
-def soft_label(reliabilities: Sequence[float]) -> Column:
-    """The probability that a row is positive, given its ``votes``."""
-    evidence = sum(F.col("votes")[place] * log(rate / (1 - rate)) for place, rate in enumerate(reliabilities))
-    return F.when(evidence > 0, _probability(evidence)).otherwise(UNSUPPORTED)
+def evidence(reliabilities: Sequence[float]) -> Column:
+    """The log odds that a row is positive, given its ``votes``."""
+    return sum(F.col("votes")[place] * _log_odds(rate) for place, rate in enumerate(reliabilities))
+
+
+def hashed(*features: Column) -> Column:
+    """The buckets of a row's features. Each ``kind`` of row has buckets of its own."""
+    buckets = (F.pmod(F.xxhash64("kind", F.lit(place), value), FEATURE_BUCKETS) for place, value in enumerate(features))
+    return F.array(*buckets).cast("array<int>")
+
+
+def train_classifier(rows: DataFrame, max_rows: int) -> Column:
+    """Fit a logistic regression from ``hashed`` ``features`` to the soft labels of the ``evidence``; give its log odds.
+
+    It is fitted on an even sample of at most ``max_rows`` distinct rows, so copies count once. The features can
+    make a row positive that all labelers missed. Their votes are added to what the features say.
+    """
+    distinct = rows.select("features", "evidence").distinct()
+    sample = distinct.orderBy(F.xxhash64("features"), "features", "evidence").limit(max_rows).collect()
+    start = F.col("evidence") + F.when(F.col("evidence") > 0, 0).otherwise(_log_odds(UNSUPPORTED))
+    if not sample:
+        return start
+    weights = fit_weights(np.array([row.features for row in sample]), np.array([row.evidence for row in sample]))
+    # As JSON, the weights are one literal instead of one expression each.
+    table = F.from_json(F.lit(json.dumps(weights.round(6).tolist())), "array<double>")
+    return F.aggregate("features", start, lambda total, bucket: total + table[bucket])
 
 
-def classify(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Train a naive Bayes classifier for each ``kind`` on the soft ``label``, and give each row's ``probability``.
+def fit_weights(features: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """The weight of each bucket that minimises the penalised log loss against the log odds of the ``votes``.
 
-    A row is identified by ``keys``, which include ``kind``, and described by an array of string
-    ``features``. The classifier starts from the odds of the votes and adds the evidence of features
-    that no labeler reads, so it can find rows that all of them missed. A row is scored by the counts
-    of the other rows only, so that it does not confirm its own label. There must be few kinds.
+    This is Nesterov's accelerated descent. Each bucket's step is the inverse of a bound on its curvature.
     """
-    features = rows.select(*keys, "label", F.posexplode("features")).select(
-        *keys, "label", F.pmod(F.xxhash64("kind", "pos", "col"), FEATURE_BUCKETS).alias("feature")
-    )
-    counts = features.groupBy("feature").agg(F.sum("label").alias("positive"), F.count("*").alias("seen"))
-    rates = rows.groupBy("kind").agg(F.avg("label").alias("rate"))
-    share = F.expr(f"(greatest(positive - label, 0) + {SMOOTHING}D * rate) / (seen - 1 + {SMOOTHING}D)")
-    return (
-        features.join(F.broadcast(materialize(counts)), "feature")
-        .join(F.broadcast(materialize(rates)), "kind")
-        .groupBy(*keys, "label")
-        .agg(F.sum(_log_odds(share) - _log_odds(F.col("rate"))).alias("evidence"))
-        .select(*keys, _probability(_log_odds(F.col("label")) + F.col("evidence")).alias("probability"))
-    )
-
-
-def _log_odds(probability: Column) -> Column:
-    return F.log(F.greatest(probability, F.lit(1e-12)) / F.greatest(1 - probability, F.lit(1e-12)))
-
-
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+    labels = np.where(votes > 0, _probability(votes), _probability(votes + _log_odds(UNSUPPORTED)))
+    importance, width = np.where(votes == 0, UNVOTED_WEIGHT, 1), features.shape[1]
+
+    def by_bucket(values: np.ndarray) -> np.ndarray:
+        return np.bincount(features.ravel(), np.repeat(values, width), FEATURE_BUCKETS)
+
+    steps = 1 / (by_bucket(importance) * width / 4 + PENALTY)
+    weights = ahead = np.zeros(FEATURE_BUCKETS)
+    for step in range(TRAINING_STEPS):
+        errors = _probability(ahead[features].sum(axis=1) + _log_odds(UNSUPPORTED)) - labels
+        previous, weights = weights, ahead - steps * (by_bucket(importance * errors) + PENALTY * ahead)
+        ahead = weights + step / (step + 3) * (weights - previous)
+    return weights
+
+
+def _log_odds(probability: float) -> float:
+    return log(probability / (1 - probability))
+
+
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -4,13 +4,15 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from keyloom.llm import pii, pii_labelers, queries, weak_supervision
+from keyloom.llm import gazetteers, pii, queries, weak_supervision
 from tests.helpers import bag, rows
 from tests.llm.samples import ODD_TEXTS, by_id, prose
 
 SPAN = ("doc_id", "kind", "start", "end")
+SPANS = "doc_id long, kind string, start long, end long"
 
 
 def digits(value):
@@ -101,7 +103,7 @@ def test_labelers_tell_personal_data_from_what_only_looks_like_it(documents):
 
 def test_the_classifier_finds_held_out_names_that_no_labeler_knows(documents):
     rng = random.Random(0)
-    listed = [f"{rng.choice(pii_labelers.GIVEN_NAMES)} {rng.choice(pii_labelers.SURNAMES)}" for _ in range(300)]
+    listed = [f"{rng.choice(gazetteers.GIVEN_NAMES)} {rng.choice(gazetteers.SURNAMES)}" for _ in range(300)]
     held_out, places = ([prose(seed + shift, 2) for seed in range(count)] for shift, count in ((0.1, 40), (0.2, 900)))
     texts = [f"the patient {name.title()} complained of a cough" for name in listed + held_out]
     texts += [f"we drove towards {place.title()} on the coast" for place in places]
@@ -109,6 +111,81 @@ def test_the_classifier_finds_held_out_names_that_no_labeler_knows(documents):
     assert found_values(pii.find_personal_data(documents(texts)), texts) == expected
 
 
+def test_names_and_secrets_are_redacted_whole(documents):
+    cases = {
+        "password=Tr0ub4dor&3xyz!": "password=[SECRET]",
+        "aws_secret_access_key = q8Zr/41mXw0Lp+7Tn2/bVc5Hs9==, sadly": "aws_secret_access_key = [SECRET], sadly",
+        'passphrase: "wabe gyre gimble 7"': 'passphrase: "[SECRET]"',
+        "We met John McDonald there.": "We met [NAME] there.",
+        "Mr. Smith is out.": "Mr. [NAME] is out.",
+        "It is by John F. Smith.": "It is by [NAME].",
+        "Mary O'Brien's coat": "[NAME]'s coat",
+        "Dear JOHN SMITH,": "Dear [NAME],",
+        "Yesterday Anna van der Quenwick-Zorblat left.": "Yesterday [NAME] left.",
+        "Dear Customer, the secret: patience.": "Dear Customer, the secret: patience.",
+    }
+    table = documents(list(cases))
+    assert by_id(pii.redact(table, pii.find_personal_data(table)), "text") == dict(enumerate(cases.values()))
+
+
+@pytest.fixture(scope="module")
+def planted():
+    """Texts about people, most of whom no gazetteer lists, and about places named like people; and the true spans."""
+    rng, texts, spans = random.Random(0), [], set()
+    about_people = ["we spoke with {} about it", "a letter from {} arrived", "and {} said no", "Later {} thanked us"]
+    about_places = ["we stayed at {} overnight", "they drove towards {} slowly", "a map of {} hangs here"]
+
+    def word(listed, share):
+        return (rng.choice(listed) if rng.random() < share else prose(rng.random(), 1, 90_000)).title()
+
+    for doc_id in range(4000):
+        if doc_id % 2:
+            middle = rng.choice(["", "", "", "", "K. ", "van ", "Mc", "O'"])
+            value = f"{word(gazetteers.GIVEN_NAMES, 0.2)} {middle}{word(gazetteers.SURNAMES, 0.2)}"
+            before, after = rng.choice(about_people).split("{}")
+            before = f"{prose(doc_id, 4)}. {before}{rng.choice(['', '', '', 'Dr. ', 'Mrs. '])}"
+            spans.add((doc_id, "name", len(before), len(before + value)))
+        else:
+            value = f"{word(gazetteers.GIVEN_NAMES, 0.5)} {word(gazetteers.INSTITUTIONS, 0.9)}"
+            before, after = rng.choice(about_places).split("{}")
+        texts.append(before + value + after)
+    return texts, spans
+
+
+def test_exact_spans_of_names_outside_the_gazetteers(documents, planted):
+    texts, spans = planted
+    found = set(rows(pii.find_personal_data(documents(texts)), *SPAN))
+    listed = {*gazetteers.GIVEN_NAMES, *gazetteers.SURNAMES}
+    unlisted = {span for span in spans if listed.isdisjoint(texts[span[0]].lower().split())}
+    assert len(unlisted) > len(spans) / 2
+    assert len(found & spans) >= 0.9 * len(found) and len(found & unlisted) >= 0.9 * len(unlisted)
+
+
+def test_fitted_reliabilities_explain_the_truth_better_than_the_priors(documents, planted):
+    texts, spans = planted
+    voted, priors = pii.voted_candidates(documents(texts), gazetteers.Gazetteers())
+    agreements = np.array([np.multiply(row.votes, 1 if row[:4] in spans else -1) for row in voted.collect()])
+
+    def log_loss(rates):
+        return np.logaddexp(0, -agreements @ np.log(np.divide(rates, np.subtract(1, rates)))).mean()
+
+    assert log_loss(weak_supervision.estimate_reliabilities(voted, priors)) < log_loss(priors)
+
+
+def test_the_classifier_reaches_the_optimum_that_newton_steps_find():
+    rng = np.random.default_rng(0)
+    features = rng.integers(0, 8, (500, 3)) + [0, 8, 16]
+    votes = np.where(features[:, 0] < 3, rng.choice([0, 2.0], 500), rng.choice([0, -1.0], 500))
+    inputs, start = np.eye(24)[features].sum(axis=1), np.log(0.05 / 0.95)
+    labels, importance = 1 / (1 + np.exp(-votes - start * (votes <= 0))), np.where(votes, 1, 0.25)
+    weights = np.zeros(24)
+    for _ in range(200):
+        chances = 1 / (1 + np.exp(-inputs @ weights - start))
+        curvature = (inputs.T * importance * chances * (1 - chances)) @ inputs + 4 * np.eye(24)
+        weights -= np.linalg.solve(curvature, inputs.T @ (importance * (chances - labels)) + 4 * weights) / 4
+    assert weak_supervision.fit_weights(features, votes)[:24] == pytest.approx(weights, abs=1e-3)
+
+
 def test_reliabilities_are_recovered_without_labels(frame):
     rng, true_rates = random.Random(0), [0.95, 0.85, 0.7, 0.6]
     votes = [
@@ -123,5 +200,11 @@ def test_redaction_handles_overlaps_and_leaves_everything_else(frame):
     texts = [(1, "😀 0123456789\ufeff!", "x"), (2, None, "y"), (3, "ab", None)]
     table = frame(texts, "doc_id long, text string, edits string")
     spans = [(1, "phone", 2, 9), (1, "card", 3, 8), (1, "ip", 7, 12), (3, "name", 0, 2)]
-    redacted = pii.redact(table, frame(spans, "doc_id long, kind string, start long, end long"))
+    redacted = pii.redact(table, frame(spans, SPANS))
     assert rows(redacted) == bag([(1, "😀 [PHONE][IP]\ufeff!", "x"), (2, None, "y"), (3, "[NAME]", None)])
+
+
+def test_redaction_keeps_null_texts_repeated_rows_and_rows_without_an_id(frame):
+    table = frame([(1, None), (2, "ab c"), (2, "ab c"), (None, "ab")], "doc_id long, text string")
+    spans = frame([(doc_id, "name", 0, 2) for doc_id in (1, 2, 2, 9, None)], SPANS)
+    assert rows(pii.redact(table, spans)) == bag([(1, None), (2, "[NAME] c"), (2, "[NAME] c"), (None, "ab")])
