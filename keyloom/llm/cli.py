@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.llm import decontamination, licenses, near_duplicates, packing, pii, quality, substrings, token_files, warc
 from keyloom.llm.corpus import one_row_per_id
+from keyloom.llm.spelling import group_variants, word_occurrences
+from keyloom.llm.toxicity import score_toxicity
+from keyloom.llm.whitening import whiten as whiten_embeddings
 from keyloom.llm.wrappers import extract_main_text
 from keyloom.scratch import temporary_tables
 from keyloom.session import cluster_session
@@ -18,6 +21,8 @@ PREVIEW_ROWS = 10
 PATHS = {
     "documents": "Parquet with doc_id and text",
     "benchmark": "Parquet with item_id and text",
+    "labels": "Parquet with doc_id and toxic",
+    "embeddings": "Parquet with embedding",
     "pages": "Parquet with page_id, url and html",
     "files": "Parquet with doc_id, repo, path and text",
     "archives": "a folder of .warc.zst files",
@@ -87,6 +92,22 @@ def count_tokens(spark: SparkSession, args: Namespace) -> DataFrame:
     return token_files.count_tokens(spark, args.tokens, separator=args.end_id, token_bytes=args.token_bytes)
 
 
+def whiten(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Whiten embeddings."""
+    return whiten_embeddings(spark.read.parquet(args.embeddings), components=args.components)
+
+
+def group_spellings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Group the spellings of each word under its usual form."""
+    words = word_occurrences(spark.read.parquet(args.documents), min_length=args.min_length)
+    return group_variants(words, min_length=args.min_length)
+
+
+def find_toxic(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score documents for toxicity by their nearest labelled examples."""
+    return score_toxicity(spark.read.parquet(args.documents), spark.read.parquet(args.labels))
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands."""
     parser = ArgumentParser(prog="keyloom.llm", description="Prepare a text corpus for training.")
@@ -116,6 +137,9 @@ def build_parser() -> ArgumentParser:
     options = add(count_tokens, "tokens")
     options.add_argument("--end-id", type=int, required=True, help="the id that ends a document")
     options.add_argument("--token-bytes", type=int, default=2, help="bytes in an id")
+    add(whiten, "embeddings").add_argument("--components", type=int, help="how many to keep (default: all)")
+    add(group_spellings, "documents").add_argument("--min-length", type=int, default=7, help="of the words to group")
+    add(find_toxic, "documents", "labels")
     return parser
 
 

@@ -55,10 +55,18 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, sequence_length: int = 4096, pad_id: int = 0) -> DataFrame:
-    """Join pieces into one row per ``sequence_id``, with padded ``ids`` and each piece's document and offset."""
+    """Join pieces into one row per ``sequence_id``, with padded ``ids`` and each piece's document and offset.
+
+    A repeated piece counts once. A piece without ids, a sequence or an offset is left out, so no sequence is empty.
+    Other columns are ignored, and an empty table gives an empty result.
+    """
     padding = F.lit(pad_id.to_bytes(4, "little"))
     return (
-        pieces.groupBy("sequence_id")
+        pieces.select("sequence_id", "offset", "doc_id", "length", "ids")
+        .where("length(ids) > 0 AND sequence_id IS NOT NULL AND `offset` IS NOT NULL")
+        .repartition("sequence_id")
+        .distinct()
+        .groupBy("sequence_id")
         .agg(
             F.sum("length").alias("n_tokens"),
             F.expr("sort_array(collect_list(struct(`offset`, doc_id))) AS pieces"),

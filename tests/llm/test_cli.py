@@ -21,3 +21,9 @@ def test_a_refused_run_says_why(documents, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["cut-repeats", f"{tmp_path}/documents", f"{tmp_path}/output", "--window", "0"])
     assert "window must be positive" in capsys.readouterr().err
+
+
+def test_embeddings_are_whitened(spark, frame, tmp_path):
+    frame([([1.0],), ([5.0],)], "embedding array<float>").write.parquet(f"{tmp_path}/embeddings")
+    cli.main(["whiten", f"{tmp_path}/embeddings", f"{tmp_path}/output"])
+    assert rows(StoredTable(spark, f"{tmp_path}/output").read()) == bag([([-1.0],), ([1.0],)])

@@ -10,8 +10,10 @@ from keyloom.llm import (
     packing,
     pii,
     quality,
+    spelling,
     substrings,
     token_files,
+    toxicity,
     warc,
     wrappers,
 )
@@ -24,7 +26,8 @@ from tests.llm.samples import prose
 TEXT = f"{prose(0, 60)} write to someone@mail.example\nReleased under the MIT License."
 CLEAN = [(1, TEXT, "a"), (2, TEXT, None), (3, None, "a"), (4, "", "b")]
 ODD = [*CLEAN, CLEAN[0], (2, "a smaller text", "z"), (2, None, "z"), (None, TEXT, "a")]
-CLASHING = "count words host label hash start end kind part ids row kept cuts key license cohort original a.b".split()
+CLASHING = """count words host label hash start end kind part ids row kept cuts key license cohort original a.b
+    word n run site layout digest toxic score terms""".split()
 
 
 def as_pages(table):
@@ -47,6 +50,10 @@ def decontaminate(table):
     return decontamination.find_contamination(table, benchmark)
 
 
+def score_toxicity(table):
+    return toxicity.score_toxicity(table, table.sparkSession.range(4).selectExpr("id AS doc_id", "id < 3 AS toxic"))
+
+
 OPERATORS = {
     "decontamination": decontaminate,
     "extraction": lambda table: wrappers.extract_main_text(as_pages(table)),
@@ -58,6 +65,8 @@ OPERATORS = {
     "near_duplicates": near_duplicates.near_duplicate_groups,
     "licenses": lambda table: licenses.scan_licenses(table.selectExpr("*", "source AS repo", "source AS path")),
     "packing": packing.pack_documents,
+    "spelling": lambda table: spelling.group_variants(spelling.word_occurrences(table)),
+    "toxicity": score_toxicity,
 }
 BUILT_IN_ONLY = ("decontamination", "quality", "personal_data", "licenses")
 

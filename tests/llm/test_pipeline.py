@@ -49,6 +49,14 @@ def test_each_stage_acts_on_its_own_input_and_keeps_the_columns(spark, folder, n
     assert result.where("n_chars != length(text)").isEmpty()
 
 
+def test_the_last_stage_packs_each_document_of_its_own_input_once(spark, folder):
+    pieces = corpus_pipeline.STAGES[-1][1](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    assert by_id(pieces.groupBy("doc_id").sum("length"), "sum(length)") == {
+        doc_id: len(tokenizer.encode(text or "", add_special_tokens=False)) + 1 for doc_id, text in TEXTS.items()
+    }
+
+
 def test_the_run_packs_what_all_stages_kept_and_leaves_only_its_result(spark, folder):
     scratch = f"{shared_folder(spark)}/keyloom"
     before = len(filesystem.list_names(spark, scratch))

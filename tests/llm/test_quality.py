@@ -2,6 +2,7 @@
 
 import random
 import re
+import statistics
 from collections import Counter
 
 import pytest
@@ -68,6 +69,20 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_given_the_benefi
     assert 0.05 < judged.where("host = 'tiny'").first().host_failure_rate < 0.5
 
 
+def test_shrunk_rates_are_the_posterior_means_under_the_moment_prior(frame):
+    rng = random.Random(1)
+    hosts = {str(host): [rng.random() < host / 50 for _ in range(rng.randint(1, 30))] for host in range(40)}
+    rates = [statistics.fmean(failures) for failures in hosts.values()]
+    mean, noise = statistics.fmean(rates), statistics.fmean(1 / len(failures) for failures in hosts.values())
+    true_variance = (statistics.variance(rates) - noise * mean * (1 - mean)) / (1 - noise)
+    weight = mean * (1 - mean) / true_variance - 1
+    table = [(host, ["rule"] * failed) for host, failures in hosts.items() for failed in failures]
+    judged = quality.judge_hosts(frame(table, "host string, failed_rules array<string>"))
+    assert by_id(judged, "host_failure_rate", key="host") == pytest.approx(
+        {host: (sum(failures) + weight * mean) / (len(failures) + weight) for host, failures in hosts.items()}
+    )
+
+
 def test_the_prior_recovers_the_distribution_that_rates_were_drawn_from(frame):
     rng = random.Random(0)
     sizes = [rng.choice([1, 3, 10, 50]) for _ in range(20_000)] + [200_000]

@@ -1,5 +1,6 @@
 """Removal of repeated passages."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -83,5 +84,10 @@ def test_kept_words_keep_their_layout(documents):
     assert by_id(result, "text") == {0: "a b c", 1: "x\n\ny\tz\n"}
 
 
-def test_query_matches_its_sql(spark, tables_folder, duck):
-    assert_same_as_sql(queries.repeated_passages(spark, tables_folder), duck, queries.REPEATED_PASSAGES_SQL)
+def test_query_matches_its_sql_and_brute_force(spark, tables_folder, duck, stored_texts):
+    result = queries.repeated_passages(spark, tables_folder)
+    assert_same_as_sql(result, duck, queries.REPEATED_PASSAGES_SQL)
+    assert by_id(result, "kept_sha256") == {
+        doc_id: hashlib.sha256(" ".join(kept).encode()).hexdigest()
+        for doc_id, (_, _, kept) in brute_force(stored_texts, 20).items()
+    }

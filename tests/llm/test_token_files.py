@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from keyloom.llm import token_files
+from keyloom.llm import queries, token_files
+from keyloom.llm.tokens import default_tokenizer
 from tests.helpers import bag, rows
 from tests.llm.samples import ODD_TEXTS, by_id, prose
 
@@ -71,3 +72,12 @@ def test_the_index_leads_back_to_the_ids_of_every_document(spark, documents, tmp
 def test_a_separator_that_texts_produce_is_refused(documents, tmp_path):
     with pytest.raises(Exception, match="cannot separate"):
         token_files.write_token_files(documents(["#~"]), str(tmp_path), separator=2)
+
+
+def test_query_counts_the_tokens_of_all_stored_documents_in_a_flat_file(spark, tmp_path, stored_texts):
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    encoded = [tokenizer.encode(text, add_special_tokens=False).ids for text in stored_texts.values()]
+    (tmp_path / "tokens").mkdir()
+    np.concatenate([[*ids, queries.END_OF_TEXT] for ids in encoded]).astype("<u2").tofile(tmp_path / "tokens/all.bin")
+    counts = queries.token_counts(spark, str(tmp_path)).orderBy("doc_index").collect()
+    assert [row.n_tokens for row in counts] == list(map(len, encoded))
