@@ -19,14 +19,19 @@ from keyloom.scratch import lookup_table, materialize
 UNRECOGNISED = "NOASSERTION"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 WORD = r"\p{L}++|\d++(?:\.\d++)*+"
-# Addresses, the numbers of a list, the ways to write one version ("v3", "3", "3.0"), and a library as the work.
-NOISE = r"(?m)(?<!\S)\S*?(?:@|://)\S*+|^[^\p{L}\p{N}\n]*+\d[.)] |[vV](?=\d)|(?<=\d)\.0(?!\.?\d)|[Tt]his library"
+# What differs between copies of one licence.
+NOISE = r"""(?mx)
+    ^ [^\p{L}\n]*+ Copyright (?= [^\n]{0,150}+ $ ) (?= [^\n]*? (?: \d{4} | \([cC]\) | © ) ) [^\n]*+  # its holder
+    | (?<!\S) \S*? (?: @ | :// ) \S*+   # an address
+    | ^ [^\p{L}\p{N}\n]*+ \d [.)] \x20  # the number of a clause
+    | [vV] (?=\d) | (?<=\d) \.0 (?! \.? \d )  # what "v3" and "3.0" add to a version
+    | [Tt]his \x20 library"""
 # Words that notices add or leave out at will.
 FILLERS = """a an and any are as at available be c code copy details distributed either file files for in is it later
     licence licenced licences license licensed licenses made more of only option or package program project
     released see software terms the this to under v version work your""".split()
 # Words around the names of a licence's holders, which are no conditions.
-CREDITS = "affiliates author authors by contributors copyright its other others present reserved rights".split()
+CREDITS = "affiliates author authors by contributors copyright its other others owner reserved rights".split()
 # A template counts if it explains this share of its own weight.
 MIN_EXPLAINED = 0.3
 # A text may have this many words in lower case that no template explains, and this share of its distinct words more.
@@ -119,7 +124,7 @@ def _index(templates: DataFrame) -> tuple[DataFrame, DataFrame, float]:
 def _terms(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by a row for each ``term``, a word or two in a row, with its damped frequency ``tf``.
 
-    A word ``is_plain`` if it is ever written in lower case, which names are not.
+    A word ``is_plain`` if it is ever written in lower case, which names are not, and is none of the ``CREDITS``.
     """
     keys = [name for name in texts.columns if name != "text"]
     word, pair = "lower(col), col = lower(col) AND col != upper(col)", "lower(concat(col, ' ', next)), false"
@@ -130,5 +135,5 @@ def _terms(texts: DataFrame) -> DataFrame:
         .selectExpr(*keys, f"stack(2, {word}, {pair}) AS (term, is_plain)")
         .where("term IS NOT NULL")
         .groupBy(*keys, "term")
-        .agg(F.expr("1 + ln(count(*)) AS tf"), F.bool_or("is_plain").alias("is_plain"))
+        .agg(F.expr("1 + ln(count(*)) AS tf"), (F.bool_or("is_plain") & ~F.col("term").isin(CREDITS)).alias("is_plain"))
     )

@@ -70,7 +70,8 @@ class DenseMatcher:
         for _, name, vector in sorted(held, key=lambda match: match[:2], reverse=True):
             shares[name] += sum(vector[term] ** 2 for term in left & vector.keys())
             left -= vector.keys()
-        plain, names = set(filter(str.islower, self.words(text))), {name for name in shares if shares[name] >= 0.3}
+        plain = set(filter(str.islower, self.words(text))) - set(license_matching.CREDITS)
+        names = {name for name in shares if shares[name] >= 0.3}
         if not held or len(plain & left) > 2 + 0.005 * len(plain):
             names.add("NOASSERTION")
         return names, max((match[0] for match in held), default=None)
@@ -125,6 +126,7 @@ def test_unknown_notices_do_not_inherit_and_choices_survive(frame):
 def test_licence_files_are_named_only_for_what_they_hold(frame):
     cases = {f"Copyright (c) 2020 Zorblat Inc.\nAll rights reserved.\n\n{text}": name for name, text in full_texts()}
     cases |= {
+        f"Copyright (c) 2008-present the zorblat developers and other helpers\n\n{TEXTS['MIT']}": "MIT",
         " ".join(TEXTS["GPL-2.0"].split()): "GPL-2.0",
         TEXTS["BSD-3-Clause"].replace("the copyright holder", "Zorblat Inc."): "BSD-3-Clause",
         f"{TEXTS['MIT']}\n\n-----\n\n{TEXTS['Apache-2.0']}": "Apache-2.0 AND MIT",
