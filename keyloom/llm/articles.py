@@ -40,9 +40,13 @@ class Total(NamedTuple):
 
 
 class Rule(NamedTuple):
-    """The ``places`` whose blocks are the article, and the hashes of ``constants`` that go if they open or close it."""
+    """The ``places`` whose blocks are the article.
+
+    Blocks at the places of ``remarks``, or with the hashes of ``constants``, go unless they stand in its midst.
+    """
 
     places: list[int]
+    remarks: list[int]
     constants: list[int]
 
 
@@ -70,7 +74,7 @@ def article_rule(layout: list[Place], totals: list[Total]) -> Rule:
     """The rule for all pages of a layout, given the total of each place's slot."""
     judge = _Judge(layout, totals)
     core = judge.core()
-    return Rule([], []) if core is None else judge.rule(core)
+    return Rule([], [], []) if core is None else judge.rule(core)
 
 
 class _Judge:
@@ -100,7 +104,10 @@ class _Judge:
     def core(self) -> int | None:
         """The text slot with the best claim to be the body of the article, if the page has any."""
         layout, weights = self.layout, self._weights()
-        declared = inherited(layout, [layout[at].tag in ARTICLE_TAGS and self.headed[at] > 0 for at in self.places])
+        in_article, in_main = (
+            inherited(layout, [layout[at].tag == tag and self.headed[at] > 0 for at in self.places])
+            for tag in ARTICLE_TAGS
+        )
         in_header = inherited(layout, list(map(self._is_header, self.places)))
         in_side_tag = inherited(layout, [layout[at].tag in SIDE_TAGS and self.aside[at] for at in self.places])
 
@@ -110,8 +117,8 @@ class _Judge:
             return layout[at].tag == TEXT and (not self.aside[at] or is_running)
 
         def claim(at: int) -> tuple:
-            is_body = self.body[at] > 0 and not in_header[at]
-            return declared[at], is_body, not self.aside[at], weights[at] * self.varying[at], self.recurring[at], -at
+            standing = in_article[at], in_main[at], self.body[at] > 0 and not in_header[at], not self.aside[at]
+            return standing, weights[at] * self.varying[at], self.recurring[at], -at
 
         return max(filter(is_eligible, self.places), key=claim, default=None)
 
@@ -135,7 +142,10 @@ class _Judge:
                     kept += self._texts(at)
                 else:
                     parts += self.children[at]
-        return Rule(sorted(kept), self._constants(kept, self.totals[core].pages))
+        # Without other text, signed records are the article, as in an interview.
+        only_signed = inherited(layout, [self.body[at] > 0 and not self.unsigned[at] for at in self.places])
+        remarks = [at for at in kept if only_signed[at] and not only_signed[core]]
+        return Rule(kept, remarks, self._constants(kept, self.totals[core].pages))
 
     def _headlines(self) -> set[int]:
         """The first-level headings that vary, unless they stand in a side part and nothing shows them to be more."""
@@ -185,12 +195,11 @@ class _Judge:
         """The siblings of the core's ``branch`` that may be article, in the core's own container or further out."""
         layout, parent = self.layout, self.layout[branch].parent
         siblings = [at for at in self.children[parent] if at != branch]
-        if is_own and parent:
-            return siblings
-        opening = next((at for at in siblings if self.headed[at]), 0) if is_top else 0
+        is_opened = is_top and layout[parent].tag != "article"
+        opening = next((at for at in siblings if self.headed[at] and at < branch), 0) if is_opened else 0
 
         def continues(at: int) -> bool:
-            if layout[at].tag in PROSE:
+            if layout[at].tag in PROSE or is_own and parent > 0:
                 return is_own or parent > 0
             is_alike = layout[at].tag == layout[branch].tag and layout[at].names[:1] == layout[branch].names[:1]
             has_prose = self.prose[at] > 0 or layout[at].tag in ("table", "td", "th", "tr") and self.in_article[at]
@@ -205,11 +214,12 @@ class _Judge:
             return True
         if self._is_header(at):
             return self.in_article[at] and self.varying[at] > self.body[at]
-        if place.hint == Hint.DECLARED or self.body[at] and not self.unsigned[at] and not self.in_remark[core]:
+        if place.hint == Hint.DECLARED:
+            return False
+        # A side word is overruled by varying paragraphs that are at least half as long as those of the core.
+        is_slight = 2 * self.prose[at] * self.blocks[core] <= self.varying[core] * self.blocks[at]
+        if place.hint == Hint.SUGGESTED and self.blocks[at] and is_slight:
             return False
-        if place.hint == Hint.SUGGESTED and self.blocks[at]:
-            if 2 * self.prose[at] * self.blocks[core] <= self.varying[core] * self.blocks[at]:
-                return False
         text = self.varying[at] + self.recurring[at]
         # Subheadings, lists and cells may well be the same in two articles, so their slots are not judged.
         if not self.blocks[at] or place.tag in PROSE and not place.names or place.tag == "table":

@@ -36,7 +36,7 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 
 class Node(NamedTuple):
-    """An element with its class and role, and its id and label; or a block of text with its share inside links."""
+    """An element with its class and role, and its id and label; or a block of text, with its inline markup."""
 
     tag: str
     classes: str
@@ -44,6 +44,7 @@ class Node(NamedTuple):
     children: list[Node]
     text: str = ""
     link_chars: int = 0
+    has_byline: bool = False
 
     @property
     def plain_chars(self) -> int:
@@ -138,6 +139,7 @@ class _TreeBuilder(HTMLParser):
         if tag == "a":
             # A headline often links to its own page, and is no menu for that.
             self._in_link = "href" in values and parent != "h1"
+        self._has_byline |= tag in ("cite", "time")
         is_named = "-" in tag or parent in CONTAINERS and ("class" in values or "id" in values)
         if is_named and not self._pieces and parent not in PROSE:
             self._push(_element(tag, values))
@@ -148,11 +150,11 @@ class _TreeBuilder(HTMLParser):
         self._pieces: list[str] = []
         self._inline_tags: dict[str, int] = {}
         self._wrapper: Node | None = None
-        self._link_chars, self._after_break = 0, False
+        self._link_chars, self._has_byline, self._after_break = 0, False, False
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            block = Node(TEXT, "", "", [], text, self._link_chars)
+            block = Node(TEXT, "", "", [], text, self._link_chars, self._has_byline)
             self._open[-1].children.append(self._wrapper._replace(children=[block]) if self._wrapper else block)
         self._start_block()
 

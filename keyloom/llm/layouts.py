@@ -7,6 +7,7 @@ It is a flat list with parents before children, so no depth and no width needs s
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ from keyloom.llm.dom import HEADINGS, PROSE, Node
 from keyloom.llm.side_parts import Hint, has_side_caption
 
 Describe = Callable[[str, str, str], tuple[tuple[str, ...], Hint]]
+NUMBER = re.compile(r"\d")
 
 
 class Place(NamedTuple):
@@ -35,7 +37,10 @@ class Page(NamedTuple):
 
 
 def fold(tree: Node, describe: Describe) -> Page:
-    """Fold siblings that have the same tag and names. Containers without a name must also be built alike."""
+    """Fold siblings that have the same tag and names, and either all or none a headline.
+
+    Containers without a name, or with a number in it, must also be built alike.
+    """
     nodes, parents, waiting = [], [], [(tree, -1)]
     while waiting:
         node, parent = waiting.pop()
@@ -46,10 +51,13 @@ def fold(tree: Node, describe: Describe) -> Page:
     # From the leaves upward: the kinds of each node's children, the lengths of their texts, and its own kind.
     kinds, parts, lengths = [0] * len(nodes), [set() for _ in nodes], [[] for _ in nodes]
     labels: dict[tuple, int] = {}
+    headed = [node.tag == "h1" for node in nodes]
     for number in reversed(range(1, len(nodes))):
         node = nodes[number]
         names, hint = describe(node.tag, node.classes, node.ids)
-        shape = None if names or node.tag in PROSE else frozenset(parts[number])
+        is_plain = node.tag in PROSE or names and not NUMBER.search(node.classes)
+        shape = headed[number] if is_plain else frozenset(parts[number])
+        headed[parents[number]] |= headed[number]
         label = node.tag, names, int(Hint.DECLARED if has_side_caption(node) else hint), shape
         kinds[number] = labels.setdefault(label, len(labels))
         parts[parents[number]].add(kinds[number])
@@ -67,7 +75,7 @@ def fold(tree: Node, describe: Describe) -> Page:
         page.nodes[place] += 1
         if node.text:
             page.blocks.append((place, node))
-        elif len(node.children) > 1:
+        elif node.tag in ("article", "blockquote", "div", "li"):
             page.signed[place] += _is_signed(node, lengths[number][::-1])
     return page
 
@@ -96,12 +104,12 @@ def summed(layout: list[Place], own: list[float]) -> list[float]:
 
 def _is_signed(node: Node, lengths: list[int]) -> bool:
     """Whether a record opens or closes with a byline: no heading or sentence, much shorter than the text beside it."""
-    if node.tag not in ("article", "blockquote", "div", "li") or any(child.tag in HEADINGS for child in node.children):
-        return False
+    if len(node.children) == 1 or any(child.tag in HEADINGS for child in node.children):
+        return node.tag == "li" and node.children[0].has_byline
     for end, inward in ((0, 1), (-1, -2)):
         byline, text = node.children[end], node.children[inward]
         line = byline.text or byline.children[-1].text
-        stands_out = byline[:2] != text[:2] and text.tag in ("blockquote", "div", "p")
+        stands_out = (byline[:2] != text[:2] or node.tag == "li") and text.tag in ("blockquote", "div", "p")
         if line and stands_out and 3 * lengths[end] <= sum(lengths) and not line.endswith((".", "?", "!")):
             return True
     return False

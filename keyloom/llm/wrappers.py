@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom.llm.arrays import group_bounds, portions, whole_groups
-from keyloom.llm.articles import Total, article_rule, novelties
+from keyloom.llm.articles import Rule, Total, article_rule, novelties
 from keyloom.llm.corpus import pages_of, shuffle_partitions
 from keyloom.llm.dom import parse
 from keyloom.llm.host_counts import LAYOUT, slot_totals
@@ -38,6 +38,7 @@ HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PARSED = """page_id long, url string, host string, site long, layout_key long, layout string, nodes array<int>,
     signed array<int>, marks array<struct<place: int, text: long, chars: int, novelty: float>>,
     block_places array<int>, texts binary"""
+RULES = "site long, layout_key long, places array<long>, remarks array<long>, constants array<long>"
 
 
 def extract_main_text(pages: DataFrame, *, cohort_layouts: int = 64) -> DataFrame:
@@ -92,7 +93,7 @@ def _rules(aligned: DataFrame, totals: DataFrame) -> DataFrame:
     return (
         aligned.join(gathered.hint("merge"), LAYOUT)
         .selectExpr(*LAYOUT, "layout", "totals.total AS totals")
-        .mapInArrow(_judge_layouts, "site long, layout_key long, places array<long>, constants array<long>")
+        .mapInArrow(_judge_layouts, RULES)
     )
 
 
@@ -131,25 +132,26 @@ def _judge_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for portion in portions(batches, "layout"):
         rows = zip(portion["layout"].to_pylist(), portion["totals"].to_pylist(), strict=True)
         rules = [article_rule(_layout(layout), [Total(**total) for total in totals]) for layout, totals in rows]
-        places, constants = (pa.array(column, pa.list_(pa.int64())) for column in zip(*rules, strict=True))
-        yield portion.select(LAYOUT).append_column("places", places).append_column("constants", constants)
+        columns = [pa.array(column, pa.list_(pa.int64())) for column in zip(*rules, strict=True)]
+        yield pa.record_batch(portion.select(LAYOUT).columns + columns, [*LAYOUT, *Rule._fields])
 
 
 def _apply_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor()
     for portion in portions(batches, "texts"):
         articles = []
-        for row in portion.select(["texts", "block_places", "places", "constants"]).to_pylist():
-            texts, places = decompressor.decompress(row["texts"]).decode().split("\n"), set(row["places"])
-            blocks = [texts[number] for number, place in enumerate(row["block_places"]) if place in places]
-            articles.append("\n\n".join(_trimmed(blocks, set(row["constants"]))))
+        for row in portion.select(["texts", "block_places", *Rule._fields]).to_pylist():
+            texts = decompressor.decompress(row.pop("texts")).decode().split("\n")
+            articles.append(_article(texts, row.pop("block_places"), Rule(**row)))
         yield portion.select(["page_id", "url", "host"]).append_column("text", pa.array(articles, pa.string()))
 
 
-def _trimmed(blocks: list[str], constants: set[int]) -> list[str]:
-    """The blocks from the first to the last that is not constant, or all if there is none."""
-    varying = [number for number, text in enumerate(blocks) if text_key(text) not in constants] if constants else []
-    return blocks[varying[0] : varying[-1] + 1] if varying else blocks
+def _article(texts: list[str], block_places: list[int], rule: Rule) -> str:
+    """Join the blocks of a rule, from the first to the last that is no remark or constant, or all if none is."""
+    places, remarks, constants = map(set, rule)
+    kept = [number for number, place in enumerate(block_places) if place in places]
+    sure = [at for at in kept if block_places[at] not in remarks and text_key(texts[at]) not in constants] or kept
+    return "\n\n".join(texts[at] for at in kept if sure[0] <= at <= sure[-1])
 
 
 def _layout(text: str) -> list[Place]:

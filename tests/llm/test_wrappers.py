@@ -65,8 +65,12 @@ MISLEADING_LAYOUTS = {
     "outweighed": f"<div class=content-sidebar-wrap><div><h1>{{title}}</h1>{{body}}</div></div><div>{LEGAL}</div>",
     "body_named_for_adverts": "<article><h1>{title}</h1><div class='story-body inline-ads'>{body}</div></article>",
     "body_named_for_sharing": "<h1>{title}</h1><div class='article-body js-share-target'>{body}</div>",
-    "body_named_only_so": "<article><h1>{title}</h1><div class=ad>{advert}</div><div class=promo>{body}</div></article>",
+    "body_named_only_so": "<article><h1>{title}</h1><div class=ad>{advert}</div><div class=promo>{body}</div>",
     "suggested_advert": "<article><h1>{title}</h1><div class=ad-leaderboard>{advert}</div>{body}</article>",
+    "grid": """<div class=row><div class=col-8><h1>{title}</h1>{body}</div><div class=col-4><p>{advert}</div></div>
+        <div class=row><div class=col-12><p>Our address</div></div>""",
+    "advert_above_the_headline": "<main><div>{advert}</div><h1>{title}</h1>{body}</main>",
+    "cited_remarks": "<main><h1>{title}</h1>{body}<ol><li><cite>A</cite> {advert}<li><cite>B</cite> {teaser}</main>",
     "listed_remarks": "<article><h1>{title}</h1>{body}<ol>{signed}</ol></article>",
 }
 # Articles of six blocks, some of which resemble side parts. {6} is an advert.
@@ -77,9 +81,10 @@ WHOLE_ARTICLES = {
     "interview": "<div><h1>{0}</h1><h2>{1}</h2><div class=turn><b>{2}</b><p>{3}</div><div class=turn><b>{4}</b><p>{5}",
     "table_header": "<article><h1>{0}</h1><p>{1}<table><tr class=header><th>{2}<th>{3}<tr><td>{4}<td>{5}</table>",
     "related_work": "<article><h1>{0}</h1><p>{1}<p>{2}<section id=related-work><h2>{3}</h2><p>{4}</section><p>{5}",
-    "social_history": "<article><h1>{0}</h1><p>{1}<section id=social-history><p>{2}<p>{3}</section><h2 id=ads>{4}</h2>{5}",
-    "split_body": "<main><h1>{0}</h1><div class=a><p>{1}<p>{2}<p>{3}<p>{4}</div><div>{6}</div><div class=b><p>{5}</div>",
+    "social_history": "<main><h1>{0}</h1><p>{1}<section id=social-history><p>{2}<p>{3}</section><h2 id=ad>{4}</h2>{5}",
+    "split_body": "<main><h1>{0}</h1><div class=a><p>{1}<p>{2}<p>{3}<p>{4}</div><div>{6}</div><div class=b><p>{5}",
     "split_unnamed": "<div><h1>{0}</h1><div><p>{1}<p>{2}<p>{3}</div><div class=ad>{6}</div><div><h2>{4}</h2><p>{5}",
+    "cited_list": "<main><h1>{0}</h1><p>{1}<ol><li><cite>{2}</cite><li><cite>{3}</cite></ol><p>{4}<p>{5}</main>",
     "closing_list": "<main><h1>{0}</h1><div><p>{1}<p>{2}<p>{3}</div><ul><li>{4}<li>{5}</ul></main><div><p>{6}</div>",
 }
 
@@ -123,7 +128,7 @@ def test_parts_of_an_article_that_resemble_side_parts_stay(frame):
 
 
 def test_constant_subheadings_stay_and_a_closing_line_goes_on_a_host_of_any_size(frame):
-    recipe = "<article><h1>{}</h1><h2>Ingredients</h2><ul><li>{}<li>Salt</ul><h2>Method</h2><p>{}<p>Follow us.</article>"
+    recipe = "<article><h1>{}</h1><h2>Ingredients</h2><ul><li>{}<li>Salt</ul><h2>Method</h2><p>{}<p>Follow us."
     recipes = [[prose(f"{seed}b{block}", 8) for block in range(3)] for seed in range(200)]
     sizes = (2, 3, 11, 12, 64, 65, 200)
     found = extract_hosts(frame, {size: [recipe.format(*blocks) for blocks in recipes[:size]] for size in sizes})
