@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ from keyloom.sources.store import BatchOutput, StoredTable
 PARTITION = "crc32(predicate) AS predicate_crc"
 
 
+class _Start(NamedTuple):
+    triples: DataFrame
+    sizes: DataFrame
+
+
 class ChangingGraph:
     """Answers what a graph held at the start and holds now, by sums over plain Parquet tables.
 
@@ -40,7 +46,7 @@ class ChangingGraph:
 
     def facts(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Each triple that was ever there and agrees with a row of ``matching``, with ``at_start`` and ``present``."""
-        start = self._start.selectExpr(*TRIPLE, "true AS at_start", "1 AS step", "predicate_crc")
+        start = self._start.triples.selectExpr(*TRIPLE, "true AS at_start", "1 AS step", "predicate_crc")
         steps = self.steps.read(before).selectExpr(*TRIPLE, "false", "step", PARTITION)
         return (
             _matching(start.union(steps), matching)
@@ -50,7 +56,7 @@ class ChangingGraph:
 
     def sizes(self, matching: DataFrame | None = None) -> DataFrame:
         """The ``size_before`` and ``size_after`` of each value ever held that agrees with a row of ``matching``."""
-        start = self._start_sizes.selectExpr(*VALUE, "size", "size AS step", "predicate_crc")
+        start = self._start.sizes.selectExpr(*VALUE, "size", "size AS step", "predicate_crc")
         steps = self.steps.read().selectExpr(*VALUE, "0L", "step", PARTITION)
         return (
             _matching(start.union(steps), matching)
@@ -82,13 +88,10 @@ class ChangingGraph:
         return self.facts(values).join(subjects, "subject", "left_semi")
 
     @cached_property
-    def _start(self) -> DataFrame:
-        return self._saved("start", TRIPLE_SCHEMA, distinct_triples(self.graph))
-
-    @cached_property
-    def _start_sizes(self) -> DataFrame:
-        sizes = self._start.groupBy(*VALUE).agg(F.count("*").alias("size"))
-        return self._saved("start_sizes", "predicate string, object string, size bigint", sizes)
+    def _start(self) -> _Start:
+        triples = self._saved("start", TRIPLE_SCHEMA, distinct_triples(self.graph))
+        sizes = triples.groupBy(*VALUE).agg(F.count("*").alias("size"))
+        return _Start(triples, self._saved("start_sizes", "predicate string, object string, size bigint", sizes))
 
     def _saved(self, name: str, schema: str, rows: DataFrame) -> DataFrame:
         """A table that the job's first run writes. Later runs never compute ``rows``."""
