@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce, wraps
+from itertools import accumulate
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,12 +79,13 @@ def union_stored(tables: Sequence[DataFrame]) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small, and for a join by shuffle if they are not."""
-    size = 0
-    for uri in table.inputFiles():
-        size += filesystem.file_size(table.sparkSession, uri)
-        if size > BROADCAST_BYTES:
-            return table.hint("merge")
-    return table.hint("broadcast") if size else table
+    return table.hint("broadcast" if is_small(table) else "merge") if table.inputFiles() else table
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the files of a stored table are small enough to broadcast it."""
+    sizes = (filesystem.file_size(table.sparkSession, uri) for uri in table.inputFiles())
+    return all(total <= BROADCAST_BYTES for total in accumulate(sizes))
 
 
 def has_at_most(table: DataFrame, rows: int) -> bool:
