@@ -32,7 +32,7 @@ from keyloom.llm.layouts import Page, Place, fold
 from keyloom.llm.side_parts import describe
 from keyloom.llm.tree_matching import align, text_key
 from keyloom.operators.grouping import salted_join
-from keyloom.scratch import lookup_table, materialize
+from keyloom.scratch import is_small, lookup_table, materialize
 
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PARSED = """page_id long, url string, host string, site long, layout_key long, layout string, nodes array<int>,
@@ -64,10 +64,12 @@ def extract_main_text(pages: DataFrame, *, cohort_layouts: int = 64) -> DataFram
 
     aligned = materialize(_aligned(materialize(parsed.select(*LAYOUT, "layout").distinct()), cohort_layouts))
     rules = materialize(_rules(aligned, slot_totals(parsed, aligned)))
-    texts = parsed.select("page_id", "url", "host", *LAYOUT, "block_places", "texts").hint("merge")
-    return salted_join(texts, rules, LAYOUT, member="page_id").mapInArrow(
-        _apply_rules, "page_id long, url string, host string, text string"
-    )
+    texts = parsed.select("page_id", "url", "host", *LAYOUT, "block_places", "texts")
+    if is_small(rules):
+        ruled = texts.join(F.broadcast(rules), LAYOUT)
+    else:
+        ruled = salted_join(texts.hint("merge"), rules, LAYOUT, member="page_id")
+    return ruled.mapInArrow(_apply_rules, "page_id long, url string, host string, text string")
 
 
 def _aligned(layouts: DataFrame, cohort_layouts: int) -> DataFrame:
@@ -99,7 +101,7 @@ def _rules(aligned: DataFrame, totals: DataFrame) -> DataFrame:
 
 def _parse_pages(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Replace each html by its layout, the marks that are counted over its host, and its compressed texts."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=5)
     for portion in portions(batches, "html"):
         rows, remembered = portion.to_pylist(), cache(describe)
         for row in rows:

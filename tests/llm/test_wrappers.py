@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from keyloom import scratch
 from keyloom.llm import queries, side_parts, wrappers
 from keyloom.llm.tree_matching import Slot, match
 from tests.llm.samples import PAGES, by_id, prose
@@ -179,7 +180,8 @@ def test_copies_and_shared_lines_in_different_cohorts_are_no_template(frame):
     assert extract(frame, pages) == ["\n\n".join(story) for story in stories]
 
 
-def test_a_host_may_mix_its_layouts(frame):
+def test_a_host_may_mix_its_layouts_whose_rules_are_too_many_to_broadcast(frame, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
     texts, expected = zip(*map(parts, range(400)), strict=True)
     layouts = random.Random(0).choices(list(LAYOUTS.values()), k=len(texts))
     pages = [("https://site.example", layout.format(**page)) for layout, page in zip(layouts, texts, strict=True)]
