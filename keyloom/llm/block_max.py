@@ -38,7 +38,7 @@ class BlockMaxIndex(NamedTuple):
 
     @classmethod
     def build(cls, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, vocabulary: int) -> BlockMaxIndex:
-        """Index unit vectors of positive weights. Example i has the entries ``bounds[i]:bounds[i + 1]``, one or more."""
+        """Index unit vectors of positive weights. Example i has ``bounds[i]:bounds[i + 1]``, one entry or more."""
         examples = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
         heaviest = np.lexsort((-weights, examples))[bounds[:-1]]
         places = np.argsort(np.lexsort((weights[heaviest], terms[heaviest])))

@@ -64,6 +64,15 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.select(*map(named_column, documents.columns))
 
 
+def even_sample(table: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The ``size`` rows of a stored table with the smallest 64-bit hashes, in their order.
+
+    Larger hashes are filtered out first, so that hardly more rows than that meet, however many partitions there are.
+    """
+    share = (1.1 * size + 1000) / max(table.count(), 1)
+    return table.where(hashed <= (2 * share - 1) * 2.0**63).orderBy(hashed).limit(size)
+
+
 def shuffle_partitions(table: DataFrame) -> int:
     """The number of partitions that the session of ``table`` shuffles into."""
     return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))

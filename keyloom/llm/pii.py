@@ -57,7 +57,7 @@ def find_personal_data(
 def voted_candidates(documents: DataFrame, gazetteers: Gazetteers) -> tuple[DataFrame, tuple[float, ...]]:
     """Store each candidate's ``run``, ``votes`` and ``features``, but no text; also give each labeler's prior."""
     votes, priors = zip(*pii_labelers.labelers(gazetteers).values(), strict=True)
-    candidates = pii_candidates.candidates(documents_of(documents))
+    candidates = pii_candidates.candidates(documents_of(documents), gazetteers.given_names)
     voted = candidates.withColumn("is_miscut", pii_labelers.has_wrong_bounds(gazetteers)).select(
         *SPAN[:-1],
         pii_labelers.is_base().alias("is_base"),
@@ -104,8 +104,8 @@ def kind_rank() -> Column:
 
 def _best_of_each_run(spans: DataFrame) -> DataFrame:
     """Take the few spans of each ``run`` by falling ``log_odds``, and pass over those that overlap one taken."""
-    taken = """aggregate(spans, slice(spans, 1, 0), (taken, span) ->
-        if(exists(taken, old -> old.start < span.`end` AND span.start < old.`end`), taken, array_append(taken, span)))"""
+    taken = """aggregate(spans, slice(spans, 1, 0), (taken, new) ->
+        if(exists(taken, old -> old.start < new.`end` AND new.start < old.`end`), taken, array_append(taken, new)))"""
     return (
         spans.groupBy("doc_id", "kind", "run")
         .agg(F.expr("sort_array(collect_list(struct(log_odds, `end`, start, is_base)), false) AS spans"))

@@ -2,16 +2,20 @@
 
 A candidate has a ``kind``, a ``value``, its offsets, and the text ``before`` and ``after`` it. It never ends inside
 a token. Where a name begins and ends within a run of capitalised tokens is not decided here: every stretch of
-the ``run`` is a candidate.
+the ``run`` is a candidate. In a long run, such as shouting, capitals say nothing, so a stretch must also open
+with a given name, follow a title or close the run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.llm.corpus import shuffle_partitions
+
 # A candidate comes with this many characters of either side.
 CONTEXT = 48
 # A name has at most this many tokens. A longer one is found as several.
@@ -73,18 +77,23 @@ KINDS = tuple(dict.fromkeys(pattern.kind for pattern in PATTERNS))
 BASE_KINDS = KINDS[:4]
 
 
-def candidates(documents: DataFrame) -> DataFrame:
+def candidates(documents: DataFrame, given_names: Sequence[str]) -> DataFrame:
     """Every candidate of the ``documents``, with the ``entropy`` of its characters in bits."""
-    stretches = f"""flatten(transform(tokens, (token, first) -> transform(
-        sequence(1, least({NAME_TOKENS}, size(tokens) - first)), count -> struct(
-            length(array_join(slice(tokens, 1, first), ' ')) + int(first > 0) AS skipped,
-            length(array_join(slice(tokens, first + 1, count), ' ')) AS length))))"""
+    is_likely = (
+        F.expr(f"size(tokens) <= {NAME_TOKENS + 2} OR first + count = size(tokens)")
+        | F.lower("token").isin(*given_names)
+        | F.expr("rtrim('.', lower(get(tokens, first - 1)))").isin(*map(str.lower, TITLES))
+    )
     share = "(1 - length(replace(value, symbol)) / length(value))"
     entropy = f"aggregate(array_distinct(split(value, '')), 0D, (bits, symbol) -> bits - {share} * log2({share}))"
     return (
         _matches(documents)
-        .withColumn("tokens", F.expr("if(kind = 'name', split(value, ' '), NULL)"))
-        .select("*", F.inline(F.expr(f"coalesce({stretches}, array(struct(0 AS skipped, length(value) AS length)))")))
+        .withColumn("tokens", F.expr("if(kind = 'name', split(value, ' '), array(value))"))
+        .select("*", F.posexplode("tokens").alias("first", "token"))
+        .withColumn("count", F.expr(f"explode(sequence(1, least({NAME_TOKENS}, size(tokens) - first)))"))
+        .where(is_likely)
+        .withColumn("skipped", F.expr("length(array_join(slice(tokens, 1, first), ' ')) + int(first > 0)"))
+        .withColumn("length", F.expr("length(array_join(slice(tokens, first + 1, count), ' '))"))
         .selectExpr(
             "doc_id",
             "kind",
@@ -148,6 +157,8 @@ def _matches(documents: DataFrame) -> DataFrame:
             f"""inline(transform(matches, (value, place) -> struct(place, value, length(gaps[place]) AS gap,
                 right(gaps[place], {CONTEXT}) AS before, left(gaps[place + 1], {CONTEXT}) AS after)))""",
         )
+        # A fixed number of partitions, because matches are small in bytes but heavy in work.
+        .repartition(shuffle_partitions(documents), "doc_id", "pattern")
         .withColumn("start", F.sum(F.col("gap") + F.length("value")).over(so_far) - F.length("value"))
     )
 

@@ -96,6 +96,7 @@ def has_wrong_bounds(lists: Gazetteers) -> Column:
     """Whether a name begins with a salutation or an opener, or leaves out a capitalised token beside it.
 
     A token before it does not count if it is a salutation, or may be capitalised only for opening the sentence.
+    From a listed given name to a listed surname is a whole name in any surroundings.
     """
     link = rf" (?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
     before, is_alone = F.col("before"), ~F.col("value").rlike(r"^\S*[^\s.] ")
@@ -104,7 +105,10 @@ def has_wrong_bounds(lists: Gazetteers) -> Column:
     follows_title = before.rlike(rf"(?<!\p{{L}})(?:{'|'.join(TITLES)})\. {token}")
     starts_late = (continues | follows_title) & ~_announced("|".join([SALUTATIONS, *lists.openers]), 0)
     starts_early = F.col("value").rlike(rf"(?iu)^(?:(?:{SALUTATIONS})\.?|{'|'.join(lists.openers)})(?: |$)")
-    return (F.col("kind") == "name") & (starts_early | starts_late | F.col("after").rlike(rf"^{link}\p{{Lu}}\S"))
+    ends_early = F.col("after").rlike(rf"^{link}\p{{Lu}}\S")
+    first, last = (F.lower(F.substring_index("value", " ", end)) for end in (1, -1))
+    is_listed = first.isin(*lists.given_names) & last.isin(*lists.surnames) & ~is_alone
+    return (F.col("kind") == "name") & (starts_early | starts_late | ends_early) & ~is_listed
 
 
 def _objection(condition: Column) -> Labeler:

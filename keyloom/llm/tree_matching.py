@@ -121,7 +121,7 @@ def _slots(layout: list[Place], site: int) -> list[Slot]:
     """
     children, shapes = children_of(layout), [0] * len(layout)
     for number, place in reversed(list(enumerate(layout))):
-        shapes[number] = text_key(f"{place.tag} {place.names[:1]} {sorted(shapes[child] for child in children[number])}")
+        shapes[number] = text_key(f"{place.tag} {place.names[:1]} {sorted(shapes[at] for at in children[number])}")
     alike = Counter((place.parent, place.tag, *place.names[:1]) for place in layout)
     slots = [Slot("body", frozenset(), site)]
     for number, (parent, tag, names, hint) in enumerate(layout[1:], 1):

@@ -10,6 +10,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.llm.corpus import even_sample
+from keyloom.scratch import materialize
+
 # Votes are summarised by their pattern, and this many labelers have at most 531,441 patterns.
 MAX_LABELERS = 12
 # A labeler's prior reliability weighs as much as this many votes.
@@ -68,8 +71,8 @@ def train_classifier(rows: DataFrame, max_rows: int) -> Column:
     It is fitted on an even sample of at most ``max_rows`` distinct rows, so copies count once. The features can
     make a row positive that all labelers missed. Their votes are added to what the features say.
     """
-    distinct = rows.select("features", "evidence").distinct()
-    sample = distinct.orderBy(F.xxhash64("features"), "features", "evidence").limit(max_rows).collect()
+    distinct = materialize(rows.select("features", "evidence").distinct())
+    sample = even_sample(distinct, F.xxhash64("features", "evidence"), max_rows).collect()
     start = F.col("evidence") + F.when(F.col("evidence") > 0, 0).otherwise(_log_odds(UNSUPPORTED))
     if not sample:
         return start

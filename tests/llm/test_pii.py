@@ -122,6 +122,7 @@ def test_names_and_secrets_are_redacted_whole(documents):
         "Mary O'Brien's coat": "[NAME]'s coat",
         "Dear JOHN SMITH,": "Dear [NAME],",
         "Yesterday Anna van der Quenwick-Zorblat left.": "Yesterday [NAME] left.",
+        "WHY DID YOU NOT CALL JOHN SMITH ABOUT THIS AT ONCE": "WHY DID YOU NOT CALL [NAME] ABOUT THIS AT ONCE",
         "Dear Customer, the secret: patience.": "Dear Customer, the secret: patience.",
     }
     table = documents(list(cases))

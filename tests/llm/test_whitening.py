@@ -5,6 +5,7 @@ import pytest
 
 from keyloom.llm import eigen, queries, whitening
 from keyloom.sources.tables import read_table
+from tests.helpers import bag, rows
 from tests.llm.samples import by_id
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -89,8 +90,8 @@ def test_unusable_vectors_go_and_all_other_rows_and_columns_stay(frame):
     usable = [(1, [0.0, 5.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (None, [-0.0, 5.0])]
     unusable = [None, [], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, -float("inf")], [1.0, 2.0, 3.0]]
     table = frame(usable + [(9, vector) for vector in unusable], EMBEDDINGS)
-    found = sorted(map(tuple, whitening.whiten(table.selectExpr("*", "'x' AS entry", "1 AS length")).collect()), key=str)
-    assert found == [(1, [-1.0], "x", 1), (2, [1.0], "x", 1), (2, [1.0], "x", 1), (None, [-1.0], "x", 1)]
+    found = rows(whitening.whiten(table.selectExpr("*", "'x' AS entry", "1 AS length")))
+    assert found == bag([(1, [-1.0], "x", 1), (2, [1.0], "x", 1), (2, [1.0], "x", 1), (None, [-1.0], "x", 1)])
 
 
 def test_without_variance_there_are_no_components(frame):
