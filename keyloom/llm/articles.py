@@ -17,7 +17,7 @@ from keyloom.llm.host_counts import CONSTANT_SHARE
 from keyloom.llm.layouts import Page, Place, children_of, inherited, summed
 from keyloom.llm.side_parts import ARTICLE_NAMES, ARTICLE_TAGS, SIDE_TAGS, Hint
 
-# A part is template if this share of its text also stands there on another page.
+# A part is template if this share of its text is in slots that another page fills alike.
 TEMPLATE_SHARE = 0.8
 # What the text of a slot counts for in choosing the core: beside a headline; under a name with a side word;
 # in a list of records with several fields, as teasers come; and in a list of signed remarks.
@@ -27,8 +27,9 @@ HEADED_WEIGHT, SUGGESTED_WEIGHT, RECORD_WEIGHT, REMARK_WEIGHT = 4, 0.5, 0.1, 0.0
 class Total(NamedTuple):
     """What all ``pages`` with a slot have there: so many ``nodes``, of which some are ``signed``.
 
-    Text outside links is ``varying`` if one page has it and ``recurring`` otherwise. ``constants`` pairs the hash of
-    each block that nearly all have with their number.
+    A block's text outside links is ``varying`` if one page has it and ``recurring`` otherwise. It is also
+    ``repeated`` if another page fills the whole slot alike, which pages that merely draw on the same lines do not.
+    ``constants`` pairs the hash of each block that nearly all have with their number.
     """
 
     pages: int
@@ -36,16 +37,18 @@ class Total(NamedTuple):
     signed: int
     varying: int
     recurring: int
+    repeated: int
     constants: list[list[int]] | None
 
 
 class Rule(NamedTuple):
-    """The ``places`` whose blocks are the article.
+    """The ``places`` whose blocks are the article, except those with the hashes of ``notices``.
 
     Blocks at the places of ``remarks``, or with the hashes of ``constants``, go unless they stand in its midst.
     """
 
     places: list[int]
+    notices: list[int]
     remarks: list[int]
     constants: list[int]
 
@@ -74,11 +77,16 @@ def article_rule(layout: list[Place], totals: list[Total]) -> Rule:
     """The rule for all pages of a layout, given the total of each place's slot."""
     judge = _Judge(layout, totals)
     core = judge.core()
-    return Rule([], [], []) if core is None else judge.rule(core)
+    return Rule([], [], [], []) if core is None else judge.rule(core)
 
 
 class _Judge:
-    """The measures of a layout, as lists by place. Those of text are for an average page, and include descendants."""
+    """The measures of a layout, as lists by place. Those of text are for an average page, and include descendants.
+
+    Of all ``text``, some is ``filled`` in anew on each page, and of that some is in ``varying`` blocks. ``body`` is
+    the varying text outside headings, ``unsigned`` its part outside remarks, and ``prose`` what is filled into
+    paragraphs and lists.
+    """
 
     def __init__(self, layout: list[Place], totals: list[Total]) -> None:
         self.layout, self.totals, self.children = layout, totals, children_of(layout)
@@ -87,13 +95,16 @@ class _Judge:
         self.in_heading = inherited(layout, [place.tag in HEADINGS for place in layout])
         self.in_article = inherited(layout, [place.tag in ARTICLE_TAGS for place in layout])
         self.in_remark = inherited(layout, [t.nodes > t.pages and 2 * t.signed > t.nodes for t in totals])
-        in_prose = inherited(layout, [place.tag in PROSE and place.tag != TEXT for place in layout])
+        self.in_prose = inherited(layout, [place.tag in PROSE - {TEXT} for place in layout])
 
-        self.varying = summed(layout, own.copy())
-        self.recurring = summed(layout, [total.recurring / total.pages for total in totals])
-        self.body = summed(layout, [0 if self.in_heading[at] else own[at] for at in places])
-        self.unsigned = summed(layout, [0 if self.in_heading[at] or self.in_remark[at] else own[at] for at in places])
-        self.prose = summed(layout, [own[at] if in_prose[at] and not self.in_heading[at] else 0 for at in places])
+        def of_body(chars: list[float], wanted: list[bool]) -> list[float]:
+            return summed(layout, [chars[at] if wanted[at] and not self.in_heading[at] else 0 for at in places])
+
+        text = [(total.varying + total.recurring) / total.pages for total in totals]
+        filled = [(total.varying + total.recurring - total.repeated) / total.pages for total in totals]
+        self.body, self.prose = of_body(own, [True] * len(layout)), of_body(filled, self.in_prose)
+        self.unsigned = of_body(own, [not is_remark for is_remark in self.in_remark])
+        self.varying, self.text, self.filled = (summed(layout, chars) for chars in (own, text, filled))
         self.blocks = summed(layout, [self._is_body_text(at) * totals[at].nodes / totals[at].pages for at in places])
 
         self.headlines = self._headlines()
@@ -118,7 +129,7 @@ class _Judge:
 
         def claim(at: int) -> tuple:
             standing = in_article[at], in_main[at], self.body[at] > 0 and not in_header[at], not self.aside[at]
-            return standing, weights[at] * self.varying[at], self.recurring[at], -at
+            return standing, weights[at] * self.varying[at], self.text[at], -at
 
         return max(filter(is_eligible, self.places), key=claim, default=None)
 
@@ -145,7 +156,9 @@ class _Judge:
         # Without other text, signed records are the article, as in an interview.
         only_signed = inherited(layout, [self.body[at] > 0 and not self.unsigned[at] for at in self.places])
         remarks = [at for at in kept if only_signed[at] and not only_signed[core]]
-        return Rule(kept, remarks, self._constants(kept, self.totals[core].pages))
+        boxes = [at for at in kept if not self.in_prose[at] and len(self.children[layout[at].parent]) == 1]
+        notices, constants = (self._constants(places, self.totals[core].pages) for places in (boxes, kept))
+        return Rule(kept, notices, remarks, constants)
 
     def _headlines(self) -> set[int]:
         """The first-level headings that vary, unless they stand in a side part and nothing shows them to be more."""
@@ -165,7 +178,7 @@ class _Judge:
     def _weights(self) -> list[float]:
         layout, homes = self.layout, set()
         for at in self.headlines:
-            while at and (not self.body[at] or self._is_header(at)):
+            while at and (not self.body[at] or self._is_header(at) or self._is_standfirst(at)):
                 at = layout[at].parent
             homes.add(at)
         marks = {
@@ -186,7 +199,8 @@ class _Judge:
             return any(self.varying[at] and not self.blocks[at] for at in earlier)
 
         return (
-            [level for level in levels if self.headed[path[level]]]
+            [level for level in levels if self.headed[path[level]] and self.layout[path[level]].tag == "article"]
+            or [level for level in levels if self.headed[path[level]]]
             or [level for level in levels if self.layout[path[level]].tag in ARTICLE_TAGS]
             or list(filter(has_title, levels))
         )
@@ -220,16 +234,15 @@ class _Judge:
         is_slight = 2 * self.prose[at] * self.blocks[core] <= self.varying[core] * self.blocks[at]
         if place.hint == Hint.SUGGESTED and self.blocks[at] and is_slight:
             return False
-        text = self.varying[at] + self.recurring[at]
         # Subheadings, lists and cells may well be the same in two articles, so their slots are not judged.
         if not self.blocks[at] or place.tag in PROSE and not place.names or place.tag == "table":
-            return text > 0 or self.blocks[at] <= 1
-        return self.recurring[at] < TEMPLATE_SHARE * text
+            return self.text[at] > 0 or self.blocks[at] <= 1
+        return self.filled[at] > (1 - TEMPLATE_SHARE) * self.text[at]
 
     def _constants(self, kept: list[int], pages: int) -> list[int]:
         """The blocks that nearly all ``pages`` have, but for a headline and the items of a list that varies."""
         layout, lists = self.layout, ("dl", "ol", "table", "ul")
-        spared = [layout[at].tag == "h1" or layout[at].tag in lists and self.varying[at] > 0 for at in self.places]
+        spared = [layout[at].tag == "h1" or layout[at].tag in lists and self.filled[at] > 0 for at in self.places]
         inherited(layout, spared)
         found = (pair for at in kept if not spared[at] for pair in self.totals[at].constants or ())
         return sorted({text for text, holders in found if holders >= CONSTANT_SHARE * pages})
@@ -248,6 +261,10 @@ class _Judge:
         is_declared = place.hint == Hint.DECLARED and "header" in (place.tag, *place.names)
         return is_declared and (place.tag == "header" or 2 * self.body[at] <= self.body[0])
 
+    def _is_standfirst(self, at: int) -> bool:
+        """Whether a container within an article has just one block besides its headings."""
+        return self.in_article[self.layout[at].parent] and self.blocks[at] <= 1
+
     def _is_part(self, at: int) -> bool:
         """Whether a place is within a body of text, rather than the container of one."""
         tag = self.layout[at].tag

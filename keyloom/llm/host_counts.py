@@ -36,16 +36,23 @@ def slot_totals(pages: DataFrame, aligned: DataFrame) -> DataFrame:
     )
     counted = (F.max_by(name, "original").alias(name) for name in ("original", "pages", "nodes", "signed"))
     slots = lookup_table(fillings.groupBy("slot").agg(*counted))
-    blocks = materialize(
-        placed.select("original", "slots", F.inline("marks"))
-        .groupBy(F.expr("slots[place] AS slot"), "original", "text")
-        .agg(F.count("*").alias("holders"), F.max("chars").alias("chars"))
-    ).join(slots, ["slot", "original"])
-    texts = blocks.groupBy("slot").agg(
-        F.expr("sum(if(holders = 1, chars, 0)) AS varying"),
-        F.expr("sum(if(holders > 1, holders * chars, 0)) AS recurring"),
+    marks = placed.select("page_id", "original", "slots", F.inline("marks")).withColumn("slot", F.expr("slots[place]"))
+    wholes = marks.groupBy("page_id", "slot", "original").agg(
+        F.bit_xor("text").alias("text"), F.sum("chars").alias("chars")
     )
-    return slots.join(texts, "slot", "left").join(_constants(blocks), "slot", "left").fillna(0).drop("original")
+    blocks, wholes = (materialize(_holders(texts)).join(slots, ["slot", "original"]) for texts in (marks, wholes))
+    shared = F.expr("sum(if(holders > 1, holders * chars, 0))")
+    unshared = F.expr("sum(if(holders = 1, chars, 0))")
+    return (
+        slots.join(blocks.groupBy("slot").agg(unshared.alias("varying"), shared.alias("recurring")), "slot", "left")
+        .join(wholes.groupBy("slot").agg(shared.alias("repeated")), "slot", "left")
+        .join(_constants(blocks), "slot", "left")
+        .fillna(0)
+    )
+
+
+def _holders(texts: DataFrame) -> DataFrame:
+    return texts.groupBy("slot", "original", "text").agg(F.count("*").alias("holders"), F.max("chars").alias("chars"))
 
 
 def _originals(pages: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PARSED = """page_id long, url string, host string, site long, layout_key long, layout string, nodes array<int>,
     signed array<int>, marks array<struct<place: int, text: long, chars: int, novelty: float>>,
     block_places array<int>, texts binary"""
-RULES = "site long, layout_key long, places array<long>, remarks array<long>, constants array<long>"
+RULES = "site long, layout_key long, " + ", ".join(f"{name} array<long>" for name in Rule._fields)
 
 
 def extract_main_text(pages: DataFrame, *, cohort_layouts: int = 64) -> DataFrame:
@@ -150,9 +150,10 @@ def _apply_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _article(texts: list[str], block_places: list[int], rule: Rule) -> str:
     """Join the blocks of a rule, from the first to the last that is no remark or constant, or all if none is."""
-    places, remarks, constants = map(set, rule)
-    kept = [number for number, place in enumerate(block_places) if place in places]
-    sure = [at for at in kept if block_places[at] not in remarks and text_key(texts[at]) not in constants] or kept
+    places, notices, remarks, constants = map(set, rule)
+    keys = {at: text_key(texts[at]) for at, place in enumerate(block_places) if place in places}
+    kept = [at for at in keys if keys[at] not in notices]
+    sure = [at for at in kept if block_places[at] not in remarks and keys[at] not in constants] or kept
     return "\n\n".join(texts[at] for at in kept if sure[0] <= at <= sure[-1])
 
 

@@ -68,6 +68,7 @@ MISLEADING_LAYOUTS = {
     "body_named_for_sharing": "<h1>{title}</h1><div class='article-body js-share-target'>{body}</div>",
     "body_named_only_so": "<article><h1>{title}</h1><div class=ad>{advert}</div><div class=promo>{body}</div>",
     "suggested_advert": "<article><h1>{title}</h1><div class=ad-leaderboard>{advert}</div>{body}</article>",
+    "notice_among_boxes": "<div><h1>{title}</h1><div>Tell your friends.</div>{divs}</div>",
     "grid": """<div class=row><div class=col-8><h1>{title}</h1>{body}</div><div class=col-4><p>{advert}</div></div>
         <div class=row><div class=col-12><p>Our address</div></div>""",
     "advert_above_the_headline": "<main><div>{advert}</div><h1>{title}</h1>{body}</main>",
@@ -85,6 +86,7 @@ WHOLE_ARTICLES = {
     "social_history": "<main><h1>{0}</h1><p>{1}<section id=social-history><p>{2}<p>{3}</section><h2 id=ad>{4}</h2>{5}",
     "split_body": "<main><h1>{0}</h1><div class=a><p>{1}<p>{2}<p>{3}<p>{4}</div><div>{6}</div><div class=b><p>{5}",
     "split_unnamed": "<div><h1>{0}</h1><div><p>{1}<p>{2}<p>{3}</div><div class=ad>{6}</div><div><h2>{4}</h2><p>{5}",
+    "standfirst": "<main><div class=a><h1>{0}</h1><p>{1}</div><div class=b><p>{2}<p>{3}<p>{4}</div><p>{5}</main>",
     "cited_list": "<main><h1>{0}</h1><p>{1}<ol><li><cite>{2}</cite><li><cite>{3}</cite></ol><p>{4}<p>{5}</main>",
     "closing_list": "<main><h1>{0}</h1><div><p>{1}<p>{2}<p>{3}</div><ul><li>{4}<li>{5}</ul></main><div><p>{6}</div>",
 }
@@ -137,6 +139,14 @@ def test_constant_subheadings_stay_and_a_closing_line_goes_on_a_host_of_any_size
     assert found == {size: expected[:size] for size in sizes}
 
 
+def test_a_list_that_draws_on_the_same_lines_as_other_pages_stays(frame):
+    rng, pantry = random.Random(0), [prose(f"item{seed}", 2) for seed in range(25)]
+    recipes = [[prose(f"{seed}t", 4), *rng.sample(pantry, 4), prose(seed, 30)] for seed in range(200)]
+    recipe = "<article><h1>{}</h1><section><ul class=needs><li>{}<li>{}<li>{}<li>{}</ul></section><p>{}</article>"
+    found = extract_hosts(frame, {size: [recipe.format(*blocks) for blocks in recipes[:size]] for size in (3, 200)})
+    assert found == {size: list(map("\n\n".join, recipes[:size])) for size in found}
+
+
 def test_unmarked_boilerplate_goes_at_any_width_and_depth(frame):
     page = "<div>{advert}</div><div><h1>{title}</h1><div>We use biscuits.</div>{body}</div><div><p>Our address</div>"
     kinds = [f"<div class={prose(kind, 1, 10**9)}>Box {kind}</div>" for kind in range(3000)]
