@@ -49,7 +49,8 @@ def suggest_threshold(
     )
     agreements = materialize(_agreements(shared, groups, graph).join(subjects, [*graph, "subject"]))
     weighed = materialize(_chances(agreements, totals, graph))
-    is_accident = (F.col("chance") * F.col("shared_groups") < false_alarms) | F.col("in_excess")
+    is_unlikely = F.col("chance") * F.col("shared_groups") < false_alarms
+    is_accident = F.col("chance").isNotNull() & (is_unlikely | F.col("in_excess"))
     sizes = (
         weighed.join(lookup_table(_excesses(weighed, graph, false_alarms)), [*graph, "own", "conflicts"], "left")
         .groupBy(*graph, "size")
