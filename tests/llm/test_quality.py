@@ -2,8 +2,8 @@
 
 import random
 import re
-import statistics
 from collections import Counter
+from statistics import fmean, variance
 
 import pytest
 
@@ -72,9 +72,9 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_given_the_benefi
 def test_shrunk_rates_are_the_posterior_means_under_the_moment_prior(frame):
     rng = random.Random(1)
     hosts = {str(host): [rng.random() < host / 50 for _ in range(rng.randint(1, 30))] for host in range(40)}
-    rates = [statistics.fmean(failures) for failures in hosts.values()]
-    mean, noise = statistics.fmean(rates), statistics.fmean(1 / len(failures) for failures in hosts.values())
-    true_variance = (statistics.variance(rates) - noise * mean * (1 - mean)) / (1 - noise)
+    rates = [fmean(failures) for failures in hosts.values()]
+    mean, noise = fmean(rates), fmean(1 / len(failures) for failures in hosts.values())
+    true_variance = (variance(rates) - noise * mean * (1 - mean)) / (1 - noise)
     weight = mean * (1 - mean) / true_variance - 1
     table = [(host, ["rule"] * failed) for host, failures in hosts.items() for failed in failures]
     judged = quality.judge_hosts(frame(table, "host string, failed_rules array<string>"))
