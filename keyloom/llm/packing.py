@@ -25,6 +25,8 @@ FEATURES = 1024
 DIMENSIONS = 8
 # Bits for each dimension; together they make a key of 56 bits.
 BITS = 7
+# So much text is tokenised at a time; its words and counts take many times the room.
+ENCODED_BYTES = 1 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -108,7 +110,7 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.
     # Each direction has as many plus as minus signs, so that the mere length of a text does not move it.
     noise = scramble(np.arange(FEATURES * DIMENSIONS, dtype=np.uint64) << np.uint64(32)).reshape(FEATURES, -1)
     directions = np.argsort(noise, axis=0) % 2 * 2.0 - 1
-    for portion in portions(batches, "text"):
+    for portion in portions(batches, "text", ENCODED_BYTES):
         ids, bounds = encoder.encode(portion["text"])
         tokens = np.diff(bounds)
         rows = np.repeat(np.arange(len(tokens), dtype=np.int32) * FEATURES, tokens)
