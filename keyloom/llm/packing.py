@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import pack, portions, ranges, scramble, unpack
+from keyloom.llm.arrays import PORTION_BYTES, pack, portions, ranges, scramble, unpack
 from keyloom.llm.corpus import documents_of, shuffle_partitions
 from keyloom.llm.scan import prefix_scan
 from keyloom.llm.tokens import Encoder, default_tokenizer
@@ -25,18 +25,22 @@ FEATURES = 1024
 DIMENSIONS = 8
 # Bits for each dimension; together they make a key of 56 bits.
 BITS = 7
-# So much text is tokenised at a time; its words and counts take many times the room.
-ENCODED_BYTES = 1 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def pack_documents(
-    documents: DataFrame, *, tokenizer: str | None = None, sequence_length: int = 4096, end_id: int = 2
+    documents: DataFrame,
+    *,
+    tokenizer: str | None = None,
+    sequence_length: int = 4096,
+    end_id: int = 2,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Cut documents, each followed by ``end_id``, into pieces that fill sequences. Only the last is not full.
 
     A piece has the ``length`` ids of ``doc_id`` from ``start`` on, out of ``doc_tokens``, and lies in
     ``sequence_id`` at ``offset``. ``ids`` holds them as little-endian unsigned 32-bit numbers.
+    A task tokenises ``portion_bytes`` of text at a time; less takes less memory and more time.
 
     A null or empty text is just ``end_id``. A long one spans several sequences. Documents at the same
     point of the curve follow each other by id. ``corpus`` states the rules for other odd rows.
@@ -46,7 +50,8 @@ def pack_documents(
     encoder = Encoder(documents.sparkSession, tokenizer or default_tokenizer(), end_id)
     encoded = materialize(
         documents_of(documents).mapInArrow(
-            partial(_encode, encoder=encoder), "doc_id long, tokens long, curve_key long, ids binary"
+            partial(_encode, encoder=encoder, size=portion_bytes),
+            "doc_id long, tokens long, curve_key long, ids binary",
         )
     )
     return (
@@ -105,12 +110,12 @@ def _stream_positions(encoded: DataFrame) -> DataFrame:
     return prefix_scan(parts, order, sums=["tokens"]).select("doc_id", "tokens_before")
 
 
-def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     feature_of = (scramble(np.arange(encoder.id_limit, dtype=np.uint64)) % np.uint64(FEATURES)).astype(np.int32)
     # Each direction has as many plus as minus signs, so that the mere length of a text does not move it.
     noise = scramble(np.arange(FEATURES * DIMENSIONS, dtype=np.uint64) << np.uint64(32)).reshape(FEATURES, -1)
     directions = np.argsort(noise, axis=0) % 2 * 2.0 - 1
-    for portion in portions(batches, "text", ENCODED_BYTES):
+    for portion in portions(batches, "text", size):
         ids, bounds = encoder.encode(portion["text"])
         tokens = np.diff(bounds)
         rows = np.repeat(np.arange(len(tokens), dtype=np.int32) * FEATURES, tokens)
