@@ -45,7 +45,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and cut them into the pieces of sequences of 4,096 tokens."""
-    return packing.pack_documents(docs)
+    # The earlier stages have grown the executors' heaps, which leaves the workers less room.
+    return packing.pack_documents(docs, portion_bytes=1 << 20)
 
 
 STAGES = [
