@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.operators.dependencies import property_dependencies
+from keyloom.operators.identifiers import subject_identifiers
 from keyloom.operators.profile import predicate_counts
 from keyloom.operators.search import Measure
 from keyloom.plans import curation, key_reports
@@ -130,6 +131,12 @@ def dependencies(spark: SparkSession, args: Namespace) -> DataFrame:
         return store_table(property_dependencies(_graph(spark, args.graph)), args.output)
 
 
+def identifiers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find for every subject the smallest property sets that single it out."""
+    with temporary_tables(spark):
+        return store_table(subject_identifiers(_graph(spark, args.graph)), args.output)
+
+
 def match(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn a matcher from labelled pairs and score them."""
     labels = spark.read.parquet(args.labels)
@@ -174,7 +181,8 @@ def build_parser() -> ArgumentParser:
     add(export, "graph", "output")
     for command in (check_keys, list_violations, merge_duplicates, repair):
         add(command, "graph", "keys", "output")
-    add(dependencies, "graph", "output")
+    for command in (dependencies, identifiers):
+        add(command, "graph", "output")
     for command in (link, fuse):
         add(command, "graph", "partner", "output", parents=[threshold])
     add(match, "graph", "partner", "labels", "output")
