@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,15 @@ from keyloom.scratch import materialize, release, stores_result
 MINIMISER_WORDS = 5
 # Buckets are planned to hold this many windows.
 BUCKET_WINDOWS = 400_000
+# A task searches buckets planned for this many windows in all, one after the other.
+TASK_WINDOWS = 1_600_000
 # Tasks are told of at most this many crowded minimisers. Any other makes its bucket overflow.
 MAX_CROWDED = 1 << 20
 
 RUNS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32(), "words": pa.large_binary()})
 PLACES = ("doc_id", "start", "windows")
 # A parcel holds runs for one bucket. One without words holds runs that are known to be repeats.
-PARCELS = "bucket long, doc_id array<long>, start array<int>, windows array<int>, words binary"
+PARCELS = "bucket int, doc_id array<long>, start array<int>, windows array<int>, words binary"
 
 
 @dataclass(frozen=True)
@@ -116,10 +119,13 @@ def _cuts(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _search_buckets(parcels: DataFrame, routing: Routing) -> DataFrame:
+    """Deal the buckets out in turn, so that the tasks get even shares that do not grow with the corpus."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _search_bucket(batches, routing)
 
-    return parcels.groupBy("bucket").applyInArrow(search, PARCELS)
+    tasks = max(ceil(routing.buckets * routing.bucket_windows / TASK_WINDOWS), shuffle_partitions(parcels))
+    return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(search, PARCELS)
 
 
 def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -193,7 +199,7 @@ def _parcels(runs: pa.Table, routes: np.ndarray, buckets: int) -> Iterator[pa.Re
     """One row for all runs that go to the same bucket, with their words, if any, compressed together."""
     if not runs.num_rows:
         return
-    targets = (scramble(routes) % np.uint64(buckets)).astype(np.int64)
+    targets = (scramble(routes) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(targets, kind="stable")
     runs, targets = runs.take(order), targets[order]
     bounds = np.append(run_starts(targets), len(targets))

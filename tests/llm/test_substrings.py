@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,15 @@ def test_a_crowded_minimiser_is_spread_over_the_buckets(documents):
     assert max(map(len, parcels["doc_id"].to_pylist())) < 2 * len(texts) / routing.buckets
 
 
+def test_more_buckets_make_more_tasks_in_one_shuffle(frame):
+    parcels = frame([(bucket, [bucket], [0], [1], None) for bucket in range(80)], substrings.PARCELS)
+    routing = substrings.Routing(window=20, buckets=80, bucket_windows=substrings.TASK_WINDOWS // 4, crowded=None)
+    searched = substrings._search_buckets(parcels, routing)
+    assert searched._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    tasks = Counter(row.task for row in searched.selectExpr("spark_partition_id() task", "explode(doc_id)").collect())
+    assert tasks == dict.fromkeys(range(20), 4)
+
+
 def test_copies_leave_a_bucket_while_it_fills():
     texts = [prose(number % 3, 30) for number in range(9)]
     batches = [pa.record_batch({"doc_id": [number], "text": [text]}) for number, text in enumerate(texts)]
