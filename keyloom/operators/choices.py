@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from keyloom.operators import grouping
 from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
 from keyloom.operators.support import applicable_sets, subject_signatures
 from keyloom.operators.values import TRIPLE, VALUE, collision_index, select_properties, shared_value_groups
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize, stores_result
 
 # A subject whose values allow more choices than this is wide.
 RECORD_CHOICES = 4096
@@ -65,16 +66,34 @@ class Choices:
         return self.sets.join(rows, "set_id").drop("set_id")
 
 
+@stores_result
 def find_hubs(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The wide subjects of distinct ``triples``: those with too many rows to gather, or too many choices to list."""
-    return (
+    """The wide subjects of distinct ``triples``: those with too many rows to gather, or too many choices to list.
+
+    Looking subjects up pays only for outliers. So those beyond ``RECORD_CHOICES`` are still listed, the narrowest
+    first, as long as that no more than doubles the choices of all listed subjects.
+    """
+    choices = F.when(F.sum("count") <= grouping.RECORD_ROWS, F.product("count")).otherwise(inf)
+    subjects = materialize(
         triples.groupBy(*by, "subject", "predicate")
         .count()
         .groupBy(*by, "subject")
-        .agg(((F.sum("count") > grouping.RECORD_ROWS) | (F.product("count") > RECORD_CHOICES)).alias("wide"))
-        .where("wide")
-        .drop("wide")
+        .agg(choices.alias("choices"))
     )
+    return subjects.where(F.col("choices") > _listed_choices(subjects)).drop("choices")
+
+
+def _listed_choices(subjects: DataFrame) -> float:
+    """The most ``choices`` that a listed subject may have. One row for each power of two reaches the driver."""
+    band = F.when(F.col("choices") > RECORD_CHOICES, F.ceil(F.log2("choices"))).otherwise(0)
+    bands = subjects.groupBy(band).agg(F.max("choices"), F.sum("choices"))
+    limit, allowance = RECORD_CHOICES, 0
+    for _, most, total in sorted(bands.collect()):
+        allowance += total if most <= RECORD_CHOICES else -total
+        if allowance < 0:
+            break
+        limit = max(limit, most)
+    return limit
 
 
 def number_sets(sets: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ TASK_GROUP_ROWS = 50_000
 RECORD_ROWS = 1024
 # A member with more values than this for one property is worth looking up instead of listing.
 LISTED_VALUES = 16
+# A shuffle whose size is known gives each task about this many rows.
+TASK_ROWS = 500_000
+
+
+def partitioned(rows: DataFrame, work: float, *keys: str) -> DataFrame:
+    """Shuffle by ``keys``, of which none may be hot, into enough tasks for ``work`` rows in all."""
+    if work <= TASK_ROWS:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * ceil(work / TASK_ROWS / cores), *keys)
 
 
 def salt_of(member: str) -> Column:

@@ -20,6 +20,10 @@ even where non-keys have dozens of properties:
 * Subjects that agree on all their remaining properties prove that whole set a non-key at once.
 * A subject is dropped from a branch once all it could still prove lies inside a proven non-key.
 
+Where subjects have several values for each property, the second level is many times the graph. The
+groups of the first are then split in two waves. A small early one proves the common non-keys, and the
+late one, of all other groups, keeps only the subjects that collide on something beyond those.
+
 Subjects are never paired, and a group is never gathered into one record. The values of one subject
 are, unless it is a hub. A hub's values stay rows, and it is only looked up for the combinations that
 ordinary members offer. What hubs share among themselves is settled beforehand, by ``hubs``.
@@ -39,9 +43,24 @@ from keyloom.functions.sets import elements_from, set_add, set_union, sorted_set
 from keyloom.operators import grouping
 from keyloom.operators.choices import find_hubs, gathered_choices
 from keyloom.operators.families import cut_to_size, drop_contained, join_supersets
-from keyloom.operators.grouping import salted_join, with_groups
+from keyloom.operators.grouping import partitioned, salted_join, with_groups
 from keyloom.operators.hubs import hub_non_keys, largest_hub_groups
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize, release, stores_result, union_stored
+from keyloom.scratch import (
+    broadcast_if_small,
+    has_at_most,
+    lookup_table,
+    materialize,
+    release,
+    stores_result,
+    union_stored,
+)
+
+# With no more records than this, the size of the next level is not worth estimating.
+FEW_RECORDS = 20_000
+# A second level of this many times the rows of the first is searched in two waves.
+WAVE_GROWTH = 3
+# One group in so many is split in the early wave.
+EARLY_ONE_IN = 16
 
 Step = Callable[[str, Callable[[], DataFrame]], DataFrame]
 """Runs one named step of a search and returns its result as a stored table."""
@@ -96,29 +115,45 @@ def search_non_keys(
         shapes.append(step("hub-shapes", partial(_proven_shapes, among_hubs)))
     build_level = partial(_with_stand_ins, first_level, among_hubs if measure is Measure.EXCEPTIONS else None)
 
-    spent: list[DataFrame] = []
-    for depth in count(1):
-        read_twice = has_wide or measure is Measure.EXCEPTIONS
-        level = stored = step(f"level-{depth}", build_level) if read_twice else build_level()
-        if measure is Measure.EXCEPTIONS:
-            kept = step(f"exceptions-{depth}", partial(_sets_with_enough_exceptions, level))
-            level = level.drop("unanimous").join(broadcast_if_small(kept), ["head", "property"])
-        records = step(f"records-{depth}", partial(_member_records, level, has_wide))
+    def descend(build_level: Callable[[], DataFrame], rows: float, start: int, wave: str = "") -> DataFrame | None:
+        """Add to ``shapes`` from a level of about so many ``rows`` down. Returns the records that sizing needs."""
+        subjects, spent = None, []
+        for depth in count(start):
+            name = f"{depth}{wave}"
+            read_twice = has_wide or measure is Measure.EXCEPTIONS
+            level = stored = step(f"level-{name}", build_level) if read_twice else build_level()
+            if measure is Measure.EXCEPTIONS:
+                kept = step(f"exceptions-{name}", partial(_sets_with_enough_exceptions, level))
+                level = level.drop("unanimous").join(broadcast_if_small(kept), ["head", "property"])
+            records = step(f"records-{name}", partial(_member_records, level, has_wide))
+            release(*spent)
+            spent = [stored, records]
+            if sized and depth == 1:
+                subjects = spent.pop()
+
+            shapes.append(own_shapes := step(f"shapes-{name}", partial(_member_shapes, records, measure)))
+            if depth == max_size:
+                break
+            branches = step(f"branches-{name}", partial(_open_branches, own_shapes, union_stored(shapes)))
+            largest = branches.select("size_bound").orderBy(F.desc("size_bound")).first()
+            if largest is None:
+                break
+            wide_rows = level.where("wide") if has_wide else None
+            split = partial(_next_level, wide_rows=wide_rows, measure=measure, size_bound=largest.size_bound)
+            rows_before, rows = rows, _rows_of_split(records, branches)
+            if depth == 1 and measure is Measure.LARGEST_GROUP and rows > WAVE_GROWTH * rows_before:
+                early, rows = f"pmod(xxhash64(p.group), {EARLY_ONE_IN}) = 0", rows / EARLY_ONE_IN
+                descend(partial(split, records, branches, rows, wave=early), rows, 2, "-early")
+                known, split = union_stored(shapes), partial(split, wave=f"NOT {early}")
+                branches = step("branches-1-late", partial(_open_branches, own_shapes, known))
+                records = step("records-1-late", partial(_promising_records, records, branches, known, split))
+                spent.append(records)
+                rows, wave = _rows_of_split(records, branches), "-late"
+            build_level = partial(split, records, branches, rows)
         release(*spent)
-        spent = [stored, records]
-        if sized and depth == 1:
-            subjects = spent.pop()
-
-        shapes.append(step(f"shapes-{depth}", partial(_member_shapes, records, measure)))
-        if depth == max_size:
-            break
-        branches = step(f"branches-{depth}", partial(_open_branches, shapes[-1], union_stored(shapes)))
-        largest = branches.select("size_bound").orderBy(F.desc("size_bound")).first()
-        if largest is None:
-            break
-        wide_rows = level.where("wide") if has_wide else None
-        build_level = partial(_next_level, records, branches, wide_rows, measure, largest.size_bound)
-    release(*spent)
+        return subjects
+
+    subjects = descend(build_level, shared.count(), 1)
     non_keys = step("non-keys", partial(_maximal_non_keys, union_stored(shapes), numbers, by, max_size))
     return _with_largest_group(non_keys, numbers, subjects, first_level, has_wide) if sized else non_keys
 
@@ -264,20 +299,53 @@ def _open_branches(shapes: DataFrame, all_shapes: DataFrame) -> DataFrame:
     return join_supersets(branches, proven, "left_anti").select("agreed", "tail", "first", "later", "size_bound")
 
 
+def _rows_of_split(records: DataFrame, branches: DataFrame) -> float:
+    """About how many rows the ``branches`` make of the ``records``, or 0 if those are few."""
+    if has_at_most(records, FEW_RECORDS):
+        return 0
+    members = records.join(broadcast_if_small(branches), ["agreed", "tail"])
+    return members.selectExpr("sum(pow(size(parts.property) / size(tail), 2) * size(later))").first()[0] or 0
+
+
+@stores_result
+def _promising_records(
+    records: DataFrame, branches: DataFrame, shapes: DataFrame, split: Callable[..., DataFrame]
+) -> DataFrame:
+    """The records of the subjects that may still show a new non-key.
+
+    Take the largest proven set around the head of a branch. Whatever is new there has a property outside
+    that set, so its members are among those that collide when the groups are split by just these properties.
+    """
+    branches = branches.withColumn("properties", set_add("agreed", "first"))
+    proven = shapes.where("proven").select(set_union("agreed", "tail").alias("superset"))
+    around = (
+        join_supersets(branches.select("properties").distinct(), proven)
+        .groupBy("properties")
+        .agg(F.expr("max(struct(size(superset), superset)).superset AS around"))
+    )
+    outside = F.coalesce(F.array_except("later", "around"), "later")
+    branches = materialize(branches.join(around, "properties", "left").withColumn("later", outside))
+    colliding = split(records, branches, _rows_of_split(records, branches)).select("subject").distinct()
+    return records.join(lookup_table(colliding), "subject", "left_semi")
+
+
 def _next_level(
     records: DataFrame,
     branches: DataFrame,
+    rows: float,
+    *,
     wide_rows: DataFrame | None,
     measure: Measure,
     size_bound: int,
+    wave: str = "true",
 ) -> DataFrame:
-    """Split the groups of each open branch's first property by the values of its later ones."""
+    """Split the groups of each open branch's first property, if in this ``wave``, by the values of its later ones."""
     members = records.join(broadcast_if_small(branches), ["agreed", "tail"])
     members = members.withColumn("head", set_add("agreed", "first"))
     split_group = ["parent", "head", "n", "split", "split_size"]
     parts = (
         members.where("NOT wide")
-        .withColumn("splits", F.expr("filter(parts, p -> p.property = first)"))
+        .withColumn("splits", F.expr(f"filter(parts, p -> p.property = first AND {wave})"))
         .withColumn("values", F.expr("filter(parts, p -> array_contains(later, p.property))"))
         .selectExpr("*", "inline(arrays_zip(splits.group, splits.group_size)) AS (split, split_size)")
         .selectExpr("*", "inline(arrays_zip(values.property, values.group)) AS (property, value)")
@@ -286,7 +354,7 @@ def _next_level(
     if wide_rows is not None:
         parts = materialize(parts)
         parts = parts.unionByName(_hub_parts(parts, members.where("wide"), wide_rows))
-    return _regrouped(parts, measure.smallest_group(F.col("n")), size_bound).selectExpr(
+    return _regrouped(parts, measure.smallest_group(F.col("n")), size_bound, rows).selectExpr(
         "split AS parent",
         "head",
         "property",
@@ -299,12 +367,13 @@ def _next_level(
     )
 
 
-def _regrouped(parts: DataFrame, min_size: int | Column, size_bound: int) -> DataFrame:
+def _regrouped(parts: DataFrame, min_size: int | Column, size_bound: int, rows: float) -> DataFrame:
     """Form the groups of a level. Only the parts of a split too large for one task take the salted way."""
     keys, limit = ["split", "value", "n"], grouping.TASK_GROUP_ROWS
     if size_bound <= limit:
-        return with_groups(parts, keys, min_size, size_bound=size_bound)
-    small = with_groups(parts.where(F.col("split_size") <= limit), keys, min_size, size_bound=limit)
+        return with_groups(partitioned(parts, rows, *keys), keys, min_size, size_bound=size_bound)
+    small = partitioned(parts.where(F.col("split_size") <= limit), rows, *keys)
+    small = with_groups(small, keys, min_size, size_bound=limit)
     large = with_groups(parts.where(F.col("split_size") > limit), keys, min_size)
     return small.unionByName(large.withColumn("group", -2 - F.col("group")))
 
