@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import fingerprint
-from keyloom.scratch import lookup_table, materialize
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize
 
 # One salt for each bit of a long, so that a group can record the salts of its members in a word.
 SALTS = 64
@@ -21,6 +21,8 @@ RECORD_ROWS = 1024
 LISTED_VALUES = 16
 # A shuffle whose size is known gives each task about this many rows.
 TASK_ROWS = 500_000
+# One row in so many is counted to tell which groups are hot.
+SAMPLE_ONE_IN = 250
 
 
 def partitioned(rows: DataFrame, work: float, *keys: str) -> DataFrame:
@@ -73,7 +75,7 @@ def with_groups(
     job. Otherwise groups are counted map-side and joined back under a salt taken from ``member``.
     """
     if size_bound is not None and size_bound <= TASK_GROUP_ROWS:
-        return _with_small_groups(rows, keys, min_size)
+        return _with_small_groups(rows, keys, min_size, keys[0])
     # The hash only leads the sort keys, because IRIs with a common prefix are slow to compare.
     salted = rows.withColumns({"key_hash": F.xxhash64(*keys), "salt": salt_of(member)})
     keys = ["key_hash", *keys]
@@ -91,8 +93,44 @@ def with_groups(
     return salted.join(slices.hint("merge"), [*keys, "salt"]).select(*rows.columns, "group_size", "group")
 
 
-def _with_small_groups(rows: DataFrame, keys: Sequence[str], min_size: int | Column) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(keys[0])
+def distinct_with_groups(rows: DataFrame, keys: Sequence[str], min_size: int = 1) -> DataFrame:
+    """``with_groups`` of the distinct ``rows``, which are shuffled only once but must be cheap to read again.
+
+    Besides its ``keys``, a row has just a ``subject``, and none of them is null. A sample tells which groups are
+    hot. It only chooses their way: a hot group is counted over all tasks, any other in one, and both exactly.
+    """
+    columns, key_hash = [*rows.columns, "group_size"], F.xxhash64(*keys)
+    rows, keys = rows.withColumn("key_hash", key_hash), ["key_hash", *keys]
+    sample = rows.sample(1 / SAMPLE_ONE_IN, seed=0)
+    estimates = materialize(sample.groupBy("key_hash").agg((F.count("*") * SAMPLE_ONE_IN).alias("size")))
+    is_hot = F.col("size") > TASK_GROUP_ROWS / 2
+    totals = dict(estimates.groupBy(is_hot).sum("size").collect())
+    # Hot groups are few however large the table is, since each has many of its rows.
+    hot = F.broadcast(estimates.where(is_hot))
+
+    cold = rows.join(hot, "key_hash", "left_anti") if True in totals else rows
+    # The hash speeds up the sort but does not compress, so it is computed again after the shuffle.
+    cold = (
+        partitioned(cold.drop("key_hash"), totals.get(False, 0), *keys[1:])
+        .withColumn("key_hash", key_hash)
+        .withColumn("previous", F.lag("subject").over(Window.partitionBy(*keys).orderBy("subject")))
+        .where("NOT subject <=> previous")
+    )
+    cold = _with_small_groups(cold, keys, min_size, "subject").select(*columns, F.expr("2 * group + 2 AS group"))
+    if True not in totals:
+        return cold
+    members = materialize(rows.join(hot, "key_hash", "left_semi").distinct())
+    groups = materialize(
+        members.groupBy(*keys)
+        .agg(F.count("*").alias("group_size"))
+        .where(F.col("group_size") >= min_size)
+        .withColumn("group", 2 * F.monotonically_increasing_id() + 1)
+    )
+    return cold.unionByName(members.join(broadcast_if_small(groups), keys).drop("key_hash"))
+
+
+def _with_small_groups(rows: DataFrame, keys: Sequence[str], min_size: int | Column, order: str) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(order)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = rows.withColumns(
         {"group_size": F.count("*").over(whole_group), "place": F.row_number().over(in_order)}

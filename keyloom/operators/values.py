@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.terms import short_term
 from keyloom.operators.containment import classify_sets
-from keyloom.operators.grouping import with_groups
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize
+from keyloom.operators.grouping import distinct_with_groups, with_groups
+from keyloom.scratch import broadcast_if_small, lookup_table, materialize, stores_result
 
 TRIPLE = ("subject", "predicate", "object")
 VALUE = ("predicate", "object")
@@ -54,14 +54,16 @@ def shared_value_groups(triples: DataFrame, min_size: int = 2, by: Sequence[str]
     return with_groups(distinct_triples(triples, by), [*by, *VALUE], min_size)
 
 
+@stores_result
 def collision_graph(triples: DataFrame, min_size: int = 2, by: Sequence[str] = ()) -> DataFrame:
     """``shared_value_groups`` for work that only compares values: each ``object`` becomes a number.
 
     The result is a much smaller graph with the same collisions. Long literals go through the
-    shuffles as digests.
+    shuffle as digests. ``triples`` are read up to three times, so store them if they are costly to compute.
     """
     shortened = triples.withColumn("object", short_term(F.col("object").cast("string")))
-    return shared_value_groups(shortened, min_size, by).withColumn("object", F.col("group"))
+    shared = distinct_with_groups(stated_triples(shortened, by), [*by, *VALUE], min_size)
+    return shared.withColumn("object", F.col("group"))
 
 
 def single_property_keys(triples: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ CHANGED_GRAPH_SQL = sql.query(sql.CHANGED, "SELECT * FROM changed")
 def refresh_key_report(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored report after the graph changed, and show what was kept, gained and lost."""
     before = main_graph(spark, folder)
-    after = apply_states(before, materialize(triple_states(read_table(spark, folder, "triple_changes"))))
+    states = materialize(triple_states(read_table(spark, folder, "triple_changes")))
+    after = materialize(apply_states(before, states))
     graphs = before.withColumn("changed", F.lit(False)).union(after.withColumn("changed", F.lit(True)))
     both = materialize(discover(graphs, 2, by=["changed"]).report())
     output = new_folder(spark, "key-report")

@@ -79,7 +79,7 @@ CONDITIONAL_KEYS_SQL = sql.query(
 def normalized_value_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Discover keys after evening out literals, so that case and spacing cannot fake uniqueness."""
     graph = scopes.normalize_literals(main_graph(spark, folder))
-    return flat(discover(graph, 2).report(), *REPORT_COLUMNS)
+    return flat(discover(materialize(graph), 2).report(), *REPORT_COLUMNS)
 
 
 NORMALIZED_VALUE_KEYS_SQL = sql.query(

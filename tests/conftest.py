@@ -1,7 +1,8 @@
 """Fixtures for all tests."""
 
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyloom import local_session
+from keyloom import local_session, scratch
 from keyloom.operators import choices, components, grouping
 from tests.helpers import TRIPLES, open_tables
 
@@ -75,3 +76,29 @@ def written_rows(monkeypatch):
             yield counts
 
     return record
+
+
+@pytest.fixture
+def shuffled_bytes(spark, monkeypatch):
+    """Measure the shuffle files behind the scratch tables of a function, with only tiny tables broadcast."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disks.localDirs()]
+
+    def measure(run):
+        @contextmanager
+        def noting_files(_):
+            yield
+            for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+
+        sizes, earlier = {}, {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+        with monkeypatch.context() as patch:
+            patch.setattr(scratch, "_discarding_shuffles", noting_files)
+            run()
+        return sum(size for file, size in sizes.items() if file not in earlier)
+
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 8 << 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    yield measure
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
