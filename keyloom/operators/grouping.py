@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import fingerprint
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize
+from keyloom.scratch import broadcast_if_small, is_small, lookup_table, materialize
 
 # One salt for each bit of a long, so that a group can record the salts of its members in a word.
 SALTS = 64
@@ -23,6 +23,8 @@ LISTED_VALUES = 16
 TASK_ROWS = 500_000
 # One row in so many is counted to tell which groups are hot.
 SAMPLE_ONE_IN = 250
+# A filter of keys has at most 2 to the power of this many words, of 64 bits each.
+FILTER_SCALE = 20
 
 
 def partitioned(rows: DataFrame, work: float, *keys: str) -> DataFrame:
@@ -45,6 +47,22 @@ def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], member:
     return salted.join(for_each_salt, [*keys, "salt"]).drop("salt")
 
 
+def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join, drop most of the stored ``rows`` whose ``keys`` are not in the stored ``wanted``.
+
+    Each wanted key sets one bit of a filter of bounded size, which is broadcast. So ``rows`` are not shuffled
+    and no match is lost. The keys must have the same types on both sides.
+    """
+    if is_small(rows):
+        return rows
+    key_hash, words = F.xxhash64(*keys), 1 << min((wanted.count() // 4).bit_length(), FILTER_SCALE)
+    word = F.shiftright(key_hash, 6).bitwiseAND(words - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
+    marks = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    is_marked = (word == F.col("filter_word")) & (bit.bitwiseAND(F.col("filter_bits")) != 0)
+    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def one_group_per_member_set(rows: DataFrame, by: Sequence[str], group: str) -> DataFrame:
     """The smallest ``group``, with its ``size``, for each distinct set of two or more ``subject`` rows."""
     return (

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.grouping import likely_matches
 from keyloom.operators.values import TRIPLE, TRIPLE_SCHEMA, VALUE, distinct_triples
-from keyloom.scratch import lookup_table, materialize
+from keyloom.scratch import is_small, lookup_table, materialize
 from keyloom.sources.store import BatchOutput, StoredTable
 
 # The partition of a predicate. An IRI may be empty or too long to name a folder itself.
@@ -46,13 +47,7 @@ class ChangingGraph:
 
     def facts(self, matching: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """Each triple that was ever there and agrees with a row of ``matching``, with ``at_start`` and ``present``."""
-        start = self._start.triples.selectExpr(*TRIPLE, "true AS at_start", "1 AS step", "predicate_crc")
-        steps = self.steps.read(before).selectExpr(*TRIPLE, "false", "step", PARTITION)
-        return (
-            _matching(start.union(steps), matching)
-            .groupBy(*TRIPLE)
-            .agg(F.bool_or("at_start").alias("at_start"), (F.sum("step") > 0).alias("present"))
-        )
+        return _summed(_matching(self._history(before), matching))
 
     def sizes(self, matching: DataFrame | None = None) -> DataFrame:
         """The ``size_before`` and ``size_after`` of each value ever held that agrees with a row of ``matching``."""
@@ -84,8 +79,14 @@ class ChangingGraph:
 
     def facts_of_holders(self, anchors: DataFrame, values: DataFrame) -> DataFrame:
         """What the holders of the values ``anchors`` hold, or have held, of ``values``."""
-        subjects = lookup_table(self.facts(anchors.select(*VALUE)).select("subject").distinct())
-        return self.facts(values).join(subjects, "subject", "left_semi")
+        history = self._history()
+        subjects = _matching(history, anchors.select(*VALUE)).select("subject")
+        return _summed(_matching(history, values, subjects))
+
+    def _history(self, before: int | None = None) -> DataFrame:
+        """The triples of the start and all steps since."""
+        start = self._start.triples.selectExpr(*TRIPLE, "true AS at_start", "1 AS step", "predicate_crc")
+        return start.union(self.steps.read(before).selectExpr(*TRIPLE, "false", "step", PARTITION))
 
     @cached_property
     def _start(self) -> _Start:
@@ -99,12 +100,25 @@ class ChangingGraph:
         return table.read() if table.exists() else table.replace(rows.selectExpr("*", PARTITION), ["predicate_crc"])
 
 
-def _matching(rows: DataFrame, wanted: DataFrame | None) -> DataFrame:
-    """Keep the ``wanted`` rows. Where those name their predicates, Spark prunes the other partitions by the join."""
-    if wanted is None:
-        return rows
-    wanted = lookup_table(wanted.distinct())
-    if "predicate" in wanted.columns:
-        # Spark prunes by a join only if the other side has a filter, though this one holds for any checksum.
-        wanted = wanted.selectExpr("*", PARTITION).where("predicate_crc >= 0")
-    return rows.join(wanted, wanted.columns, "left_semi")
+def _summed(history: DataFrame) -> DataFrame:
+    return history.groupBy(*TRIPLE).agg(F.bool_or("at_start").alias("at_start"), (F.sum("step") > 0).alias("present"))
+
+
+def _matching(rows: DataFrame, *conditions: DataFrame | None) -> DataFrame:
+    """Keep the rows that agree with a row of each condition. Hardly any others are shuffled.
+
+    Where a small condition names its predicates, Spark prunes the other partitions by the join.
+    """
+    large = []
+    for wanted in (materialize(condition.distinct()) for condition in conditions if condition is not None):
+        if not is_small(wanted):
+            large.append(wanted)
+            rows = likely_matches(rows, wanted, wanted.columns)
+            continue
+        if "predicate" in wanted.columns:
+            # Spark prunes by a join only if the other side has a filter, though this one holds for any checksum.
+            wanted = wanted.selectExpr("*", PARTITION).where("predicate_crc >= 0")
+        rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    for wanted in large:
+        rows = rows.join(wanted.hint("merge"), wanted.columns, "left_semi")
+    return rows

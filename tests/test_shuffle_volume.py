@@ -5,8 +5,9 @@ import pytest
 from keyloom.operators import grouping
 from keyloom.operators.values import collision_graph
 from keyloom.scratch import materialize
+from keyloom.streaming.graph import ChangingGraph
 from tests import brute_force
-from tests.helpers import bag, random_graph
+from tests.helpers import bag, random_graph, rows
 
 PEOPLE = 20_000
 
@@ -44,3 +45,13 @@ def test_hot_and_other_values_are_counted_exactly(frame, monkeypatch):
         for members in brute_force.groups(graph, [p]).values()
         if len(members) >= 3
     )
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_graph(people, shuffles, tmp_path):
+    graph, named = ChangingGraph(people, str(tmp_path)), people.where("pmod(hash(subject), 20) = 0")
+    assert graph.facts().count() == 6 * PEOPLE
+    found = []
+    assert shuffles(lambda: found.append(materialize(graph.facts(named)))) < 0.5
+    anchors, values = named.where("predicate LIKE '%code'"), named.drop("subject")
+    assert shuffles(lambda: found.append(materialize(graph.facts_of_holders(anchors, values)))) < 0.5
+    assert [rows(facts, *named.columns) for facts in found] == [rows(named)] * 2
