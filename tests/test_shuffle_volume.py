@@ -3,6 +3,7 @@
 import pytest
 
 from keyloom.operators import grouping
+from keyloom.operators.identifiers import subject_identifiers
 from keyloom.operators.values import collision_graph
 from keyloom.scratch import materialize
 from keyloom.streaming.graph import ChangingGraph
@@ -55,3 +56,7 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_graph(people, shuff
     anchors, values = named.where("predicate LIKE '%code'"), named.drop("subject")
     assert shuffles(lambda: found.append(materialize(graph.facts_of_holders(anchors, values)))) < 0.5
     assert [rows(facts, *named.columns) for facts in found] == [rows(named)] * 2
+
+
+def test_a_pass_of_the_identifier_search_shuffles_only_the_facts_that_it_asks_about(people, shuffles):
+    assert shuffles(lambda: subject_identifiers(people)) < 50
