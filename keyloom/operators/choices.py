@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators import grouping
-from keyloom.operators.grouping import split_groups, wide_subjects, with_groups
+from keyloom.operators.grouping import likely_matches, split_groups, wide_subjects, with_groups
 from keyloom.operators.support import applicable_sets, subject_signatures
 from keyloom.operators.values import TRIPLE, VALUE, collision_index, select_properties, shared_value_groups
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize, stores_result
@@ -187,6 +187,9 @@ def _add_wide_subjects(
     if not among_wide.isEmpty():
         holdings = materialize(collision_index(among_wide)) if in_full is None else among_wide
         offered = rows.unionByName(_narrowed_down(holdings, lookup_table(sets.join(limits, "properties"))))
+    # A wide holder has every object of a choice, so the first and the last rule most choices out.
+    for place in (1, -1):
+        offered = likely_matches(offered.withColumn("object", F.element_at("objects", place)), wide_facts, ["object"])
     return rows.unionByName(_looked_up(offered.select(*CHOICE).distinct(), wide_facts, sets))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.choices import CHOICE, value_choices
 from keyloom.operators.declared import usable_declarations
+from keyloom.operators.grouping import likely_matches
 from keyloom.operators.values import VALUE, select_properties, stated_triples
-from keyloom.scratch import lookup_table, materialize
+from keyloom.scratch import is_small, lookup_table, materialize
 from keyloom.streaming.changes import TripleStates
 from keyloom.streaming.graph import ChangingGraph
 from keyloom.streaming.job import StreamJob, latest
@@ -74,9 +75,9 @@ class KeyViolations(TripleStates):
         mark = F.concat("predicate", F.lit(FETCHED))
         fetched = facts.join(anchors, list(VALUE), "left_semi").withColumn("predicate", mark)
         moments = "explode(filter(array(false, true), now -> if(now, present, at_start))) AS now"
-        snapshots = facts.unionByName(fetched).selectExpr("*", moments)
         marked = F.transform("properties", lambda name: F.when(name == F.col("predicate"), mark).otherwise(name))
         sets = materialize(anchors.select("key_id", marked.alias("properties"), "max_group").distinct())
+        snapshots = _facts_for_sets(facts, fetched, sets).selectExpr("*", moments)
         choices = value_choices(
             snapshots.selectExpr("struct(now, subject AS name) AS subject", *VALUE), sets, in_full=F.col("subject.now")
         )
@@ -107,6 +108,21 @@ class KeyViolations(TripleStates):
         return latest(self.violations.read(), VIOLATION).where("size_after IS NOT NULL").drop("first")
 
 
+def _facts_for_sets(facts: DataFrame, fetched: DataFrame, sets: DataFrame) -> DataFrame:
+    """The stored ``facts`` and the ``fetched`` ones, less most of those that are in no choice of any of ``sets``.
+
+    A subject has a choice for a set only if it holds both the set's fetched predicate and one of the others.
+    """
+    if is_small(facts):
+        return facts.unionByName(fetched)
+    fetched, held = materialize(fetched), ["subject", "predicate"]
+    begun = fetched.join(lookup_table(sets.withColumn("predicate", F.explode("properties"))), "predicate").selectExpr(
+        "subject", "properties", "get(array_remove(properties, predicate), 0) AS predicate"
+    )
+    needed = likely_matches(begun, facts, held).select("subject", F.explode("properties").alias("predicate"))
+    return likely_matches(facts.unionByName(fetched), materialize(needed), held)
+
+
 class DailyCollisions(StreamJob):
     """Counts, per UTC day and predicate, how the values added that day collide with each other.
 

@@ -1,5 +1,7 @@
 """How much the operators shuffle, in multiples of one shuffle of their graph."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from keyloom.operators import grouping
@@ -7,8 +9,9 @@ from keyloom.operators.identifiers import subject_identifiers
 from keyloom.operators.values import collision_graph
 from keyloom.scratch import materialize
 from keyloom.streaming.graph import ChangingGraph
+from keyloom.streaming.monitors import KeyViolations
 from tests import brute_force
-from tests.helpers import bag, random_graph, rows
+from tests.helpers import CHANGES, DECLARED, bag, random_graph, rows
 
 PEOPLE = 20_000
 
@@ -60,3 +63,18 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_graph(people, shuff
 
 def test_a_pass_of_the_identifier_search_shuffles_only_the_facts_that_it_asks_about(people, shuffles):
     assert shuffles(lambda: subject_identifiers(people)) < 50
+
+
+def test_holders_that_lack_the_rest_of_a_key_are_not_gathered(people, frame, shuffles, tmp_path):
+    keys = [["born", "town"], ["colour", "type"]]
+    keys = [(number, [f"http://example.org/{name}" for name in names], 1, False) for number, names in enumerate(keys)]
+    job = KeyViolations(people, frame(keys, DECLARED), str(tmp_path))
+    graph, when = [tuple(row) for row in people.collect()], datetime(2024, 3, 1, tzinfo=UTC)
+    copies = [(f"copy of {subject}", *fact) for subject, *fact in graph if subject.endswith("00>")]
+    changes = frame([(number, when, "add", *triple) for number, triple in enumerate(copies)], CHANGES)
+    assert job.graph.facts().count() == 3 * PEOPLE
+    volume = shuffles(lambda: job.process(job.track(changes), 0))
+    before, after = (brute_force.groups(triples, keys[0][1]) for triples in (graph, graph + copies))
+    grown = [(0, choice, len(before[choice]), len(group)) for choice, group in after.items() if group != before[choice]]
+    assert rows(job.result()) == bag(grown)
+    assert volume < 0.55
