@@ -53,14 +53,22 @@ def likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     Each wanted key sets one bit of a filter of bounded size, which is broadcast. So ``rows`` are not shuffled
     and no match is lost. The keys must have the same types on both sides.
     """
-    if is_small(rows):
-        return rows
+    return rows if is_small(rows) else _filtered(rows, wanted, keys, "left_semi")
+
+
+def without_matches(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti-join of stored tables that shuffles only the ``likely_matches``."""
+    doubtful = likely_matches(rows, unwanted, keys).join(broadcast_if_small(unwanted), list(keys), "left_anti")
+    return doubtful if is_small(rows) else doubtful.unionByName(_filtered(rows, unwanted, keys, "left_anti"))
+
+
+def _filtered(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash, words = F.xxhash64(*keys), 1 << min((wanted.count() // 4).bit_length(), FILTER_SCALE)
     word = F.shiftright(key_hash, 6).bitwiseAND(words - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
     marks = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
     is_marked = (word == F.col("filter_word")) & (bit.bitwiseAND(F.col("filter_bits")) != 0)
-    return rows.join(F.broadcast(marks), is_marked, "left_semi")
+    return rows.join(F.broadcast(marks), is_marked, how)
 
 
 def one_group_per_member_set(rows: DataFrame, by: Sequence[str], group: str) -> DataFrame:

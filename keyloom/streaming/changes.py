@@ -86,7 +86,7 @@ class LiveKeyReport(TripleStates):
         if published and not self._may_change_report(flips):
             report = self.result()
         else:
-            report = discover(materialize(self.graph.facts().where("present").select(*TRIPLE)), self.n).report()
+            report = discover(materialize(self.graph.current()), self.n).report()
         write_key_report(report, self.reports.folder, self.n, text=False, version=batch_id)
 
     def _may_change_report(self, flips: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.grouping import likely_matches
+from keyloom.operators.grouping import likely_matches, without_matches
 from keyloom.operators.values import TRIPLE, TRIPLE_SCHEMA, VALUE, distinct_triples
 from keyloom.scratch import is_small, lookup_table, materialize
 from keyloom.sources.store import BatchOutput, StoredTable
@@ -49,6 +49,12 @@ class ChangingGraph:
         """Each triple that was ever there and agrees with a row of ``matching``, with ``at_start`` and ``present``."""
         return _summed(_matching(self._history(before), matching))
 
+    def current(self) -> DataFrame:
+        """The triples that are there now. Hardly any that no batch has touched are shuffled."""
+        net = materialize(self.steps.read().groupBy(*TRIPLE).agg(F.sum("step").alias("step")))
+        kept = without_matches(self._start.triples.select(*TRIPLE), net.where("step < 0"), TRIPLE)
+        return kept.unionByName(net.where("step > 0").drop("step"))
+
     def sizes(self, matching: DataFrame | None = None) -> DataFrame:
         """The ``size_before`` and ``size_after`` of each value ever held that agrees with a row of ``matching``."""
         start = self._start.sizes.selectExpr(*VALUE, "size", "size AS step", "predicate_crc")

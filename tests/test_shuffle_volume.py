@@ -78,3 +78,11 @@ def test_holders_that_lack_the_rest_of_a_key_are_not_gathered(people, frame, shu
     grown = [(0, choice, len(before[choice]), len(group)) for choice, group in after.items() if group != before[choice]]
     assert rows(job.result()) == bag(grown)
     assert volume < 0.55
+
+
+def test_the_current_graph_is_put_together_without_shuffling_untouched_triples(people, shuffles, tmp_path):
+    graph, gone = ChangingGraph(people, str(tmp_path)), people.where("pmod(hash(subject), 50) = 0")
+    come = gone.selectExpr("concat('new ', subject) AS subject", "predicate", "object")
+    graph.apply(gone.selectExpr("*", "false AS present").union(come.selectExpr("*", "true")), 0)
+    assert shuffles(lambda: materialize(graph.current())) < 0.3
+    assert rows(graph.current()) == rows(people) - rows(gone) + rows(come)
