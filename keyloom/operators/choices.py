@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from keyloom.operators import grouping
 from keyloom.operators.grouping import likely_matches, split_groups, wide_subjects, with_groups
 from keyloom.operators.support import applicable_sets, subject_signatures
-from keyloom.operators.values import TRIPLE, VALUE, collision_index, select_properties, shared_value_groups
+from keyloom.operators.values import (
+    TRIPLE,
+    VALUE,
+    collision_index,
+    select_properties,
+    shared_value_groups,
+    stated_triples,
+)
 from keyloom.scratch import broadcast_if_small, lookup_table, materialize, stores_result
 
 # A subject whose values allow more choices than this is wide.
@@ -104,22 +111,36 @@ def number_sets(sets: DataFrame) -> DataFrame:
     return lookup_table(distinct.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def value_choices(triples: DataFrame, sets: DataFrame, *, in_full: Column | None = None) -> Choices:
+def value_choices(
+    triples: DataFrame, sets: DataFrame, *, in_full: Column | None = None, gathered: DataFrame | None = None
+) -> Choices:
     """List the choices that the subjects of ``triples`` hold for each of ``sets``.
 
     Wide subjects can have countless choices in common. By default just enough of them are listed to
     show who collides with whom. ``in_full`` is a condition on ``subject``; among the subjects that
     meet it, every common choice is listed. If ``sets`` has a ``max_group``, that goes only for
-    choices with more holders than this.
+    choices with more holders than this. ``gathered`` adds further subjects, as records of ``gather_narrow``.
     """
     allowed = F.col("max_group") if in_full is not None and "max_group" in sets.columns else F.lit(1)
     limits = sets.groupBy("properties").agg((F.min(allowed) + 1).alias("min_size"))
     sets = number_sets(sets)
     facts = select_properties(triples, sets)
+    narrow, wide = _narrow_and_wide(facts)
+    return _choices_of(narrow if gathered is None else narrow.unionByName(gathered), wide, facts, sets, limits, in_full)
+
+
+def gather_narrow(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare a graph for several calls of ``value_choices``: its narrow subjects' records, and all other triples."""
+    facts = stated_triples(triples)
+    narrow, wide = _narrow_and_wide(facts)
+    return narrow, materialize(facts.join(lookup_table(wide), "subject", "left_semi"))
+
+
+def _narrow_and_wide(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored records of the narrow subjects, and the names of the wide ones."""
     too_long = materialize(wide_subjects(facts))
     records = materialize(_by_predicate(_gathered(facts.join(broadcast_if_small(too_long), "subject", "left_anti"))))
-    wide = too_long.union(records.where("wide").select("subject"))
-    return _choices_of(records.where("NOT wide"), wide, facts, sets, limits, in_full)
+    return records.where("NOT wide"), too_long.union(records.where("wide").select("subject"))
 
 
 def gathered_choices(records: DataFrame, triples: DataFrame, sets: DataFrame) -> Choices:

@@ -6,6 +6,9 @@ the dependent all share one object of it, and somewhere two of them do.
 Sets are not tried level by level. A group that disagrees on a dependent refutes, at once, every
 subset of all the properties that it agrees on. The smallest sets not yet refuted are derived as keys
 are from non-keys, and are tested together. That repeats until no untested set comes up.
+
+Most sets are refuted by almost any of their groups. So where there are many, a part of them goes
+first, and all are then compared only on the dependents that this trial has left standing.
 """
 
 from __future__ import annotations
@@ -14,13 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_union, sorted_set
-from keyloom.operators.choices import value_choices
+from keyloom.operators.choices import CHOICE, gather_narrow, number_sets, value_choices
 from keyloom.operators.derivation import derive_keys
 from keyloom.operators.families import drop_contained
-from keyloom.operators.grouping import salted_join
+from keyloom.operators.grouping import distinct_with_groups, likely_matches, salted_join
 from keyloom.operators.support import subject_signatures
 from keyloom.operators.values import collision_graph, stated_triples
-from keyloom.scratch import has_at_most, lookup_table, materialize, stores_result, union_stored
+from keyloom.scratch import has_at_most, lookup_table, materialize, release, stores_result, union_stored
+
+# Groups with more members than this in all get a trial first, on one member in TRIAL_ONE_IN.
+TRIAL_MEMBERS = 200_000
+TRIAL_ONE_IN = 32
+MEMBER = ("set_id", "group", "group_size", "subject")
 
 
 @stores_result
@@ -46,11 +54,15 @@ def property_dependencies(triples: DataFrame) -> DataFrame:
     )
     candidates = untested = universe.select("dependent", F.array("predicate").alias("properties"))
     tested, verdicts = [], []
+    records, ungathered = gather_narrow(shared)
     while True:
         tested.append(materialize(untested.select("properties").distinct()))
         if verdicts and has_at_most(tested[-1], 0):
             break
-        verdicts.append(_verdicts(tested[-1], shared, widths))
+        sets = number_sets(tested[-1])
+        members = _members(sets, records, ungathered) if verdicts else _members_of_values(sets, shared)
+        verdicts.append(_verdicts(sets, members, shared, widths))
+        release(members)
         refuted = union_stored(verdicts).where("refuted IS NOT NULL").selectExpr("dependent", "refuted AS properties")
         refuted = drop_contained(refuted.distinct(), ["dependent"])
         candidates = materialize(derive_keys(refuted, universe, by=["dependent"]))
@@ -59,16 +71,66 @@ def property_dependencies(triples: DataFrame) -> DataFrame:
     return candidates.join(confirmed, ["properties", "dependent"]).select("properties", "dependent", "evidence")
 
 
+def _members_of_values(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """``_members`` for sets of one property, whose groups are those of the ``shared`` values."""
+    return materialize(shared.join(sets, F.expr("properties[0] = predicate")).select(*MEMBER))
+
+
 @stores_result
-def _verdicts(sets: DataFrame, shared: DataFrame, widths: DataFrame) -> DataFrame:
+def _members(sets: DataFrame, records: DataFrame, ungathered: DataFrame) -> DataFrame:
+    """The members of the collision groups of ``sets``."""
+    choices = materialize(value_choices(ungathered, sets, gathered=records).rows)
+    return distinct_with_groups(choices, CHOICE, 2).select(*MEMBER)
+
+
+@stores_result
+def _verdicts(sets: DataFrame, members: DataFrame, shared: DataFrame, widths: DataFrame) -> DataFrame:
     """Test ``sets`` against every ``dependent``: rows of a ``refuted`` set, or of ``properties`` with ``evidence``."""
-    choices = value_choices(shared, sets)
-    members = materialize(choices.members().select("set_id", "group", "group_size", "subject"))
-    holders = members.join(choices.sets, "set_id").join(widths, "subject")
-    holders = holders.where("NOT array_contains(properties, predicate)").drop("properties")
-    cells = materialize(_with_agreement(holders, members, shared))
+    holders = _holders(members, sets, widths)
+
+    def refuted_by(some: DataFrame) -> DataFrame:
+        return _refuted(_with_agreement(materialize(_holders(some, sets, widths)), shared), sets)
+
+    if has_at_most(members, TRIAL_MEMBERS):
+        holders = materialize(holders)
+        cells = _with_agreement(holders, shared)
+        refuted = _refuted(cells, sets)
+    else:
+        refuted = materialize(refuted_by(_trial(members)))
+        settled = lookup_table(refuted.selectExpr("set_id", "dependent AS predicate").distinct())
+        holders = materialize(holders.join(settled, settled.columns, "left_anti"))
+        cells = _with_agreement(holders, shared)
+        # A group refutes the most if it is compared on all properties.
+        disputed = lookup_table(cells.where("NOT agrees").select("group").distinct())
+        if not has_at_most(disputed, 0):
+            refuted = refuted.unionByName(refuted_by(materialize(members.join(disputed, "group", "left_semi"))))
+
+    valid = cells.groupBy("set_id", "predicate").agg(F.bool_and("agrees").alias("valid")).where("valid")
+    evidence = (
+        holders.join(lookup_table(valid), ["set_id", "predicate"], "left_semi")
+        .join(cells, ["group", "predicate"], "left_semi")
+        .groupBy("set_id", F.col("predicate").alias("dependent"))
+        .agg(F.count_distinct("subject").alias("evidence"))
+    )
+    return sets.join(evidence, "set_id").unionByName(refuted, allowMissingColumns=True).drop("set_id")
+
+
+def _holders(members: DataFrame, sets: DataFrame, widths: DataFrame) -> DataFrame:
+    """Each of the stored ``members`` with every ``predicate`` that it has outside its set."""
+    holders = members.join(sets, "set_id").join(likely_matches(widths, members, ["subject"]), "subject")
+    return holders.where("NOT array_contains(properties, predicate)").drop("properties")
 
-    refuted = (
+
+def _trial(members: DataFrame) -> DataFrame:
+    """Store some of the small groups and a part of each large one. Where a part disagrees, so does the whole."""
+    drawn = F.when(F.col("group_size") > 2 * TRIAL_ONE_IN, F.xxhash64("subject")).otherwise(F.xxhash64("group"))
+    part = members.where(F.pmod(drawn, TRIAL_ONE_IN) == 0).drop("group_size")
+    return materialize(part.join(lookup_table(part.groupBy("group").agg(F.count("*").alias("group_size"))), "group"))
+
+
+def _refuted(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per ``set_id``, each ``dependent`` on which a group disagrees, with all that it agrees on as ``refuted``."""
+    return (
         cells.groupBy("set_id", "group")
         .agg(
             sorted_set(F.expr("if(agrees AND holders = group_size, predicate, NULL)")).alias("agreed"),
@@ -76,20 +138,13 @@ def _verdicts(sets: DataFrame, shared: DataFrame, widths: DataFrame) -> DataFram
         )
         .drop("group")
         .distinct()
-        .join(choices.sets, "set_id")
-        .select(set_union("properties", "agreed").alias("refuted"), F.explode("disagreed").alias("dependent"))
+        .join(sets, "set_id")
+        .select("set_id", set_union("properties", "agreed").alias("refuted"), F.explode("disagreed").alias("dependent"))
     )
-    valid = cells.groupBy("set_id", "predicate").agg(F.bool_and("agrees").alias("valid")).where("valid")
-    evidence = (
-        holders.join(lookup_table(valid), ["set_id", "predicate"], "left_semi")
-        .join(cells, ["group", "predicate"], "left_semi")
-        .groupBy("set_id", F.col("predicate").alias("dependent"))
-        .agg(F.count_distinct("subject").alias("evidence"))
-    )
-    return choices.named(evidence).unionByName(refuted, allowMissingColumns=True)
 
 
-def _with_agreement(holders: DataFrame, members: DataFrame, shared: DataFrame) -> DataFrame:
+@stores_result
+def _with_agreement(holders: DataFrame, shared: DataFrame) -> DataFrame:
     """Per group and ``predicate`` with several ``holders`` there, whether it ``agrees`` on one object.
 
     A common object is among those of the holder with the fewest, so only those are counted.
@@ -99,15 +154,16 @@ def _with_agreement(holders: DataFrame, members: DataFrame, shared: DataFrame) -
         .agg(F.count("*").alias("holders"), F.min_by("subject", "width").alias("subject"))
         .where("holders > 1")
     )
+    held = ["subject", "predicate"]
     offered = (
         cells.drop("set_id", "group_size")
-        .join(shared.drop("group"), ["subject", "predicate"])
+        .join(likely_matches(shared.drop("group"), cells, held), held)
         .where("group_size >= holders")
         .select("group", "predicate", "object", "holders")
     )
     common = (
-        salted_join(members.select("group", "subject"), offered, ["group"])
-        .join(shared.select("subject", "object"), ["subject", "object"], "left_semi")
+        salted_join(holders.select("group", *held), offered, ["group", "predicate"])
+        .join(likely_matches(shared, holders, held).select("subject", "object"), ["subject", "object"], "left_semi")
         .groupBy("group", "predicate", "object", "holders")
         .count()
         .where("count = holders")

@@ -2,6 +2,7 @@
 
 from itertools import product
 
+from keyloom.operators import dependencies
 from keyloom.operators.dependencies import property_dependencies
 from tests import brute_force
 from tests.helpers import bag, from_groups, random_duplicates, random_graph, rows
@@ -23,3 +24,11 @@ def test_dependencies_match_brute_force(frame, either_path):
 def test_a_graph_without_collisions_has_no_dependencies(frame):
     for graph in ([], from_groups(code="1 2", name="1 2")):
         assert property_dependencies(frame(graph)).isEmpty()
+
+
+def test_a_trial_hides_no_lone_exception(frame, monkeypatch):
+    monkeypatch.setattr(dependencies, "TRIAL_MEMBERS", 1000)
+    sizes = {"street": 2, "postcode": 10, "town": 200}
+    graph = [(f"s{number}", name, str(number // size)) for number in range(2000) for name, size in sizes.items()]
+    graph += [("stray", "street", "0"), ("stray", "postcode", "1"), ("stray", "town", "0")]
+    assert rows(property_dependencies(frame(graph))) == bag(brute_force.dependencies(graph))

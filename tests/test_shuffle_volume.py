@@ -4,7 +4,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from keyloom.operators import grouping
+from keyloom.operators import dependencies, grouping
+from keyloom.operators.dependencies import property_dependencies
 from keyloom.operators.identifiers import subject_identifiers
 from keyloom.operators.values import collision_graph
 from keyloom.scratch import materialize
@@ -86,3 +87,8 @@ def test_the_current_graph_is_put_together_without_shuffling_untouched_triples(p
     graph.apply(gone.selectExpr("*", "false AS present").union(come.selectExpr("*", "true")), 0)
     assert shuffles(lambda: materialize(graph.current())) < 0.3
     assert rows(graph.current()) == rows(people) - rows(gone) + rows(come)
+
+
+def test_not_every_group_is_compared_on_a_dependent_that_most_refute(people, shuffles, monkeypatch):
+    monkeypatch.setattr(dependencies, "TRIAL_MEMBERS", PEOPLE, raising=False)
+    assert shuffles(lambda: property_dependencies(people)) < 22
