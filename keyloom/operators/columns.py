@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators import grouping
 from keyloom.operators.discovery import Discovery, discover
-from keyloom.scratch import materialize
+from keyloom.scratch import materialize, union_stored
 from keyloom.sources.tables import (
     check_columns,
     literal_rows,
@@ -48,8 +50,8 @@ def score_column_sets(table: DataFrame, columns: Sequence[str], max_size: int |
     """Score every set of ``columns``, up to ``max_size``, as the key of a table without a row id.
 
     Every row is a subject, and rows with a null in a set's columns are left out of that set. One scan
-    serves all single columns and pairs. A larger set is scored only on the rows that still collide on
-    the most selective of its pairs.
+    serves all single columns, and one shuffle all pairs with the same leading column. A larger set is
+    scored only on the rows that still collide on the most selective of its pairs.
     """
     check_columns(table, columns)
     names = sorted(set(columns))
@@ -63,8 +65,9 @@ def score_column_sets(table: DataFrame, columns: Sequence[str], max_size: int |
     nulls = " + ".join(f"if({slot} IS NULL, {bit}L, 0L)" for slot, bit in slots.items())
     rows = table.select(*map(named_column, names)).toDF(*slots).withColumn("nulls", F.expr(nulls))
 
-    small = [mask for chosen, mask in masks.items() if len(chosen) <= 2]
-    collisions = materialize(_colliding_groups(_for_each_set(spread(rows), small), slots))
+    collisions = materialize(_colliding_groups(_for_each_set(spread(rows), list(slots.values())), slots))
+    if len(masks) > len(slots):
+        collisions = union_stored([collisions, *_colliding_pairs(rows, collisions, slots)])
     if larger := _rows_for_larger_sets(rows, collisions, masks):
         collisions = collisions.union(_colliding_groups(reduce(DataFrame.unionByName, larger), slots))
 
@@ -92,11 +95,35 @@ def _for_each_set(rows: DataFrame, masks: list[int]) -> DataFrame:
     return rows.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>"))).where("mask & nulls = 0")
 
 
-def _colliding_groups(rows: DataFrame, slots: Mapping[str, int]) -> DataFrame:
-    values = (F.expr(f"if(mask & {bit}L = 0, NULL, {slot}) AS {slot}") for slot, bit in slots.items())
+def _colliding_groups(rows: DataFrame, slots: Mapping[str, int], lead: str | None = None) -> DataFrame:
+    """The groups of several rows. A ``lead`` that all sets have is left as it is, so that a shuffle by it suffices."""
+    values = (
+        slot if slot == lead else F.expr(f"if(mask & {bit}L = 0, NULL, {slot}) AS {slot}")
+        for slot, bit in slots.items()
+    )
     return rows.groupBy("mask", *values).count().where("count > 1")
 
 
+def _colliding_pairs(rows: DataFrame, singles: DataFrame, slots: Mapping[str, int]) -> Iterator[DataFrame]:
+    """Store the colliding groups of all pairs of columns, given those of the ``singles``.
+
+    The column with the smaller largest group leads a pair. Rows are shuffled by it before they are repeated for its
+    pairs, into as many tasks as that takes. Only where both columns have a hot value are the repeats shuffled.
+    """
+    largest, total = Counter(dict(singles.groupBy("mask").max("count").collect())), rows.count()
+    lead, *later = sorted(slots, key=lambda slot: largest[slots[slot]])
+    while later:
+        stated, work = rows.where(F.col(lead).isNotNull()), total * len(later)
+        if largest[slots[lead]] <= grouping.TASK_ROWS:
+            stated = grouping.partitioned(stated, work, lead)
+        else:
+            stated = stated.repartition(ceil(work / grouping.TASK_ROWS))
+        unused = {slot: F.lit(None).cast(rows.schema[slot].dataType) for slot in slots if slot not in (lead, *later)}
+        pairs = _for_each_set(stated.withColumns(unused), [slots[lead] + slots[slot] for slot in later])
+        yield materialize(_colliding_groups(pairs, slots, lead))
+        lead, *later = later
+
+
 def _rows_for_larger_sets(
     rows: DataFrame, collisions: DataFrame, masks: Mapping[tuple[str, ...], int]
 ) -> list[DataFrame]:
