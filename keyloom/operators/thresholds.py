@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import sorted_set
-from keyloom.operators.grouping import one_group_per_member_set, salted_join
+from keyloom.operators.grouping import likely_matches, one_group_per_member_set, salted_join
 from keyloom.operators.values import collision_graph, stated_triples
 from keyloom.scratch import lookup_table, materialize, stores_result
 
@@ -38,7 +38,7 @@ def suggest_threshold(
     and the ``tolerated_groups`` that are smaller than ``n``.
     """
     # With a constant column, a single graph is joined to its totals like any other.
-    triples, graph = stated_triples(triples, by).withColumn("whole", F.lit(0)), ["whole", *by]
+    triples, graph = materialize(stated_triples(triples, by)).withColumn("whole", F.lit(0)), ["whole", *by]
     subjects = materialize(triples.groupBy(*graph, "subject").agg(sorted_set("predicate").alias("properties")))
     shared = materialize(collision_graph(triples, by=graph))
     groups = materialize(one_group_per_member_set(shared, graph, "group"))
@@ -63,28 +63,40 @@ def suggest_threshold(
 def _agreements(shared: DataFrame, groups: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Per group, each predicate on which all members have ``agreed``, with the ``holders`` of its rarest such value.
 
-    A value that all hold is held by the member with the fewest, the group's ``subject``, so only its
-    values are counted among the members. No subjects are paired, and a hub's values are not listed.
+    A value that all hold is held by the member with the fewest, the group's ``subject``, and by any other, its
+    ``witness``. Only the values of both are counted among the members, and not the one that made the group.
+    No subjects are paired beyond that, and a hub's values are not listed.
     """
-    member = [*graph, "subject"]
-    members = materialize(shared.select("group", "subject").join(groups, "group"))
+    member, held = [*graph, "subject"], ["object", "subject"]
     widths = lookup_table(shared.groupBy(*member).agg(F.count("*").alias("width")))
     narrowest = materialize(
-        members.join(widths, member)
-        .groupBy(*groups.columns)
-        .agg(F.min(F.struct("width", "subject"))["subject"].alias("subject"))
+        shared.join(widths, member)
+        .groupBy("group")
+        .agg(F.expr("min(struct(width, subject)) AS first"), F.expr("max(struct(width, subject)) AS last"))
+        .join(groups, "group")
+        .select(*groups.columns, "first.subject", F.col("last.subject").alias("witness"))
     )
-    offered = (
-        narrowest.join(shared.drop("group"), member)
+    offered = materialize(
+        narrowest.join(likely_matches(shared.drop("group"), narrowest, member), member)
         .where("group_size >= size")
-        .selectExpr("group", "subject AS narrowest", "predicate", "object", "group_size")
+        .withColumnRenamed("subject", "narrowest")
+        .withColumnRenamed("witness", "subject")
     )
-    return (
-        salted_join(members, offered, ["group"])
-        .join(shared.select("object", "subject"), ["object", "subject"], "left_semi")
-        .groupBy(*groups.columns, "narrowest", "predicate", "object", "group_size")
+    others = offered.where("object != group")
+    witnessed = materialize(others.join(likely_matches(shared.select(*held), others, held), held, "left_semi"))
+    doubtful = witnessed.where("size > 2").select("group", "object", "size")
+    confirmed = (
+        salted_join(likely_matches(shared.select("group", "subject"), doubtful, ["group"]), doubtful, ["group"])
+        .join(likely_matches(shared.select(*held), doubtful, ["object"]), held, "left_semi")
+        .groupBy(*doubtful.columns)
         .count()
         .where("count = size")
+    )
+    return (
+        offered.where("object = group")
+        .unionByName(witnessed.where("size = 2"))
+        .unionByName(witnessed.join(lookup_table(confirmed), ["group", "object"], "left_semi"))
+        .repartition("group")
         .groupBy(*groups.columns, "narrowest", "predicate")
         .agg(F.min("group_size").alias("holders"))
         .groupBy(*groups.columns, F.col("narrowest").alias("subject"))

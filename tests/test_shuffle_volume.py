@@ -7,6 +7,7 @@ import pytest
 from keyloom.operators import dependencies, grouping
 from keyloom.operators.dependencies import property_dependencies
 from keyloom.operators.identifiers import subject_identifiers
+from keyloom.operators.thresholds import suggest_threshold
 from keyloom.operators.values import collision_graph
 from keyloom.scratch import materialize
 from keyloom.streaming.graph import ChangingGraph
@@ -92,3 +93,7 @@ def test_the_current_graph_is_put_together_without_shuffling_untouched_triples(p
 def test_not_every_group_is_compared_on_a_dependent_that_most_refute(people, shuffles, monkeypatch):
     monkeypatch.setattr(dependencies, "TRIAL_MEMBERS", PEOPLE, raising=False)
     assert shuffles(lambda: property_dependencies(people)) < 22
+
+
+def test_a_value_that_two_members_do_not_share_is_not_counted_among_all(people, shuffles):
+    assert shuffles(lambda: suggest_threshold(people)) < 10
