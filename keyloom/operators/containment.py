@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import fingerprint
 from keyloom.operators.grouping import with_groups
-from keyloom.scratch import broadcast_if_small, lookup_table, materialize
+from keyloom.scratch import broadcast_if_small, has_at_most, lookup_table, materialize
 
 # A bucket with more sets than this is split further instead of being compared with its holders.
 BUCKET_SETS = 32
+# More members than this are always joined by shuffle.
+BROADCAST_MEMBERS = 100_000
 
 
 def classify_sets(members: DataFrame) -> DataFrame:
@@ -43,7 +45,9 @@ def classify_sets(members: DataFrame) -> DataFrame:
         .agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
     )
     distinct_sets = sets.where("last.group_size = 1").unionByName(classes.drop("copies"))
+    # An owner may be a long value that the files hold only once, so their size is no guide for a broadcast.
     shared = numbered.where("group_size > 1")
+    shared = shared if has_at_most(numbered, BROADCAST_MEMBERS) else shared.hint("merge")
     contained = _contained_owners(classes.where("last.group_size > copies"), distinct_sets, shared)
     verdicts = classes.join(contained.withColumn("contained", F.lit(True)), "owner", "left")
     return (

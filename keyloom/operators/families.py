@@ -53,6 +53,9 @@ def join_supersets(
         anchored = _with_rarest_anchor(materialize(sets), holders, by)
         holders = holders.join(lookup_table(anchored.select(*keys, "salt").distinct()), keys)
         keys.append("salt")
+    if small_families and not has_at_most(others, SMALL_FAMILY_SETS):
+        # Spark would broadcast by the size of the files, where no set is repeated for each of its elements.
+        holders = holders.hint("merge")
     conditions = [F.col(name) == F.col(f"other_{name}") for name in keys]
     conditions.append(F.expr(f"size(properties) {'<' if proper else '<='} size(superset)"))
     conditions.append(is_subset("properties", "superset"))

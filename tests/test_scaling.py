@@ -13,7 +13,7 @@ from keyloom.operators import grouping
 from keyloom.operators.collisions import score_sets
 from keyloom.operators.declared import key_violations
 from keyloom.operators.duplicates import duplicate_clusters, indistinguishable_subjects, repair_set
-from keyloom.operators.families import join_supersets, literal_family
+from keyloom.operators.families import join_supersets, literal_family, maximal_sets
 from keyloom.operators.linking import count_matches, link_by_keys
 from keyloom.operators.scopes import follow_link
 from keyloom.operators.values import select_properties, shared_value_groups
@@ -167,3 +167,10 @@ def test_parsing_and_overlaps_need_no_python_and_no_cross_join(spark, tables_fol
     for result in (parsed, property_graph.property_overlap(spark, tables_folder)):
         plan = plan_of(result, capsys)
         assert not any(name in plan for name in ("Python", "CartesianProduct", "NestedLoop", "Window"))
+
+
+def test_many_small_families_are_not_broadcast_to_every_task(spark, capsys):
+    sets = spark.range(SUBJECTS).selectExpr("id AS family", "explode(array(array('a'), array('a', 'b'))) AS properties")
+    maximal = maximal_sets(sets, ["family"])
+    assert "Broadcast" not in plan_of(maximal, capsys)
+    assert rows(maximal, "properties") == {(("a", "b"),): SUBJECTS}
