@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators import grouping
-from keyloom.operators.grouping import likely_matches, split_groups, wide_subjects, with_groups
+from keyloom.operators.grouping import likely_matches, partitioned, split_groups, wide_subjects, with_groups
 from keyloom.operators.support import applicable_sets, subject_signatures
 from keyloom.operators.values import (
     TRIPLE,
@@ -82,7 +82,8 @@ def find_hubs(triples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     choices = F.when(F.sum("count") <= grouping.RECORD_ROWS, F.product("count")).otherwise(inf)
     subjects = materialize(
-        triples.groupBy(*by, "subject", "predicate")
+        partitioned(triples, triples.count(), *by, "subject")
+        .groupBy(*by, "subject", "predicate")
         .count()
         .groupBy(*by, "subject")
         .agg(choices.alias("choices"))

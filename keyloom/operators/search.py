@@ -125,7 +125,7 @@ def search_non_keys(
             if measure is Measure.EXCEPTIONS:
                 kept = step(f"exceptions-{name}", partial(_sets_with_enough_exceptions, level))
                 level = level.drop("unanimous").join(broadcast_if_small(kept), ["head", "property"])
-            records = step(f"records-{name}", partial(_member_records, level, has_wide))
+            records = step(f"records-{name}", partial(_member_records, level, has_wide, rows))
             release(*spent)
             spent = [stored, records]
             if sized and depth == 1:
@@ -234,8 +234,8 @@ def _with_stand_ins(first_level: DataFrame, among_hubs: DataFrame | None) -> Dat
     return first_level.unionByName(twins)
 
 
-def _member_records(level: DataFrame, has_wide: bool) -> DataFrame:
-    """One record per parent and member.
+def _member_records(level: DataFrame, has_wide: bool, size: float) -> DataFrame:
+    """One record per parent and member of a level of about ``size`` rows.
 
     ``agreed`` is the head with the unanimous properties, ``tail`` the member's other properties and
     ``parts`` its groups for those. ``choice`` is its largest group for each property, and is all
@@ -248,7 +248,7 @@ def _member_records(level: DataFrame, has_wide: bool) -> DataFrame:
         rows = rows.where("NOT wide").unionByName(largest.drop("property"))
     # Records are bounded and gathering does not shrink them, so it waits until after the shuffle.
     return (
-        rows.repartition("parent", "subject")
+        partitioned(rows, size, "parent", "subject")
         .groupBy(*member)
         .agg(F.sort_array(F.collect_list("part")).alias("parts"))
         .withColumn("top", F.expr("filter(parts, (p, i) -> NOT p.property <=> get(parts, i + 1).property)"))

@@ -16,6 +16,7 @@ from keyloom.operators.duplicates import duplicate_clusters, indistinguishable_s
 from keyloom.operators.families import join_supersets, literal_family, maximal_sets
 from keyloom.operators.linking import count_matches, link_by_keys
 from keyloom.operators.scopes import follow_link
+from keyloom.operators.search import scratch_step
 from keyloom.operators.values import select_properties, shared_value_groups
 from keyloom.queries import profile, property_graph, values
 from keyloom.queries.common import main_graph
@@ -174,3 +175,18 @@ def test_many_small_families_are_not_broadcast_to_every_task(spark, capsys):
     maximal = maximal_sets(sets, ["family"])
     assert "Broadcast" not in plan_of(maximal, capsys)
     assert rows(maximal, "properties") == {(("a", "b"),): SUBJECTS}
+
+
+def test_more_subjects_are_gathered_in_more_tasks_not_in_larger_ones(copies, monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_ROWS", 2000)
+    sizes = []
+
+    def step(name, build):
+        table = scratch_step(name, build)
+        if name == "records-1":
+            sizes.extend(rows(table, F.input_file_name()).values())
+        return table
+
+    assert family(discover(copies, 2, step=step).non_keys) == [("a", "b")]
+    assert sum(sizes) == SUBJECTS
+    assert 2 * max(sizes) < 1.2 * grouping.TASK_ROWS
