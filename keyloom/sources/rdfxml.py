@@ -7,10 +7,10 @@ document, so each one is parsed as a unit in an Arrow-batched function.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,9 @@ from keyloom.sources.parsed import Parsed
 RDF_NAMESPACE = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
 XML_LANG = "{http://www.w3.org/XML/1998/namespace}lang"
 STATEMENTS = "array<struct<subject: string, predicate: string, object: string>>"
+ARROW_STATEMENTS = pa.list_(pa.struct([(name, pa.string()) for name in ("subject", "predicate", "object")]))
+# Statements are far larger as Python objects than as text, so they are handed over once there are this many.
+PORTION_STATEMENTS = 10_000
 
 # This is the only Python that runs on executors; shipping it spares them installing the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,9 +47,10 @@ def parse_rdfxml(documents: DataFrame, *, namespaces: Sequence[str] = ()) -> Par
     """
     roots = {f"{{{namespace}}}RDF" for namespace in (RDF_NAMESPACE, *namespaces)}
 
-    @F.pandas_udf(STATEMENTS)
-    def statements(contents: pd.Series) -> pd.Series:
-        return contents.map(lambda content: _statements(content, roots))
+    @F.arrow_udf(STATEMENTS)
+    def statements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for contents in batches:
+            yield from _in_portions(contents, roots)
 
     parsed = materialize(
         documents.withColumn("statements", statements("content")).withColumn(
@@ -60,6 +64,19 @@ def parse_rdfxml(documents: DataFrame, *, namespaces: Sequence[str] = ()) -> Par
     )
 
 
+def _in_portions(contents: Iterable[pa.Scalar], roots: set[str]) -> Iterator[pa.Array]:
+    """The statements of each document, in order, in arrays whose size does not depend on that of the batch."""
+    portion, size = [], 0
+    for content in contents:
+        portion.append(_statements(content.as_py(), roots))
+        size += len(portion[-1] or ())
+        if size >= PORTION_STATEMENTS:
+            yield pa.array(portion, ARROW_STATEMENTS)
+            portion, size = [], 0
+    if portion:
+        yield pa.array(portion, ARROW_STATEMENTS)
+
+
 def _statements(content: str | bytes | None, roots: set[str]) -> list[dict[str, str]] | None:
     """The statements of one document, or None if it cannot be read."""
     try:
