@@ -6,12 +6,14 @@ The skewed graphs here would need billions of rows if groups or values were ever
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from keyloom import discover
 from keyloom.operators import grouping
 from keyloom.operators.collisions import score_sets
 from keyloom.operators.declared import key_violations
+from keyloom.operators.derivation import derive_keys
 from keyloom.operators.duplicates import duplicate_clusters, indistinguishable_subjects, repair_set
 from keyloom.operators.families import join_supersets, literal_family, maximal_sets
 from keyloom.operators.linking import count_matches, link_by_keys
@@ -190,3 +192,16 @@ def test_more_subjects_are_gathered_in_more_tasks_not_in_larger_ones(copies, mon
     assert family(discover(copies, 2, step=step).non_keys) == [("a", "b")]
     assert sum(sizes) == SUBJECTS
     assert 2 * max(sizes) < 1.2 * grouping.TASK_ROWS
+
+
+def test_the_keys_of_many_families_are_derived_without_a_broadcast(spark, capsys, monkeypatch):
+    def explained(writer, path):
+        plans.append(plan_of(writer._df, capsys))
+        write(writer, path)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    sets = spark.range(SUBJECTS).selectExpr("id AS family", "explode(array(array('a'), array('b'))) AS properties")
+    keys = materialize(derive_keys(maximal_sets(sets, ["family"]), by=["family"]))
+    assert not any("Broadcast" in plan for plan in plans)
+    assert rows(keys, "properties") == {(("a", "b"),): SUBJECTS}
