@@ -97,3 +97,9 @@ def test_not_every_group_is_compared_on_a_dependent_that_most_refute(people, shu
 
 def test_a_value_that_two_members_do_not_share_is_not_counted_among_all(people, shuffles):
     assert shuffles(lambda: suggest_threshold(people)) < 10
+
+
+def test_the_graphs_of_nested_classes_are_shuffled_once_too(people, shuffled_bytes):
+    graphs = materialize(people.selectExpr("explode(array('Person', 'Agent', 'Thing')) AS scope", "*"))
+    once = shuffled_bytes(lambda: materialize(graphs.repartition("scope", "predicate", "object")))
+    assert shuffled_bytes(lambda: materialize(collision_graph(graphs, 3, ["scope"]))) < 1.3 * once
