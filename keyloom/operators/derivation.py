@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.sets import set_add, sorted_set
+from keyloom.operators import grouping
 from keyloom.operators.families import partition_families
+from keyloom.operators.grouping import partitioned
 from keyloom.scratch import materialize, release
 from keyloom.sources.tables import spread
 
@@ -36,14 +38,14 @@ def derive_keys(
     """
     non_keys = materialize(non_keys).select(*by, "properties")
     total, widest = non_keys.selectExpr("count(*)", "coalesce(max(size(properties)), 0)").first()
-    if total > TASK_NON_KEYS:
-        non_keys = spread(non_keys)
+    are_many = total > TASK_NON_KEYS
+    listed_keys = _keys_in_bounded_tasks if are_many else _keys_by_listing
     if widest <= LISTED_ARITY:
-        keys = _keys_by_listing(non_keys, by)
+        keys = listed_keys(non_keys, by)
     else:
         wide = non_keys.where(F.size("properties") > LISTED_ARITY)
-        in_wide, in_narrow = partition_families(non_keys, wide, by)
-        keys = _keys_by_listing(in_narrow, by).unionByName(_keys_by_search(in_wide, by, max_size))
+        in_wide, in_narrow = partition_families(spread(non_keys) if are_many else non_keys, wide, by)
+        keys = listed_keys(in_narrow, by).unionByName(_keys_by_search(in_wide, by, max_size))
     if universe is not None:
         colliding = non_keys.select(*by, F.explode("properties").alias("predicate"))
         alone = universe.join(colliding, [*by, "predicate"], "left_anti")
@@ -51,6 +53,24 @@ def derive_keys(
     return keys if max_size is None else keys.where(F.size("properties") <= max_size)
 
 
+def _keys_in_bounded_tasks(non_keys: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``_keys_by_listing`` in tasks sized by the properties they list, which are hundreds of times their input.
+
+    A small family stays within one task, so its subsets are never shuffled. A large one is dealt to many.
+    """
+    listed = F.expr("sum(pow(size(properties), 2) * pow(2, size(properties) - 2)) AS work")
+    work = materialize(non_keys.groupBy(*by).agg(listed))
+    is_large = F.col("work") > grouping.TASK_GROUP_ROWS if by else F.lit(True)
+    large, small = work.select(*(F.sum(F.when(chosen, F.col("work"))) for chosen in (is_large, ~is_large))).first()
+    if not small:
+        return _keys_by_listing(partitioned(non_keys, large or 0, *by, "properties"), by)
+    if not large:
+        return _keys_by_listing(partitioned(non_keys, small, *by), by)
+    in_large, in_small = partition_families(non_keys, work.where(is_large), by)
+    of_large = _keys_by_listing(partitioned(in_large, large, *by, "properties"), by)
+    return of_large.unionByName(_keys_by_listing(partitioned(in_small, small, *by), by))
+
+
 def _keys_by_listing(non_keys: DataFrame, by: Sequence[str]) -> DataFrame:
     """Composite keys in two shuffles, at a cost that doubles with each property of a non-key.
 

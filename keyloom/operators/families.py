@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.sets import as_set, elements_from, is_subset, sorted_set
 from keyloom.operators.containment import BUCKET_SETS, classify_sets
-from keyloom.operators.grouping import salt_of
+from keyloom.operators.grouping import partitioned, salt_of
 from keyloom.scratch import has_at_most, lookup_table, materialize
 from keyloom.sources.tables import literal_rows
 
@@ -55,7 +55,9 @@ def join_supersets(
         keys.append("salt")
     if small_families and not has_at_most(others, SMALL_FAMILY_SETS):
         # Spark would broadcast by the size of the files, where no set is repeated for each of its elements.
-        holders = holders.hint("merge")
+        # Nor does the size of a shuffle tell how much its tasks must sort, since the repeats compress so well.
+        work = others.selectExpr("sum(pow(size(superset), 2))").first()[0] or 0
+        anchored, holders = partitioned(anchored, work, *keys), partitioned(holders, work, *keys).hint("merge")
     conditions = [F.col(name) == F.col(f"other_{name}") for name in keys]
     conditions.append(F.expr(f"size(properties) {'<' if proper else '<='} size(superset)"))
     conditions.append(is_subset("properties", "superset"))
