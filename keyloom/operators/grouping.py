@@ -119,14 +119,17 @@ def with_groups(
     return salted.join(slices.hint("merge"), [*keys, "salt"]).select(*rows.columns, "group_size", "group")
 
 
-def distinct_with_groups(rows: DataFrame, keys: Sequence[str], min_size: int = 1) -> DataFrame:
+def distinct_with_groups(rows: DataFrame, keys: Sequence[str], min_size: int = 1, by: Sequence[str] = ()) -> DataFrame:
     """``with_groups`` of the distinct ``rows``, which are shuffled only once but must be cheap to read again.
 
     Besides its ``keys``, a row has just a ``subject``, and none of them is null. A sample tells which groups are
     hot. It only chooses their way: a hot group is counted over all tasks, any other in one, and both exactly.
+
+    The columns ``by`` separate groups too, but play no part in routing. So the copies that overlapping graphs
+    have of a row travel side by side, where they compress to a few bytes each.
     """
-    columns, key_hash = [*rows.columns, "group_size"], F.xxhash64(*keys)
-    rows, keys = rows.withColumn("key_hash", key_hash), ["key_hash", *keys]
+    columns, key_hash, route = [*rows.columns, "group_size"], F.xxhash64(*keys), keys
+    rows, keys = rows.withColumn("key_hash", key_hash), ["key_hash", *by, *keys]
     sample = rows.sample(1 / SAMPLE_ONE_IN, seed=0)
     estimates = materialize(sample.groupBy("key_hash").agg((F.count("*") * SAMPLE_ONE_IN).alias("size")))
     is_hot = F.col("size") > TASK_GROUP_ROWS / 2
@@ -137,7 +140,7 @@ def distinct_with_groups(rows: DataFrame, keys: Sequence[str], min_size: int = 1
     cold = rows.join(hot, "key_hash", "left_anti") if True in totals else rows
     # The hash speeds up the sort but does not compress, so it is computed again after the shuffle.
     cold = (
-        partitioned(cold.drop("key_hash"), totals.get(False, 0), *keys[1:])
+        partitioned(cold.drop("key_hash"), totals.get(False, 0), *route)
         .withColumn("key_hash", key_hash)
         .withColumn("previous", F.lag("subject").over(Window.partitionBy(*keys).orderBy("subject")))
         .where("NOT subject <=> previous")
@@ -145,14 +148,16 @@ def distinct_with_groups(rows: DataFrame, keys: Sequence[str], min_size: int = 1
     cold = _with_small_groups(cold, keys, min_size, "subject").select(*columns, F.expr("2 * group + 2 AS group"))
     if True not in totals:
         return cold
-    members = materialize(rows.join(hot, "key_hash", "left_semi").distinct())
+    # Repeats are rare, so they are dropped only after the shuffle, in tasks too small to spill.
+    members = rows.join(hot, "key_hash", "left_semi").drop("key_hash")
+    members = materialize(partitioned(members, totals[True], *route, "subject").distinct())
     groups = materialize(
-        members.groupBy(*keys)
+        members.groupBy(*keys[1:])
         .agg(F.count("*").alias("group_size"))
         .where(F.col("group_size") >= min_size)
         .withColumn("group", 2 * F.monotonically_increasing_id() + 1)
     )
-    return cold.unionByName(members.join(broadcast_if_small(groups), keys).drop("key_hash"))
+    return cold.unionByName(members.join(broadcast_if_small(groups), keys[1:]))
 
 
 def _with_small_groups(rows: DataFrame, keys: Sequence[str], min_size: int | Column, order: str) -> DataFrame:

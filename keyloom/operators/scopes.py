@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.terms import normalized_term
 from keyloom.operators.collisions import with_largest_group
 from keyloom.operators.discovery import discover
-from keyloom.operators.grouping import salted_join, split_groups, wide_subjects
+from keyloom.operators.grouping import likely_matches, partitioned, salted_join, split_groups, wide_subjects
 from keyloom.operators.support import with_support
 from keyloom.operators.values import VALUE, stated_triples, value_groups
 from keyloom.scratch import lookup_table, materialize, release
@@ -35,12 +35,12 @@ def scoped_graphs_for_keys(triples: DataFrame, members: DataFrame, without: str)
     """Store as much of ``scoped_graphs`` as their keys and the keys' support depend on. Not for counting values.
 
     A wide subject is not copied whole into each of its scopes. It keeps all its predicates and all
-    values that another member holds too.
+    values that another member holds too. Subjects stay distinct, but may get numbers for names.
     """
     facts, members = _without(triples, without), materialize(members)
     wide = lookup_table(wide_subjects(facts).join(members, "subject", "left_semi"))
     if wide.isEmpty():
-        return materialize(facts.join(members, "subject"))
+        return materialize(_numbered_graphs(facts, members))
     narrow_graphs = facts.join(wide, "subject", "left_anti").join(members, "subject")
     wide_members = members.join(wide, "subject", "left_semi")
     wide_facts = materialize(facts.join(wide, "subject", "left_semi").distinct())
@@ -49,6 +49,22 @@ def scoped_graphs_for_keys(triples: DataFrame, members: DataFrame, without: str)
     return materialize(graphs.unionByName(one_value_each.join(wide_members, "subject")))
 
 
+def _numbered_graphs(facts: DataFrame, members: DataFrame) -> DataFrame:
+    """Copy ``facts`` into the scopes of their subject, under a number that is cheaper to shuffle than its name.
+
+    The numbers follow a sorted order within the tasks of the join, so they survive retries and cost no shuffle.
+    """
+    facts = likely_matches(facts, members, ["subject"])
+    work = facts.count() + members.count()
+    numbered = (
+        partitioned(members, work, "subject")
+        .withColumn("place", F.row_number().over(Window.partitionBy("subject").orderBy("scope")))
+        .withColumn("number", F.monotonically_increasing_id() - F.col("place"))
+    )
+    copies = partitioned(facts, work, "subject").join(numbered.hint("merge"), "subject")
+    return copies.select(F.col("number").alias("subject"), *VALUE, "scope")
+
+
 def _without(triples: DataFrame, predicate: str) -> DataFrame:
     return stated_triples(triples).where(F.col("predicate") != predicate)
 
@@ -73,7 +89,8 @@ def with_superclasses(members: DataFrame, class_links: DataFrame) -> DataFrame:
     """Make the ``members`` of each class members of all classes above it too."""
     above = lookup_table(ancestors(class_links)).withColumnRenamed("child_class", "scope")
     inherited = members.join(above, "scope").selectExpr("parent_class AS scope", "subject")
-    return members.unionByName(inherited).distinct()
+    # Repeats are dropped after the shuffle, so the tasks that multiply the members keep no table of them.
+    return members.unionByName(inherited).repartition("subject").distinct()
 
 
 def conditional_keys(triples: DataFrame, condition: str, n: int = 2) -> DataFrame:

@@ -62,7 +62,7 @@ def collision_graph(triples: DataFrame, min_size: int = 2, by: Sequence[str] = (
     shuffle as digests. ``triples`` are read up to three times, so store them if they are costly to compute.
     """
     shortened = triples.withColumn("object", short_term(F.col("object").cast("string")))
-    shared = distinct_with_groups(stated_triples(shortened, by), [*by, *VALUE], min_size)
+    shared = distinct_with_groups(stated_triples(shortened, by), VALUE, min_size, by)
     return shared.withColumn("object", F.col("group"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from keyloom.operators import dependencies, grouping
 from keyloom.operators.dependencies import property_dependencies
 from keyloom.operators.identifiers import subject_identifiers
+from keyloom.operators.scopes import scoped_graphs_for_keys
 from keyloom.operators.thresholds import suggest_threshold
 from keyloom.operators.values import collision_graph
 from keyloom.scratch import materialize
@@ -103,3 +104,11 @@ def test_the_graphs_of_nested_classes_are_shuffled_once_too(people, shuffled_byt
     graphs = materialize(people.selectExpr("explode(array('Person', 'Agent', 'Thing')) AS scope", "*"))
     once = shuffled_bytes(lambda: materialize(graphs.repartition("scope", "predicate", "object")))
     assert shuffled_bytes(lambda: materialize(collision_graph(graphs, 3, ["scope"]))) < 1.3 * once
+
+
+def test_the_copies_in_superclasses_cost_less_than_a_plain_shuffle(people, shuffled_bytes):
+    copies = materialize(people.selectExpr("explode(array('Painter', 'Person', 'Agent', 'Thing')) AS scope", "*"))
+    once = shuffled_bytes(lambda: materialize(copies.repartition("scope", "predicate", "object")))
+    graphs = scoped_graphs_for_keys(people, copies.select("scope", "subject").distinct(), "class")
+    assert rows(graphs.groupBy("scope", "subject").count(), "count") == {(6,): 4 * PEOPLE}
+    assert shuffled_bytes(lambda: materialize(collision_graph(graphs, 3, ["scope"]))) < 0.8 * once
