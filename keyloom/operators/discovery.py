@@ -111,9 +111,8 @@ def sweep_thresholds(triples: DataFrame, thresholds: Sequence[int]) -> Discovery
         raise ValueError("at least one threshold is needed")
     check_threshold(thresholds[0])
     shared = materialize(collision_graph(triples, thresholds[0]))
-    each_threshold = F.explode(F.lit(thresholds))
-    non_keys = search_non_keys(shared.withColumn("n", each_threshold), F.col("n"), by=["n"])
-    universe = property_catalog(triples).withColumn("n", each_threshold)
+    non_keys = search_non_keys(shared, thresholds).withColumnRenamed("threshold", "n")
+    universe = property_catalog(triples).withColumn("n", F.explode(F.lit(thresholds)))
     return Discovery(non_keys, universe, shared, F.col("n"), ["n"])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.sets import elements_from, sorted_set
 from keyloom.operators.discovery import sweep_thresholds
 from keyloom.operators.families import join_supersets, minimal_sets
+from keyloom.operators.grouping import likely_matches
 from keyloom.operators.values import stated_triples
 from keyloom.scratch import lookup_table, materialize, release
 from keyloom.sources.tables import literal_rows
@@ -24,9 +25,14 @@ PAIR = ("subject", "partner_subject")
 
 def paired_facts(pairs: DataFrame, triples: DataFrame, partner: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store, of each graph, the triples of the subjects that occur in ``pairs``."""
-    ours = stated_triples(triples).join(pairs, "subject", "left_semi")
-    theirs = stated_triples(partner).join(pairs.selectExpr("partner_subject AS subject"), "subject", "left_semi")
-    return materialize(ours), materialize(theirs)
+    return _facts_of(pairs, "subject", triples), _facts_of(pairs, "partner_subject", partner)
+
+
+def _facts_of(pairs: DataFrame, side: str, graph: DataFrame) -> DataFrame:
+    """Few subjects have a label, so the triples of most others are dropped before the join shuffles them."""
+    subjects = pairs.select(F.col(side).cast(graph.schema["subject"].dataType).alias("subject"))
+    likely = likely_matches(stated_triples(graph), subjects, ["subject"])
+    return materialize(likely.join(subjects, "subject", "left_semi"))
 
 
 def facts_in_common(pairs: DataFrame, ours: DataFrame, theirs: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ Where subjects have several values for each property, the second level is many t
 groups of the first are then split in two waves. A small early one proves the common non-keys, and the
 late one, of all other groups, keeps only the subjects that collide on something beyond those.
 
+Several thresholds share one search. A group is formed once and counts for each threshold that its size
+reaches. Only the proofs are kept apart, and a branch stays open as long as any threshold needs it.
+
 Subjects are never paired, and a group is never gathered into one record. The values of one subject
 are, unless it is a hub. A hub's values stay rows, and it is only looked up for the combinations that
 ordinary members offer. What hubs share among themselves is settled beforehand, by ``hubs``.
@@ -86,7 +89,7 @@ def scratch_step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
 
 def search_non_keys(
     shared: DataFrame,
-    n: int | Column,
+    n: int | Column | Sequence[int],
     *,
     by: Sequence[str] = (),
     measure: Measure = Measure.LARGEST_GROUP,
@@ -98,9 +101,16 @@ def search_non_keys(
 
     ``n`` may be a column that is constant within each graph. With ``max_size``, only sets up to
     that size count. ``sized`` adds the ``largest_group`` of each non-key of a single graph.
+
+    If ``n`` is a list of distinct thresholds, each has its own non-keys, marked with that ``threshold``.
     """
     if sized and by:
         raise ValueError("only the non-keys of a single graph can be sized")
+    thresholds, apart = (), []
+    if isinstance(n, Sequence):
+        if sized or measure is Measure.EXCEPTIONS:
+            raise ValueError("several thresholds can be neither sized nor compared with exceptions")
+        n, thresholds, apart = min(n), sorted(n), ["threshold"]
     shared = shared.where(F.col("group_size") >= measure.smallest_group(n))
     numbers = step("properties", partial(_number_properties, shared, by))
     hubs = materialize(find_hubs(shared, by))
@@ -111,8 +121,8 @@ def search_non_keys(
     among_hubs = None
     if has_wide:
         options = {"count_exceptions": measure is Measure.EXCEPTIONS, "max_depth": max_size}
-        among_hubs = step("hub-sets", partial(hub_non_keys, _hub_holdings(first_level), **options))
-        shapes.append(step("hub-shapes", partial(_proven_shapes, among_hubs)))
+        among_hubs = step("hub-sets", partial(hub_non_keys, _hub_holdings(first_level, thresholds), **options))
+        shapes.append(step("hub-shapes", partial(_proven_shapes, among_hubs, thresholds)))
     build_level = partial(_with_stand_ins, first_level, among_hubs if measure is Measure.EXCEPTIONS else None)
 
     def descend(build_level: Callable[[], DataFrame], rows: float, start: int, wave: str = "") -> DataFrame | None:
@@ -125,16 +135,20 @@ def search_non_keys(
             if measure is Measure.EXCEPTIONS:
                 kept = step(f"exceptions-{name}", partial(_sets_with_enough_exceptions, level))
                 level = level.drop("unanimous").join(broadcast_if_small(kept), ["head", "property"])
-            records = step(f"records-{name}", partial(_member_records, level, has_wide, rows))
+            records = step(f"records-{name}", partial(_member_records, level, has_wide, rows, thresholds))
             release(*spent)
             spent = [stored, records]
             if sized and depth == 1:
                 subjects = spent.pop()
 
-            shapes.append(own_shapes := step(f"shapes-{name}", partial(_member_shapes, records, measure)))
+            shapes.append(own_shapes := step(f"shapes-{name}", partial(_member_shapes, records, measure, thresholds)))
             if depth == max_size:
                 break
-            branches = step(f"branches-{name}", partial(_open_branches, own_shapes, union_stored(shapes)))
+            if thresholds:
+                open_branches = partial(_common_branches, records, thresholds)
+            else:
+                open_branches = partial(_open_branches, own_shapes)
+            branches = step(f"branches-{name}", partial(open_branches, union_stored(shapes)))
             largest = branches.select("size_bound").orderBy(F.desc("size_bound")).first()
             if largest is None:
                 break
@@ -145,8 +159,8 @@ def search_non_keys(
                 early, rows = f"pmod(xxhash64(p.group), {EARLY_ONE_IN}) = 0", rows / EARLY_ONE_IN
                 descend(partial(split, records, branches, rows, wave=early), rows, 2, "-early")
                 known, split = union_stored(shapes), partial(split, wave=f"NOT {early}")
-                branches = step("branches-1-late", partial(_open_branches, own_shapes, known))
-                records = step("records-1-late", partial(_promising_records, records, branches, known, split))
+                branches = step("branches-1-late", partial(open_branches, known))
+                records = step("records-1-late", partial(_promising_records, records, branches, known, split, apart))
                 spent.append(records)
                 rows, wave = _rows_of_split(records, branches), "-late"
             build_level = partial(split, records, branches, rows)
@@ -154,7 +168,7 @@ def search_non_keys(
         return subjects
 
     subjects = descend(build_level, shared.count(), 1)
-    non_keys = step("non-keys", partial(_maximal_non_keys, union_stored(shapes), numbers, by, max_size))
+    non_keys = step("non-keys", partial(_maximal_non_keys, union_stored(shapes), numbers, by, max_size, apart))
     return _with_largest_group(non_keys, numbers, subjects, first_level, has_wide) if sized else non_keys
 
 
@@ -198,15 +212,31 @@ def _first_level(
     )
 
 
-def _hub_holdings(first_level: DataFrame) -> DataFrame:
-    return first_level.where("wide").selectExpr("parent AS root", "n", "subject", "property", "group AS value")
+def _hub_holdings(first_level: DataFrame, thresholds: Sequence[int] = ()) -> DataFrame:
+    """The values of the hubs. Each of several ``thresholds`` makes a graph, with property numbers of its own."""
+    rows = first_level.where("wide")
+    if thresholds:
+        renumbered = {name: F.col(name) * len(thresholds) + F.col("index") for name in ("parent", "property")}
+        rows = rows.drop("n").select("*", F.posexplode(F.lit(thresholds)).alias("index", "n"))
+        rows = rows.where("group_size >= n").withColumns(renumbered)
+    return rows.selectExpr("parent AS root", "n", "subject", "property", "group AS value")
 
 
-def _proven_shapes(among_hubs: DataFrame) -> DataFrame:
+def _proven_shapes(among_hubs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """The non-keys of the hubs alone, in the form of ``_member_shapes``."""
-    return among_hubs.where("subject IS NULL").selectExpr(
+    shapes = among_hubs.where("subject IS NULL").selectExpr(
         "properties AS agreed", "slice(properties, 1, 0) AS tail", "n", "true AS proven", "0L AS size_bound"
     )
+    if not thresholds:
+        return shapes
+    common_numbers = F.expr(f"transform(agreed, p -> p DIV {len(thresholds)})")
+    return _for_lower_thresholds(shapes.withColumn("agreed", common_numbers), thresholds)
+
+
+def _for_lower_thresholds(shapes: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """Give each shape its ``n`` as ``threshold``, and repeat a proven one for the lower ones, where it holds too."""
+    repeated = shapes.withColumn("threshold", F.explode(F.lit(thresholds)))
+    return repeated.where("threshold = n OR proven AND threshold < n")
 
 
 def _with_stand_ins(first_level: DataFrame, among_hubs: DataFrame | None) -> DataFrame:
@@ -234,18 +264,24 @@ def _with_stand_ins(first_level: DataFrame, among_hubs: DataFrame | None) -> Dat
     return first_level.unionByName(twins)
 
 
-def _member_records(level: DataFrame, has_wide: bool, size: float) -> DataFrame:
+def _member_records(level: DataFrame, has_wide: bool, size: float, thresholds: Sequence[int]) -> DataFrame:
     """One record per parent and member of a level of about ``size`` rows.
 
     ``agreed`` is the head with the unanimous properties, ``tail`` the member's other properties and
     ``parts`` its groups for those. ``choice`` is its largest group for each property, and is all
-    that the record of a wide member keeps.
+    that the record of a wide member keeps. With several ``thresholds``, it also has the ``sizes`` of
+    those groups, and as ``reach`` the highest threshold that each property of the tail gets to.
     """
     member = ["parent", "subject", "head", "wide", "n"]
     rows = level.select(*member, F.expr("struct(property, group_size, group, unanimous) AS part"))
     if has_wide:
         largest = rows.where("wide").groupBy(*member, "part.property").agg(F.max("part").alias("part"))
         rows = rows.where("NOT wide").unionByName(largest.drop("property"))
+    reached = []
+    if thresholds:
+        highest = " ".join(f"WHEN p.group_size >= {n} THEN {n}" for n in reversed(thresholds))
+        reach = f"transform(filter(top, p -> NOT p.unanimous), p -> CASE {highest} END)"
+        reached = ["top.group_size AS sizes", f"{reach} AS reach"]
     # Records are bounded and gathering does not shrink them, so it waits until after the shuffle.
     return (
         partitioned(rows, size, "parent", "subject")
@@ -263,12 +299,27 @@ def _member_records(level: DataFrame, has_wide: bool, size: float) -> DataFrame:
             "parts",
             "top.group AS choice",
             "array_max(slice(top.group_size, 1, size(top) - 1)) AS size_bound",
+            *reached,
         )
     )
 
 
-def _member_shapes(records: DataFrame, measure: Measure) -> DataFrame:
+def _at_each_threshold(records: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """Repeat records for every ``threshold`` from their ``n`` up, with the part of the tail ``reaching`` it."""
+    return (
+        records.withColumn("threshold", F.explode(F.lit(thresholds)))
+        .where("threshold >= n")
+        .withColumn("reaching", F.expr("filter(tail, (p, i) -> reach[i] >= threshold)"))
+    )
+
+
+def _member_shapes(records: DataFrame, measure: Measure, thresholds: Sequence[int] = ()) -> DataFrame:
     """The distinct ``agreed`` and ``tail`` sets; ``proven`` where enough members made one choice."""
+    if thresholds:
+        choice = "filter(choice, (g, i) -> sizes[i] >= threshold) AS choice"
+        records = _at_each_threshold(records, thresholds).where("threshold <= array_max(sizes)")
+        records = records.selectExpr("agreed", "reaching AS tail", "threshold AS n", choice, "size_bound")
+        return _for_lower_thresholds(_member_shapes(records, measure), thresholds)
     shape = ["agreed", "tail", "n"]
     size_bound = F.max("size_bound").alias("size_bound")
     if measure is Measure.LARGEST_GROUP:
@@ -280,51 +331,87 @@ def _member_shapes(records: DataFrame, measure: Measure) -> DataFrame:
     return twins.groupBy(*shape).agg(proven, size_bound)
 
 
-def _shown_non_keys(shapes: DataFrame) -> DataFrame:
+def _shown_non_keys(shapes: DataFrame, apart: Sequence[str]) -> DataFrame:
     """The non-keys that shapes show: whole proven shapes, and one tail property of the others."""
     additions = F.expr("explode(if(proven, array(tail), transform(tail, p -> array(p))))")
-    return shapes.withColumn("addition", additions).select(set_union("agreed", "addition").alias("properties"))
+    return shapes.withColumn("addition", additions).select(*apart, set_union("agreed", "addition").alias("properties"))
+
+
+def _proven_sets(shapes: DataFrame, apart: Sequence[str]) -> DataFrame:
+    return shapes.where("proven").select(*apart, set_union("agreed", "tail").alias("superset"))
 
 
 def _open_branches(shapes: DataFrame, all_shapes: DataFrame) -> DataFrame:
     """Per shape, each ``first`` property that, with the ``later`` ones, exceeds all proven sets."""
+    branches = _unproven_branches(shapes.where("NOT proven"), "tail", all_shapes)
+    return branches.select("agreed", "tail", "first", "later", "size_bound")
+
+
+def _unproven_branches(shapes: DataFrame, tail: str, all_shapes: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     branches = (
-        shapes.where("NOT proven")
-        .select("*", F.posexplode("tail").alias("index", "first"))
-        .withColumn("later", elements_from("tail", F.col("index") + 1))
-        .withColumn("properties", set_union("agreed", elements_from("tail", F.col("index"))))
+        shapes.select("*", F.posexplode(tail).alias("index", "first"))
+        .withColumn("later", elements_from(tail, F.col("index") + 1))
+        .withColumn("properties", set_union("agreed", elements_from(tail, F.col("index"))))
         .where("size(later) > 0")
     )
-    proven = all_shapes.where("proven").select(set_union("agreed", "tail").alias("superset"))
-    return join_supersets(branches, proven, "left_anti").select("agreed", "tail", "first", "later", "size_bound")
+    return join_supersets(branches, _proven_sets(all_shapes, apart), "left_anti", by=apart)
+
+
+@stores_result
+def _common_branches(records: DataFrame, thresholds: Sequence[int], all_shapes: DataFrame) -> DataFrame:
+    """The ``_open_branches`` of all ``thresholds``, each once, with the ``later`` properties that any of them needs.
+
+    ``n`` is the lowest and ``threshold`` the highest that is open for this head in any shape, so that all members
+    of a group are treated alike.
+    """
+    shape, head = ["agreed", "tail", "reach"], ["agreed", "first"]
+    shapes = materialize(records.groupBy(*shape, "n").agg(F.max("size_bound").alias("size_bound")))
+    branches = materialize(
+        _unproven_branches(_at_each_threshold(shapes, thresholds), "reaching", all_shapes, ["threshold"])
+        .groupBy(*shape, "first")
+        .agg(
+            F.min_by("later", "threshold").alias("later"),
+            F.max("size_bound").alias("size_bound"),
+            F.min("threshold").alias("n"),
+            F.max("threshold").alias("threshold"),
+        )
+    )
+    ranges = branches.groupBy(*head).agg(F.min("n").alias("n"), F.max("threshold").alias("threshold"))
+    return branches.drop("n", "threshold").join(lookup_table(ranges), head)
+
+
+def _in_branches(records: DataFrame, branches: DataFrame) -> DataFrame:
+    """One row for each record and open branch of its shape. ``_common_branches`` bring their own ``n``."""
+    if "reach" in branches.columns:
+        return records.drop("n").join(broadcast_if_small(branches), ["agreed", "tail", "reach"])
+    return records.join(broadcast_if_small(branches), ["agreed", "tail"])
 
 
 def _rows_of_split(records: DataFrame, branches: DataFrame) -> float:
     """About how many rows the ``branches`` make of the ``records``, or 0 if those are few."""
     if has_at_most(records, FEW_RECORDS):
         return 0
-    members = records.join(broadcast_if_small(branches), ["agreed", "tail"])
+    members = _in_branches(records, branches)
     return members.selectExpr("sum(pow(size(parts.property) / size(tail), 2) * size(later))").first()[0] or 0
 
 
 @stores_result
 def _promising_records(
-    records: DataFrame, branches: DataFrame, shapes: DataFrame, split: Callable[..., DataFrame]
+    records: DataFrame, branches: DataFrame, shapes: DataFrame, split: Callable[..., DataFrame], apart: Sequence[str]
 ) -> DataFrame:
     """The records of the subjects that may still show a new non-key.
 
     Take the largest proven set around the head of a branch. Whatever is new there has a property outside
     that set, so its members are among those that collide when the groups are split by just these properties.
     """
-    branches = branches.withColumn("properties", set_add("agreed", "first"))
-    proven = shapes.where("proven").select(set_union("agreed", "tail").alias("superset"))
+    branches, head = branches.withColumn("properties", set_add("agreed", "first")), [*apart, "properties"]
     around = (
-        join_supersets(branches.select("properties").distinct(), proven)
-        .groupBy("properties")
+        join_supersets(branches.select(*head).distinct(), _proven_sets(shapes, apart), by=apart)
+        .groupBy(*head)
         .agg(F.expr("max(struct(size(superset), superset)).superset AS around"))
     )
     outside = F.coalesce(F.array_except("later", "around"), "later")
-    branches = materialize(branches.join(around, "properties", "left").withColumn("later", outside))
+    branches = materialize(branches.join(around, head, "left").withColumn("later", outside))
     colliding = split(records, branches, _rows_of_split(records, branches)).select("subject").distinct()
     return records.join(lookup_table(colliding), "subject", "left_semi")
 
@@ -340,13 +427,14 @@ def _next_level(
     wave: str = "true",
 ) -> DataFrame:
     """Split the groups of each open branch's first property, if in this ``wave``, by the values of its later ones."""
-    members = records.join(broadcast_if_small(branches), ["agreed", "tail"])
-    members = members.withColumn("head", set_add("agreed", "first"))
-    split_group = ["parent", "head", "n", "split", "split_size"]
+    members = _in_branches(records, branches).withColumn("head", set_add("agreed", "first"))
+    split_group, min_size = ["parent", "head", "n", "split", "split_size"], measure.smallest_group(F.col("n"))
+    is_large = "p.group_size >= fewest"
     parts = (
         members.where("NOT wide")
-        .withColumn("splits", F.expr(f"filter(parts, p -> p.property = first AND {wave})"))
-        .withColumn("values", F.expr("filter(parts, p -> array_contains(later, p.property))"))
+        .withColumn("fewest", F.lit(min_size))
+        .withColumn("splits", F.expr(f"filter(parts, p -> p.property = first AND {is_large} AND {wave})"))
+        .withColumn("values", F.expr(f"filter(parts, p -> {is_large} AND array_contains(later, p.property))"))
         .selectExpr("*", "inline(arrays_zip(splits.group, splits.group_size)) AS (split, split_size)")
         .selectExpr("*", "inline(arrays_zip(values.property, values.group)) AS (property, value)")
         .select(*split_group, "subject", "property", "value", "wide")
@@ -354,7 +442,7 @@ def _next_level(
     if wide_rows is not None:
         parts = materialize(parts)
         parts = parts.unionByName(_hub_parts(parts, members.where("wide"), wide_rows))
-    return _regrouped(parts, measure.smallest_group(F.col("n")), size_bound, rows).selectExpr(
+    return _regrouped(parts, min_size, size_bound, rows).selectExpr(
         "split AS parent",
         "head",
         "property",
@@ -422,11 +510,14 @@ def _sets_with_enough_exceptions(level: DataFrame) -> DataFrame:
     )
 
 
-def _maximal_non_keys(shapes: DataFrame, numbers: DataFrame, by: Sequence[str], max_size: int | None) -> DataFrame:
+def _maximal_non_keys(
+    shapes: DataFrame, numbers: DataFrame, by: Sequence[str], max_size: int | None, apart: Sequence[str]
+) -> DataFrame:
     """Keep the maximal sets of all levels and give their properties back their names."""
+    by = [*by, *apart]
     non_keys = (
-        drop_contained(_shown_non_keys(shapes).distinct())
-        .select(F.col("properties").alias("numbers"), F.explode("properties").alias("property"))
+        drop_contained(_shown_non_keys(shapes, apart).distinct(), apart)
+        .select(*apart, F.col("properties").alias("numbers"), F.explode("properties").alias("property"))
         .join(numbers, "property")
         .groupBy(*by, "numbers")
         .agg(sorted_set("predicate").alias("properties"))
